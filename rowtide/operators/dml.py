@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.names import quoted
 from rowtide.operators.rows import has_key, image, union_all
-from rowtide.operators.skew import join_lookup
+from rowtide.operators.skew import join_lookup, narrow_to
 from rowtide.sources.scratch import materialize, materialize_measured
 
 
@@ -73,7 +73,8 @@ class Merge:
     Source rows are reduced to one decision per key before they meet the target's rows, so a key
     that is frequent on both sides never multiplies. Every target row of a key is treated alike.
     Source rows that fire no clause are ignored, and those without a key do nothing. If several
-    would act on one key, none does: the merge raises, unless ``tolerate_conflicts`` is set.
+    would act on one key, none does: the merge raises, unless ``tolerate_conflicts`` is set. A small
+    source is broadcast, and then the target is only scanned and never shuffled.
     """
 
     def __init__(
@@ -89,11 +90,11 @@ class Merge:
         self._incoming = incoming.select(*on, image(incoming.columns).alias("_source"))
         if tolerate_conflicts:
             self._incoming = materialize(self._incoming)
-        self._decisions, measured = materialize_measured(
-            self._decide(), conflicts=F.count_if(F.col("_contenders") > 1)
-        )
-        if measured["conflicts"] and not tolerate_conflicts:
-            raise MergeConflict(f"{measured['conflicts']} keys have several acting source rows")
+        several = (F.col("_if_matched.rows") > 1) | (F.col("_if_absent.rows") > 1)
+        self._per_key, measured = materialize_measured(self._reduced(), several=F.count_if(several))
+        self._crowded = self._per_key.where(several if measured["several"] else F.lit(False))
+        if measured["several"] and not tolerate_conflicts and (keys := self._disputed().count()):
+            raise MergeConflict(f"{keys} keys have several acting source rows")
 
     def _first_clause(self, matched: bool) -> Column:
         fired = [
@@ -103,29 +104,32 @@ class Merge:
         ]
         return F.coalesce(*fired, F.lit(None).cast("int"))
 
-    def _decide(self) -> DataFrame:
+    def _reduced(self) -> DataFrame:
+        """Per key, how many source rows would act and one of them: if it is matched, and if not."""
+
         def outcome(matched: bool) -> Column:
             clause = self._first_clause(matched)
             acting = F.when(clause.isNotNull(), F.struct(clause.alias("_clause"), "_source"))
-            return F.struct(F.count(clause).alias("n"), F.any_value(acting, True).alias("row"))
+            return F.struct(F.count(clause).alias("rows"), F.any_value(acting, True).alias("row"))
 
-        per_key = (
+        return (
             self._incoming.where(has_key(self._on))
             .groupBy(*self._on)
             .agg(outcome(True).alias("_if_matched"), outcome(False).alias("_if_absent"))
         )
-        known = self._target.select(*self._on).distinct().withColumn("_matched", F.lit(True))
-        chosen = F.when(F.col("_matched"), F.col("_if_matched")).otherwise(F.col("_if_absent"))
-        return (
-            per_key.join(known, self._on, "left")
-            .select(*self._on, matches(F.col("_matched")).alias("_matched"), chosen.alias("_chosen"))
-            .select(*self._on, "_matched", F.col("_chosen.n").alias("_contenders"), "_chosen.row.*")
-            .where(F.col("_contenders") > 0)
-        )
 
-    def _acting(self, matched: bool) -> DataFrame:
-        acting = (F.col("_contenders") == 1) & (F.col("_matched") == matched)
-        return self._decisions.where(acting).select(*self._on, "_clause", "_source")
+    def _known(self, keys: DataFrame) -> DataFrame:
+        """The target's keys, each once; at least those among ``keys``."""
+        return narrow_to(self._target.select(*self._on), keys.select(*self._on)).distinct()
+
+    def _acting(self, outcome: str) -> DataFrame:
+        alone = self._per_key.where(F.col(f"{outcome}.rows") == 1)
+        return alone.select(*self._on, f"{outcome}.row.*")
+
+    def _disputed(self) -> DataFrame:
+        known = self._known(self._crowded).withColumn("_matched", F.lit(True))
+        rows = F.when(F.col("_matched"), F.col("_if_matched.rows")).otherwise(F.col("_if_absent.rows"))
+        return self._crowded.join(known, self._on, "left").where(rows > 1).select(*self._on, "_matched")
 
     def _hit(self) -> Column:
         hit = F.col("_clause").isNotNull()
@@ -147,7 +151,7 @@ class Merge:
 
     def hits(self) -> DataFrame:
         """The target rows that are updated or deleted, as they were, with what decided so."""
-        return join_lookup(self._target, self._acting(True), self._on).where(self._hit())
+        return join_lookup(self._target, self._acting("_if_matched"), self._on).where(self._hit())
 
     def updated(self, hits: DataFrame) -> DataFrame:
         """The new versions of those ``hits`` that are updates."""
@@ -164,11 +168,12 @@ class Merge:
             for name in self._target.columns
             if name in named or name in self._on
         ]
-        return self._acting(False).select(values)
+        candidates = self._acting("_if_absent")
+        return candidates.join(self._known(candidates), self._on, "left_anti").select(values)
 
     def rejected(self) -> DataFrame:
         """The source rows set aside, with the ``reason`` NULL_KEY or CONFLICT."""
-        disputed = self._decisions.where(F.col("_contenders") > 1).select(*self._on, "_matched")
+        disputed = materialize(self._disputed())
         clause = F.when(F.col("_matched"), self._first_clause(True)).otherwise(
             self._first_clause(False)
         )
@@ -180,7 +185,7 @@ class Merge:
 
     def result(self) -> DataFrame:
         """The whole target after the merge."""
-        met = join_lookup(self._target, self._acting(True), self._on, "left")
+        met = join_lookup(self._target, self._acting("_if_matched"), self._on, "left")
         untouched = met.where(~self._hit()).select(*map(quoted, self._target.columns))
         return union_all([untouched, self.updated(self.hits()), self.inserted()])
 

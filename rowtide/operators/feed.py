@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from rowtide.operators.pairs import differs
 from rowtide.operators.rows import image, latest_per_key
+from rowtide.operators.skew import narrow_to
+
+# Changes that are equal in these columns are deliveries of the same change.
+CHANGE_KEY = ("row_id", "commit_seq", "change_type")
 
 
 def is_insert() -> Column:
@@ -40,7 +44,7 @@ def last_commit(changes: DataFrame) -> int:
 
 def distinct_changes(changes: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Each change once, with only the ``columns`` that are needed."""
-    return changes.select("row_id", "commit_seq", "change_type", *columns).distinct()
+    return changes.select(*CHANGE_KEY, *columns).distinct()
 
 
 def commit_pairs(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -95,7 +99,7 @@ def state_at(
 
 def _with_base(base: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     loaded = base.withColumns({"commit_seq": F.lit(0).cast("long"), "change_type": F.lit("INSERT")})
-    wanted = ["row_id", "commit_seq", "change_type", *columns]
+    wanted = [*CHANGE_KEY, *columns]
     return loaded.select(wanted).unionByName(changes.select(wanted))
 
 
@@ -126,9 +130,8 @@ def changed_state_pairs(
     after: int = 0,
     until: int | None = None,
 ) -> DataFrame:
-    """The ``state_pairs`` that differ. Base rows that the range does not touch are not compared."""
-    touched = commit_range(changes, after, until).select("row_id").distinct()
-    candidates = base.join(touched, "row_id", "left_semi")
+    """The ``state_pairs`` that differ. A short feed spares the rest of the base the shuffle."""
+    candidates = narrow_to(base, commit_range(changes, after, until).select("row_id").distinct())
     return state_pairs(candidates, changes, columns, after, until).where(differs())
 
 

@@ -3,8 +3,12 @@
 Each pass is stored in the scratch folder, so plans stay short and a lost executor costs one pass.
 """
 
-from itertools import count
+import math
+from collections.abc import Iterator
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +16,9 @@ from rowtide.operators.rows import union_all
 from rowtide.operators.skew import join_lookup
 from rowtide.sources.scratch import materialize, materialize_measured
 
+LINKS_PER_TASK = 250_000
+BATCHES_PER_CHUNK = 100
+
 
 def walk_to_roots(nodes: DataFrame) -> DataFrame:
     """Follow ``parent`` from every ``node`` (unique) and add up ``weight`` on the way.
@@ -65,23 +72,43 @@ def _links(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
+def _local_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node`` of each bounded chunk of links: the node of smallest hash that it reaches
+    within that chunk, as ``near``."""
+
+    # Nested, so that it is sent to the executors whole and they need not have this package.
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
+            a, b, hash_a, hash_b = (c.to_numpy() for c in pa.Table.from_batches(chunk).columns)
+            nodes, first, ends = np.unique(np.append(a, b), return_index=True, return_inverse=True)
+            by_hash = np.argsort(np.append(hash_a, hash_b)[first])
+            ends = np.argsort(by_hash)[ends].reshape(2, -1)
+            leader = np.arange(len(nodes))
+            while (leader[ends[0]] != leader[ends[1]]).any():
+                np.minimum.at(leader, leader[ends].max(axis=0), leader[ends].min(axis=0))
+                while (leader != leader[leader]).any():
+                    leader = leader[leader]
+            yield pa.record_batch({"node": nodes[by_hash], "near": nodes[by_hash][leader]})
+
+    hashes = (F.xxhash64(F.lit(seed), end).alias(f"hash_{end}") for end in "ab")
+    return edges.select("a", "b", *hashes).mapInArrow(contract, "node bigint, near bigint")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label, arbitrary but shared, for every ``node`` linked by ``a`` and ``b``.
 
     Randomized contraction (Bögeholz, Brand and Todor, ICDE 2020): every pass merges each node into
-    the one of itself and its neighbours with the smallest hash. A fixed share of the nodes goes
-    each time whatever the shape of the graph, and the links only ever get fewer.
+    the nearby node with the smallest hash. A fixed share of the nodes goes each time whatever the
+    shape of the graph, and the links only ever get fewer. Nearby means all that a task can reach
+    through its own links, which ends the long tail of passes once few links are left.
     """
     merges = []
     edges, seen = materialize_measured(_links(edges))
     for seed in count():
         if not seen["rows"]:
             break
-        sides = F.array(
-            *(F.struct(F.col(x).alias("node"), F.col(y).alias("near")) for x in "ab" for y in "ab")
-        )
         leaders = materialize(
-            edges.select(F.inline(sides))
+            _local_leaders(edges.coalesce(math.ceil(seen["rows"] / LINKS_PER_TASK)), seed)
             .groupBy("node")
             .agg(F.min_by("near", F.xxhash64(F.lit(seed), "near")).alias("component"))
         )
@@ -95,7 +122,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for leaders in reversed(merges):
         followed = join_lookup(leaders, labels.toDF("component", "_final"), "component", "left")
-        labels = followed.select("node", F.coalesce("_final", "component").alias("component"))
+        final = F.coalesce("_final", "component").alias("component")
+        labels = materialize(followed.select("node", final))
     return labels
 
 
@@ -112,9 +140,8 @@ def identity_groups(sightings: DataFrame, member: str, key: str) -> DataFrame:
         keyed.groupBy(key).agg(F.min(member).alias("owner"), F.count(F.lit(1)).alias("members"))
     )
     shared = join_lookup(keyed, keys.where(F.col("members") > 1), key)
-    labels = materialize(
-        connected_components(shared.select(F.col(member).alias("a"), F.col("owner").alias("b")))
-    ).toDF(member, "component")
+    labels = connected_components(shared.select(member, "owner").toDF("a", "b"))
+    labels = labels.toDF(member, "component")
 
     # Counting each key for its owner alone counts it once for its group.
     members = (

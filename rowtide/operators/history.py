@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rowtide.operators.feed import commit_pairs, row_timeline, row_window
 from rowtide.operators.numbering import over_commits
 from rowtide.operators.pairs import count_kinds, differs, has_both, has_new, has_old
+from rowtide.operators.skew import narrow_to
 
 
 def version_intervals(base: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -28,7 +29,7 @@ def feed_issues(base: DataFrame, changes: DataFrame, columns: Sequence[str]) ->
     ORPHAN_DELETE deletes a row that was absent and STALE_IMAGE one that had other values.
     DOUBLE_INSERT inserts a row that was present, and REUSED_ID one that had been deleted.
     """
-    touched = base.join(changes.select("row_id").distinct(), "row_id", "left_semi")
+    touched = narrow_to(base, changes.select("row_id").distinct())
     steps = row_timeline(touched, changes, columns).withColumns(
         {
             "before": F.lag("new").over(row_window()),

@@ -18,22 +18,22 @@ SCORE_DIGITS = 4
 # Words, word shapes, and neighbouring pairs of both. Shapes (Xx for a capitalized word, 0 for a
 # digit) let the model know a name or a number that it has never seen.
 TERMS_SQL = r"""
-WITH words AS (
-    SELECT *, regexp_extract_all(
-        regexp_replace(note, '\\p{N}', '0'), '\\p{L}+|0+|[^\\p{L}0\\s]', 0) AS _words
+WITH texts AS (
+    SELECT *, regexp_replace(note, '\\p{N}', '0') AS _text, '\\p{L}+|0+|[^\\p{L}0\\s]' AS _word
     FROM __THIS__
-), forms AS (
-    SELECT *, transform(_words, w -> lower(w)) AS _plain,
-           transform(_words, w -> regexp_replace(
-               regexp_replace(w, '\\p{Ll}+', 'x'), '\\p{Lu}+', 'X')) AS _shapes
-    FROM words
+), words AS (
+    SELECT *, regexp_extract_all(lower(_text), _word, 0) AS _plain,
+           regexp_extract_all(
+               regexp_replace(regexp_replace(_text, '\\p{Ll}+', 'x'), '\\p{Lu}+', 'X'), _word, 0
+           ) AS _shapes
+    FROM texts
 )
-SELECT * EXCEPT (_words, _plain, _shapes),
+SELECT * EXCEPT (_text, _word, _plain, _shapes),
        concat(_plain, _shapes, flatten(transform(_plain, (w, i) -> array(
            concat_ws(' ', w, get(_plain, i + 1)),
            concat_ws(' ', w, get(_shapes, i + 1)),
            concat_ws(' ', get(_shapes, i), get(_shapes, i + 1)))))) AS terms
-FROM forms
+FROM words
 """
 
 

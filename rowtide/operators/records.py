@@ -5,7 +5,7 @@ names that held when it was written. The history is table metadata and becomes p
 so reading records is a plain projection with no join and no shuffle.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -83,8 +83,14 @@ class SchemaHistory:
         name = F.coalesce(*(F.when(n.holds(commit), n.name) for n in self.columns[column_id]))
         return last_cell(name)
 
-    def values(self, fields: Sequence[Field]) -> Column:
-        return F.array(*(self.value(field.id) for field in fields)).cast("array<string>")
+    def project(self, records: DataFrame, columns: Mapping[str, int], *keep: str) -> DataFrame:
+        """The records with a real column for each name and column id in ``columns``."""
+        return records.select(*keep, *(self.value(id_).alias(name) for name, id_ in columns.items()))
+
+
+def by_id(column_ids: Iterable[int]) -> dict[str, int]:
+    """Stand-in names for ``project``. Real ones may differ only in case, which Spark's cannot."""
+    return {f"_column_{id_}": id_ for id_ in column_ids}
 
 
 def last_cell(name: Column) -> Column:
@@ -93,31 +99,30 @@ def last_cell(name: Column) -> Column:
     return F.get(F.col("cells.cell_text"), F.size("cells") - from_end)
 
 
-def cell_rows(records: DataFrame, names: Sequence[str], values: Column) -> DataFrame:
-    """One row per record and name, from an array of ``values`` in the same order."""
-    cells = records.select("record_id", F.posexplode(values).alias("_place", "cell_text"))
-    name = F.get(F.lit(list(names)).cast("array<string>"), "_place")
-    return cells.select("record_id", name.alias("column_name"), "cell_text")
+def cell_rows(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Records projected ``by_id``, as one row per record and field."""
+    cells = [
+        part
+        for column, field in zip(by_id(field.id for field in fields), fields, strict=True)
+        for part in (F.lit(field.name), F.col(column))
+    ]
+    no_cell = [F.lit(None).cast("string")] * 2
+    stacked = F.stack(F.lit(len(fields) or 1), *(cells or no_cell)).alias("column_name", "cell_text")
+    return records.where(F.lit(bool(fields))).select("record_id", stacked)
 
 
 def column_lifetimes(records: DataFrame, history: SchemaHistory) -> DataFrame:
     """One row per column ever added: its names, its end, and how many records fill it."""
-    lifetimes = literal_rows(
+    filled = records.agg(F.array(*(F.count(history.value(id_)) for id_ in history.columns))).first()[0]
+    return literal_rows(
         records.sparkSession,
         (
-            (place, id_, names[0].name, names[-1].name, len(names) - 1, names[-1].until)
-            for place, (id_, names) in enumerate(history.columns.items())
+            (id_, names[0].name, names[-1].name, len(names) - 1, names[-1].until, count)
+            for (id_, names), count in zip(history.columns.items(), filled, strict=True)
         ),
-        "place int, change_no bigint, first_name string, last_name string, renames bigint, "
-        "dropped_after bigint",
-    )
-    every_column = [Field(id_, names[-1].name, "string") for id_, names in history.columns.items()]
-    filled = (
-        records.select(F.posexplode(history.values(every_column)).alias("place", "text"))
-        .groupBy("place")
-        .agg(F.count("text").alias("filled_values"))
+        "change_no bigint, first_name string, last_name string, renames bigint, "
+        "dropped_after bigint, filled_values bigint",
     )
-    return lifetimes.join(filled, "place", "left").fillna(0, "filled_values").drop("place")
 
 
 def stray_cells(records: DataFrame, history: SchemaHistory) -> DataFrame:

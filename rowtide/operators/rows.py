@@ -35,8 +35,7 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str])
     of the table sends one row per task through the shuffle.
     """
     rest = [name for name in rows.columns if name not in key and name not in order_by]
-    order = F.struct(*order_by)
-    winners = rows.groupBy(*key).agg(F.max_by(image([*order_by, *rest]), order).alias("_last"))
+    winners = rows.groupBy(*key).agg(F.max(image([*order_by, *rest])).alias("_last"))
     return winners.select(*key, "_last.*").select(*map(quoted, rows.columns))
 
 

@@ -51,7 +51,8 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float) -> DataFra
         F.count(F.lit(1)).alias("_rows"),
         *(F.expr(f"approx_top_k_accumulate({name}, {tracked})").alias(name) for name in columns),
     )
-    top = sketches.agg(
+    # Grouped by a constant, so that no input gives no row instead of a merge of no sketches.
+    top = sketches.groupBy(F.lit(True)).agg(
         F.sum("_rows").alias("_rows"),
         *(F.expr(f"approx_top_k_combine({name}, {tracked})").alias(name) for name in columns),
     )

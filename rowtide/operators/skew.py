@@ -3,12 +3,15 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.functions.names import quoted
 from rowtide.operators.rows import all_of
 from rowtide.sources.literals import literal_rows
 
+# Below this size even a single key is no burden for one task.
+MIN_SKEWED_BYTES = 4 << 20
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 50
 MAX_SALTED_KEYS = 10_000
@@ -26,6 +29,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows that have none of the ``keys``, but only if that takes no shuffle.
+
+    For steps whose result is the same either way: with few keys, most rows then never leave their
+    task, and with many the step's own shuffle is all that is paid.
+    """
+    if not fits_broadcast(keys):
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(*map(quoted, rows.columns))
+
+
 def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -35,6 +49,8 @@ def hot_key_salts(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
 
     A sample decides. It only steers where rows are sent, so a miss costs time and never a row.
     """
+    if estimated_bytes(rows) < MIN_SKEWED_BYTES:
+        return {}
     counts = (
         rows.select(F.xxhash64(*key).alias("key_hash"))
         .sample(fraction=SAMPLE_FRACTION, seed=0)
@@ -80,7 +96,7 @@ def join_lookup(
     salts = F.broadcast(literal_rows(rows.sparkSession, hot.items(), "_hash bigint, _salts int"))
     ways = F.coalesce("_salts", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         hashed = side.withColumn("_hash", F.xxhash64(*key)).join(salts, "_hash", "left")
         return hashed.withColumn("_salt", salt).drop("_hash", "_salts")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.names import quoted
 from rowtide.functions.values import MONEY
 from rowtide.operators import feed, rules
-from rowtide.operators.evolution import declare
+from rowtide.operators.evolution import Field, declare
 from rowtide.operators.pairs import stream_rows
 from rowtide.operators.policies import (
     MASK,
@@ -24,7 +24,7 @@ from rowtide.operators.policies import (
     Tag,
     policy_impact,
 )
-from rowtide.operators.records import SchemaHistory, cell_rows
+from rowtide.operators.records import SchemaHistory, by_id, cell_rows
 from rowtide.operators.rows import union_all
 from rowtide.plans.orders import CHANGE_ROW, ORDER_ROW
 from rowtide.plans.schemas import load_records
@@ -161,13 +161,10 @@ def governed_schema_evolution(
     governance = record_governance(history)
     for rule in governance.rules():
         log.log(logging.INFO if rule.status == "ACTIVE" else logging.WARNING, "%s", rule)
-    # The real names may differ only in case, which Spark's columns cannot.
-    names = [field.name for field in governance.fields]
-    columns = {f"column_{n}": field for n, field in enumerate(governance.fields)}
-    values = (history.value(field.id).alias(column) for column, field in columns.items())
-    renamed = tuple(replace(field, name=column) for column, field in columns.items())
-    seen = replace(governance, fields=renamed).view(batches.select("record_id", *values), role)
-    return cell_rows(seen, names, F.array(*columns).cast("array<string>"))
+    columns = by_id(field.id for field in governance.fields)
+    stand_ins = tuple(Field(id_, name, "string") for name, id_ in columns.items())
+    seen = replace(governance, fields=stand_ins).view(history.project(batches, columns, "record_id"), role)
+    return cell_rows(seen, governance.fields)
 
 
 def policy_references(spark: SparkSession, data_dir: str) -> DataFrame:

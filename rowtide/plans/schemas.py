@@ -113,7 +113,8 @@ def schema_sync_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's cells under the schema of the latest data commit; later changes stay hidden."""
     batches, history = load_records(spark, data_dir)
     visible = history.fields(feed.last_commit(batches))
-    return records.cell_rows(batches, [field.name for field in visible], history.values(visible))
+    wide = history.project(batches, records.by_id(field.id for field in visible), "record_id")
+    return records.cell_rows(wide, visible)
 
 
 def schema_column_history(spark: SparkSession, data_dir: str) -> DataFrame:

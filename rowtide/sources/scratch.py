@@ -2,14 +2,20 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from rowtide.sources.parquet import write_parquet
+from rowtide.sources.storage import Folder
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[str] | None] = ContextVar("made_in_block", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -28,10 +34,28 @@ def scratch_location(spark: SparkSession, label: str = "work") -> str:
     return f"{scratch_root(spark)}/rowtide/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that the block itself wrote, and no others, when it ends.
+
+    Without this a stream that runs for months would fill the scratch folder.
+    """
+    made: list[str] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for path in made:
+            Folder(spark, path).remove()
+
+
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and also return the row count, as ``rows``, and the ``metrics``."""
     path = scratch_location(rows.sparkSession)
     measured = write_parquet(rows, path, metrics=metrics)
+    if (made := _made_in_block.get()) is not None:
+        made.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
 
 

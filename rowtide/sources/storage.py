@@ -34,6 +34,9 @@ class Folder:
         finally:
             stream.close()
 
+    def remove(self) -> None:
+        self._fs.delete(self._path(""), True)
+
     def claim(self, subfolder: str, name: str, text: str) -> bool:
         """Create ``subfolder/name`` in one step; False if someone else got there first.
 

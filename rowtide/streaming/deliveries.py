@@ -11,18 +11,17 @@ from rowtide.functions.values import MONEY_TOTAL, total_or_zero
 from rowtide.operators import feed
 from rowtide.operators.evolution import conform
 from rowtide.operators.pairs import differs, stream_rows
-from rowtide.operators.rows import union_all, unseen
+from rowtide.operators.rows import union_all
 from rowtide.plans.loading import ingest, open_delivered_orders
 from rowtide.plans.orders import ORDER_ROW
 from rowtide.session import in_parallel
 from rowtide.sources.inputs import ARRIVALS, CHANGES, ORDER_COLUMNS, ORDER_SCHEMA
 from rowtide.sources.scratch import scratch_location
-from rowtide.streaming.runner import CATCH_UP, Pace, follow
+from rowtide.streaming.runner import CATCH_UP, Pace, follow, new_changes
 from rowtide.tables.lineage import LineageTable
 from rowtide.tables.snapshot import ROWS, Snapshot, Step
 from rowtide.tables.table import OWNER, QUARANTINE, Table
 
-CHANGE_KEY = ("row_id", "commit_seq", "change_type")
 INBOX_SCHEMA = f"row_id bigint, commit_seq bigint, change_type string, {ORDER_SCHEMA}"
 RATES_SCHEMA = (
     "window_start timestamp, region string, insert_rows bigint, delete_rows bigint, "
@@ -34,13 +33,6 @@ COUNTED = "counted"
 CONSUMERS = {"audit": 0, "billing": 100, "search": 180}
 
 
-def _new_changes(table: Table, snapshot: Snapshot, kind: str, batch: DataFrame) -> DataFrame:
-    """The batch's changes, once each, that the table's dataset ``kind`` does not hold yet."""
-    if not snapshot.count(kind):
-        return batch.distinct()
-    return unseen(batch, table.scan(snapshot.parts_of(kind)), CHANGE_KEY, near="commit_seq")
-
-
 def follow_arrivals(
     spark: SparkSession, arrivals: str, table: str, checkpoint: str, pace: Pace = CATCH_UP
 ) -> LineageTable:
@@ -63,7 +55,7 @@ def deliver_to_consumer(
 
     def deliver(batch: DataFrame, step: Step) -> None:
         if not (before := table.snapshot()).done(step):
-            table.append(_new_changes(table, before, ROWS, batch), step=step)
+            table.append(new_changes(table, before, ROWS, batch), step=step)
         table.pack(ROWS)
 
     def wanted(stream: DataFrame) -> DataFrame:
@@ -111,7 +103,7 @@ def follow_change_rates(
     table = Table.create(spark, output, RATES_SCHEMA, properties={OWNER: f"rates per {window}"})
 
     def add(batch: DataFrame, current: Snapshot) -> Snapshot:
-        counted = table.stage(COUNTED, _new_changes(table, current, COUNTED, batch))
+        counted = table.stage(COUNTED, new_changes(table, current, COUNTED, batch))
         entering = feed.is_insert()
         moves = table.scan([counted]).select(
             F.window("arrived_at", window)["start"].alias("window_start"),
@@ -133,7 +125,7 @@ def follow_change_rates(
         table.pack(COUNTED)
 
     def needed(stream: DataFrame) -> DataFrame:
-        return stream.select(*CHANGE_KEY, "arrived_at", "region", "amount")
+        return stream.select(*feed.CHANGE_KEY, "arrived_at", "region", "amount")
 
     follow(spark, CHANGES, changes, checkpoint, deliver, pace, needed)
     return table

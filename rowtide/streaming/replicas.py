@@ -1,6 +1,6 @@
 """Copies and derived tables of the orders that follow the change feed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from functools import partial
 from urllib.parse import quote
@@ -18,7 +18,7 @@ from rowtide.session import in_parallel
 from rowtide.sources.inputs import CHANGES, ORDER_COLUMNS, ORDERS, TARGET
 from rowtide.sources.literals import literal_rows
 from rowtide.sources.scratch import scratch_location
-from rowtide.streaming.runner import CATCH_UP, Pace, follow
+from rowtide.streaming.runner import CATCH_UP, Pace, follow, new_changes
 from rowtide.tables.derived import DEFAULT_LAG
 from rowtide.tables.replica import PENDING, VERSION, Replica
 from rowtide.tables.snapshot import Step
@@ -28,8 +28,8 @@ from rowtide.tables.table import QUARANTINE
 ANALYSTS = ("US_ANALYST", "EU_ANALYST")
 
 
-def _needed(*columns: str):
-    return lambda changes: changes.select("row_id", "commit_seq", "change_type", *columns)
+def _needed(*columns: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda changes: changes.select(*feed.CHANGE_KEY, *columns)
 
 
 def mirror_orders(
@@ -110,8 +110,9 @@ def follow_into_target(
             feed.is_insert().alias("present"),
             F.col("row_id").alias("tiebreak"),
         )
-        keyless = batch.where(~has_key(KEY)).distinct().withColumn("reason", F.lit("NULL_KEY"))
-        table.apply(latest_per_key(versions, KEY, VERSION), step=step, beside={QUARANTINE: keyless})
+        keyless = new_changes(table, table.snapshot(), QUARANTINE, batch.where(~has_key(KEY)))
+        set_aside = {QUARANTINE: keyless.withColumn("reason", F.lit("NULL_KEY"))}
+        table.apply(latest_per_key(versions, KEY, VERSION), step=step, beside=set_aside)
         table.pack(QUARANTINE)
 
     follow(spark, CHANGES, changes, checkpoint, deliver, pace)

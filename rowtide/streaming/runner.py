@@ -6,8 +6,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.operators.feed import CHANGE_KEY
+from rowtide.operators.rows import unseen
 from rowtide.sources.inputs import Dataset
-from rowtide.tables.snapshot import Step
+from rowtide.tables.snapshot import Snapshot, Step
+from rowtide.tables.table import Table
 
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
@@ -54,3 +57,10 @@ def follow(
         milliseconds = pace.every // timedelta(milliseconds=1)
         writer = writer.trigger(processingTime=f"{milliseconds} milliseconds")
     writer.start().awaitTermination()
+
+
+def new_changes(table: Table, snapshot: Snapshot, kind: str, batch: DataFrame) -> DataFrame:
+    """The batch's changes, once each, that the table's dataset ``kind`` does not hold yet."""
+    if not snapshot.count(kind):
+        return batch.distinct()
+    return unseen(batch, table.scan(snapshot.parts_of(kind)), CHANGE_KEY, near="commit_seq")

@@ -37,8 +37,8 @@ class RecordReplica(Table):
             return current
         newest = max(newest, current.progress.get(SOURCE_COMMIT, newest))
         fields = self._storable(history.fields(newest))
-        values = (history.value(field.id).alias(field.name) for field in fields)
-        part = self.stage(ROWS, batch.select(*self.system_columns, *values), fields)
+        rows = history.project(batch, {field.name: field.id for field in fields}, *self.system_columns)
+        part = self.stage(ROWS, rows, fields)
         progress = {**current.progress, SOURCE_COMMIT: newest}
         return replace(current.next_commit().adding(part), fields=fields, progress=progress)
 

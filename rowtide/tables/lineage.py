@@ -24,11 +24,12 @@ from rowtide.operators.numbering import number_rows, position_in_task
 from rowtide.operators.rows import union_all
 from rowtide.operators.skew import estimated_bytes, join_lookup
 from rowtide.session import in_parallel
-from rowtide.sources.scratch import materialize
 from rowtide.tables.snapshot import ROWS, Part, Snapshot, Step
-from rowtide.tables.table import QUARANTINE, Beside, Table
+from rowtide.tables.table import QUARANTINE, Beside, Change, Table
 
-MARKS, RETIRED, REMOVED = "marks", "retired", "removed"
+# What is stored beside the rows: marks, the ids of files that no longer count, each statement's
+# superseded rows, and the plan of the last expiry.
+MARKS, RETIRED, REMOVED, EXPIRY = "marks", "retired", "removed", "expiry"
 MARK_SCHEMA = "file_id bigint, row_pos bigint, commit_seq bigint"
 
 # Table properties.
@@ -39,6 +40,8 @@ ROW_LINEAGE = "row-lineage"
 TARGET_FILE_BYTES = 128 << 20
 MAX_BROADCAST_MARKS = 5_000_000
 
+Rewrite = Callable[[DataFrame], DataFrame]
+
 
 class HistoryUnavailable(LookupError):
     """The commits asked for were expired or replaced."""
@@ -193,22 +196,13 @@ class LineageTable(Table):
 
         ``mode`` overrides the table's write mode for this statement.
         """
-
-        def change(current: Snapshot) -> Snapshot:
-            old = self.live(current).where(condition)
-            chosen = mode or current.properties.get(UPDATE_MODE)
-            return self._supersede(current, chosen, old, lambda rows: assign(rows, values))
-
-        return self.commit(change, step)
+        mode = mode or self.snapshot().properties.get(UPDATE_MODE)
+        return self.commit(self._statement(condition, mode, partial(assign, values=values)), step)
 
     def delete(self, condition: Column, *, step: Step | None = None) -> Snapshot:
         """DELETE. A null condition does not match."""
-
-        def change(current: Snapshot) -> Snapshot:
-            old = self.live(current).where(condition)
-            return self._supersede(current, current.properties.get(DELETE_MODE), old)
-
-        return self.commit(change, step)
+        mode = self.snapshot().properties.get(DELETE_MODE)
+        return self.commit(self._statement(condition, mode), step)
 
     def replace_keys(
         self,
@@ -295,12 +289,11 @@ class LineageTable(Table):
         Files without such versions are left alone. The others are retired, and what they still
         hold moves to new files together with its later marks.
         """
-        plans = []
 
         def change(current: Snapshot) -> Snapshot:
             stored, marks = self.stored(current), self.marks(current)
-            plans.append(materialize(expiry_plan(stored, marks, horizon)))
-            files = plans[-1].where(F.col("file_action") != "KEEP").select("file_id")
+            plan = self.stage(EXPIRY, expiry_plan(stored, marks, horizon))
+            files = self.scan([plan]).where(F.col("file_action") != "KEEP").select("file_id")
             rows = with_marked_at(join_lookup(stored, files, "file_id", "left_semi"), marks)
             kept = rows.where(F.coalesce(F.col("marked_at") > horizon, F.lit(True)))
             part, retired = self.stage_all(
@@ -308,8 +301,8 @@ class LineageTable(Table):
             )
             followed = self.scan([part]).select(*POSITION, F.col("marked_at").alias("commit_seq"))
             later = join_lookup(marks, files, "file_id", "left_anti").union(followed)
-            expired = current.without(current.parts_of(MARKS)).adding(
-                part, retired, self.stage(MARKS, commit_range(later, after=horizon))
+            expired = current.without(current.parts_of(MARKS, EXPIRY)).adding(
+                plan, part, retired, self.stage(MARKS, commit_range(later, after=horizon))
             )
             oldest = min(horizon, current.commit_seq)
             return replace(
@@ -318,8 +311,7 @@ class LineageTable(Table):
                 retained_from=max(current.retained_from, oldest),
             )
 
-        self.commit(change)
-        return plans[-1]
+        return self.read_beside(EXPIRY, self.commit(change))
 
     # The parts of a commit
 
@@ -352,12 +344,37 @@ class LineageTable(Table):
         emptied = snapshot.without(snapshot.parts_of(ROWS, MARKS, RETIRED))
         return replace(emptied.adding(part), history_from=snapshot.commit_seq)
 
+    def _statement(self, condition: Column, mode: str | None, rewritten: Rewrite | None = None) -> Change:
+        """The change that supersedes the rows matching ``condition``.
+
+        When it has lost a race it does not scan the table again. It looks only at what it matched
+        before and at what the other writers added, so a long statement gets past short ones.
+        """
+        attempts: list[tuple[Snapshot, Part]] = []
+
+        def candidates(current: Snapshot) -> DataFrame:
+            if attempts:
+                earlier, matched = attempts[-1]
+                added = current.without(earlier.parts)
+                only_added = len(current.parts) == len(earlier.parts) + len(added.parts)
+                if only_added and current.fields == earlier.fields and not added.parts_of(RETIRED):
+                    rows = self.scan([matched, *added.parts_of(ROWS)], current.fields)
+                    return live_rows(rows, self.marks(added))
+            return self.live(current)
+
+        def change(current: Snapshot) -> Snapshot:
+            changed = self._supersede(current, mode, candidates(current).where(condition), rewritten)
+            attempts.append((current, changed.changelog[0]))
+            return changed
+
+        return change
+
     def _supersede(
         self,
         current: Snapshot,
         mode: str | None,
         old: DataFrame,
-        rewritten: Callable[[DataFrame], DataFrame] | None = None,
+        rewritten: Rewrite | None = None,
         added: Callable[[Snapshot], DataFrame] | None = None,
         beside: Beside = None,
     ) -> Snapshot:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators.feed import last_versions
+from rowtide.operators.pairs import differs
 from rowtide.operators.rows import image, union_all
-from rowtide.operators.skew import join_lookup
+from rowtide.operators.skew import join_lookup, narrow_to
 from rowtide.sources.scratch import materialize_measured
 from rowtide.tables.replica import PENDING, SETTLED, VERSION, Replica
 from rowtide.tables.snapshot import ROWS, Snapshot, Step
@@ -113,7 +114,7 @@ class MaintainedSummary:
 
     def _signed(self, before: Snapshot, batch: DataFrame) -> DataFrame:
         """The values that the batch really removes and adds; a late older version does neither."""
-        known = self.table.versions(before, ROWS, SETTLED, PENDING).join(batch, "row_id", "left_semi")
+        known = narrow_to(self.table.versions(before, ROWS, SETTLED, PENDING), batch.select("row_id"))
         values, version = F.when(F.col("present"), image(self._measures.inputs)), F.struct(*VERSION)
         pairs = (
             union_all([known.withColumn("known", F.lit(True)), batch])
@@ -122,7 +123,7 @@ class MaintainedSummary:
                 F.max_by(values, F.when(F.col("known"), version)).alias("old"),
                 F.max_by(values, version).alias("new"),
             )
-            .where(~F.col("old").eqNullSafe(F.col("new")))
+            .where(differs())
         )
         halves = F.explode(F.create_map(F.lit(-1), "old", F.lit(1), "new")).alias("sign", "values")
         return pairs.select(halves).where(F.col("values").isNotNull()).select("sign", "values.*")

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
+from itertools import islice
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,7 @@ from rowtide.session import in_parallel
 from rowtide.sources.catalog import register_table
 from rowtide.sources.listing import list_files
 from rowtide.sources.parquet import COMPACT_ENCODING, write_parquet
+from rowtide.sources.scratch import short_lived_scratch
 from rowtide.sources.storage import Folder
 from rowtide.tables.journal import JOURNAL_FOLDER, Journal
 from rowtide.tables.snapshot import ROWS, Part, Snapshot, Step
@@ -144,6 +146,18 @@ class Table:
             for kind, paths in (folders or {ROWS: []}).items()
         )
 
+    def unused_folders(self, records: int = 1) -> list[str]:
+        """The folders that none of the last ``records`` needs, for an operator to remove.
+
+        They hold older contents or the output of writes that failed. Those of a write that is
+        still running are among them, so ask when the table is idle.
+        """
+        recent = islice(self.history(), records)
+        needed = {part.path for past in recent for part in (*past.parts, *(past.changelog or ()))}
+        kinds = (kind for kind in self._folder.names() if not kind.startswith("_"))
+        folders = (Folder(self.spark, f"{self.location}/{kind}") for kind in kinds)
+        return sorted({f"{kind.location}/{name}" for kind in folders for name in kind.names()} - needed)
+
     def register(self, name: str) -> DataFrame:
         """Publish the contents, as ``overwrite`` left them, under ``name`` in the Spark catalog."""
         snapshot = self.snapshot()
@@ -263,7 +277,8 @@ class Table:
             if latest.done(step):
                 return latest
             current = replace(latest, changelog=())
-            changed = change(current)
+            with short_lived_scratch(self.spark):
+                changed = change(current)
             if step is not None:
                 changed = replace(changed, progress={**changed.progress, step.name: step.position})
             if changed is current:

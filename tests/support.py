@@ -64,3 +64,13 @@ def bag(rows: DataFrame | Iterable, *columns: str) -> Counter:
     if isinstance(rows, DataFrame):
         rows = (rows.select(*columns) if columns else rows).collect()
     return Counter(map(tuple, rows))
+
+
+def files_below(folder: str) -> dict[str, bytes]:
+    """The contents of every file in a local folder, to show that none was changed or removed."""
+    paths = Path(folder.removeprefix("file:")).rglob("*")
+    return {str(path): path.read_bytes() for path in paths if path.is_file()}
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
