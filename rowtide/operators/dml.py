@@ -75,6 +75,8 @@ class Merge:
     Source rows that fire no clause are ignored, and those without a key do nothing. If several
     would act on one key, none does: the merge raises, unless ``tolerate_conflicts`` is set. A small
     source is broadcast, and then the target is only scanned and never shuffled.
+
+    The reduced source is stored in scratch space as soon as the merge is made.
     """
 
     def __init__(

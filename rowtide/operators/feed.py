@@ -18,7 +18,7 @@ from rowtide.operators.rows import image, latest_per_key
 from rowtide.operators.skew import narrow_to
 
 # Changes that are equal in these columns are deliveries of the same change.
-CHANGE_KEY = ("row_id", "commit_seq", "change_type")
+CHANGE_KEY = ("commit_seq", "row_id", "change_type")
 
 
 def is_insert() -> Column:

@@ -171,11 +171,11 @@ class Governance:
         """
         return as_roles(rows, roles).where(self.visible()).withColumns(self._masks())
 
-    def view_pairs(self, pairs: DataFrame, *roles: str) -> DataFrame:
-        """Changes as each role sees them. They must have been found on the true values.
+    def view_images(self, changes: DataFrame, images: Sequence[str], *roles: str) -> DataFrame:
+        """Changes, found on the true values, with their struct columns ``images`` as each role sees them.
 
-        An image that the role may not see is removed from its pair, so a row that crosses the
-        role's boundary arrives as a plain insert or delete.
+        An image that the role may not see becomes null, so a row that crosses the role's boundary
+        arrives as a plain insert or delete.
         """
 
         def governed(side: str) -> Column:
@@ -184,7 +184,7 @@ class Governance:
                 seen = seen.withField(quoted(column), mask)
             return F.when(self.visible(f"{side}."), seen)
 
-        return as_roles(pairs, roles).withColumns({"old": governed("old"), "new": governed("new")})
+        return as_roles(changes, roles).withColumns({side: governed(side) for side in images})
 
     def to_record(self) -> dict[str, Any]:
         return {"bindings": list(map(asdict, self.bindings)), "tags": list(map(asdict, self.tags))}

@@ -113,16 +113,18 @@ def cell_rows(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 def column_lifetimes(records: DataFrame, history: SchemaHistory) -> DataFrame:
     """One row per column ever added: its names, its end, and how many records fill it."""
-    filled = records.agg(F.array(*(F.count(history.value(id_)) for id_ in history.columns))).first()[0]
-    return literal_rows(
+    lifetimes = literal_rows(
         records.sparkSession,
         (
-            (id_, names[0].name, names[-1].name, len(names) - 1, names[-1].until, count)
-            for (id_, names), count in zip(history.columns.items(), filled, strict=True)
+            (place, id_, names[0].name, names[-1].name, len(names) - 1, names[-1].until)
+            for place, (id_, names) in enumerate(history.columns.items())
         ),
-        "change_no bigint, first_name string, last_name string, renames bigint, "
-        "dropped_after bigint, filled_values bigint",
+        "place int, change_no bigint, first_name string, last_name string, renames bigint, "
+        "dropped_after bigint",
     )
+    counts = F.array(*(F.count(history.value(id_)) for id_ in history.columns)).cast("array<bigint>")
+    filled = records.agg(counts.alias("n")).select(F.posexplode("n").alias("place", "filled_values"))
+    return lifetimes.join(filled, "place").drop("place")
 
 
 def stray_cells(records: DataFrame, history: SchemaHistory) -> DataFrame:

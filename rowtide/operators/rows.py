@@ -37,14 +37,3 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str])
     rest = [name for name in rows.columns if name not in key and name not in order_by]
     winners = rows.groupBy(*key).agg(F.max(image([*order_by, *rest])).alias("_last"))
     return winners.select(*key, "_last.*").select(*map(quoted, rows.columns))
-
-
-def unseen(batch: DataFrame, seen: DataFrame, key: Sequence[str], near: str) -> DataFrame:
-    """The distinct rows of ``batch`` whose ``key`` is not in ``seen``, which may be huge.
-
-    Copies of a row agree on the column ``near``, so only the part of ``seen`` within the batch's
-    range of it is read. Copies inside the batch are dropped first, and so cannot skew the join.
-    """
-    lowest, highest = batch.agg(F.min(near), F.max(near)).first()
-    candidates = seen.where(F.col(near).between(lowest, highest)).select(*key)
-    return batch.distinct().join(candidates, list(key), "left_anti")

@@ -32,12 +32,8 @@ def _load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def write_history(spark: SparkSession, orders: str, changes: str, output: str) -> Table:
     """Write one row per version of each order row, with the commits between which it held."""
-    versions = history.version_intervals(
-        ORDERS.read(spark, orders), CHANGES.read(spark, changes), ORDER_COLUMNS
-    )
-    table = Table.create(spark, output, versions.schema)
-    table.overwrite(versions)
-    return table
+    base, raw = ORDERS.read(spark, orders), CHANGES.read(spark, changes)
+    return Table.save(history.version_intervals(base, raw, ORDER_COLUMNS), output)
 
 
 def row_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

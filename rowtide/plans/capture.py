@@ -42,7 +42,7 @@ def read_stream(
     stream = ChangeStream(spark, streams, name, mode=audit_lineage(base).stream_mode)
     log.info("stream %s is in mode %s at commit %d", name, stream.mode, stream.offset)
     for row in base.take(PREVIEW_ROWS):
-        log.debug("preview: %s", row)
+        log.info("preview: %s", row)
     if stream.mode == "DEFAULT":
         pending = stream_rows(feed.changed_state_pairs(base, raw, ORDER_COLUMNS, stream.offset))
     else:
@@ -67,12 +67,8 @@ def create_changelog_view(
 
 def write_feed(spark: SparkSession, rows: str, delete_marks: str, output: str) -> Table:
     """Write the raw change feed that a merge-on-read table's files and marks imply."""
-    changes = marks.feed_from_files(
-        STORED_ROWS.read(spark, rows), DELETE_MARKS.read(spark, delete_marks)
-    )
-    written = Table.create(spark, output, changes.schema)
-    written.overwrite(changes)
-    return written
+    stored = STORED_ROWS.read(spark, rows)
+    return Table.save(marks.feed_from_files(stored, DELETE_MARKS.read(spark, delete_marks)), output)
 
 
 def cdc_stream_report(spark: SparkSession, data_dir: str) -> DataFrame:

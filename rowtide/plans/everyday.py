@@ -152,7 +152,7 @@ def order_captions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def amounts_in_other_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each amount as a whole number, which cuts off, with one decimal, which rounds, and as text."""
+    """Each amount as a whole number (cut off), with one decimal (rounded), and as text."""
     amount = F.col("amount")
     return _per_order(
         spark,

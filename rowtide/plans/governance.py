@@ -31,8 +31,8 @@ from rowtide.plans.schemas import load_records
 from rowtide.session import in_parallel
 from rowtide.sources.inputs import CHANGES, GOVERNANCE_LOG, OBJECTS, ORDER_COLUMNS, ORDERS
 from rowtide.sources.scratch import scratch_location
-from rowtide.tables.snapshot import Step
-from rowtide.tables.table import OWNER, Table
+from rowtide.tables.snapshot import OWNER, Step
+from rowtide.tables.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -92,7 +92,8 @@ def publish_exports(
 
 def create_role_view(orders: DataFrame, role: str) -> str:
     """Offer the orders to SQL as ``role`` sees them, and return the name of the view."""
-    view = quoted(f"orders_as_{role}")
+    # View names ignore case and role names do not, so two roles must not end up sharing a view.
+    view = quoted(f"orders_as_{role}" if role.isupper() else f"orders_as_{role}_{role.encode().hex()}")
     orders_governance().view(orders, role).drop(ROLE).createOrReplaceTempView(view)
     return view
 
@@ -150,7 +151,8 @@ def governed_change_feed(
 ) -> DataFrame:
     """The net changes that each role may see. A row that leaves its region is a plain delete."""
     pairs = feed.net_pairs(CHANGES.load(spark, data_dir), ORDER_COLUMNS)
-    return stream_rows(orders_governance().view_pairs(pairs, *roles)).select(ROLE, *CHANGE_ROW)
+    seen = orders_governance().view_images(pairs, ["old", "new"], *roles)
+    return stream_rows(seen).select(ROLE, *CHANGE_ROW)
 
 
 def governed_schema_evolution(

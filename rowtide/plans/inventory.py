@@ -23,10 +23,7 @@ def export_by_year(spark: SparkSession, orders: str, folder: str, listing: str)
     gathered = by_year.hint("rebalance", "order_year")
     write_parquet(gathered, folder, options=COMPACT_ENCODING, partition_by=["order_year"])
     year = F.regexp_extract("file_name", r"/order_year=([^/]*)/[^/]*\z", 1).try_cast("int")
-    written = list_files(spark, [folder]).withColumn("order_year", year)
-    table = Table.create(spark, listing, written.schema)
-    table.overwrite(written)
-    return table
+    return Table.save(list_files(spark, [folder]).withColumn("order_year", year), listing)
 
 
 def written_files_listing(spark: SparkSession, data_dir: str) -> DataFrame:

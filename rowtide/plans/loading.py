@@ -6,14 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators.rows import union_all, unseen
 from rowtide.plans.orders import ORDER_ROW, TABLE_PROPERTIES, check_arrivals, price_rise
 from rowtide.sources.inputs import ARRIVALS, ORDER_SCHEMA, ORDERS, SALES_ORDERS
 from rowtide.sources.scratch import scratch_location
 from rowtide.sources.synthetic import generate_orders
 from rowtide.tables.lineage import LineageTable
-from rowtide.tables.snapshot import ROWS, Snapshot, Step
-from rowtide.tables.table import QUARANTINE, Table
+from rowtide.tables.snapshot import QUARANTINE, ROWS, Snapshot, Step
+from rowtide.tables.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -29,12 +28,7 @@ def ingest(
 ) -> Snapshot:
     """Add the arrivals that the table has not met yet: the valid ones as rows, with new ids, and
     the others to its quarantine. Both happen in one commit."""
-    before = table.snapshot()
-    if before.count(ROWS, QUARANTINE) and not before.done(step):
-        handled = (table.stored(before), table.read_beside(QUARANTINE, before))
-        met = union_all(rows.select("arrival_id") for rows in handled)
-        arrivals = unseen(arrivals, met, ["arrival_id"], near="arrival_id")
-    valid, invalid = check_arrivals(arrivals)
+    valid, invalid = check_arrivals(table.unseen(arrivals, ["arrival_id"], ROWS, QUARANTINE))
     return table.append(
         valid.drop("received_at"), order_by=order_by, step=step, beside={QUARANTINE: invalid}
     )

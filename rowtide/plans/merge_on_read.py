@@ -85,8 +85,8 @@ def expire(
 def repair_row_ids(spark: SparkSession, rows: str, table: str) -> Table:
     """Write the stored rows with an id for each, issuing the missing ones in the order written."""
     numbered = numbering.assign_row_ids(STORED_ROWS.read(spark, rows), ["commit_seq", *POSITION])
-    repaired = Table.create(spark, table, numbered.schema)
-    log.info("next row id %d", repaired.overwrite(numbered).next_row_id)
+    repaired = Table.save(numbered, table)
+    log.info("next row id %d", repaired.snapshot().next_row_id)
     return repaired
 
 
@@ -96,9 +96,7 @@ def write_deletion_vectors(spark: SparkSession, rows: str, delete_marks: str, ou
     vectors = runs.groupBy("file_id", F.shiftright("first_pos", PAGE_BITS).alias("page")).agg(
         F.sort_array(F.collect_list(F.struct("first_pos", "last_pos", "last_commit"))).alias("runs")
     )
-    written = Table.create(spark, output, vectors.schema)
-    written.overwrite(vectors)
-    return written
+    return Table.save(vectors, output)
 
 
 def live_rows_scan(spark: SparkSession, data_dir: str) -> DataFrame:

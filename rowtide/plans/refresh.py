@@ -29,9 +29,9 @@ from rowtide.sources.inputs import CHANGES, ORDER_COLUMNS, ORDERS
 from rowtide.sources.scratch import scratch_location
 from rowtide.tables.derived import DEFAULT_LAG, DerivedTable, Refresh, lag_property
 from rowtide.tables.lineage import LineageTable
-from rowtide.tables.snapshot import ROWS, Snapshot, Step
+from rowtide.tables.snapshot import OWNER, ROWS, Snapshot, Step
 from rowtide.tables.summary import MaintainedSummary, Measures
-from rowtide.tables.table import OWNER, Table
+from rowtide.tables.table import Table
 
 log = logging.getLogger(__name__)
 

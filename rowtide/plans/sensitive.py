@@ -34,10 +34,7 @@ def propose_tags(spark: SparkSession, batches: str, tags: str) -> DataFrame:
 def publish_masked(spark: SparkSession, batches: str, output: str) -> Table:
     """Classify the columns, and write their tags and a copy in which they are masked."""
     sensitive = propose_tags(spark, batches, f"{output}/tags").where("proposed")
-    masked = mask_cells(named_cells(BATCHES.read(spark, batches)), sensitive)
-    copy = Table.create(spark, f"{output}/cells", masked.schema)
-    copy.overwrite(masked)
-    return copy
+    return Table.save(mask_cells(named_cells(BATCHES.read(spark, batches)), sensitive), f"{output}/cells")
 
 
 def _notes(spark: SparkSession, batches: str) -> DataFrame:

@@ -19,8 +19,7 @@ from rowtide.session import in_parallel
 from rowtide.sources.inputs import ARRIVALS, ORDER_COLUMNS, ORDERS
 from rowtide.sources.scratch import scratch_location
 from rowtide.tables.lineage import LineageTable
-from rowtide.tables.snapshot import Step
-from rowtide.tables.table import QUARANTINE
+from rowtide.tables.snapshot import QUARANTINE, Step
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +70,8 @@ def delete_listed_orders(spark: SparkSession, orders: str, keys: str, table: str
 def upsert_orders(spark: SparkSession, orders: str, arrivals: str, table: str) -> LineageTable:
     """Merge the latest valid delivery of each order into the table by ``order_id``.
 
-    Matched rows keep their ids, and new orders get the next ones in key order.
+    Matched rows keep their ids, and new orders get the next ones in key order. Running it again
+    over the same deliveries changes no value and quarantines nothing twice.
     """
     target = open_orders(spark, orders, table)
     valid, invalid = check_arrivals(ARRIVALS.read(spark, arrivals), "order_id")
@@ -81,8 +81,7 @@ def upsert_orders(spark: SparkSession, orders: str, arrivals: str, table: str) -
         winners.select(*ORDER_COLUMNS),
         ["order_id"],
         [when_matched_update(values), when_not_matched_insert(values)],
-        step=Step(f"upsert {arrivals}"),
-        beside={QUARANTINE: invalid},
+        beside={QUARANTINE: target.unseen(invalid, ["arrival_id"], QUARANTINE)},
     )
     log.info("next row id %d", after.next_row_id)
     return target
@@ -95,10 +94,10 @@ def run_two_writers(spark: SparkSession, orders: str, arrivals: str, table: str)
     its own regions, and both update the loaded orders of 2024: one raises their price, the other
     moves them to the first of their month. Whoever loses the race for a commit runs again.
     """
-    open_orders(spark, orders, table)
+    shared = open_orders(spark, orders, table)
     delivered = ARRIVALS.read(spark, arrivals)
-    first_free = LineageTable(spark, table).snapshot(version=1).next_row_id
-    contested = (F.col("row_id") < first_free) & (F.year("order_date") == 2024)
+    loaded = next(past for past in shared.history() if past.commit_seq == 0)
+    contested = (F.col("row_id") < loaded.next_row_id) & (F.year("order_date") == 2024)
     domestic = matches(F.col("region") == "US")
 
     def writer(name: str, mine: Column, condition: Column, values: dict[str, Column]) -> None:
@@ -113,7 +112,7 @@ def run_two_writers(spark: SparkSession, orders: str, arrivals: str, table: str)
         partial(writer, "US", domestic, *price_rise(contested)),
         partial(writer, "international", ~domestic, contested, month_start),
     )
-    return LineageTable(spark, table)
+    return shared
 
 
 def orders_change_commits(spark: SparkSession, data_dir: str) -> DataFrame:

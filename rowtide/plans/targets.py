@@ -1,5 +1,6 @@
 """Keeping a consumer's copy of the orders, which knows them by ``order_id`` and not by row id."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,7 @@ from rowtide.sources.inputs import CHANGES, ORDER_COLUMNS, ORDERS, TARGET
 from rowtide.sources.scratch import materialize, scratch_location
 from rowtide.tables.change_stream import ChangeStream
 from rowtide.tables.lineage import ROW_LINEAGE, LineageTable
-from rowtide.tables.snapshot import Step
-from rowtide.tables.table import QUARANTINE
+from rowtide.tables.snapshot import KEY_COLUMNS, QUARANTINE, Step
 
 KEY = ("order_id",)
 VALUES = ("product_name", "amount", "region")
@@ -41,7 +41,7 @@ def open_target(spark: SparkSession, initial: str, location: str) -> LineageTabl
         location,
         TARGET.schema,
         defaults={"last_updated": RUN_TIME},
-        properties={"key": ",".join(KEY), ROW_LINEAGE: "false"},
+        properties={KEY_COLUMNS: ",".join(KEY), ROW_LINEAGE: "false"},
     )
     target.append(TARGET.read(spark, initial), step=Step("load"))
     return target
@@ -93,8 +93,9 @@ def replace_by_key(
     net = materialize(_net_changes(CHANGES.read(spark, changes)))
     written = net.where(has_key(KEY) & (F.col("change_action") == "INSERT"))
     newest = latest_per_key(written, KEY, ["commit_seq", "row_id"]).select(*KEY, *VALUES)
-    keyless = net.where(~has_key(KEY)).withColumn("reason", F.lit("NULL_KEY"))
-    table.replace_keys(net.select(*KEY), newest, beside={QUARANTINE: keyless}, run_time=run_time)
+    keyless = table.unseen(net.where(~has_key(KEY)), ["commit_seq", "row_id", "change_action"], QUARANTINE)
+    set_aside = {QUARANTINE: keyless.withColumn("reason", F.lit("NULL_KEY"))}
+    table.replace_keys(net.select(*KEY), newest, beside=set_aside, run_time=run_time)
     return table
 
 
@@ -110,7 +111,7 @@ def backfill(
     return table
 
 
-def _run(job, spark: SparkSession, source_path: str, data_dir: str) -> DataFrame:
+def _run(job: Callable[..., LineageTable], spark: SparkSession, source_path: str, data_dir: str) -> DataFrame:
     table = job(spark, source_path, TARGET.path(data_dir), scratch_location(spark), NOMINAL_RUN_TIME)
     return table.read().select(*TARGET_ROW)
 

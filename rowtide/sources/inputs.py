@@ -36,8 +36,8 @@ class Dataset:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream insists on a folder unless it is given a pattern.
-        parent, _, name = location.rstrip("/").rpartition("/")
-        return reader.parquet(f"{parent or '.'}/{{{name}}}")
+        parent, slash, name = location.rstrip("/").rpartition("/")
+        return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
 # The orders table before its feed begins; row_id is unique and permanent.

@@ -41,18 +41,14 @@ class Folder:
         """Create ``subfolder/name`` in one step; False if someone else got there first.
 
         The file is prepared in a private folder, which is then renamed. A rename onto a folder
-        that exists either fails or nests the newcomer inside it, so of several contenders exactly
-        one finds its own token at the top of ``subfolder``.
+        that exists either fails or nests the newcomer inside it, so of several contenders with
+        different texts exactly one reads its own back.
         """
-        token = f"_{uuid.uuid4().hex}"
-        self._write_text(f"{token}/{name}", text)
-        self._write_text(f"{token}/{token}.claim", "")
-        self._fs.rename(self._path(token), self._path(subfolder))
-        return self.has(f"{subfolder}/{token}.claim")
-
-    def _write_text(self, name: str, text: str) -> None:
-        stream = self._fs.create(self._path(name), False)
+        private = f"_{uuid.uuid4().hex}"
+        stream = self._fs.create(self._path(f"{private}/{name}"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self._fs.rename(self._path(private), self._path(subfolder))
+        return self.read_text(f"{subfolder}/{name}") == text

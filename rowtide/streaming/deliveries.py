@@ -17,10 +17,10 @@ from rowtide.plans.orders import ORDER_ROW
 from rowtide.session import in_parallel
 from rowtide.sources.inputs import ARRIVALS, CHANGES, ORDER_COLUMNS, ORDER_SCHEMA
 from rowtide.sources.scratch import scratch_location
-from rowtide.streaming.runner import CATCH_UP, Pace, follow, new_changes
+from rowtide.streaming.runner import CATCH_UP, Pace, follow
 from rowtide.tables.lineage import LineageTable
-from rowtide.tables.snapshot import ROWS, Snapshot, Step
-from rowtide.tables.table import OWNER, QUARANTINE, Table
+from rowtide.tables.snapshot import OWNER, QUARANTINE, ROWS, Snapshot, Step
+from rowtide.tables.table import Table
 
 INBOX_SCHEMA = f"row_id bigint, commit_seq bigint, change_type string, {ORDER_SCHEMA}"
 RATES_SCHEMA = (
@@ -54,8 +54,7 @@ def deliver_to_consumer(
     table = Table.create(spark, inbox, INBOX_SCHEMA, properties={OWNER: "consumer inbox"})
 
     def deliver(batch: DataFrame, step: Step) -> None:
-        if not (before := table.snapshot()).done(step):
-            table.append(new_changes(table, before, ROWS, batch), step=step)
+        table.append(table.unseen(batch, feed.CHANGE_KEY, ROWS), step=step)
         table.pack(ROWS)
 
     def wanted(stream: DataFrame) -> DataFrame:
@@ -103,7 +102,7 @@ def follow_change_rates(
     table = Table.create(spark, output, RATES_SCHEMA, properties={OWNER: f"rates per {window}"})
 
     def add(batch: DataFrame, current: Snapshot) -> Snapshot:
-        counted = table.stage(COUNTED, new_changes(table, current, COUNTED, batch))
+        counted = table.stage(COUNTED, table.unseen(batch, feed.CHANGE_KEY, COUNTED))
         entering = feed.is_insert()
         moves = table.scan([counted]).select(
             F.window("arrived_at", window)["start"].alias("window_start"),
@@ -118,7 +117,7 @@ def follow_change_rates(
             .agg(F.sum("insert_rows"), F.sum("delete_rows"), total_or_zero(F.col("net_amount")))
         )
         part = table.stage(ROWS, conform(totals, current.fields, by_position=True), current.fields)
-        return current.next_commit().without(current.parts_of(ROWS)).adding(counted, part)
+        return current.next_commit().adding(counted).replacing(part)
 
     def deliver(batch: DataFrame, step: Step) -> None:
         table.commit(partial(add, batch), step)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rowtide.operators import feed
 from rowtide.operators.policies import ROLE
-from rowtide.operators.rows import has_key, latest_per_key, union_all
+from rowtide.operators.rows import has_key, image, union_all
 from rowtide.plans.governance import orders_governance
 from rowtide.plans.orders import ENRICHED_COLUMNS, ORDER_ROW, REGION_TOTALS, enrich
 from rowtide.plans.targets import KEY, TARGET_ROW, VALUES
@@ -18,12 +18,11 @@ from rowtide.session import in_parallel
 from rowtide.sources.inputs import CHANGES, ORDER_COLUMNS, ORDERS, TARGET
 from rowtide.sources.literals import literal_rows
 from rowtide.sources.scratch import scratch_location
-from rowtide.streaming.runner import CATCH_UP, Pace, follow, new_changes
-from rowtide.tables.derived import DEFAULT_LAG
-from rowtide.tables.replica import PENDING, VERSION, Replica
-from rowtide.tables.snapshot import Step
+from rowtide.streaming.runner import CATCH_UP, Pace, follow
+from rowtide.tables.derived import DEFAULT_LAG, lag_property
+from rowtide.tables.replica import PENDING, Replica
+from rowtide.tables.snapshot import QUARANTINE, Step
 from rowtide.tables.summary import MaintainedSummary
-from rowtide.tables.table import QUARANTINE
 
 ANALYSTS = ("US_ANALYST", "EU_ANALYST")
 
@@ -44,7 +43,7 @@ def mirror_orders(
     table = Replica.open(spark, replica, ORDERS.read(spark, orders), ["row_id"], "orders mirror")
 
     def deliver(batch: DataFrame, step: Step) -> None:
-        table.apply(feed.last_versions(batch, ORDER_COLUMNS), step=step)
+        table.apply(feed.as_versions(batch, ORDER_COLUMNS), step=step)
 
     follow(spark, CHANGES, changes, checkpoint, deliver, pace, _needed(*ORDER_COLUMNS))
     return table
@@ -64,11 +63,11 @@ def follow_enriched(
 
     A continuous job starts a refresh every half ``target_lag``, leaving the other half to run it.
     """
-    initial = enrich(ORDERS.read(spark, orders))
-    table = Replica.open(spark, output, initial, ["row_id"], "streamed enriched orders")
+    initial, lag = enrich(ORDERS.read(spark, orders)), lag_property(target_lag)
+    table = Replica.open(spark, output, initial, ["row_id"], "streamed enriched orders", lag)
 
     def deliver(batch: DataFrame, step: Step) -> None:
-        table.apply(feed.last_versions(batch, ENRICHED_COLUMNS), step=step)
+        table.apply(feed.as_versions(batch, ENRICHED_COLUMNS), step=step)
 
     pace = Pace(target_lag / 2 if continuous else None, files_per_batch)
     follow(spark, CHANGES, changes, checkpoint, deliver, pace, enrich)
@@ -110,9 +109,9 @@ def follow_into_target(
             feed.is_insert().alias("present"),
             F.col("row_id").alias("tiebreak"),
         )
-        keyless = new_changes(table, table.snapshot(), QUARANTINE, batch.where(~has_key(KEY)))
+        keyless = table.unseen(batch.where(~has_key(KEY)), feed.CHANGE_KEY, QUARANTINE)
         set_aside = {QUARANTINE: keyless.withColumn("reason", F.lit("NULL_KEY"))}
-        table.apply(latest_per_key(versions, KEY, VERSION), step=step, beside=set_aside)
+        table.apply(versions, step=step, beside=set_aside)
         table.pack(QUARANTINE)
 
     follow(spark, CHANGES, changes, checkpoint, deliver, pace)
@@ -157,16 +156,14 @@ def follow_as_roles(
     opened = in_parallel(spark, *(partial(open_replica, role) for role in roles))
     replicas = dict(zip(roles, opened, strict=True))
 
-    def apply(role: str, pairs: DataFrame, step: Step) -> None:
-        seen = governance.view_pairs(pairs, role)
+    def apply(role: str, batch: DataFrame, step: Step) -> None:
+        written = F.when(feed.is_insert(), image(ORDER_COLUMNS))
+        seen = governance.view_images(batch.withColumn("new", written), ["new"], role)
         present = F.col("new").isNotNull().alias("present")
         replicas[role].apply(seen.select("row_id", "commit_seq", present, "new.*"), step=step)
 
     def deliver(batch: DataFrame, step: Step) -> None:
-        values = F.when(F.col("present"), F.struct(*ORDER_COLUMNS))
-        latest = feed.last_versions(batch, ORDER_COLUMNS)
-        pairs = latest.select("row_id", "commit_seq", values.alias("old"), values.alias("new"))
-        in_parallel(spark, *(partial(apply, role, pairs, step) for role in roles))
+        in_parallel(spark, *(partial(apply, role, batch, step) for role in roles))
 
     follow(spark, CHANGES, changes, checkpoint, deliver, pace, _needed(*ORDER_COLUMNS))
     return replicas

@@ -3,6 +3,7 @@
 from collections import Counter
 from dataclasses import replace
 from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,17 +15,21 @@ from rowtide.operators.records import SchemaHistory
 from rowtide.sources.inputs import BATCHES, SCHEMA_CHANGES
 from rowtide.sources.scratch import scratch_location
 from rowtide.streaming.runner import CATCH_UP, Pace, follow
-from rowtide.tables.snapshot import ROWS, Snapshot, Step
-from rowtide.tables.table import OWNER, Table
+from rowtide.tables.base import BaseTable
+from rowtide.tables.snapshot import OWNER, ROWS, Snapshot, Step
 
 SOURCE_COMMIT = "source"
 STAND_IN_PREFIX = "_column_"
 
 
-class RecordReplica(Table):
+class RecordReplica(BaseTable):
     """Its declared columns are the source's, by the same ids, so a rename rewrites nothing."""
 
-    system_columns = {"record_id": "bigint", "commit_seq": "bigint"}
+    system_columns: ClassVar = {"record_id": "bigint", "commit_seq": "bigint"}
+
+    def read(self) -> DataFrame:
+        snapshot = self.snapshot()
+        return self.scan(snapshot.parts_of(ROWS), snapshot.fields)
 
     def take(self, batch: DataFrame, history: SchemaHistory, step: Step) -> None:
         """Append ``batch`` and, in the same commit, move to the schema of the newest data seen."""

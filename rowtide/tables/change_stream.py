@@ -5,9 +5,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from rowtide.tables.journal import Journal
+from rowtide.tables.journal import CommitConflict, Journal
 from rowtide.tables.snapshot import Step
-from rowtide.tables.table import CommitConflict
 
 
 class ChangeStream:

@@ -9,16 +9,14 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.names import quoted
 from rowtide.operators.skew import join_lookup
-from rowtide.sources.scratch import materialize
+from rowtide.sources.scratch import materialize, short_lived_scratch
 from rowtide.tables.lineage import ROW_LINEAGE, HistoryUnavailable, LineageTable
-from rowtide.tables.snapshot import Snapshot, Step
-from rowtide.tables.table import OWNER
+from rowtide.tables.snapshot import OWNER, Snapshot, Step
 
 Query = Callable[[DataFrame], DataFrame]
 
 TARGET_LAG = "target-lag-seconds"
 DEFAULT_LAG = timedelta(minutes=20)
-SOURCE_POSITION = "source"
 
 
 def lag_property(target_lag: timedelta) -> dict[str, str]:
@@ -76,40 +74,47 @@ class DerivedTable:
     """The stored result of ``query`` over ``source``. It is a table too, so these can be chained.
 
     A refresh reads the source's changelog for the keys that changed, and replaces the result for
-    just those. Where the query has no key, or the source was replaced, it refreshes in full. The
-    query sees the source's declared columns and its ``row_id``.
+    just those. Where the query has no key, or the source was replaced or altered, it refreshes in
+    full. The query sees the source's declared columns, and its ``row_id`` if it has ids.
     """
 
     def __init__(
         self, source: LineageTable, location: str, query: Query, target_lag: timedelta = DEFAULT_LAG
     ):
         self._source, self._query = source, query
-        schema = query(self._input(source.snapshot())).drop("row_id").schema
-        properties = {OWNER: f"derived from {source.location}", ROW_LINEAGE: "false"}
-        self.table = LineageTable.create(
-            source.spark, location, schema, properties={**properties, **lag_property(target_lag)}
-        )
+        result = query(self._input(source.snapshot()))
+        self._columns = result.columns
+        properties = {
+            OWNER: f"derived from {source.location}",
+            ROW_LINEAGE: str("row_id" in result.columns).lower(),
+            **lag_property(target_lag),
+        }
+        schema = result.drop("row_id").schema
+        self.table = LineageTable.create(source.spark, location, schema, properties=properties)
 
     def _input(self, snapshot: Snapshot) -> DataFrame:
-        return self._source.live(snapshot).select("row_id", *map(quoted, snapshot.columns))
+        ids = [] if snapshot.properties.get(ROW_LINEAGE) == "false" else ["row_id"]
+        return self._source.live(snapshot).select(*ids, *map(quoted, snapshot.columns))
 
     def read(self) -> DataFrame:
-        return self.table.read().select(self._query(self._input(self._source.snapshot())).columns)
+        return self.table.read().select(*map(quoted, self._columns))
 
     def refresh(self) -> Refresh:
-        snapshot = self._source.snapshot()
-        rows, step = self._input(snapshot), Step(SOURCE_POSITION, snapshot.commit_seq)
-        reached = self.table.snapshot().progress.get(SOURCE_POSITION)
-        if reached is not None and reached >= step.position:
-            return Refresh("NO_CHANGES", (), reached)
+        source, before = self._source.snapshot(), self.table.snapshot()
+        # Every schema change moves next_field_id on, so no position outlives its schema.
+        step = Step(f"source under schema {source.next_field_id}", source.commit_seq)
+        if before.done(step):
+            return Refresh("NO_CHANGES", (), step.position)
+        rows, reached = self._input(source), before.progress.get(step.name)
         key = [] if reached is None else refresh_key(self._query, rows)
-        changed = self._changed_keys(key, reached, step.position) if key else None
-        if changed is not None:
+        with short_lived_scratch(self.table.spark):
+            changed = self._changed_keys(key, reached, step.position) if key else None
+            if changed is None:
+                self.table.overwrite(self._query(rows), step=step)
+                return Refresh("FULL" if before.progress else "INITIAL", (), step.position)
             affected = join_lookup(rows, changed, key, "left_semi", null_safe=True)
             self.table.replace_keys(changed, self._query(affected), null_safe=True, step=step)
-            return Refresh("INCREMENTAL", tuple(key), step.position)
-        self.table.overwrite(self._query(rows), step=step)
-        return Refresh("INITIAL" if reached is None else "FULL", (), step.position)
+        return Refresh("INCREMENTAL", tuple(key), step.position)
 
     def _changed_keys(self, key: list[str], after: int, until: int) -> DataFrame | None:
         try:

@@ -1,6 +1,7 @@
 """A numbered series of small records that several writers can append to safely."""
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,10 @@ JOURNAL_FOLDER = "_journal"
 RECORD_FILE = "record.json"
 
 
+class CommitConflict(RuntimeError):
+    """Another writer kept getting there first."""
+
+
 class Journal:
     """Records 0, 1, 2 and so on. Each number can be taken once, by one writer."""
 
@@ -34,10 +39,11 @@ class Journal:
         return low
 
     def read(self, version: int) -> dict[str, Any]:
-        return json.loads(self._folder.read_text(f"{version:012d}/{RECORD_FILE}"))
+        return json.loads(self._folder.read_text(f"{version:012d}/{RECORD_FILE}"))["record"]
 
     def append(self, version: int, record: dict[str, Any]) -> bool:
         """Take the number ``version``; False if another writer has it."""
         if self._exists(version):
             return False
-        return self._folder.claim(f"{version:012d}", RECORD_FILE, json.dumps(record))
+        text = json.dumps({"writer": uuid.uuid4().hex, "record": record})
+        return self._folder.claim(f"{version:012d}", RECORD_FILE, text)

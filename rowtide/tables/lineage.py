@@ -24,8 +24,8 @@ from rowtide.operators.numbering import number_rows, position_in_task
 from rowtide.operators.rows import union_all
 from rowtide.operators.skew import estimated_bytes, join_lookup
 from rowtide.session import in_parallel
-from rowtide.tables.snapshot import ROWS, Part, Snapshot, Step
-from rowtide.tables.table import QUARANTINE, Beside, Change, Table
+from rowtide.tables.base import BaseTable, Beside, Change
+from rowtide.tables.snapshot import QUARANTINE, ROWS, Part, Snapshot, Step
 
 # What is stored beside the rows: marks, the ids of files that no longer count, each statement's
 # superseded rows, and the plan of the last expiry.
@@ -47,7 +47,7 @@ class HistoryUnavailable(LookupError):
     """The commits asked for were expired or replaced."""
 
 
-class LineageTable(Table):
+class LineageTable(BaseTable):
     """Row versions in immutable files, and marks on the positions of the superseded ones.
 
     A statement writes the rows that it removes (its changelog), a mark for each, and their new
@@ -75,7 +75,7 @@ class LineageTable(Table):
     def marks(self, snapshot: Snapshot | None = None) -> DataFrame:
         snapshot = snapshot or self.snapshot()
         if not snapshot.parts_of(MARKS):
-            return self.scan([], ()).select(*POSITION, "commit_seq")
+            return self.no_rows(()).select(*POSITION, "commit_seq")
         marks = self.scan(snapshot.parts_of(MARKS))
         # Dense marks compress to almost nothing, so their file size must not decide on a broadcast.
         return marks.hint("merge") if snapshot.count(MARKS) > MAX_BROADCAST_MARKS else marks
@@ -134,7 +134,7 @@ class LineageTable(Table):
         def change(current: Snapshot) -> Snapshot:
             if current.parts:
                 raise ValueError(f"{self.location} already has files")
-            schema = self.scan([], current.fields).schema.toDDL()
+            schema = self.no_rows(current.fields).schema.toDDL()
             rows = Part(ROWS, rows_path, schema, current.fields)
             marks = Part(MARKS, marks_path, MARK_SCHEMA, None)
             # Marks count too: a new file must not take the id that a stray mark points to.
@@ -301,8 +301,8 @@ class LineageTable(Table):
             )
             followed = self.scan([part]).select(*POSITION, F.col("marked_at").alias("commit_seq"))
             later = join_lookup(marks, files, "file_id", "left_anti").union(followed)
-            expired = current.without(current.parts_of(MARKS, EXPIRY)).adding(
-                plan, part, retired, self.stage(MARKS, commit_range(later, after=horizon))
+            expired = current.adding(part, retired).replacing(
+                plan, self.stage(MARKS, commit_range(later, after=horizon))
             )
             oldest = min(horizon, current.commit_seq)
             return replace(
@@ -332,7 +332,7 @@ class LineageTable(Table):
 
     def _stage_rows(self, commit: Snapshot, rows: DataFrame) -> Part:
         """Write row versions. Each task writes one file, and numbers the rows within it."""
-        placed = union_all([self.scan([], commit.fields), rows]).withColumns(
+        placed = union_all([self.no_rows(commit.fields), rows]).withColumns(
             {
                 "file_id": F.spark_partition_id().cast("long") + commit.next_file_id,
                 "row_pos": position_in_task(),
@@ -414,11 +414,10 @@ class LineageTable(Table):
         touched = join_lookup(self.live(before), files, "file_id", "left_semi")
         carried = _moved(live_rows(touched, gone))
         other_marks = join_lookup(self.marks(before), files, "file_id", "left_anti")
-        parts = self.stage_all(
+        rows, retired, marks = self.stage_all(
             partial(self._stage_rows, commit, carried), beside={RETIRED: files, MARKS: other_marks}
         )
-        copied = commit.without(before.parts_of(MARKS)).adding(*parts)
-        return replace(copied, history_from=commit.commit_seq)
+        return replace(commit.adding(rows, retired).replacing(marks), history_from=commit.commit_seq)
 
 
 def _moved(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """A keyed copy of a table that takes changes in any order, any number of times."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
-from typing import Self
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from rowtide.operators.evolution import conform
 from rowtide.operators.rows import latest_per_key, union_all
 from rowtide.operators.skew import join_lookup
-from rowtide.tables.snapshot import ROWS, Part, Snapshot, Step
-from rowtide.tables.table import OWNER, Beside, Table
+from rowtide.tables.base import BaseTable, Beside
+from rowtide.tables.snapshot import KEY_COLUMNS, OWNER, ROWS, Part, Snapshot, Step
 
 PENDING, SETTLED = "pending", "settled"
 VERSION = ("commit_seq", "present", "tiebreak")
@@ -20,32 +20,41 @@ PENDING_PARTS = 16
 SETTLE_SHARE = 0.2
 
 
-class Replica(Table):
+class Replica(BaseTable):
     """For each key, the version with the greatest ``commit_seq``, ``present`` and ``tiebreak``.
 
-    A batch of versions is only appended, so applying it costs the same on a table of any size, and
-    the winner is picked when reading. A version with ``present`` false is a tombstone. It is kept
-    for good, which is why a late change can never revive a deleted row.
+    A batch is reduced to one version per key and appended, which costs the same on a table of any
+    size; the winner is picked when reading. A version with ``present`` false is a tombstone. It is
+    kept for good, which is why a late change can never revive a deleted row.
 
     The loaded rows are older than any change and may repeat a key. Every so often ``apply`` merges
     the pending batches, and settles them into the table once they are a fair share of it.
     """
 
-    system_columns = {"commit_seq": "bigint", "present": "boolean", "tiebreak": "bigint"}
+    system_columns: ClassVar = {"commit_seq": "bigint", "present": "boolean", "tiebreak": "bigint"}
 
     @classmethod
     def open(
-        cls, spark: SparkSession, location: str, initial: DataFrame, key: Sequence[str], owner: str
+        cls,
+        spark: SparkSession,
+        location: str,
+        initial: DataFrame,
+        key: Sequence[str],
+        owner: str,
+        properties: Mapping[str, str] | None = None,
+        beside: Beside = None,
     ) -> Self:
         """The replica at ``location``. The first time, it is created and loaded with ``initial``."""
-        properties = {OWNER: owner, "key": ",".join(key)}
+        properties = {**(properties or {}), OWNER: owner, KEY_COLUMNS: ",".join(key)}
         replica = cls.create(spark, location, initial.schema, properties=properties)
-        replica.commit(partial(replica._loaded, initial), Step("load"))
-        return replica
 
-    def _loaded(self, initial: DataFrame, current: Snapshot) -> Snapshot:
-        rows = initial.withColumns({"commit_seq": F.lit(0), "present": F.lit(True)})
-        return current.next_commit().adding(self.stage_versions(ROWS, rows, current))
+        def load(current: Snapshot) -> Snapshot:
+            rows = initial.withColumns({"commit_seq": F.lit(0), "present": F.lit(True)})
+            job = partial(replica._stage_versions, ROWS, rows, current)
+            return current.next_commit().adding(*replica.stage_all(job, beside=beside))
+
+        replica.commit(load, Step("load"))
+        return replica
 
     def read(self) -> DataFrame:
         """The current rows, each with the ``commit_seq`` that wrote it, 0 if it was loaded."""
@@ -59,7 +68,7 @@ class Replica(Table):
         """Add ``versions``: the table's columns, ``commit_seq``, ``present`` and any ``tiebreak``."""
 
         def change(current: Snapshot) -> Snapshot:
-            job = partial(self.stage_versions, PENDING, versions, current)
+            job = partial(self.stage_batch, versions, current)
             return current.next_commit().adding(*self.stage_all(job, beside=beside))
 
         self.commit(change, step)
@@ -68,49 +77,50 @@ class Replica(Table):
     def tidy(self) -> Snapshot:
         return self.commit(self._tidied)
 
-    def stage_versions(self, kind: str, versions: DataFrame, snapshot: Snapshot) -> Part:
+    def stage_batch(self, versions: DataFrame, snapshot: Snapshot) -> Part:
+        order = [name for name in VERSION if name in versions.columns]
+        return self._stage_versions(PENDING, latest_per_key(versions, _key(snapshot), order), snapshot)
+
+    def versions(self, snapshot: Snapshot, *kinds: str) -> DataFrame:
+        return self.scan(snapshot.parts_of(*kinds), snapshot.fields)
+
+    def _stage_versions(self, kind: str, versions: DataFrame, snapshot: Snapshot) -> Part:
         if "tiebreak" not in versions.columns:
             versions = versions.withColumn("tiebreak", F.lit(0))
         typed = {name: F.col(name).cast(type_) for name, type_ in self.system_columns.items()}
         rows = conform(versions.withColumns(typed), snapshot.fields, keep=VERSION)
         return self.stage(kind, rows, snapshot.fields, last_commit=F.max("commit_seq"))
 
-    def versions(self, snapshot: Snapshot, *kinds: str) -> DataFrame:
-        return self.scan(snapshot.parts_of(*kinds), snapshot.fields)
-
-    def key(self, snapshot: Snapshot) -> list[str]:
-        return snapshot.properties["key"].split(",")
-
-    def _keys_of(self, snapshot: Snapshot, kind: str) -> DataFrame:
-        return self.versions(snapshot, kind).select(self.key(snapshot)).distinct()
+    def _keys_of(self, snapshot: Snapshot, *kinds: str) -> DataFrame:
+        """A key occurs at most once per part, and there are few parts, so repeats are left in."""
+        return self.versions(snapshot, *kinds).select(_key(snapshot))
 
     def _untouched(self, snapshot: Snapshot) -> DataFrame:
         loaded = self.versions(snapshot, ROWS)
         if not snapshot.count(PENDING):
             return loaded
-        return join_lookup(loaded, self._keys_of(snapshot, PENDING), self.key(snapshot), "left_anti")
+        return join_lookup(loaded, self._keys_of(snapshot, PENDING), _key(snapshot), "left_anti")
 
     def _winners(self, snapshot: Snapshot) -> DataFrame:
-        """The deciding version of each changed key. Only keys with pending versions are shuffled."""
-        key = self.key(snapshot)
-        pending, settled = self.versions(snapshot, PENDING), self.versions(snapshot, SETTLED)
-        if not snapshot.count(PENDING):
-            return settled
-        if not snapshot.count(SETTLED):
-            return latest_per_key(pending, key, VERSION)
-        keys = self._keys_of(snapshot, PENDING)
-        contested = pending.unionByName(settled.join(keys, key, "left_semi"))
+        """The deciding version of each changed key. Only keys with pending versions are compared."""
+        if len(snapshot.parts_of(PENDING, SETTLED)) <= 1:
+            return self.versions(snapshot, PENDING, SETTLED)
+        key, keys = _key(snapshot), self._keys_of(snapshot, PENDING)
+        settled = self.versions(snapshot, SETTLED)
+        contested = self.versions(snapshot, PENDING).unionByName(settled.join(keys, key, "left_semi"))
         return latest_per_key(contested, key, VERSION).unionByName(settled.join(keys, key, "left_anti"))
 
     def _tidied(self, current: Snapshot) -> Snapshot:
-        pending = current.parts_of(PENDING)
-        if len(pending) < PENDING_PARTS:
+        if len(current.parts_of(PENDING)) < PENDING_PARTS:
             return current
         if current.count(PENDING) < SETTLE_SHARE * current.count(ROWS, SETTLED):
-            merged = latest_per_key(self.versions(current, PENDING), self.key(current), VERSION)
-            return current.without(pending).adding(self.stage_versions(PENDING, merged, current))
+            return current.replacing(self.stage_batch(self.versions(current, PENDING), current))
         parts = self.stage_all(
-            partial(self.stage_versions, ROWS, self._untouched(current), current),
-            partial(self.stage_versions, SETTLED, self._winners(current), current),
+            partial(self._stage_versions, ROWS, self._untouched(current), current),
+            partial(self._stage_versions, SETTLED, self._winners(current), current),
         )
-        return current.without(current.parts_of(ROWS, SETTLED, PENDING)).adding(*parts)
+        return current.without(current.parts_of(PENDING)).replacing(*parts)
+
+
+def _key(snapshot: Snapshot) -> list[str]:
+    return snapshot.properties[KEY_COLUMNS].split(",")

@@ -6,7 +6,11 @@ from typing import Any, Self
 
 from rowtide.operators.evolution import Field
 
-ROWS = "rows"
+# Kinds of part: a table's rows, and the input rows that were set aside with a reason.
+ROWS, QUARANTINE = "rows", "quarantine"
+
+# Table properties: the one job that may write the table, and the columns of its declared key.
+OWNER, KEY_COLUMNS = "owner", "key"
 
 
 @dataclass(frozen=True)
@@ -106,6 +110,10 @@ class Snapshot:
         paths = {part.path for part in parts}
         return replace(self, parts=tuple(part for part in self.parts if part.path not in paths))
 
+    def replacing(self, *parts: Part) -> Self:
+        """With ``parts`` in place of all earlier ones of their kinds."""
+        return self.without(self.parts_of(*(part.kind for part in parts))).adding(*parts)
+
     def next_commit(self) -> Self:
         return replace(self, commit_seq=self.commit_seq + 1)
 

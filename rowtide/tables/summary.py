@@ -7,14 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators.feed import last_versions
+from rowtide.operators.feed import as_versions
 from rowtide.operators.pairs import differs
 from rowtide.operators.rows import image, union_all
 from rowtide.operators.skew import join_lookup, narrow_to
 from rowtide.sources.scratch import materialize_measured
 from rowtide.tables.replica import PENDING, SETTLED, VERSION, Replica
 from rowtide.tables.snapshot import ROWS, Snapshot, Step
-from rowtide.tables.table import OWNER
 
 SUMMARY = "summary"
 
@@ -82,9 +81,8 @@ class MaintainedSummary:
         """Open the summary at ``location``; the first time, build it from the ``initial`` rows."""
         self._measures = measures
         rows = initial.select("row_id", *measures.inputs)
-        properties = {OWNER: "maintained summary", "key": "row_id"}
-        self.table = Replica.create(spark, location, rows.schema, properties=properties)
-        self.table.commit(partial(self._built, rows), Step("load"))
+        first = {SUMMARY: measures.compute(rows)}
+        self.table = Replica.open(spark, location, rows, ["row_id"], "maintained summary", beside=first)
 
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         return self.table.read_beside(SUMMARY, snapshot).select(self._measures.outputs)
@@ -94,23 +92,15 @@ class MaintainedSummary:
         self.table.commit(partial(self._refreshed, changes), step)
         return self.table.tidy()
 
-    def _built(self, rows: DataFrame, current: Snapshot) -> Snapshot:
-        loaded = rows.withColumns({"commit_seq": F.lit(0), "present": F.lit(True)})
-        parts = self.table.stage_all(
-            partial(self.table.stage_versions, ROWS, loaded, current),
-            beside={SUMMARY: self._measures.compute(rows)},
-        )
-        return current.next_commit().adding(*parts)
-
     def _refreshed(self, changes: DataFrame, current: Snapshot) -> Snapshot:
         measures, table = self._measures, self.table
-        batch = table.stage_versions(PENDING, last_versions(changes, measures.inputs), current)
-        after = current.next_commit().without(current.parts_of(SUMMARY)).adding(batch)
+        batch = table.stage_batch(as_versions(changes, measures.inputs), current)
+        after = current.next_commit().adding(batch)
         signed = self._signed(current, table.scan([batch], current.fields))
         summary = measures.adjust(table.read_beside(SUMMARY, current), signed)
         if measures.maxima:
             summary = self._recounted(summary, after)
-        return after.adding(table.stage(SUMMARY, summary.drop("_stale")))
+        return after.replacing(table.stage(SUMMARY, summary.drop("_stale")))
 
     def _signed(self, before: Snapshot, batch: DataFrame) -> DataFrame:
         """The values that the batch really removes and adds; a late older version does neither."""

@@ -1,179 +1,37 @@
-"""A table with a declared schema that can be appended to, replaced and altered atomically."""
+"""A plain table that is appended to or replaced as a whole."""
 
-import logging
-import random
-import time
-import uuid
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import partial
-from itertools import islice
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from rowtide.operators.evolution import Field, SchemaChange, align, conform, declare, evolve
-from rowtide.operators.policies import Governance
-from rowtide.operators.rows import union_all
-from rowtide.session import in_parallel
+from rowtide.operators.evolution import conform
 from rowtide.sources.catalog import register_table
-from rowtide.sources.listing import list_files
-from rowtide.sources.parquet import COMPACT_ENCODING, write_parquet
-from rowtide.sources.scratch import short_lived_scratch
-from rowtide.sources.storage import Folder
-from rowtide.tables.journal import JOURNAL_FOLDER, Journal
+from rowtide.tables.base import BaseTable, Beside
 from rowtide.tables.snapshot import ROWS, Part, Snapshot, Step
 
-log = logging.getLogger(__name__)
 
-OWNER = "owner"
-QUARANTINE = "quarantine"
-COMMIT_ATTEMPTS = 20
-PARTS_BEFORE_PACKING = 32
-
-Change = Callable[[Snapshot], Snapshot]
-Beside = Mapping[str, DataFrame] | None
-
-
-class CommitConflict(RuntimeError):
-    """Other writers kept committing first."""
-
-
-class Table:
-    """The rows of a location, plus any datasets that are committed ``beside`` them."""
-
-    # Columns that a kind of table stores next to the declared ones, with their types.
-    system_columns: Mapping[str, str] = {}
-
-    def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        self._folder = Folder(spark, location)
-        self.location = self._folder.location
-        self._journal = Journal(spark, self.location)
+class Table(BaseTable):
+    """Its files hold the declared columns and nothing else, so any engine can read them."""
 
     @classmethod
-    def create(
-        cls,
-        spark: SparkSession,
-        location: str,
-        schema: str | StructType,
-        *,
-        defaults: Mapping[str, str] | None = None,
-        properties: Mapping[str, str] | None = None,
-        or_replace: bool = False,
-    ) -> Self:
-        """Create an empty table, or open the one that is there; ``or_replace`` empties it instead.
-
-        A location that holds other files, or a table with another ``owner`` property, is refused.
-        """
-        table = cls(spark, location)
-        if table._folder.names() and not table._folder.has(JOURNAL_FOLDER):
-            raise FileExistsError(f"{location} holds files that are not a table's")
-
-        def empty(commit_seq: int, first_field_id: int) -> Snapshot:
-            fields = declare(schema, defaults, first_field_id)
-            return Snapshot(
-                commit_seq=commit_seq,
-                history_from=commit_seq,
-                retained_from=commit_seq,
-                fields=fields,
-                next_field_id=first_field_id + len(fields),
-                properties=dict(properties or {}),
-                changelog=None,
-            )
-
-        if table._publish(empty(-1, 0), version=0):
-            return table
-        owner = table.snapshot().properties.get(OWNER)
-        if owner != (properties or {}).get(OWNER):
-            raise PermissionError(f"{location} belongs to another job: {owner}")
-        if or_replace:
-            table.commit(lambda current: empty(current.commit_seq + 1, current.next_field_id))
+    def save(cls, rows: DataFrame, location: str) -> Self:
+        """Make ``rows`` the contents of the table at ``location``, creating it if need be."""
+        table = cls.create(rows.sparkSession, location, rows.schema)
+        table.overwrite(rows)
         return table
 
-    # Reading
-
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        version = self._journal.latest_version() if version is None else version
-        if version < 0:
-            raise FileNotFoundError(f"there is no table at {self.location}")
-        return Snapshot.from_record(self._journal.read(version))
-
-    def history(self) -> Iterator[Snapshot]:
-        """The table after each of its records, newest first."""
-        return map(self.snapshot, range(self._journal.latest_version(), -1, -1))
-
     def read(self) -> DataFrame:
         snapshot = self.snapshot()
         return self.scan(snapshot.parts_of(ROWS), snapshot.fields)
 
-    def read_beside(self, kind: str, snapshot: Snapshot | None = None) -> DataFrame:
-        """A dataset that was committed beside the rows, such as the quarantine."""
-        parts = (snapshot or self.snapshot()).parts_of(kind)
-        if not parts:
-            raise KeyError(f"{self.location} has no {kind}")
-        return self.scan(parts)
-
-    def scan(self, parts: Sequence[Part], fields: Sequence[Field] | None = None) -> DataFrame:
-        """The rows of ``parts``, under ``fields`` if given. Parts of one schema are one scan."""
-        paths = defaultdict(list)
-        for part in parts:
-            paths[part.schema, part.fields].append(part.path)
-        frames = []
-        for (schema, written), folders in paths.items():
-            rows = self.spark.read.schema(schema).parquet(*folders)
-            if fields is not None:
-                rows = align(rows, written, fields, list(self.system_columns))
-            frames.append(rows)
-        return union_all(frames) if frames else self._no_rows(fields)
-
-    def _no_rows(self, fields: Sequence[Field]) -> DataFrame:
-        types = {**self.system_columns, **{field.name: field.type for field in fields}}
-        nothing = self.spark.range(0).where(F.lit(False))
-        return nothing.select([F.lit(None).cast(kind).alias(name) for name, kind in types.items()])
-
-    def files(self) -> DataFrame:
-        """The table's current files in storage: ``kind``, name, size and row count."""
-        folders = defaultdict(list)
-        for part in self.snapshot().parts:
-            folders[part.kind].append(part.path)
-        return union_all(
-            list_files(self.spark, paths).select(F.lit(kind).alias("kind"), "*")
-            for kind, paths in (folders or {ROWS: []}).items()
-        )
-
-    def unused_folders(self, records: int = 1) -> list[str]:
-        """The folders that none of the last ``records`` needs, for an operator to remove.
-
-        They hold older contents or the output of writes that failed. Those of a write that is
-        still running are among them, so ask when the table is idle.
-        """
-        recent = islice(self.history(), records)
-        needed = {part.path for past in recent for part in (*past.parts, *(past.changelog or ()))}
-        kinds = (kind for kind in self._folder.names() if not kind.startswith("_"))
-        folders = (Folder(self.spark, f"{self.location}/{kind}") for kind in kinds)
-        return sorted({f"{kind.location}/{name}" for kind in folders for name in kind.names()} - needed)
-
-    def register(self, name: str) -> DataFrame:
-        """Publish the contents, as ``overwrite`` left them, under ``name`` in the Spark catalog."""
-        snapshot = self.snapshot()
-        parts = snapshot.parts_of(ROWS)
-        if self.system_columns or len(parts) != 1 or parts[0].fields != snapshot.fields:
-            raise ValueError("only a plain table that was just overwritten is a single folder")
-        schema = StructType.fromDDL(parts[0].schema)
-        return register_table(self.spark, name, parts[0].path, schema, snapshot.properties)
-
-    # Writing
-
     def attach(self, folder: str, *, step: Step | None = None) -> Snapshot:
         """Add Parquet files in the table's columns where they lie. They are only ever read."""
 
         def change(current: Snapshot) -> Snapshot:
-            schema = self._no_rows(current.fields).schema.toDDL()
+            schema = self.no_rows(current.fields).schema.toDDL()
             return current.next_commit().adding(Part(ROWS, folder, schema, current.fields))
 
         return self.commit(change, step)
@@ -196,99 +54,20 @@ class Table:
 
         return self.commit(change, step)
 
-    def overwrite(
-        self, rows: DataFrame, *, step: Step | None = None, by_position: bool = False
-    ) -> Snapshot:
+    def overwrite(self, rows: DataFrame, *, step: Step | None = None, by_position: bool = False) -> Snapshot:
         """Replace the rows. ``rows`` may read this very table; its old files stay as they are."""
 
         def change(current: Snapshot) -> Snapshot:
             fitted = conform(rows, current.fields, by_position=by_position)
-            part = self.stage(ROWS, fitted, current.fields)
-            return current.next_commit().without(current.parts_of(ROWS)).adding(part)
+            return current.next_commit().replacing(self.stage(ROWS, fitted, current.fields))
 
         return self.commit(change, step)
 
-    def alter(self, *changes: SchemaChange, step: Step | None = None) -> Snapshot:
-        """Add, drop or rename columns. No file is touched, and it is not a data commit."""
-
-        def change(current: Snapshot) -> Snapshot:
-            fields = current.fields
-            for new_id, schema_change in enumerate(changes, current.next_field_id):
-                fields = evolve(fields, schema_change, new_id)
-            return replace(current, fields=fields, next_field_id=current.next_field_id + len(changes))
-
-        return self.commit(change, step)
-
-    def governance(self) -> Governance:
+    def register(self, name: str) -> DataFrame:
+        """Publish the contents, as ``overwrite`` left them, under ``name`` in the Spark catalog."""
         snapshot = self.snapshot()
-        return Governance.from_record(snapshot.fields, snapshot.governance)
-
-    def govern(self, edit: Callable[[Governance], Governance]) -> Governance:
-        """Save policies and tags with the table, where they last through schema changes."""
-
-        def change(current: Snapshot) -> Snapshot:
-            edited = edit(Governance.from_record(current.fields, current.governance))
-            return replace(current, governance=edited.to_record())
-
-        self.commit(change)
-        return self.governance()
-
-    def pack(self, *kinds: str) -> None:
-        """Keep the number of folders low on a table that is written often.
-
-        Once a kind has many parts its smaller half is merged, so large parts are rarely rewritten.
-        """
-        for kind in kinds:
-            self.commit(partial(self._packed, kind))
-
-    def _packed(self, kind: str, current: Snapshot) -> Snapshot:
-        parts = sorted(current.parts_of(kind), key=lambda part: part.rows)
-        if len(parts) < PARTS_BEFORE_PACKING:
-            return current
-        small = parts[: len(parts) // 2]
-        fields = None if small[0].fields is None else current.fields
-        return current.without(small).adding(self.stage(kind, self.scan(small, fields), fields))
-
-    # Building blocks of a commit
-
-    def stage(
-        self, kind: str, rows: DataFrame, fields: tuple[Field, ...] | None = None, **metrics: Column
-    ) -> Part:
-        """Write ``rows`` to a new folder, which no reader sees until a commit lists it."""
-        if kind == ROWS and "row_id" in rows.columns:
-            metrics["highest_row_id"] = F.max("row_id")
-        path = f"{self.location}/{kind}/{uuid.uuid4().hex}"
-        stats = write_parquet(rows, path, metrics=metrics, options=COMPACT_ENCODING)
-        return Part(kind, path, rows.schema.toNullable().toDDL(), fields, stats)
-
-    def stage_all(self, *jobs: Callable[[], Part], beside: Beside = None) -> list[Part]:
-        """Run the staging ``jobs`` and write the datasets ``beside`` them, all at once."""
-        others = (partial(self.stage, kind, rows) for kind, rows in (beside or {}).items())
-        return in_parallel(self.spark, *jobs, *others)
-
-    def commit(self, change: Change, step: Step | None = None) -> Snapshot:
-        """Apply ``change`` to the latest snapshot and publish the outcome, unless ``step`` is done.
-
-        If another writer commits in between, ``change`` runs again on what that writer left, so
-        concurrent commits always have the effect of running one after the other.
-        """
-        for attempt in range(COMMIT_ATTEMPTS):
-            latest = self.snapshot()
-            if latest.done(step):
-                return latest
-            current = replace(latest, changelog=())
-            with short_lived_scratch(self.spark):
-                changed = change(current)
-            if step is not None:
-                changed = replace(changed, progress={**changed.progress, step.name: step.position})
-            if changed is current:
-                return latest
-            if published := self._publish(changed, latest.version + 1):
-                return published
-            log.info("%s: another writer took version %d", self.location, latest.version + 1)
-            time.sleep(random.uniform(0, 0.05 * 2 ** min(attempt, 8)))
-        raise CommitConflict(f"{self.location}: no commit in {COMMIT_ATTEMPTS} attempts")
-
-    def _publish(self, snapshot: Snapshot, version: int) -> Snapshot | None:
-        stamped = replace(snapshot, version=version, written_at=datetime.now(UTC).isoformat())
-        return stamped if self._journal.append(version, stamped.to_record()) else None
+        parts = snapshot.parts_of(ROWS)
+        if len(parts) != 1 or parts[0].fields != snapshot.fields:
+            raise ValueError("only a table that was just overwritten is a single folder")
+        schema = StructType.fromDDL(parts[0].schema)
+        return register_table(self.spark, name, parts[0].path, schema, snapshot.properties)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rowtide.operators.evolution import add_column, drop_column
 from rowtide.operators.feed import commit_range, state_at
 from rowtide.plans.refresh import CUSTOMER_TOTALS
 from rowtide.session import in_parallel
@@ -82,6 +83,8 @@ def test_every_refresh_equals_a_full_one(spark, tmp_path):
     assert refresh("distinct") == "NO_CHANGES"
     source.overwrite(literal_rows(spark, rows[:1], SCHEMA))
     assert refresh("distinct") == "FULL"
+    source.alter(drop_column("shop"), add_column("shop", "string"))
+    assert refresh("distinct") == "FULL"
 
 
 def test_a_summary_follows_its_feed_in_any_order(spark, awkward_dir, home):

@@ -35,8 +35,8 @@ from rowtide.sources.inputs import (
 from rowtide.sources.literals import literal_rows
 from rowtide.tables.change_stream import ChangeStream
 from rowtide.tables.lineage import LineageTable
-from rowtide.tables.snapshot import ROWS
-from rowtide.tables.table import QUARANTINE, Table
+from rowtide.tables.snapshot import QUARANTINE, ROWS
+from rowtide.tables.table import Table
 from tests.lakehouses import write
 from tests.support import assert_matches_sql, bag, fetch, files_below, tuples
 
@@ -132,6 +132,14 @@ def test_applying_twice_is_applying_once(spark, paths, home, job, source):
     assert runs[0] == runs[1]
 
 
+def test_a_second_upsert_changes_no_row_and_quarantines_nothing_twice(spark, paths, home):
+    def upsert():
+        table = statements.upsert_orders(spark, *paths(ORDERS, ARRIVALS), home)
+        return bag(table.read(), *ORDER_ROW), bag(table.read_beside(QUARANTINE))
+
+    assert upsert() == upsert()
+
+
 def test_updating_an_adopted_table_leaves_its_files_and_size_alone(spark, awkward_dir, paths, home):
     before = files_below(awkward_dir)
     table = merge_on_read.raise_region_prices(spark, *paths(STORED_ROWS, DELETE_MARKS), home)
@@ -213,6 +221,11 @@ class TestGovernance:
         assert spark.sql(f"SELECT * FROM {view} WHERE amount <> -1 OR amount IS NULL").isEmpty()
         assert not spark.table(view).isEmpty()
 
+    def test_roles_that_differ_in_case_do_not_share_a_view(self, spark, paths):
+        orders = ORDERS.read(spark, *paths(ORDERS))
+        lower, upper = (governance.create_role_view(orders, r) for r in ("accountadmin", "ACCOUNTADMIN"))
+        assert (spark.table(lower).count(), spark.table(upper).count()) == (0, orders.count())
+
     def test_rules_are_listed_under_current_names(self, spark, sample_dir, caplog):
         with caplog.at_level(logging.INFO, "rowtide"):
             governance.governed_schema_evolution(spark, sample_dir)

@@ -26,8 +26,7 @@ from rowtide.streaming import (
 from rowtide.streaming.runner import Pace
 from rowtide.tables import replica as replica_module
 from rowtide.tables.replica import PENDING, SETTLED, Replica
-from rowtide.tables.snapshot import ROWS
-from rowtide.tables.table import QUARANTINE
+from rowtide.tables.snapshot import QUARANTINE, ROWS
 from tests.lakehouses import write
 from tests.support import assert_matches_sql, bag, fetch, tuples
 

@@ -20,11 +20,11 @@ from rowtide.operators.evolution import (
 from rowtide.session import in_parallel
 from rowtide.sources.literals import literal_rows
 from rowtide.sources.scratch import materialize
-from rowtide.tables import table as table_module
+from rowtide.tables import base
 from rowtide.tables.change_stream import ChangeStream
 from rowtide.tables.journal import Journal
-from rowtide.tables.snapshot import ROWS, Step
-from rowtide.tables.table import OWNER, Table
+from rowtide.tables.snapshot import OWNER, ROWS, Step
+from rowtide.tables.table import Table
 from tests.support import bag, files_below
 
 SCHEMA = "id bigint, name string"
@@ -124,10 +124,12 @@ def test_schema_changes_rewrite_nothing_and_revive_nothing(spark, home):
     assert bag(table.read().where(F.col("b").isNull()), "id") == bag([(1,)])
     with pytest.raises(InapplicableChange):
         table.alter(rename_column("a", "b"))
+    with pytest.raises(ValueError, match="only in case"):
+        table.alter(rename_column("a", "B"))
 
 
 def test_packing_merges_folders_and_keeps_rows(spark, home, monkeypatch):
-    monkeypatch.setattr(table_module, "PARTS_BEFORE_PACKING", 4)
+    monkeypatch.setattr(base, "PARTS_BEFORE_PACKING", 4)
     table = Table.create(spark, home, SCHEMA)
     for n in range(4):
         table.append(rows(spark, (n, "x")))
