@@ -16,6 +16,7 @@ from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
+import rowtide
 from rowtide import plans, streaming
 from rowtide.session import build_session
 from rowtide.sources.parquet import write_parquet
@@ -86,7 +87,7 @@ def jobs() -> dict[str, Job]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rowtide", description=__doc__.splitlines()[0])
+    parser = argparse.ArgumentParser(prog="rowtide", description=rowtide.__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in jobs().items():
         about = inspect.getdoc(job)

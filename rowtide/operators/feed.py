@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rowtide.functions.names import quoted
 from rowtide.operators.pairs import differs
 from rowtide.operators.rows import image, latest_per_key
 from rowtide.operators.skew import narrow_to
@@ -55,6 +56,11 @@ def commit_pairs(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def changed_pairs(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``commit_pairs`` without the carry-overs, which a file rewrite leaves behind."""
+    return commit_pairs(changes, columns).where(differs())
+
+
 def net_pairs(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One pair per row for the whole feed, from the feed alone.
 
@@ -75,7 +81,7 @@ def net_pairs(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def as_versions(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Changes as row versions: ``present`` is false for a DELETE, which keeps no values."""
-    values = [F.when(is_insert(), F.col(name)).alias(name) for name in columns]
+    values = [F.when(is_insert(), F.col(quoted(name))).alias(name) for name in columns]
     return changes.select("row_id", "commit_seq", is_insert().alias("present"), *values)
 
 

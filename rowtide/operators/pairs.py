@@ -58,12 +58,9 @@ def stream_rows(pairs: DataFrame) -> DataFrame:
 
 
 def changelog_rows(pairs: DataFrame) -> DataFrame:
-    """One row per image, with ``change_type`` INSERT, DELETE, UPDATE_BEFORE or UPDATE_AFTER.
-
-    Carry-overs, which a file rewrite leaves behind, are no changes and give no rows.
-    """
+    """One row per image, with ``change_type`` INSERT, DELETE, UPDATE_BEFORE or UPDATE_AFTER."""
     return _split(
-        pairs.where(differs()),
+        pairs,
         "change_type",
         F.when(has_new(), "UPDATE_BEFORE").otherwise("DELETE"),
         F.when(has_old(), "UPDATE_AFTER").otherwise("INSERT"),

@@ -96,7 +96,7 @@ class Governance:
     bindings: tuple[Binding, ...] = ()
     tags: tuple[Tag, ...] = ()
 
-    def _field(self, name: str) -> Field:
+    def field(self, name: str) -> Field:
         for field in self.fields:
             if field.name == name:
                 return field
@@ -106,7 +106,7 @@ class Governance:
         return next((field.name for field in self.fields if field.id == column_id), None)
 
     def bind(self, policy: Policy, column: str) -> Self:
-        field = self._field(column)
+        field = self.field(column)
         if field.type != policy.value_type:
             raise TypeError(f"{policy.name} takes {policy.value_type}, and {column} is {field.type}")
         binding = Binding(policy, field.id)
@@ -117,12 +117,12 @@ class Governance:
 
     def set_tag(self, name: str, value: str | None, column: str | None = None) -> Self:
         """Tag a column, or the table. A ``value`` of None removes the tag."""
-        column_id = None if column is None else self._field(column).id
+        column_id = None if column is None else self.field(column).id
         others = tuple(t for t in self.tags if (t.name, t.column_id) != (name, column_id))
         return replace(self, tags=others if value is None else (*others, Tag(name, value, column_id)))
 
     def get_tag(self, name: str, column: str | None = None) -> str | None:
-        column_id = None if column is None else self._field(column).id
+        column_id = None if column is None else self.field(column).id
         return next((t.value for t in self.tags if (t.name, t.column_id) == (name, column_id)), None)
 
     def rules(self) -> list[Rule]:

@@ -10,6 +10,8 @@ from rowtide.functions.names import quoted
 from rowtide.operators.rows import all_of
 from rowtide.sources.literals import literal_rows
 
+# A lookup this small is broadcast even where the session's threshold is lower or switched off.
+ALWAYS_BROADCAST_BYTES = 64 << 10
 # Below this size even a single key is no burden for one task.
 MIN_SKEWED_BYTES = 4 << 20
 SAMPLE_FRACTION = 0.01
@@ -26,7 +28,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= max(limit, ALWAYS_BROADCAST_BYTES)
 
 
 def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def create_changelog_view(
     spark: SparkSession, changes: str, view: str = "customer_orders_changes"
 ) -> DataFrame:
     """Register the feed as a view of inserts, deletes and the two images of each update."""
-    changelog = changelog_rows(feed.commit_pairs(CHANGES.read(spark, changes), ORDER_COLUMNS))
+    changelog = changelog_rows(feed.changed_pairs(CHANGES.read(spark, changes), ORDER_COLUMNS))
     changelog.createOrReplaceTempView(view)
     return changelog
 

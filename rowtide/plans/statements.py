@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from rowtide.functions.values import scale_money
 from rowtide.operators.dml import matches, source, when_matched_update, when_not_matched_insert
 from rowtide.operators.evolution import add_column
-from rowtide.operators.feed import commit_pairs
-from rowtide.operators.pairs import changelog_rows
+from rowtide.operators.feed import changed_pairs, net_pairs
+from rowtide.operators.pairs import changelog_rows, stream_rows
 from rowtide.operators.rows import latest_per_key
-from rowtide.plans.orders import ORDER_ROW, check_arrivals, open_orders, price_rise
+from rowtide.plans.orders import CHANGE_ROW, ORDER_ROW, check_arrivals, open_orders, price_rise
 from rowtide.session import in_parallel
 from rowtide.sources.inputs import ARRIVALS, ORDER_COLUMNS, ORDERS
 from rowtide.sources.scratch import scratch_location
@@ -123,10 +123,19 @@ def orders_change_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*ORDER_ROW, "loyalty_tier", F.col("commit_seq").alias("last_commit"))
 
 
+def daily_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a day's statements came to, read from the table's own changelogs.
+
+    An order that was inserted and then deleted does not appear, and the added column changes no row.
+    """
+    table = run_daily_changes(spark, ORDERS.path(data_dir), ARRIVALS.path(data_dir), scratch_location(spark))
+    return stream_rows(net_pairs(table.changes(after=0), ORDER_COLUMNS)).select(*CHANGE_ROW)
+
+
 def update_where_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The before and after image of every order that the discount really changed."""
     table = discount_old_orders(spark, ORDERS.path(data_dir), scratch_location(spark))
-    changelog = changelog_rows(commit_pairs(table.changes(after=0), ORDER_COLUMNS))
+    changelog = changelog_rows(changed_pairs(table.changes(after=0), ORDER_COLUMNS))
     return changelog.select("row_id", "change_type", *ORDER_COLUMNS)
 
 

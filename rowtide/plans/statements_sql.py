@@ -1,6 +1,6 @@
 """The results of the statements on the orders table, in DuckDB SQL."""
 
-from rowtide.plans.orders_sql import NEXT_ROW_ID, SIX, VALID_ARRIVALS, of, same
+from rowtide.plans.orders_sql import NEXT_ROW_ID, SIX, VALID_ARRIVALS, compare, of, same
 
 ORDERS_CHANGE_COMMITS = f"""
     WITH inserted AS (
@@ -19,6 +19,8 @@ ORDERS_CHANGE_COMMITS = f"""
     )
     SELECT * FROM updated WHERE amount IS NULL OR amount >= 0"""
 
+DAILY_NET_CHANGES = "SELECT * FROM " + compare("customer_orders", f"({ORDERS_CHANGE_COMMITS})")
+
 UPDATE_WHERE_CHANGELOG = f"""
     WITH discounted AS (
         SELECT row_id, order_id, customer_id, order_date, product_name,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.values import MONEY_TOTAL, total_or_zero
 from rowtide.operators import feed
 from rowtide.operators.evolution import conform
-from rowtide.operators.pairs import differs, stream_rows
+from rowtide.operators.pairs import stream_rows
 from rowtide.operators.rows import union_all
 from rowtide.plans.loading import ingest, open_delivered_orders
 from rowtide.plans.orders import ORDER_ROW
@@ -66,7 +66,7 @@ def deliver_to_consumer(
 
 def read_inbox(inbox: Table) -> DataFrame:
     """An inbox as changes. The halves of an update are paired here, whichever batch brought them."""
-    return stream_rows(feed.commit_pairs(inbox.read(), ORDER_COLUMNS).where(differs()))
+    return stream_rows(feed.changed_pairs(inbox.read(), ORDER_COLUMNS))
 
 
 def deliver_to_consumers(

@@ -18,7 +18,7 @@ from rowtide.session import in_parallel
 from rowtide.sources.inputs import CHANGES, ORDER_COLUMNS, ORDERS, TARGET
 from rowtide.sources.literals import literal_rows
 from rowtide.sources.scratch import scratch_location
-from rowtide.streaming.runner import CATCH_UP, Pace, follow
+from rowtide.streaming.runner import CATCH_UP, STREAM_STEP, Pace, follow
 from rowtide.tables.derived import DEFAULT_LAG, lag_property
 from rowtide.tables.replica import PENDING, Replica
 from rowtide.tables.snapshot import QUARANTINE, Step
@@ -40,7 +40,7 @@ def mirror_orders(
     pace: Pace = CATCH_UP,
 ) -> Replica:
     """Load the orders into a replica once, and keep it in step with their feed."""
-    table = Replica.open(spark, replica, ORDERS.read(spark, orders), ["row_id"], "orders mirror")
+    table = Replica.seeded(spark, replica, ORDERS.read(spark, orders), ["row_id"], "orders mirror")
 
     def deliver(batch: DataFrame, step: Step) -> None:
         table.apply(feed.as_versions(batch, ORDER_COLUMNS), step=step)
@@ -64,7 +64,7 @@ def follow_enriched(
     A continuous job starts a refresh every half ``target_lag``, leaving the other half to run it.
     """
     initial, lag = enrich(ORDERS.read(spark, orders)), lag_property(target_lag)
-    table = Replica.open(spark, output, initial, ["row_id"], "streamed enriched orders", lag)
+    table = Replica.seeded(spark, output, initial, ["row_id"], "streamed enriched orders", lag)
 
     def deliver(batch: DataFrame, step: Step) -> None:
         table.apply(feed.as_versions(batch, ENRICHED_COLUMNS), step=step)
@@ -78,7 +78,7 @@ def refresh_log(table: Replica) -> DataFrame:
     """When each batch was committed to a replica, and the newest source commit that it held."""
     refreshes = {}
     for past in table.history():
-        positions = [n for name, n in past.progress.items() if name.startswith("stream")]
+        positions = [n for name, n in past.progress.items() if name.startswith(STREAM_STEP)]
         if positions and past.parts_of(PENDING):
             newest = past.parts_of(PENDING)[-1].stats["last_commit"]
             refreshes[past.commit_seq] = (positions[-1], datetime.fromisoformat(past.written_at), newest)
@@ -98,7 +98,7 @@ def follow_into_target(
 
     Changes without a key go to the quarantine.
     """
-    table = Replica.open(spark, target, TARGET.read(spark, initial), KEY, "streamed target")
+    table = Replica.seeded(spark, target, TARGET.read(spark, initial), KEY, "streamed target")
 
     def deliver(batch: DataFrame, step: Step) -> None:
         versions = batch.where(has_key(KEY)).select(
@@ -151,7 +151,7 @@ def follow_as_roles(
     def open_replica(role: str) -> Replica:
         initial = governance.view(ORDERS.read(spark, orders), role).drop(ROLE)
         location = f"{output}/{quote(role, safe='')}"
-        return Replica.open(spark, location, initial, ["row_id"], f"{role} replica")
+        return Replica.seeded(spark, location, initial, ["row_id"], f"{role} replica")
 
     opened = in_parallel(spark, *(partial(open_replica, role) for role in roles))
     replicas = dict(zip(roles, opened, strict=True))

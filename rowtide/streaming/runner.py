@@ -10,6 +10,7 @@ from rowtide.sources.inputs import Dataset
 from rowtide.tables.snapshot import Step
 
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
+STREAM_STEP = "batches of"
 
 
 @dataclass(frozen=True)
@@ -25,32 +26,39 @@ class Pace:
 
 CATCH_UP = Pace()
 
+Deliver = Callable[[DataFrame, Step], object]
 
-def follow(
-    spark: SparkSession,
-    dataset: Dataset,
-    location: str,
-    checkpoint: str,
-    deliver: Callable[[DataFrame, Step], object],
-    pace: Pace = CATCH_UP,
-    select: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> None:
-    """Call ``deliver(batch, step)`` for the new files at ``location``, and wait for the stream.
+
+def run_stream(stream: DataFrame, checkpoint: str, deliver: Deliver, pace: Pace = CATCH_UP) -> None:
+    """Call ``deliver(batch, step)`` for each batch of ``stream``, and wait until the stream ends.
 
     Spark saves the position in ``checkpoint`` once ``deliver`` returns, and after a failure it
     delivers the same batch again. A table that commits under ``step`` therefore takes it once.
-    Filters and projections belong in ``select``: only there do they reach the scan.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        query_id = spark.sparkContext.getLocalProperty(QUERY_ID_PROPERTY)
-        deliver(batch, Step(f"stream {query_id}", batch_id))
+        query_id = stream.sparkSession.sparkContext.getLocalProperty(QUERY_ID_PROPERTY)
+        deliver(batch, Step(f"{STREAM_STEP} {query_id}", batch_id))
 
-    stream = select(dataset.stream(spark, location, pace.files_per_batch))
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     if pace.every is None:
         writer = writer.trigger(availableNow=True)
     else:
-        milliseconds = pace.every // timedelta(milliseconds=1)
-        writer = writer.trigger(processingTime=f"{milliseconds} milliseconds")
+        writer = writer.trigger(processingTime=f"{pace.every // timedelta(milliseconds=1)} milliseconds")
     writer.start().awaitTermination()
+
+
+def follow(
+    spark: SparkSession,
+    dataset: Dataset,
+    location: str,
+    checkpoint: str,
+    deliver: Deliver,
+    pace: Pace = CATCH_UP,
+    select: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """``run_stream`` over the files that appear at ``location``.
+
+    Filters and projections belong in ``select``: only there do they reach the scan.
+    """
+    run_stream(select(dataset.stream(spark, location, pace.files_per_batch)), checkpoint, deliver, pace)

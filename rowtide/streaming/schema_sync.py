@@ -1,63 +1,14 @@
-"""A replica of records whose schema changes, with one real column for each of its columns."""
-
-from collections import Counter
-from dataclasses import replace
-from functools import partial
-from typing import ClassVar
+"""Following a stream of records whose schema changes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.functions.names import quoted
-from rowtide.operators.evolution import Field
 from rowtide.operators.records import SchemaHistory
 from rowtide.sources.inputs import BATCHES, SCHEMA_CHANGES
 from rowtide.sources.scratch import scratch_location
 from rowtide.streaming.runner import CATCH_UP, Pace, follow
-from rowtide.tables.base import BaseTable
-from rowtide.tables.snapshot import OWNER, ROWS, Snapshot, Step
-
-SOURCE_COMMIT = "source"
-STAND_IN_PREFIX = "_column_"
-
-
-class RecordReplica(BaseTable):
-    """Its declared columns are the source's, by the same ids, so a rename rewrites nothing."""
-
-    system_columns: ClassVar = {"record_id": "bigint", "commit_seq": "bigint"}
-
-    def read(self) -> DataFrame:
-        snapshot = self.snapshot()
-        return self.scan(snapshot.parts_of(ROWS), snapshot.fields)
-
-    def take(self, batch: DataFrame, history: SchemaHistory, step: Step) -> None:
-        """Append ``batch`` and, in the same commit, move to the schema of the newest data seen."""
-        self.commit(partial(self._taken, batch, history), step)
-        self.pack(ROWS)
-
-    def _taken(self, batch: DataFrame, history: SchemaHistory, current: Snapshot) -> Snapshot:
-        newest = batch.agg(F.max("commit_seq")).first()[0]
-        if newest is None:
-            return current
-        newest = max(newest, current.progress.get(SOURCE_COMMIT, newest))
-        fields = self._storable(history.fields(newest))
-        rows = history.project(batch, {field.name: field.id for field in fields}, *self.system_columns)
-        part = self.stage(ROWS, rows, fields)
-        progress = {**current.progress, SOURCE_COMMIT: newest}
-        return replace(current.next_commit().adding(part), fields=fields, progress=progress)
-
-    def _storable(self, fields: tuple[Field, ...]) -> tuple[Field, ...]:
-        """Spark ignores case in column names; those that would clash are stored under their id."""
-        uses = Counter(name.casefold() for name in (*self.system_columns, *(f.name for f in fields)))
-
-        def usable(name: str) -> bool:
-            return name != "" and uses[name.casefold()] == 1 and not name.startswith("_")
-
-        return tuple(
-            field if usable(field.name) else replace(field, name=f"{STAND_IN_PREFIX}{field.id}")
-            for field in fields
-        )
+from rowtide.tables.records import RecordReplica
+from rowtide.tables.snapshot import OWNER, Step
 
 
 def follow_records(
@@ -78,22 +29,10 @@ def follow_records(
     return table
 
 
-def as_lists(replica: RecordReplica, history: SchemaHistory) -> DataFrame:
-    """Each record of the replica with the source's column names, and its values in that order."""
-    snapshot = replica.snapshot()
-    commit = snapshot.progress.get(SOURCE_COMMIT)
-    names = [] if commit is None else [field.name for field in history.fields(commit)]
-    return replica.read().select(
-        *replica.system_columns,
-        F.lit(names).cast("array<string>").alias("column_names"),
-        F.array(*map(quoted, snapshot.columns)).cast("array<string>").alias("cell_texts"),
-    )
-
-
 def stream_schema_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replica at the end of the stream, under the schema of the latest data commit."""
     work, statements = scratch_location(spark), SCHEMA_CHANGES.path(data_dir)
     replica = follow_records(
         spark, BATCHES.path(data_dir), statements, f"{work}/table", f"{work}/checkpoint"
     )
-    return as_lists(replica, SchemaHistory.read(SCHEMA_CHANGES.read(spark, statements)))
+    return replica.as_lists(SchemaHistory.read(SCHEMA_CHANGES.read(spark, statements)))

@@ -75,13 +75,14 @@ class DerivedTable:
 
     A refresh reads the source's changelog for the keys that changed, and replaces the result for
     just those. Where the query has no key, or the source was replaced or altered, it refreshes in
-    full. The query sees the source's declared columns, and its ``row_id`` if it has ids.
+    full. The query sees the source's declared columns, and its ``row_id`` if it has ids. It
+    sees true values: the source's policies do not pass to the result, which needs its own.
     """
 
     def __init__(
         self, source: LineageTable, location: str, query: Query, target_lag: timedelta = DEFAULT_LAG
     ):
-        self._source, self._query = source, query
+        self.source, self.target_lag, self._query = source, target_lag, query
         result = query(self._input(source.snapshot()))
         self._columns = result.columns
         properties = {
@@ -94,13 +95,13 @@ class DerivedTable:
 
     def _input(self, snapshot: Snapshot) -> DataFrame:
         ids = [] if snapshot.properties.get(ROW_LINEAGE) == "false" else ["row_id"]
-        return self._source.live(snapshot).select(*ids, *map(quoted, snapshot.columns))
+        return self.source.live(snapshot).select(*ids, *map(quoted, snapshot.columns))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*map(quoted, self._columns))
 
     def refresh(self) -> Refresh:
-        source, before = self._source.snapshot(), self.table.snapshot()
+        source, before = self.source.snapshot(), self.table.snapshot()
         # Every schema change moves next_field_id on, so no position outlives its schema.
         step = Step(f"source under schema {source.next_field_id}", source.commit_seq)
         if before.done(step):
@@ -118,6 +119,6 @@ class DerivedTable:
 
     def _changed_keys(self, key: list[str], after: int, until: int) -> DataFrame | None:
         try:
-            return materialize(self._source.changes(after, until).select(key).distinct())
+            return materialize(self.source.changes(after, until).select(key).distinct())
         except HistoryUnavailable:
             return None

@@ -10,6 +10,7 @@ from rowtide.sources.storage import Folder
 
 JOURNAL_FOLDER = "_journal"
 RECORD_FILE = "record.json"
+RECORD_FILES = f"{JOURNAL_FOLDER}/[0-9]*/{RECORD_FILE}"
 
 
 class CommitConflict(RuntimeError):

@@ -222,7 +222,9 @@ class LineageTable(BaseTable):
             )
             added = None if rows is None else partial(self._fresh, rows=rows, run_time=run_time)
             mode = current.properties.get(DELETE_MODE)
-            return self._supersede(current, mode, old, added=added, beside=beside)
+            statement = partial(self._supersede, current, mode, old, added=added)
+            changed, *others = self.stage_all(statement, beside=beside)
+            return changed.adding(*others)
 
         return self.commit(change, step)
 
@@ -244,14 +246,15 @@ class LineageTable(BaseTable):
 
         def change(current: Snapshot) -> Snapshot:
             merge = Merge(self.live(current), incoming, on, clauses, tolerate_conflicts=quarantine)
-            return self._supersede(
-                current,
-                current.properties.get(MERGE_MODE),
-                merge.hits(),
-                merge.updated,
-                partial(self._fresh, rows=merge.inserted(), order_by=on, run_time=run_time),
-                {**(beside or {}), **({QUARANTINE: merge.rejected()} if quarantine else {})},
-            )
+
+            def statement() -> Snapshot:
+                added = partial(self._fresh, rows=merge.inserted(), order_by=on, run_time=run_time)
+                mode = current.properties.get(MERGE_MODE)
+                return self._supersede(current, mode, merge.hits(), merge.updated, added)
+
+            set_aside = [lambda: self.stage(QUARANTINE, merge.rejected())] if quarantine else []
+            changed, *others = self.stage_all(statement, *set_aside, beside=beside)
+            return changed.adding(*others)
 
         return self.commit(change, step)
 
@@ -376,7 +379,6 @@ class LineageTable(BaseTable):
         old: DataFrame,
         rewritten: Rewrite | None = None,
         added: Callable[[Snapshot], DataFrame] | None = None,
-        beside: Beside = None,
     ) -> Snapshot:
         """Commit the removal of ``old``, with ``rewritten`` versions of it and ``added`` rows.
 
@@ -394,11 +396,11 @@ class LineageTable(BaseTable):
             new.append(_moved(rewritten(gone)))
         jobs = [partial(self._stage_rows, commit, union_all(new))] if new else []
         if mode == COPY_ON_WRITE:
-            parts = self.stage_all(*jobs, beside=beside)
+            parts = self.stage_all(*jobs)
             changed = self._copy_around(commit.adding(*parts), current, gone)
         else:
             marks = gone.select(*POSITION, "commit_seq")
-            parts = self.stage_all(*jobs, beside={MARKS: marks, **(beside or {})})
+            parts = self.stage_all(*jobs, beside={MARKS: marks})
             changed = commit.adding(*parts)
         return replace(changed, changelog=(removed, *parts[: len(jobs)]))
 

@@ -34,7 +34,7 @@ class Replica(BaseTable):
     system_columns: ClassVar = {"commit_seq": "bigint", "present": "boolean", "tiebreak": "bigint"}
 
     @classmethod
-    def open(
+    def seeded(
         cls,
         spark: SparkSession,
         location: str,

@@ -49,12 +49,13 @@ class Part:
 class Snapshot:
     """The whole state of a table after one record.
 
-    ``version`` counts records and ``commit_seq`` only those that changed data. ``history_from`` is
-    the earliest commit that these parts can show, and ``retained_from`` the earliest that may still
-    be read at all. ``changelog`` has the parts that describe this record's own change, or is None
-    if it replaced the table and there is no such description.
+    ``kind`` is the table's class. ``version`` counts records, and ``commit_seq`` only those that
+    changed data. ``history_from`` is the earliest commit that these parts can show, and
+    ``retained_from`` the earliest that may still be read at all. ``changelog`` has the parts that
+    describe this record's own change, or is None if it replaced the table and there are none.
     """
 
+    kind: str
     version: int = -1
     commit_seq: int = -1
     written_at: str | None = None

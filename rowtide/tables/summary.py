@@ -82,7 +82,7 @@ class MaintainedSummary:
         self._measures = measures
         rows = initial.select("row_id", *measures.inputs)
         first = {SUMMARY: measures.compute(rows)}
-        self.table = Replica.open(spark, location, rows, ["row_id"], "maintained summary", beside=first)
+        self.table = Replica.seeded(spark, location, rows, ["row_id"], "maintained summary", beside=first)
 
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         return self.table.read_beside(SUMMARY, snapshot).select(self._measures.outputs)

@@ -23,10 +23,6 @@ class Table(BaseTable):
         table.overwrite(rows)
         return table
 
-    def read(self) -> DataFrame:
-        snapshot = self.snapshot()
-        return self.scan(snapshot.parts_of(ROWS), snapshot.fields)
-
     def attach(self, folder: str, *, step: Step | None = None) -> Snapshot:
         """Add Parquet files in the table's columns where they lie. They are only ever read."""
 

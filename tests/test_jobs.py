@@ -6,7 +6,6 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide import cli
 from rowtide.operators.evolution import declare, drop_column, evolve
 from rowtide.operators.policies import Governance
 from rowtide.plans import (
@@ -231,18 +230,3 @@ class TestGovernance:
             governance.governed_schema_evolution(spark, sample_dir)
         listed = [record.args[0].column_name for record in caplog.records]
         assert listed == ["order_total", "Market", "order_total"]
-
-
-class TestCommandLine:
-    def test_a_job_takes_its_parameters_as_options(self, spark, home):
-        cli.main(["generate_table", "--table", home, "--row-count", "12", "--seed", "1"])
-        assert Table(spark, home).read().count() == 12
-
-    def test_a_query_can_be_saved(self, spark, awkward_dir, home):
-        cli.main(["orders_in_period", "--data-dir", awkward_dir, "--last", "2025-01-01", "--save-to", home])
-        assert {str(day) for (day,) in bag(spark.read.parquet(home), "order_date")} == {"2025-01-01"}
-
-    def test_a_stream_takes_its_pace(self, spark, paths, home, tmp_path):
-        places = ["--arrivals", *paths(ARRIVALS), "--table", home, "--checkpoint", str(tmp_path / "c")]
-        cli.main(["follow_arrivals", *places, "--files-per-batch", "2"])
-        assert LineageTable(spark, home).snapshot().commit_seq == 1

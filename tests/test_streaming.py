@@ -141,7 +141,7 @@ def records(rig: Rig) -> None:
         replica = schema_sync.follow_records(rig.spark, rig.feed, statements, rig.table, rig.checkpoint)
         newest = by_commit[39 if part == 0 else -1][1]
         assert [f.id for f in replica.snapshot().fields] == [f.id for f in history.fields(newest)]
-    rig.check(schema_sync.as_lists(replica, history), schema_sync_sql.STREAM_SCHEMA_SYNC)
+    rig.check(replica.as_lists(history), schema_sync_sql.STREAM_SCHEMA_SYNC)
 
 
 SCENARIOS = [
@@ -210,7 +210,7 @@ def test_a_continuous_refresh_picks_up_new_files(spark, awkward_tables, awkward_
 
 def test_small_batches_are_merged_without_touching_a_large_table(spark, home, monkeypatch):
     monkeypatch.setattr(replica_module, "PENDING_PARTS", 2)
-    replica = Replica.open(spark, home, spark.range(100), ["id"], "test")
+    replica = Replica.seeded(spark, home, spark.range(100), ["id"], "test")
     loaded = replica.snapshot().parts_of(ROWS)
     for commit, present in [(5, False), (3, True)]:
         replica.apply(spark.range(2).withColumns({"commit_seq": F.lit(commit), "present": F.lit(present)}))

@@ -87,7 +87,7 @@ def test_without_ids_an_update_is_a_delete_and_an_insert(orders):
 
 
 def test_the_changelog_labels_every_step(orders):
-    changelog = changelog_rows(feed.commit_pairs(orders.changes(after=0), ORDER_COLUMNS))
+    changelog = changelog_rows(feed.changed_pairs(orders.changes(after=0), ORDER_COLUMNS))
     inserts = [(1, "INSERT", order_id) for order_id in (4, 5, 6)]
     assert bag(changelog, "commit_seq", "change_type", "order_id") == bag(
         [*inserts, (2, "UPDATE_BEFORE", 2), (2, "UPDATE_AFTER", 2), (3, "DELETE", 4)]
