@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.names import quoted
-from rowtide.operators.rows import has_key, image, union_all
+from rowtide.operators.rows import has_key, image, key_range, union_all, within_range
 from rowtide.operators.skew import join_lookup, narrow_to
 from rowtide.sources.scratch import materialize, materialize_measured
 
@@ -74,7 +74,8 @@ class Merge:
     that is frequent on both sides never multiplies. Every target row of a key is treated alike.
     Source rows that fire no clause are ignored, and those without a key do nothing. If several
     would act on one key, none does: the merge raises, unless ``tolerate_conflicts`` is set. A small
-    source is broadcast, and then the target is only scanned and never shuffled.
+    source is broadcast, and then the target is never shuffled; only its part within the source's range
+    of keys is read.
 
     The reduced source is stored in scratch space as soon as the merge is made.
     """
@@ -93,7 +94,10 @@ class Merge:
         if tolerate_conflicts:
             self._incoming = materialize(self._incoming)
         several = (F.col("_if_matched.rows") > 1) | (F.col("_if_absent.rows") > 1)
-        self._per_key, measured = materialize_measured(self._reduced(), several=F.count_if(several))
+        self._per_key, measured = materialize_measured(
+            self._reduced(), several=F.count_if(several), **key_range(incoming, on[0])
+        )
+        self._nearby = within_range(target, on[0], measured)
         self._crowded = self._per_key.where(several if measured["several"] else F.lit(False))
         if measured["several"] and not tolerate_conflicts and (keys := self._disputed().count()):
             raise MergeConflict(f"{keys} keys have several acting source rows")
@@ -122,7 +126,7 @@ class Merge:
 
     def _known(self, keys: DataFrame) -> DataFrame:
         """The target's keys, each once; at least those among ``keys``."""
-        return narrow_to(self._target.select(*self._on), keys.select(*self._on)).distinct()
+        return narrow_to(self._nearby.select(*self._on), keys.select(*self._on)).distinct()
 
     def _acting(self, outcome: str) -> DataFrame:
         alone = self._per_key.where(F.col(f"{outcome}.rows") == 1)
@@ -153,7 +157,7 @@ class Merge:
 
     def hits(self) -> DataFrame:
         """The target rows that are updated or deleted, as they were, with what decided so."""
-        return join_lookup(self._target, self._acting("_if_matched"), self._on).where(self._hit())
+        return join_lookup(self._nearby, self._acting("_if_matched"), self._on).where(self._hit())
 
     def updated(self, hits: DataFrame) -> DataFrame:
         """The new versions of those ``hits`` that are updates."""

@@ -1,11 +1,13 @@
 """Small building blocks that most other operators share."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from rowtide.functions.names import quoted
 
@@ -37,3 +39,17 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str])
     rest = [name for name in rows.columns if name not in key and name not in order_by]
     winners = rows.groupBy(*key).agg(F.max(image([*order_by, *rest])).alias("_last"))
     return winners.select(*key, "_last.*").select(*map(quoted, rows.columns))
+
+
+def key_range(rows: DataFrame, column: str) -> dict[str, Column]:
+    """Metrics for a write that find the ``lowest`` and ``highest`` value of a whole-number column."""
+    if not isinstance(rows.schema[column].dataType, IntegralType):
+        return {}
+    return {"lowest": F.min(column), "highest": F.max(column)}
+
+
+def within_range(rows: DataFrame, column: str, measured: Mapping[str, Any]) -> DataFrame:
+    """Only the rows in a measured ``key_range``. The scan then skips whole files and row groups."""
+    if "lowest" not in measured:
+        return rows
+    return rows.where(F.col(column).between(measured["lowest"], measured["highest"]))

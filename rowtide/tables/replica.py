@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators.evolution import conform
-from rowtide.operators.rows import latest_per_key, union_all
+from rowtide.operators.rows import key_range, latest_per_key, union_all
 from rowtide.operators.skew import join_lookup
 from rowtide.tables.base import BaseTable, Beside
 from rowtide.tables.snapshot import KEY_COLUMNS, OWNER, ROWS, Part, Snapshot, Step
@@ -89,7 +89,8 @@ class Replica(BaseTable):
             versions = versions.withColumn("tiebreak", F.lit(0))
         typed = {name: F.col(name).cast(type_) for name, type_ in self.system_columns.items()}
         rows = conform(versions.withColumns(typed), snapshot.fields, keep=VERSION)
-        return self.stage(kind, rows, snapshot.fields, last_commit=F.max("commit_seq"))
+        keys = key_range(rows, _key(snapshot)[0])
+        return self.stage(kind, rows, snapshot.fields, last_commit=F.max("commit_seq"), **keys)
 
     def _keys_of(self, snapshot: Snapshot, *kinds: str) -> DataFrame:
         """A key occurs at most once per part, and there are few parts, so repeats are left in."""

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from rowtide.operators.feed import as_versions
 from rowtide.operators.pairs import differs
-from rowtide.operators.rows import image, union_all
+from rowtide.operators.rows import image, union_all, within_range
 from rowtide.operators.skew import join_lookup, narrow_to
 from rowtide.sources.scratch import materialize_measured
 from rowtide.tables.replica import PENDING, SETTLED, VERSION, Replica
-from rowtide.tables.snapshot import ROWS, Snapshot, Step
+from rowtide.tables.snapshot import ROWS, Part, Snapshot, Step
 
 SUMMARY = "summary"
 
@@ -96,15 +96,17 @@ class MaintainedSummary:
         measures, table = self._measures, self.table
         batch = table.stage_batch(as_versions(changes, measures.inputs), current)
         after = current.next_commit().adding(batch)
-        signed = self._signed(current, table.scan([batch], current.fields))
+        signed = self._signed(current, batch)
         summary = measures.adjust(table.read_beside(SUMMARY, current), signed)
         if measures.maxima:
             summary = self._recounted(summary, after)
         return after.replacing(table.stage(SUMMARY, summary.drop("_stale")))
 
-    def _signed(self, before: Snapshot, batch: DataFrame) -> DataFrame:
+    def _signed(self, before: Snapshot, staged: Part) -> DataFrame:
         """The values that the batch really removes and adds; a late older version does neither."""
-        known = narrow_to(self.table.versions(before, ROWS, SETTLED, PENDING), batch.select("row_id"))
+        batch = self.table.scan([staged], before.fields)
+        stored = within_range(self.table.versions(before, ROWS, SETTLED, PENDING), "row_id", staged.stats)
+        known = narrow_to(stored, batch.select("row_id"))
         values, version = F.when(F.col("present"), image(self._measures.inputs)), F.struct(*VERSION)
         pairs = (
             union_all([known.withColumn("known", F.lit(True)), batch])

@@ -7,9 +7,11 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from rowtide.operators import skew
+from rowtide.operators.dml import Merge, when_matched_delete
 from rowtide.operators.marks import marked_runs
 from rowtide.operators.numbering import number_rows, running_offset
 from rowtide.plans import audits, capture, everyday, governance, merge_on_read, schemas
+from rowtide.sources.inputs import ORDERS
 from rowtide.sources.literals import literal_rows
 from rowtide.sources.scratch import materialize, scratch_location, scratch_root
 from tests.support import bag, plan_of
@@ -106,6 +108,14 @@ def test_runs_of_marks_are_joined_across_blocks(spark):
     )
 
 
+def test_a_small_merge_neither_shuffles_its_target_nor_reads_all_of_it(spark, sample_dir):
+    incoming = literal_rows(spark, [(40,), (44,)], "row_id bigint")
+    merge = Merge(ORDERS.load(spark, sample_dir), incoming, ["row_id"], [when_matched_delete()])
+    plan = plan_of(merge.hits())
+    assert "Exchange hashpartitioning" not in plan
+    assert "GreaterThanOrEqual(row_id,40), LessThanOrEqual(row_id,44)" in plan
+
+
 def test_scratch_tables_go_to_the_session_folder(spark):
     assert scratch_location(spark).startswith(scratch_root(spark))
     assert scratch_root(spark).removeprefix("file:") in materialize(spark.range(1)).inputFiles()[0]
@@ -139,7 +149,6 @@ def test_queries_shuffle_no_more_than_they_must(spark, sample_dir, query, shuffl
 
 
 def test_a_row_policy_is_pushed_down_and_a_masked_column_is_not_read(spark, sample_dir):
-    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     scan = plan_of(everyday.orders_for_role(spark, sample_dir)).split("FileScan")[1]
     assert "EqualTo(region,US)" in scan
     assert "amount" not in scan
