@@ -1,15 +1,11 @@
-"""UPDATE, DELETE and MERGE as functions from one DataFrame to the next."""
+"""UPDATE and DELETE as functions from one DataFrame to the next."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.names import quoted
-from rowtide.operators.rows import has_key, image, key_range, union_all, within_range
-from rowtide.operators.skew import join_lookup, narrow_to
-from rowtide.sources.scratch import materialize, materialize_measured
 
 
 def matches(condition: Column) -> Column:
@@ -31,207 +27,3 @@ def assign(rows: DataFrame, values: Mapping[str, Column], where: Column | None =
 def delete_where(rows: DataFrame, condition: Column) -> DataFrame:
     """DELETE: the rows that remain."""
     return rows.where(~matches(condition))
-
-
-def source(name: str) -> Column:
-    """A column of the source row, for use in the clauses of a merge."""
-    return F.col(f"_source.{quoted(name)}")
-
-
-@dataclass(frozen=True, eq=False)
-class Clause:
-    """One WHEN of a merge. Its ``condition`` reads the source row only, through ``source``."""
-
-    action: str
-    condition: Column | None = None
-    values: Mapping[str, Column] = field(default_factory=dict)
-    only_if: Column | None = None
-
-
-def when_matched_delete(condition: Column | None = None) -> Clause:
-    return Clause("delete", condition)
-
-
-def when_matched_update(
-    values: Mapping[str, Column], condition: Column | None = None, only_if: Column | None = None
-) -> Clause:
-    """``values`` may read the target row as well; so may ``only_if``, which spares single rows."""
-    return Clause("update", condition, values, only_if)
-
-
-def when_not_matched_insert(values: Mapping[str, Column], condition: Column | None = None) -> Clause:
-    return Clause("insert", condition, values)
-
-
-class MergeConflict(ValueError):
-    """Several source rows would act on one key."""
-
-
-class Merge:
-    """A merge by key. For each source row the first clause whose condition holds decides.
-
-    Source rows are reduced to one decision per key before they meet the target's rows, so a key
-    that is frequent on both sides never multiplies. Every target row of a key is treated alike.
-    Source rows that fire no clause are ignored, and those without a key do nothing. If several
-    would act on one key, none does: the merge raises, unless ``tolerate_conflicts`` is set. A small
-    source is broadcast, and then the target is never shuffled; only its part within the source's range
-    of keys is read.
-
-    The reduced source is stored in scratch space as soon as the merge is made.
-    """
-
-    def __init__(
-        self,
-        target: DataFrame,
-        incoming: DataFrame,
-        on: Sequence[str],
-        clauses: Sequence[Clause],
-        *,
-        tolerate_conflicts: bool = False,
-    ):
-        self._target, self._on, self._clauses = target, list(on), list(clauses)
-        self._incoming = incoming.select(*on, image(incoming.columns).alias("_source"))
-        if tolerate_conflicts:
-            self._incoming = materialize(self._incoming)
-        several = (F.col("_if_matched.rows") > 1) | (F.col("_if_absent.rows") > 1)
-        self._per_key, measured = materialize_measured(
-            self._reduced(), several=F.count_if(several), **key_range(incoming, on[0])
-        )
-        self._nearby = within_range(target, on[0], measured)
-        self._crowded = self._per_key.where(several if measured["several"] else F.lit(False))
-        if measured["several"] and not tolerate_conflicts and (keys := self._disputed().count()):
-            raise MergeConflict(f"{keys} keys have several acting source rows")
-
-    def _first_clause(self, matched: bool) -> Column:
-        fired = [
-            F.lit(number) if clause.condition is None else F.when(clause.condition, number)
-            for number, clause in enumerate(self._clauses)
-            if (clause.action != "insert") == matched
-        ]
-        return F.coalesce(*fired, F.lit(None).cast("int"))
-
-    def _reduced(self) -> DataFrame:
-        """Per key, how many source rows would act and one of them: if it is matched, and if not."""
-
-        def outcome(matched: bool) -> Column:
-            clause = self._first_clause(matched)
-            acting = F.when(clause.isNotNull(), F.struct(clause.alias("_clause"), "_source"))
-            return F.struct(F.count(clause).alias("rows"), F.any_value(acting, True).alias("row"))
-
-        return (
-            self._incoming.where(has_key(self._on))
-            .groupBy(*self._on)
-            .agg(outcome(True).alias("_if_matched"), outcome(False).alias("_if_absent"))
-        )
-
-    def _known(self, keys: DataFrame) -> DataFrame:
-        """The target's keys, each once; at least those among ``keys``."""
-        return narrow_to(self._nearby.select(*self._on), keys.select(*self._on)).distinct()
-
-    def _acting(self, outcome: str) -> DataFrame:
-        alone = self._per_key.where(F.col(f"{outcome}.rows") == 1)
-        return alone.select(*self._on, f"{outcome}.row.*")
-
-    def _disputed(self) -> DataFrame:
-        known = self._known(self._crowded).withColumn("_matched", F.lit(True))
-        rows = F.when(F.col("_matched"), F.col("_if_matched.rows")).otherwise(F.col("_if_absent.rows"))
-        return self._crowded.join(known, self._on, "left").where(rows > 1).select(*self._on, "_matched")
-
-    def _hit(self) -> Column:
-        hit = F.col("_clause").isNotNull()
-        for number, clause in enumerate(self._clauses):
-            if clause.only_if is not None:
-                hit &= (F.col("_clause") != number) | matches(clause.only_if)
-        return hit
-
-    def _of(self, action: str) -> dict[int, Clause]:
-        return {n: clause for n, clause in enumerate(self._clauses) if clause.action == action}
-
-    def _values(self, action: str, name: str, otherwise: Column) -> Column:
-        data_type = self._target.schema[name].dataType
-        for number, clause in self._of(action).items():
-            if name in clause.values:
-                value = clause.values[name].cast(data_type)
-                otherwise = F.when(F.col("_clause") == number, value).otherwise(otherwise)
-        return otherwise.cast(data_type).alias(name)
-
-    def hits(self) -> DataFrame:
-        """The target rows that are updated or deleted, as they were, with what decided so."""
-        return join_lookup(self._nearby, self._acting("_if_matched"), self._on).where(self._hit())
-
-    def updated(self, hits: DataFrame) -> DataFrame:
-        """The new versions of those ``hits`` that are updates."""
-        updates = hits.where(F.col("_clause").isin(list(self._of("update"))))
-        return updates.select(
-            [self._values("update", name, F.col(quoted(name))) for name in self._target.columns]
-        )
-
-    def inserted(self) -> DataFrame:
-        """The new rows, with the key and the columns that an insert clause names."""
-        named = {name for clause in self._of("insert").values() for name in clause.values}
-        values = [
-            self._values("insert", name, F.col(name) if name in self._on else F.lit(None))
-            for name in self._target.columns
-            if name in named or name in self._on
-        ]
-        candidates = self._acting("_if_absent")
-        return candidates.join(self._known(candidates), self._on, "left_anti").select(values)
-
-    def rejected(self) -> DataFrame:
-        """The source rows set aside, with the ``reason`` NULL_KEY or CONFLICT."""
-        disputed = materialize(self._disputed())
-        clause = F.when(F.col("_matched"), self._first_clause(True)).otherwise(
-            self._first_clause(False)
-        )
-        conflicts = join_lookup(self._incoming, disputed, self._on).where(clause.isNotNull())
-        keyless = self._incoming.where(~has_key(self._on))
-        return keyless.select("_source.*", F.lit("NULL_KEY").alias("reason")).union(
-            conflicts.select("_source.*", F.lit("CONFLICT"))
-        )
-
-    def result(self) -> DataFrame:
-        """The whole target after the merge."""
-        met = join_lookup(self._target, self._acting("_if_matched"), self._on, "left")
-        untouched = met.where(~self._hit()).select(*map(quoted, self._target.columns))
-        return union_all([untouched, self.updated(self.hits()), self.inserted()])
-
-
-def merge_into(
-    target: DataFrame, incoming: DataFrame, on: Sequence[str], clauses: Sequence[Clause]
-) -> DataFrame:
-    """MERGE: the target afterwards. See ``Merge``."""
-    return Merge(target, incoming, on, clauses).result()
-
-
-def merge_hazards(pairs: DataFrame, key: str) -> DataFrame:
-    """The keys that a merge of net changes by ``key`` would get wrong, one row per hazard.
-
-    KEY_CHANGED leaves the old key's row behind. KEY_REUSED is deleted and also written, and may be
-    lost. SEVERAL_SOURCES is written by more than one row.
-    """
-    old, new = F.col("old"), F.col("new")
-    moved = new.isNotNull() & ~old[key].eqNullSafe(new[key])
-
-    def half(values: Column, is_new: bool, moves: Column, deletes: Column) -> Column:
-        flags = (F.lit(is_new).alias("is_new"), moves.alias("moves"), deletes.alias("deletes"))
-        return F.struct(values[key].alias(key), *flags)
-
-    halves = F.array(half(old, False, moved, new.isNull()), half(new, True, *[F.lit(False)] * 2))
-    per_key = (
-        pairs.select(F.inline(halves))
-        .where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(
-            F.count_if(~F.col("is_new")).alias("old_images"),
-            F.count_if("is_new").alias("new_images"),
-            F.max("moves").alias("moves"),
-            F.max("deletes").alias("deletes"),
-        )
-    )
-    hazards = F.array(
-        F.when(F.col("moves"), "KEY_CHANGED"),
-        F.when(F.col("deletes") & (F.col("new_images") > 0), "KEY_REUSED"),
-        F.when(F.col("new_images") > 1, "SEVERAL_SOURCES"),
-    )
-    found = per_key.select(key, F.explode(hazards).alias("hazard"), "old_images", "new_images")
-    return found.where(F.col("hazard").isNotNull())

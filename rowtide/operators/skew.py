@@ -10,6 +10,7 @@ from rowtide.functions.names import quoted
 from rowtide.operators.rows import all_of
 from rowtide.sources.literals import literal_rows
 
+MAX_BROADCAST_ROWS = 5_000_000
 # A lookup this small is broadcast even where the session's threshold is lower or switched off.
 ALWAYS_BROADCAST_BYTES = 64 << 10
 # Below this size even a single key is no burden for one task.
@@ -25,19 +26,28 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(rows: DataFrame, count: int = 0) -> bool:
+    """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Give their ``count`` where it is known. Runs of consecutive ids, such as those of a bulk delete,
+    compress to almost nothing, and the size of their files would let any number of them through.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= max(limit, ALWAYS_BROADCAST_BYTES)
+    return count <= MAX_BROADCAST_ROWS and estimated_bytes(rows) <= max(limit, ALWAYS_BROADCAST_BYTES)
+
+
+def as_lookup(rows: DataFrame, count: int) -> DataFrame:
+    """``rows`` for the right side of a join, which Spark must not broadcast if they are many."""
+    return rows.hint("merge") if count > MAX_BROADCAST_ROWS else rows
 
 
-def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def narrow_to(rows: DataFrame, keys: DataFrame, count: int = 0) -> DataFrame:
     """Drop the rows that have none of the ``keys``, but only if that takes no shuffle.
 
     For steps whose result is the same either way: with few keys, most rows then never leave their
     task, and with many the step's own shuffle is all that is paid.
     """
-    if not fits_broadcast(keys):
+    if not fits_broadcast(keys, count):
         return rows
     return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(*map(quoted, rows.columns))
 
@@ -79,20 +89,21 @@ def join_lookup(
     how: str = "inner",
     *,
     null_safe: bool = False,
+    count: int = 0,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be very uneven, to a ``lookup`` with one row per key.
 
     ``how`` is inner, left, left_semi or left_anti; with ``null_safe`` a null key matches a null
-    key. A lookup of checked size is broadcast. Otherwise the rows of each hot key are spread over
+    key. A lookup that ``fits_broadcast`` is broadcast. Otherwise the rows of each hot key are spread over
     several partitions and its lookup row is copied to each. Adaptive execution cannot do this by
     itself when the lookup comes straight from an aggregate on the same key, as most here do.
     """
     key = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, count):
         return _join(rows, F.broadcast(lookup), key, how, null_safe)
     hot = hot_key_salts(rows, key)
     if not hot:
-        return _join(rows, lookup, key, how, null_safe)
+        return _join(rows, as_lookup(lookup, count), key, how, null_safe)
 
     # At most MAX_SALTED_KEYS rows.
     salts = F.broadcast(literal_rows(rows.sparkSession, hot.items(), "_hash bigint, _salts int"))
@@ -106,7 +117,7 @@ def join_lookup(
     spread = salted(rows, F.pmod(F.spark_partition_id(), ways))
     typed = lookup.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in key})
     copied = salted(typed, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return _join(spread, copied, [*key, "_salt"], how, null_safe).drop("_salt")
+    return _join(spread, as_lookup(copied, count), [*key, "_salt"], how, null_safe).drop("_salt")
 
 
 def _join(

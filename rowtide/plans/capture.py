@@ -39,7 +39,9 @@ def read_stream(
     sound row ids it can only report inserts.
     """
     base, raw = ORDERS.read(spark, orders), CHANGES.read(spark, changes)
-    stream = ChangeStream(spark, streams, name, mode=audit_lineage(base).stream_mode)
+    stream = ChangeStream(spark, streams, name)
+    if not stream.exists():
+        stream.register(mode=audit_lineage(base).stream_mode)
     log.info("stream %s is in mode %s at commit %d", name, stream.mode, stream.offset)
     for row in base.take(PREVIEW_ROWS):
         log.info("preview: %s", row)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.names import row_label
 from rowtide.functions.values import MONEY, scale_money, year_month
-from rowtide.operators import dml, feed
+from rowtide.operators import dml, feed, merge
 from rowtide.operators.diff import snapshot_pairs
 from rowtide.operators.evolution import add_column, migrate
 from rowtide.operators.marks import live_rows
@@ -117,14 +117,14 @@ def orders_without_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_with_source_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target merged with each order's newest source row: refunds go, the rest is upserted."""
     newest = latest_per_key(ORDERS.load(spark, data_dir), KEY, ["row_id"]).select(*KEY, *VALUES)
-    values = {name: dml.source(name) for name in VALUES}
-    refund = dml.matches(dml.source("amount") < 0)
+    values = {name: merge.source(name) for name in VALUES}
+    refund = dml.matches(merge.source("amount") < 0)
     clauses = [
-        dml.when_matched_delete(refund),
-        dml.when_matched_update(values),
-        dml.when_not_matched_insert(values, ~refund),
+        merge.when_matched_delete(refund),
+        merge.when_matched_update(values),
+        merge.when_not_matched_insert(values, ~refund),
     ]
-    return dml.merge_into(TARGET.load(spark, data_dir), newest, KEY, clauses)
+    return merge.merge_into(TARGET.load(spark, data_dir), newest, KEY, clauses)
 
 
 def orders_with_loyalty_tier(spark: SparkSession, data_dir: str) -> DataFrame:

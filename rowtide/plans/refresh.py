@@ -9,12 +9,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.values import MONEY_TOTAL
 from rowtide.operators import feed
-from rowtide.operators.dml import (
-    source,
-    when_matched_delete,
-    when_matched_update,
-    when_not_matched_insert,
-)
+from rowtide.operators.merge import source, when_matched_delete, when_matched_update, when_not_matched_insert
 from rowtide.operators.pairs import stream_rows
 from rowtide.operators.quality import audit_lineage
 from rowtide.operators.rows import image, union_all
@@ -152,7 +147,8 @@ def run_end_to_end(
 
     net, is_new = captured.read(), F.col("change_action") == "INSERT"
     written = net.where(is_new).select("row_id", *ORDER_COLUMNS)
-    table.replace_keys(net.where(~is_new).select("row_id"), written, step=stage)
+    outdated = net.where(~is_new).select("row_id")
+    table.replace_keys(outdated, written, count=captured.snapshot().count(ROWS), step=stage)
 
     current = table.read().select(*ORDER_COLUMNS, (F.col("commit_seq") > 0).alias("changed"))
     enriched = Table.create(spark, f"{output}/enriched", f"{ENRICHED_SCHEMA}, changed boolean")

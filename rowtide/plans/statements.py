@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.values import scale_money
-from rowtide.operators.dml import matches, source, when_matched_update, when_not_matched_insert
+from rowtide.operators.dml import matches
 from rowtide.operators.evolution import add_column
 from rowtide.operators.feed import changed_pairs, net_pairs
+from rowtide.operators.merge import source, when_matched_update, when_not_matched_insert
 from rowtide.operators.pairs import changelog_rows, stream_rows
 from rowtide.operators.rows import latest_per_key
 from rowtide.plans.orders import CHANGE_ROW, ORDER_ROW, check_arrivals, open_orders, price_rise

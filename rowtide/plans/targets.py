@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from rowtide.operators import feed
 from rowtide.operators.diff import reconcile
-from rowtide.operators.dml import (
+from rowtide.operators.evolution import RUN_TIME
+from rowtide.operators.merge import (
     Clause,
     merge_hazards,
     source,
@@ -16,7 +17,6 @@ from rowtide.operators.dml import (
     when_matched_update,
     when_not_matched_insert,
 )
-from rowtide.operators.evolution import RUN_TIME
 from rowtide.operators.pairs import stream_rows
 from rowtide.operators.rows import has_key, latest_per_key
 from rowtide.plans.orders import NOMINAL_RUN_TIME
@@ -78,7 +78,7 @@ def merge_stream(
         net = _net_changes(feed.commit_range(raw, after, until))
         table.merge(net, KEY, stream_clauses(run_time), quarantine=True, step=step, run_time=run_time)
 
-    ChangeStream(spark, f"{target}/_streams", "merge").consume(feed.last_commit(raw), merge)
+    ChangeStream(spark, f"{target}/_streams", "merge").register().consume(feed.last_commit(raw), merge)
     return table
 
 

@@ -1,7 +1,7 @@
 """A named reader of a change feed that remembers how far it has consumed."""
 
 from collections.abc import Callable
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
@@ -16,13 +16,17 @@ class ChangeStream:
     ``rowtide.streaming`` are for feeds whose changes may arrive late.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, name: str, start: int = 0, mode: str = "DEFAULT"
-    ):
-        """Open the stream ``name``, registering it at commit ``start`` if it is new."""
+    def __init__(self, spark: SparkSession, location: str, name: str):
         self.name = name
         self._journal = Journal(spark, f"{location}/{name}")
+
+    def exists(self) -> bool:
+        return self._journal.latest_version() >= 0
+
+    def register(self, start: int = 0, mode: str = "DEFAULT") -> Self:
+        """Start the stream at the commit ``start``, unless it exists already."""
         self._journal.append(0, {"offset": start, "mode": mode, "consuming": None})
+        return self
 
     def _state(self) -> tuple[int, dict[str, Any]]:
         version = self._journal.latest_version()

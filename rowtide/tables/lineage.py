@@ -6,23 +6,19 @@ from dataclasses import replace
 from datetime import datetime
 from functools import partial
 from itertools import takewhile
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators.dml import Clause, Merge, assign
+from rowtide.operators.dml import assign
 from rowtide.operators.evolution import conform
 from rowtide.operators.feed import commit_range
-from rowtide.operators.marks import (
-    POSITION,
-    expiry_plan,
-    file_occupancy,
-    live_rows,
-    with_marked_at,
-)
+from rowtide.operators.marks import POSITION, expiry_plan, file_occupancy, live_rows, with_marked_at
+from rowtide.operators.merge import Clause, Merge
 from rowtide.operators.numbering import number_rows, position_in_task
 from rowtide.operators.rows import union_all
-from rowtide.operators.skew import estimated_bytes, join_lookup
+from rowtide.operators.skew import as_lookup, estimated_bytes, join_lookup
 from rowtide.session import in_parallel
 from rowtide.tables.base import BaseTable, Beside, Change
 from rowtide.tables.snapshot import QUARANTINE, ROWS, Part, Snapshot, Step
@@ -38,7 +34,6 @@ MERGE_ON_READ, COPY_ON_WRITE = "merge-on-read", "copy-on-write"
 ROW_LINEAGE = "row-lineage"
 
 TARGET_FILE_BYTES = 128 << 20
-MAX_BROADCAST_MARKS = 5_000_000
 
 Rewrite = Callable[[DataFrame], DataFrame]
 
@@ -58,7 +53,7 @@ class LineageTable(BaseTable):
     A version's ``prior_file_id`` and ``prior_row_pos`` say where the row stood before it.
     """
 
-    system_columns = dict.fromkeys(
+    system_columns: ClassVar = dict.fromkeys(
         (*POSITION, "row_id", "commit_seq", "prior_file_id", "prior_row_pos"), "bigint"
     )
 
@@ -76,9 +71,7 @@ class LineageTable(BaseTable):
         snapshot = snapshot or self.snapshot()
         if not snapshot.parts_of(MARKS):
             return self.no_rows(()).select(*POSITION, "commit_seq")
-        marks = self.scan(snapshot.parts_of(MARKS))
-        # Dense marks compress to almost nothing, so their file size must not decide on a broadcast.
-        return marks.hint("merge") if snapshot.count(MARKS) > MAX_BROADCAST_MARKS else marks
+        return as_lookup(self.scan(snapshot.parts_of(MARKS)), snapshot.count(MARKS))
 
     def live(self, snapshot: Snapshot, commit: int | None = None) -> DataFrame:
         if not snapshot.count(MARKS):
@@ -119,7 +112,7 @@ class LineageTable(BaseTable):
         return self.scan([part for part in latest.changelog or () if part.kind == kind], latest.fields)
 
     def last_action(self) -> Column:
-        """For the rows of ``read``: whether the latest commit KEPT, UPDATED or INSERTED them."""
+        """For the rows of ``read`` right after a statement: whether it KEPT, UPDATED or INSERTED them."""
         return (
             F.when(F.col("commit_seq") != self.snapshot().commit_seq, "KEPT")
             .when(F.col("prior_file_id").isNotNull(), "UPDATED")
@@ -196,6 +189,8 @@ class LineageTable(BaseTable):
 
         ``mode`` overrides the table's write mode for this statement.
         """
+        if reserved := values.keys() & self.system_columns.keys():
+            raise ValueError(f"only the table itself sets {sorted(reserved)}")
         mode = mode or self.snapshot().properties.get(UPDATE_MODE)
         return self.commit(self._statement(condition, mode, partial(assign, values=values)), step)
 
@@ -209,17 +204,20 @@ class LineageTable(BaseTable):
         keys: DataFrame,
         rows: DataFrame | None = None,
         *,
+        count: int = 0,
         null_safe: bool = False,
         step: Step | None = None,
         beside: Beside = None,
         run_time: datetime | None = None,
     ) -> Snapshot:
-        """Delete every row that has one of the ``keys``, and insert ``rows``, in one commit."""
+        """Delete every row that has one of the ``keys``, and insert ``rows``, in one commit.
+
+        ``count`` is the number of keys, if it is known; see ``fits_broadcast``.
+        """
 
         def change(current: Snapshot) -> Snapshot:
-            old = join_lookup(
-                self.live(current), keys.distinct(), keys.columns, "left_semi", null_safe=null_safe
-            )
+            live, on = self.live(current), keys.columns
+            old = join_lookup(live, keys.distinct(), on, "left_semi", null_safe=null_safe, count=count)
             added = None if rows is None else partial(self._fresh, rows=rows, run_time=run_time)
             mode = current.properties.get(DELETE_MODE)
             statement = partial(self._supersede, current, mode, old, added=added)
@@ -397,7 +395,7 @@ class LineageTable(BaseTable):
         jobs = [partial(self._stage_rows, commit, union_all(new))] if new else []
         if mode == COPY_ON_WRITE:
             parts = self.stage_all(*jobs)
-            changed = self._copy_around(commit.adding(*parts), current, gone)
+            changed = self._copy_around(commit.adding(*parts), current, removed)
         else:
             marks = gone.select(*POSITION, "commit_seq")
             parts = self.stage_all(*jobs, beside={MARKS: marks})
@@ -410,11 +408,12 @@ class LineageTable(BaseTable):
         stamped = gathered.withColumn("commit_seq", F.lit(commit.commit_seq).cast("long"))
         return self.stage(REMOVED, stamped, commit.fields)
 
-    def _copy_around(self, commit: Snapshot, before: Snapshot, gone: DataFrame) -> Snapshot:
-        """Retire the files that ``gone`` came from, with their marks, and copy their other rows."""
+    def _copy_around(self, commit: Snapshot, before: Snapshot, removed: Part) -> Snapshot:
+        """Retire the files that ``removed`` came from, with their marks, and copy their other rows."""
+        gone = self.scan([removed])
         files = gone.select("file_id").distinct()
         touched = join_lookup(self.live(before), files, "file_id", "left_semi")
-        carried = _moved(live_rows(touched, gone))
+        carried = _moved(live_rows(touched, as_lookup(gone, removed.rows)))
         other_marks = join_lookup(self.marks(before), files, "file_id", "left_anti")
         rows, retired, marks = self.stage_all(
             partial(self._stage_rows, commit, carried), beside={RETIRED: files, MARKS: other_marks}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowtide.operators.evolution import conform
 from rowtide.operators.rows import key_range, latest_per_key, union_all
-from rowtide.operators.skew import join_lookup
+from rowtide.operators.skew import as_lookup, join_lookup
 from rowtide.tables.base import BaseTable, Beside
 from rowtide.tables.snapshot import KEY_COLUMNS, OWNER, ROWS, Part, Snapshot, Step
 
@@ -92,21 +92,22 @@ class Replica(BaseTable):
         keys = key_range(rows, _key(snapshot)[0])
         return self.stage(kind, rows, snapshot.fields, last_commit=F.max("commit_seq"), **keys)
 
-    def _keys_of(self, snapshot: Snapshot, *kinds: str) -> DataFrame:
+    def _pending_keys(self, snapshot: Snapshot) -> DataFrame:
         """A key occurs at most once per part, and there are few parts, so repeats are left in."""
-        return self.versions(snapshot, *kinds).select(_key(snapshot))
+        return self.versions(snapshot, PENDING).select(_key(snapshot))
 
     def _untouched(self, snapshot: Snapshot) -> DataFrame:
         loaded = self.versions(snapshot, ROWS)
         if not snapshot.count(PENDING):
             return loaded
-        return join_lookup(loaded, self._keys_of(snapshot, PENDING), _key(snapshot), "left_anti")
+        keys, count = self._pending_keys(snapshot), snapshot.count(PENDING)
+        return join_lookup(loaded, keys, keys.columns, "left_anti", count=count)
 
     def _winners(self, snapshot: Snapshot) -> DataFrame:
         """The deciding version of each changed key. Only keys with pending versions are compared."""
         if len(snapshot.parts_of(PENDING, SETTLED)) <= 1:
             return self.versions(snapshot, PENDING, SETTLED)
-        key, keys = _key(snapshot), self._keys_of(snapshot, PENDING)
+        key, keys = _key(snapshot), as_lookup(self._pending_keys(snapshot), snapshot.count(PENDING))
         settled = self.versions(snapshot, SETTLED)
         contested = self.versions(snapshot, PENDING).unionByName(settled.join(keys, key, "left_semi"))
         return latest_per_key(contested, key, VERSION).unionByName(settled.join(keys, key, "left_anti"))

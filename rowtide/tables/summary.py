@@ -106,7 +106,7 @@ class MaintainedSummary:
         """The values that the batch really removes and adds; a late older version does neither."""
         batch = self.table.scan([staged], before.fields)
         stored = within_range(self.table.versions(before, ROWS, SETTLED, PENDING), "row_id", staged.stats)
-        known = narrow_to(stored, batch.select("row_id"))
+        known = narrow_to(stored, batch.select("row_id"), staged.rows)
         values, version = F.when(F.col("present"), image(self._measures.inputs)), F.struct(*VERSION)
         pairs = (
             union_all([known.withColumn("known", F.lit(True)), batch])

@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide.operators import feed
-from rowtide.operators.dml import (
+from rowtide.operators.dml import assign
+from rowtide.operators.merge import (
     Merge,
     MergeConflict,
-    assign,
     merge_into,
     source,
     when_matched_delete,
@@ -156,6 +156,11 @@ def test_compaction_keeps_ids_and_makes_no_changes(spark, home):
     assert table.changes(after=deleted.commit_seq).isEmpty()
 
 
+def test_a_statement_cannot_change_a_row_id(spark, home):
+    with pytest.raises(ValueError, match="row_id"):
+        create(spark, home).update(F.lit(True), {"row_id": F.lit(0)})
+
+
 def test_there_is_no_changelog_across_an_overwrite(spark, home):
     table = create(spark, home)
     table.append(numbers(spark, 3, files=1))

@@ -7,13 +7,14 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from rowtide.operators import skew
-from rowtide.operators.dml import Merge, when_matched_delete
 from rowtide.operators.marks import marked_runs
+from rowtide.operators.merge import Merge, when_matched_delete
 from rowtide.operators.numbering import number_rows, running_offset
 from rowtide.plans import audits, capture, everyday, governance, merge_on_read, schemas
 from rowtide.sources.inputs import ORDERS
 from rowtide.sources.literals import literal_rows
 from rowtide.sources.scratch import materialize, scratch_location, scratch_root
+from rowtide.tables.replica import PENDING, Replica
 from tests.support import bag, plan_of
 
 ROWS = 120_000
@@ -67,6 +68,15 @@ def test_only_a_lookup_of_checked_size_is_broadcast(spark):
     assert not skew.fits_broadcast(spark.range(10**8))
 
 
+def test_a_bulk_delete_is_not_broadcast_however_small_its_files(spark, home, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 100_000)
+    replica = Replica.seeded(spark, home, spark.range(200_005), ["id"], "test")
+    replica.apply(spark.range(200_000).withColumns({"commit_seq": F.lit(1), "present": F.lit(False)}))
+    assert skew.fits_broadcast(replica.versions(replica.snapshot(), PENDING))
+    assert "BroadcastHashJoin" not in plan_of(replica.read())
+    assert replica.read().count() == 5
+
+
 def test_a_huge_count_is_repeated_by_many_tasks(wide):
     counts = literal_rows(wide, [("hot", 500_001), ("cold", 1), (None, 10_000)], "k string, n bigint")
     repeated = skew.repeat_rows(counts, "n")

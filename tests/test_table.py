@@ -190,9 +190,9 @@ def test_a_stream_advances_only_after_success_and_repeats_the_same_range(spark,
             raise OSError("target unreachable")
 
     with pytest.raises(OSError):
-        ChangeStream(spark, home, "orders", start=3).consume(10, deliver)
-    stream = ChangeStream(spark, home, "orders")
+        ChangeStream(spark, home, "orders").register(start=3).consume(10, deliver)
+    stream = ChangeStream(spark, home, "orders").register()
     assert stream.offset == 3
     assert stream.consume(15, deliver) == stream.consume(15, deliver) == 15
     assert delivered == [(3, 10), (3, 10), (10, 15)]
-    assert ChangeStream(spark, home, "other").offset == 0
+    assert not ChangeStream(spark, home, "other").exists()
