@@ -72,7 +72,7 @@ class Merge:
         self._incoming = incoming.select(*on, image(incoming.columns).alias("_source"))
         if tolerate_conflicts:
             self._incoming = materialize(self._incoming)
-        several = (F.col("_if_matched.rows") > 1) | (F.col("_if_absent.rows") > 1)
+        several = F.greatest("_matched", "_absent") > 1
         self._per_key, measured = materialize_measured(
             self._reduced(), several=F.count_if(several), **key_range(incoming, on[0])
         )
@@ -90,17 +90,22 @@ class Merge:
         return F.coalesce(*fired, F.lit(None).cast("int"))
 
     def _reduced(self) -> DataFrame:
-        """Per key, how many source rows would act and one of them: if it is matched, and if not."""
-
-        def outcome(matched: bool) -> Column:
-            clause = self._first_clause(matched)
-            acting = F.when(clause.isNotNull(), F.struct(clause.alias("_clause"), "_source"))
-            return F.struct(F.count(clause).alias("rows"), F.any_value(acting, True).alias("row"))
+        """Per key: how many source rows would act if it is ``_matched`` and if it is ``_absent``.
 
+        Where that is one row, it is kept too. Each row competes for one slot only, so that the usual
+        row, which would act either way, is stored once.
+        """
+        matched, absent = self._first_clause(True), self._first_clause(False)
+        row = F.struct(matched.alias("_matched"), absent.alias("_absent"), "_source")
         return (
             self._incoming.where(has_key(self._on))
             .groupBy(*self._on)
-            .agg(outcome(True).alias("_if_matched"), outcome(False).alias("_if_absent"))
+            .agg(
+                F.count(matched).alias("_matched"),
+                F.count(absent).alias("_absent"),
+                F.max_by(row, F.when(matched.isNotNull(), absent.isNotNull())).alias("_row"),
+                F.any_value(F.when(matched.isNull() & absent.isNotNull(), row), True).alias("_only_absent"),
+            )
         )
 
     def _known(self, keys: DataFrame) -> DataFrame:
@@ -108,16 +113,17 @@ class Merge:
         return narrow_to(self._nearby.select(*self._on), keys.select(*self._on), self._keys).distinct()
 
     def _acting(self, outcome: str) -> DataFrame:
-        alone = self._per_key.where(F.col(f"{outcome}.rows") == 1)
-        return alone.select(*self._on, f"{outcome}.row.*")
+        row = F.col("_row") if outcome == "_matched" else F.coalesce("_only_absent", "_row")
+        alone = self._per_key.where(F.col(outcome) == 1)
+        return alone.select(*self._on, row[outcome].alias("_clause"), row["_source"].alias("_source"))
 
     def _disputed(self) -> DataFrame:
-        known = self._known(self._crowded).withColumn("_matched", F.lit(True))
-        rows = F.when(F.col("_matched"), F.col("_if_matched.rows")).otherwise(F.col("_if_absent.rows"))
-        return self._crowded.join(known, self._on, "left").where(rows > 1).select(*self._on, "_matched")
+        known = self._known(self._crowded).withColumn("_known", F.lit(True))
+        acting = F.when(F.col("_known"), F.col("_matched")).otherwise(F.col("_absent"))
+        return self._crowded.join(known, self._on, "left").where(acting > 1).select(*self._on, "_known")
 
     def _meet(self, target: DataFrame, how: str) -> DataFrame:
-        return join_lookup(target, self._acting("_if_matched"), self._on, how, count=self._keys)
+        return join_lookup(target, self._acting("_matched"), self._on, how, count=self._keys)
 
     def _hit(self) -> Column:
         hit = F.col("_clause").isNotNull()
@@ -156,13 +162,13 @@ class Merge:
             for name in self._target.columns
             if name in named or name in self._on
         ]
-        candidates = self._acting("_if_absent")
+        candidates = self._acting("_absent")
         return candidates.join(self._known(candidates), self._on, "left_anti").select(values)
 
     def rejected(self) -> DataFrame:
         """The source rows set aside, with the ``reason`` NULL_KEY or CONFLICT."""
         disputed = materialize(self._disputed())
-        clause = F.when(F.col("_matched"), self._first_clause(True)).otherwise(self._first_clause(False))
+        clause = F.when(F.col("_known"), self._first_clause(True)).otherwise(self._first_clause(False))
         conflicts = join_lookup(self._incoming, disputed, self._on).where(clause.isNotNull())
         keyless = self._incoming.where(~has_key(self._on))
         return keyless.select("_source.*", F.lit("NULL_KEY").alias("reason")).union(

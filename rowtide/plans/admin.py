@@ -77,6 +77,19 @@ def rename_column(spark: SparkSession, table: str, name: str, new_name: str) ->
     _open(spark, table).alter(evolution.rename_column(name, new_name))
 
 
+def rewrite_table(spark: SparkSession, table: str) -> None:
+    """Compact a table: fewer files and no marks, with every row and id as it was."""
+    opened = LineageTable.open(spark, table)
+    _report(opened, opened.compact())
+
+
+def expire_versions(spark: SparkSession, table: str, retain_from: int) -> DataFrame:
+    """Give up the commits before ``retain_from``, and list the data files that can now be removed."""
+    opened = LineageTable.open(spark, table)
+    opened.expire(retain_from)
+    return opened.droppable_files()
+
+
 def bind_policy(
     spark: SparkSession, table: str, name: str, column: str, allow_when: str, mask_with: str | None = None
 ) -> None:

@@ -1,4 +1,9 @@
-"""Derived tables and summaries of the orders, built in full or refreshed from changes."""
+"""Derived tables and summaries of the orders, built in full or refreshed from changes.
+
+These jobs move by whole commits and do not look back, so refresh only up to a commit whose changes
+have all arrived; ``refresh_lag_report`` shows how long that takes. ``rowtide.streaming`` has no such
+limit.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -16,6 +21,7 @@ from rowtide.operators.rows import image, union_all
 from rowtide.plans.orders import (
     ENRICHED_COLUMNS,
     ENRICHED_SCHEMA,
+    ORDER_ROW,
     REGION_TOTALS,
     enrich,
     open_orders,
@@ -101,11 +107,13 @@ def refresh_region_summary(
     )
 
 
-def refresh_customer_totals(spark: SparkSession, orders: str, changes: str, output: str) -> DataFrame:
-    """Bring the totals and extremes per customer up to the end of the feed, and return them."""
+def refresh_customer_totals(
+    spark: SparkSession, orders: str, changes: str, output: str, commit: int | None = None
+) -> DataFrame:
+    """Bring the totals and extremes per customer to ``commit`` or the feed's end, and return them."""
     summary = MaintainedSummary(spark, output, CUSTOMER_TOTALS, ORDERS.read(spark, orders))
     raw = CHANGES.read(spark, changes)
-    return summary.read(_refresh_summary(summary, raw, feed.last_commit(raw)))
+    return summary.read(_refresh_summary(summary, raw, feed.last_commit(raw) if commit is None else commit))
 
 
 def _verify_total(summary: DataFrame, rows: DataFrame) -> None:
@@ -146,7 +154,7 @@ def run_end_to_end(
         captured.overwrite(net, step=stage)
 
     net, is_new = captured.read(), F.col("change_action") == "INSERT"
-    written = net.where(is_new).select("row_id", *ORDER_COLUMNS)
+    written = net.where(is_new).select(*ORDER_ROW)
     outdated = net.where(~is_new).select("row_id")
     table.replace_keys(outdated, written, count=captured.snapshot().count(ROWS), step=stage)
 
@@ -183,22 +191,26 @@ REPORTING_CHAIN = {"enriched": enrich, "monthly": _totals, "yearly": _yearly}
 
 
 def refresh_chain(
-    spark: SparkSession, orders: str, changes: str, output: str
+    spark: SparkSession, orders: str, changes: str, output: str, commit: int | None = None
 ) -> dict[str, tuple[DerivedTable, Refresh]]:
-    """Keep ``REPORTING_CHAIN`` fresh: build it on first use, apply the feed's new commits to the
-    orders, and let each table work out for itself how to follow."""
-    table = upstream = open_orders(spark, orders, f"{output}/orders")
+    """Bring the orders to ``commit`` or the feed's end, and then each table of ``REPORTING_CHAIN``.
+
+    Every table works out for itself whether it can follow incrementally, and by which key.
+    """
+    upstream, raw = open_orders(spark, orders, f"{output}/orders"), CHANGES.read(spark, changes)
+    reached = upstream.snapshot().progress.get(FEED, 0)
+    commit = feed.last_commit(raw) if commit is None else commit
+    if commit > reached:
+        fresh = feed.commit_range(raw, reached, commit)
+        written = feed.last_versions(fresh, ORDER_COLUMNS).where("present").select(*ORDER_ROW)
+        upstream.replace_keys(fresh.select("row_id"), written, step=Step(FEED, commit))
+
     chain = {}
     for name, query in REPORTING_CHAIN.items():
-        chain[name] = DerivedTable(upstream, f"{output}/{name}", query)
-        chain[name].refresh()
-        upstream = chain[name].table
-
-    raw = CHANGES.read(spark, changes)
-    fresh = feed.commit_range(raw, after=table.snapshot().progress.get(FEED, 0))
-    written = feed.last_versions(fresh, ORDER_COLUMNS).where("present").drop("commit_seq", "present")
-    table.replace_keys(fresh.select("row_id"), written, step=Step(FEED, feed.last_commit(raw)))
-    return {name: (derived, derived.refresh()) for name, derived in chain.items()}
+        derived = DerivedTable(upstream, f"{output}/{name}", query)
+        chain[name], upstream = (derived, derived.refresh()), derived.table
+        log.info("%s: %s", name, chain[name][1])
+    return chain
 
 
 def _locations(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
@@ -242,12 +254,12 @@ def orders_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def any_query_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly and yearly totals of the refreshed chain, with how each was refreshed."""
-    chain = refresh_chain(spark, *_locations(spark, data_dir))
+    locations = _locations(spark, data_dir)
+    refresh_chain(spark, *locations, commit=0)
+    chain = refresh_chain(spark, *locations)
     totals = union_all(
         derived.read().withColumns({"table_name": F.lit(name), "refresh_mode": F.lit(refresh.mode)})
         for name, (derived, refresh) in chain.items()
         if name != "enriched"
     )
-    return totals.select(
-        "table_name", "refresh_mode", "region", "period", "total_orders", "total_revenue"
-    )
+    return totals.select("table_name", "refresh_mode", "region", "period", "total_orders", "total_revenue")

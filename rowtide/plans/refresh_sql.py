@@ -35,9 +35,12 @@ ORDERS_END_TO_END = f"""
           FROM {_enriched(state())} n LEFT JOIN customer_orders o ON n.row_id = o.row_id)
     GROUP BY region, order_month"""
 
+_FED = "EXISTS (FROM order_changes)"
+
 ANY_QUERY_INCREMENTAL_REFRESH = f"""
-    SELECT 'monthly' AS table_name, 'INCREMENTAL' AS refresh_mode, region, {MONTH} AS period, {TOTALS}
+    SELECT 'monthly' AS table_name, if({_FED}, 'INCREMENTAL', 'NO_CHANGES') AS refresh_mode, region,
+           {MONTH} AS period, {TOTALS}
     FROM {state()} GROUP BY region, period
     UNION ALL
-    SELECT 'yearly', 'FULL', NULL, strftime(order_date, '%Y') AS period, {TOTALS}
+    SELECT 'yearly', if({_FED}, 'FULL', 'NO_CHANGES'), NULL, strftime(order_date, '%Y') AS period, {TOTALS}
     FROM {state()} GROUP BY period"""

@@ -65,12 +65,18 @@ def _net_changes(changes: DataFrame) -> DataFrame:
 
 
 def merge_stream(
-    spark: SparkSession, changes: str, initial: str, target: str, run_time: datetime | None = None
+    spark: SparkSession,
+    changes: str,
+    initial: str,
+    target: str,
+    run_time: datetime | None = None,
+    commit: int | None = None,
 ) -> LineageTable:
     """Merge the net changes that the target has not consumed yet, and then advance its stream.
 
-    Changes without a key, and several that would act on one key, go to the quarantine. A changed
-    key leaves its old row behind; ``merge_hazard_report`` finds such keys beforehand.
+    It consumes up to the feed's end, or to ``commit`` if later ones may still be incomplete. Changes
+    without a key, and several that would act on one key, go to the quarantine. A changed key leaves
+    its old row behind; ``merge_hazard_report`` finds such keys beforehand.
     """
     table, raw = open_target(spark, initial, target), CHANGES.read(spark, changes)
 
@@ -78,7 +84,8 @@ def merge_stream(
         net = _net_changes(feed.commit_range(raw, after, until))
         table.merge(net, KEY, stream_clauses(run_time), quarantine=True, step=step, run_time=run_time)
 
-    ChangeStream(spark, f"{target}/_streams", "merge").register().consume(feed.last_commit(raw), merge)
+    stream = ChangeStream(spark, f"{target}/_streams", "merge").register()
+    stream.consume(feed.last_commit(raw) if commit is None else commit, merge)
     return table
 
 

@@ -59,9 +59,9 @@ def follow_enriched(
     target_lag: timedelta = DEFAULT_LAG,
     files_per_batch: int | None = None,
 ) -> Replica:
-    """Build the enriched table once and refresh it from the feed, once or ``continuous``ly.
+    """Build the enriched table once and refresh it from the feed, until it has caught up or for good.
 
-    A continuous job starts a refresh every half ``target_lag``, leaving the other half to run it.
+    A ``continuous`` job starts a refresh every half ``target_lag``, leaving the other half to run it.
     """
     initial, lag = enrich(ORDERS.read(spark, orders)), lag_property(target_lag)
     table = Replica.seeded(spark, output, initial, ["row_id"], "streamed enriched orders", lag)

@@ -91,6 +91,8 @@ class LineageTable(BaseTable):
     def changes(self, after: int, until: int | None = None) -> DataFrame:
         """The raw change feed of the commits above ``after``, read from their changelogs alone."""
         latest = self.snapshot()
+        if after < latest.retained_from:
+            raise HistoryUnavailable(f"{self.location} has no changes from before {latest.retained_from}")
         until = latest.commit_seq if until is None else until
         parts = []
         for past in takewhile(lambda past: past.commit_seq > after, self.history()):
@@ -266,15 +268,12 @@ class LineageTable(BaseTable):
 
         def change(current: Snapshot) -> Snapshot:
             stored = self.stored(current)
-            files, live, dead = (
-                file_occupancy(stored, self.marks(current))
-                .where(F.col("live_rows") + F.col("dead_rows") > 0)
-                .agg(F.count(F.lit(1)), F.sum("live_rows"), F.sum("dead_rows"))
-                .first()
+            held = F.col("live_rows") + F.col("dead_rows")
+            counts = file_occupancy(stored, self.marks(current)).agg(
+                F.count_if(held > 0), F.sum("live_rows"), F.sum(held)
             )
-            if not files:
-                return current
-            wanted = math.ceil(estimated_bytes(stored) * live / (live + dead) / target_bytes)
+            files, live, versions = (count or 0 for count in counts.first())
+            wanted = math.ceil(estimated_bytes(stored) * live / max(versions, 1) / target_bytes)
             order = ("row_id", *POSITION)
             rows = self.live(current).repartitionByRange(max(1, min(wanted, files - 1)), *order)
             part = self._stage_rows(current, _moved(rows.sortWithinPartitions(*order)))
@@ -314,6 +313,21 @@ class LineageTable(BaseTable):
 
         return self.read_beside(EXPIRY, self.commit(change))
 
+    def droppable_files(self) -> DataFrame:
+        """The ``file_name`` of each data file that holds only retired versions, for an operator to remove.
+
+        There are none while a commit from before the last rewrite is retained; ``expire`` ends that.
+        """
+        latest = self.snapshot()
+        retired = latest.parts_of(RETIRED)
+        folders = [part.path for part in latest.parts_of(ROWS)]
+        if not retired or latest.retained_from < latest.history_from:
+            return self.no_rows(()).select(F.lit("").alias("file_name"))
+        ids = self.spark.read.schema("file_id bigint").parquet(*folders)
+        files = ids.select("file_id", F.col("_metadata.file_path").alias("file_name")).distinct()
+        in_use = files.join(self.scan(retired), "file_id", "left_anti")
+        return files.select("file_name").subtract(in_use.select("file_name"))
+
     # The parts of a commit
 
     def _fresh(

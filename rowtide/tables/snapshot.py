@@ -42,7 +42,7 @@ class Part:
     @classmethod
     def from_record(cls, record: dict[str, Any]) -> Self:
         fields = record["fields"]
-        return cls(**{**record, "fields": fields and tuple(Field(**f) for f in fields)})
+        return cls(**{**record, "fields": None if fields is None else tuple(Field(**f) for f in fields)})
 
 
 @dataclass(frozen=True)

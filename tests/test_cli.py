@@ -1,6 +1,7 @@
 """The command line, from creating a table to reading its changes as a role."""
 
 import shlex
+from collections import Counter
 
 import pytest
 
@@ -15,6 +16,16 @@ def run(command: str) -> None:
     cli.main(shlex.split(command))
 
 
+def test_no_job_hides_another_of_the_same_name():
+    defined = Counter(
+        name
+        for module in cli.job_modules()
+        for name, value in vars(module).items()
+        if getattr(value, "__module__", None) == module.__name__
+    )
+    assert [name for name in cli.jobs() if defined[name] > 1] == []
+
+
 def test_a_job_takes_its_parameters_as_options(spark, home):
     run(f"generate_table --table {home} --row-count 12 --seed 1")
     assert admin.read_table(spark, home).count() == 12
@@ -82,6 +93,15 @@ def test_the_table_describes_itself(spark, table):
     assert (latest.stored_rows, latest.marks) == (5, 3)
 
 
+def test_maintenance_keeps_the_rows(spark, home):
+    run(f"create_table --table {home} --schema 'id int'")
+    run(f"insert_rows --table {home} --query 'SELECT * FROM range(0, 8, 1, 2)'")
+    run(f"delete_rows --table {home} --where 'id < 4'")
+    assert admin.expire_versions(spark, home, retain_from=1).count() == 1
+    run(f"rewrite_table --table {home}")
+    assert bag(admin.read_table(spark, home)) == bag((n,) for n in range(4, 8))
+
+
 def test_a_sql_query_follows_the_commits_of_its_table(spark, home, tmp_path):
     output = str(tmp_path / "totals")
     query = "SELECT region, sum(amount) AS total FROM {source} GROUP BY region"

@@ -14,8 +14,9 @@ from rowtide.plans import everyday, inventory, merge_on_read, profiling, sensiti
 from rowtide.plans.loading import synthetic_orders_generate
 from rowtide.plans.orders_sql import FEED, SIX, live
 from rowtide.sources import synthetic
-from rowtide.sources.inputs import BATCHES, ORDERS
+from rowtide.sources.inputs import BATCHES, DELETE_MARKS, ORDERS
 from rowtide.sources.literals import literal_rows
+from tests.lakehouses import write_lakehouse
 from tests.support import assert_matches_sql, bag, fetch, tuples
 
 MIB = 1 << 20
@@ -137,6 +138,11 @@ def test_compaction_keeps_the_rows_in_fewer_files(spark, data_dir):
     assert all(name.endswith(".parquet") for name in names)
 
 
+def test_compaction_drops_marks_that_have_no_rows_at_all(spark, tmp_path):
+    data_dir = write_lakehouse(tmp_path, {DELETE_MARKS: [(1, 0, 5)]})
+    assert merge_on_read.compact_table(spark, data_dir).collect() == []
+
+
 def test_the_listing_counts_every_written_row(spark, data_dir):
     listing = inventory.written_files_listing(spark, data_dir)
     years = """SELECT CAST(year(order_date) AS INTEGER) AS order_year, count(*) AS row_count

@@ -2,6 +2,7 @@
 
 import importlib.util
 from concurrent.futures import Future, ThreadPoolExecutor
+from threading import Lock
 
 import pytest
 
@@ -26,17 +27,19 @@ RUNS = [("spark", "small_dir"), ("unforgiving", "awkward_dir"), ("spark", "empty
 @pytest.fixture(scope="module")
 def outcomes(request: pytest.FixtureRequest) -> dict[tuple[str, str], Future]:
     """The selected comparisons, run several at a time because each alone leaves most cores idle."""
+    # Jobs publish under fixed catalog names, so the runs of one job must not overlap.
+    turns = {name: Lock() for name in STATED}
 
     def compare(session, data_dir: str, name: str) -> None:
         query, sql = STATED[name]
-        assert_matches_sql(query(session, data_dir), data_dir, sql)
+        with turns[name]:
+            assert_matches_sql(query(session, data_dir), data_dir, sql)
 
     selected = [
         item.callspec.params
         for item in request.session.items
         if item.originalname == "test_query_matches_its_sql"
     ]
-    # Jobs publish under fixed catalog names, so the runs of one job must not overlap.
     selected.sort(key=lambda params: params["data"])
     with ThreadPoolExecutor(6) as pool:
         return {

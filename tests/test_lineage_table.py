@@ -2,6 +2,8 @@
 
 import random
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -156,6 +158,25 @@ def test_compaction_keeps_ids_and_makes_no_changes(spark, home):
     assert table.changes(after=deleted.commit_seq).isEmpty()
 
 
+def test_the_files_that_expiry_frees_can_really_be_removed(spark, home):
+    table = create(spark, home)
+    table.append(numbers(spark, 40, files=4))
+    table.delete(F.col("k") < 12)
+    table.update(F.col("k") == 25, {"v": F.lit(-1)}, mode=COPY_ON_WRITE)
+    table.delete(F.col("k") == 15)
+    table.expire(horizon=1)
+    assert table.droppable_files().isEmpty()
+    before = every_commit(table.read, [2, 3]), bag(table.changes(after=2))
+    table.expire(horizon=2)
+    dropped = table.droppable_files().collect()
+    for file in dropped:
+        Path(urlparse(file.file_name).path).unlink()
+    assert len(dropped) == 3
+    assert (every_commit(table.read, [2, 3]), bag(table.changes(after=2))) == before
+    with pytest.raises(HistoryUnavailable):
+        table.changes(after=1)
+
+
 def test_a_statement_cannot_change_a_row_id(spark, home):
     with pytest.raises(ValueError, match="row_id"):
         create(spark, home).update(F.lit(True), {"row_id": F.lit(0)})
@@ -227,6 +248,11 @@ class TestMerge:
             [(2, 7), (2, 7), (2, 99), (3, 3), (None, 4), (4, 8)]
         )
 
+    @pytest.mark.parametrize("rows", [[(5, -1), (5, 7)], [(5, 7), (5, -1)]])
+    def test_rows_that_would_conflict_on_a_match_do_not_hide_an_insert(self, spark, rows):
+        target, incoming = literal_rows(spark, [], SCHEMA), literal_rows(spark, rows, SCHEMA)
+        assert bag(merge_into(target, incoming, ["k"], self.clauses())) == bag([(5, 7)])
+
     def test_two_rows_acting_on_one_key_raise_or_are_set_aside(self, spark):
         target = literal_rows(spark, [(1, 1)], SCHEMA)
         incoming = literal_rows(spark, [(1, -1), (1, 5), (1, 0), (2, 1), (2, 1), (None, 9)], SCHEMA)

@@ -27,7 +27,7 @@ from rowtide.streaming.runner import Pace
 from rowtide.tables import replica as replica_module
 from rowtide.tables.replica import PENDING, SETTLED, Replica
 from rowtide.tables.snapshot import QUARANTINE, ROWS
-from tests.lakehouses import write
+from tests.lakehouses import write, write_lakehouse
 from tests.support import assert_matches_sql, bag, fetch, tuples
 
 ONE_FILE = Pace(files_per_batch=1)
@@ -175,6 +175,12 @@ def test_order_batches_and_restarts_do_not_matter(outcomes, scenario):
     outcomes[scenario].result()
 
 
+def test_records_from_before_the_first_column_are_kept(spark, tmp_path):
+    tables = {BATCHES: [(1, 3, None, None)], SCHEMA_CHANGES: [(1, 3, "ADD", "later", None)]}
+    replica = schema_sync.stream_schema_sync(spark, write_lakehouse(tmp_path, tables))
+    assert [tuple(row) for row in replica.collect()] == [(1, 3, [], [])]
+
+
 def test_a_failing_consumer_does_not_stop_the_others(spark, awkward_dir, tmp_path):
     (tmp_path / "billing" / "inbox").mkdir(parents=True)
     (tmp_path / "billing" / "inbox" / "in the way").touch()
