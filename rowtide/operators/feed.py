@@ -79,6 +79,12 @@ def net_pairs(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def insert_pairs(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every INSERT as a pair by itself, which is all that a feed without row ids can tell."""
+    halves = {"old": F.when(~is_insert(), image(columns)), "new": image(columns)}
+    return changes.where(is_insert()).withColumns(halves).select("row_id", "commit_seq", *halves)
+
+
 def as_versions(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Changes as row versions: ``present`` is false for a DELETE, which keeps no values."""
     values = [F.when(is_insert(), F.col(quoted(name))).alias(name) for name in columns]

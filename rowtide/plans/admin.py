@@ -33,14 +33,24 @@ def _open(spark: SparkSession, table: str) -> BaseTable:
     return KINDS[BaseTable(spark, table).snapshot().kind](spark, table)
 
 
+def _assignments(texts: Sequence[str]) -> dict[str, str]:
+    return {name.strip(): value.strip() for name, value in (text.split("=", 1) for text in texts)}
+
+
 def _report(table: BaseTable, after: Snapshot) -> None:
     counts = {part.kind: part.rows for part in after.changelog or ()}
     log.info("%s is at commit %d; changelog: %s", table.location, after.commit_seq, counts)
 
 
-def create_table(spark: SparkSession, table: str, schema: str, or_replace: bool = False) -> LineageTable:
-    """Create a merge-on-read table with row ids, from a schema such as "id bigint, name string"."""
-    return LineageTable.create(spark, table, schema, properties=TABLE_PROPERTIES, or_replace=or_replace)
+def create_table(
+    spark: SparkSession, table: str, schema: str, properties: Sequence[str] = (), or_replace: bool = False
+) -> LineageTable:
+    """Create a merge-on-read table with row ids, from a schema such as "id bigint, name string".
+
+    ``properties`` are written name=value, such as write.update.mode=copy-on-write or row-lineage=false.
+    """
+    settings = {**TABLE_PROPERTIES, **_assignments(properties)}
+    return LineageTable.create(spark, table, schema, properties=settings, or_replace=or_replace)
 
 
 def insert_rows(spark: SparkSession, table: str, query: str) -> None:
@@ -52,7 +62,7 @@ def insert_rows(spark: SparkSession, table: str, query: str) -> None:
 def update_rows(spark: SparkSession, table: str, where: str, assign: Sequence[str]) -> None:
     """Update the rows that meet a condition. Each assignment is written column=expression."""
     opened = LineageTable.open(spark, table)
-    values = {name.strip(): F.expr(value) for name, value in (text.split("=", 1) for text in assign)}
+    values = {name: F.expr(value) for name, value in _assignments(assign).items()}
     _report(opened, opened.update(F.expr(where), values))
 
 
@@ -123,12 +133,16 @@ def read_table(spark: SparkSession, table: str, role: str = "", as_of: int | Non
 def table_changes(
     spark: SparkSession, table: str, after: int, role: str = "", every_commit: bool = False
 ) -> DataFrame:
-    """The net changes after a commit as a role sees them, or those of every commit by itself."""
+    """The net changes after a commit as a role sees them, or those of every commit by itself.
+
+    A table without row ids can only report every row that was written, as an insert.
+    """
     opened = LineageTable.open(spark, table)
     snapshot = opened.snapshot()
-    if _stream_mode(snapshot) != "DEFAULT":
-        raise ValueError(f"{table} has no row ids, so its updates cannot be told from its deletes")
-    pair_up = feed.changed_pairs if every_commit else feed.net_pairs
+    if _stream_mode(snapshot) == "DEFAULT":
+        pair_up = feed.changed_pairs if every_commit else feed.net_pairs
+    else:
+        pair_up = feed.insert_pairs
     pairs = pair_up(opened.changes(after), snapshot.columns)
     seen = opened.governance().view_images(pairs, ["old", "new"], role).drop(ROLE)
     changes = changelog_rows(seen) if every_commit else stream_rows(seen)

@@ -93,6 +93,15 @@ def test_the_table_describes_itself(spark, table):
     assert (latest.stored_rows, latest.marks) == (5, 3)
 
 
+def test_a_table_without_ids_reports_inserts_only(spark, home):
+    run(f"create_table --table {home} --schema 'id int' --properties row-lineage=false")
+    run(f"insert_rows --table {home} --query 'VALUES (1), (2)'")
+    run(f"update_rows --table {home} --where 'id = 2' --assign id=3")
+    assert dict(admin.describe_table(spark, home).collect())["stream mode"] == "INSERT_ONLY"
+    changes = admin.table_changes(spark, home, after=0)
+    assert bag(changes, "id", "change_action", "is_update") == bag([(3, "INSERT", False)])
+
+
 def test_maintenance_keeps_the_rows(spark, home):
     run(f"create_table --table {home} --schema 'id int'")
     run(f"insert_rows --table {home} --query 'SELECT * FROM range(0, 8, 1, 2)'")

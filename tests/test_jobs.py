@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide.operators.evolution import declare, drop_column, evolve
-from rowtide.operators.policies import Governance
+from rowtide.operators.policies import ROW_ACCESS, Governance, Policy
 from rowtide.plans import (
     capture,
     governance,
@@ -218,6 +218,14 @@ class TestGovernance:
         assert [rule.status for rule in stranded.rules()] == ["ACTIVE", "NO_COLUMN", "ACTIVE"]
         assert stranded.view(ORDERS.read(spark, *paths(ORDERS)), "US_ANALYST").isEmpty()
 
+    def test_a_row_policy_can_look_up_a_table_of_grants(self, spark, paths):
+        grants = [("pacific", "JP"), ("pacific", "US"), ("other", "EU")]
+        literal_rows(spark, grants, "grantee string, granted string").createOrReplaceTempView("grants")
+        granted = "EXISTS (SELECT 1 FROM grants WHERE grantee = {role} AND granted = {value})"
+        rules = Governance(declare(ORDERS.schema)).bind(Policy("p", ROW_ACCESS, "string", granted), "region")
+        seen = rules.view(ORDERS.read(spark, *paths(ORDERS)), "pacific")
+        assert set(bag(seen, "region")) == {("JP",), ("US",)}
+
     def test_tags_can_be_set_changed_and_removed(self, spark):
         rules = governance.orders_governance().set_tag("OWNER", "a", "amount").set_tag("OWNER", "b", "amount")
         assert (rules.get_tag("OWNER", "amount"), rules.get_tag("OWNER")) == ("b", None)
