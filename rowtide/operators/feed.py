@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rowtide.functions.names import quoted
-from rowtide.operators.pairs import differs
-from rowtide.operators.rows import image, latest_per_key
+from rowtide.operators.pairs import differs, has_new
+from rowtide.operators.rows import image
 from rowtide.operators.skew import narrow_to
 
 # Changes that are equal in these columns are deliveries of the same change.
@@ -28,7 +28,7 @@ def is_insert() -> Column:
 
 def change_order() -> Column:
     """The order of one row's changes: by commit, and within a commit DELETE before INSERT."""
-    return F.struct("commit_seq", is_insert().alias("present"))
+    return F.col("commit_seq") * 2 + is_insert().cast("long")
 
 
 def commit_range(changes: DataFrame, after: int | None = None, until: int | None = None) -> DataFrame:
@@ -48,12 +48,24 @@ def distinct_changes(changes: DataFrame, columns: Sequence[str] = ()) -> DataFra
     return changes.select(*CHANGE_KEY, *columns).distinct()
 
 
+def _half_pairs(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each change as a pair with one image, and its ``step`` in the ``change_order``.
+
+    Built ahead of an aggregate, the images come from generated code and are only copied in it.
+    """
+    return changes.select(
+        "row_id",
+        "commit_seq",
+        change_order().alias("step"),
+        F.when(~is_insert(), image(columns)).alias("old"),
+        F.when(is_insert(), image(columns)).alias("new"),
+    )
+
+
 def commit_pairs(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One pair per row and commit, carry-overs included."""
-    return changes.groupBy("row_id", "commit_seq").agg(
-        F.any_value(F.when(~is_insert(), image(columns)), True).alias("old"),
-        F.any_value(F.when(is_insert(), image(columns)), True).alias("new"),
-    )
+    halves = _half_pairs(changes, columns).groupBy("row_id", "commit_seq")
+    return halves.agg(F.any_value("old", True).alias("old"), F.any_value("new", True).alias("new"))
 
 
 def changed_pairs(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -67,13 +79,13 @@ def net_pairs(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``old`` is the row's first change if that is a DELETE, ``new`` its last if that is an INSERT,
     and ``commit_seq`` its last commit. Rows that end as they began, or came and went, are left out.
     """
-    values = image(columns)
     return (
-        changes.groupBy("row_id")
+        _half_pairs(changes, columns)
+        .groupBy("row_id")
         .agg(
             F.max("commit_seq").alias("commit_seq"),
-            F.min_by(F.when(~is_insert(), values), change_order()).alias("old"),
-            F.max_by(F.when(is_insert(), values), change_order()).alias("new"),
+            F.min_by("old", "step").alias("old"),
+            F.max_by("new", "step").alias("new"),
         )
         .where(differs())
     )
@@ -81,8 +93,7 @@ def net_pairs(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def insert_pairs(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every INSERT as a pair by itself, which is all that a feed without row ids can tell."""
-    halves = {"old": F.when(~is_insert(), image(columns)), "new": image(columns)}
-    return changes.where(is_insert()).withColumns(halves).select("row_id", "commit_seq", *halves)
+    return _half_pairs(changes.where(is_insert()), columns).drop("step")
 
 
 def as_versions(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -93,7 +104,12 @@ def as_versions(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def last_versions(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The last version of every row that the feed touches."""
-    return latest_per_key(as_versions(changes, columns), ["row_id"], ["commit_seq", "present"])
+    last = (
+        _half_pairs(changes, columns)
+        .groupBy("row_id")
+        .agg(F.max("commit_seq").alias("commit_seq"), F.max_by("new", "step").alias("new"))
+    )
+    return last.select("row_id", "commit_seq", has_new().alias("present"), "new.*")
 
 
 def state_at(
@@ -126,12 +142,11 @@ def state_pairs(
 
     Unlike ``net_pairs`` it takes old values from the table, so lost changes cannot mislead it.
     """
-    values = F.when(is_insert(), image(columns))
-    early = F.when(F.col("commit_seq") <= after, change_order())
+    early = F.when(F.col("commit_seq") <= after, F.col("step"))
     return (
-        _with_base(base, commit_range(changes, until=until), columns)
+        _half_pairs(_with_base(base, commit_range(changes, until=until), columns), columns)
         .groupBy("row_id")
-        .agg(F.max_by(values, early).alias("old"), F.max_by(values, change_order()).alias("new"))
+        .agg(F.max_by("new", early).alias("old"), F.max_by("new", "step").alias("new"))
     )
 
 

@@ -8,7 +8,7 @@ from rowtide.operators.graph import walk_to_roots
 from rowtide.operators.skew import join_lookup
 from rowtide.sources.inputs import FILES, OBJECTS, ORDERS
 from rowtide.sources.listing import list_files
-from rowtide.sources.parquet import COMPACT_ENCODING, write_parquet
+from rowtide.sources.parquet import write_parquet
 from rowtide.sources.scratch import scratch_location
 from rowtide.tables.table import Table
 
@@ -21,7 +21,7 @@ def export_by_year(spark: SparkSession, orders: str, folder: str, listing: str)
     by_year = ORDERS.read(spark, orders).withColumn("order_year", F.year("order_date"))
     # Rebalancing gives each year files of a good size, and splits a year that is too large.
     gathered = by_year.hint("rebalance", "order_year")
-    write_parquet(gathered, folder, options=COMPACT_ENCODING, partition_by=["order_year"])
+    write_parquet(gathered, folder, partition_by=["order_year"])
     year = F.regexp_extract("file_name", r"/order_year=([^/]*)/[^/]*\z", 1).try_cast("int")
     return Table.save(list_files(spark, [folder]).withColumn("order_year", year), listing)
 

@@ -6,8 +6,18 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-# Version 2 pages delta-encode ascending ids and positions, which then take almost no space.
-COMPACT_ENCODING = {"compression": "zstd", "parquet.writer.version": "v2"}
+ENCODING = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.writer.version": "v2",
+}
+
+
+def _encoding(rows: DataFrame) -> dict[str, str]:
+    """Version 2 pages delta-encode ids and positions, which then take almost no space. Trying a
+    dictionary on them first would cost a quarter of the write."""
+    ids = (name for name, data_type in rows.dtypes if data_type == "bigint")
+    return ENCODING | {f"parquet.enable.dictionary#{name}": "false" for name in ids}
 
 
 def write_parquet(
@@ -15,7 +25,6 @@ def write_parquet(
     path: str,
     *,
     metrics: Mapping[str, Column] | None = None,
-    options: Mapping[str, str] | None = None,
     partition_by: Sequence[str] = (),
 ) -> dict[str, Any]:
     """Write ``rows`` to a new folder and return their count, as ``rows``, and the ``metrics``.
@@ -26,6 +35,6 @@ def write_parquet(
     wanted = {"rows": F.count(F.lit(1)), **(metrics or {})}
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in wanted.items()))
-    writer = observed.write.mode("errorifexists").options(**(options or {}))
+    writer = observed.write.mode("errorifexists").options(**_encoding(rows))
     writer.parquet(path, partitionBy=list(partition_by) or None)
     return observation.get

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.dml import assign
-from rowtide.operators.evolution import conform
+from rowtide.operators.evolution import Field, conform
 from rowtide.operators.feed import commit_range
 from rowtide.operators.marks import POSITION, expiry_plan, file_occupancy, live_rows, with_marked_at
 from rowtide.operators.merge import Clause, Merge
@@ -74,9 +74,16 @@ class LineageTable(BaseTable):
         return as_lookup(self.scan(snapshot.parts_of(MARKS)), snapshot.count(MARKS))
 
     def live(self, snapshot: Snapshot, commit: int | None = None) -> DataFrame:
-        if not snapshot.count(MARKS):
-            return commit_range(self.stored(snapshot), until=commit)
-        return live_rows(self.stored(snapshot), self.marks(snapshot), commit)
+        """The live rows. Parts whose files have no marks, such as the settled bulk of a table
+        that changes at its recent end, are a plain scan and never meet the join."""
+        marks = [part for part in snapshot.parts_of(MARKS) if part.rows]
+        marked = [part for part in snapshot.parts_of(ROWS) if any(map(part.shares_files_with, marks))]
+        clean = snapshot.without(marked)
+        rows = commit_range(self.stored(clean), until=commit)
+        if not marked:
+            return rows
+        rest = self.stored(snapshot.without(clean.parts_of(ROWS)))
+        return rows.unionByName(live_rows(rest, self.marks(snapshot), commit))
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The live rows, now or after the commit ``as_of``, always under today's columns."""
@@ -330,6 +337,13 @@ class LineageTable(BaseTable):
 
     # The parts of a commit
 
+    def stage(
+        self, kind: str, rows: DataFrame, fields: tuple[Field, ...] | None = None, **metrics: Column
+    ) -> Part:
+        if kind in (ROWS, MARKS):
+            metrics |= {"lowest_file_id": F.min("file_id"), "highest_file_id": F.max("file_id")}
+        return super().stage(kind, rows, fields, **metrics)
+
     def _fresh(
         self,
         commit: Snapshot,
@@ -353,7 +367,7 @@ class LineageTable(BaseTable):
                 "row_pos": position_in_task(),
             }
         )
-        return self.stage(ROWS, placed, commit.fields, highest_file_id=F.max("file_id"))
+        return self.stage(ROWS, placed, commit.fields)
 
     def _rebuilt(self, snapshot: Snapshot, part: Part) -> Snapshot:
         emptied = snapshot.without(snapshot.parts_of(ROWS, MARKS, RETIRED))

@@ -39,6 +39,11 @@ class Part:
     def rows(self) -> int:
         return self.stats.get("rows", 0)
 
+    def shares_files_with(self, other: Self) -> bool:
+        """False if the ranges of ``file_id`` that were measured on writing are apart."""
+        ends = [part.stats.get(f"{end}_file_id") for part in (self, other) for end in ("lowest", "highest")]
+        return None in ends or (ends[0] <= ends[3] and ends[2] <= ends[1])
+
     @classmethod
     def from_record(cls, record: dict[str, Any]) -> Self:
         fields = record["fields"]
