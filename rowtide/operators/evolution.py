@@ -19,6 +19,10 @@ from rowtide.functions.names import fold_case, needs_quotes, quoted
 RUN_TIME = "current_timestamp()"
 
 
+def write_time(run_time: datetime | None) -> Column:
+    return F.current_timestamp() if run_time is None else F.lit(run_time)
+
+
 @dataclass(frozen=True)
 class Field:
     """A declared column. ``default`` is a SQL expression for rows that leave the column out."""
@@ -120,9 +124,7 @@ def conform(
     def value(field: Field) -> Column:
         if field.name in given:
             return F.col(quoted(field.name))
-        if field.default == RUN_TIME and run_time is not None:
-            return F.lit(run_time)
-        return F.expr(field.default or "NULL")
+        return write_time(run_time) if field.default == RUN_TIME else F.expr(field.default or "NULL")
 
     return rows.select(*keep, *(value(f).cast(f.type).alias(f.name) for f in fields))
 

@@ -158,7 +158,7 @@ def changed_state_pairs(
     until: int | None = None,
 ) -> DataFrame:
     """The ``state_pairs`` that differ. A short feed spares the rest of the base the shuffle."""
-    candidates = narrow_to(base, commit_range(changes, after, until).select("row_id").distinct())
+    candidates = narrow_to(base, commit_range(changes, after, until).select("row_id"))
     return state_pairs(candidates, changes, columns, after, until).where(differs())
 
 

@@ -39,9 +39,10 @@ def walk_to_roots(nodes: DataFrame) -> DataFrame:
         F.when(is_root, "OK").alias("status"),
     )
     is_open = F.col("status").isNull()
-    ended = []
+    ended, node_count = [], 0
     while True:
         walks, seen = materialize_measured(walks, open=F.count_if(is_open))
+        node_count = max(node_count, seen["rows"])
         stalled = bool(ended) and seen["open"] == seen["rows"]
         if stalled or not seen["open"]:
             break
@@ -49,7 +50,7 @@ def walk_to_roots(nodes: DataFrame) -> DataFrame:
             F.col("node").alias("at"), F.struct("at", "depth", "total", "status").alias("next")
         )
         ended.append(walks.where(~is_open))
-        walks = join_lookup(walks.where(is_open), onward, "at", "left").select(
+        walks = join_lookup(walks.where(is_open), onward, "at", "left", count=node_count).select(
             "node",
             "next.at",
             (F.col("depth") + F.col("next.depth")).alias("depth"),
@@ -107,23 +108,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         if not seen["rows"]:
             break
-        leaders = materialize(
+        leaders, led = materialize_measured(
             _local_leaders(edges.coalesce(math.ceil(seen["rows"] / LINKS_PER_TASK)), seed)
             .groupBy("node")
             .agg(F.min_by("near", F.xxhash64(F.lit(seed), "near")).alias("component"))
         )
-        merges.append(leaders)
+        merges.append((leaders, led["rows"]))
         for end in "ab":
-            edges = join_lookup(edges, leaders.toDF(end, "_leader"), end)
+            edges = join_lookup(edges, leaders.toDF(end, "_leader"), end, count=led["rows"])
             edges = edges.drop(end).withColumnRenamed("_leader", end)
         edges, seen = materialize_measured(_links(edges))
 
     # Unwind from the last pass, which is the smallest, so each node is looked up once.
-    labels = merges.pop() if merges else edges.toDF("node", "component")
-    for leaders in reversed(merges):
-        followed = join_lookup(leaders, labels.toDF("component", "_final"), "component", "left")
+    labels, labelled = merges.pop() if merges else (edges.toDF("node", "component"), 0)
+    for leaders, nodes in reversed(merges):
+        later = labels.toDF("component", "_final")
+        followed = join_lookup(leaders, later, "component", "left", count=labelled)
         final = F.coalesce("_final", "component").alias("component")
-        labels = materialize(followed.select("node", final))
+        labels, labelled = materialize(followed.select("node", final)), nodes
     return labels
 
 
@@ -136,10 +138,12 @@ def identity_groups(sightings: DataFrame, member: str, key: str) -> DataFrame:
     """
     seen = materialize(sightings.select(member, key).distinct())
     keyed = seen.where(F.col(key).isNotNull())
-    keys = materialize(
-        keyed.groupBy(key).agg(F.min(member).alias("owner"), F.count(F.lit(1)).alias("members"))
+    is_shared = F.col("members") > 1
+    keys, counted = materialize_measured(
+        keyed.groupBy(key).agg(F.min(member).alias("owner"), F.count(F.lit(1)).alias("members")),
+        shared=F.count_if(is_shared),
     )
-    shared = join_lookup(keyed, keys.where(F.col("members") > 1), key)
+    shared = join_lookup(keyed, keys.where(is_shared), key, count=counted["shared"])
     labels = connected_components(shared.select(member, "owner").toDF("a", "b"))
     labels = labels.toDF(member, "component")
 
@@ -159,7 +163,8 @@ def identity_groups(sightings: DataFrame, member: str, key: str) -> DataFrame:
             F.sum("keys").alias("group_keys"),
         )
     )
-    return members.join(join_lookup(labels, groups, "component"), member, "left").select(
+    grouped = join_lookup(labels, groups, "component", count=counted["shared"])
+    return members.join(grouped, member, "left").select(
         member,
         F.coalesce("group_id", member).alias("group_id"),
         F.coalesce("group_rows", F.lit(1)).alias("group_rows"),

@@ -29,7 +29,7 @@ def feed_issues(base: DataFrame, changes: DataFrame, columns: Sequence[str]) ->
     ORPHAN_DELETE deletes a row that was absent and STALE_IMAGE one that had other values.
     DOUBLE_INSERT inserts a row that was present, and REUSED_ID one that had been deleted.
     """
-    touched = narrow_to(base, changes.select("row_id").distinct())
+    touched = narrow_to(base, changes.select("row_id"))
     steps = row_timeline(touched, changes, columns).withColumns(
         {
             "before": F.lag("new").over(row_window()),

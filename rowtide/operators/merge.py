@@ -43,6 +43,21 @@ def when_not_matched_insert(values: Mapping[str, Column], condition: Column | No
     return Clause("insert", condition, values)
 
 
+def stream_clauses(columns: Sequence[str], stamps: Mapping[str, Column]) -> list[Clause]:
+    """The clauses that take net changes into a keyed copy of their ``columns``.
+
+    A true delete deletes, an update's new image overwrites and sets the ``stamps``, and any new
+    image of an unknown key is inserted.
+    """
+    is_new, is_update = source("change_action") == "INSERT", source("is_update")
+    values = {name: source(name) for name in columns}
+    return [
+        when_matched_delete(~is_new & ~is_update),
+        when_matched_update({**values, **stamps}, is_new & is_update),
+        when_not_matched_insert(values, is_new),
+    ]
+
+
 class MergeConflict(ValueError):
     """Several source rows would act on one key."""
 
@@ -169,7 +184,8 @@ class Merge:
         """The source rows set aside, with the ``reason`` NULL_KEY or CONFLICT."""
         disputed = materialize(self._disputed())
         clause = F.when(F.col("_known"), self._first_clause(True)).otherwise(self._first_clause(False))
-        conflicts = join_lookup(self._incoming, disputed, self._on).where(clause.isNotNull())
+        of_disputed_keys = join_lookup(self._incoming, disputed, self._on, count=self._keys)
+        conflicts = of_disputed_keys.where(clause.isNotNull())
         keyless = self._incoming.where(~has_key(self._on))
         return keyless.select("_source.*", F.lit("NULL_KEY").alias("reason")).union(
             conflicts.select("_source.*", F.lit("CONFLICT"))

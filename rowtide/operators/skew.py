@@ -26,14 +26,27 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame, count: int = 0) -> bool:
-    """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+def _small_on_disk(rows: DataFrame) -> bool:
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= max(limit, ALWAYS_BROADCAST_BYTES)
+
+
+def _counted(rows: DataFrame, count: int | None) -> int:
+    """``count`` if it is known. Otherwise the rows are counted, but only where their files are
+    small enough to invite a broadcast, which makes the count cheap."""
+    if count is None and _small_on_disk(rows) and estimated_bytes(rows) > ALWAYS_BROADCAST_BYTES:
+        return rows.count()
+    return count or 0
 
-    Give their ``count`` where it is known. Runs of consecutive ids, such as those of a bulk delete,
-    compress to almost nothing, and the size of their files would let any number of them through.
+
+def fits_broadcast(rows: DataFrame, count: int | None = None) -> bool:
+    """Whether the files of ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold`` and the
+    rows themselves within ``MAX_BROADCAST_ROWS``.
+
+    File size alone proves little: runs of consecutive ids and lists of repeated names compress to
+    almost nothing. Give the ``count``, or a bound on it, where it is known, to save a job.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return count <= MAX_BROADCAST_ROWS and estimated_bytes(rows) <= max(limit, ALWAYS_BROADCAST_BYTES)
+    return _small_on_disk(rows) and _counted(rows, count) <= MAX_BROADCAST_ROWS
 
 
 def as_lookup(rows: DataFrame, count: int) -> DataFrame:
@@ -41,8 +54,8 @@ def as_lookup(rows: DataFrame, count: int) -> DataFrame:
     return rows.hint("merge") if count > MAX_BROADCAST_ROWS else rows
 
 
-def narrow_to(rows: DataFrame, keys: DataFrame, count: int = 0) -> DataFrame:
-    """Drop the rows that have none of the ``keys``, but only if that takes no shuffle.
+def narrow_to(rows: DataFrame, keys: DataFrame, count: int | None = None) -> DataFrame:
+    """Drop the rows that have none of the ``keys``, which may repeat, but only if that takes no shuffle.
 
     For steps whose result is the same either way: with few keys, most rows then never leave their
     task, and with many the step's own shuffle is all that is paid.
@@ -89,7 +102,7 @@ def join_lookup(
     how: str = "inner",
     *,
     null_safe: bool = False,
-    count: int = 0,
+    count: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be very uneven, to a ``lookup`` with one row per key.
 
@@ -99,6 +112,7 @@ def join_lookup(
     itself when the lookup comes straight from an aggregate on the same key, as most here do.
     """
     key = [on] if isinstance(on, str) else list(on)
+    count = _counted(lookup, count)
     if fits_broadcast(lookup, count):
         return _join(rows, F.broadcast(lookup), key, how, null_safe)
     hot = hot_key_salts(rows, key)

@@ -11,18 +11,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.names import quoted, row_label
-from rowtide.operators import evolution, feed
-from rowtide.operators.pairs import changelog_rows, stream_rows
-from rowtide.operators.policies import MASK, ROLE, ROW_ACCESS, Governance, Policy
+from rowtide.functions.names import quoted
+from rowtide.operators import evolution, merge
+from rowtide.operators.policies import MASK, ROW_ACCESS, Governance, Policy
 from rowtide.plans.orders import TABLE_PROPERTIES
 from rowtide.sources.literals import literal_rows
+from rowtide.sources.storage import Folder
 from rowtide.tables.base import BaseTable
-from rowtide.tables.lineage import MARKS, ROW_LINEAGE, LineageTable
+from rowtide.tables.journal import JOURNAL_FOLDER
+from rowtide.tables.lineage import MARKS, LineageTable
 from rowtide.tables.records import RecordReplica
 from rowtide.tables.replica import Replica
-from rowtide.tables.snapshot import ROWS, Snapshot
+from rowtide.tables.snapshot import OWNER, ROWS, Snapshot
 from rowtide.tables.table import Table
+from rowtide.tables.table_stream import TableStream
 
 log = logging.getLogger(__name__)
 
@@ -43,20 +45,72 @@ def _report(table: BaseTable, after: Snapshot) -> None:
 
 
 def create_table(
-    spark: SparkSession, table: str, schema: str, properties: Sequence[str] = (), or_replace: bool = False
+    spark: SparkSession,
+    table: str,
+    schema: str,
+    defaults: Sequence[str] = (),
+    properties: Sequence[str] = (),
+    or_replace: bool = False,
 ) -> LineageTable:
     """Create a merge-on-read table with row ids, from a schema such as "id bigint, name string".
 
-    ``properties`` are written name=value, such as write.update.mode=copy-on-write or row-lineage=false.
+    ``defaults`` are written column=expression, and ``properties`` name=value, such as key=id,
+    write.update.mode=copy-on-write or row-lineage=false.
     """
     settings = {**TABLE_PROPERTIES, **_assignments(properties)}
-    return LineageTable.create(spark, table, schema, properties=settings, or_replace=or_replace)
+    return LineageTable.create(
+        spark, table, schema, defaults=_assignments(defaults), properties=settings, or_replace=or_replace
+    )
+
+
+def run_query(spark: SparkSession, query: str, tables: Sequence[str] = (), role: str = "") -> DataFrame:
+    """Run a SELECT over tables as a role sees them. A table given as name=location is written {name}."""
+    seen = {name: read_table(spark, location, role) for name, location in _assignments(tables).items()}
+    return spark.sql(query, **seen)
 
 
-def insert_rows(spark: SparkSession, table: str, query: str) -> None:
-    """Insert the result of a SELECT or VALUES, by column position."""
+def insert_rows(
+    spark: SparkSession,
+    table: str,
+    query: str,
+    columns: Sequence[str] = (),
+    tables: Sequence[str] = (),
+    role: str = "",
+) -> None:
+    """Insert the result of a VALUES or of a SELECT as run_query takes it, by column position.
+
+    If it fills only some ``columns``, the others take their default.
+    """
     opened = LineageTable.open(spark, table)
-    _report(opened, opened.append(spark.sql(query).toDF(*opened.snapshot().columns)))
+    rows = run_query(spark, query, tables, role).toDF(*(columns or opened.snapshot().columns))
+    _report(opened, opened.append(rows))
+
+
+def merge_rows(
+    spark: SparkSession,
+    table: str,
+    query: str,
+    on: Sequence[str],
+    delete_when: str = "false",
+    update_when: str = "true",
+    insert_when: str = "true",
+    tables: Sequence[str] = (),
+    role: str = "",
+) -> None:
+    """Merge the result of a query into a table by key; by default, update or insert every row.
+
+    The conditions read the query's columns, and those that the table has too are written.
+    """
+    opened, rows = LineageTable.open(spark, table), run_query(spark, query, tables, role)
+    values = {name: merge.source(name) for name in opened.snapshot().columns if name in rows.columns}
+    conditions = {"_delete": delete_when, "_update": update_when, "_insert": insert_when}
+    clauses = [
+        merge.when_matched_delete(merge.source("_delete")),
+        merge.when_matched_update(values, merge.source("_update")),
+        merge.when_not_matched_insert(values, merge.source("_insert")),
+    ]
+    decided = rows.withColumns({name: F.expr(condition) for name, condition in conditions.items()})
+    _report(opened, opened.merge(decided, on, clauses))
 
 
 def update_rows(spark: SparkSession, table: str, where: str, assign: Sequence[str]) -> None:
@@ -72,6 +126,12 @@ def delete_rows(spark: SparkSession, table: str, where: str) -> None:
     _report(opened, opened.delete(F.expr(where)))
 
 
+def restore_table(spark: SparkSession, table: str, commit: int) -> None:
+    """Undo everything after a commit, with a new commit that streams can follow."""
+    opened = LineageTable.open(spark, table)
+    _report(opened, opened.restore(commit))
+
+
 def add_column(spark: SparkSession, table: str, name: str, data_type: str) -> None:
     """Add a column, which is null in the existing rows."""
     _open(spark, table).alter(evolution.add_column(name, data_type))
@@ -94,9 +154,13 @@ def rewrite_table(spark: SparkSession, table: str) -> None:
 
 
 def expire_versions(spark: SparkSession, table: str, retain_from: int) -> DataFrame:
-    """Give up the commits before ``retain_from``, and list the data files that can now be removed."""
+    """Give up the commits before ``retain_from``, and list the data files that can now be removed.
+
+    Commits that a stream has not consumed yet are kept, unless that stream is stale already.
+    """
     opened = LineageTable.open(spark, table)
-    opened.expire(retain_from)
+    offsets = [stream.offset for stream in TableStream.all_on(opened) if not stream.is_stale()]
+    opened.expire(min([retain_from, *offsets]))
     return opened.droppable_files()
 
 
@@ -116,6 +180,11 @@ def bind_policy(
     _open(spark, table).govern(bind)
 
 
+def unbind_policy(spark: SparkSession, table: str, name: str) -> None:
+    """Take a mask or a row policy off a table."""
+    _open(spark, table).govern(lambda rules: rules.unbind(name))
+
+
 def set_tag(
     spark: SparkSession, table: str, name: str, value: str | None = None, column: str | None = None
 ) -> None:
@@ -123,35 +192,39 @@ def set_tag(
     _open(spark, table).govern(lambda rules: rules.set_tag(name, value, column))
 
 
-def read_table(spark: SparkSession, table: str, role: str = "", as_of: int | None = None) -> DataFrame:
-    """A table's rows as a role sees them, now or after an earlier commit."""
+def read_table(
+    spark: SparkSession, table: str, role: str = "", as_of: int | None = None, at: datetime | None = None
+) -> DataFrame:
+    """A table's rows as a role sees them: now, after the commit ``as_of``, or ``at`` an instant."""
     opened = _open(spark, table)
+    if at is not None:
+        as_of = LineageTable.open(spark, table).commit_at(at)
     rows = opened.read() if as_of is None else LineageTable.open(spark, table).read(as_of)
     return opened.governance().view(rows, role).select(*map(quoted, opened.snapshot().columns))
 
 
-def table_changes(
-    spark: SparkSession, table: str, after: int, role: str = "", every_commit: bool = False
-) -> DataFrame:
-    """The net changes after a commit as a role sees them, or those of every commit by itself.
+def export_table(spark: SparkSession, table: str, output: str, name: str, role: str = "") -> DataFrame:
+    """Write what a role sees of a table as plain Parquet, and publish it in the catalog as ``name``.
 
-    A table without row ids can only report every row that was written, as an insert.
+    Readers of the name keep the last export until the new one is complete.
     """
-    opened = LineageTable.open(spark, table)
-    snapshot = opened.snapshot()
-    if _stream_mode(snapshot) == "DEFAULT":
-        pair_up = feed.changed_pairs if every_commit else feed.net_pairs
-    else:
-        pair_up = feed.insert_pairs
-    pairs = pair_up(opened.changes(after), snapshot.columns)
-    seen = opened.governance().view_images(pairs, ["old", "new"], role).drop(ROLE)
-    changes = changelog_rows(seen) if every_commit else stream_rows(seen)
-    return changes.withColumn("row_label", row_label(F.col("row_id")))
-
-
-def _stream_mode(snapshot: Snapshot) -> str:
-    has_ids = snapshot.kind == LineageTable.__name__ and snapshot.properties.get(ROW_LINEAGE) != "false"
-    return "DEFAULT" if has_ids else "INSERT_ONLY"
+    rows = read_table(spark, table, role)
+    owner = {OWNER: f"export of {_open(spark, table).location}"}
+    export = Table.create(spark, output, rows.schema, properties=owner, or_replace=True)
+    export.overwrite(rows)
+    return export.register(name)
+
+
+def list_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The tables that lie directly in a folder, with their kind, last commit and stream mode."""
+    home = Folder(spark, folder)
+    names = (name for name in sorted(home.names()) if home.has(f"{name}/{JOURNAL_FOLDER}"))
+    snapshots = {name: BaseTable(spark, f"{folder}/{name}").snapshot() for name in names}
+    return literal_rows(
+        spark,
+        ((name, s.kind, s.commit_seq, s.next_row_id, s.stream_mode) for name, s in snapshots.items()),
+        "name string, kind string, commit_seq bigint, next_row_id bigint, stream_mode string",
+    )
 
 
 def describe_table(spark: SparkSession, table: str) -> DataFrame:
@@ -164,7 +237,7 @@ def describe_table(spark: SparkSession, table: str) -> DataFrame:
         "columns": ", ".join(f"{field.name} {field.type}" for field in snapshot.fields),
         "commit": snapshot.commit_seq,
         "next row id": snapshot.next_row_id,
-        "stream mode": _stream_mode(snapshot),
+        "stream mode": snapshot.stream_mode,
         **snapshot.properties,
         **{f"position of {name}": position for name, position in snapshot.progress.items()},
     }

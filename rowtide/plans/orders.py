@@ -9,15 +9,8 @@ from pyspark.sql import functions as F
 from rowtide.functions.values import parse_date, parse_money, scale_money, year_month
 from rowtide.operators.validation import validate
 from rowtide.sources.inputs import ORDER_COLUMNS, ORDER_SCHEMA, ORDERS
-from rowtide.tables.lineage import (
-    DELETE_MODE,
-    MERGE_MODE,
-    MERGE_ON_READ,
-    ROW_LINEAGE,
-    UPDATE_MODE,
-    LineageTable,
-)
-from rowtide.tables.snapshot import Step
+from rowtide.tables.lineage import DELETE_MODE, MERGE_MODE, MERGE_ON_READ, UPDATE_MODE, LineageTable
+from rowtide.tables.snapshot import ROW_LINEAGE, Step
 from rowtide.tables.summary import Measures
 
 ORDER_ROW = ("row_id", *ORDER_COLUMNS)

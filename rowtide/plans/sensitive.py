@@ -1,7 +1,6 @@
 """Finding personal data in the order records, tagging it and masking it."""
 
 import logging
-from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,6 @@ from rowtide.operators import note_model
 from rowtide.operators.classify import detector_hits, mask_cells, named_cells
 from rowtide.operators.records import last_cell
 from rowtide.plans.governance import CATEGORY, PERSONAL
-from rowtide.session import in_parallel
 from rowtide.sources.inputs import BATCHES
 from rowtide.sources.scratch import materialize, scratch_location
 from rowtide.tables.table import Table
@@ -48,8 +46,9 @@ def _notes(spark: SparkSession, batches: str) -> DataFrame:
     )
 
 
-def _flagged(model: PipelineModel, notes: DataFrame) -> DataFrame:
-    scored = note_model.score(model, notes).drop("note")
+def _flagged(model: str, notes: DataFrame) -> DataFrame:
+    """Always scored with the saved model: one just fitted holds its session and cannot go to tasks."""
+    scored = note_model.score(PipelineModel.load(model), notes).drop("note")
     return scored.withColumn("flagged", F.col("score") >= FLAG_FROM)
 
 
@@ -62,17 +61,15 @@ def train_note_model(
     """
     notes = _notes(spark, batches)
     labelled, later = F.col("label").isNotNull(), F.col("commit_seq") > train_until
-    fitted = note_model.train(notes.where(labelled & ~later))
-    scores = _flagged(fitted, notes).withColumn("held_out", labelled & later)
-    scored, _ = in_parallel(spark, partial(materialize, scores), partial(fitted.save, model))
+    note_model.train(notes.where(labelled & ~later)).save(model)
+    scored = materialize(_flagged(model, notes).withColumn("held_out", labelled & later))
     log.info("on held-out labels: %s", note_model.evaluate(scored.where("held_out"), FLAG_FROM))
     return scored.select("record_id", "score", "flagged", "held_out")
 
 
 def score_notes(spark: SparkSession, batches: str, model: str) -> DataFrame:
     """Score later batches with a saved model."""
-    scored = _flagged(PipelineModel.load(model), _notes(spark, batches))
-    return scored.select("record_id", "score", "flagged")
+    return _flagged(model, _notes(spark, batches)).select("record_id", "score", "flagged")
 
 
 def classify_sensitive_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,28 +8,24 @@ from pyspark.sql import functions as F
 
 from rowtide.operators import feed
 from rowtide.operators.diff import reconcile
-from rowtide.operators.evolution import RUN_TIME
-from rowtide.operators.merge import (
-    Clause,
-    merge_hazards,
-    source,
-    when_matched_delete,
-    when_matched_update,
-    when_not_matched_insert,
-)
+from rowtide.operators.evolution import RUN_TIME, write_time
+from rowtide.operators.merge import merge_hazards, stream_clauses
 from rowtide.operators.pairs import stream_rows
 from rowtide.operators.rows import has_key, latest_per_key
 from rowtide.plans.orders import NOMINAL_RUN_TIME
 from rowtide.sources.inputs import CHANGES, ORDER_COLUMNS, ORDERS, TARGET
-from rowtide.sources.scratch import materialize, scratch_location
+from rowtide.sources.scratch import materialize_measured, scratch_location
 from rowtide.tables.change_stream import ChangeStream
-from rowtide.tables.lineage import ROW_LINEAGE, LineageTable
-from rowtide.tables.snapshot import KEY_COLUMNS, QUARANTINE, Step
+from rowtide.tables.lineage import LineageTable
+from rowtide.tables.snapshot import KEY_COLUMNS, QUARANTINE, ROW_LINEAGE, Step
 
 KEY = ("order_id",)
 VALUES = ("product_name", "amount", "region")
 TARGET_ROW = (*KEY, *VALUES, "last_updated")
 
+# Where a target keeps its offset in the feed.
+OFFSETS_FOLDER = "_offsets"
+
 
 def open_target(spark: SparkSession, initial: str, location: str) -> LineageTable:
     """The target at ``location``, first filled with the rows at ``initial``.
@@ -47,18 +43,6 @@ def open_target(spark: SparkSession, initial: str, location: str) -> LineageTabl
     return target
 
 
-def stream_clauses(run_time: datetime | None) -> list[Clause]:
-    """Delete on a true delete, overwrite on an update's new image, and insert what is unknown."""
-    is_new, is_update = source("change_action") == "INSERT", source("is_update")
-    values = {name: source(name) for name in VALUES}
-    stamp = F.current_timestamp() if run_time is None else F.lit(run_time)
-    return [
-        when_matched_delete(~is_new & ~is_update),
-        when_matched_update({**values, "last_updated": stamp}, is_new & is_update),
-        when_not_matched_insert(values, is_new),
-    ]
-
-
 def _net_changes(changes: DataFrame) -> DataFrame:
     net = stream_rows(feed.net_pairs(changes, ORDER_COLUMNS))
     return net.select("row_id", "commit_seq", "change_action", "is_update", *KEY, *VALUES)
@@ -79,12 +63,13 @@ def merge_stream(
     its old row behind; ``merge_hazard_report`` finds such keys beforehand.
     """
     table, raw = open_target(spark, initial, target), CHANGES.read(spark, changes)
+    clauses = stream_clauses(VALUES, {"last_updated": write_time(run_time)})
 
     def merge(after: int, until: int, step: Step) -> None:
         net = _net_changes(feed.commit_range(raw, after, until))
-        table.merge(net, KEY, stream_clauses(run_time), quarantine=True, step=step, run_time=run_time)
+        table.merge(net, KEY, clauses, quarantine=True, step=step, run_time=run_time)
 
-    stream = ChangeStream(spark, f"{target}/_streams", "merge").register()
+    stream = ChangeStream(spark, f"{target}/{OFFSETS_FOLDER}", "merge").register()
     stream.consume(feed.last_commit(raw) if commit is None else commit, merge)
     return table
 
@@ -97,12 +82,12 @@ def replace_by_key(
     Unlike a merge, this follows the source when a key is changed or used again.
     """
     table = open_target(spark, initial, target)
-    net = materialize(_net_changes(CHANGES.read(spark, changes)))
+    net, seen = materialize_measured(_net_changes(CHANGES.read(spark, changes)))
     written = net.where(has_key(KEY) & (F.col("change_action") == "INSERT"))
     newest = latest_per_key(written, KEY, ["commit_seq", "row_id"]).select(*KEY, *VALUES)
     keyless = table.unseen(net.where(~has_key(KEY)), ["commit_seq", "row_id", "change_action"], QUARANTINE)
     set_aside = {QUARANTINE: keyless.withColumn("reason", F.lit("NULL_KEY"))}
-    table.replace_keys(net.select(*KEY), newest, beside=set_aside, run_time=run_time)
+    table.replace_keys(net.select(*KEY), newest, count=seen["rows"], beside=set_aside, run_time=run_time)
     return table
 
 

@@ -4,10 +4,13 @@ from rowtide.plans.orders_sql import RUN_TIME, net_changes
 
 _ROW = "order_id, product_name, amount, region"
 
-CDC_MERGE_TARGET = f"""
+
+def merged_target(changes: str) -> str:
+    """The target after a merge of the net ``changes``."""
+    return f"""
     WITH images AS (
         SELECT *, order_id IN (SELECT order_id FROM orders_target) AS matched
-        FROM {net_changes()} WHERE order_id IS NOT NULL
+        FROM {changes} WHERE order_id IS NOT NULL
     ), acting AS (
         SELECT * FROM images
         WHERE CASE WHEN matched THEN is_update = (change_action = 'INSERT')
@@ -20,6 +23,9 @@ CDC_MERGE_TARGET = f"""
     FROM acting a LEFT JOIN orders_target t ON a.order_id = t.order_id
     WHERE change_action = 'INSERT'"""
 
+
+CDC_MERGE_TARGET = merged_target(net_changes())
+
 APPLY_CHANGES_BY_KEY = f"""
     WITH images AS (SELECT * FROM {net_changes()} WHERE order_id IS NOT NULL)
     SELECT * FROM orders_target ANTI JOIN images USING (order_id)

@@ -6,18 +6,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-ENCODING = {
-    "compression": "zstd",
-    "parquet.compression.codec.zstd.level": "1",
-    "parquet.writer.version": "v2",
-}
-
-
-def _encoding(rows: DataFrame) -> dict[str, str]:
-    """Version 2 pages delta-encode ids and positions, which then take almost no space. Trying a
-    dictionary on them first would cost a quarter of the write."""
-    ids = (name for name, data_type in rows.dtypes if data_type == "bigint")
-    return ENCODING | {f"parquet.enable.dictionary#{name}": "false" for name in ids}
+COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.writer.version": "v2"}
+# The quickest to write, and the size of such files says how large their rows are in memory.
+PLAIN = {"compression": "snappy", "parquet.enable.dictionary": "false"}
 
 
 def write_parquet(
@@ -25,6 +16,7 @@ def write_parquet(
     path: str,
     *,
     metrics: Mapping[str, Column] | None = None,
+    encoding: Mapping[str, str] = COMPACT,
     partition_by: Sequence[str] = (),
 ) -> dict[str, Any]:
     """Write ``rows`` to a new folder and return their count, as ``rows``, and the ``metrics``.
@@ -35,6 +27,8 @@ def write_parquet(
     wanted = {"rows": F.count(F.lit(1)), **(metrics or {})}
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in wanted.items()))
-    writer = observed.write.mode("errorifexists").options(**_encoding(rows))
+    # Ids and positions delta-encode to almost nothing; trying a dictionary first only costs time.
+    ids = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "bigint"}
+    writer = observed.write.mode("errorifexists").options(**encoding, **ids)
     writer.parquet(path, partitionBy=list(partition_by) or None)
     return observation.get

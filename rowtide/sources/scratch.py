@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from rowtide.sources.parquet import write_parquet
+from rowtide.sources.parquet import PLAIN, write_parquet
 from rowtide.sources.storage import Folder
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
@@ -53,7 +53,7 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and also return the row count, as ``rows``, and the ``metrics``."""
     path = scratch_location(rows.sparkSession)
-    measured = write_parquet(rows, path, metrics=metrics)
+    measured = write_parquet(rows, path, metrics=metrics, encoding=PLAIN)
     if (made := _made_in_block.get()) is not None:
         made.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), measured

@@ -5,6 +5,7 @@ from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
+from rowtide.sources.storage import Folder
 from rowtide.tables.journal import CommitConflict, Journal
 from rowtide.tables.snapshot import Step
 
@@ -18,18 +19,27 @@ class ChangeStream:
 
     def __init__(self, spark: SparkSession, location: str, name: str):
         self.name = name
-        self._journal = Journal(spark, f"{location}/{name}")
+        self.location = Folder(spark, f"{location}/{name}").location
+        self._journal = Journal(spark, self.location)
 
     def exists(self) -> bool:
         return self._journal.latest_version() >= 0
 
-    def register(self, start: int = 0, mode: str = "DEFAULT") -> Self:
-        """Start the stream at the commit ``start``, unless it exists already."""
-        self._journal.append(0, {"offset": start, "mode": mode, "consuming": None})
+    def register(self, start: int = 0, mode: str = "DEFAULT", *, or_replace: bool = False) -> Self:
+        """Start the stream at the commit ``start``. One that exists stays, unless it is replaced."""
+        state = {"offset": start, "mode": mode, "consuming": None}
+        if not self._journal.append(0, state) and or_replace:
+            self._save(self._journal.latest_version() + 1, state)
         return self
 
+    def _save(self, version: int, state: dict[str, Any]) -> None:
+        if not self._journal.append(version, state):
+            raise CommitConflict(f"another job is moving the stream {self.name}")
+
     def _state(self) -> tuple[int, dict[str, Any]]:
         version = self._journal.latest_version()
+        if version < 0:
+            raise FileNotFoundError(f"there is no stream {self.name}")
         return version, self._journal.read(version)
 
     @property
@@ -54,7 +64,6 @@ class ChangeStream:
                 moved = {**state, "consuming": until}
             else:
                 end = state["consuming"]
-                deliver(state["offset"], end, Step(f"stream {self.name}", end))
+                deliver(state["offset"], end, Step(f"stream {self.location}", end))
                 moved = {**state, "offset": end, "consuming": None}
-            if not self._journal.append(version + 1, moved):
-                raise CommitConflict(f"another job is consuming the stream {self.name}")
+            self._save(version + 1, moved)

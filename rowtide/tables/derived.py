@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.names import quoted
 from rowtide.operators.skew import join_lookup
-from rowtide.sources.scratch import materialize, short_lived_scratch
-from rowtide.tables.lineage import ROW_LINEAGE, HistoryUnavailable, LineageTable
-from rowtide.tables.snapshot import OWNER, Snapshot, Step
+from rowtide.sources.scratch import materialize_measured, short_lived_scratch
+from rowtide.tables.lineage import HistoryUnavailable, LineageTable
+from rowtide.tables.snapshot import OWNER, ROW_LINEAGE, Snapshot, Step
 
 Query = Callable[[DataFrame], DataFrame]
 
@@ -94,7 +94,7 @@ class DerivedTable:
         self.table = LineageTable.create(source.spark, location, schema, properties=properties)
 
     def _input(self, snapshot: Snapshot) -> DataFrame:
-        ids = [] if snapshot.properties.get(ROW_LINEAGE) == "false" else ["row_id"]
+        ids = ["row_id"] if snapshot.has_row_ids else []
         return self.source.live(snapshot).select(*ids, *map(quoted, snapshot.columns))
 
     def read(self) -> DataFrame:
@@ -113,12 +113,16 @@ class DerivedTable:
             if changed is None:
                 self.table.overwrite(self._query(rows), step=step)
                 return Refresh("FULL" if before.progress else "INITIAL", (), step.position)
-            affected = join_lookup(rows, changed, key, "left_semi", null_safe=True)
-            self.table.replace_keys(changed, self._query(affected), null_safe=True, step=step)
+            keys, count = changed
+            affected = join_lookup(rows, keys, key, "left_semi", null_safe=True, count=count)
+            self.table.replace_keys(keys, self._query(affected), count=count, null_safe=True, step=step)
         return Refresh("INCREMENTAL", tuple(key), step.position)
 
-    def _changed_keys(self, key: list[str], after: int, until: int) -> DataFrame | None:
+    def _changed_keys(self, key: list[str], after: int, until: int) -> tuple[DataFrame, int] | None:
+        """The keys that the commits touched and how many they are, or None if that is not known."""
         try:
-            return materialize(self.source.changes(after, until).select(key).distinct())
+            changes = self.source.changes(after, until)
         except HistoryUnavailable:
             return None
+        keys, seen = materialize_measured(changes.select(*map(quoted, key)).distinct())
+        return keys, seen["rows"]

@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 
 from rowtide.operators.dml import assign
 from rowtide.operators.evolution import Field, conform
-from rowtide.operators.feed import commit_range
+from rowtide.operators.feed import commit_range, net_pairs
 from rowtide.operators.marks import POSITION, expiry_plan, file_occupancy, live_rows, with_marked_at
 from rowtide.operators.merge import Clause, Merge
 from rowtide.operators.numbering import number_rows, position_in_task
+from rowtide.operators.pairs import has_old
 from rowtide.operators.rows import union_all
 from rowtide.operators.skew import as_lookup, estimated_bytes, join_lookup
 from rowtide.session import in_parallel
+from rowtide.sources.scratch import materialize_measured
 from rowtide.tables.base import BaseTable, Beside, Change
-from rowtide.tables.snapshot import QUARANTINE, ROWS, Part, Snapshot, Step
+from rowtide.tables.snapshot import QUARANTINE, ROW_LINEAGE, ROWS, Part, Snapshot, Step
 
 # What is stored beside the rows: marks, the ids of files that no longer count, each statement's
 # superseded rows, and the plan of the last expiry.
@@ -31,7 +33,6 @@ MARK_SCHEMA = "file_id bigint, row_pos bigint, commit_seq bigint"
 # Table properties.
 UPDATE_MODE, DELETE_MODE, MERGE_MODE = "write.update.mode", "write.delete.mode", "write.merge.mode"
 MERGE_ON_READ, COPY_ON_WRITE = "merge-on-read", "copy-on-write"
-ROW_LINEAGE = "row-lineage"
 
 TARGET_FILE_BYTES = 128 << 20
 
@@ -56,6 +57,7 @@ class LineageTable(BaseTable):
     system_columns: ClassVar = dict.fromkeys(
         (*POSITION, "row_id", "commit_seq", "prior_file_id", "prior_row_pos"), "bigint"
     )
+    default_properties: ClassVar = {ROW_LINEAGE: "true"}
 
     # Reading
 
@@ -64,7 +66,7 @@ class LineageTable(BaseTable):
         snapshot = snapshot or self.snapshot()
         rows = self.scan(snapshot.parts_of(ROWS), snapshot.fields)
         if retired := snapshot.parts_of(RETIRED):
-            return join_lookup(rows, self.scan(retired), "file_id", "left_anti")
+            return join_lookup(rows, self.scan(retired), "file_id", "left_anti", count=snapshot.count(RETIRED))
         return rows
 
     def marks(self, snapshot: Snapshot | None = None) -> DataFrame:
@@ -95,12 +97,17 @@ class LineageTable(BaseTable):
         holding = next(past for past in self.history() if past.history_from <= as_of)
         return self.live(replace(holding, fields=latest.fields), as_of)
 
-    def changes(self, after: int, until: int | None = None) -> DataFrame:
-        """The raw change feed of the commits above ``after``, read from their changelogs alone."""
-        latest = self.snapshot()
-        if after < latest.retained_from:
-            raise HistoryUnavailable(f"{self.location} has no changes from before {latest.retained_from}")
-        until = latest.commit_seq if until is None else until
+    def commit_at(self, instant: datetime) -> int:
+        """The commit that readers saw at ``instant``."""
+        for past in self.history():
+            if datetime.fromisoformat(past.written_at) <= instant:
+                return past.commit_seq
+        raise HistoryUnavailable(f"{self.location} did not exist at {instant}")
+
+    def changelog_parts(self, after: int, until: int) -> list[Part]:
+        """What the commits above ``after`` and up to ``until`` superseded and wrote."""
+        if after < (oldest := self.snapshot().retained_from):
+            raise HistoryUnavailable(f"{self.location} has no changes from before {oldest}")
         parts = []
         for past in takewhile(lambda past: past.commit_seq > after, self.history()):
             if past.commit_seq > until:
@@ -108,6 +115,12 @@ class LineageTable(BaseTable):
             if past.changelog is None:
                 raise HistoryUnavailable(f"commit {past.commit_seq} replaced {self.location}")
             parts += past.changelog
+        return parts
+
+    def changes(self, after: int, until: int | None = None) -> DataFrame:
+        """The raw change feed of the commits above ``after``, read from their changelogs alone."""
+        latest = self.snapshot()
+        parts = self.changelog_parts(after, latest.commit_seq if until is None else until)
         return union_all(
             self.scan([part for part in parts if part.kind == kind], latest.fields).select(
                 "row_id", "commit_seq", F.lit(change_type).alias("change_type"), *latest.columns
@@ -213,7 +226,7 @@ class LineageTable(BaseTable):
         keys: DataFrame,
         rows: DataFrame | None = None,
         *,
-        count: int = 0,
+        count: int | None = None,
         null_safe: bool = False,
         step: Step | None = None,
         beside: Beside = None,
@@ -265,6 +278,24 @@ class LineageTable(BaseTable):
 
         return self.commit(change, step)
 
+    def restore(self, commit: int, *, step: Step | None = None) -> Snapshot:
+        """Undo what came after ``commit``. Rows come back under their ids, and only they are written.
+
+        This is a commit like any other, so streams and derived tables follow it.
+        """
+
+        def change(current: Snapshot) -> Snapshot:
+            if not current.has_row_ids:
+                raise ValueError(f"{self.location} has no row ids to undo changes by")
+            since = net_pairs(self.changes(commit, current.commit_seq), current.columns)
+            undone, seen = materialize_measured(since.select("row_id", "old"))
+            ids, live = undone.select("row_id"), self.live(current)
+            old = join_lookup(live, ids, "row_id", "left_semi", count=seen["rows"])
+            earlier = partial(self._fresh, rows=undone.where(has_old()).select("row_id", "old.*"))
+            return self._supersede(current, current.properties.get(UPDATE_MODE), old, added=earlier)
+
+        return self.commit(change, step)
+
     # Maintenance
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES, *, step: Step | None = None) -> Snapshot:
@@ -301,13 +332,13 @@ class LineageTable(BaseTable):
             stored, marks = self.stored(current), self.marks(current)
             plan = self.stage(EXPIRY, expiry_plan(stored, marks, horizon))
             files = self.scan([plan]).where(F.col("file_action") != "KEEP").select("file_id")
-            rows = with_marked_at(join_lookup(stored, files, "file_id", "left_semi"), marks)
+            rows = with_marked_at(join_lookup(stored, files, "file_id", "left_semi", count=plan.rows), marks)
             kept = rows.where(F.coalesce(F.col("marked_at") > horizon, F.lit(True)))
             part, retired = self.stage_all(
                 partial(self._stage_rows, current, _moved(kept)), beside={RETIRED: files}
             )
             followed = self.scan([part]).select(*POSITION, F.col("marked_at").alias("commit_seq"))
-            later = join_lookup(marks, files, "file_id", "left_anti").union(followed)
+            later = join_lookup(marks, files, "file_id", "left_anti", count=plan.rows).union(followed)
             expired = current.adding(part, retired).replacing(
                 plan, self.stage(MARKS, commit_range(later, after=horizon))
             )
@@ -352,7 +383,7 @@ class LineageTable(BaseTable):
         run_time: datetime | None = None,
     ) -> DataFrame:
         """Rows that are new to the table, in its columns and with their ids."""
-        if "row_id" not in rows.columns and commit.properties.get(ROW_LINEAGE) != "false":
+        if "row_id" not in rows.columns and commit.has_row_ids:
             numbered = number_rows(rows, commit.next_row_id, order_by)
             rows = numbered.drop(*(name for name in order_by if name not in commit.columns))
         ids = ["row_id"] if "row_id" in rows.columns else []
@@ -439,13 +470,12 @@ class LineageTable(BaseTable):
     def _copy_around(self, commit: Snapshot, before: Snapshot, removed: Part) -> Snapshot:
         """Retire the files that ``removed`` came from, with their marks, and copy their other rows."""
         gone = self.scan([removed])
-        files = gone.select("file_id").distinct()
-        touched = join_lookup(self.live(before), files, "file_id", "left_semi")
+        retired = self.stage(RETIRED, gone.select("file_id").distinct())
+        by_file = partial(join_lookup, lookup=self.scan([retired]), on="file_id", count=retired.rows)
+        touched = by_file(self.live(before), how="left_semi")
         carried = _moved(live_rows(touched, as_lookup(gone, removed.rows)))
-        other_marks = join_lookup(self.marks(before), files, "file_id", "left_anti")
-        rows, retired, marks = self.stage_all(
-            partial(self._stage_rows, commit, carried), beside={RETIRED: files, MARKS: other_marks}
-        )
+        other_marks = by_file(self.marks(before), how="left_anti")
+        rows, marks = self.stage_all(partial(self._stage_rows, commit, carried), beside={MARKS: other_marks})
         return replace(commit.adding(rows, retired).replacing(marks), history_from=commit.commit_seq)
 
 

@@ -79,7 +79,7 @@ class Replica(BaseTable):
 
     def stage_batch(self, versions: DataFrame, snapshot: Snapshot) -> Part:
         order = [name for name in VERSION if name in versions.columns]
-        return self._stage_versions(PENDING, latest_per_key(versions, _key(snapshot), order), snapshot)
+        return self._stage_versions(PENDING, latest_per_key(versions, snapshot.key, order), snapshot)
 
     def versions(self, snapshot: Snapshot, *kinds: str) -> DataFrame:
         return self.scan(snapshot.parts_of(*kinds), snapshot.fields)
@@ -89,12 +89,12 @@ class Replica(BaseTable):
             versions = versions.withColumn("tiebreak", F.lit(0))
         typed = {name: F.col(name).cast(type_) for name, type_ in self.system_columns.items()}
         rows = conform(versions.withColumns(typed), snapshot.fields, keep=VERSION)
-        keys = key_range(rows, _key(snapshot)[0])
+        keys = key_range(rows, snapshot.key[0])
         return self.stage(kind, rows, snapshot.fields, last_commit=F.max("commit_seq"), **keys)
 
     def _pending_keys(self, snapshot: Snapshot) -> DataFrame:
         """A key occurs at most once per part, and there are few parts, so repeats are left in."""
-        return self.versions(snapshot, PENDING).select(_key(snapshot))
+        return self.versions(snapshot, PENDING).select(snapshot.key)
 
     def _untouched(self, snapshot: Snapshot) -> DataFrame:
         loaded = self.versions(snapshot, ROWS)
@@ -107,7 +107,7 @@ class Replica(BaseTable):
         """The deciding version of each changed key. Only keys with pending versions are compared."""
         if len(snapshot.parts_of(PENDING, SETTLED)) <= 1:
             return self.versions(snapshot, PENDING, SETTLED)
-        key, keys = _key(snapshot), as_lookup(self._pending_keys(snapshot), snapshot.count(PENDING))
+        key, keys = snapshot.key, as_lookup(self._pending_keys(snapshot), snapshot.count(PENDING))
         settled = self.versions(snapshot, SETTLED)
         contested = self.versions(snapshot, PENDING).unionByName(settled.join(keys, key, "left_semi"))
         return latest_per_key(contested, key, VERSION).unionByName(settled.join(keys, key, "left_anti"))
@@ -122,7 +122,3 @@ class Replica(BaseTable):
             partial(self._stage_versions, SETTLED, self._winners(current), current),
         )
         return current.without(current.parts_of(PENDING)).replacing(*parts)
-
-
-def _key(snapshot: Snapshot) -> list[str]:
-    return snapshot.properties[KEY_COLUMNS].split(",")

@@ -9,8 +9,9 @@ from rowtide.operators.evolution import Field
 # Kinds of part: a table's rows, and the input rows that were set aside with a reason.
 ROWS, QUARANTINE = "rows", "quarantine"
 
-# Table properties: the one job that may write the table, and the columns of its declared key.
-OWNER, KEY_COLUMNS = "owner", "key"
+# Table properties: the one job that may write the table, the columns of its declared key, and
+# whether its rows have permanent ids.
+OWNER, KEY_COLUMNS, ROW_LINEAGE = "owning-job", "key", "row-lineage"
 
 
 @dataclass(frozen=True)
@@ -80,6 +81,19 @@ class Snapshot:
     def columns(self) -> list[str]:
         return [column.name for column in self.fields]
 
+    @property
+    def key(self) -> list[str]:
+        return self.properties[KEY_COLUMNS].split(",")
+
+    @property
+    def has_row_ids(self) -> bool:
+        return self.properties.get(ROW_LINEAGE) == "true"
+
+    @property
+    def stream_mode(self) -> str:
+        """DEFAULT if updates and deletes can be captured, which takes row ids; else INSERT_ONLY."""
+        return "DEFAULT" if self.has_row_ids else "INSERT_ONLY"
+
     @property
     def next_row_id(self) -> int:
         """Above every id that the table ever held, so that none is used twice."""

@@ -17,6 +17,9 @@ from rowtide.tables.snapshot import ROWS, Part, Snapshot, Step
 
 SUMMARY = "summary"
 
+# With this many groups for each changed row, the untouched ones are copied instead of regrouped.
+GROUPS_PER_CHANGE = 8
+
 
 @dataclass(frozen=True)
 class Measures:
@@ -96,11 +99,16 @@ class MaintainedSummary:
         measures, table = self._measures, self.table
         batch = table.stage_batch(as_versions(changes, measures.inputs), current)
         after = current.next_commit().adding(batch)
-        signed = self._signed(current, batch)
-        summary = measures.adjust(table.read_beside(SUMMARY, current), signed)
+        groups, signed, carried = table.read_beside(SUMMARY, current), self._signed(current, batch), []
+        if current.count(SUMMARY) > GROUPS_PER_CHANGE * batch.rows:
+            signed, seen = materialize_measured(signed)
+            touched = signed.select(*measures.group_by).distinct()
+            split = partial(join_lookup, groups, touched, touched.columns, null_safe=True, count=seen["rows"])
+            groups, carried = split("left_semi"), [split("left_anti")]
+        summary = measures.adjust(groups, signed)
         if measures.maxima:
             summary = self._recounted(summary, after)
-        return after.replacing(table.stage(SUMMARY, summary.drop("_stale")))
+        return after.replacing(table.stage(SUMMARY, union_all([summary.drop("_stale"), *carried])))
 
     def _signed(self, before: Snapshot, staged: Part) -> DataFrame:
         """The values that the batch really removes and adds; a late older version does neither."""
@@ -127,5 +135,6 @@ class MaintainedSummary:
             return summary
         key = self._measures.group_by
         stale = summary.where("_stale").select(*key)
-        rows = join_lookup(self.table.live(after), stale, key, "left_semi", null_safe=True)
+        live = self.table.live(after)
+        rows = join_lookup(live, stale, key, "left_semi", null_safe=True, count=seen["stale"])
         return union_all([summary.where(~F.col("_stale")), self._measures.compute(rows)])

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from rowtide import cli
-from rowtide.plans import admin
+from rowtide.plans import admin, table_streams
 from rowtide.sources.inputs import ARRIVALS
 from rowtide.tables.lineage import LineageTable
 from tests.support import bag
@@ -71,11 +71,11 @@ def test_reads_are_governed_now_and_in_the_past(spark, table):
 
 
 def test_changes_are_found_before_they_are_masked(spark, table):
-    net = admin.table_changes(spark, table, after=0, role="US")
+    net = table_streams.table_changes(spark, table, after=0, role="US")
     assert bag(net, "id", "total", "change_action", "is_update") == bag(
         [(1, 0, "DELETE", True), (1, 0, "INSERT", True), (2, 0, "INSERT", False), (3, 0, "DELETE", False)]
     )
-    steps = admin.table_changes(spark, table, after=0, role="US", every_commit=True)
+    steps = table_streams.table_changes(spark, table, after=0, role="US", every_commit=True)
     assert bag(steps, "commit_seq", "change_type") == bag(
         [(1, "UPDATE_BEFORE"), (1, "UPDATE_AFTER"), (2, "INSERT"), (3, "DELETE")]
     )
@@ -98,7 +98,7 @@ def test_a_table_without_ids_reports_inserts_only(spark, home):
     run(f"insert_rows --table {home} --query 'VALUES (1), (2)'")
     run(f"update_rows --table {home} --where 'id = 2' --assign id=3")
     assert dict(admin.describe_table(spark, home).collect())["stream mode"] == "INSERT_ONLY"
-    changes = admin.table_changes(spark, home, after=0)
+    changes = table_streams.table_changes(spark, home, after=0)
     assert bag(changes, "id", "change_action", "is_update") == bag([(3, "INSERT", False)])
 
 
@@ -122,3 +122,28 @@ def test_a_sql_query_follows_the_commits_of_its_table(spark, home, tmp_path):
     run(follow)
     totals = LineageTable.open(spark, output).read()
     assert bag(totals, "region", "total", "commit_seq") == bag([("EU", 5, 0), ("US", 1, 1)])
+
+
+def test_one_table_is_summed_merged_and_exported_from_another(spark, table, tmp_path):
+    totals, source = str(tmp_path / "lake" / "totals"), f"--tables orders={table} --role boss"
+    schema = "region string, total bigint, note string"
+    run(f"""create_table --table {totals} --schema '{schema}' --defaults "note='new'" """)
+    query = "SELECT region, sum(total) FROM {orders} GROUP BY region UNION ALL VALUES ('JP', 1), ('EU', 2)"
+    run(f'insert_rows --table {totals} --columns region total --query "{query}" {source}')
+    query = "VALUES ('JP', 0), ('EU', 5), ('BR', 7), ('CA', 0) AS t(region, total)"
+    conditions = "--delete-when 'total = 0' --insert-when 'total > 0'"
+    run(f'merge_rows --table {totals} --query "{query}" --on region {conditions}')
+    expected = bag([("US", 31, "new"), ("EU", 5, "new"), ("BR", 7, "new")])
+    assert bag(admin.export_table(spark, totals, str(tmp_path / "export"), "exported_totals")) == expected
+
+    run(f"restore_table --table {totals} --commit 0")
+    assert bag(spark.table("exported_totals")) == expected
+    assert bag(admin.read_table(spark, totals), "total") == bag([(31,), (1,), (2,)])
+    listed = admin.list_tables(spark, str(tmp_path / "lake"))
+    assert bag(listed) == bag([("totals", "LineageTable", 2, 4, "DEFAULT")])
+
+
+def test_a_query_only_meets_what_its_role_may_see(spark, table):
+    query, tables = "SELECT count(*), sum(total) FROM {orders} WHERE total < 15", [f"orders={table}"]
+    assert bag(admin.run_query(spark, query, tables, "boss")) == bag([(1, 11)])
+    assert bag(admin.run_query(spark, query, tables, "US")) == bag([(2, 0)])

@@ -1,6 +1,7 @@
 """Derived tables and summaries: an incremental refresh must equal a full one."""
 
 from datetime import date
+from decimal import Decimal
 from functools import partial
 
 import pytest
@@ -95,3 +96,22 @@ def test_a_summary_follows_its_feed_in_any_order(spark, awkward_dir, home):
         summary.refresh(piece, Step("feed", position))
     full = CUSTOMER_TOTALS.compute(state_at(orders, changes, ORDER_COLUMNS))
     assert bag(summary.read()) == bag(full, *CUSTOMER_TOTALS.outputs)
+
+
+def test_a_small_batch_carries_the_other_groups_over(spark, home):
+    schema = "row_id bigint, customer_id bigint, amount decimal(10,2), order_date date"
+    orders = literal_rows(spark, [(n, n // 2 or None, Decimal(n), None) for n in range(100)], schema)
+    changes = literal_rows(
+        spark,
+        [
+            (1, None, None, None, 1, "DELETE"),
+            (4, 3, Decimal(9), None, 1, "INSERT"),
+            (5, None, None, None, 2, "DELETE"),
+            (100, 77, None, None, 2, "INSERT"),
+        ],
+        f"{schema}, commit_seq bigint, change_type string",
+    )
+    summary = MaintainedSummary(spark, home, CUSTOMER_TOTALS, orders)
+    summary.refresh(changes, Step("feed"))
+    full = CUSTOMER_TOTALS.compute(state_at(orders, changes, CUSTOMER_TOTALS.inputs))
+    assert bag(summary.read()) == bag(full, *CUSTOMER_TOTALS.outputs)

@@ -125,7 +125,7 @@ def test_a_merge_quarantines_and_a_rerun_changes_nothing(spark, awkward_dir, pat
 def test_a_merge_consumes_only_up_to_the_commit_given(spark, paths, home):
     for commit, offset in [(100, 100), (50, 100)]:
         table = targets.merge_stream(spark, *paths(CHANGES, TARGET), home, commit=commit)
-        assert ChangeStream(spark, f"{home}/_streams", "merge").offset == offset
+        assert ChangeStream(spark, f"{home}/{targets.OFFSETS_FOLDER}", "merge").offset == offset
     assert table.snapshot().commit_seq == 1
     assert table.read_beside(QUARANTINE).agg(F.max("commit_seq")).first()[0] <= 100
 

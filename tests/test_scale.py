@@ -14,6 +14,7 @@ from rowtide.plans import audits, capture, everyday, governance, merge_on_read,
 from rowtide.sources.inputs import ORDERS
 from rowtide.sources.literals import literal_rows
 from rowtide.sources.scratch import materialize, scratch_location, scratch_root
+from rowtide.tables.lineage import LineageTable
 from rowtide.tables.replica import PENDING, Replica
 from tests.support import bag, plan_of
 
@@ -77,6 +78,15 @@ def test_a_bulk_delete_is_not_broadcast_however_small_its_files(spark, home, mon
     assert replica.read().count() == 5
 
 
+def test_a_lookup_of_unknown_length_is_counted_before_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 100_000)
+    lists = materialize(spark.range(50_000).withColumn("names", F.sequence(F.lit(1), F.lit(3))))
+    exploded = lists.select("id", F.explode("names").alias("name"))
+    rows = spark.range(10**5).withColumn("name", F.lit(1))
+    assert "BroadcastHashJoin" in plan_of(skew.join_lookup(rows, lists, "id", "left"))
+    assert "BroadcastHashJoin" not in plan_of(skew.join_lookup(rows, exploded, ["id", "name"], "left"))
+
+
 def test_a_huge_count_is_repeated_by_many_tasks(wide):
     counts = literal_rows(wide, [("hot", 500_001), ("cold", 1), (None, 10_000)], "k string, n bigint")
     repeated = skew.repeat_rows(counts, "n")
@@ -126,6 +136,15 @@ def test_a_small_merge_neither_shuffles_its_target_nor_reads_all_of_it(spark, sa
     assert "GreaterThanOrEqual(row_id,40), LessThanOrEqual(row_id,44)" in plan
 
 
+def test_only_parts_with_marks_meet_the_join(spark, home):
+    table = LineageTable.create(spark, home, "k bigint")
+    old, recent = (table.append(spark.range(n, n + 10).toDF("k")).parts[-1] for n in (0, 10))
+    table.delete(F.col("k") == 15)
+    plain, joined = plan_of(table.read()).split("LeftAnti")
+    assert old.path in plain and old.path not in joined and recent.path in joined
+    assert table.read().count() == 19
+
+
 def test_scratch_tables_go_to_the_session_folder(spark):
     assert scratch_location(spark).startswith(scratch_root(spark))
     assert scratch_root(spark).removeprefix("file:") in materialize(spark.range(1)).inputFiles()[0]

@@ -11,12 +11,13 @@ from rowtide.functions.names import row_label
 from rowtide.operators import feed
 from rowtide.operators.diff import snapshot_pairs, value_changes
 from rowtide.operators.evolution import RUN_TIME, add_column, rename_column
+from rowtide.operators.merge import stream_clauses
 from rowtide.operators.pairs import changelog_rows, stream_rows
 from rowtide.operators.quality import audit_lineage
 from rowtide.plans.governance import CATEGORY, protect
 from rowtide.plans.orders import TABLE_PROPERTIES, enrich
 from rowtide.plans.refresh import SUMMARY_SCHEMA
-from rowtide.plans.targets import KEY, stream_clauses
+from rowtide.plans.targets import KEY, VALUES
 from rowtide.sources.inputs import ORDER_COLUMNS, ORDER_SCHEMA, TARGET
 from rowtide.sources.literals import literal_rows
 from rowtide.tables.lineage import LineageTable
@@ -112,7 +113,8 @@ def test_merging_the_stream_into_a_target(spark, orders, home, seeded, untouched
     if seeded:
         first = orders.read(as_of=0).select("order_id", "product_name", "amount", "region")
         target.append(first, run_time=datetime(2025, 1, 1, tzinfo=UTC))
-    target.merge(net_changes(orders, after=0), KEY, stream_clauses(NOW), run_time=NOW)
+    clauses = stream_clauses(VALUES, {"last_updated": F.lit(NOW)})
+    target.merge(net_changes(orders, after=0), KEY, clauses, run_time=NOW)
     stamped = target.read().select("order_id", F.col("last_updated") == NOW)
     assert bag(stamped) == bag([(2, True), (5, True), (6, True), *((n, False) for n in untouched)])
 
