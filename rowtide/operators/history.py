@@ -47,6 +47,17 @@ def feed_issues(base: DataFrame, changes: DataFrame, columns: Sequence[str]) ->
     return found.where(F.col("issue").isNotNull())
 
 
+def repaired_pairs(base: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The feed without its ``feed_issues``: one pair per row and commit that really changed the row.
+
+    Old images come from the row's history instead of the feed's DELETE, so a consumer that takes
+    back whatever it is told to delete ends with the right totals.
+    """
+    steps = row_timeline(narrow_to(base, changes.select("row_id")), changes, columns)
+    true_steps = steps.withColumn("old", F.lag("new").over(row_window()))
+    return true_steps.where((F.col("commit_seq") > 0) & differs())
+
+
 def activity_per_commit(
     base: DataFrame, changes: DataFrame, commits: DataFrame, columns: Sequence[str]
 ) -> DataFrame:

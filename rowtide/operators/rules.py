@@ -90,6 +90,18 @@ def unmasked_columns(
     )
 
 
+def lost_masks(log: DataFrame, objects: DataFrame) -> DataFrame:
+    """The columns without a mask whose namesake in the object's source has one."""
+    masks = last_statements(log.where(F.col("rule_kind") == MASK).drop("tag_value")).where("is_set")
+    masked = masks.select(*COLUMN).distinct()
+    derived = objects.where(F.col("source_id").isNotNull()).select(
+        "object_id", F.explode(F.array_distinct("column_names")).alias("column_name"), "source_id"
+    )
+    upstream = masked.withColumnRenamed("object_id", "source_id")
+    inherited = join_lookup(derived, upstream, upstream.columns, "left_semi")
+    return inherited.join(masked, list(COLUMN), "left_anti")
+
+
 def inherited_tag(log: DataFrame, objects: DataFrame, tag: str) -> DataFrame:
     """For every object, the value of ``tag`` on the nearest object that it derives from.
 

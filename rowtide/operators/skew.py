@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.names import quoted
+from rowtide.operators.inspection import broadcast_threshold, estimated_bytes
 from rowtide.operators.rows import all_of
 from rowtide.sources.literals import literal_rows
 
@@ -21,14 +22,8 @@ MAX_SALTED_KEYS = 10_000
 COPIES_PER_CHUNK = 10_000
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which comes from the sizes of the files behind ``rows``."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _small_on_disk(rows: DataFrame) -> bool:
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= max(limit, ALWAYS_BROADCAST_BYTES)
+    return estimated_bytes(rows) <= max(broadcast_threshold(rows.sparkSession), ALWAYS_BROADCAST_BYTES)
 
 
 def _counted(rows: DataFrame, count: int | None) -> int:

@@ -15,7 +15,7 @@ from rowtide.functions.values import (
 from rowtide.operators import feed, history
 from rowtide.operators.graph import identity_groups
 from rowtide.operators.numbering import over_commits
-from rowtide.operators.pairs import changed_cells, stream_rows
+from rowtide.operators.pairs import changed_cells, changelog_rows, stream_rows
 from rowtide.operators.skew import join_lookup
 from rowtide.sources.inputs import CHANGES, COMMITS, OBJECTS, ORDER_COLUMNS, ORDERS
 from rowtide.sources.scratch import scratch_location
@@ -36,6 +36,18 @@ def write_history(spark: SparkSession, orders: str, changes: str, output: str) -
     return Table.save(history.version_intervals(base, raw, ORDER_COLUMNS), output)
 
 
+def write_repaired_feed(spark: SparkSession, orders: str, changes: str, output: str) -> Table:
+    """Write a changelog without repeats, carry-overs or contradictions, for consumers that trust it."""
+    base, raw = ORDERS.read(spark, orders), CHANGES.read(spark, changes)
+    return Table.save(changelog_rows(history.repaired_pairs(base, raw, ORDER_COLUMNS)), output)
+
+
+def repaired_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changelog that leads exactly from the loaded orders to their state at every commit."""
+    orders, changes = ORDERS.path(data_dir), CHANGES.path(data_dir)
+    return write_repaired_feed(spark, orders, changes, scratch_location(spark)).read()
+
+
 def row_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every order row."""
     orders, changes = ORDERS.path(data_dir), CHANGES.path(data_dir)

@@ -22,6 +22,18 @@ ROW_HISTORY_INTERVALS = f"""
             WHERE e.row_id = t.row_id AND e.commit_seq > t.commit_seq) AS valid_to, {SIX}
     FROM turns t WHERE present"""
 
+# Every version is written when it begins and taken back when it ends.
+REPAIRED_CHANGE_FEED = f"""
+    WITH versions AS ({ROW_HISTORY_INTERVALS})
+    SELECT v.row_id, v.valid_from AS commit_seq,
+           CASE WHEN p.row_id IS NULL THEN 'INSERT' ELSE 'UPDATE_AFTER' END AS change_type, {of('v')}
+    FROM versions v LEFT JOIN versions p ON p.row_id = v.row_id AND p.valid_to = v.valid_from
+    WHERE v.valid_from > 0
+    UNION ALL
+    SELECT v.row_id, v.valid_to, CASE WHEN n.row_id IS NULL THEN 'DELETE' ELSE 'UPDATE_BEFORE' END, {of('v')}
+    FROM versions v LEFT JOIN versions n ON n.row_id = v.row_id AND n.valid_from = v.valid_to
+    WHERE v.valid_to IS NOT NULL"""
+
 COLUMN_CHANGE_AUDIT = " UNION ALL ".join(
     f"""SELECT d.row_id, d.commit_seq, '{column}' AS column_name,
                CAST(d.{column} AS VARCHAR) AS old_value, CAST(i.{column} AS VARCHAR) AS new_value,

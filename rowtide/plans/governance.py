@@ -184,6 +184,11 @@ def unprotected_tagged_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.unmasked_columns(*_catalog(spark, data_dir), CATEGORY, (FINANCIAL, PERSONAL))
 
 
+def masks_lost_downstream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that a derived object shows in the clear although its source masks them."""
+    return rules.lost_masks(*_catalog(spark, data_dir))
+
+
 def tag_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each object's category: its own, or that of the nearest object that it derives from."""
     return rules.inherited_tag(*_catalog(spark, data_dir), CATEGORY)

@@ -86,6 +86,13 @@ UNPROTECTED_TAGGED_COLUMNS = f"""
     WHERE rule_kind = 'TAG' AND rule_name = 'SEMANTIC_CATEGORY'
       AND tag_value IN ('FINANCIAL', 'PERSONAL') AND list_contains(column_names, column_name)"""
 
+MASKS_LOST_DOWNSTREAM = f"""
+    WITH masks AS (FROM {_DECIDING} WHERE is_set AND rule_kind = 'MASK')
+    SELECT DISTINCT o.object_id, m.column_name, o.source_id
+    FROM catalog_objects o JOIN masks m ON m.object_id = o.source_id
+    WHERE list_contains(o.column_names, m.column_name) AND NOT EXISTS (
+        SELECT 1 FROM masks own WHERE own.object_id = o.object_id AND own.column_name = m.column_name)"""
+
 TAG_PROPAGATION = f"""
     WITH RECURSIVE own AS (
         SELECT object_id, tag_value FROM {_DECIDING} SEMI JOIN catalog_objects USING (object_id)

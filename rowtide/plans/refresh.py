@@ -83,6 +83,7 @@ def refresh_enriched(
         when_matched_update(values, only_if=changed),
         when_not_matched_insert(values, source("present")),
     ]
+    table.tidy()
     table.merge(versions, ["row_id"], clauses, step=step)
     return table
 
@@ -204,6 +205,7 @@ def refresh_chain(
         fresh = feed.commit_range(raw, reached, commit)
         written = feed.last_versions(fresh, ORDER_COLUMNS).where("present").select(*ORDER_ROW)
         upstream.replace_keys(fresh.select("row_id"), written, step=Step(FEED, commit))
+        upstream.tidy()
 
     chain = {}
     for name, query in REPORTING_CHAIN.items():

@@ -12,6 +12,7 @@ from rowtide.operators.evolution import RUN_TIME, write_time
 from rowtide.operators.merge import merge_hazards, stream_clauses
 from rowtide.operators.pairs import stream_rows
 from rowtide.operators.rows import has_key, latest_per_key
+from rowtide.operators.skew import join_lookup
 from rowtide.plans.orders import NOMINAL_RUN_TIME
 from rowtide.sources.inputs import CHANGES, ORDER_COLUMNS, ORDERS, TARGET
 from rowtide.sources.scratch import materialize_measured, scratch_location
@@ -71,6 +72,7 @@ def merge_stream(
 
     stream = ChangeStream(spark, f"{target}/{OFFSETS_FOLDER}", "merge").register()
     stream.consume(feed.last_commit(raw) if commit is None else commit, merge)
+    table.tidy()
     return table
 
 
@@ -103,6 +105,21 @@ def backfill(
     return table
 
 
+def resync(
+    spark: SparkSession, orders: str, initial: str, target: str, run_time: datetime | None = None
+) -> LineageTable:
+    """Rewrite the keys that ``target_reconciliation`` would list, and leave all others as they are.
+
+    This is the cure for a target that has drifted, or whose stream has gone stale.
+    """
+    table, source_rows = open_target(spark, initial, target), ORDERS.read(spark, orders)
+    unequal = reconcile(source_rows, table.read(), "order_id", VALUES, "amount")
+    keys, seen = materialize_measured(unequal.select(*KEY))
+    right = join_lookup(source_rows.select(*KEY, *VALUES), keys, KEY, "left_semi", count=seen["rows"])
+    table.replace_keys(keys, right, count=seen["rows"], run_time=run_time)
+    return table
+
+
 def _run(job: Callable[..., LineageTable], spark: SparkSession, source_path: str, data_dir: str) -> DataFrame:
     table = job(spark, source_path, TARGET.path(data_dir), scratch_location(spark), NOMINAL_RUN_TIME)
     return table.read().select(*TARGET_ROW)
@@ -123,6 +140,11 @@ def target_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(backfill, spark, ORDERS.path(data_dir), data_dir)
 
 
+def target_resync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The target once it agrees with the orders on every key."""
+    return _run(resync, spark, ORDERS.path(data_dir), data_dir)
+
+
 def target_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that are missing from the target, left over in it, or different."""
     source_rows, target_rows = ORDERS.load(spark, data_dir), TARGET.load(spark, data_dir)

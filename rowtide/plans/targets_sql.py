@@ -74,3 +74,9 @@ MERGE_HAZARD_REPORT = f"""
            (SELECT count(*) FROM gone g WHERE g.order_id = h.order_id) AS old_images,
            (SELECT count(*) FROM written w WHERE w.order_id = h.order_id) AS new_images
     FROM hazards h WHERE order_id IS NOT NULL"""
+
+TARGET_RESYNC = f"""
+    WITH unequal AS ({TARGET_RECONCILIATION})
+    SELECT * FROM orders_target ANTI JOIN unequal USING (order_id)
+    UNION ALL
+    SELECT {_ROW}, {RUN_TIME} FROM customer_orders SEMI JOIN unequal USING (order_id)"""

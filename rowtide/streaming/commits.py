@@ -12,11 +12,13 @@ from rowtide.tables.lineage import LineageTable
 
 
 def keep_fresh(chain: Sequence[DerivedTable], checkpoint: str, continuous: bool = False) -> None:
-    """Refresh the ``chain`` in order whenever the source of its first table has committed.
+    """Refresh the ``chain`` in order, now and whenever the source of its first table commits.
 
     The stream reads only the source's commit records; the refreshes read the changelogs. A
     continuous job looks every half of the tightest target lag, leaving the other half to refresh.
     """
+    for table in chain:
+        table.refresh()
     source = chain[0].source
     records = source.spark.readStream.text(f"{source.location}/{RECORD_FILES}")
     every = min(table.target_lag for table in chain) / 2 if continuous else None
@@ -37,6 +39,6 @@ def follow_query(
     def run(rows: DataFrame) -> DataFrame:
         return spark.sql(query, source=rows)
 
-    derived = DerivedTable(LineageTable.open(spark, table), output, run, target_lag)
+    derived = DerivedTable(LineageTable.open(spark, table), output, run, target_lag, definition=query)
     keep_fresh([derived], checkpoint, continuous)
     return derived

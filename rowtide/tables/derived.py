@@ -3,11 +3,13 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.names import quoted
+from rowtide.operators.inspection import depends_only_on, same_when_optimized
 from rowtide.operators.skew import join_lookup
 from rowtide.sources.scratch import materialize_measured, short_lived_scratch
 from rowtide.tables.lineage import HistoryUnavailable, LineageTable
@@ -15,7 +17,7 @@ from rowtide.tables.snapshot import OWNER, ROW_LINEAGE, Snapshot, Step
 
 Query = Callable[[DataFrame], DataFrame]
 
-TARGET_LAG = "target-lag-seconds"
+TARGET_LAG, DEFINITION = "target-lag-seconds", "definition"
 DEFAULT_LAG = timedelta(minutes=20)
 
 
@@ -23,42 +25,35 @@ def lag_property(target_lag: timedelta) -> dict[str, str]:
     return {TARGET_LAG: str(int(target_lag.total_seconds()))}
 
 
+def _stand_in(source: DataFrame) -> DataFrame:
+    """A scan of no files with the columns of ``source``, to plan a query on without running it."""
+    return source.sparkSession.read.schema(source.schema).parquet()
+
+
+def changes_by_itself(query: Query, source: DataFrame) -> bool:
+    """Whether the result can change while ``source`` does not, as when it reads the clock."""
+    stand_in = _stand_in(source)
+    return not depends_only_on(query(stand_in), stand_in)
+
+
 def refresh_key(query: Query, source: DataFrame) -> list[str]:
     """The columns by which ``query`` treats the rows of ``source`` separately; maybe none.
 
     A column qualifies if filtering the result on it is the same as filtering the source. Spark's
     optimizer already proves that whenever it pushes a filter down, through projections, groupings
-    and windows alike, so it is simply asked whether both ways come to the same plan. A query that
-    reads anything but its source, or the clock, can change by itself and has no such column.
+    and windows alike, so it is simply asked whether both ways come to the same plan.
     """
-    stand_in = source.sparkSession.read.schema(source.schema).parquet()
-    result = query(stand_in)
-    if not _depends_only_on(result, stand_in):
+    if changes_by_itself(query, source):
         return []
+    stand_in = _stand_in(source)
+    result = query(stand_in)
 
     def commutes(column: str) -> bool:
         probe = F.xxhash64(quoted(column)) == 0
-        after, before = result.where(probe), query(stand_in.where(probe))
-        return _execution(after).optimizedPlan().sameResult(_execution(before).optimizedPlan())
-
-    key = [name for name, type_ in result.dtypes if (name, type_) in source.dtypes and commutes(name)]
-    return ["row_id"] if "row_id" in key else key
+        return same_when_optimized(result.where(probe), query(stand_in.where(probe)))
 
-
-def _execution(rows: DataFrame):
-    return rows._jdf.queryExecution()
-
-
-def _depends_only_on(result: DataFrame, source: DataFrame) -> bool:
-    plan, source_plan = _execution(result).analyzed(), _execution(source).analyzed()
-    leaves = plan.collectLeaves()
-    clock = getattr(source.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
-    return (
-        plan.deterministic()
-        and plan.subqueriesAll().isEmpty()
-        and not plan.containsPattern(clock.CURRENT_LIKE())
-        and all(leaves.apply(n).sameResult(source_plan) for n in range(leaves.size()))
-    )
+    shared = [name for name, type_ in result.dtypes if (name, type_) in source.dtypes]
+    return ["row_id"] if "row_id" in shared and commutes("row_id") else list(filter(commutes, shared))
 
 
 @dataclass(frozen=True)
@@ -77,21 +72,33 @@ class DerivedTable:
     just those. Where the query has no key, or the source was replaced or altered, it refreshes in
     full. The query sees the source's declared columns, and its ``row_id`` if it has ids. It
     sees true values: the source's policies do not pass to the result, which needs its own.
+
+    ``definition`` stands for the query's logic: its SQL, or a version that is raised with it. If
+    that or the result's columns are not the stored table's, the table is replaced and built anew.
     """
 
     def __init__(
-        self, source: LineageTable, location: str, query: Query, target_lag: timedelta = DEFAULT_LAG
+        self,
+        source: LineageTable,
+        location: str,
+        query: Query,
+        target_lag: timedelta = DEFAULT_LAG,
+        definition: str = "",
     ):
         self.source, self.target_lag, self._query = source, target_lag, query
         result = query(self._input(source.snapshot()))
         self._columns = result.columns
         properties = {
             OWNER: f"derived from {source.location}",
+            DEFINITION: f"{definition} -> {result.schema.simpleString()}",
             ROW_LINEAGE: str("row_id" in result.columns).lower(),
             **lag_property(target_lag),
         }
         schema = result.drop("row_id").schema
-        self.table = LineageTable.create(source.spark, location, schema, properties=properties)
+        create = partial(LineageTable.create, source.spark, location, schema, properties=properties)
+        self.table = create()
+        if self.table.snapshot().properties.get(DEFINITION) != properties[DEFINITION]:
+            create(or_replace=True)
 
     def _input(self, snapshot: Snapshot) -> DataFrame:
         ids = ["row_id"] if snapshot.has_row_ids else []
@@ -104,9 +111,12 @@ class DerivedTable:
         source, before = self.source.snapshot(), self.table.snapshot()
         # Every schema change moves next_field_id on, so no position outlives its schema.
         step = Step(f"source under schema {source.next_field_id}", source.commit_seq)
-        if before.done(step):
-            return Refresh("NO_CHANGES", (), step.position)
         rows, reached = self._input(source), before.progress.get(step.name)
+        if before.done(step):
+            if not changes_by_itself(self._query, rows):
+                return Refresh("NO_CHANGES", (), step.position)
+            self.table.overwrite(self._query(rows))
+            return Refresh("FULL", (), step.position)
         key = [] if reached is None else refresh_key(self._query, rows)
         with short_lived_scratch(self.table.spark):
             changed = self._changed_keys(key, reached, step.position) if key else None
@@ -116,6 +126,7 @@ class DerivedTable:
             keys, count = changed
             affected = join_lookup(rows, keys, key, "left_semi", null_safe=True, count=count)
             self.table.replace_keys(keys, self._query(affected), count=count, null_safe=True, step=step)
+        self.table.tidy()
         return Refresh("INCREMENTAL", tuple(key), step.position)
 
     def _changed_keys(self, key: list[str], after: int, until: int) -> tuple[DataFrame, int] | None:

@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 from rowtide.operators.dml import assign
 from rowtide.operators.evolution import Field, conform
 from rowtide.operators.feed import commit_range, net_pairs
+from rowtide.operators.inspection import estimated_bytes
 from rowtide.operators.marks import POSITION, expiry_plan, file_occupancy, live_rows, with_marked_at
 from rowtide.operators.merge import Clause, Merge
 from rowtide.operators.numbering import number_rows, position_in_task
 from rowtide.operators.pairs import has_old
 from rowtide.operators.rows import union_all
-from rowtide.operators.skew import as_lookup, estimated_bytes, join_lookup
+from rowtide.operators.skew import as_lookup, join_lookup
 from rowtide.session import in_parallel
 from rowtide.sources.scratch import materialize_measured
-from rowtide.tables.base import BaseTable, Beside, Change
+from rowtide.tables.base import PARTS_BEFORE_PACKING, BaseTable, Beside, Change
 from rowtide.tables.snapshot import QUARANTINE, ROW_LINEAGE, ROWS, Part, Snapshot, Step
 
 # What is stored beside the rows: marks, the ids of files that no longer count, each statement's
@@ -35,6 +36,7 @@ UPDATE_MODE, DELETE_MODE, MERGE_MODE = "write.update.mode", "write.delete.mode",
 MERGE_ON_READ, COPY_ON_WRITE = "merge-on-read", "copy-on-write"
 
 TARGET_FILE_BYTES = 128 << 20
+DEAD_SHARE_TO_COMPACT = 0.25
 
 Rewrite = Callable[[DataFrame], DataFrame]
 
@@ -298,6 +300,18 @@ class LineageTable(BaseTable):
 
     # Maintenance
 
+    def tidy(self) -> None:
+        """Keep reads fast on a table that a job changes again and again; mostly it does nothing.
+
+        Once the table has many parts, it is compacted if a fair share of its versions are dead, and
+        otherwise only its small parts are merged. Either way the work is paid for by the changes.
+        """
+        now = self.snapshot()
+        crowded = len(now.parts_of(ROWS, MARKS)) >= PARTS_BEFORE_PACKING
+        if crowded and now.count(MARKS) >= DEAD_SHARE_TO_COMPACT * now.count(ROWS):
+            self.compact()
+        self.pack(*{part.kind for part in now.parts})
+
     def compact(self, target_bytes: int = TARGET_FILE_BYTES, *, step: Step | None = None) -> Snapshot:
         """Rewrite the live rows into fewer files, ordered by id, with no marks.
 

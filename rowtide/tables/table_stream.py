@@ -95,4 +95,6 @@ class TableStream(ChangeStream):
             clauses = stream_clauses(copied, stamps)
             target.merge(net, into.key, clauses, quarantine=True, step=step, run_time=run_time)
 
-        return self.consume(source.commit_seq, merge)
+        offset = self.consume(source.commit_seq, merge)
+        target.tidy()
+        return offset

@@ -115,3 +115,31 @@ def test_a_small_batch_carries_the_other_groups_over(spark, home):
     summary.refresh(changes, Step("feed"))
     full = CUSTOMER_TOTALS.compute(state_at(orders, changes, CUSTOMER_TOTALS.inputs))
     assert bag(summary.read()) == bag(full, *CUSTOMER_TOTALS.outputs)
+
+
+def test_a_changed_definition_replaces_the_table(spark, home, tmp_path):
+    source = LineageTable.create(spark, str(tmp_path / "source"), "price bigint")
+    source.append(spark.range(1, 3).toDF("price"))
+
+    def refreshed(expression: str, definition: str) -> tuple[str, list]:
+        def query(rows):
+            return rows.selectExpr("row_id", expression)
+
+        derived = DerivedTable(source, home, query, definition=definition)
+        return derived.refresh().mode, sorted(row[1] for row in derived.read().collect())
+
+    assert refreshed("price * 2 AS price", "doubled") == ("INITIAL", [2, 4])
+    assert refreshed("price * 2 AS price", "doubled") == ("NO_CHANGES", [2, 4])
+    assert refreshed("price * 3 AS price", "tripled") == ("INITIAL", [3, 6])
+    assert refreshed("string(price) AS label", "tripled") == ("INITIAL", ["1", "2"])
+
+
+def test_a_query_that_reads_another_table_is_refreshed_without_a_commit(spark, home, tmp_path):
+    source, banned = (LineageTable.create(spark, str(tmp_path / name), "id bigint") for name in "ab")
+    source.append(spark.range(3))
+    banned.append(spark.range(1))
+    derived = DerivedTable(source, home, lambda rows: rows.join(banned.read(), "id", "left_anti"))
+    derived.refresh()
+    banned.append(spark.range(1, 2))
+    assert derived.refresh().mode == "FULL"
+    assert bag(derived.read(), "id") == bag([(2,)])

@@ -22,6 +22,7 @@ from rowtide.operators.merge import (
 from rowtide.operators.rows import union_all
 from rowtide.session import in_parallel
 from rowtide.sources.literals import literal_rows
+from rowtide.tables import base, lineage
 from rowtide.tables.lineage import (
     COPY_ON_WRITE,
     DELETE_MODE,
@@ -263,3 +264,18 @@ class TestMerge:
         assert bag(merge.rejected()) == bag(
             [(1, -1, "CONFLICT"), (1, 5, "CONFLICT"), *[(2, 1, "CONFLICT")] * 2, (None, 9, "NULL_KEY")]
         )
+
+
+@pytest.mark.parametrize(("changed", "marks_left"), [(1, 4), (10, 0)])
+def test_tidying_bounds_the_parts_and_keeps_rows_and_changes(spark, home, monkeypatch, changed, marks_left):
+    for module in (base, lineage):
+        monkeypatch.setattr(module, "PARTS_BEFORE_PACKING", 4)
+    table = create(spark, home)
+    table.append(numbers(spark, 40, files=2))
+    for _ in range(4):
+        table.update(F.col("k") < changed, {"v": F.col("v") + 1})
+        table.tidy()
+    assert len(table.snapshot().parts) <= 6
+    assert table.snapshot().count(MARKS) == marks_left
+    assert bag(table.read(), *ROW) == bag((n, n, n + 4 * (n < changed)) for n in range(40))
+    assert table.changes(after=0).count() == 8 * changed

@@ -7,6 +7,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from rowtide.operators import skew
+from rowtide.operators.inspection import broadcast_threshold, estimated_bytes
 from rowtide.operators.marks import marked_runs
 from rowtide.operators.merge import Merge, when_matched_delete
 from rowtide.operators.numbering import number_rows, running_offset
@@ -73,7 +74,9 @@ def test_a_bulk_delete_is_not_broadcast_however_small_its_files(spark, home, mon
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 100_000)
     replica = Replica.seeded(spark, home, spark.range(200_005), ["id"], "test")
     replica.apply(spark.range(200_000).withColumns({"commit_seq": F.lit(1), "present": F.lit(False)}))
-    assert skew.fits_broadcast(replica.versions(replica.snapshot(), PENDING))
+    deleted = replica.versions(replica.snapshot(), PENDING)
+    assert estimated_bytes(deleted) < broadcast_threshold(spark)
+    assert not skew.fits_broadcast(deleted)
     assert "BroadcastHashJoin" not in plan_of(replica.read())
     assert replica.read().count() == 5
 
