@@ -133,13 +133,6 @@ def daily_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_rows(net_pairs(table.changes(after=0), ORDER_COLUMNS)).select(*CHANGE_ROW)
 
 
-def restored_orders(spark: SparkSession, data_dir: str, commit: int = 1) -> DataFrame:
-    """The orders once the day's statements after ``commit`` are undone, each under its old id."""
-    table = run_daily_changes(spark, ORDERS.path(data_dir), ARRIVALS.path(data_dir), scratch_location(spark))
-    restored = F.col("commit_seq") == table.restore(commit).commit_seq
-    return table.read().select(*ORDER_ROW, restored.alias("restored"))
-
-
 def update_where_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The before and after image of every order that the discount really changed."""
     table = discount_old_orders(spark, ORDERS.path(data_dir), scratch_location(spark))

@@ -2,7 +2,7 @@
 
 from rowtide.plans.orders_sql import NEXT_ROW_ID, SIX, VALID_ARRIVALS, compare, of, same
 
-_INSERTED = f"""(
+WITH_DELIVERIES = f"""(
     SELECT row_id, {SIX}, 0 AS written FROM customer_orders
     UNION ALL
     SELECT {NEXT_ROW_ID} + (row_number() OVER (ORDER BY arrival_id) - 1), {SIX}, 1
@@ -16,16 +16,12 @@ ORDERS_CHANGE_COMMITS = f"""
                CAST(CASE WHEN region = 'EU' THEN 299.99 ELSE amount END AS DECIMAL(10,2)) AS amount,
                region, CAST(NULL AS VARCHAR) AS loyalty_tier,
                CAST(CASE WHEN region = 'EU' THEN 2 ELSE written END AS BIGINT) AS last_commit
-        FROM {_INSERTED}
+        FROM {WITH_DELIVERIES}
     )
     SELECT * FROM updated WHERE amount IS NULL OR amount >= 0"""
 
 DAILY_NET_CHANGES = "SELECT * FROM " + compare("customer_orders", f"({ORDERS_CHANGE_COMMITS})")
 
-RESTORED_ORDERS = f"""
-    SELECT a.row_id, {of('a')}, b.row_id IS NULL OR NOT {same('a', 'b')} AS restored
-    FROM {_INSERTED} a LEFT JOIN ({ORDERS_CHANGE_COMMITS}) b ON a.row_id = b.row_id"""
-
 UPDATE_WHERE_CHANGELOG = f"""
     WITH discounted AS (
         SELECT row_id, order_id, customer_id, order_date, product_name,

@@ -3,10 +3,11 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowtide.functions.names import quoted
 from rowtide.operators.inspection import depends_only_on, same_when_optimized
@@ -17,7 +18,9 @@ from rowtide.tables.snapshot import OWNER, ROW_LINEAGE, Snapshot, Step
 
 Query = Callable[[DataFrame], DataFrame]
 
-TARGET_LAG, DEFINITION = "target-lag-seconds", "definition"
+# Table properties.
+TARGET_LAG, DEFINITION, RESULT = "target-lag-seconds", "definition", "result-columns"
+
 DEFAULT_LAG = timedelta(minutes=20)
 
 
@@ -73,8 +76,8 @@ class DerivedTable:
     full. The query sees the source's declared columns, and its ``row_id`` if it has ids. It
     sees true values: the source's policies do not pass to the result, which needs its own.
 
-    ``definition`` stands for the query's logic: its SQL, or a version that is raised with it. If
-    that or the result's columns are not the stored table's, the table is replaced and built anew.
+    ``definition`` stands for the query's logic: its SQL, or a version that is raised with it. When
+    that or the result's columns change, the next refresh builds the table anew.
     """
 
     def __init__(
@@ -85,30 +88,35 @@ class DerivedTable:
         target_lag: timedelta = DEFAULT_LAG,
         definition: str = "",
     ):
-        self.source, self.target_lag, self._query = source, target_lag, query
-        result = query(self._input(source.snapshot()))
-        self._columns = result.columns
+        self.source, self.target_lag = source, target_lag
+        self._query, self._definition = query, definition
+        self.table = LineageTable.create(source.spark, location, **self._declaration(source.snapshot()))
+
+    def _declaration(self, source: Snapshot) -> dict[str, Any]:
+        """The schema and properties that the query gives over ``source``."""
+        result = self._query(self._input(source))
         properties = {
-            OWNER: f"derived from {source.location}",
-            DEFINITION: f"{definition} -> {result.schema.simpleString()}",
+            OWNER: f"derived from {self.source.location}",
+            DEFINITION: self._definition,
+            RESULT: result.schema.toNullable().toDDL(),
             ROW_LINEAGE: str("row_id" in result.columns).lower(),
-            **lag_property(target_lag),
+            **lag_property(self.target_lag),
         }
-        schema = result.drop("row_id").schema
-        create = partial(LineageTable.create, source.spark, location, schema, properties=properties)
-        self.table = create()
-        if self.table.snapshot().properties.get(DEFINITION) != properties[DEFINITION]:
-            create(or_replace=True)
+        return {"schema": result.drop("row_id").schema, "properties": properties}
 
     def _input(self, snapshot: Snapshot) -> DataFrame:
         ids = ["row_id"] if snapshot.has_row_ids else []
         return self.source.live(snapshot).select(*ids, *map(quoted, snapshot.columns))
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*map(quoted, self._columns))
+        """The stored result, in the query's own columns."""
+        result = StructType.fromDDL(self.table.snapshot().properties[RESULT])
+        return self.table.read().select(*map(quoted, result.names))
 
     def refresh(self) -> Refresh:
         source, before = self.source.snapshot(), self.table.snapshot()
+        if (declared := self._declaration(source))["properties"] != before.properties:
+            before = self.table.redefine(**declared)
         # Every schema change moves next_field_id on, so no position outlives its schema.
         step = Step(f"source under schema {source.next_field_id}", source.commit_seq)
         rows, reached = self._input(source), before.progress.get(step.name)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rowtide.operators.evolution import add_column, drop_column
 from rowtide.operators.feed import commit_range, state_at
+from rowtide.operators.policies import MASK, Policy
 from rowtide.plans.refresh import CUSTOMER_TOTALS
 from rowtide.session import in_parallel
 from rowtide.sources.inputs import CHANGES, ORDER_COLUMNS, ORDERS
@@ -117,7 +118,7 @@ def test_a_small_batch_carries_the_other_groups_over(spark, home):
     assert bag(summary.read()) == bag(full, *CUSTOMER_TOTALS.outputs)
 
 
-def test_a_changed_definition_replaces_the_table(spark, home, tmp_path):
+def test_a_changed_definition_rebuilds_the_table(spark, home, tmp_path):
     source = LineageTable.create(spark, str(tmp_path / "source"), "price bigint")
     source.append(spark.range(1, 3).toDF("price"))
 
@@ -131,7 +132,8 @@ def test_a_changed_definition_replaces_the_table(spark, home, tmp_path):
     assert refreshed("price * 2 AS price", "doubled") == ("INITIAL", [2, 4])
     assert refreshed("price * 2 AS price", "doubled") == ("NO_CHANGES", [2, 4])
     assert refreshed("price * 3 AS price", "tripled") == ("INITIAL", [3, 6])
-    assert refreshed("string(price) AS label", "tripled") == ("INITIAL", ["1", "2"])
+    assert refreshed("price * 2 AS price", "doubled") == ("INITIAL", [2, 4])
+    assert refreshed("string(price) AS label", "doubled") == ("INITIAL", ["1", "2"])
 
 
 def test_a_query_that_reads_another_table_is_refreshed_without_a_commit(spark, home, tmp_path):
@@ -143,3 +145,21 @@ def test_a_query_that_reads_another_table_is_refreshed_without_a_commit(spark, h
     banned.append(spark.range(1, 2))
     assert derived.refresh().mode == "FULL"
     assert bag(derived.read(), "id") == bag([(2,)])
+
+
+def test_a_mirror_takes_up_new_columns_and_keeps_its_policies(spark, home, tmp_path):
+    source = LineageTable.create(spark, str(tmp_path / "source"), "price bigint")
+    source.append(spark.range(7, 8).toDF("price"))
+    mirror = DerivedTable(source, home, lambda rows: rows)
+    mirror.refresh()
+    mirror.table.govern(lambda rules: rules.bind(Policy("hide", MASK, "bigint", "false", "-1"), "price"))
+
+    source.alter(add_column("tier", "string"))
+    source.update(F.lit(True), {"tier": F.lit("gold")})
+    mirror.refresh()
+    assert bag(mirror.read()) == bag([(0, 7, "gold")])
+    assert bag(mirror.table.governance().view(mirror.read(), "guest"), "price") == bag([(-1,)])
+
+    source.alter(drop_column("price"), add_column("price", "string"))
+    with pytest.raises(TypeError, match="price"):
+        mirror.refresh()
