@@ -9,6 +9,7 @@ from rowtide.operators.graph import walk_to_roots
 from rowtide.operators.policies import MASK, ROW_ACCESS, TAG
 from rowtide.operators.rows import latest_per_key
 from rowtide.operators.skew import join_lookup
+from rowtide.sources.scratch import materialize_measured
 
 RULE = ("object_id", "column_name", "rule_kind", "rule_name")
 COLUMN = ("object_id", "column_name")
@@ -107,7 +108,7 @@ def inherited_tag(log: DataFrame, objects: DataFrame, tag: str) -> DataFrame:
 
     A tagged object is cut loose from its source, which makes it the root of what inherits from it.
     """
-    own = (
+    own, seen = materialize_measured(
         last_statements(log.where(_is_tag(tag) & F.col("column_name").isNull()))
         .where(F.col("is_set") & F.col("tag_value").isNotNull())
         .select("object_id", F.col("tag_value").alias("category"))
@@ -117,8 +118,8 @@ def inherited_tag(log: DataFrame, objects: DataFrame, tag: str) -> DataFrame:
         F.when(F.col("category").isNull(), F.col("source_id")).alias("parent"),
         F.lit(0).alias("weight"),
     )
-    walks = walk_to_roots(nodes)
-    found = join_lookup(walks, own.withColumnRenamed("object_id", "root"), "root", "left")
+    roots = own.withColumnRenamed("object_id", "root")
+    found = join_lookup(walk_to_roots(nodes), roots, "root", "left", count=seen["rows"])
     tagged = F.col("category").isNotNull()
     return found.select(
         F.col("node").alias("object_id"),

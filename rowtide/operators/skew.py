@@ -26,7 +26,7 @@ def _small_on_disk(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= max(broadcast_threshold(rows.sparkSession), ALWAYS_BROADCAST_BYTES)
 
 
-def _counted(rows: DataFrame, count: int | None) -> int:
+def checked_count(rows: DataFrame, count: int | None) -> int:
     """``count`` if it is known. Otherwise the rows are counted, but only where their files are
     small enough to invite a broadcast, which makes the count cheap."""
     if count is None and _small_on_disk(rows) and estimated_bytes(rows) > ALWAYS_BROADCAST_BYTES:
@@ -41,7 +41,7 @@ def fits_broadcast(rows: DataFrame, count: int | None = None) -> bool:
     File size alone proves little: runs of consecutive ids and lists of repeated names compress to
     almost nothing. Give the ``count``, or a bound on it, where it is known, to save a job.
     """
-    return _small_on_disk(rows) and _counted(rows, count) <= MAX_BROADCAST_ROWS
+    return _small_on_disk(rows) and checked_count(rows, count) <= MAX_BROADCAST_ROWS
 
 
 def as_lookup(rows: DataFrame, count: int) -> DataFrame:
@@ -107,7 +107,7 @@ def join_lookup(
     itself when the lookup comes straight from an aggregate on the same key, as most here do.
     """
     key = [on] if isinstance(on, str) else list(on)
-    count = _counted(lookup, count)
+    count = checked_count(lookup, count)
     if fits_broadcast(lookup, count):
         return _join(rows, F.broadcast(lookup), key, how, null_safe)
     hot = hot_key_salts(rows, key)

@@ -18,7 +18,7 @@ from rowtide.operators.numbering import over_commits
 from rowtide.operators.pairs import changed_cells, changelog_rows, stream_rows
 from rowtide.operators.skew import join_lookup
 from rowtide.sources.inputs import CHANGES, COMMITS, OBJECTS, ORDER_COLUMNS, ORDERS
-from rowtide.sources.scratch import scratch_location
+from rowtide.sources.scratch import materialize_measured, scratch_location
 from rowtide.tables.derived import DEFAULT_LAG
 from rowtide.tables.table import Table
 
@@ -77,8 +77,9 @@ def change_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("object_id", "object_name", F.col("consumed_commit").alias("commit_seq"))
         .where(F.col("commit_seq").isNotNull())
     )
-    pending = history.pending_after(CHANGES.load(spark, data_dir), streams, ORDER_COLUMNS)
-    backlog = join_lookup(streams, pending, "commit_seq")
+    per_offset = history.pending_after(CHANGES.load(spark, data_dir), streams, ORDER_COLUMNS)
+    pending, seen = materialize_measured(per_offset)
+    backlog = join_lookup(streams, pending, "commit_seq", count=seen["rows"])
     return backlog.withColumnRenamed("commit_seq", "consumed_commit")
 
 

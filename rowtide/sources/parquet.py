@@ -6,7 +6,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.writer.version": "v2"}
+# Version 2 pages delta-encode row ids and positions, which then take almost no space. They do not
+# repeat, so trying a dictionary on them first would only cost time.
+COMPACT = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.writer.version": "v2",
+    **{f"parquet.enable.dictionary#{name}": "false" for name in ("row_id", "row_pos", "prior_row_pos")},
+}
 # The quickest to write, and the size of such files says how large their rows are in memory.
 PLAIN = {"compression": "snappy", "parquet.enable.dictionary": "false"}
 
@@ -27,8 +34,6 @@ def write_parquet(
     wanted = {"rows": F.count(F.lit(1)), **(metrics or {})}
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in wanted.items()))
-    # Ids and positions delta-encode to almost nothing; trying a dictionary first only costs time.
-    ids = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "bigint"}
-    writer = observed.write.mode("errorifexists").options(**encoding, **ids)
+    writer = observed.write.mode("errorifexists").options(**encoding)
     writer.parquet(path, partitionBy=list(partition_by) or None)
     return observation.get

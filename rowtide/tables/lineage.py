@@ -20,7 +20,7 @@ from rowtide.operators.merge import Clause, Merge
 from rowtide.operators.numbering import number_rows, position_in_task
 from rowtide.operators.pairs import has_old
 from rowtide.operators.rows import union_all
-from rowtide.operators.skew import as_lookup, join_lookup
+from rowtide.operators.skew import as_lookup, checked_count, join_lookup
 from rowtide.session import in_parallel
 from rowtide.sources.scratch import materialize_measured
 from rowtide.tables.base import PARTS_BEFORE_PACKING, BaseTable, Beside, Change
@@ -36,6 +36,8 @@ UPDATE_MODE, DELETE_MODE, MERGE_MODE = "write.update.mode", "write.delete.mode",
 MERGE_ON_READ, COPY_ON_WRITE = "merge-on-read", "copy-on-write"
 
 TARGET_FILE_BYTES = 128 << 20
+# A table that would fit one file still gets a few, so that no single task rewrites all of it.
+FEW_FILES, MIN_FILE_ROWS = 8, 25_000
 DEAD_SHARE_TO_COMPACT = 0.25
 
 Rewrite = Callable[[DataFrame], DataFrame]
@@ -238,6 +240,7 @@ class LineageTable(BaseTable):
 
         ``count`` is the number of keys, if it is known; see ``fits_broadcast``.
         """
+        count = checked_count(keys, count)
 
         def change(current: Snapshot) -> Snapshot:
             live, on = self.live(current), keys.columns
@@ -326,6 +329,7 @@ class LineageTable(BaseTable):
             )
             files, live, versions = (count or 0 for count in counts.first())
             wanted = math.ceil(estimated_bytes(stored) * live / max(versions, 1) / target_bytes)
+            wanted = max(wanted, min(FEW_FILES, live // MIN_FILE_ROWS))
             order = ("row_id", *POSITION)
             rows = self.live(current).repartitionByRange(max(1, min(wanted, files - 1)), *order)
             part = self._stage_rows(current, _moved(rows.sortWithinPartitions(*order)))
