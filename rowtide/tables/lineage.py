@@ -70,7 +70,8 @@ class LineageTable(BaseTable):
         snapshot = snapshot or self.snapshot()
         rows = self.scan(snapshot.parts_of(ROWS), snapshot.fields)
         if retired := snapshot.parts_of(RETIRED):
-            return join_lookup(rows, self.scan(retired), "file_id", "left_anti", count=snapshot.count(RETIRED))
+            files, count = self.scan(retired), snapshot.count(RETIRED)
+            return join_lookup(rows, files, "file_id", "left_anti", count=count)
         return rows
 
     def marks(self, snapshot: Snapshot | None = None) -> DataFrame:
