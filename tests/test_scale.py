@@ -64,6 +64,15 @@ def test_a_salted_join_spreads_the_hot_keys(skewed):
     assert largest_task(skew.join_lookup(rows, lookup, "k", "left")) < ROWS / 6
 
 
+def test_a_hot_key_is_spread_even_if_it_comes_from_one_partition(wide, skewed):
+    _, lookup = skewed
+    n = F.col("id")
+    rows = wide.range(ROWS, numPartitions=1).withColumn("k", F.when(n % 3 == 0, 7).otherwise(n % 5000))
+    joined = skew.join_lookup(rows, lookup, "k", "left")
+    assert largest_task(joined) < ROWS / 6
+    assert joined.count() == ROWS
+
+
 def test_only_a_lookup_of_checked_size_is_broadcast(spark):
     rows = spark.range(10**9)
     assert "BroadcastHashJoin" in plan_of(skew.join_lookup(rows, spark.range(10), "id"))
