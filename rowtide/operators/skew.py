@@ -12,8 +12,6 @@ from rowtide.operators.rows import all_of
 from rowtide.sources.literals import literal_rows
 
 MAX_BROADCAST_ROWS = 5_000_000
-# A lookup this small is broadcast even where the session's threshold is lower or switched off.
-ALWAYS_BROADCAST_BYTES = 64 << 10
 # Below this size even a single key is no burden for one task.
 MIN_SKEWED_BYTES = 4 << 20
 SAMPLE_FRACTION = 0.01
@@ -23,13 +21,13 @@ COPIES_PER_CHUNK = 10_000
 
 
 def _small_on_disk(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) <= max(broadcast_threshold(rows.sparkSession), ALWAYS_BROADCAST_BYTES)
+    return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
 
 
 def checked_count(rows: DataFrame, count: int | None) -> int:
     """``count`` if it is known. Otherwise the rows are counted, but only where their files are
     small enough to invite a broadcast, which makes the count cheap."""
-    if count is None and _small_on_disk(rows) and estimated_bytes(rows) > ALWAYS_BROADCAST_BYTES:
+    if count is None and _small_on_disk(rows):
         return rows.count()
     return count or 0
 

@@ -1,11 +1,9 @@
 import os
-from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from rowtide.operators import skew
 from rowtide.session import build_session
 from tests.lakehouses import Awkward, write_lakehouse
 
@@ -26,15 +24,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def unforgiving(spark: SparkSession) -> Iterator[SparkSession]:
+def unforgiving(spark: SparkSession) -> SparkSession:
     """A session in which nothing is small enough to broadcast, far from UTC and without ANSI mode."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
     session.conf.set("spark.sql.ansi.enabled", "false")
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(skew, "ALWAYS_BROADCAST_BYTES", -1)
-        yield session
+    return session
 
 
 @pytest.fixture(scope="session")
