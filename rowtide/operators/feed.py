@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.names import quoted
 from rowtide.operators.pairs import differs, has_new
 from rowtide.operators.rows import image
-from rowtide.operators.skew import narrow_to
+from rowtide.operators.skew import as_lookup, narrow_to
 
 # Changes that are equal in these columns are deliveries of the same change.
 CHANGE_KEY = ("commit_seq", "row_id", "change_type")
@@ -120,7 +120,7 @@ def state_at(
     The base only passes an anti-join on the touched ids, so a short feed leaves it unshuffled.
     """
     changes = commit_range(changes, until=commit)
-    untouched = base.join(changes.select("row_id").distinct(), "row_id", "left_anti")
+    untouched = base.join(as_lookup(changes.select("row_id")).distinct(), "row_id", "left_anti")
     touched = last_versions(changes, columns).where("present")
     return untouched.select("row_id", *columns).unionByName(touched.select("row_id", *columns))
 

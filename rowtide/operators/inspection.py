@@ -1,6 +1,8 @@
 """What the library asks of Spark's optimizer. PySpark shows these facts only in ``explain``, so
 they are read from the JVM, and only here."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -26,11 +28,51 @@ def same_when_optimized(one: DataFrame, other: DataFrame) -> bool:
 def depends_only_on(result: DataFrame, source: DataFrame) -> bool:
     """Whether ``result`` reads nothing but ``source``: no other table, no clock and no chance."""
     plan, source_plan = (rows._jdf.queryExecution().analyzed() for rows in (result, source))
-    leaves = plan.collectLeaves()
     patterns = getattr(source.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
     return (
         plan.deterministic()
         and plan.subqueriesAll().isEmpty()
         and not plan.containsPattern(patterns.CURRENT_LIKE())
-        and all(leaves.apply(n).sameResult(source_plan) for n in range(leaves.size()))
+        and all(leaf.sameResult(source_plan) for leaf in _each(plan.collectLeaves()))
     )
+
+
+def _each(sequence) -> Iterator:
+    return map(sequence.apply, range(sequence.size()))
+
+
+def columns_read(projection: DataFrame) -> set[str]:
+    """The columns that the last ``select`` of ``projection`` refers to."""
+    return {column.name() for column in _each(projection._jdf.queryExecution().analyzed().references().toSeq())}
+
+
+def additive_roles(result: DataFrame) -> dict[str, str] | None:
+    """For each column of a plain GROUP BY, whether it is a ``key``, a ``count`` of rows, or a ``sum``.
+
+    None unless the query is nothing but such exact aggregates over filters and projections of one
+    table, with all its keys and a count of rows in the result. Then the result for any rows is the
+    sum of the results for their parts.
+    """
+    top = _optimized(result)
+    if top.nodeName() != "Aggregate":
+        return None
+    below, keys = top.child(), list(_each(top.groupingExpressions()))
+    while below.nodeName() in ("Project", "Filter"):
+        below = below.child()
+
+    def role(column) -> str | None:
+        value = column.child() if column.nodeName() == "Alias" else column
+        if any(key.semanticEquals(value) for key in keys):
+            return "key"
+        if value.nodeName() != "AggregateExpression" or value.isDistinct() or value.filter().isDefined():
+            return None
+        function = value.aggregateFunction()
+        if function.nodeName() == "Count" and not any(part.nullable() for part in _each(function.children())):
+            return "count"
+        exact = function.dataType().typeName().startswith(("long", "decimal"))
+        return "sum" if function.nodeName() in ("Count", "Sum") and exact else None
+
+    roles = dict(zip(result.columns, map(role, _each(top.aggregateExpressions())), strict=True))
+    kinds = list(roles.values())
+    complete = None not in kinds and "count" in kinds and kinds.count("key") == len(keys) > 0
+    return roles if complete and below.nodeName() == "LogicalRelation" else None

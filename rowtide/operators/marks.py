@@ -7,14 +7,17 @@ point nowhere. All work is keyed by position and not by file, so one huge file c
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from rowtide.operators.diff import bag_changes
 from rowtide.operators.feed import commit_range
+from rowtide.operators.inspection import broadcast_threshold
 from rowtide.operators.numbering import over_commits
 from rowtide.operators.pairs import differs
 from rowtide.operators.rows import image
+from rowtide.operators.skew import fits_broadcast
+from rowtide.sources.scratch import materialize_measured
 
 POSITION = ("file_id", "row_pos")
 RUN_BLOCK_BITS = 16
@@ -29,23 +32,35 @@ def _bit() -> Column:
     return F.expr("shiftleft(1L, cast(row_pos & 63 AS int))")
 
 
-def live_rows(stored: DataFrame, marks: DataFrame, commit: int | None = None) -> DataFrame:
-    """The rows that no mark hides, now or as of ``commit``.
+def live_rows(
+    stored: DataFrame, marks: DataFrame, commit: int | None = None, count: int | None = None
+) -> DataFrame:
+    """The rows that no mark hides, now or as of ``commit``. ``count`` is that of the marks, if known.
 
     Marks are packed into bitmaps first. That drops repeats and shrinks dense marks 64-fold, which
-    lets far more tables be read with a broadcast and no shuffle of their rows.
+    lets far more tables be read with a broadcast and no shuffle of their rows. If even the bitmaps
+    are too many, only the rows of files that have a mark are shuffled.
     """
+    rows = commit_range(stored, until=commit)
     bitmaps = (
         commit_range(marks, until=commit)
         .groupBy(F.col("file_id").alias("_file"), _word().alias("_word"))
         .agg(F.bit_or(_bit()).alias("_bits"))
     )
-    hidden = (
-        (F.col("file_id") == F.col("_file"))
-        & (_word() == F.col("_word"))
-        & (F.col("_bits").bitwiseAND(_bit()) != 0)
-    )
-    return commit_range(stored, until=commit).join(bitmaps, hidden, "left_anti")
+    in_file = F.col("file_id") == F.col("_file")
+    hidden = in_file & (_word() == F.col("_word")) & (F.col("_bits").bitwiseAND(_bit()) != 0)
+    if broadcast_threshold(stored.sparkSession) < 0:
+        return rows.join(bitmaps, hidden, "left_anti")
+    if fits_broadcast(marks, count):
+        return rows.join(F.broadcast(bitmaps), hidden, "left_anti")
+    bitmaps, words = materialize_measured(bitmaps)
+    if fits_broadcast(bitmaps, words["rows"]):
+        return rows.join(F.broadcast(bitmaps), hidden, "left_anti")
+    files, marked = materialize_measured(bitmaps.select("_file").distinct())
+    if not fits_broadcast(files, marked["rows"]):
+        return rows.join(bitmaps.hint("merge"), hidden, "left_anti")
+    untouched, touched = (rows.join(F.broadcast(files), in_file, how) for how in ("left_anti", "left_semi"))
+    return untouched.union(touched.join(bitmaps.hint("merge"), hidden, "left_anti"))
 
 
 def first_marks(marks: DataFrame) -> DataFrame:
@@ -72,40 +87,35 @@ def _either_snapshot(stored: DataFrame, marks: DataFrame, before: int, after: in
 
 
 def pairs_between(
-    stored: DataFrame, marks: DataFrame, columns: Sequence[str], before: int, after: int
+    stored: DataFrame,
+    marks: DataFrame,
+    columns: Sequence[str],
+    before: int,
+    after: int,
+    left_out: Observation | None = None,
 ) -> DataFrame:
-    """The net changes between two commits by ``row_id``, from a single scan of the table.
+    """The net changes between two commits by ``row_id``, from one scan and one shuffle by id.
 
     Rows without an id are left out. Of live rows that share one, the last written stands for it.
+    On the way, ``left_out`` is told how many rows that concerns on each side.
     """
-    written = F.struct("commit_seq", *POSITION)
-    return (
-        _either_snapshot(stored.where(F.col("row_id").isNotNull()), marks, before, after)
+    written, sides = F.struct("commit_seq", *POSITION), {"before": "in_old", "after": "in_new"}
+    per_id = (
+        _either_snapshot(stored, marks, before, after)
         .groupBy("row_id")
         .agg(
             F.max_by(image(columns), F.when(F.col("in_old"), written)).alias("old"),
             F.max_by(image(columns), F.when(F.col("in_new"), written)).alias("new"),
+            *(F.count_if(flag).alias(side) for side, flag in sides.items()),
         )
-        .where(differs())
-    )
-
-
-def unidentified_rows(stored: DataFrame, marks: DataFrame, before: int, after: int) -> DataFrame:
-    """One row with how many live rows ``pairs_between`` leaves out on each side, and why."""
-    sides = {"before": "in_old", "after": "in_new"}
-    per_id = (
-        _either_snapshot(stored, marks, before, after)
-        .groupBy("row_id")
-        .agg(*(F.count_if(flag).alias(side) for side, flag in sides.items()))
     )
-    no_id = F.col("row_id").isNull()
-    counts = []
+    no_id, counts = F.col("row_id").isNull(), []
     for side in sides:
-        missing = F.when(no_id, F.col(side))
-        outranked = F.when(~no_id & (F.col(side) > 1), F.col(side) - 1)
+        missing, outranked = F.when(no_id, F.col(side)), F.when(~no_id, F.greatest(F.col(side) - 1, F.lit(0)))
         counts.append(F.coalesce(F.sum(missing), F.lit(0)).alias(f"missing_id_{side}"))
         counts.append(F.coalesce(F.sum(outranked), F.lit(0)).alias(f"shared_id_{side}"))
-    return per_id.agg(*counts)
+    counted = per_id if left_out is None else per_id.observe(left_out, *counts)
+    return counted.where(~no_id & differs()).select("row_id", "old", "new")
 
 
 def value_changes_between(

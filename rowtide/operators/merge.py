@@ -69,8 +69,8 @@ class Merge:
     without a key do nothing. If several would act on one key, none does: the merge raises, unless
     ``tolerate_conflicts`` is set.
 
-    The source is at once reduced to one decision per key and stored in scratch space, so a key that
-    is frequent on both sides never multiplies. Only the part of the target within the source's range
+    The source is at once reduced to one decision per key, and only that is stored in scratch space,
+    so a key that is frequent on both sides never multiplies. Only the part of the target within the source's range
     of keys is read, and if the source is small enough to broadcast, it is not shuffled.
     """
 
@@ -85,8 +85,6 @@ class Merge:
     ):
         self._target, self._on, self._clauses = target, list(on), list(clauses)
         self._incoming = incoming.select(*on, image(incoming.columns).alias("_source"))
-        if tolerate_conflicts:
-            self._incoming = materialize(self._incoming)
         several = F.greatest("_matched", "_absent") > 1
         self._per_key, measured = materialize_measured(
             self._reduced(), several=F.count_if(several), **key_range(incoming, on[0])
@@ -158,16 +156,18 @@ class Merge:
                 otherwise = F.when(F.col("_clause") == number, value).otherwise(otherwise)
         return otherwise.cast(data_type).alias(name)
 
-    def hits(self) -> DataFrame:
-        """The target rows that are updated or deleted, as they were, with what decided so."""
-        return self._meet(self._nearby, "inner").where(self._hit())
+    def _hits(self, action: str) -> DataFrame:
+        """The target rows that the clauses of one kind act on, as they were, with what decided so."""
+        return self._meet(self._nearby, "inner").where(self._hit() & F.col("_clause").isin(list(self._of(action))))
 
-    def updated(self, hits: DataFrame) -> DataFrame:
-        """The new versions of those ``hits`` that are updates."""
-        updates = hits.where(F.col("_clause").isin(list(self._of("update"))))
-        return updates.select(
-            [self._values("update", name, F.col(quoted(name))) for name in self._target.columns]
-        )
+    def deleted(self) -> DataFrame:
+        """The target rows that are deleted."""
+        return self._hits("delete").drop("_clause", "_source")
+
+    def updated(self) -> DataFrame:
+        """The new versions of the target rows that are updated."""
+        values = (self._values("update", name, F.col(quoted(name))) for name in self._target.columns)
+        return self._hits("update").select(*values)
 
     def inserted(self) -> DataFrame:
         """The new rows, with the key and the columns that an insert clause names."""
@@ -194,7 +194,7 @@ class Merge:
     def result(self) -> DataFrame:
         """The whole target after the merge."""
         untouched = self._meet(self._target, "left").where(~self._hit()).drop("_clause", "_source")
-        return union_all([untouched, self.updated(self.hits()), self.inserted()])
+        return union_all([untouched, self.updated(), self.inserted()])
 
 
 def merge_into(

@@ -16,8 +16,6 @@ from rowtide.operators.evolution import Field, InapplicableChange, SchemaChange,
 from rowtide.operators.skew import join_lookup
 from rowtide.sources.literals import literal_rows
 
-MAX_SCHEMA_CHANGES = 100_000
-
 
 @dataclass(frozen=True)
 class Naming:
@@ -36,11 +34,14 @@ class Naming:
 class SchemaHistory:
     """The names of every column over time. A column's id is the number of the ADD that made it."""
 
-    def __init__(self, statements: Iterable[tuple[int, int, SchemaChange]]):
+    def __init__(self, statements: Iterable[tuple[int, int, SchemaChange]] = ()):
         """Replay ``(after_commit, change_no, change)`` in order, passing over what cannot apply."""
         self.columns: dict[int, list[Naming]] = {}
+        self._replay(sorted(statements, key=lambda statement: statement[:2]))
+
+    def _replay(self, statements: Iterable[tuple[int, int, SchemaChange]]) -> None:
         fields: tuple[Field, ...] = ()
-        for commit, number, change in sorted(statements, key=lambda statement: statement[:2]):
+        for commit, number, change in statements:
             try:
                 changed = evolve(fields, change, number)
             except InapplicableChange:
@@ -53,13 +54,13 @@ class SchemaHistory:
 
     @classmethod
     def read(cls, statements: DataFrame) -> Self:
-        rows = statements.take(MAX_SCHEMA_CHANGES + 1)
-        if len(rows) > MAX_SCHEMA_CHANGES:
-            raise ValueError(f"one table cannot have more than {MAX_SCHEMA_CHANGES} schema changes")
-        return cls(
+        """A log of any length: it is streamed in order, and only the names that result are kept."""
+        history, rows = cls(), statements.orderBy("after_commit", "change_no").toLocalIterator()
+        history._replay(
             (r.after_commit, r.change_no, SchemaChange(r.change_kind, r.column_name, r.new_name))
             for r in rows
         )
+        return history
 
     def namings(self) -> list[Naming]:
         return [naming for names in self.columns.values() for naming in names]

@@ -42,9 +42,9 @@ def fits_broadcast(rows: DataFrame, count: int | None = None) -> bool:
     return _small_on_disk(rows) and checked_count(rows, count) <= MAX_BROADCAST_ROWS
 
 
-def as_lookup(rows: DataFrame, count: int) -> DataFrame:
+def as_lookup(rows: DataFrame, count: int | None = None) -> DataFrame:
     """``rows`` for the right side of a join, which Spark must not broadcast if they are many."""
-    return rows.hint("merge") if count > MAX_BROADCAST_ROWS else rows
+    return rows.hint("merge") if checked_count(rows, count) > MAX_BROADCAST_ROWS else rows
 
 
 def narrow_to(rows: DataFrame, keys: DataFrame, count: int | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 import logging
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.names import row_label
@@ -21,7 +21,7 @@ from rowtide.sources.inputs import (
     ORDERS,
     STORED_ROWS,
 )
-from rowtide.sources.scratch import scratch_location
+from rowtide.sources.scratch import materialize, scratch_location
 from rowtide.tables.change_stream import ChangeStream
 from rowtide.tables.table import Table
 
@@ -106,10 +106,11 @@ def snapshot_diff_by_lineage(
     spark: SparkSession, data_dir: str, before: int = 60, after: int = 160
 ) -> DataFrame:
     """The net changes between two commits of the merge-on-read table, by row id."""
-    stored, delete_marks = load_stored(spark, data_dir)
-    left_out = marks.unidentified_rows(stored, delete_marks, before, after).first()
-    log.log(logging.WARNING if any(left_out) else logging.INFO, "left out: %s", left_out.asDict())
-    return stream_rows(marks.pairs_between(stored, delete_marks, ORDER_COLUMNS, before, after))
+    left_out = Observation()
+    pairs = marks.pairs_between(*load_stored(spark, data_dir), ORDER_COLUMNS, before, after, left_out)
+    changes = materialize(stream_rows(pairs))
+    log.log(logging.WARNING if any(left_out.get.values()) else logging.INFO, "left out: %s", left_out.get)
+    return changes
 
 
 def diff_without_lineage(

@@ -18,7 +18,7 @@ from rowtide.operators.evolution import add_column, migrate
 from rowtide.operators.marks import live_rows
 from rowtide.operators.pairs import stream_rows
 from rowtide.operators.rows import latest_per_key
-from rowtide.operators.skew import join_lookup
+from rowtide.operators.skew import as_lookup, join_lookup
 from rowtide.plans.governance import AMOUNT_MASK, REGION_ACCESS
 from rowtide.plans.merge_on_read import load_stored
 from rowtide.plans.targets import KEY, VALUES
@@ -98,8 +98,8 @@ def arrival_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def never_deleted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded orders that no commit has ever deleted or rewritten."""
-    deleted = CHANGES.load(spark, data_dir).where(~feed.is_insert()).select("row_id").distinct()
-    return ORDERS.load(spark, data_dir).join(deleted, "row_id", "left_anti")
+    deleted = CHANGES.load(spark, data_dir).where(~feed.is_insert()).select("row_id")
+    return ORDERS.load(spark, data_dir).join(as_lookup(deleted).distinct(), "row_id", "left_anti")
 
 
 def changes_since_load(spark: SparkSession, data_dir: str, commit: int = 100) -> DataFrame:

@@ -17,10 +17,6 @@ from rowtide.tables.table import Table
 
 log = logging.getLogger(__name__)
 
-# A vector holds the runs that start within one page of positions, which bounds its size. All but
-# the very largest data files have a single page.
-PAGE_BITS = 20
-
 
 def load_stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return STORED_ROWS.load(spark, data_dir), DELETE_MARKS.load(spark, data_dir)
@@ -69,7 +65,7 @@ def delete_old_orders(
 def compact(spark: SparkSession, rows: str, delete_marks: str, table: str) -> LineageTable:
     """Fold the marks into fewer, clean files beside the old ones."""
     opened = open_stored(spark, rows, delete_marks, table)
-    after = opened.compact()
+    after = opened.compact(fewer_files=True)
     log.info("%d live rows, next row id %d", after.count(ROWS), after.next_row_id)
     return opened
 
@@ -91,12 +87,9 @@ def repair_row_ids(spark: SparkSession, rows: str, table: str) -> Table:
 
 
 def write_deletion_vectors(spark: SparkSession, rows: str, delete_marks: str, output: str) -> Table:
-    """Write each data file's marks as one vector of position ranges."""
+    """Write each data file's marks as one vector: a sorted stretch of rows, each a range of positions."""
     runs = marks.marked_runs(STORED_ROWS.read(spark, rows), DELETE_MARKS.read(spark, delete_marks))
-    vectors = runs.groupBy("file_id", F.shiftright("first_pos", PAGE_BITS).alias("page")).agg(
-        F.sort_array(F.collect_list(F.struct("first_pos", "last_pos", "last_commit"))).alias("runs")
-    )
-    return Table.save(vectors, output)
+    return Table.save(runs.orderBy("file_id", "first_pos"), output)
 
 
 def live_rows_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,8 +151,7 @@ def expire_old_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consolidate_delete_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of marked positions in each file's deletion vector."""
-    vectors = write_deletion_vectors(spark, *_locations(spark, data_dir))
-    return vectors.read().select("file_id", F.inline("runs"))
+    return write_deletion_vectors(spark, *_locations(spark, data_dir)).read()
 
 
 def file_health_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """A table whose rows keep a permanent id and can be updated, deleted and merged in place."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -11,6 +11,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.functions.names import quoted
 from rowtide.operators.dml import assign
 from rowtide.operators.evolution import Field, conform
 from rowtide.operators.feed import commit_range, net_pairs
@@ -19,6 +20,7 @@ from rowtide.operators.marks import POSITION, expiry_plan, file_occupancy, live_
 from rowtide.operators.merge import Clause, Merge
 from rowtide.operators.numbering import number_rows, position_in_task
 from rowtide.operators.pairs import has_old
+from rowtide.operators.quality import audit_lineage
 from rowtide.operators.rows import union_all
 from rowtide.operators.skew import as_lookup, checked_count, join_lookup
 from rowtide.session import in_parallel
@@ -26,8 +28,8 @@ from rowtide.sources.scratch import materialize_measured
 from rowtide.tables.base import PARTS_BEFORE_PACKING, BaseTable, Beside, Change
 from rowtide.tables.snapshot import QUARANTINE, ROW_LINEAGE, ROWS, Part, Snapshot, Step
 
-# What is stored beside the rows: marks, the ids of files that no longer count, each statement's
-# superseded rows, and the plan of the last expiry.
+# What is stored beside the rows: marks, the ids of files that no longer count, and the plan of the
+# last expiry. A statement's changelog lists its marks as REMOVED.
 MARKS, RETIRED, REMOVED, EXPIRY = "marks", "retired", "removed", "expiry"
 MARK_SCHEMA = "file_id bigint, row_pos bigint, commit_seq bigint"
 
@@ -40,8 +42,6 @@ TARGET_FILE_BYTES = 128 << 20
 FEW_FILES, MIN_FILE_ROWS = 8, 25_000
 DEAD_SHARE_TO_COMPACT = 0.25
 
-Rewrite = Callable[[DataFrame], DataFrame]
-
 
 class HistoryUnavailable(LookupError):
     """The commits asked for were expired or replaced."""
@@ -50,8 +50,8 @@ class HistoryUnavailable(LookupError):
 class LineageTable(BaseTable):
     """Row versions in immutable files, and marks on the positions of the superseded ones.
 
-    A statement writes the rows that it removes (its changelog), a mark for each, and their new
-    versions: its cost in writes follows the rows it matches, not the size of the table. Set the
+    A statement writes a mark for each row that it supersedes, and the new versions if there are any.
+    Old values are not copied: whoever asks for changes reads them where they still lie. Set the
     property ``write.<statement>.mode`` to ``copy-on-write`` to rewrite the touched files instead,
     and ``row-lineage`` to ``false`` for a table that needs no ids.
 
@@ -90,7 +90,7 @@ class LineageTable(BaseTable):
         if not marked:
             return rows
         rest = self.stored(snapshot.without(clean.parts_of(ROWS)))
-        return rows.unionByName(live_rows(rest, self.marks(snapshot), commit))
+        return rows.unionByName(live_rows(rest, self.scan(marks), commit, snapshot.count(MARKS)))
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The live rows, now or after the commit ``as_of``, always under today's columns."""
@@ -123,21 +123,55 @@ class LineageTable(BaseTable):
         return parts
 
     def changes(self, after: int, until: int | None = None) -> DataFrame:
-        """The raw change feed of the commits above ``after``, read from their changelogs alone."""
+        """The raw change feed of the commits above ``after``. Only files that they marked or wrote are read."""
         latest = self.snapshot()
-        parts = self.changelog_parts(after, latest.commit_seq if until is None else until)
+        until = latest.commit_seq if until is None else min(until, latest.commit_seq)
+        written = self.scan([part for part in self.changelog_parts(after, until) if part.kind == ROWS], latest.fields)
         return union_all(
-            self.scan([part for part in parts if part.kind == kind], latest.fields).select(
-                "row_id", "commit_seq", F.lit(change_type).alias("change_type"), *latest.columns
-            )
-            for kind, change_type in ((REMOVED, "DELETE"), (ROWS, "INSERT"))
+            rows.select("row_id", "commit_seq", F.lit(change_type).alias("change_type"), *map(quoted, latest.columns))
+            for rows, change_type in ((self._superseded(after, until, latest.fields), "DELETE"), (written, "INSERT"))
         )
 
     def last_written(self, kind: str) -> DataFrame:
         """The versions that the latest statement added (``ROWS``) or superseded (``REMOVED``)."""
         latest = self.snapshot()
+        if kind == REMOVED:
+            return self._superseded(latest.commit_seq - 1, latest.commit_seq, latest.fields)
         return self.scan([part for part in latest.changelog or () if part.kind == kind], latest.fields)
 
+    def _superseded(self, after: int, until: int, fields: tuple[Field, ...]) -> DataFrame:
+        """The versions that the commits marked, each with the ``commit_seq`` of its mark.
+
+        They are looked up in the newest snapshot that holds them, which after a rewrite of the
+        table is an older one. A copy-on-write commit keeps its marks in its changelog alone.
+        """
+        found = [self.no_rows(fields)]
+        for past in self.history():
+            if until <= after:
+                break
+            rewritten = [part for part in past.changelog or () if part.kind == REMOVED]
+            if rewritten and past.commit_seq == past.history_from == until:
+                holder, marks, since = past.without(past.parts_of(RETIRED)), rewritten, until - 1
+            elif past.history_from < until:
+                holder, marks, since = past, past.parts_of(MARKS), max(after, past.history_from)
+            else:
+                continue
+            if marks := [part for part in marks if part.rows and part.stats.get("last_commit", until) > since]:
+                found.append(self._marked(replace(holder, fields=fields), marks, since, until))
+            until = since
+        return union_all(found)
+
+    def _marked(
+        self, holder: Snapshot, marks: Sequence[Part], after: int | None = None, until: int | None = None
+    ) -> DataFrame:
+        apart = (part for part in holder.parts_of(ROWS) if not any(map(part.shares_files_with, marks)))
+        rows = self.stored(holder.without(apart)).drop("commit_seq")
+        ends = [part.stats.get(f"{end}_file_id") for part in marks for end in ("lowest", "highest")]
+        if None not in ends:
+            rows = rows.where(F.col("file_id").between(min(ends), max(ends)))
+        positions = commit_range(self.scan(marks), after, until)
+        return join_lookup(rows, positions, POSITION, count=sum(part.rows for part in marks))
+
     def last_action(self) -> Column:
         """For the rows of ``read`` right after a statement: whether it KEPT, UPDATED or INSERTED them."""
         return (
@@ -149,7 +183,10 @@ class LineageTable(BaseTable):
     # Adding rows
 
     def adopt(self, rows_path: str, marks_path: str, *, step: Step | None = None) -> Snapshot:
-        """Take over another writer's row versions and marks where they lie, without a copy."""
+        """Take over another writer's row versions and marks where they lie, without a copy.
+
+        If a live row has no id or shares one, the table's changes can only be captured as inserts.
+        """
 
         def change(current: Snapshot) -> Snapshot:
             if current.parts:
@@ -159,14 +196,15 @@ class LineageTable(BaseTable):
             marks = Part(MARKS, marks_path, MARK_SCHEMA, None)
             # Marks count too: a new file must not take the id that a stray mark points to.
             both = union_all([self.scan([rows]).withColumn("held", F.lit(1)), self.scan([marks])])
-            held, total, file_id, row_id, commit = both.agg(
-                F.count("held"), F.count(F.lit(1)), *map(F.max, ("file_id", "row_id", "commit_seq"))
-            ).first()
-            stats = {"rows": held, "highest_file_id": file_id, "highest_row_id": row_id}
+            sizes = both.agg(F.count("held"), F.count(F.lit(1)), *map(F.max, ("file_id", "row_id", "commit_seq")))
+            (held, total, file_id, row_id, commit), sound = in_parallel(
+                self.spark, sizes.first, lambda: _has_sound_ids(live_rows(self.scan([rows]), self.scan([marks])))
+            )
+            stats, commit = {"rows": held, "highest_file_id": file_id, "highest_row_id": row_id}, commit or 0
             attached = current.adding(
-                replace(rows, stats=stats), replace(marks, stats={"rows": total - held})
+                replace(rows, stats=stats), replace(marks, stats={"rows": total - held, "last_commit": commit})
             )
-            return replace(attached, commit_seq=0 if commit is None else commit, changelog=None)
+            return replace(attached, commit_seq=commit, changelog=None, sound_ids=sound)
 
         return self.commit(change, step)
 
@@ -180,15 +218,15 @@ class LineageTable(BaseTable):
         run_time: datetime | None = None,
     ) -> Snapshot:
         """INSERT. Rows keep a ``row_id`` that they bring; otherwise they get the next free ones,
-        ascending by ``order_by``, whose columns need not be the table's."""
+        ascending by ``order_by``, whose columns need not be the table's.
+
+        A null id means a new row. An id that is in use already ends full change capture.
+        """
 
         def change(current: Snapshot) -> Snapshot:
             commit = current.next_commit()
-            parts = self.stage_all(
-                lambda: self._stage_rows(commit, self._fresh(commit, rows, order_by, run_time)),
-                beside=beside,
-            )
-            return replace(commit.adding(*parts), changelog=(parts[0],))
+            parts = self.stage_all(partial(self._stage_new, commit, rows, order_by, run_time), beside=beside)
+            return self._audited(current, replace(commit.adding(*parts), changelog=(parts[0],)), rows)
 
         return self.commit(change, step)
 
@@ -197,8 +235,9 @@ class LineageTable(BaseTable):
 
         def change(current: Snapshot) -> Snapshot:
             commit = current.next_commit()
-            part = self._stage_rows(commit, self._fresh(commit, rows))
-            return replace(self._rebuilt(commit, part), changelog=None)
+            part = self._stage_new(commit, rows)
+            rebuilt = replace(self._rebuilt(commit, part), changelog=(part,), sound_ids=True)
+            return replace(self._audited(current, rebuilt, rows), changelog=None)
 
         return self.commit(change, step)
 
@@ -216,13 +255,12 @@ class LineageTable(BaseTable):
 
         ``mode`` overrides the table's write mode for this statement.
         """
-        if reserved := values.keys() & self.system_columns.keys():
-            raise ValueError(f"only the table itself sets {sorted(reserved)}")
+        self._refuse_system_columns(values)
         mode = mode or self.snapshot().properties.get(UPDATE_MODE)
-        return self.commit(self._statement(condition, mode, partial(assign, values=values)), step)
+        return self.commit(self._statement(condition, mode, values), step)
 
     def delete(self, condition: Column, *, step: Step | None = None) -> Snapshot:
-        """DELETE. A null condition does not match."""
+        """DELETE. A null condition does not match. Only the columns that it tests are read."""
         mode = self.snapshot().properties.get(DELETE_MODE)
         return self.commit(self._statement(condition, mode), step)
 
@@ -246,11 +284,10 @@ class LineageTable(BaseTable):
         def change(current: Snapshot) -> Snapshot:
             live, on = self.live(current), keys.columns
             old = join_lookup(live, keys.distinct(), on, "left_semi", null_safe=null_safe, count=count)
-            added = None if rows is None else partial(self._fresh, rows=rows, run_time=run_time)
             mode = current.properties.get(DELETE_MODE)
-            statement = partial(self._supersede, current, mode, old, added=added)
+            statement = partial(self._supersede, current, mode, old, added=rows, run_time=run_time)
             changed, *others = self.stage_all(statement, beside=beside)
-            return changed.adding(*others)
+            return (changed if rows is None else self._audited(current, changed, rows)).adding(*others)
 
         return self.commit(change, step)
 
@@ -269,14 +306,16 @@ class LineageTable(BaseTable):
 
         With ``quarantine``, keyless and conflicting source rows are stored beside the table.
         """
+        self._refuse_system_columns(name for clause in clauses for name in clause.values)
 
         def change(current: Snapshot) -> Snapshot:
             merge = Merge(self.live(current), incoming, on, clauses, tolerate_conflicts=quarantine)
 
             def statement() -> Snapshot:
-                added = partial(self._fresh, rows=merge.inserted(), order_by=on, run_time=run_time)
-                mode = current.properties.get(MERGE_MODE)
-                return self._supersede(current, mode, merge.hits(), merge.updated, added)
+                mode, added = current.properties.get(MERGE_MODE), merge.inserted()
+                changed = self._supersede(current, mode, merge.deleted(), merge.updated(), added, on, run_time)
+                # A merge by id alone inserts each id once, and only if no row has it.
+                return changed if len(on) == 1 else self._audited(current, changed, added)
 
             set_aside = [lambda: self.stage(QUARANTINE, merge.rejected())] if quarantine else []
             changed, *others = self.stage_all(statement, *set_aside, beside=beside)
@@ -291,13 +330,13 @@ class LineageTable(BaseTable):
         """
 
         def change(current: Snapshot) -> Snapshot:
-            if not current.has_row_ids:
-                raise ValueError(f"{self.location} has no row ids to undo changes by")
+            if current.stream_mode != "DEFAULT":
+                raise ValueError(f"{self.location} has no row ids, or no sound ones, to undo changes by")
             since = net_pairs(self.changes(commit, current.commit_seq), current.columns)
             undone, seen = materialize_measured(since.select("row_id", "old"))
             ids, live = undone.select("row_id"), self.live(current)
             old = join_lookup(live, ids, "row_id", "left_semi", count=seen["rows"])
-            earlier = partial(self._fresh, rows=undone.where(has_old()).select("row_id", "old.*"))
+            earlier = undone.where(has_old()).select("row_id", "old.*")
             return self._supersede(current, current.properties.get(UPDATE_MODE), old, added=earlier)
 
         return self.commit(change, step)
@@ -316,9 +355,12 @@ class LineageTable(BaseTable):
             self.compact()
         self.pack(*{part.kind for part in now.parts})
 
-    def compact(self, target_bytes: int = TARGET_FILE_BYTES, *, step: Step | None = None) -> Snapshot:
-        """Rewrite the live rows into fewer files, ordered by id, with no marks.
+    def compact(
+        self, target_bytes: int = TARGET_FILE_BYTES, *, fewer_files: bool = False, step: Step | None = None
+    ) -> Snapshot:
+        """Rewrite the live rows into files of about ``target_bytes``, ordered by id, with no marks.
 
+        With ``fewer_files`` there will be fewer than before, or one, however large that makes them.
         No row, id or commit changes. Readers are switched over only if the count comes out right.
         """
 
@@ -332,7 +374,7 @@ class LineageTable(BaseTable):
             wanted = math.ceil(estimated_bytes(stored) * live / max(versions, 1) / target_bytes)
             wanted = max(wanted, min(FEW_FILES, live // MIN_FILE_ROWS))
             order = ("row_id", *POSITION)
-            rows = self.live(current).repartitionByRange(max(1, min(wanted, files - 1)), *order)
+            rows = self.live(current).repartitionByRange(max(1, min(wanted, files - 1) if fewer_files else wanted), *order)
             part = self._stage_rows(current, _moved(rows.sortWithinPartitions(*order)))
             if part.rows != live:
                 raise RuntimeError(f"compaction wrote {part.rows} of {live} rows")
@@ -392,8 +434,44 @@ class LineageTable(BaseTable):
     ) -> Part:
         if kind in (ROWS, MARKS):
             metrics |= {"lowest_file_id": F.min("file_id"), "highest_file_id": F.max("file_id")}
+        if kind == ROWS:
+            metrics |= {"lowest_row_id": F.min("row_id"), "with_id": F.count("row_id")}
+        if kind == MARKS:
+            metrics |= {"last_commit": F.max("commit_seq")}
         return super().stage(kind, rows, fields, **metrics)
 
+    def _refuse_system_columns(self, names: Iterable[str]) -> None:
+        if reserved := set(names) & self.system_columns.keys():
+            raise ValueError(f"only the table itself sets {sorted(reserved)}")
+
+    def _stage_new(
+        self, commit: Snapshot, rows: DataFrame, order_by: Sequence[str] = (), run_time: datetime | None = None
+    ) -> Part:
+        """Write rows that are new to the table. If some turn out to bring a null id, they are written
+        once more with the next free ones, which are only known when all that were brought are."""
+        part = self._stage_rows(commit, self._fresh(commit, rows, order_by, run_time))
+        if commit.properties.get(ROW_LINEAGE) != "true" or part.stats["with_id"] == part.rows:
+            return part
+        staged, no_id = self.scan([part]), F.col("row_id").isNull()
+        order = [*(name for name in order_by if name in commit.columns), *POSITION]
+        numbered = number_rows(staged.where(no_id), commit.adding(part).next_row_id, order)
+        return self._stage_rows(commit, staged.where(~no_id).unionByName(numbered))
+
+    def _audited(self, before: Snapshot, after: Snapshot, added: DataFrame) -> Snapshot:
+        """``after``, with a note if the ids that the ``added`` rows brought are missing or in use.
+
+        Only ids are read: the new ones alone if all lie above the earlier ones, else those in range.
+        """
+        part = next(part for part in after.changelog if part.kind == ROWS)
+        if "row_id" not in added.columns or after.stream_mode != "DEFAULT" or not part.rows:
+            return after
+        if part.stats["with_id"] < part.rows:
+            return replace(after, sound_ids=False)
+        lowest, highest = part.stats["lowest_row_id"], part.stats["highest_row_id"]
+        all_new = before.highest_row_id is None or lowest > before.highest_row_id
+        rows = self.scan([part]) if all_new else self.live(after).where(F.col("row_id").between(lowest, highest))
+        return replace(after, sound_ids=_has_sound_ids(rows))
+
     def _fresh(
         self,
         commit: Snapshot,
@@ -423,8 +501,8 @@ class LineageTable(BaseTable):
         emptied = snapshot.without(snapshot.parts_of(ROWS, MARKS, RETIRED))
         return replace(emptied.adding(part), history_from=snapshot.commit_seq)
 
-    def _statement(self, condition: Column, mode: str | None, rewritten: Rewrite | None = None) -> Change:
-        """The change that supersedes the rows matching ``condition``.
+    def _statement(self, condition: Column, mode: str | None, values: Mapping[str, Column] | None = None) -> Change:
+        """The change that deletes the rows matching ``condition``, or gives them new ``values``.
 
         When it has lost a race it does not scan the table again. It looks only at what it matched
         before and at what the other writers added, so a long statement gets past short ones.
@@ -437,12 +515,14 @@ class LineageTable(BaseTable):
                 added = current.without(earlier.parts)
                 only_added = len(current.parts) == len(earlier.parts) + len(added.parts)
                 if only_added and current.fields == earlier.fields and not added.parts_of(RETIRED):
-                    rows = self.scan([matched, *added.parts_of(ROWS)], current.fields)
-                    return live_rows(rows, self.marks(added))
+                    rows = self._marked(earlier, [matched]).unionByName(self.stored(added))
+                    return live_rows(rows, self.marks(added), count=added.count(MARKS))
             return self.live(current)
 
         def change(current: Snapshot) -> Snapshot:
-            changed = self._supersede(current, mode, candidates(current).where(condition), rewritten)
+            matching = candidates(current).where(condition)
+            deleted, updated = (matching, None) if values is None else (None, assign(matching, values))
+            changed = self._supersede(current, mode, deleted, updated)
             attempts.append((current, changed.changelog[0]))
             return changed
 
@@ -452,51 +532,57 @@ class LineageTable(BaseTable):
         self,
         current: Snapshot,
         mode: str | None,
-        old: DataFrame,
-        rewritten: Rewrite | None = None,
-        added: Callable[[Snapshot], DataFrame] | None = None,
+        deleted: DataFrame | None = None,
+        updated: DataFrame | None = None,
+        added: DataFrame | None = None,
+        order_by: Sequence[str] = (),
+        run_time: datetime | None = None,
     ) -> Snapshot:
-        """Commit the removal of ``old``, with ``rewritten`` versions of it and ``added`` rows.
+        """Commit the removal of ``deleted``, the new values of ``updated``, and the ``added`` rows.
 
-        The table is scanned once, for ``old``. All else is derived from the stored copy of that,
-        so marks, new versions and changelog agree even if a task has to run again.
+        Of the deleted rows only positions are read. The marks of the updated ones are taken from
+        their new versions as written, so the two agree even if a task has to run again.
         """
         commit = current.next_commit()
-        removed, *new = in_parallel(
-            self.spark,
-            lambda: self._stage_removed(commit, old),
-            *([partial(added, commit)] if added else []),
-        )
-        gone = self.scan([removed])
-        if rewritten:
-            new.append(_moved(rewritten(gone)))
-        jobs = [partial(self._stage_rows, commit, union_all(new))] if new else []
-        if mode == COPY_ON_WRITE:
-            parts = self.stage_all(*jobs)
-            changed = self._copy_around(commit.adding(*parts), current, removed)
-        else:
-            marks = gone.select(*POSITION, "commit_seq")
-            parts = self.stage_all(*jobs, beside={MARKS: marks})
-            changed = commit.adding(*parts)
-        return replace(changed, changelog=(removed, *parts[: len(jobs)]))
+        stamp = F.lit(commit.commit_seq).cast("long").alias("commit_seq")
+        gone = [] if deleted is None else [deleted.select(*POSITION)]
 
-    def _stage_removed(self, commit: Snapshot, old: DataFrame) -> Part:
-        """Rebalanced, so that a few matches in each of many files do not make as many files."""
-        gathered = old.hint("rebalance", "file_id").sortWithinPartitions(*POSITION)
-        stamped = gathered.withColumn("commit_seq", F.lit(commit.commit_seq).cast("long"))
-        return self.stage(REMOVED, stamped, commit.fields)
+        def stage_marks() -> Part:
+            return self.stage(MARKS, _gathered(union_all(gone)).select(*POSITION, stamp))
+
+        if updated is None:
+            jobs = [] if added is None else [partial(self._stage_new, commit, added, order_by, run_time)]
+            marks, *written = self.stage_all(stage_marks, *jobs)
+        else:
+            new = [] if added is None else [self._fresh(commit, added, order_by, run_time)]
+            versions = _moved(_gathered(updated)).withColumn("commit_seq", stamp)
+            written = [self._stage_rows(commit, union_all([*new, versions]))]
+            gone.append(self.scan(written).select("prior_file_id", "prior_row_pos").dropna().toDF(*POSITION))
+            marks = stage_marks()
+        changed = commit.adding(*written)
+        changed = self._copy_around(changed, current, marks) if mode == COPY_ON_WRITE else changed.adding(marks)
+        return replace(changed, changelog=(replace(marks, kind=REMOVED), *written))
 
     def _copy_around(self, commit: Snapshot, before: Snapshot, removed: Part) -> Snapshot:
-        """Retire the files that ``removed`` came from, with their marks, and copy their other rows."""
+        """Retire the files that ``removed`` points into, with their marks, and copy their other rows."""
         gone = self.scan([removed])
         retired = self.stage(RETIRED, gone.select("file_id").distinct())
         by_file = partial(join_lookup, lookup=self.scan([retired]), on="file_id", count=retired.rows)
         touched = by_file(self.live(before), how="left_semi")
-        carried = _moved(live_rows(touched, as_lookup(gone, removed.rows)))
+        carried = _moved(live_rows(touched, gone, count=removed.rows))
         other_marks = by_file(self.marks(before), how="left_anti")
         rows, marks = self.stage_all(partial(self._stage_rows, commit, carried), beside={MARKS: other_marks})
         return replace(commit.adding(rows, retired).replacing(marks), history_from=commit.commit_seq)
 
 
+def _has_sound_ids(rows: DataFrame) -> bool:
+    return audit_lineage(rows).stream_mode == "DEFAULT"
+
+
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Rebalanced, so that a few matches in each of many files do not make as many files."""
+    return rows.hint("rebalance", "file_id").sortWithinPartitions(*POSITION)
+
+
 def _moved(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"prior_file_id": F.col("file_id"), "prior_row_pos": F.col("row_pos")})

@@ -10,19 +10,26 @@ from rowtide.operators.evolution import Field
 ROWS, QUARANTINE = "rows", "quarantine"
 
 # Table properties: the one job that may write the table, the columns of its declared key, and
-# whether its rows have permanent ids.
+# whether its rows have permanent ids: "true", "false", or INHERITED from the table it derives from.
 OWNER, KEY_COLUMNS, ROW_LINEAGE = "owning-job", "key", "row-lineage"
+INHERITED = "inherited"
 
 
 @dataclass(frozen=True)
 class Step:
     """Names a piece of work so that it happens once: a job's stage, or a stream's batch.
 
-    It is saved in the same record as the work, and counts as done from ``position`` down.
+    It is saved in the same record as the work, and counts as done from ``position`` down. Work
+    that advances in more ways than one has ``further`` positions, and is done once all are reached.
     """
 
     name: str
     position: int = 0
+    further: Mapping[str, int] = field(default_factory=dict)
+
+    @property
+    def positions(self) -> dict[str, int]:
+        return {self.name: self.position, **self.further}
 
 
 @dataclass(frozen=True)
@@ -59,6 +66,7 @@ class Snapshot:
     changed data. ``history_from`` is the earliest commit that these parts can show, and
     ``retained_from`` the earliest that may still be read at all. ``changelog`` has the parts that
     describe this record's own change, or is None if it replaced the table and there are none.
+    ``sound_ids`` is false from the time that a live row lacked an id or shared one.
     """
 
     kind: str
@@ -76,6 +84,8 @@ class Snapshot:
     retained_from: int = -1
     highest_row_id: int | None = None
     highest_file_id: int | None = None
+    sound_ids: bool = True
+    dropped: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -87,12 +97,12 @@ class Snapshot:
 
     @property
     def has_row_ids(self) -> bool:
-        return self.properties.get(ROW_LINEAGE) == "true"
+        return self.properties.get(ROW_LINEAGE) in ("true", INHERITED)
 
     @property
     def stream_mode(self) -> str:
-        """DEFAULT if updates and deletes can be captured, which takes row ids; else INSERT_ONLY."""
-        return "DEFAULT" if self.has_row_ids else "INSERT_ONLY"
+        """DEFAULT if updates and deletes can be captured, which takes sound row ids; else INSERT_ONLY."""
+        return "DEFAULT" if self.has_row_ids and self.sound_ids else "INSERT_ONLY"
 
     @property
     def next_row_id(self) -> int:
@@ -104,8 +114,9 @@ class Snapshot:
         return 0 if self.highest_file_id is None else self.highest_file_id + 1
 
     def done(self, step: Step | None) -> bool:
-        position = None if step is None else self.progress.get(step.name)
-        return position is not None and position >= step.position
+        return step is not None and all(
+            name in self.progress and self.progress[name] >= position for name, position in step.positions.items()
+        )
 
     def parts_of(self, *kinds: str) -> list[Part]:
         return [part for part in self.parts if part.kind in kinds]

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from rowtide.operators import skew
 from rowtide.operators.inspection import broadcast_threshold, estimated_bytes
-from rowtide.operators.marks import marked_runs
+from rowtide.operators.marks import live_rows, marked_runs
 from rowtide.operators.merge import Merge, when_matched_delete
 from rowtide.operators.numbering import number_rows, running_offset
 from rowtide.plans import audits, capture, everyday, governance, merge_on_read, schemas
-from rowtide.sources.inputs import ORDERS
+from rowtide.sources.inputs import DELETE_MARKS, ORDERS
 from rowtide.sources.literals import literal_rows
+from rowtide.sources.parquet import write_parquet
 from rowtide.sources.scratch import materialize, scratch_location, scratch_root
 from rowtide.tables.lineage import LineageTable
 from rowtide.tables.replica import PENDING, Replica
@@ -143,7 +144,7 @@ def test_runs_of_marks_are_joined_across_blocks(spark):
 def test_a_small_merge_neither_shuffles_its_target_nor_reads_all_of_it(spark, sample_dir):
     incoming = literal_rows(spark, [(40,), (44,)], "row_id bigint")
     merge = Merge(ORDERS.load(spark, sample_dir), incoming, ["row_id"], [when_matched_delete()])
-    plan = plan_of(merge.hits())
+    plan = plan_of(merge.deleted())
     assert "Exchange hashpartitioning" not in plan
     assert "GreaterThanOrEqual(row_id,40), LessThanOrEqual(row_id,44)" in plan
 
@@ -194,3 +195,36 @@ def test_a_row_policy_is_pushed_down_and_a_masked_column_is_not_read(spark, samp
     assert "EqualTo(region,US)" in scan
     assert "amount" not in scan
     assert "GreaterThan(commit_seq,50)" in plan_of(capture.collapse_changes(spark, sample_dir))
+
+
+def test_twelve_million_ids_in_tiny_files_are_not_broadcast_and_minus_one_allows_none(spark, unforgiving, home):
+    write_parquet(spark.range(12_000_000, numPartitions=1).toDF("row_id"), home)
+    ids = spark.read.parquet(home)
+    assert estimated_bytes(ids) < broadcast_threshold(spark) and not skew.fits_broadcast(ids)
+    assert not skew.fits_broadcast(unforgiving.range(1))
+
+
+def test_files_without_marks_are_not_shuffled_however_many_marks_there_are(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 100)
+    columns = "id DIV 20000 AS file_id", "id % 20000 AS row_pos", "0L AS commit_seq"
+    stored = materialize(spark.range(40_000).selectExpr(*columns))
+    dense, scattered = (stored.where(f"file_id = 0 AND {which}") for which in ("row_pos < 3000", "row_pos % 50 = 0"))
+    assert "SortMergeJoin" not in plan_of(live_rows(stored, dense))
+    live = live_rows(stored, scattered)
+    untouched, touched = plan_of(live).split("SortMergeJoin")
+    assert "LeftAnti" in untouched and "hashpartitioning" not in untouched and "LeftSemi" in touched
+    assert live.count() == 39_600
+
+
+def test_one_large_file_is_rewritten_by_many_tasks(spark, home):
+    table = LineageTable.create(spark, home, "k bigint")
+    table.append(spark.range(200_000, numPartitions=1).toDF("k"))
+    table.compact()
+    assert table.read().select("file_id").distinct().count() == 8
+
+
+def test_a_file_has_one_vector_wherever_its_marks_lie(spark, tmp_path):
+    positions = literal_rows(spark, [(7, n, 1) for n in (5, 2**20 - 1, 2**20, 1_200_000)], DELETE_MARKS.schema)
+    positions.write.parquet(folder := str(tmp_path / "positions"))
+    vectors = merge_on_read.write_deletion_vectors(spark, folder, folder, str(tmp_path / "vectors")).read()
+    assert bag(vectors) == bag([(7, 5, 5, 1), (7, 2**20 - 1, 2**20, 1), (7, 1_200_000, 1_200_000, 1)])
