@@ -1,10 +1,11 @@
-"""Finding personal data in records of named text cells, by pattern."""
+"""Finding personal data in tables and in records of named text cells, by pattern."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.functions.names import quoted
 from rowtide.operators.skew import join_lookup
 
 # What each kind of personal data looks like, anywhere in a text. One character before the @ is all
@@ -43,6 +44,18 @@ def detector_hits(
     return hits.select("column_name", "detector", "values_seen", "matches", proposed.alias("proposed"))
 
 
+def sensitive_columns(rows: DataFrame, detectors: Mapping[str, str] = DETECTORS, share: float = 0.5) -> list[str]:
+    """The text columns in which one detector matches ``share`` of the values or more, from one scan."""
+    texts = {name: F.col(quoted(name)) for name, kind in rows.dtypes if kind == "string"}
+
+    def looks_personal(text: Column) -> Column:
+        most = F.array_max(F.array(*(F.count_if(text.rlike(pattern)) for pattern in detectors.values())))
+        return (F.count(text) > 0) & (most >= F.count(text) * share)
+
+    verdicts = rows.agg(*map(looks_personal, texts.values())).first() if texts else ()
+    return [name for name, verdict in zip(texts, verdicts, strict=True) if verdict]
+
+
 def mask_cells(cells: DataFrame, sensitive: DataFrame) -> DataFrame:
     """Hide every value, matching or not, of the columns that ``sensitive`` names."""
     names = sensitive.select("column_name").distinct().withColumn("masked", F.lit(True))

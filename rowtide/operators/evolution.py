@@ -82,6 +82,21 @@ def evolve(fields: Sequence[Field], change: SchemaChange, new_id: int) -> tuple[
     raise InapplicableChange(f"{change} does not apply to the columns {sorted(names)}")
 
 
+def changes_between(before: Sequence[Field], after: Sequence[Field]) -> list[SchemaChange]:
+    """The statements that turn the columns ``before`` into those ``after``, matched by id.
+
+    Renames pass through a name of their own, since two columns may have swapped theirs.
+    """
+    old, new = ({field.id: field for field in fields} for fields in (before, after))
+    renamed = [id_ for id_ in old if id_ in new and old[id_].name != new[id_].name]
+    return [
+        *(drop_column(field.name) for field in before if field.id not in new),
+        *(rename_column(old[id_].name, f"_renaming_{id_}") for id_ in renamed),
+        *(rename_column(f"_renaming_{id_}", new[id_].name) for id_ in renamed),
+        *(add_column(field.name, field.type) for field in after if field.id not in old),
+    ]
+
+
 def align(
     rows: DataFrame, written: Sequence[Field], current: Sequence[Field], keep: Sequence[str] = ()
 ) -> DataFrame:

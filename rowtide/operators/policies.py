@@ -11,7 +11,7 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.names import quoted
+from rowtide.functions.names import quoted, sql_text
 from rowtide.operators.evolution import Field
 from rowtide.operators.rows import all_of
 
@@ -81,6 +81,8 @@ class Rule:
 
 def as_roles(rows: DataFrame, roles: Sequence[str]) -> DataFrame:
     """Each row once per role, in ``role_name``. One role is a constant that policies fold on."""
+    if ROLE in map(str.lower, rows.columns):
+        raise ValueError(f"the rows have a column {ROLE} of their own; read them one role at a time")
     return rows.withColumn(ROLE, F.lit(roles[0]) if len(roles) == 1 else F.explode(F.lit(list(roles))))
 
 
@@ -141,10 +143,10 @@ class Governance:
     def _bound(self, kind: str) -> list[tuple[Policy, str | None]]:
         return [(b.policy, self._name(b.column_id)) for b in self.bindings if b.policy.kind == kind]
 
-    def visible(self, prefix: str = "") -> Column:
-        """Whether ``role_name`` may see the row, or the struct that ``prefix`` leads into."""
+    def visible(self, role: str = ROLE, prefix: str = "") -> Column:
+        """Whether ``role``, a SQL expression, may see the row, or the struct that ``prefix`` leads into."""
         return all_of(
-            F.lit(False) if column is None else F.expr(policy.body(ROLE, prefix + quoted(column)))
+            F.lit(False) if column is None else F.expr(policy.body(role, prefix + quoted(column)))
             for policy, column in self._bound(ROW_ACCESS)
         )
 
@@ -157,34 +159,47 @@ class Governance:
         )
         return sum(replaced, F.lit(0))
 
-    def _masks(self, prefix: str = "") -> dict[str, Column]:
+    def _masks(self, role: str, prefix: str = "") -> dict[str, Column]:
         masks: dict[str, str] = {}
         for policy, column in self._bound(MASK):
             if column is not None:
-                masks[column] = policy.body(ROLE, masks.get(column, prefix + quoted(column)))
+                masks[column] = policy.body(role, masks.get(column, prefix + quoted(column)))
         return {column: F.expr(sql) for column, sql in masks.items()}
 
-    def view(self, rows: DataFrame, *roles: str) -> DataFrame:
-        """``rows`` as each role sees them, from one scan: filtered on true values, then masked.
+    def _rows(self, rows: DataFrame, role: str) -> DataFrame:
+        return rows.where(self.visible(role)).withColumns(self._masks(role))
+
+    def _images(self, changes: DataFrame, images: Sequence[str], role: str) -> DataFrame:
+        def governed(side: str) -> Column:
+            seen = F.col(side)
+            for column, mask in self._masks(role, f"{side}.").items():
+                seen = seen.withField(quoted(column), mask)
+            return F.when(self.visible(role, f"{side}."), seen)
+
+        return changes.withColumns({side: governed(side) for side in images})
+
+    def view(self, rows: DataFrame, role: str) -> DataFrame:
+        """``rows`` as ``role`` sees them: filtered on true values, then masked.
 
         Whatever is computed on the result, conditions included, only ever meets masked values.
         """
-        return as_roles(rows, roles).where(self.visible()).withColumns(self._masks())
+        return self._rows(rows, sql_text(role))
 
-    def view_images(self, changes: DataFrame, images: Sequence[str], *roles: str) -> DataFrame:
-        """Changes, found on the true values, with their struct columns ``images`` as each role sees them.
+    def view_per_role(self, rows: DataFrame, *roles: str) -> DataFrame:
+        """The ``view`` of each role, named in ``role_name``, from one scan."""
+        return self._rows(as_roles(rows, roles), ROLE)
+
+    def view_images(self, changes: DataFrame, images: Sequence[str], role: str) -> DataFrame:
+        """Changes, found on the true values, with their struct columns ``images`` as ``role`` sees them.
 
         An image that the role may not see becomes null, so a row that crosses the role's boundary
         arrives as a plain insert or delete.
         """
+        return self._images(changes, images, sql_text(role))
 
-        def governed(side: str) -> Column:
-            seen = F.col(side)
-            for column, mask in self._masks(f"{side}.").items():
-                seen = seen.withField(quoted(column), mask)
-            return F.when(self.visible(f"{side}."), seen)
-
-        return as_roles(changes, roles).withColumns({side: governed(side) for side in images})
+    def view_images_per_role(self, changes: DataFrame, images: Sequence[str], *roles: str) -> DataFrame:
+        """The ``view_images`` of each role, named in ``role_name``, from one scan."""
+        return self._images(as_roles(changes, roles), images, ROLE)
 
     def to_record(self) -> dict[str, Any]:
         return {"bindings": list(map(asdict, self.bindings)), "tags": list(map(asdict, self.tags))}

@@ -84,7 +84,7 @@ def publish_exports(
     def export(role: str) -> DataFrame:
         location = f"{output}/exports/{quote(role, safe='')}"
         exported = Table.create(spark, location, ORDERS.schema, properties={OWNER: f"{role} export"})
-        exported.overwrite(governance.view(table.read(), role).drop(ROLE))
+        exported.overwrite(governance.view(table.read(), role))
         return exported.read().select(F.lit(role).alias(ROLE), "*")
 
     return union_all(in_parallel(spark, *(partial(export, role) for role in roles)))
@@ -94,7 +94,7 @@ def create_role_view(orders: DataFrame, role: str) -> str:
     """Offer the orders to SQL as ``role`` sees them, and return the name of the view."""
     # View names ignore case and role names do not, so two roles must not end up sharing a view.
     view = quoted(f"orders_as_{role}" if role.isupper() else f"orders_as_{role}_{role.encode().hex()}")
-    orders_governance().view(orders, role).drop(ROLE).createOrReplaceTempView(view)
+    orders_governance().view(orders, role).createOrReplaceTempView(view)
     return view
 
 
@@ -123,7 +123,7 @@ def mask_amount_by_role(
 ) -> DataFrame:
     """All orders for each role, with only the mask bound. Role names compare exactly."""
     masked = orders_governance().unbind(REGION_ACCESS.name)
-    return masked.view(ORDERS.load(spark, data_dir), *roles).select(ROLE, *ORDER_ROW)
+    return masked.view_per_role(ORDERS.load(spark, data_dir), *roles).select(ROLE, *ORDER_ROW)
 
 
 def policy_impact_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def governed_change_feed(
 ) -> DataFrame:
     """The net changes that each role may see. A row that leaves its region is a plain delete."""
     pairs = feed.net_pairs(CHANGES.load(spark, data_dir), ORDER_COLUMNS)
-    seen = orders_governance().view_images(pairs, ["old", "new"], *roles)
+    seen = orders_governance().view_images_per_role(pairs, ["old", "new"], *roles)
     return stream_rows(seen).select(ROLE, *CHANGE_ROW)
 
 

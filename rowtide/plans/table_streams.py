@@ -36,7 +36,7 @@ def table_changes(
 ) -> DataFrame:
     """The net changes after a commit as a role sees them, or those of every commit by itself.
 
-    A table without row ids can only report every row that was written, as an insert.
+    A table without sound row ids can only report every row that was written, as an insert.
     """
     pairs = visible_pairs(LineageTable.open(spark, table), after, role=role, every_commit=every_commit)
     return _labelled(changelog_rows(pairs) if every_commit else stream_rows(pairs))
@@ -48,6 +48,11 @@ def create_stream(spark: SparkSession, table: str, name: str, or_replace: bool =
     log.info("stream %s is in mode %s at commit %d", name, stream.mode, stream.offset)
 
 
+def drop_stream(spark: SparkSession, table: str, name: str) -> None:
+    """End a stream, so that it no longer holds back expiry. One that does not exist is passed over."""
+    TableStream(LineageTable.open(spark, table), name).drop()
+
+
 def show_streams(spark: SparkSession, table: str) -> DataFrame:
     """A table's streams with what waits in each, as counted when it was written.
 

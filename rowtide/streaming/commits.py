@@ -33,12 +33,16 @@ def follow_query(
     checkpoint: str,
     continuous: bool = False,
     target_lag: timedelta = DEFAULT_LAG,
+    role: str | None = None,
 ) -> DerivedTable:
-    """Keep the result of a SQL query fresh as its table changes. The query names it {source}."""
+    """Keep the result of a SQL query fresh as its table changes. The query names it {source}.
+
+    A table with policies is only read as a ``role``.
+    """
 
     def run(rows: DataFrame) -> DataFrame:
         return spark.sql(query, source=rows)
 
-    derived = DerivedTable(LineageTable.open(spark, table), output, run, target_lag, definition=query)
+    derived = DerivedTable(LineageTable.open(spark, table), output, run, target_lag, definition=query, role=role)
     keep_fresh([derived], checkpoint, continuous)
     return derived

@@ -13,8 +13,7 @@ from rowtide.tables.snapshot import Step
 class ChangeStream:
     """An offset into a feed, for batch jobs. Looking at the changes beyond it does not move it.
 
-    It moves by whole commits, so the feed must be complete up to where it is consumed. The jobs in
-    ``rowtide.streaming`` are for feeds whose changes may arrive late.
+    It moves by whole commits. For a feed whose changes may arrive late, see ``backlog``.
     """
 
     def __init__(self, spark: SparkSession, location: str, name: str):
@@ -23,24 +22,30 @@ class ChangeStream:
         self._journal = Journal(spark, self.location)
 
     def exists(self) -> bool:
-        return self._journal.latest_version() >= 0
+        version = self._journal.latest_version()
+        return version >= 0 and not self._journal.read(version).get("dropped")
 
-    def register(self, start: int = 0, mode: str = "DEFAULT", *, or_replace: bool = False) -> Self:
+    def register(self, start: int = 0, mode: str = "DEFAULT", *, or_replace: bool = False, **notes: Any) -> Self:
         """Start the stream at the commit ``start``. One that exists stays, unless it is replaced."""
-        state = {"offset": start, "mode": mode, "consuming": None}
-        if not self._journal.append(0, state) and or_replace:
+        state = {"offset": start, "mode": mode, "consuming": None, **notes}
+        if not self._journal.append(0, state) and (or_replace or not self.exists()):
             self._save(self._journal.latest_version() + 1, state)
         return self
 
+    def drop(self) -> None:
+        """End the stream, if there is one, so that it holds back no history."""
+        if self.exists():
+            self._save(self._journal.latest_version() + 1, {"dropped": True})
+
     def _save(self, version: int, state: dict[str, Any]) -> None:
         if not self._journal.append(version, state):
             raise CommitConflict(f"another job is moving the stream {self.name}")
 
     def _state(self) -> tuple[int, dict[str, Any]]:
         version = self._journal.latest_version()
-        if version < 0:
+        if version < 0 or (state := self._journal.read(version)).get("dropped"):
             raise FileNotFoundError(f"there is no stream {self.name}")
-        return version, self._journal.read(version)
+        return version, state
 
     @property
     def offset(self) -> int:

@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.functions.names import quoted
-from rowtide.operators.inspection import depends_only_on, same_when_optimized
+from rowtide.operators.feed import is_insert
+from rowtide.operators.inspection import additive_roles, depends_only_on, same_when_optimized
+from rowtide.operators.policies import Governance
+from rowtide.operators.rows import all_of
 from rowtide.operators.skew import join_lookup
 from rowtide.sources.scratch import materialize_measured, short_lived_scratch
 from rowtide.tables.lineage import HistoryUnavailable, LineageTable
-from rowtide.tables.snapshot import OWNER, ROW_LINEAGE, Snapshot, Step
+from rowtide.tables.snapshot import INHERITED, OWNER, ROW_LINEAGE, Snapshot, Step
 
 Query = Callable[[DataFrame], DataFrame]
 
 # Table properties.
-TARGET_LAG, DEFINITION, RESULT = "target-lag-seconds", "definition", "result-columns"
+TARGET_LAG, DEFINITION, RESULT, SEEN_AS = "target-lag-seconds", "definition", "result-columns", "seen-as"
 
 DEFAULT_LAG = timedelta(minutes=20)
 
@@ -71,10 +74,12 @@ class Refresh:
 class DerivedTable:
     """The stored result of ``query`` over ``source``. It is a table too, so these can be chained.
 
-    A refresh reads the source's changelog for the keys that changed, and replaces the result for
-    just those. Where the query has no key, or the source was replaced or altered, it refreshes in
-    full. The query sees the source's declared columns, and its ``row_id`` if it has ids. It
-    sees true values: the source's policies do not pass to the result, which needs its own.
+    Counts and exact sums per group are refreshed by adding what the changed rows bring and taking
+    back what they brought before. For any other query a refresh replaces the result for the keys
+    that changed. Where the query has no key, or the source was replaced or altered, it refreshes in
+    full. The query sees the source's declared columns, and its ``row_id`` if it has ids.
+
+    A source with policies is only read as a ``role``, and the result holds what that role may see.
 
     ``definition`` stands for the query's logic: its SQL, or a version that is raised with it. When
     that or the result's columns change, the next refresh builds the table anew.
@@ -87,9 +92,10 @@ class DerivedTable:
         query: Query,
         target_lag: timedelta = DEFAULT_LAG,
         definition: str = "",
+        role: str | None = None,
     ):
         self.source, self.target_lag = source, target_lag
-        self._query, self._definition = query, definition
+        self._query, self._definition, self._role = query, definition, role
         self.table = LineageTable.create(source.spark, location, **self._declaration(source.snapshot()))
 
     def _declaration(self, source: Snapshot) -> dict[str, Any]:
@@ -99,14 +105,22 @@ class DerivedTable:
             OWNER: f"derived from {self.source.location}",
             DEFINITION: self._definition,
             RESULT: result.schema.toNullable().toDDL(),
-            ROW_LINEAGE: str("row_id" in result.columns).lower(),
+            SEEN_AS: repr((self._role, source.governance.get("bindings") or [])),
+            ROW_LINEAGE: INHERITED if "row_id" in result.columns else "false",
             **lag_property(self.target_lag),
         }
         return {"schema": result.drop("row_id").schema, "properties": properties}
 
-    def _input(self, snapshot: Snapshot) -> DataFrame:
+    def _seen(self, rows: DataFrame, snapshot: Snapshot) -> DataFrame:
+        """Versions of the source's rows as the query gets them."""
+        governance = Governance.from_record(snapshot.fields, snapshot.governance)
+        if governance.bindings and self._role is None:
+            raise PermissionError(f"{self.source.location} has policies, so it is read as a role")
         ids = ["row_id"] if snapshot.has_row_ids else []
-        return self.source.live(snapshot).select(*ids, *map(quoted, snapshot.columns))
+        return governance.view(rows, self._role or "").select(*ids, *map(quoted, snapshot.columns))
+
+    def _input(self, snapshot: Snapshot) -> DataFrame:
+        return self._seen(self.source.live(snapshot), snapshot)
 
     def read(self) -> DataFrame:
         """The stored result, in the query's own columns."""
@@ -125,23 +139,53 @@ class DerivedTable:
                 return Refresh("NO_CHANGES", (), step.position)
             self.table.overwrite(self._query(rows))
             return Refresh("FULL", (), step.position)
-        key = [] if reached is None else refresh_key(self._query, rows)
+        changes = None if reached is None else self._changes(source, reached)
         with short_lived_scratch(self.table.spark):
-            changed = self._changed_keys(key, reached, step.position) if key else None
-            if changed is None:
+            key = [] if changes is None else self._add_up(rows, *changes, step) or self._redo(rows, *changes, step)
+            if not key:
                 self.table.overwrite(self._query(rows), step=step)
                 return Refresh("FULL" if before.progress else "INITIAL", (), step.position)
-            keys, count = changed
-            affected = join_lookup(rows, keys, key, "left_semi", null_safe=True, count=count)
-            self.table.replace_keys(keys, self._query(affected), count=count, null_safe=True, step=step)
         self.table.tidy()
         return Refresh("INCREMENTAL", tuple(key), step.position)
 
-    def _changed_keys(self, key: list[str], after: int, until: int) -> tuple[DataFrame, int] | None:
-        """The keys that the commits touched and how many they are, or None if that is not known."""
+    def _changes(self, source: Snapshot, after: int) -> tuple[DataFrame, DataFrame] | None:
+        """The versions that later commits superseded and wrote, or None if that is not known."""
         try:
-            changes = self.source.changes(after, until)
+            changes = self.source.changes(after, source.commit_seq)
         except HistoryUnavailable:
             return None
-        keys, seen = materialize_measured(changes.select(*map(quoted, key)).distinct())
-        return keys, seen["rows"]
+        return self._seen(changes.where(~is_insert()), source), self._seen(changes.where(is_insert()), source)
+
+    def _redo(self, rows: DataFrame, removed: DataFrame, added: DataFrame, step: Step) -> list[str]:
+        """Run the query again for the keys that changed, if it has a key; return that."""
+        if key := refresh_key(self._query, rows):
+            keys, seen = materialize_measured(removed.union(added).select(*map(quoted, key)).distinct())
+            affected = join_lookup(rows, keys, key, "left_semi", null_safe=True, count=seen["rows"])
+            self.table.replace_keys(keys, self._query(affected), count=seen["rows"], null_safe=True, step=step)
+        return key
+
+    def _add_up(self, rows: DataFrame, removed: DataFrame, added: DataFrame, step: Step) -> list[str]:
+        """Adjust the groups that changed by the query's result for the changed rows alone, if it is
+        a plain GROUP BY; return its keys.
+
+        A sum that comes to 0 as values leave may be a sum of none, which is null. Only such groups
+        are computed from the source.
+        """
+        roles = None if changes_by_itself(self._query, rows) else additive_roles(self._query(_stand_in(rows)))
+        if roles is None:
+            return []
+        key, counts, sums = ([name for name, role in roles.items() if role == kind] for kind in ("key", "count", "sum"))
+        group, totals, stored = list(map(quoted, key)), [*counts, *sums], self.read()
+        taken_back = self._query(removed).withColumns({name: -F.col(quoted(name)) for name in totals})
+        deltas, seen = materialize_measured(self._query(added).union(taken_back))
+        keys, matching = deltas.select(*group).distinct(), {"null_safe": True, "count": seen["rows"]}
+        both = deltas.union(join_lookup(stored, keys, key, "left_semi", **matching))
+        summed = both.groupBy(*group).agg(*(F.sum(quoted(n)).cast(stored.schema[n].dataType).alias(n) for n in totals))
+        in_doubt = ~all_of(~F.col(quoted(name)).eqNullSafe(0) for name in sums)
+        groups, found = materialize_measured(summed.where(F.col(quoted(counts[0])) > 0), doubts=F.count_if(in_doubt))
+        fresh = groups.where(~in_doubt)
+        if found["doubts"]:
+            doubtful = groups.where(in_doubt).select(*group)
+            fresh = fresh.unionByName(join_lookup(self._query(rows), doubtful, key, "left_semi", **matching))
+        self.table.replace_keys(keys, fresh, **matching, step=step)
+        return key

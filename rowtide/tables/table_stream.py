@@ -1,19 +1,20 @@
 """A named stream on a table: what changed since it was last consumed."""
 
+import json
+from dataclasses import asdict
 from datetime import datetime
 from typing import Self
 
 from pyspark.sql import DataFrame
 
 from rowtide.operators import feed
-from rowtide.operators.evolution import RUN_TIME, write_time
+from rowtide.operators.evolution import RUN_TIME, Field, changes_between, write_time
 from rowtide.operators.merge import stream_clauses
 from rowtide.operators.pairs import stream_rows
-from rowtide.operators.policies import ROLE
 from rowtide.sources.storage import Folder
 from rowtide.tables.change_stream import ChangeStream
 from rowtide.tables.lineage import HistoryUnavailable, LineageTable
-from rowtide.tables.snapshot import KEY_COLUMNS, Step
+from rowtide.tables.snapshot import KEY_COLUMNS, Snapshot, Step
 
 STREAMS_FOLDER = "_streams"
 
@@ -27,7 +28,7 @@ def visible_pairs(
 ) -> DataFrame:
     """A table's net changes as pairs, or those of every commit by itself, as ``role`` sees them.
 
-    Without row ids, all that can be told is that each written row is an insert. A table that has
+    Without sound row ids, all that can be told is that each written row is an insert. A table that has
     policies is not read without a role.
     """
     snapshot, governance = table.snapshot(), table.governance()
@@ -38,12 +39,12 @@ def visible_pairs(
     else:
         pair_up = feed.insert_pairs
     pairs = pair_up(table.changes(after, until), snapshot.columns)
-    return governance.view_images(pairs, ["old", "new"], role or "").drop(ROLE)
+    return governance.view_images(pairs, ["old", "new"], role or "")
 
 
 class TableStream(ChangeStream):
-    """An offset that is kept with the table. Its changes come from the changelogs alone, so
-    reading or consuming it costs the same on a table of any size."""
+    """An offset that is kept with the table. Reading or consuming it touches only the files that
+    the commits beyond it wrote or marked."""
 
     def __init__(self, table: LineageTable, name: str):
         if not name.isidentifier():
@@ -55,7 +56,8 @@ class TableStream(ChangeStream):
     def create(cls, table: LineageTable, name: str, *, or_replace: bool = False) -> Self:
         """Start a stream at the table's current commit. One that exists stays, unless replaced."""
         now = table.snapshot()
-        return cls(table, name).register(now.commit_seq, now.stream_mode, or_replace=or_replace)
+        columns = list(map(asdict, now.fields))
+        return cls(table, name).register(now.commit_seq, now.stream_mode, or_replace=or_replace, columns=columns)
 
     @classmethod
     def all_on(cls, table: LineageTable) -> list[Self]:
@@ -81,20 +83,37 @@ class TableStream(ChangeStream):
 
         The columns that both tables have are copied. The target's others take their default on an
         insert, and on an update too if that is the time of the write. Changes that have no key, or
-        compete for one, go to the target's quarantine.
+        compete for one, go to the target's quarantine. Columns that the source has added, renamed
+        or dropped meanwhile change in the target too, once there are rows to deliver.
         """
-        into, source = target.snapshot(), self.table.snapshot()
-        if KEY_COLUMNS not in into.properties:
+        if KEY_COLUMNS not in target.snapshot().properties:
             raise ValueError(f"{target.location} declares no {KEY_COLUMNS} to merge by")
-        copied = [name for name in into.columns if name in source.columns and name not in into.key]
-        own = (field for field in into.fields if field.name not in source.columns)
-        stamps = {field.name: write_time(run_time) for field in own if field.default == RUN_TIME}
+        source = self.table.snapshot()
 
         def merge(after: int, until: int, step: Step) -> None:
             net = stream_rows(visible_pairs(self.table, after, until, role))
-            clauses = stream_clauses(copied, stamps)
-            target.merge(net, into.key, clauses, quarantine=True, step=step, run_time=run_time)
+            into = self._carry_schema(source.fields, target)
+            copied = [name for name in into.columns if name in source.columns and name not in into.key]
+            own = (field for field in into.fields if field.name not in source.columns)
+            stamps = {field.name: write_time(run_time) for field in own if field.default == RUN_TIME}
+            target.merge(net, into.key, stream_clauses(copied, stamps), quarantine=True, step=step, run_time=run_time)
 
         offset = self.consume(source.commit_seq, merge)
         target.tidy()
         return offset
+
+    def _carry_schema(self, fields: tuple[Field, ...], target: LineageTable) -> Snapshot:
+        """Repeat on ``target`` what happened, by column id, to the source's columns since it last looked.
+
+        The target remembers the source's columns in the same record. A change that it cannot
+        follow, such as a drop of its key, raises before any row is merged.
+        """
+        into, note, now = target.snapshot(), f"columns of {self.location}", list(map(asdict, fields))
+        seen = json.loads(into.properties[note]) if note in into.properties else self._state()[1].get("columns", now)
+        if seen == now:
+            return into
+        known = {column["id"] for column in seen}
+        shared = [Field(**column) for column in seen if column["name"] in into.columns]
+        ids, own = {field.id for field in shared}, set(into.columns) - {field.name for field in shared}
+        wanted = [field for field in fields if field.id in ids or (field.id not in known and field.name not in own)]
+        return target.alter(*changes_between(shared, wanted), properties={note: json.dumps(now)})

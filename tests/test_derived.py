@@ -17,7 +17,7 @@ from rowtide.sources.inputs import CHANGES, ORDER_COLUMNS, ORDERS
 from rowtide.sources.literals import literal_rows
 from rowtide.tables.derived import DerivedTable, refresh_key
 from rowtide.tables.lineage import LineageTable
-from rowtide.tables.snapshot import Step
+from rowtide.tables.snapshot import ROWS, Step
 from rowtide.tables.summary import MaintainedSummary
 from tests.support import bag
 
@@ -163,3 +163,35 @@ def test_a_mirror_takes_up_new_columns_and_keeps_its_policies(spark, home, tmp_p
     source.alter(drop_column("price"), add_column("price", "string"))
     with pytest.raises(TypeError, match="price"):
         mirror.refresh()
+
+
+def test_counts_and_sums_are_refreshed_from_the_changed_rows_alone(spark, home, tmp_path):
+    def monthly(rows):
+        groups = rows.groupBy("shop", F.month("day").alias("month"))
+        return groups.agg(F.count("*").alias("n"), F.sum("price").alias("total"))
+
+    source = LineageTable.create(spark, home, SCHEMA)
+    prices = [("a", 1, 5), ("a", 1, 7), ("a", 2, 1), ("a", 3, 4), ("a", 3, None), (None, 1, 2), (None, 1, -2)]
+    prices.append(("b", 1, 9))
+    source.append(literal_rows(spark, [(shop, date(2025, month, 1), price) for shop, month, price in prices], SCHEMA))
+    derived = DerivedTable(source, str(tmp_path / "monthly"), monthly)
+    derived.refresh()
+    source.update(F.col("price") == 7, {"price": F.lit(8)})
+    assert derived.refresh().key == ("shop", "month")
+    assert bag(derived.table.last_written(ROWS), "shop", "month", "n", "total") == bag([("a", 1, 2, 13)])
+    source.delete(F.col("price").isin(4, 9))
+    source.update(F.col("price") == 1, {"shop": F.lit(None), "day": F.lit(date(2025, 1, 1)), "price": F.lit(0)})
+    assert derived.refresh().mode == "INCREMENTAL"
+    assert bag(derived.read()) == bag([("a", 1, 2, 13), ("a", 3, 1, None), (None, 1, 3, 0)])
+
+
+def test_a_query_cannot_unmask_its_source(spark, home, tmp_path):
+    source = LineageTable.create(spark, home, SCHEMA)
+    source.append(literal_rows(spark, [("a", None, 10)], SCHEMA))
+    source.govern(lambda rules: rules.bind(Policy("hide", MASK, "bigint", "{role} = 'owner'", "-1"), "price"))
+    with pytest.raises(PermissionError):
+        DerivedTable(source, str(tmp_path / "nobody"), lambda rows: rows)
+    seen = DerivedTable(source, str(tmp_path / "guest"), lambda rows: rows.groupBy("price").count(), role="guest")
+    seen.refresh()
+    source.append(literal_rows(spark, [("b", None, 20)], SCHEMA))
+    assert seen.refresh().mode == "INCREMENTAL" and bag(seen.read()) == bag([(-1, 2)])

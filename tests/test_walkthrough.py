@@ -143,7 +143,7 @@ def test_each_role_sees_its_share_also_after_a_rename(orders):
     try:
         governance, rows = orders.governance(), orders.read()
         roles = ("ACCOUNTADMIN", "FINANCE_ADMIN", "US_ANALYST", "EU_ANALYST", "GUEST")
-        seen = bag(governance.view(rows, *roles), "role_name", "order_id", "total")
+        seen = bag(governance.view_per_role(rows, *roles), "role_name", "order_id", "total")
     finally:
         orders.alter(rename_column("total", "amount"), rename_column("market", "region"))
     true_amounts = {1: "150", 2: "299.99", 3: "350", 5: "550", 6: "650"}
