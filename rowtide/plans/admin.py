@@ -11,8 +11,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.names import quoted
+from rowtide.functions.names import quoted, sql_text
 from rowtide.operators import evolution, merge
+from rowtide.operators.classify import HIDDEN_TEXT, sensitive_columns
+from rowtide.operators.inspection import columns_read
 from rowtide.operators.policies import MASK, ROW_ACCESS, Governance, Policy
 from rowtide.plans.orders import TABLE_PROPERTIES
 from rowtide.sources.literals import literal_rows
@@ -20,15 +22,20 @@ from rowtide.sources.storage import Folder
 from rowtide.tables.base import BaseTable
 from rowtide.tables.journal import JOURNAL_FOLDER
 from rowtide.tables.lineage import MARKS, LineageTable
+from rowtide.tables.publication import Publication
 from rowtide.tables.records import RecordReplica
 from rowtide.tables.replica import Replica
+from rowtide.tables.retained import RetainedFeed
 from rowtide.tables.snapshot import OWNER, ROWS, Snapshot
 from rowtide.tables.table import Table
 from rowtide.tables.table_stream import TableStream
 
 log = logging.getLogger(__name__)
 
-KINDS = {kind.__name__: kind for kind in (Table, LineageTable, Replica, RecordReplica)}
+KINDS = {kind.__name__: kind for kind in (Table, LineageTable, Replica, RecordReplica, RetainedFeed, Publication)}
+
+# The tag on a column that was found to hold personal data; its value is the column's name then.
+FOUND_AS = "personal_data_found_as"
 
 
 def _open(spark: SparkSession, table: str) -> BaseTable:
@@ -39,9 +46,10 @@ def _assignments(texts: Sequence[str]) -> dict[str, str]:
     return {name.strip(): value.strip() for name, value in (text.split("=", 1) for text in texts)}
 
 
-def _report(table: BaseTable, after: Snapshot) -> None:
+def _finish(table: LineageTable, after: Snapshot) -> None:
     counts = {part.kind: part.rows for part in after.changelog or ()}
     log.info("%s is at commit %d; changelog: %s", table.location, after.commit_seq, counts)
+    table.tidy()
 
 
 def create_table(
@@ -63,6 +71,14 @@ def create_table(
     )
 
 
+def drop_table(spark: SparkSession, table: str) -> None:
+    """End a table and its streams. One that does not exist is passed over, and no file is removed."""
+    found = LineageTable(spark, table)
+    for stream in TableStream.all_on(found):
+        stream.drop()
+    found.drop()
+
+
 def run_query(spark: SparkSession, query: str, tables: Sequence[str] = (), role: str = "") -> DataFrame:
     """Run a SELECT over tables as a role sees them. A table given as name=location is written {name}."""
     seen = {name: read_table(spark, location, role) for name, location in _assignments(tables).items()}
@@ -83,7 +99,7 @@ def insert_rows(
     """
     opened = LineageTable.open(spark, table)
     rows = run_query(spark, query, tables, role).toDF(*(columns or opened.snapshot().columns))
-    _report(opened, opened.append(rows))
+    _finish(opened, opened.append(rows))
 
 
 def merge_rows(
@@ -99,37 +115,44 @@ def merge_rows(
 ) -> None:
     """Merge the result of a query into a table by key; by default, update or insert every row.
 
-    The conditions read the query's columns, and those that the table has too are written.
+    The conditions read the query's columns, and those that the table has too, in any case of
+    letters, are written. A column that serves neither purpose is taken for a mistake.
     """
     opened, rows = LineageTable.open(spark, table), run_query(spark, query, tables, role)
-    values = {name: merge.source(name) for name in opened.snapshot().columns if name in rows.columns}
+    spelling = {name.lower(): name for name in opened.snapshot().columns}
+    rows = rows.toDF(*(spelling.get(name.lower(), name) for name in rows.columns))
+    on = [spelling.get(name.lower(), name) for name in on]
+    values = {name: merge.source(name) for name in rows.columns if name in spelling.values()}
     conditions = {"_delete": delete_when, "_update": update_when, "_insert": insert_when}
+    used = {name.lower() for name in (*values, *on, *columns_read(rows.selectExpr(*conditions.values())))}
+    if unused := [name for name in rows.columns if name.lower() not in used]:
+        raise ValueError(f"the table has no columns {unused}, and no condition reads them")
     clauses = [
         merge.when_matched_delete(merge.source("_delete")),
         merge.when_matched_update(values, merge.source("_update")),
         merge.when_not_matched_insert(values, merge.source("_insert")),
     ]
     decided = rows.withColumns({name: F.expr(condition) for name, condition in conditions.items()})
-    _report(opened, opened.merge(decided, on, clauses))
+    _finish(opened, opened.merge(decided, on, clauses))
 
 
 def update_rows(spark: SparkSession, table: str, where: str, assign: Sequence[str]) -> None:
     """Update the rows that meet a condition. Each assignment is written column=expression."""
     opened = LineageTable.open(spark, table)
     values = {name: F.expr(value) for name, value in _assignments(assign).items()}
-    _report(opened, opened.update(F.expr(where), values))
+    _finish(opened, opened.update(F.expr(where), values))
 
 
 def delete_rows(spark: SparkSession, table: str, where: str) -> None:
     """Delete the rows that meet a condition."""
     opened = LineageTable.open(spark, table)
-    _report(opened, opened.delete(F.expr(where)))
+    _finish(opened, opened.delete(F.expr(where)))
 
 
 def restore_table(spark: SparkSession, table: str, commit: int) -> None:
     """Undo everything after a commit, with a new commit that streams can follow."""
     opened = LineageTable.open(spark, table)
-    _report(opened, opened.restore(commit))
+    _finish(opened, opened.restore(commit))
 
 
 def add_column(spark: SparkSession, table: str, name: str, data_type: str) -> None:
@@ -148,9 +171,9 @@ def rename_column(spark: SparkSession, table: str, name: str, new_name: str) ->
 
 
 def rewrite_table(spark: SparkSession, table: str) -> None:
-    """Compact a table: fewer files and no marks, with every row and id as it was."""
+    """Compact a table: files of a good size and no marks, with every row and id as it was."""
     opened = LineageTable.open(spark, table)
-    _report(opened, opened.compact())
+    _finish(opened, opened.compact())
 
 
 def expire_versions(spark: SparkSession, table: str, retain_from: int) -> DataFrame:
@@ -192,6 +215,28 @@ def set_tag(
     _open(spark, table).govern(lambda rules: rules.set_tag(name, value, column))
 
 
+def classify_table(spark: SparkSession, table: str, allow_when: str = "{role} = 'PRIVACY_OFFICER'") -> DataFrame:
+    """Tag and mask the columns of a table that hold mail addresses, phone numbers or network addresses.
+
+    Run it again as the table grows. A column stays tagged, with the name that it had when it was
+    found, through any renames. The stored values do not change. Returns the table's rules.
+    """
+    opened = _open(spark, table)
+    governance = opened.governance()
+    unknown = (quoted(field.name) for field in governance.fields if governance.get_tag(FOUND_AS, field.name) is None)
+    found = sensitive_columns(opened.read().select(*unknown))
+    mask = Policy("hide_personal_data", MASK, "string", allow_when, sql_text(HIDDEN_TEXT))
+
+    def protect(rules: Governance) -> Governance:
+        for column in found:
+            rules = rules.bind(mask, column).set_tag(FOUND_AS, column, column)
+        return rules
+
+    if found:
+        opened.govern(protect)
+    return table_rules(spark, table)
+
+
 def read_table(
     spark: SparkSession, table: str, role: str = "", as_of: int | None = None, at: datetime | None = None
 ) -> DataFrame:
@@ -219,7 +264,8 @@ def list_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The tables that lie directly in a folder, with their kind, last commit and stream mode."""
     home = Folder(spark, folder)
     names = (name for name in sorted(home.names()) if home.has(f"{name}/{JOURNAL_FOLDER}"))
-    snapshots = {name: BaseTable(spark, f"{folder}/{name}").snapshot() for name in names}
+    found = {name: BaseTable(spark, f"{folder}/{name}") for name in names}
+    snapshots = {name: table.snapshot() for name, table in found.items() if table.exists()}
     return literal_rows(
         spark,
         ((name, s.kind, s.commit_seq, s.next_row_id, s.stream_mode) for name, s in snapshots.items()),

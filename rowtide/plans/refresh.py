@@ -1,8 +1,7 @@
 """Derived tables and summaries of the orders, built in full or refreshed from changes.
 
-These jobs move by whole commits and do not look back, so refresh only up to a commit whose changes
-have all arrived; ``refresh_lag_report`` shows how long that takes. ``rowtide.streaming`` has no such
-limit.
+These jobs move by commits, and each run also takes the changes of earlier commits that have arrived
+since the last, so a table always ends as a full build from the feed would.
 """
 
 import logging
@@ -28,6 +27,7 @@ from rowtide.plans.orders import (
 )
 from rowtide.sources.inputs import CHANGES, ORDER_COLUMNS, ORDERS
 from rowtide.sources.scratch import scratch_location
+from rowtide.tables.backlog import FEED, backlog
 from rowtide.tables.derived import DEFAULT_LAG, DerivedTable, Refresh, lag_property
 from rowtide.tables.lineage import LineageTable
 from rowtide.tables.snapshot import OWNER, ROWS, Snapshot, Step
@@ -36,9 +36,6 @@ from rowtide.tables.table import Table
 
 log = logging.getLogger(__name__)
 
-# The name under which a table saves the last commit of the feed that it holds.
-FEED = "feed"
-
 SUMMARY_SCHEMA = f"region string, total_orders bigint, total_revenue {MONEY_TOTAL}"
 MONTHLY_SCHEMA = (
     f"region string, order_month string, total_orders bigint, total_revenue {MONEY_TOTAL}, "
@@ -63,19 +60,18 @@ def rebuild_enriched(
 
 
 def refresh_enriched(
-    spark: SparkSession, orders: str, changes: str, output: str, commit: int
+    spark: SparkSession, orders: str, changes: str, output: str, commit: int | None = None
 ) -> LineageTable:
-    """Bring the enriched table to ``commit``. After the first build only later commits are read,
-    and only rows that really differ are written."""
+    """Bring the enriched table to ``commit`` or the feed's end. After the first build only new
+    changes are applied, and only rows that really differ are written."""
     properties = {OWNER: "incrementally enriched orders"}
     table = LineageTable.create(spark, output, ENRICHED_SCHEMA, properties=properties)
-    raw, step = CHANGES.read(spark, changes), Step(FEED, commit)
-    reached = table.snapshot().progress.get(FEED)
-    if reached is None:
-        state = feed.state_at(ORDERS.read(spark, orders), raw, ORDER_COLUMNS, commit)
-        table.append(enrich(state), step=step)
+    progress = table.snapshot().progress
+    due = backlog(CHANGES.read(spark, changes), progress, commit)
+    if FEED not in progress:
+        table.append(enrich(feed.state_at(ORDERS.read(spark, orders), due.fresh, ORDER_COLUMNS)), step=due.step)
         return table
-    versions = feed.last_versions(enrich(feed.commit_range(raw, reached, commit)), ENRICHED_COLUMNS)
+    versions = feed.last_versions(enrich(due.changes()), ENRICHED_COLUMNS)
     values = {name: source(name) for name in ENRICHED_COLUMNS}
     changed = ~image(ENRICHED_COLUMNS).eqNullSafe(F.struct(*(v.alias(n) for n, v in values.items())))
     clauses = [
@@ -84,13 +80,13 @@ def refresh_enriched(
         when_not_matched_insert(values, source("present")),
     ]
     table.tidy()
-    table.merge(versions, ["row_id"], clauses, step=step)
+    table.merge(versions, ["row_id"], clauses, step=due.step)
     return table
 
 
-def _refresh_summary(summary: MaintainedSummary, changes: DataFrame, commit: int) -> Snapshot:
-    reached = summary.table.snapshot().progress.get(FEED, 0)
-    return summary.refresh(feed.commit_range(changes, reached, commit), Step(FEED, commit))
+def _refresh_summary(summary: MaintainedSummary, changes: DataFrame, commit: int | None) -> Snapshot:
+    due = backlog(changes, summary.table.snapshot().progress, commit)
+    return summary.refresh(due.changes(), due.step)
 
 
 def refresh_region_summary(
@@ -113,8 +109,7 @@ def refresh_customer_totals(
 ) -> DataFrame:
     """Bring the totals and extremes per customer to ``commit`` or the feed's end, and return them."""
     summary = MaintainedSummary(spark, output, CUSTOMER_TOTALS, ORDERS.read(spark, orders))
-    raw = CHANGES.read(spark, changes)
-    return summary.read(_refresh_summary(summary, raw, feed.last_commit(raw) if commit is None else commit))
+    return summary.read(_refresh_summary(summary, CHANGES.read(spark, changes), commit))
 
 
 def _verify_total(summary: DataFrame, rows: DataFrame) -> None:
@@ -198,13 +193,12 @@ def refresh_chain(
 
     Every table works out for itself whether it can follow incrementally, and by which key.
     """
-    upstream, raw = open_orders(spark, orders, f"{output}/orders"), CHANGES.read(spark, changes)
-    reached = upstream.snapshot().progress.get(FEED, 0)
-    commit = feed.last_commit(raw) if commit is None else commit
-    if commit > reached:
-        fresh = feed.commit_range(raw, reached, commit)
-        written = feed.last_versions(fresh, ORDER_COLUMNS).where("present").select(*ORDER_ROW)
-        upstream.replace_keys(fresh.select("row_id"), written, step=Step(FEED, commit))
+    upstream = open_orders(spark, orders, f"{output}/orders")
+    progress = upstream.snapshot().progress
+    due = backlog(CHANGES.read(spark, changes), progress, commit)
+    if due.step.position > progress.get(FEED, 0) or due.revised is not None:
+        written = feed.last_versions(due.changes(), ORDER_COLUMNS).where("present").select(*ORDER_ROW)
+        upstream.replace_keys(due.changes().select("row_id"), written, step=due.step)
         upstream.tidy()
 
     chain = {}

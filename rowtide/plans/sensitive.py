@@ -1,17 +1,24 @@
 """Finding personal data in the order records, tagging it and masking it."""
 
 import logging
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.functions.names import quoted
 from rowtide.operators import note_model
 from rowtide.operators.classify import detector_hits, mask_cells, named_cells
-from rowtide.operators.records import last_cell
+from rowtide.operators.evolution import Field, changes_between
+from rowtide.operators.feed import commit_range
+from rowtide.operators.records import SchemaHistory, last_cell
+from rowtide.plans.admin import FOUND_AS, classify_table, read_table
 from rowtide.plans.governance import CATEGORY, PERSONAL
-from rowtide.sources.inputs import BATCHES
+from rowtide.sources.inputs import BATCHES, SCHEMA_CHANGES
 from rowtide.sources.scratch import materialize, scratch_location
+from rowtide.tables.snapshot import Step
 from rowtide.tables.table import Table
 
 log = logging.getLogger(__name__)
@@ -85,3 +92,49 @@ def classify_then_mask(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_sensitive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's chance of having personal data in its delivery note."""
     return train_note_model(spark, BATCHES.path(data_dir), scratch_location(spark))
+
+
+def _stored_fields(history: SchemaHistory, commit: int | None) -> list[Field]:
+    """The columns at ``commit``. Spark cannot hold two names that differ only in case, so a name that
+    another column has in another spelling is stored with its column's number."""
+
+    def stored(field: Field) -> Field:
+        others = (naming.name for naming in history.namings() if naming.id != field.id and naming.name != field.name)
+        clashes = field.name.casefold() in {"record_id", *map(str.casefold, others)}
+        return replace(field, name=f"{field.name} #{field.id}") if clashes else field
+
+    return list(map(stored, history.fields(commit)))
+
+
+def store_and_classify(
+    spark: SparkSession, batches: str, schema_changes: str, table: str, scans: Sequence[int] = (80, 160)
+) -> Table:
+    """Load the records into a table with real columns, following their schema changes, and classify
+    it when it has grown to each of the commits ``scans``. A rerun passes over what is done."""
+    records, history = BATCHES.read(spark, batches), SchemaHistory.read(SCHEMA_CHANGES.read(spark, schema_changes))
+    stored, fields, reached = Table.create(spark, table, "record_id bigint"), [], None
+    for stage, commit in enumerate([*sorted(scans), None]):
+        earlier, fields = fields, _stored_fields(history, commit)
+        stored.alter(*changes_between(earlier, fields), step=Step("columns", stage))
+        columns = {field.name: field.id for field in fields}
+        rows = history.project(commit_range(records, reached, commit), columns, "record_id")
+        stored.append(rows, step=Step("rows", stage))
+        if commit is not None and not stored.snapshot().done(Step("columns", stage + 1)):
+            classify_table(spark, table)
+        reached = commit
+    return stored
+
+
+def classified_table_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of the grown and classified table as an ordinary reader sees it, with its column's tag."""
+    table = store_and_classify(spark, BATCHES.path(data_dir), SCHEMA_CHANGES.path(data_dir), scratch_location(spark))
+    history, governance = SchemaHistory.read(SCHEMA_CHANGES.load(spark, data_dir)), table.governance()
+
+    def cell(field: Field, stored: Field) -> Column:
+        found_as = governance.get_tag(FOUND_AS, stored.name)
+        tag = None if found_as is None else found_as.removesuffix(f" #{field.id}")
+        return F.struct(F.lit(field.name), F.lit(tag).cast("string"), F.col(quoted(stored.name)).alias("text"))
+
+    cells = F.array(*map(cell, history.fields(), _stored_fields(history, None)))
+    typed = cells.cast("array<struct<column_name: string, tagged_as: string, cell_text: string>>")
+    return read_table(spark, table.location).select("record_id", F.inline(typed))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +13,15 @@ from rowtide.operators.evolution import RUN_TIME, write_time
 from rowtide.operators.merge import merge_hazards, stream_clauses
 from rowtide.operators.pairs import stream_rows
 from rowtide.operators.rows import has_key, latest_per_key
-from rowtide.operators.skew import join_lookup
+from rowtide.operators.skew import as_lookup, join_lookup
 from rowtide.plans.orders import NOMINAL_RUN_TIME
+from rowtide.session import in_parallel
 from rowtide.sources.inputs import CHANGES, ORDER_COLUMNS, ORDERS, TARGET
 from rowtide.sources.scratch import materialize_measured, scratch_location
+from rowtide.tables.backlog import Backlog, backlog
 from rowtide.tables.change_stream import ChangeStream
 from rowtide.tables.lineage import LineageTable
-from rowtide.tables.snapshot import KEY_COLUMNS, QUARANTINE, ROW_LINEAGE, Step
+from rowtide.tables.snapshot import KEY_COLUMNS, QUARANTINE, ROW_LINEAGE, ROWS, Step
 
 KEY = ("order_id",)
 VALUES = ("product_name", "amount", "region")
@@ -44,11 +47,34 @@ def open_target(spark: SparkSession, initial: str, location: str) -> LineageTabl
     return target
 
 
+def _open_with_backlog(
+    spark: SparkSession, changes: str, initial: str, target: str, commit: int | None = None
+) -> list[LineageTable | Backlog]:
+    found = LineageTable(spark, target)
+    progress = found.snapshot().progress if found.exists() else {}
+    due = partial(backlog, CHANGES.read(spark, changes), progress, commit)
+    return in_parallel(spark, partial(open_target, spark, initial, target), due)
+
+
 def _net_changes(changes: DataFrame) -> DataFrame:
     net = stream_rows(feed.net_pairs(changes, ORDER_COLUMNS))
     return net.select("row_id", "commit_seq", "change_action", "is_update", *KEY, *VALUES)
 
 
+def _catching_up(due: Backlog) -> DataFrame:
+    """The net changes of the new commits, and for each row with a late change its last state.
+
+    What the target has of such a row is not known, so it is overwritten or inserted, or deleted.
+    """
+    if due.revised is None:
+        return _net_changes(due.fresh)
+    revised = partial(join_lookup, lookup=due.revised.select("row_id").distinct(), on="row_id")
+    history = due.revised.union(revised(due.fresh, how="left_semi"))
+    last = latest_per_key(history.drop("arrived_at"), ["row_id"], ["commit_seq", "change_type"])
+    restated = last.select("row_id", "commit_seq", "change_type", feed.is_insert(), *KEY, *VALUES)
+    return _net_changes(revised(due.fresh, how="left_anti")).union(restated)
+
+
 def merge_stream(
     spark: SparkSession,
     changes: str,
@@ -59,19 +85,15 @@ def merge_stream(
 ) -> LineageTable:
     """Merge the net changes that the target has not consumed yet, and then advance its stream.
 
-    It consumes up to the feed's end, or to ``commit`` if later ones may still be incomplete. Changes
-    without a key, and several that would act on one key, go to the quarantine. A changed key leaves
-    its old row behind; ``merge_hazard_report`` finds such keys beforehand.
+    It consumes up to the feed's end or to ``commit``, and also what has arrived late for earlier
+    commits. Changes without a key, and several that would act on one key, go to the quarantine. A
+    changed key leaves its old row behind; ``merge_hazard_report`` finds such keys beforehand.
     """
-    table, raw = open_target(spark, initial, target), CHANGES.read(spark, changes)
+    table, due = _open_with_backlog(spark, changes, initial, target, commit)
     clauses = stream_clauses(VALUES, {"last_updated": write_time(run_time)})
-
-    def merge(after: int, until: int, step: Step) -> None:
-        net = _net_changes(feed.commit_range(raw, after, until))
-        table.merge(net, KEY, clauses, quarantine=True, step=step, run_time=run_time)
-
-    stream = ChangeStream(spark, f"{target}/{OFFSETS_FOLDER}", "merge").register()
-    stream.consume(feed.last_commit(raw) if commit is None else commit, merge)
+    table.merge(_catching_up(due), KEY, clauses, quarantine=True, step=due.step, run_time=run_time)
+    # The target's own record is what makes a rerun harmless; the stream shows the offset to others.
+    ChangeStream(spark, f"{target}/{OFFSETS_FOLDER}", "merge").register().consume(due.step.position, lambda *_: None)
     table.tidy()
     return table
 
@@ -81,15 +103,19 @@ def replace_by_key(
 ) -> LineageTable:
     """Remove every key that the net changes mention, then write each key's newest row.
 
-    Unlike a merge, this follows the source when a key is changed or used again.
+    Unlike a merge, this follows the source when a key is changed or used again. A rerun on a feed
+    that has not grown does nothing.
     """
-    table = open_target(spark, initial, target)
+    table, due = _open_with_backlog(spark, changes, initial, target)
+    if table.snapshot().done(due.step):
+        return table
     net, seen = materialize_measured(_net_changes(CHANGES.read(spark, changes)))
     written = net.where(has_key(KEY) & (F.col("change_action") == "INSERT"))
     newest = latest_per_key(written, KEY, ["commit_seq", "row_id"]).select(*KEY, *VALUES)
     keyless = table.unseen(net.where(~has_key(KEY)), ["commit_seq", "row_id", "change_action"], QUARANTINE)
     set_aside = {QUARANTINE: keyless.withColumn("reason", F.lit("NULL_KEY"))}
-    table.replace_keys(net.select(*KEY), newest, count=seen["rows"], beside=set_aside, run_time=run_time)
+    keys = net.select(*KEY)
+    table.replace_keys(keys, newest, count=seen["rows"], beside=set_aside, step=due.step, run_time=run_time)
     return table
 
 
@@ -99,7 +125,7 @@ def backfill(
     """Append the orders whose key the target lacks; of several, the one with the greatest row id."""
     table = open_target(spark, initial, target)
     keyed = ORDERS.read(spark, orders).where(has_key(KEY)).select("row_id", *KEY, *VALUES)
-    held = table.read().select(*KEY).distinct()
+    held = as_lookup(table.read().select(*KEY).distinct(), table.snapshot().count(ROWS))
     missing = latest_per_key(keyed, KEY, ["row_id"]).join(held, list(KEY), "left_anti")
     table.append(missing.drop("row_id"), run_time=run_time)
     return table

@@ -1,11 +1,20 @@
 """Publishing Parquet folders under a name in the Spark catalog, where other readers find them."""
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rowtide.functions.names import sql_text
+from rowtide.functions.names import quoted, sql_text
+
+
+def _release(spark: SparkSession, name: str) -> None:
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"{name} exists as a {kind} table and will not be replaced")
+        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
 
 
 def register_table(
@@ -20,11 +29,7 @@ def register_table(
     An earlier external table of that name loses its catalog entry and keeps its files. A managed
     table or a view is never replaced, because dropping it would destroy something.
     """
-    if spark.catalog.tableExists(name):
-        kind = spark.catalog.getTable(name).tableType
-        if kind != "EXTERNAL":
-            raise ValueError(f"{name} exists as a {kind} table and will not be replaced")
-        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+    _release(spark, name)
     settings = ", ".join(f"{sql_text(k)} = {sql_text(v)}" for k, v in (properties or {}).items())
     spark.sql(
         f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet "
@@ -32,3 +37,29 @@ def register_table(
         {"name": name},
     )
     return spark.table(name)
+
+
+def register_partitions(
+    spark: SparkSession, name: str, home: str, schema: StructType, column: str, folders: Mapping[str | None, str]
+) -> None:
+    """Like ``register_table``, for a table with one of the ``folders`` for each value of ``column``.
+
+    The entry is built under another name first, so readers never find half of its partitions.
+    """
+    draft = {"draft": f"{name}_{uuid.uuid4().hex}"}
+    spark.sql(
+        f"CREATE TABLE IDENTIFIER(:draft) ({schema.toDDL()}) USING parquet "
+        f"PARTITIONED BY ({quoted(column)}) LOCATION {sql_text(home)}",
+        draft,
+    )
+    try:
+        partitions = " ".join(
+            f"PARTITION ({quoted(column)} = {'NULL' if value is None else sql_text(value)}) LOCATION {sql_text(folder)}"
+            for value, folder in folders.items()
+        )
+        if partitions:
+            spark.sql(f"ALTER TABLE IDENTIFIER(:draft) ADD {partitions}", draft)
+        _release(spark, name)
+        spark.sql("ALTER TABLE IDENTIFIER(:draft) RENAME TO IDENTIFIER(:name)", {**draft, "name": name})
+    finally:
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:draft)", draft)

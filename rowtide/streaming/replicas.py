@@ -125,10 +125,20 @@ def follow_region_summary(
     output: str,
     checkpoint: str,
     pace: Pace = CATCH_UP,
+    name: str = "orders_summary_live",
 ) -> MaintainedSummary:
-    """Build the summary by region once, and write it anew after each batch of the feed."""
+    """Build the summary by region once, and write it anew after each batch of the feed.
+
+    Each time it is registered in the catalog as ``name``, as plain Parquet that any engine reads.
+    """
     summary = MaintainedSummary(spark, output, REGION_TOTALS, ORDERS.read(spark, orders))
-    follow(spark, CHANGES, changes, checkpoint, summary.refresh, pace, _needed(*REGION_TOTALS.inputs))
+
+    def deliver(batch: DataFrame, step: Step) -> None:
+        summary.refresh(batch, step)
+        summary.register(name)
+
+    summary.register(name)
+    follow(spark, CHANGES, changes, checkpoint, deliver, pace, _needed(*REGION_TOTALS.inputs))
     return summary
 
 
@@ -149,7 +159,7 @@ def follow_as_roles(
     governance = orders_governance()
 
     def open_replica(role: str) -> Replica:
-        initial = governance.view(ORDERS.read(spark, orders), role).drop(ROLE)
+        initial = governance.view(ORDERS.read(spark, orders), role)
         location = f"{output}/{quote(role, safe='')}"
         return Replica.seeded(spark, location, initial, ["row_id"], f"{role} replica")
 

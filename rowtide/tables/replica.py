@@ -7,19 +7,28 @@ from typing import ClassVar, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.functions.names import quoted
 from rowtide.operators.evolution import conform
-from rowtide.operators.rows import key_range, latest_per_key, union_all
-from rowtide.operators.skew import as_lookup, join_lookup
+from rowtide.operators.pairs import differs
+from rowtide.operators.rows import image, key_range, latest_per_key, union_all, within_range
+from rowtide.operators.skew import join_lookup, narrow_to
 from rowtide.tables.base import BaseTable, Beside
 from rowtide.tables.snapshot import KEY_COLUMNS, OWNER, ROWS, Part, Snapshot, Step
 
 PENDING, SETTLED = "pending", "settled"
 VERSION = ("commit_seq", "present", "tiebreak")
+# Table properties for a feed in which the later of two changes wins, whether it deletes or not.
+VERSION_ORDER = "version-order"
+TIEBREAK_FIRST = {VERSION_ORDER: "commit_seq,tiebreak,present"}
 
 PENDING_PARTS = 16
 SETTLE_SHARE = 0.2
 
 
+def _order(snapshot: Snapshot) -> list[str]:
+    return snapshot.properties.get(VERSION_ORDER, ",".join(VERSION)).split(",")
+
+
 class Replica(BaseTable):
     """For each key, the version with the greatest ``commit_seq``, ``present`` and ``tiebreak``.
 
@@ -27,7 +36,7 @@ class Replica(BaseTable):
     size; the winner is picked when reading. A version with ``present`` false is a tombstone. It is
     kept for good, which is why a late change can never revive a deleted row.
 
-    The loaded rows are older than any change and may repeat a key. Every so often ``apply`` merges
+    The loaded rows are older than any change and may repeat a key, and null is a key too. Every so often ``apply`` merges
     the pending batches, and settles them into the table once they are a fair share of it.
     """
 
@@ -78,12 +87,53 @@ class Replica(BaseTable):
         return self.commit(self._tidied)
 
     def stage_batch(self, versions: DataFrame, snapshot: Snapshot) -> Part:
-        order = [name for name in VERSION if name in versions.columns]
+        order = [name for name in _order(snapshot) if name in versions.columns]
         return self._stage_versions(PENDING, latest_per_key(versions, snapshot.key, order), snapshot)
 
     def versions(self, snapshot: Snapshot, *kinds: str) -> DataFrame:
         return self.scan(snapshot.parts_of(*kinds), snapshot.fields)
 
+    def effect(self, before: Snapshot, staged: Part, columns: Sequence[str]) -> DataFrame:
+        """What a staged batch really changes, as pairs of ``columns`` with the deciding ``commit_seq``.
+
+        Old values come from the replica, not from the feed, and a late older version changes
+        nothing. For a replica whose keys are unique and never null.
+        """
+        key, batch = before.key, self.scan([staged], before.fields)
+        stored = within_range(self.versions(before, ROWS, SETTLED, PENDING), key[0], staged.stats)
+        known = narrow_to(stored, batch.select(key), staged.rows)
+        values, version = F.when(F.col("present"), image(columns)), F.struct(*_order(before))
+        return (
+            union_all([known.withColumn("_known", F.lit(True)), batch])
+            .groupBy(key)
+            .agg(
+                F.max("commit_seq").alias("commit_seq"),
+                F.max_by(values, F.when(F.col("_known"), version)).alias("old"),
+                F.max_by(values, version).alias("new"),
+            )
+            .where(differs())
+        )
+
+    def register(self, name: str) -> None:
+        """Offer the current rows to SQL as the view ``name``, which reads the files in place."""
+        snapshot = self.snapshot()
+        key, order = (", ".join(map(quoted, names)) for names in (snapshot.key, _order(snapshot)))
+
+        def select(part: Part) -> str:
+            stored = {field.id: quoted(field.name) for field in part.fields}
+            values = (f"CAST({stored.get(f.id, 'NULL')} AS {f.type}) AS {quoted(f.name)}" for f in snapshot.fields)
+            files = f"parquet.{quoted(part.path)}"
+            return f"SELECT {part.kind != ROWS} AS _changed, {order}, {', '.join(values)} FROM {files}"
+
+        versions = " UNION ALL ".join(map(select, snapshot.parts_of(ROWS, SETTLED, PENDING)))
+        self.spark.sql(
+            f"""CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(map(quoted, snapshot.columns))} FROM (
+                SELECT *, rank() OVER (PARTITION BY {key} ORDER BY struct(_changed, {order}) DESC) AS _rank,
+                       row_number() OVER (PARTITION BY {key} ORDER BY struct(_changed, {order}) DESC) AS _copy
+                FROM ({versions}))
+            WHERE _rank = 1 AND (_copy = 1 OR NOT _changed) AND present"""
+        )
+
     def _stage_versions(self, kind: str, versions: DataFrame, snapshot: Snapshot) -> Part:
         if "tiebreak" not in versions.columns:
             versions = versions.withColumn("tiebreak", F.lit(0))
@@ -101,16 +151,16 @@ class Replica(BaseTable):
         if not snapshot.count(PENDING):
             return loaded
         keys, count = self._pending_keys(snapshot), snapshot.count(PENDING)
-        return join_lookup(loaded, keys, keys.columns, "left_anti", count=count)
+        return join_lookup(loaded, keys, keys.columns, "left_anti", null_safe=True, count=count)
 
     def _winners(self, snapshot: Snapshot) -> DataFrame:
         """The deciding version of each changed key. Only keys with pending versions are compared."""
         if len(snapshot.parts_of(PENDING, SETTLED)) <= 1:
             return self.versions(snapshot, PENDING, SETTLED)
-        key, keys = snapshot.key, as_lookup(self._pending_keys(snapshot), snapshot.count(PENDING))
-        settled = self.versions(snapshot, SETTLED)
-        contested = self.versions(snapshot, PENDING).unionByName(settled.join(keys, key, "left_semi"))
-        return latest_per_key(contested, key, VERSION).unionByName(settled.join(keys, key, "left_anti"))
+        key, keys, count = snapshot.key, self._pending_keys(snapshot), snapshot.count(PENDING)
+        settled = partial(join_lookup, self.versions(snapshot, SETTLED), keys, key, null_safe=True, count=count)
+        contested = self.versions(snapshot, PENDING).unionByName(settled("left_semi"))
+        return latest_per_key(contested, key, _order(snapshot)).unionByName(settled("left_anti"))
 
     def _tidied(self, current: Snapshot) -> Snapshot:
         if len(current.parts_of(PENDING)) < PENDING_PARTS:

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators.feed import as_versions
-from rowtide.operators.pairs import differs
-from rowtide.operators.rows import image, union_all, within_range
-from rowtide.operators.skew import join_lookup, narrow_to
+from rowtide.operators.rows import union_all
+from rowtide.operators.skew import join_lookup
+from rowtide.sources.catalog import register_table
 from rowtide.sources.scratch import materialize_measured
-from rowtide.tables.replica import PENDING, SETTLED, VERSION, Replica
-from rowtide.tables.snapshot import ROWS, Part, Snapshot, Step
+from rowtide.tables.replica import Replica
+from rowtide.tables.snapshot import Part, Snapshot, Step
 
 SUMMARY = "summary"
 
@@ -90,6 +90,12 @@ class MaintainedSummary:
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         return self.table.read_beside(SUMMARY, snapshot).select(self._measures.outputs)
 
+    def register(self, name: str) -> DataFrame:
+        """Publish the summary as it is now, which is one folder of plain Parquet, in the catalog."""
+        snapshot = self.table.snapshot()
+        (part,) = snapshot.parts_of(SUMMARY)
+        return register_table(self.table.spark, name, part.path, self.read(snapshot).schema)
+
     def refresh(self, changes: DataFrame, step: Step) -> Snapshot:
         """Take in a piece of the raw feed, unless ``step`` is done."""
         self.table.commit(partial(self._refreshed, changes), step)
@@ -112,19 +118,7 @@ class MaintainedSummary:
 
     def _signed(self, before: Snapshot, staged: Part) -> DataFrame:
         """The values that the batch really removes and adds; a late older version does neither."""
-        batch = self.table.scan([staged], before.fields)
-        stored = within_range(self.table.versions(before, ROWS, SETTLED, PENDING), "row_id", staged.stats)
-        known = narrow_to(stored, batch.select("row_id"), staged.rows)
-        values, version = F.when(F.col("present"), image(self._measures.inputs)), F.struct(*VERSION)
-        pairs = (
-            union_all([known.withColumn("known", F.lit(True)), batch])
-            .groupBy("row_id")
-            .agg(
-                F.max_by(values, F.when(F.col("known"), version)).alias("old"),
-                F.max_by(values, version).alias("new"),
-            )
-            .where(differs())
-        )
+        pairs = self.table.effect(before, staged, self._measures.inputs)
         halves = F.explode(F.create_map(F.lit(-1), "old", F.lit(1), "new")).alias("sign", "values")
         return pairs.select(halves).where(F.col("values").isNotNull()).select("sign", "values.*")
 

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide.operators.evolution import RUN_TIME
+from rowtide.operators.evolution import RUN_TIME, add_column, drop_column, rename_column
 from rowtide.plans import admin, table_streams
 from rowtide.sources.literals import literal_rows
 from rowtide.tables.lineage import HistoryUnavailable, LineageTable
@@ -126,3 +126,68 @@ def test_a_restore_undoes_the_net_changes_and_frees_no_id(source):
     assert stream.read().isEmpty()
     with pytest.raises(HistoryUnavailable):
         source.commit_at(MONDAY.replace(year=2000))
+
+
+def test_added_renamed_and_dropped_columns_reach_the_target_with_the_next_rows(spark, source, target):
+    stream = TableStream.create(source, "copy")
+    insert(source, (1, "a"), (2, "b"), (3, "c"))
+    stream.merge_into(target)
+    source.alter(rename_column("v", "w"), rename_column("k", "id"), add_column("v", "int"))
+    stream.merge_into(target)
+    assert target.snapshot().columns == ["k", "v", "stamp", "origin"]
+    source.update(F.col("id") == 1, {"w": F.lit("A"), "v": F.lit(7)})
+    source.delete(F.col("id") == 3)
+    stream.merge_into(target)
+    assert bag(target.read(), "id", "w", "v") == bag([(1, "A", 7), (2, "b", None)])
+    source.alter(drop_column("w"))
+    source.update(F.col("id") == 2, {"v": F.lit(8)})
+    stream.merge_into(target)
+    assert bag(target.read(), "id", "v") == bag([(1, 7), (2, 8)]) and "w" not in target.snapshot().columns
+
+    source.alter(drop_column("id"))
+    offset = source.delete(F.lit(True)).commit_seq - 1
+    with pytest.raises(ValueError, match="keyed by"):
+        stream.merge_into(target)
+    assert stream.offset == offset
+
+
+def test_dropped_streams_and_tables_are_gone_and_their_names_free(spark, home, source):
+    stream = TableStream.create(source, "abandoned")
+    insert(source, (1, "a"))
+    for _ in range(2):
+        table_streams.drop_stream(spark, home, "abandoned")
+    assert not stream.exists() and TableStream.all_on(source) == []
+    assert TableStream.create(source, "abandoned").offset == 0
+    for location in (home, home, f"{home}-never"):
+        admin.drop_table(spark, location)
+    with pytest.raises(FileNotFoundError):
+        LineageTable.open(spark, home)
+    again = LineageTable.create(spark, home, "other int")
+    assert again.read().isEmpty() and not stream.exists() and len(again.unused_folders()) == 1
+
+
+def test_a_merge_matches_names_in_any_case_and_refuses_a_column_that_nothing_uses(spark, home, source):
+    insert(source, (1, "a"), (3, "c"))
+    admin.merge_rows(spark, home, "VALUES (1, 'A', 0), (2, 'B', 0), (3, '', 1) AS s(K, V, gone)", ["k"], "GONE = 1")
+    assert bag(source.read(), "k", "v") == bag([(1, "A"), (2, "B")])
+    with pytest.raises(ValueError, match="vv"):
+        admin.merge_rows(spark, home, "VALUES (1, 'x') AS s(k, vv)", ["k"])
+
+
+def test_a_column_called_role_name_is_data_like_any_other(spark, home):
+    table = LineageTable.create(spark, home, "k int, role_name string")
+    table.append(literal_rows(spark, [(1, "cook"), (2, "X")], "k int, role_name string"))
+    admin.bind_policy(spark, home, "hide", "k", "{role} = 'cook'", mask_with="-1")
+    assert bag(admin.read_table(spark, home, "X")) == bag([(-1, "cook"), (-1, "X")])
+    assert bag(table_streams.table_changes(spark, home, -1, "cook"), "k", "role_name") == bag([(1, "cook"), (2, "X")])
+
+
+def test_a_classified_column_stays_masked_through_a_rename_and_its_name_inherits_nothing(spark, home, source):
+    # The addresses are made up.
+    insert(source, (1, "a@example.org"), (2, "b@example.org"), (3, None))
+    admin.classify_table(spark, home)
+    source.alter(rename_column("v", "contact"), add_column("v", "string"))
+    assert bag(admin.read_table(spark, home), "contact", "v") == {("***", None): 3}
+    assert bag(admin.read_table(spark, home, "PRIVACY_OFFICER").where("k = 1"), "contact") == {("a@example.org",): 1}
+    rules = admin.classify_table(spark, home).select("rule_kind", "column_name", "tag_value")
+    assert bag(rules) == bag([("MASK", "contact", None), ("TAG", "contact", "v")])
