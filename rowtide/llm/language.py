@@ -117,8 +117,8 @@ def _profiles(examples: DataFrame, per_language: int) -> list:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
     if not sizes:
         return []
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 32)) / (1 << 32)
-    sample = examples.where(draw * _per_language(sizes) < per_language)
+    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 32)) / (1 << 32)
+    sample = examples.where(draw * _per_language(sizes) < per_language).drop("id")
     counted = sample.mapInArrow(_count_grams, "gram bigint, uses bigint, language string")
     counts = materialize(counted.groupBy("language", "gram").agg(F.sum("uses").alias("uses")))
     totals = dict(counts.groupBy("language").sum("uses").collect())
@@ -133,14 +133,20 @@ def _profiles(examples: DataFrame, per_language: int) -> list:
 
 
 def fit_languages(
-    docs: DataFrame, *, label: str = "lang", text: str = "text", per_language: int = EXAMPLES_PER_LANGUAGE
+    docs: DataFrame,
+    *,
+    label: str = "lang",
+    id_column: str = "doc_id",
+    text: str = "text",
+    per_language: int = EXAMPLES_PER_LANGUAGE,
 ) -> LanguageModel:
     """Learn the languages of the rows whose ``label`` is not null, up to ``MAX_LANGUAGES``.
 
     A language with more than ``per_language`` rows is fitted on a sample of about that many, drawn
-    by a hash of the text. A language none of whose texts has a letter is not learned.
+    by a hash of the id, so that a large group of copies has no more than its share. A language none
+    of whose texts has a letter is not learned.
     """
-    examples = docs.select(F.col(label).alias("language"), valid_text(text).alias("text"))
+    examples = docs.select(id_column, label, valid_text(text)).toDF("id", "language", "text")
     profiles = _profiles(examples.where(F.col("language").isNotNull()), per_language)
     table = np.zeros((1 << ADDRESS_BITS, len(profiles) // 8 + 1), np.uint8)
     false_positive_rates = np.zeros(len(profiles))

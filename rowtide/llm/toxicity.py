@@ -204,6 +204,7 @@ def fit_toxicity(
     """Learn from the ``text`` of the ``docs`` that ``labels`` marks 1 or 0 by ``doc_id``.
 
     At most ``max_examples`` labels are used, and near copies with one label count as one example.
+    The ``MAX_TERMS`` terms that lean most to the toxic examples are tested for a place in the model.
     Null labels are ignored. With no toxic example the lexicon is empty and every score is low.
     """
     sample = labelled_sample(docs, labels, label, max_examples).withColumn("text", valid_text("text"))

@@ -45,7 +45,8 @@ def odd_texts() -> list[str | None]:
 
 def odd_rows() -> list[tuple]:
     """Rows of ``DOCUMENTS`` with every odd text, nulls in every column, and repeated rows and ids."""
-    rows = [(n, text, "aa" if n % 3 else None, f"s{n % 2}" if n % 4 else None, None) for n, text in enumerate(odd_texts())]
+    texts = enumerate(odd_texts())
+    rows = [(n, text, "aa" if n % 3 else None, f"s{n % 2}" if n % 4 else None, None) for n, text in texts]
     return [*rows, rows[4], rows[7], (None, "no id here at all", "aa", "s0", 17), (3, "another text", None, "s1", 12)]
 
 

@@ -15,6 +15,7 @@ from tests.llm.corpora import documents, odd_rows, prose, with_clashes, words_of
 from tests.support import bag, plan_of
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+FEW_WORDS = st.integers(0, 2)
 
 
 def plain_search(rows, items) -> Counter:
@@ -36,11 +37,12 @@ def plain_search(rows, items) -> Counter:
     return expected
 
 
-@given(st.lists(st.integers(0, 2), max_size=700), st.lists(st.integers(0, 2), min_size=8, max_size=30), st.integers(1, 8))
+@given(st.lists(FEW_WORDS, max_size=700), st.lists(FEW_WORDS, min_size=8, max_size=30), st.integers(1, 8))
 def test_the_search_skips_no_occurrence(words, source, length):
     patterns = {tuple(source[n : n + length]): n for n in range(len(source) - length + 1)}
     search = WuManber.build(np.array(source), np.array(list(patterns.values())), length)
-    expected = [(n, patterns[window]) for n in range(len(words)) if (window := tuple(words[n : n + length])) in patterns]
+    windows = (tuple(words[n : n + length]) for n in range(len(words)))
+    expected = [(n, patterns[window]) for n, window in enumerate(windows) if window in patterns]
     assert sorted(zip(*search.find(np.array(words, np.int64)), strict=True)) == expected
 
 
@@ -48,7 +50,8 @@ def test_the_search_skips_no_occurrence(words, source, length):
 def planted() -> tuple[list[tuple], list[tuple]]:
     rng = random.Random(1)
     long, other = prose(rng, 30, "bb").split(), prose(rng, 13, "cc")
-    items = [(2, " ".join(long)), (10, " ".join(long[10:])), (7, other), (7, other), (None, "Zeta, eta!"), (8, "one"), (9, "..."), (11, None)]
+    items = [(2, " ".join(long)), (10, " ".join(long[10:])), (7, other), (7, other)]
+    items += [(None, "Zeta, eta!"), (8, "one"), (9, "..."), (11, None)]
     rows = [
         (100, ", ".join(long).replace("b", "B")),
         (101, " ".join(long[:12])),
@@ -72,7 +75,8 @@ def test_results_match_a_plain_search_in_one_block_or_many(spark, planted, block
 
 def test_spans_locate_the_passage_in_the_text(spark, planted):
     rows, items = planted
-    found = decontamination.find_contamination(documents(spark, rows[5:6]), literal_rows(spark, items, BENCHMARK.schema))
+    benchmark = literal_rows(spark, items, BENCHMARK.schema)
+    found = decontamination.find_contamination(documents(spark, rows[5:6]), benchmark)
     text, (span,) = found.select("text", "spans").first()
     assert (span.start_word, span.end_word, text[span.start_char : span.end_char]) == (1, 29, text[3:])
 
@@ -93,6 +97,9 @@ def test_empty_tables(spark, planted):
 
 def test_the_query_on_sample_documents(spark, small_dir):
     expected = plain_search(*(table.load(spark, small_dir).collect() for table in (DOCUMENTS, BENCHMARK)))
-    digests = [(i, n, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), bad) for i, n, hit, ids, bad in expected]
+    digests = [
+        (doc_id, words, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), contaminated)
+        for doc_id, words, hit, ids, contaminated in expected
+    ]
     assert bag(queries.benchmark_contamination(spark, small_dir)) == bag(digests)
     assert any(row[-1] for row in digests)

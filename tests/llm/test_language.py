@@ -37,7 +37,8 @@ def test_odd_rows_have_defined_results(spark, model):
 
 
 def test_the_filter_drops_unknown_scripts_and_keeps_rows_whole(spark, model):
-    docs = with_clashes(documents(spark, [(1, "kalo mine tusa"), (1, "kalo mine tusa"), (2, "αβγδ εζηθ"), (3, "42"), (4, None)]))
+    rows = [(1, "kalo mine tusa"), (1, "kalo mine tusa"), (2, "αβγδ εζηθ"), (3, "42"), (4, None)]
+    docs = with_clashes(documents(spark, rows))
     assert bag(language.drop_unidentified(docs, model)) == bag(docs.where("doc_id = 1"))
 
 
@@ -58,6 +59,13 @@ def test_more_languages_than_one_byte_has_bits(spark):
     assert language.identify_languages(docs, language.fit_languages(docs)).where("lang <> lang_pred").isEmpty()
 
 
+def test_a_sample_of_a_language_is_enough_even_if_a_third_of_it_are_copies(spark):
+    rng = random.Random(4)
+    rows = [(n, prose(rng, 50) if n % 3 else "lolo lolo", "aa") for n in range(900)]
+    model = language.fit_languages(documents(spark, rows), per_language=60)
+    assert language.drop_unidentified(documents(spark, rows), model).count() == len(rows)
+
+
 def test_without_labels_nothing_is_identified_and_no_text_is_rejected(spark):
     nothing = language.fit_languages(documents(spark, []))
     docs = documents(spark, [(1, "some words"), (2, "")])

@@ -67,7 +67,8 @@ def test_the_similarity_is_the_cosine_and_a_top_level_file_covers_all(spark):
     template = 1 + 2 * rare**2
     cosine = pytest.approx(template / math.sqrt(template * (template + 2)))
     found = licenses.scan_licenses(files, templates).orderBy("doc_id").collect()
-    assert [(row.license, row.origin, row.similarity) for row in found] == [("A", "license_file", cosine), ("A", "inherited", cosine)]
+    expected = [("A", "license_file", cosine), ("A", "inherited", cosine)]
+    assert [(row.license, row.origin, row.similarity) for row in found] == expected
 
 
 def test_no_files_give_no_rows(spark):

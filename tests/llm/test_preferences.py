@@ -3,7 +3,7 @@
 import os
 import random
 from collections import defaultdict
-from itertools import takewhile
+from itertools import compress, takewhile
 
 import pytest
 from tokenizers import Tokenizer
@@ -81,4 +81,4 @@ def test_tokens_decode_to_the_texts_and_only_replies_carry_the_loss(spark):
     pairs = paired(spark, chosen, [chosen[0], (1, 1, "assistant", "No")])
     row, decode = preferences.tokenize_preferences(pairs, file).first(), Tokenizer.from_file(file).decode
     assert [decode(row[f"{name}_ids"]) for name in ("prompt", "chosen")] == [row.prompt, row.chosen]
-    assert decode([n for n, loss in zip(row.chosen_ids, row.chosen_loss, strict=True) if loss]) == "Héllo 😀<|im_end|>"
+    assert decode(list(compress(row.chosen_ids, row.chosen_loss))) == "Héllo 😀<|im_end|>"

@@ -65,8 +65,8 @@ def test_empty_tables_and_odd_labels(spark):
 def test_rules_carry_over_to_held_out_sample_labels(spark, sample_dir):
     docs, labels = DOCUMENTS.load(spark, sample_dir), LABELS.load(spark, sample_dir)
     rules = quality_rules.fit_quality_rules(docs, labels.where(~in_fold(3, 0)))
-    judged = quality_rules.judge_quality(docs, rules).where("NOT base_failed").join(labels.where(in_fold(3, 0)), "doc_id")
-    outcomes = bag(judged, "quality", "kept")
+    judged = quality_rules.judge_quality(docs, rules).join(labels.where(in_fold(3, 0)), "doc_id")
+    outcomes = bag(judged.where("NOT base_failed"), "quality", "kept")
     assert outcomes[0, False] > 3 * outcomes[0, True] and outcomes[1, True] > 30 * outcomes[1, False]
 
 

@@ -67,7 +67,8 @@ def test_a_tree_finds_what_comparing_all_pairs_finds(radius):
 @pytest.mark.parametrize(("session", "tree_size"), [("spark", 4096), ("unforgiving", 8)])
 def test_no_link_is_lost_between_shards_or_trees(request, session, tree_size):
     # The small values agree on whole bands, and so crowd single shards.
-    values = sorted({*clustered(random.Random(1), 20, 30), *(sum(1 << 3 * b for b in range(9) if n >> b & 1) for n in range(0, 512, 3))})
+    small = (sum(1 << 3 * bit for bit in range(9) if n >> bit & 1) for n in range(0, 512, 3))
+    values = sorted({*clustered(random.Random(1), 20, 30), *small})
     prints = literal_rows(request.getfixturevalue(session), [(value,) for value in values], "fingerprint bigint")
     links = simhash.close_fingerprints(prints, len(values), 2, tree_size).collect()
     assert groups_of(values, links) == groups_of(values, all_close_pairs(values, 2))
@@ -102,4 +103,5 @@ def test_no_rows_give_no_rows(spark):
 def test_the_query_on_sample_documents(spark, small_dir):
     found = queries.simhash_groups(spark, small_dir).collect()
     assert all(len(row.fingerprint) == 16 and row.fingerprint == row.fingerprint.lower() for row in found)
-    assert Counter((i, int(text, 16), group) for i, text, group in found) == plain_groups(DOCUMENTS.load(spark, small_dir).collect())
+    expected = plain_groups(DOCUMENTS.load(spark, small_dir).collect())
+    assert Counter((doc_id, int(digits, 16), group) for doc_id, digits, group in found) == expected

@@ -86,6 +86,7 @@ def test_empty_tables(spark):
 
 
 def test_held_out_sample_labels_are_predicted(spark, sample_dir):
-    judged = queries.document_toxicity(spark, sample_dir).where("held_out").join(LABELS.load(spark, sample_dir), "doc_id")
-    caught, flagged, toxic = judged.agg(F.sum(F.col("toxic") * F.col("predicted")), F.sum("predicted"), F.sum("toxic")).first()
+    judged = queries.document_toxicity(spark, sample_dir).join(LABELS.load(spark, sample_dir), "doc_id")
+    totals = map(F.sum, (F.col("toxic") * F.col("predicted"), "predicted", "toxic"))
+    caught, flagged, toxic = judged.where("held_out").agg(*totals).first()
     assert caught >= 0.9 * flagged and caught >= 0.7 * toxic > 0

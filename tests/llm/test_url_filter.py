@@ -41,11 +41,13 @@ def test_urls_are_split_and_the_longest_rule_decides(unforgiving):
     pages = [(n or None, url, None) for n, url in enumerate(cases)] * 2
     judged = judge(unforgiving, pages)
     assert "Python" not in plan_of(judged)
-    assert bag(judged, "page_id", "host", "path", "rule", "verdict") == bag([(n or None, *r) for n, r in enumerate(cases.values())] * 2)
+    expected = [(n or None, *result) for n, result in enumerate(cases.values())] * 2
+    assert bag(judged, "page_id", "host", "path", "rule", "verdict") == bag(expected)
 
 
 def test_equally_long_rules_and_unusable_ones(spark):
-    rules = [("allow", "a.org", "/x"), ("BLOCK", "A.org", "/x"), ("block", "org", "/y/z"), ("allow", "a.org", "/y"), ("block", None, "/"), (None, "org", "/")]
+    rules = [("allow", "a.org", "/x"), ("BLOCK", "A.org", "/x"), ("block", "org", "/y/z"), ("allow", "a.org", "/y")]
+    rules += [("block", None, "/"), (None, "org", "/")]
     judged = judge(spark, [(1, "http://a.org/x", ""), (2, "http://a.org/y/z", ""), (3, "http://b.org/", "")], rules)
     assert bag(judged, "page_id", "verdict") == bag([(1, "block"), (2, "allow"), (3, "allow")])
 
@@ -61,7 +63,8 @@ def test_distrust_flows_against_links_and_trust_along_them(spark):
         "careless.com": linking("other.net"),
     }
     judged = judge(spark, [(n, f"http://{host}/", html) for n, (host, html) in enumerate(links.items())] * 2)
-    assert {row.host for row in judged.where("verdict = 'block'").collect()} == {"feeder.com", "feeds-feeder.com", "bad.net", "careless.com"}
+    blocked = {row.host for row in judged.where("verdict = 'block'").collect()}
+    assert blocked == {"feeder.com", "feeds-feeder.com", "bad.net", "careless.com"}
 
 
 def test_propagation_solves_the_pagerank_equations(spark):
