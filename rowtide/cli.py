@@ -66,7 +66,7 @@ def _option(annotation: Any) -> dict[str, Any] | None:
     return {"type": PARSERS[annotation]} if annotation in PARSERS else None
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = ()) -> dict[str, Job]:
     """The public functions that take a session and otherwise need only options, by name."""
 
     def runnable(function: Job) -> bool:
@@ -76,7 +76,7 @@ def jobs() -> dict[str, Job]:
 
     return {
         name: function
-        for module in job_modules()
+        for module in modules or job_modules()
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -86,10 +86,10 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = ()) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rowtide", description=rowtide.__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         summary = " ".join(about.split("\n\n")[0].split())
         command = commands.add_parser(name, help=summary, description=about)
@@ -107,8 +107,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
+    """Run one job of the ``modules``, which by default are all plans and streaming jobs."""
+    options = vars(build_parser(modules).parse_args(argv))
     job, save_to = options.pop("job"), options.pop("save_to", None)
     if "every" in options:
         options["pace"] = Pace(options.pop("every"), options.pop("files_per_batch"))

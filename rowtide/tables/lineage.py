@@ -374,7 +374,8 @@ class LineageTable(BaseTable):
             wanted = math.ceil(estimated_bytes(stored) * live / max(versions, 1) / target_bytes)
             wanted = max(wanted, min(FEW_FILES, live // MIN_FILE_ROWS))
             order = ("row_id", *POSITION)
-            rows = self.live(current).repartitionByRange(max(1, min(wanted, files - 1) if fewer_files else wanted), *order)
+            wanted = min(wanted, files - 1) if fewer_files else wanted
+            rows = self.live(current).repartitionByRange(max(1, wanted), *order)
             part = self._stage_rows(current, _moved(rows.sortWithinPartitions(*order)))
             if part.rows != live:
                 raise RuntimeError(f"compaction wrote {part.rows} of {live} rows")

@@ -36,8 +36,9 @@ class Replica(BaseTable):
     size; the winner is picked when reading. A version with ``present`` false is a tombstone. It is
     kept for good, which is why a late change can never revive a deleted row.
 
-    The loaded rows are older than any change and may repeat a key, and null is a key too. Every so often ``apply`` merges
-    the pending batches, and settles them into the table once they are a fair share of it.
+    The loaded rows are older than any change and may repeat a key, and null is a key too. Every so
+    often ``apply`` merges the pending batches, and settles them into the table once they are a fair
+    share of it.
     """
 
     system_columns: ClassVar = {"commit_seq": "bigint", "present": "boolean", "tiebreak": "bigint"}
