@@ -15,6 +15,8 @@ from rowtide.sources.scratch import materialize, materialize_measured
 
 SIDES = ("chosen", "rejected")
 TURNS_PER_PART = 256
+# A part may hold this many times its share of distinct turns, which allows for two sides and ties.
+CROWDING = 8
 # Turns without a number come after all others.
 LAST_PART = (1 << 63) - 1
 UNKNOWN_ROLE = "unknown"
@@ -60,24 +62,36 @@ class ChatTemplate:
 CHAT_ML = ChatTemplate()
 
 
-def _paired_parts(chosen: DataFrame, rejected: DataFrame, key: str, turns_per_part: int) -> DataFrame:
-    """The turns of both sides for each ``pair`` and ``part``, and how many lead both, as ``common``."""
+def _turns(rows: DataFrame, side: str, key: str, turns_per_part: int) -> DataFrame:
+    number = F.col("turn").cast("long")
+    part = F.coalesce(F.call_function("div", number, F.lit(turns_per_part)), F.lit(LAST_PART))
+    role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), F.coalesce("text", F.lit(""))
+    turn = F.struct(number.alias("number"), role.alias("role"), text.alias("text"))
+    return rows.select(F.col(key), part, F.lit(side), turn).toDF("pair", "part", "side", "turn")
+
+
+def _spread(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Mark the pairs as ``ambiguous`` whose numbers do not keep their parts small, and deal those by hash."""
+    identity = F.xxhash64("side", "turn")
+    parts = turns.groupBy("pair", "part").agg(F.count_distinct(identity).alias("turns"))
+    pairs = parts.groupBy("pair").agg(F.max("turns").alias("most"), F.sum("turns").alias("turns"))
+    crowded, seen = materialize_measured(pairs.where(F.col("most") > CROWDING * turns_per_part).drop("most"))
+    sized = join_lookup(turns, crowded, "pair", "left", null_safe=True, count=seen["rows"])
+    dealt = F.pmod(identity, F.ceil(F.col("turns") / turns_per_part))
+    return sized.withColumns({"part": F.coalesce(dealt, "part"), "ambiguous": F.col("turns").isNotNull()})
 
-    def turns(rows: DataFrame, side: str) -> DataFrame:
-        number = F.col("turn").cast("long")
-        part = F.coalesce(F.call_function("div", number, F.lit(turns_per_part)), F.lit(LAST_PART))
-        role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), F.coalesce("text", F.lit(""))
-        turn = F.struct(number.alias("number"), role.alias("role"), text.alias("text"))
-        return rows.select(F.col(key).alias("pair"), part.alias("part"), F.lit(side).alias("side"), turn.alias("turn"))
+
+def _paired_parts(turns: DataFrame) -> DataFrame:
+    """The turns of both sides for each ``pair`` and ``part``, and how many lead both, as ``common``."""
 
     def in_order(side: str) -> Column:
         listed = F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn"))))
         return F.transform(listed, lambda turn: turn.dropFields("number")).alias(side)
 
-    both = turns(chosen, "chosen").union(turns(rejected, "rejected"))
-    parts = both.groupBy("pair", "part").agg(*map(in_order, SIDES))
+    parts = turns.groupBy("pair", "part", "ambiguous").agg(*map(in_order, SIDES))
     same = F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other))
-    return parts.withColumn("common", (F.array_position(F.array_append(same, False), False) - 1).cast("int"))
+    common = F.array_position(F.array_append(same, False), False) - 1
+    return parts.withColumn("common", F.when(F.col("ambiguous"), 0).otherwise(common).cast("int"))
 
 
 def format_preferences(
@@ -101,9 +115,12 @@ def format_preferences(
 
     Repeated rows count once. Turns with one number are ordered by role and text, and those with
     none come last. A null role is ``unknown``, a null text is empty, rows without a key make one
-    pair, and other columns are ignored.
+    pair, and other columns are ignored. Where far more turns share a part than it has numbers, as
+    under a placeholder key, they are no conversation: the pair is ``ambiguous``, and its turns are
+    dealt over parts of the usual size, with no prompt.
     """
-    parts = materialize(_paired_parts(chosen, rejected, key, turns_per_part))
+    turns = _turns(chosen, "chosen", key, turns_per_part).union(_turns(rejected, "rejected", key, turns_per_part))
+    parts = materialize(_paired_parts(_spread(turns, turns_per_part)))
     common, part = F.col("common"), F.col("part")
     differs = common < F.greatest(*map(F.size, SIDES))
 
@@ -126,7 +143,8 @@ def format_preferences(
     shared = F.when(part > F.col("whole.fork.part"), 0).otherwise(common)
     replies = [F.coalesce(F.col(f"whole.{side}_reply") >= F.col("whole.fork"), F.lit(False)) for side in SIDES]
     status = (
-        F.when(~F.col("whole.has_chosen") | ~F.col("whole.has_rejected"), "unpaired")
+        F.when(F.col("ambiguous"), "ambiguous")
+        .when(~F.col("whole.has_chosen") | ~F.col("whole.has_rejected"), "unpaired")
         .when(F.col("whole.fork").isNull(), "identical")
         .when(replies[0] & replies[1], "ok")
         .otherwise("no_reply")
@@ -138,8 +156,8 @@ def format_preferences(
         status.alias("status"),
         shared.alias("prompt_turns"),
         template.render(F.slice("chosen", 1, shared)).alias("prompt"),
-        *(template.render(turns).alias(side) for side, turns in completions.items()),
-        *(template.loss_spans(turns).alias(f"{side}_mask") for side, turns in completions.items()),
+        *(template.render(rest).alias(side) for side, rest in completions.items()),
+        *(template.loss_spans(rest).alias(f"{side}_mask") for side, rest in completions.items()),
     )
 
 

@@ -71,6 +71,15 @@ def test_pairs_match_a_plain_comparison_in_one_part_or_many(unforgiving, turns_p
     assert len({status for pair in expected.values() for status in pair["status"]}) == 4
 
 
+def test_thousands_of_turns_under_one_number_are_spread_and_none_is_lost(spark):
+    crowd = [(None, n % 2, "assistant", f"reply {n}") for n in range(3000)]
+    copies = [(1, 0, "user", "Hi")] * 3000
+    rows = paired(spark, [*crowd, *copies, (1, 1, "assistant", "a")], [*copies, (1, 1, "assistant", "b")]).collect()
+    assert {(row.conv_id, row.status) for row in rows} == {(None, "ambiguous"), (1, "ok")}
+    sizes = [len(row.chosen_mask) for row in rows if row.conv_id is None]
+    assert sum(sizes) == len(crowd) and max(sizes) < 2 * preferences.TURNS_PER_PART
+
+
 def test_no_turns_give_no_rows(spark):
     assert paired(spark, [], []).isEmpty()
 
