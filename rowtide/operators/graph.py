@@ -1,10 +1,12 @@
 """Following links for any number of steps, in a number of passes that grows with its logarithm.
 
 Each pass is stored in the scratch folder, so plans stay short and a lost executor costs one pass.
+The passes are removed once the outcome is stored.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from itertools import count, islice
 
 import numpy as np
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rowtide.operators.rows import union_all
 from rowtide.operators.skew import join_lookup
-from rowtide.sources.scratch import materialize, materialize_measured
+from rowtide.sources.scratch import materialize, materialize_measured, outcome_of
 
 LINKS_PER_TASK = 250_000
 BATCHES_PER_CHUNK = 100
@@ -30,6 +32,10 @@ def walk_to_roots(nodes: DataFrame) -> DataFrame:
     Walks that end do so at every distance up to the longest, so once a pass ends none, the rest
     are going in circles.
     """
+    return outcome_of(nodes.sparkSession, partial(_doubled_walks, nodes))
+
+
+def _doubled_walks(nodes: DataFrame) -> DataFrame:
     is_root = F.col("parent").isNull()
     walks = nodes.select(
         "node",
@@ -103,6 +109,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shape of the graph, and the links only ever get fewer. Nearby means all that a task can reach
     through its own links, which ends the long tail of passes once few links are left.
     """
+    return outcome_of(edges.sparkSession, partial(_contracted, edges))
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
     merges = []
     edges, seen = materialize_measured(_links(edges))
     for seed in count():

@@ -68,9 +68,12 @@ def create_changelog_view(
 
 
 def write_feed(spark: SparkSession, rows: str, delete_marks: str, output: str) -> Table:
-    """Write the raw change feed that a merge-on-read table's files and marks imply."""
-    stored = STORED_ROWS.read(spark, rows)
-    return Table.save(marks.feed_from_files(stored, DELETE_MARKS.read(spark, delete_marks)), output)
+    """Write the raw change feed that a merge-on-read table's files and marks imply.
+
+    It is sorted by commit, so that a reader of some commits skips the files of all others.
+    """
+    changes = marks.feed_from_files(STORED_ROWS.read(spark, rows), DELETE_MARKS.read(spark, delete_marks))
+    return Table.save(changes.orderBy("commit_seq", *POSITION), output)
 
 
 def cdc_stream_report(spark: SparkSession, data_dir: str) -> DataFrame:

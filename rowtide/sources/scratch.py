@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,3 +66,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     optimizer a true size to choose joins by.
     """
     return materialize_measured(rows)[0]
+
+
+def outcome_of(spark: SparkSession, passes: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a computation in several passes, and remove the scratch tables of those."""
+    outer = copy_context()
+    with short_lived_scratch(spark):
+        return outer.run(materialize, passes())

@@ -20,6 +20,7 @@ from rowtide.sources.literals import literal_rows
 from rowtide.sources.scratch import scratch_location
 from rowtide.streaming.runner import CATCH_UP, STREAM_STEP, Pace, follow
 from rowtide.tables.derived import DEFAULT_LAG, lag_property
+from rowtide.tables.publication import Publication
 from rowtide.tables.replica import PENDING, Replica
 from rowtide.tables.snapshot import QUARANTINE, Step
 from rowtide.tables.summary import MaintainedSummary
@@ -58,16 +59,23 @@ def follow_enriched(
     continuous: bool = False,
     target_lag: timedelta = DEFAULT_LAG,
     files_per_batch: int | None = None,
+    publish_to: str | None = None,
+    name: str = "enriched_orders_live",
 ) -> Replica:
     """Build the enriched table once and refresh it from the feed, until it has caught up or for good.
 
     A ``continuous`` job starts a refresh every half ``target_lag``, leaving the other half to run it.
+    With ``publish_to``, the months that changed are then written there as plain Parquet for other
+    engines, which find them in the catalog as ``name``.
     """
     initial, lag = enrich(ORDERS.read(spark, orders)), lag_property(target_lag)
     table = Replica.seeded(spark, output, initial, ["row_id"], "streamed enriched orders", lag)
 
     def deliver(batch: DataFrame, step: Step) -> None:
         table.apply(feed.as_versions(batch, ENRICHED_COLUMNS), step=step)
+        if publish_to is not None:
+            rows = table.read().drop("commit_seq")
+            Publication.of(rows, publish_to, "order_month").publish(rows, name)
 
     pace = Pace(target_lag / 2 if continuous else None, files_per_batch)
     follow(spark, CHANGES, changes, checkpoint, deliver, pace, enrich)

@@ -26,7 +26,7 @@ from rowtide.operators.skew import as_lookup, checked_count, join_lookup
 from rowtide.session import in_parallel
 from rowtide.sources.scratch import materialize_measured
 from rowtide.tables.base import PARTS_BEFORE_PACKING, BaseTable, Beside, Change
-from rowtide.tables.snapshot import QUARANTINE, ROW_LINEAGE, ROWS, Part, Snapshot, Step
+from rowtide.tables.snapshot import KEY_COLUMNS, QUARANTINE, ROW_LINEAGE, ROWS, Part, Snapshot, Step
 
 # What is stored beside the rows: marks, the ids of files that no longer count, and the plan of the
 # last expiry. A statement's changelog lists its marks as REMOVED.
@@ -489,8 +489,14 @@ class LineageTable(BaseTable):
         return fitted.withColumn("commit_seq", F.lit(commit.commit_seq).cast("long"))
 
     def _stage_rows(self, commit: Snapshot, rows: DataFrame) -> Part:
-        """Write row versions. Each task writes one file, and numbers the rows within it."""
-        placed = union_all([self.no_rows(commit.fields), rows]).withColumns(
+        """Write row versions. Each task writes one file, and numbers the rows within it.
+
+        A declared key is the order within a file, so that a merge skips most of its row groups.
+        """
+        rows = union_all([self.no_rows(commit.fields), rows])
+        if KEY_COLUMNS in commit.properties:
+            rows = rows.sortWithinPartitions(*map(quoted, commit.key))
+        placed = rows.withColumns(
             {
                 "file_id": F.spark_partition_id().cast("long") + commit.next_file_id,
                 "row_pos": position_in_task(),

@@ -81,6 +81,13 @@ def test_another_engine_reads_the_streamed_summary(spark, small_dir, tmp_path):
     assert bag(read_with_duckdb(files, "region, total_orders, total_revenue")) == bag(summary.read())
 
 
+def test_another_engine_reads_the_streamed_enriched_orders(spark, small_dir, tmp_path):
+    places = ORDERS.path(small_dir), CHANGES.path(small_dir), str(tmp_path / "table"), str(tmp_path / "position")
+    table = replicas.follow_enriched(spark, *places, publish_to=str(tmp_path / "published"), name="live_orders")
+    files = spark.table("live_orders").inputFiles()
+    assert bag(read_with_duckdb(files, "row_id, order_month")) == bag(table.read(), "row_id", "order_month")
+
+
 def test_expiry_keeps_what_the_remaining_streams_need(spark, home):
     base = literal_rows(spark, [(0, "a"), (1, "b")], "row_id bigint, v string")
     changes = [(9, 1, "INSERT", "c"), (9, 2, "DELETE", "c"), (0, 2, "INSERT", "A"), *[(1, 4, "DELETE", "b")] * 2]

@@ -7,6 +7,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from rowtide.operators import skew
+from rowtide.operators.graph import connected_components
 from rowtide.operators.inspection import broadcast_threshold, estimated_bytes
 from rowtide.operators.marks import live_rows, marked_runs
 from rowtide.operators.merge import Merge, when_matched_delete
@@ -16,6 +17,7 @@ from rowtide.sources.inputs import DELETE_MARKS, ORDERS
 from rowtide.sources.literals import literal_rows
 from rowtide.sources.parquet import write_parquet
 from rowtide.sources.scratch import materialize, scratch_location, scratch_root
+from rowtide.sources.storage import Folder
 from rowtide.tables.lineage import LineageTable
 from rowtide.tables.replica import PENDING, Replica
 from tests.support import bag, plan_of
@@ -228,3 +230,10 @@ def test_a_file_has_one_vector_wherever_its_marks_lie(spark, tmp_path):
     positions.write.parquet(folder := str(tmp_path / "positions"))
     vectors = merge_on_read.write_deletion_vectors(spark, folder, folder, str(tmp_path / "vectors")).read()
     assert bag(vectors) == bag([(7, 5, 5, 1), (7, 2**20 - 1, 2**20, 1), (7, 1_200_000, 1_200_000, 1)])
+
+
+def test_only_the_outcome_of_a_loop_stays_in_scratch(spark):
+    scratch = Folder(spark, f"{scratch_root(spark)}/rowtide")
+    before = set(scratch.names())
+    labels = connected_components(spark.range(50).selectExpr("id AS a", "id + 1 AS b"))
+    assert len(set(scratch.names()) - before) == 1 and labels.count() == 51
