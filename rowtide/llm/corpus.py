@@ -11,7 +11,7 @@ from rowtide.functions.names import quoted
 from rowtide.sources.inputs import Dataset
 
 DOCUMENTS = Dataset("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
-# Reviewers' verdicts on some of the documents, each 0 or 1.
+# Annotators' marks on some of the documents, each 0 or 1.
 LABELS = Dataset("labels", "doc_id bigint, quality int, toxic int")
 # Test items that a model must not have seen in training.
 BENCHMARK = Dataset("benchmark", "item_id bigint, text string")

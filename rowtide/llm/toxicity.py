@@ -221,7 +221,7 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Every row with ``score`` and ``passages``, which replace any columns so named.
 
-    ``score`` is the probability that a reviewer would mark the text. ``passages`` lists every
+    ``score`` is the probability that an annotator would mark the text. ``passages`` lists every
     significant segment with its range in words and code points, its log-odds and its p-value.
     A text without one, such as a null or empty text, gets the model's lowest score. Rows are
     judged one by one, repeated or not.
