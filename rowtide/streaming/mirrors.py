@@ -29,7 +29,7 @@ class Feed:
     """Files of changes with a declared schema, and SQL over a change that says what it means.
 
     Of one key's changes the greatest ``order`` decides, then the greatest ``tiebreak``, both whole
-    numbers. Where ``present`` is false the row is absent.
+    numbers, and then one that leaves the row ``present``. The defaults describe a raw change feed.
     """
 
     dataset: Dataset
@@ -88,6 +88,23 @@ def link_database(
     return {table.name: replica for table, replica in zip(tables, linked, strict=True)}
 
 
+def link_table(
+    spark: SparkSession,
+    name: str,
+    schema: str,
+    key: Sequence[str],
+    changes: str,
+    output: str,
+    database: str,
+    initial: str | None = None,
+    pace: Pace = CATCH_UP,
+) -> Replica:
+    """Keep a replica of any one table whose feed has its columns, a commit_seq and a change_type."""
+    files = Dataset(name, f"commit_seq bigint, change_type string, {schema}")
+    table = LinkedTable(name, schema, key, [Feed(files, changes)], initial)
+    return link_database(spark, [table], output, database, pace)[name]
+
+
 class Schemas:
     """A table's columns at each commit, from its first ones and the changes made after given commits."""
 
@@ -156,7 +173,7 @@ def mirror_table(
 
 def lakehouse_tables(data_dir: str) -> list[LinkedTable]:
     """Three tables with three kinds of feed: change rows, files with delete marks, and statements."""
-    order_changes = Feed(CHANGES, CHANGES.path(data_dir), tiebreak="int(change_type = 'INSERT')")
+    order_changes = Feed(CHANGES, CHANGES.path(data_dir))
     written = Feed(STORED_ROWS, STORED_ROWS.path(data_dir), order="1", present="true")
     marked = Feed(DELETE_MARKS, DELETE_MARKS.path(data_dir), order="2", present="false")
     statements = Feed(GOVERNANCE_LOG, GOVERNANCE_LOG.path(data_dir), "unix_micros(logged_at)", "event_id", "is_set")

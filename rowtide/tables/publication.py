@@ -95,6 +95,8 @@ class Publication(BaseTable):
             contents = partitions.withColumn("folder", F.coalesce("folder", folder)).fillna(this, "publication_no")
             published = current.next_commit().adding(Part(ROWS, path, rows.schema.toDDL(), current.fields, stats))
             published = published.replacing(self.stage(CONTENTS, contents))
+            in_use = {folder.rpartition("/")[0] for folder in self._folders(published).values()}
+            published = published.without(part for part in published.parts_of(ROWS) if part.path not in in_use)
             return replace(published, progress={**current.progress, NUMBER: this})
 
         snapshot = self.commit(change, None if number is None else Step(NUMBER, number))

@@ -4,6 +4,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from rowtide import cli
 from rowtide.operators.evolution import add_column, drop_column, rename_column
 from rowtide.sources.inputs import CHANGES, ORDERS, Dataset
 from rowtide.sources.literals import literal_rows
@@ -52,6 +53,14 @@ def test_a_linked_table_resumes_and_is_found_in_its_database(spark, tmp_path):
     assert bag(spark.table("external_db.settings")) == bag([(None, 4), ("b", 3)])
 
 
+def test_one_table_is_linked_from_the_command_line(spark, tmp_path):
+    changes = [(1, "INSERT", 1, 5), (2, "INSERT", 1, 6), (2, "DELETE", 1, 5), (1, "INSERT", 2, 7), (3, "DELETE", 2, 7)]
+    literal_rows(spark, changes, f"{CHANGE}, v int").write.parquet(feed := str(tmp_path / "feed"))
+    table = ["--name", "prices", "--schema", "id int, v int", "--key", "id", "--changes", feed]
+    cli.main(["link_table", *table, "--output", str(tmp_path / "linked"), "--database", "shop"])
+    assert bag(spark.table("shop.prices")) == bag([(1, 6)])
+
+
 def test_a_publication_rewrites_changed_partitions_only_and_survives_a_failure(spark, home):
     def rows(*values):
         return literal_rows(spark, values, "month string, a int, b int")
