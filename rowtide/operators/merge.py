@@ -12,6 +12,9 @@ from rowtide.operators.rows import has_key, image, key_range, union_all, within_
 from rowtide.operators.skew import join_lookup, narrow_to
 from rowtide.sources.scratch import materialize, materialize_measured
 
+# For each source row, the clause that it fires if the target has its key, and if it has not.
+OUTCOMES = ("_matched", "_absent")
+
 
 def source(name: str) -> Column:
     """A column of the source row, for use in the clauses of a merge."""
@@ -69,9 +72,10 @@ class Merge:
     without a key do nothing. If several would act on one key, none does: the merge raises, unless
     ``tolerate_conflicts`` is set.
 
-    The source is at once reduced to one decision per key, and only that is stored in scratch space,
-    so a key that is frequent on both sides never multiplies. Only the part of the target within the source's range
-    of keys is read, and if the source is small enough to broadcast, it is not shuffled.
+    The source is computed once and stored in scratch space, each row with the clause that it fires.
+    Keys with several acting rows are counted without their values and set aside before any join, so
+    a key that is frequent on both sides never multiplies. Only the part of the target within the
+    source's range of keys is read, and if the source is small enough to broadcast, it is not shuffled.
     """
 
     def __init__(
@@ -84,14 +88,14 @@ class Merge:
         tolerate_conflicts: bool = False,
     ):
         self._target, self._on, self._clauses = target, list(on), list(clauses)
-        self._incoming = incoming.select(*on, image(incoming.columns).alias("_source"))
-        several = F.greatest("_matched", "_absent") > 1
-        self._per_key, measured = materialize_measured(
-            self._reduced(), several=F.count_if(several), **key_range(incoming, on[0])
-        )
-        self._nearby, self._keys = within_range(target, on[0], measured), measured["rows"]
-        self._crowded = self._per_key.where(several if measured["several"] else F.lit(False))
-        if measured["several"] and not tolerate_conflicts and (keys := self._disputed().count()):
+        packed = incoming.select(*on, image(incoming.columns).alias("_source"))
+        fired = packed.withColumns({"_matched": self._first_clause(True), "_absent": self._first_clause(False)})
+        self._incoming, measured = materialize_measured(fired, **key_range(incoming, on[0]))
+        self._nearby, self._rows = within_range(target, on[0], measured), measured["rows"]
+        counts = self._incoming.where(has_key(on)).groupBy(*on).agg(*(F.count(n).alias(f"{n}_rows") for n in OUTCOMES))
+        self._crowded, crowded = materialize_measured(counts.where(F.greatest("_matched_rows", "_absent_rows") > 1))
+        self._crowded_keys = crowded["rows"]
+        if self._crowded_keys and not tolerate_conflicts and (keys := self._disputed().count()):
             raise MergeConflict(f"{keys} keys have several acting source rows")
 
     def _first_clause(self, matched: bool) -> Column:
@@ -102,41 +106,25 @@ class Merge:
         ]
         return F.coalesce(*fired, F.lit(None).cast("int"))
 
-    def _reduced(self) -> DataFrame:
-        """Per key: how many source rows would act if it is ``_matched`` and if it is ``_absent``.
-
-        Where that is one row, it is kept too. Each row competes for one slot only, so that the usual
-        row, which would act either way, is stored once.
-        """
-        matched, absent = self._first_clause(True), self._first_clause(False)
-        row = F.struct(matched.alias("_matched"), absent.alias("_absent"), "_source")
-        return (
-            self._incoming.where(has_key(self._on))
-            .groupBy(*self._on)
-            .agg(
-                F.count(matched).alias("_matched"),
-                F.count(absent).alias("_absent"),
-                F.max_by(row, F.when(matched.isNotNull(), absent.isNotNull())).alias("_row"),
-                F.any_value(F.when(matched.isNull() & absent.isNotNull(), row), True).alias("_only_absent"),
-            )
-        )
-
-    def _known(self, keys: DataFrame) -> DataFrame:
+    def _known(self, keys: DataFrame, count: int) -> DataFrame:
         """The target's keys, each once; at least those among ``keys``."""
-        return narrow_to(self._nearby.select(*self._on), keys.select(*self._on), self._keys).distinct()
+        return narrow_to(self._nearby.select(*self._on), keys.select(*self._on), count).distinct()
 
     def _acting(self, outcome: str) -> DataFrame:
-        row = F.col("_row") if outcome == "_matched" else F.coalesce("_only_absent", "_row")
-        alone = self._per_key.where(F.col(outcome) == 1)
-        return alone.select(*self._on, row[outcome].alias("_clause"), row["_source"].alias("_source"))
+        """The source rows that act alone on their key if it is ``_matched``, or if it is ``_absent``."""
+        rows = self._incoming.where(has_key(self._on) & F.col(outcome).isNotNull())
+        if self._crowded_keys:
+            several = self._crowded.where(F.col(f"{outcome}_rows") > 1).select(*self._on)
+            rows = join_lookup(rows, several, self._on, "left_anti", count=self._crowded_keys)
+        return rows.select(*self._on, F.col(outcome).alias("_clause"), "_source")
 
     def _disputed(self) -> DataFrame:
-        known = self._known(self._crowded).withColumn("_known", F.lit(True))
-        acting = F.when(F.col("_known"), F.col("_matched")).otherwise(F.col("_absent"))
+        known = self._known(self._crowded, self._crowded_keys).withColumn("_known", F.lit(True))
+        acting = F.when(F.col("_known"), F.col("_matched_rows")).otherwise(F.col("_absent_rows"))
         return self._crowded.join(known, self._on, "left").where(acting > 1).select(*self._on, "_known")
 
     def _meet(self, target: DataFrame, how: str) -> DataFrame:
-        return join_lookup(target, self._acting("_matched"), self._on, how, count=self._keys)
+        return join_lookup(target, self._acting("_matched"), self._on, how, count=self._rows)
 
     def _hit(self) -> Column:
         hit = F.col("_clause").isNotNull()
@@ -177,19 +165,18 @@ class Merge:
             for name in self._target.columns
             if name in named or name in self._on
         ]
-        candidates = self._acting("_absent")
-        return candidates.join(self._known(candidates), self._on, "left_anti").select(values)
+        known = self._known(self._incoming, self._rows)
+        return self._acting("_absent").join(known, self._on, "left_anti").select(values)
 
     def rejected(self) -> DataFrame:
         """The source rows set aside, with the ``reason`` NULL_KEY or CONFLICT."""
+        keyless = self._incoming.where(~has_key(self._on)).select("_source.*", F.lit("NULL_KEY").alias("reason"))
+        if not self._crowded_keys:
+            return keyless
         disputed = materialize(self._disputed())
-        clause = F.when(F.col("_known"), self._first_clause(True)).otherwise(self._first_clause(False))
-        of_disputed_keys = join_lookup(self._incoming, disputed, self._on, count=self._keys)
-        conflicts = of_disputed_keys.where(clause.isNotNull())
-        keyless = self._incoming.where(~has_key(self._on))
-        return keyless.select("_source.*", F.lit("NULL_KEY").alias("reason")).union(
-            conflicts.select("_source.*", F.lit("CONFLICT"))
-        )
+        of_disputed_keys = join_lookup(self._incoming, disputed, self._on, count=self._crowded_keys)
+        clause = F.when(F.col("_known"), F.col("_matched")).otherwise(F.col("_absent"))
+        return keyless.union(of_disputed_keys.where(clause.isNotNull()).select("_source.*", F.lit("CONFLICT")))
 
     def result(self) -> DataFrame:
         """The whole target after the merge."""
