@@ -17,7 +17,7 @@ from rowtide.operators.numbering import number_rows
 from rowtide.operators.skew import join_lookup
 from rowtide.sources.scratch import materialize_measured
 
-# From a table with a row for each ``source`` to the weight of that row.
+# Gives the weight of a source, as an expression over a table with one row for each.
 Weights = Callable[[Column], Column]
 OFFSET_STEPS = 1 << 20
 
