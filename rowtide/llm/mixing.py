@@ -9,7 +9,7 @@ more than its longest document. Ranking is by range partitions, so one source ma
 from collections.abc import Callable, Mapping, Sequence
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.corpus import unpack, word_count
@@ -17,8 +17,10 @@ from rowtide.operators.numbering import number_rows
 from rowtide.operators.skew import join_lookup
 from rowtide.sources.scratch import materialize_measured
 
-# Gives the weight of a source, as an expression over a table with one row for each.
-Weights = Callable[[Column], Column]
+# Adds ``weight`` to a table with one row for each ``source``.
+Weights = Callable[[DataFrame], DataFrame]
+# Weights are summed as decimals, so that the order of the rows cannot change the sum.
+WEIGHT_TYPE = "decimal(28, 12)"
 OFFSET_STEPS = 1 << 20
 
 
@@ -26,15 +28,18 @@ def named_weights(weights: Mapping[str, float], others: float = 0.0) -> Weights:
     """A weight for each listed source, and one for every other, null included."""
     pairs = chain.from_iterable((name, float(weight)) for name, weight in weights.items())
     listed = F.create_map(*map(F.lit, pairs)).cast("map<string, double>")
-    return lambda source: F.coalesce(F.try_element_at(listed, source), F.lit(others))
+    weight = F.coalesce(F.try_element_at(listed, F.col("source")), F.lit(others))
+    return lambda sources: sources.withColumn("weight", weight)
 
 
 def repeating_weights(cycle: Sequence[float]) -> Weights:
     """The weights in turn, again and again, for the sources in code point order with null last."""
 
-    def weigh(source: Column) -> Column:
-        place = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-        return F.lit([float(weight) for weight in cycle])[place % len(cycle)]
+    def weigh(sources: DataFrame) -> DataFrame:
+        marked = sources.withColumn("is_null", F.col("source").isNull())
+        placed = number_rows(marked, order_by=["is_null", "source"], name="place")
+        weight = F.lit([float(weight) for weight in cycle])[F.col("place") % len(cycle)]
+        return placed.select(*sources.columns, weight.alias("weight"))
 
     return weigh
 
@@ -44,20 +49,22 @@ def source_targets(sources: DataFrame, weights: Weights, budget: float, max_epoc
 
     The sources share ``budget`` times their total size by weight. None gets more than
     ``max_epochs`` times its own size, and what it cannot take goes to the others by weight. That
-    is a water level per unit of weight: supposing the sources that fill up first to be full gives
-    one candidate level for each source, and the true one is the highest.
+    is a water level per unit of weight. Each pass raises it to where the sources that are not yet
+    full would take all that is left, until no more fill up. That is Newton's method, so the passes
+    are few, and each is one aggregate, so there may be any number of sources.
     """
-    weight, cap = F.col("weight"), F.col("source_size") * float(max_epochs)
-    by_fullness = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source")
-    before = by_fullness.rowsBetween(Window.unboundedPreceding, -1)
-    backwards = Window.orderBy(F.try_divide(cap, weight).desc_nulls_first(), F.desc("source"))
-    onward = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = Window.partitionBy()
-    left = F.sum("source_size").over(everything) * budget - F.coalesce(F.sum(cap).over(before), F.lit(0.0))
-    weighed = sources.withColumn("weight", F.greatest(weights(F.col("source")), F.lit(0.0)))
-    levels = weighed.withColumn("level", F.try_divide(left, F.sum(weight).over(onward)))
-    level = F.coalesce(F.max("level").over(everything), F.lit(0.0))
-    return levels.withColumn("target", F.least(cap, level * weight)).drop("weight", "level")
+    weighed = weights(sources).withColumn("weight", F.greatest("weight", F.lit(0)).cast(WEIGHT_TYPE))
+    weighed, seen = materialize_measured(weighed, size=F.sum("source_size"), weight=F.sum("weight"))
+    cap = F.col("source_size") * float(max_epochs)
+    level, full_size, open_weight = 0.0, 0, seen["weight"]
+    while open_weight:
+        level = max(level, (budget * seen["size"] - max_epochs * full_size) / float(open_weight))
+        is_full = cap <= level * F.col("weight")
+        sums = F.sum(F.when(is_full, F.col("source_size")).otherwise(0)), F.sum(F.when(~is_full, F.col("weight")))
+        before, (full_size, open_weight) = open_weight, weighed.agg(*sums).first()
+        if open_weight == before:
+            break
+    return weighed.withColumn("target", F.least(cap, level * F.col("weight"))).drop("weight")
 
 
 def _planned(

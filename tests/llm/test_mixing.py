@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide.llm import mixing, queries
+from rowtide.sources.literals import literal_rows
 from tests.llm.corpora import documents, odd_rows, with_clashes, words_of
 from tests.support import bag, plan_of
 
@@ -67,6 +68,15 @@ def test_named_weights_and_a_very_long_text(spark):
     assert bag(planned, "doc_id", "target", "copies") == bag([(1, 900_000, 3), (2, 3, 3), (3, 0, 0)])
 
 
+def test_thousands_of_sources_get_their_targets_without_meeting_in_one_task(spark):
+    rng = random.Random(2)
+    sizes = {None: 7, **{f"host{n}": int(rng.paretovariate(0.8)) - 1 for n in range(3000)}}
+    sources = literal_rows(spark, sizes.items(), "source string, source_size bigint")
+    targets = mixing.source_targets(sources, **queries.MIX)
+    assert "SinglePartition" not in plan_of(targets)
+    assert {row.source: row.target for row in targets.collect()} == pytest.approx(plain_targets(sizes))
+
+
 def test_no_rows_give_no_rows(spark):
     assert mixing.mix_sources(documents(spark, []), **queries.MIX).isEmpty()
 
