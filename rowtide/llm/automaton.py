@@ -27,19 +27,25 @@ class Grams:
     at: np.ndarray
 
 
-def find_grams(tokens: np.ndarray, word_hashes: np.ndarray, order: int) -> list[Grams]:
-    """The n-grams of each length up to ``order``, in a stream that ends with ``END``."""
+def grams_of_length(tokens: np.ndarray, word_hashes: np.ndarray, length: int) -> Grams:
+    """The n-grams of a stream that ends with ``END`` and uses every one of the ``word_hashes``."""
+    if length == 1:
+        keys, place = np.unique(word_hashes, return_inverse=True)
+        return Grams(keys, place.astype(np.int32)[tokens])
     words = hashes = word_hashes[tokens]
-    fits, found = np.ones(len(tokens), bool), []
-    for length in range(1, order + 1):
-        if length > 1:
-            hashes = extend_hash(np.roll(hashes, 1), words) & LONG_GRAM_MASK
-        if length > 2:
+    fits = np.ones(len(tokens), bool)
+    for so_far in range(1, length):
+        hashes = extend_hash(np.roll(hashes, 1), words) & LONG_GRAM_MASK
+        if so_far > 1:
             fits = np.roll(fits & (tokens != END), 1)
-        at = np.full(len(tokens), -1, np.int32)
-        keys, at[fits] = np.unique(hashes[fits], return_inverse=True)
-        found.append(Grams(keys, at))
-    return found
+    at = np.full(len(tokens), -1, np.int32)
+    keys, at[fits] = np.unique(hashes[fits], return_inverse=True)
+    return Grams(keys, at)
+
+
+def find_grams(tokens: np.ndarray, word_hashes: np.ndarray, order: int) -> list[Grams]:
+    """The ``grams_of_length`` for each length up to ``order``."""
+    return [grams_of_length(tokens, word_hashes, length) for length in range(1, order + 1)]
 
 
 @dataclass(frozen=True)

@@ -1,9 +1,9 @@
 """Scoring texts with an n-gram model of the whole corpus, which no one machine ever holds.
 
 1. The texts are tokenized once, into stored blocks of bounded size.
-2. Each block sends every n-gram it has, once, to the shard that owns the n-gram's hash, with the
-   number of times it occurs in the block's training texts. A hot n-gram costs one entry a block.
-3. Each shard adds these up and answers every block with the counts of the whole corpus.
+2. Each block sends every n-gram it has, once, into an ``Exchange``, with the number of times it
+   occurs in the block's training texts. One length goes at a time, which halves the disk in use.
+3. The exchange adds these up and answers every block with the counts of the whole corpus.
 4. Each block turns its answers into the part of the backoff automaton that its texts can reach,
    and walks it.
 
@@ -15,35 +15,26 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rowtide.llm.automaton import END, Automaton, find_grams
+from rowtide.llm.automaton import END, Automaton, find_grams, grams_of_length
 from rowtide.llm.corpus import releasing_shuffles
+from rowtide.llm.exchange import FAN_OUT, REQUEST, Exchange, answered_counts, pack, requests, unpack
 from rowtide.llm.words import Words, chunks, hash_strings, valid_text
+from rowtide.operators.rows import union_all
 from rowtide.sources.scratch import materialize_measured
 
 ORDER = 3
 PRIOR = 10.0
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 SHARD_TOKENS = 1_000_000
 SCORES = "trained boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Unsigned numbers, compressed byte plane by byte plane so that their zero bytes cost nothing."""
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    return len(numbers).to_bytes(4, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
-
-
-def _unpack(packed: pa.Scalar) -> np.ndarray:
-    data = packed.as_py()
-    planes = pa.decompress(data[4:], 8 * int.from_bytes(data[:4], "little"), "zstd")
-    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
-
-
 def _tokenize(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in chunks(batch["text"], block_bytes):
@@ -55,47 +46,31 @@ def _tokenize(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[p
             tokens = np.insert(np.argsort(by_frequency)[ids] + 1, words.bounds[1:], END)
             hashes = np.append(hash_strings(pa.array([""])), hash_strings(vocabulary)[by_frequency])
             listed = {name: pa.ListArray.from_arrays([0, len(rows)], rows[name]) for name in ("id", "trained")}
-            packed = {"tokens": [_pack(tokens)], "words": [_pack(hashes)], "size": [len(tokens)]}
+            packed = {"tokens": [pack(tokens)], "words": [pack(hashes)], "size": [len(tokens)]}
             yield pa.record_batch({**listed, **packed})
 
 
 def _stream(block: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
     """A block's tokens, and for each the number of its text."""
-    tokens = _unpack(block["tokens"]).astype(np.int32)
+    tokens = unpack(block["tokens"]).astype(np.int32)
     return tokens, np.cumsum(tokens == END, dtype=np.int32) - (tokens == END)
 
 
-def _ask(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _ask(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterator[pa.RecordBatch]:
     for block in (row for batch in batches for row in batch.to_struct_array()):
         tokens, owner = _stream(block)
         trained = block["trained"].values.to_numpy(zero_copy_only=False)[owner]
-        for length, grams in enumerate(find_grams(tokens, _unpack(block["words"]), order), 1):
-            uses = np.bincount(grams.at[trained & (grams.at >= 0)], minlength=len(grams.keys))
-            # A shard owns a range of hashes, so its keys are a run of small ascending steps.
-            shard, first = np.unique((grams.keys >> 32) * np.uint64(shards) >> 32, return_index=True)
-            runs = list(map(slice, first, [*first[1:], None]))
-            steps = (np.diff(grams.keys[run], prepend=np.uint64(0)) for run in runs)
-            yield pa.record_batch(
-                {
-                    "block": pa.repeat(block["block"], len(runs)),
-                    "length": np.full(len(runs), length),
-                    "shard": shard.astype(np.int64),
-                    "steps": pa.array(map(_pack, steps), pa.binary()),
-                    "uses": pa.array((_pack(uses[run]) for run in runs), pa.binary()),
-                }
-            )
-
-
-def _answer(asked: pa.Table) -> pa.Table:
-    """The counts for each request to one shard. The first row also carries the shard's totals."""
-    keys = [np.cumsum(_unpack(steps)) for steps in asked["steps"]]
-    _, gram = np.unique(np.concatenate(keys), return_inverse=True)
-    counts = np.bincount(gram, np.concatenate(list(map(_unpack, asked["uses"])))).astype(np.int64)
-    answers = np.split(counts[gram], np.cumsum(list(map(len, keys)))[:-1])
-    is_first = np.arange(len(keys)) == 0
-    totals = {"occurrences": is_first * counts.sum(), "kinds": is_first * np.count_nonzero(counts)}
-    addresses = {name: asked[name] for name in ("block", "length", "shard")}
-    return pa.table({**addresses, "counts": list(map(_pack, answers)), **totals})
+        grams = grams_of_length(tokens, unpack(block["words"]), length)
+        uses = np.bincount(grams.at[trained & (grams.at >= 0)], minlength=len(grams.keys))
+        yield from requests(block["block"].as_py(), grams.keys, uses, shards).to_batches()
+
+
+def _corpus_counts(blocks: DataFrame, exchange: Exchange, length: int) -> tuple[DataFrame, dict]:
+    """The stored answers to every block about its n-grams of one length, and their totals."""
+    asked = blocks.drop("id").mapInArrow(partial(_ask, length=length, shards=exchange.width), REQUEST)
+    with releasing_shuffles(blocks.sparkSession):
+        answers = exchange.answer(asked).withColumn("length", F.lit(length))
+        return materialize_measured(answers, occurrences=F.sum("occurrences"), kinds=F.sum("kinds"))
 
 
 def _score(
@@ -103,10 +78,8 @@ def _score(
 ) -> pa.Table:
     (block,) = blocks.to_struct_array()
     tokens, owner = _stream(block)
-    grams = find_grams(tokens, _unpack(block["words"]), order)
-    in_order = answers.sort_by([("length", "ascending"), ("shard", "ascending")])
-    answered = np.concatenate(list(map(_unpack, in_order["counts"])))
-    counts = np.split(answered, np.cumsum([len(these.keys) for these in grams])[:-1])
+    grams = find_grams(tokens, unpack(block["words"]), order)
+    counts = [answered_counts(answers.filter(pc.equal(answers["length"], n + 1))) for n in range(order)]
     mass, word_counts = total + kinds + 1, counts[0][grams[0].at]
     weights = Automaton.build(tokens, grams, counts, mass, prior).walk(tokens)
     columns = [
@@ -130,6 +103,7 @@ def score_texts(
     id_column: str = "doc_id",
     text: str = "text",
     block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Score every row by a model of all rows for which ``learn_from`` is true.
 
@@ -143,7 +117,7 @@ def score_texts(
 
     A null or empty text is just its end. Repeated rows are counted and returned each time, a null
     id is returned as it is, and other columns are ignored. With nothing to learn from, all tokens
-    are the one unknown word and all scores 0. ``block_bytes`` only shapes the work.
+    are the one unknown word and all scores 0. ``block_bytes`` and ``fan_out`` only shape the work.
     """
     if order < 1 or prior <= 0:
         raise ValueError("order must be at least 1, and prior above 0")
@@ -157,15 +131,8 @@ def score_texts(
     numbered = tokenized.withColumn("block", F.monotonically_increasing_id())
     blocks, corpus = materialize_measured(numbered, tokens=F.sum("size"))
 
-    address = "block bigint, length bigint, shard bigint"
-    ask = partial(_ask, order=order, shards=(corpus["tokens"] or 0) // SHARD_TOKENS + 1)
-    asked = blocks.drop("id").mapInArrow(ask, f"{address}, steps binary, uses binary")
-    answered = asked.groupBy("length", "shard").applyInArrow(
-        _answer, f"{address}, counts binary, occurrences bigint, kinds bigint"
-    )
-    of_words = {name: F.sum(F.when(F.col("length") == 1, F.col(name))) for name in ("occurrences", "kinds")}
-    with releasing_shuffles(docs.sparkSession):
-        answers, words = materialize_measured(answered, **of_words)
+    exchange = Exchange.between(corpus["rows"], (corpus["tokens"] or 0) // SHARD_TOKENS + 1, fan_out)
+    answers, (words, *_) = zip(*(_corpus_counts(blocks, exchange, n + 1) for n in range(order)), strict=True)
 
     result = StructType.fromDDL(f"id {id_type}, {SCORES}")
     total, kinds, schema = words["occurrences"] or 0, words["kinds"] or 0, to_arrow_schema(result)
@@ -173,5 +140,5 @@ def score_texts(
     def score(block: pa.Table, its_answers: pa.Table) -> pa.Table:
         return _score(block, its_answers, order, prior, total, kinds, schema)
 
-    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, result)
+    scored = blocks.groupBy("block").cogroup(union_all(answers).groupBy("sender")).applyInArrow(score, result)
     return scored.withColumnRenamed("id", id_column)

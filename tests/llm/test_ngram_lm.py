@@ -47,14 +47,16 @@ def assert_same_scores(got, expected) -> None:
     assert np.allclose([row[5:] for row in got], [row[5:] for row in expected], rtol=1e-9)
 
 
-@pytest.mark.parametrize(("order", "block_bytes"), [(1, 1 << 20), (3, 2000), (4, 1 << 20)])
-def test_scores_match_the_formula_however_the_work_is_cut(spark, monkeypatch, order, block_bytes):
+@pytest.mark.parametrize(
+    ("order", "block_bytes", "fan_out"), [(1, 1 << 20, 64), (3, 2000, 64), (3, 2000, 3), (4, 1 << 20, 64)]
+)
+def test_scores_match_the_formula_however_the_work_is_cut(spark, monkeypatch, order, block_bytes, fan_out):
     monkeypatch.setattr(ngram_lm, "SHARD_TOKENS", 50_000)
     rng = random.Random(order)
     shared = prose(rng, 30)
     rows = [*odd_rows(), *((20 + n, f"{prose(rng, n * 9)} {shared}") for n in range(30))]
     docs = with_clashes(documents(spark, rows))
-    got = ngram_lm.score_texts(docs, F.col("doc_id") % 4 != 0, order=order, block_bytes=block_bytes)
+    got = ngram_lm.score_texts(docs, F.col("doc_id") % 4 != 0, order=order, block_bytes=block_bytes, fan_out=fan_out)
     assert_same_scores(got.collect(), plain_scores(rows, lambda n: n is not None and n % 4 != 0, order))
 
 
