@@ -17,7 +17,6 @@ from rowtide.sources.inputs import DELETE_MARKS, ORDERS
 from rowtide.sources.literals import literal_rows
 from rowtide.sources.parquet import write_parquet
 from rowtide.sources.scratch import materialize, scratch_location, scratch_root
-from rowtide.sources.storage import Folder
 from rowtide.tables.lineage import LineageTable
 from rowtide.tables.replica import PENDING, Replica
 from tests.support import bag, plan_of
@@ -232,8 +231,8 @@ def test_a_file_has_one_vector_wherever_its_marks_lie(spark, tmp_path):
     assert bag(vectors) == bag([(7, 5, 5, 1), (7, 2**20 - 1, 2**20, 1), (7, 1_200_000, 1_200_000, 1)])
 
 
-def test_only_the_outcome_of_a_loop_stays_in_scratch(spark):
-    scratch = Folder(spark, f"{scratch_root(spark)}/rowtide")
-    before = set(scratch.names())
+def test_only_the_outcome_of_a_loop_stays_in_scratch(spark, monkeypatch, tmp_path):
+    # Other sessions may be writing to the configured scratch folder.
+    monkeypatch.setattr("rowtide.sources.scratch.scratch_root", lambda _: str(tmp_path))
     labels = connected_components(spark.range(50).selectExpr("id AS a", "id + 1 AS b"))
-    assert len(set(scratch.names()) - before) == 1 and labels.count() == 51
+    assert len(list((tmp_path / "rowtide").iterdir())) == 1 and labels.count() == 51
