@@ -32,23 +32,26 @@ def maximal_segments(gains: Iterable[tuple[float, float]]) -> list[tuple[int, in
 class ChanceSegments:
     """The extreme-value law of segments in harmless text (Karlin and Altschul, PNAS 1990).
 
-    A text of n words has on average ``rate * n * exp(-decay * s)`` segments that score s or more.
+    A text of n words has on average ``rate * n * exp(-decay * (s - floor))`` segments that score s
+    or more, where ``floor`` is the least that a segment can score.
     """
 
     rate: float
     decay: float
+    floor: float = 0.0
 
     @classmethod
-    def fit(cls, scores: Sequence[float], words: int) -> "ChanceSegments":
+    def fit(cls, scores: Sequence[float], words: int, floor: float = 0.0) -> "ChanceSegments":
         """By maximum likelihood from the segments found in ``words`` harmless words.
 
-        One imagined segment of score 1, as theory expects of log-odds, keeps a fit on none finite.
+        One imagined segment 1 above the floor, as theory expects of log-odds, keeps a fit on none finite.
         """
-        return cls((len(scores) + 1) / (words + 1000), (len(scores) + 1) / (float(np.sum(scores)) + 1))
+        excess = float(np.sum(np.subtract(scores, floor)))
+        return cls((len(scores) + 1) / (words + 1000), (len(scores) + 1) / (excess + 1), floor)
 
     def surprise(self, scores: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Minus the log of the number of such segments that chance gives a text of that length."""
-        return self.decay * scores - np.log(self.rate * words)
+        return self.decay * (scores - self.floor) - np.log(self.rate * words)
 
     @staticmethod
     def p_value(surprise: np.ndarray) -> np.ndarray:

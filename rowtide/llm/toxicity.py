@@ -23,12 +23,14 @@ from rowtide.llm.words import (
     SPAN_FIELDS,
     Words,
     chunks,
+    extend_hash,
     hash_strings,
     hash_windows,
     per_text,
     valid_text,
 )
-from rowtide.sources.scratch import materialize
+from rowtide.operators.skew import join_lookup
+from rowtide.sources.scratch import materialize, materialize_measured
 
 THRESHOLD = 0.7
 MAX_EXAMPLES = 30_000
@@ -40,6 +42,7 @@ SIGNIFICANCE = 0.05
 # Calibration scans each example with a lexicon learned from the other folds.
 FOLDS = 4
 SHINGLE_WORDS = 5
+SIGNATURES = tuple(f"signature{salt}" for salt in range(6))
 STEM_LETTERS = 5
 # Punctuation beyond ASCII that clings to words.
 OUTER_PUNCTUATION = "¡¿«»‘’‚“”„…–—"
@@ -125,13 +128,32 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _signatures(texts: pa.Array) -> dict[str, np.ndarray]:
-    """The smallest shingle hash of each text, which its near copies mostly share."""
+    """The smallest shingle of each text under several hashes. Near copies share most of them."""
     words = Words.split(texts, NOT_ALPHANUMERIC, lower=True)
     ids, vocabulary = words.encode()
     starts = words.window_starts(SHINGLE_WORDS)
-    signatures = hash_strings(texts.fill_null(""))
-    np.minimum.at(signatures, words.owner[starts], hash_windows(hash_strings(vocabulary)[ids], starts, SHINGLE_WORDS))
-    return {"signature": signatures.view(np.int64)}
+    shingles = hash_windows(hash_strings(vocabulary)[ids], starts, SHINGLE_WORDS)
+    signatures = np.tile(hash_strings(texts.fill_null("")), (len(SIGNATURES), 1))
+    for salt, smallest in enumerate(signatures):
+        np.minimum.at(smallest, words.owner[starts], extend_hash(shingles, np.array([salt])))
+    return dict(zip(SIGNATURES, signatures.view(np.int64), strict=True))
+
+
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """The ``text``, ``label`` and ``digest`` of one example of each group of copies with one label.
+
+    An example stays if it comes first among all that share any signature with it. One signature
+    would not do: of a thousand edited copies dozens differ in it, and would make every rare word
+    of their text look toxic.
+    """
+    key = ["digest", "label"]
+    distinct = sample.groupBy(F.xxhash64("text").alias("digest"), "label").agg(F.min("text").alias("text"))
+    fields = ", ".join(f"{name}: bigint" for name in SIGNATURES)
+    signed = materialize(with_fields(distinct, per_text(_signatures, fields, "text")))
+    buckets = signed.select(*key, F.posexplode(F.array(*SIGNATURES)).alias("salt", "signature"))
+    firsts = buckets.groupBy("label", "salt", "signature").agg(F.min("digest").alias("digest"))
+    leaders, seen = materialize_measured(firsts.groupBy(*key).count().where(F.col("count") == len(SIGNATURES)))
+    return join_lookup(signed.select("text", *key), leaders, key, "left_semi", count=seen["rows"])
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,7 +208,7 @@ def _calibrate(lexicon: Lexicon, scanned: pa.Table) -> ToxicityModel:
     toxic, lengths = scanned["label"].to_numpy(), scanned["n_words"].to_numpy()
     lists = scanned["scores"].combine_chunks()
     scores, owner = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
-    model = ToxicityModel(lexicon, ChanceSegments.fit(scores[~toxic[owner]], int(lengths[~toxic].sum())))
+    model = ToxicityModel(lexicon, ChanceSegments.fit(scores[~toxic[owner]], int(lengths[~toxic].sum()), MIN_LOG_ODDS))
     inputs = np.column_stack([model.weigh(scores, owner, lengths)[1], np.ones(len(toxic))])
     # Logistic regression, drawn towards the defaults so that few or separable examples stay sane.
     # A quarter bounds the loss's curvature, so these steps descend without a line search.
@@ -208,10 +230,8 @@ def fit_toxicity(
     Null labels are ignored. With no toxic example the lexicon is empty and every score is low.
     """
     sample = labelled_sample(docs, labels, label, max_examples).withColumn("text", valid_text("text"))
-    signed = sample.withColumn("signature", per_text(_signatures, "signature: bigint", "text")["signature"])
-    distinct = signed.groupBy("signature", "label").agg(F.min("text").alias("text"))
-    cell = F.pmod("signature", F.lit(FOLDS)) * 2 + F.col("label").cast("int")
-    examples = materialize(distinct.select("text", "label", cell.alias("cell")))
+    cell = F.pmod("digest", F.lit(FOLDS)) * 2 + F.col("label").cast("int")
+    examples = _without_copies(sample).select("text", "label", cell.alias("cell"))
     lexicon, without_fold = _lexicons(examples)
     scan = partial(_scan_unseen, lexicons=without_fold)
     scanned = examples.mapInArrow(scan, "label boolean, n_words bigint, scores array<double>")

@@ -43,6 +43,14 @@ def test_a_score_is_less_surprising_in_a_longer_text():
     assert short < 0.001 and long > 0.99
 
 
+def test_the_law_starts_at_the_least_possible_score():
+    scores = 2 + np.random.default_rng(0).exponential(1, 5000)
+    chance = ChanceSegments.fit(scores, 5_000_000, floor=2)
+    levels = np.array([2, 3, 5])
+    expected = np.exp(-chance.surprise(levels, np.full(3, 5_000_000)))
+    assert expected == pytest.approx([(scores >= level).sum() for level in levels], rel=0.15)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(1)
@@ -72,6 +80,23 @@ def test_many_copies_of_a_toxic_text_do_not_taint_its_other_words(model):
     assert not {"innocent", "bystander"} & set(model.lexicon.terms.to_pylist())
 
 
+def test_nor_do_hundreds_of_edited_copies(spark):
+    rng = random.Random(3)
+    rare = [f"rare{n}word" for n in range(150)]
+
+    def edited() -> str:
+        words = list(rare)
+        for place in rng.sample(range(len(words)), 3):
+            words[place] = prose(rng, 1)
+        return " ".join([*words, *INSULTS])
+
+    texts = [f"{prose(rng, 100)} {rng.choice(INSULTS) * (n % 5 == 0)}" for n in range(500)]
+    rows = list(enumerate(texts)) + [(1000 + 5 * n, edited()) for n in range(400)]
+    labels = literal_rows(spark, [(doc_id, 1, int(doc_id % 5 == 0)) for doc_id, _ in rows], LABELS.schema)
+    terms = set(toxicity.fit_toxicity(documents(spark, rows), labels).lexicon.terms.to_pylist())
+    assert set(INSULTS) <= terms and not terms & set(rare)
+
+
 def test_odd_rows_are_harmless_and_the_filter_keeps_them_whole(spark, model):
     docs = with_clashes(documents(spark, [*odd_rows(), (77, "kalo grumble mi zorkish")]))
     scores = [row.score for row in toxicity.score_toxicity(docs, model).where("doc_id IS DISTINCT FROM 77").collect()]
