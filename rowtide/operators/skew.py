@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.names import quoted
+from rowtide.operators.bloom import key_filter
 from rowtide.operators.inspection import broadcast_threshold, estimated_bytes
-from rowtide.operators.rows import all_of
+from rowtide.operators.rows import all_of, union_all
 from rowtide.sources.literals import literal_rows
 
 MAX_BROADCAST_ROWS = 5_000_000
@@ -48,14 +49,15 @@ def as_lookup(rows: DataFrame, count: int | None = None) -> DataFrame:
 
 
 def narrow_to(rows: DataFrame, keys: DataFrame, count: int | None = None) -> DataFrame:
-    """Drop the rows that have none of the ``keys``, which may repeat, but only if that takes no shuffle.
+    """Drop rows that have none of the ``keys``, which may repeat, as far as that takes no shuffle.
 
-    For steps whose result is the same either way: with few keys, most rows then never leave their
-    task, and with many the step's own shuffle is all that is paid.
+    For steps whose result is the same either way, so that most rows never leave their task. Few
+    keys are broadcast. Of many, whose ``count`` must then be known, a Bloom filter is.
     """
-    if not fits_broadcast(keys, count):
-        return rows
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(*map(quoted, rows.columns))
+    if fits_broadcast(keys, count):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(*map(quoted, rows.columns))
+    bloom = key_filter(rows, keys, keys.columns, count or 0)
+    return rows if bloom is None else bloom.passed(rows)
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -129,6 +131,20 @@ def join_lookup(
     return _join(spread, as_lookup(copied, count), [*key, "_salt"], how, null_safe).drop("_salt")
 
 
+def join_sparse(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, null_safe: bool = False, count: int
+) -> DataFrame:
+    """``join_lookup`` for a stored ``lookup`` that most of the ``rows`` do not match.
+
+    If it is too large to broadcast, a Bloom filter of its keys is applied as the rows are read, and
+    only those that pass are shuffled. A left or anti join reads the others in a second scan.
+    """
+    bloom = None if fits_broadcast(lookup, count) else key_filter(rows, lookup, on, count)
+    candidates = rows if bloom is None else bloom.passed(rows)
+    joined = join_lookup(candidates, lookup, on, how, null_safe=null_safe, count=count)
+    return joined if bloom is None or how in ("inner", "left_semi") else union_all([joined, bloom.stopped(rows)])
+
+
 def _join(
     rows: DataFrame, lookup: DataFrame, key: list[str], how: str, null_safe: bool
 ) -> DataFrame:

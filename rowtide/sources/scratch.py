@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
@@ -73,3 +73,18 @@ def outcome_of(spark: SparkSession, passes: Callable[[], DataFrame]) -> DataFram
     outer = copy_context()
     with short_lived_scratch(spark):
         return outer.run(materialize, passes())
+
+
+def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the ``stages`` in turn and store each result. Once it is stored, the scratch tables of its
+    stage and the result before it are removed, so no more than two results take space at a time."""
+    spark, held = rows.sparkSession, []
+    for stage in stages:
+        path = scratch_location(spark)
+        with short_lived_scratch(spark):
+            result = stage(rows)
+            write_parquet(result, path, encoding=PLAIN)
+        for earlier in held:
+            Folder(spark, earlier).remove()
+        rows, held = spark.read.schema(result.schema).parquet(path), [path]
+    return rows
