@@ -17,6 +17,7 @@ LABELS = Dataset("labels", "doc_id bigint, quality int, toxic int")
 BENCHMARK = Dataset("benchmark", "item_id bigint, text string")
 PAGES = Dataset("pages", "page_id bigint, url string, html string")
 CONVERSATIONS = Dataset("conversations", "conv_id bigint, turn bigint, role string, text string")
+EMBEDDINGS = Dataset("embeddings", "vec_id bigint, embedding array<float>, label int")
 
 WORD = r"[^\x20\x09-\x0D]+"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
