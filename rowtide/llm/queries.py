@@ -1,10 +1,34 @@
 """The operators applied, with their production settings, to a folder that holds a corpus."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import decontamination, language, mixing, ngram_lm, quality_rules, simhash, toxicity, url_filter
-from rowtide.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, PAGES, constant_table, in_fold, word_count
+from rowtide.llm import (
+    decontamination,
+    hard_negatives,
+    language,
+    licenses,
+    mixing,
+    ngram_lm,
+    periodic_runs,
+    preferences,
+    quality_rules,
+    secret_scan,
+    simhash,
+    toxicity,
+    url_filter,
+)
+from rowtide.llm.corpus import (
+    BENCHMARK,
+    CONVERSATIONS,
+    DOCUMENTS,
+    EMBEDDINGS,
+    LABELS,
+    PAGES,
+    constant_table,
+    in_fold,
+    word_count,
+)
 from rowtide.sources.scratch import materialize
 
 # The action, host and path of each URL rule.
@@ -32,7 +56,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed or blocked, by the URL rules or else by its host's links."""
+    """Whether each page is allowed or blocked, by the URL rules or else by the hosts that its own
+    links to or copies from."""
     rules = constant_table(spark, URL_RULES, "action", "host", "path")
     return url_filter.judge_urls(PAGES.load(spark, data_dir), rules)
 
@@ -45,6 +70,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge_quality(docs, rules).select("doc_id", *statistics, "base_failed", "kept", "rule")
 
 
+def preference_examples(spark: SparkSession, chosen: str, rejected: str) -> DataFrame:
+    """One prompt and two masked completions for each conversation of two Parquet tables of turns."""
+    return preferences.format_preferences(CONVERSATIONS.read(spark, chosen), CONVERSATIONS.read(spark, rejected))
+
+
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability, by models that have not seen a held-out seventh of them."""
     scored = ngram_lm.score_texts(DOCUMENTS.load(spark, data_dir), learn_from=~in_fold(7, 2))
@@ -61,6 +91,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def file_licenses(spark: SparkSession, files: str, license_texts: str | None = None) -> DataFrame:
+    """The licence of each file of a Parquet table with doc_id, path and text.
+
+    ``license_texts`` is a folder of full licence texts, each named by its identifier.
+    """
+    full_texts = None if license_texts is None else licenses.read_license_texts(spark, license_texts)
+    return licenses.scan_licenses(spark.read.parquet(files), full_texts=full_texts)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats benchmark items, which ones, and where."""
     found = decontamination.find_contamination(DOCUMENTS.load(spark, data_dir), BENCHMARK.load(spark, data_dir))
@@ -76,3 +115,57 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
     scored = toxicity.score_toxicity(docs, model).withColumn("n_passages", F.size("passages"))
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "n_passages")
+
+
+def training_triples(embeddings: DataFrame, anchor_every: int = 50) -> DataFrame:
+    """The hard negatives of the rows whose id is divisible by ``anchor_every``, among all rows."""
+    return hard_negatives.mine_hard_negatives(embeddings, F.col("vec_id") % anchor_every == 0)
+
+
+def embedding_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anchors with their positives and hard negatives, to train a retrieval model on."""
+    return training_triples(EMBEDDINGS.load(spark, data_dir))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, with counts and a digest for the generic rules."""
+    generic = [rule.kind for rule in secret_scan.GENERIC_RULES]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def as_text(secrets: Column) -> Column:
+        fields = ("kind", "start_char", "end_char")
+        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", *(one[name] for name in fields))), ",")
+
+    return secret_scan.find_secrets(DOCUMENTS.load(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in generic),
+        F.sha2(as_text(of_kinds(*generic)), 256).alias("base_sha256"),
+        as_text(F.col("secrets")).alias("spans"),
+    )
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """For each document its number of runs, the longest, and digests of all runs and of the words kept."""
+
+    def measured(run: Column) -> Column:
+        start, length = run["start_word"].alias("start"), run["end_word"] - run["start_word"]
+        return F.struct((-length).alias("shortness"), start, run["period"].alias("period"), length.alias("length"))
+
+    found = periodic_runs.find_periodic_runs(docs).withColumn("runs", F.transform("runs", measured))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    single_spaced = F.trim(F.regexp_replace("collapsed", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return found.withColumn("longest", F.array_min("runs")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(F.col(f"longest.{name}") for name in ("start", "length", "period")),
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(F.coalesce(single_spaced, F.lit("")), 256).alias("collapsed_sha256"),
+    )
+
+
+def document_repetitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which each document repeats itself with a period."""
+    return repetition_report(DOCUMENTS.load(spark, data_dir))
