@@ -5,27 +5,28 @@ from the blocked ones against links: linking to spam is a host's own doing, bein
 not. All of it is DataFrame operations, and all but the last join is per host, not per page.
 """
 
-from collections.abc import Sequence
-from re import escape
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.corpus import ascii_lower
-from rowtide.operators.skew import join_lookup
-from rowtide.sources.scratch import materialize, materialize_measured
+from rowtide.operators.rows import union_all
+from rowtide.operators.skew import as_lookup, join_lookup
+from rowtide.sources.scratch import materialize, materialize_measured, outcome_of
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # The host of an anchor's href, if it names one. Relative links stay on their own host.
 LINKED_HOST = r"""(?i)<a\s[^<>]*?(?<![\w-])href\s*=\s*["']?\s*(?:https?:)?//([^/?#\s"'<>]+)"""
-# Words that make a host a blocked seed if its name has one between dots or hyphens.
-BLOCKED_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
+# A title so long that two pages do not share it by chance.
+TELLING_TITLE = r"(?i)<title[^<>]*>([^<]{40,})<"
 
 DAMPING = 0.85
 MAX_DISTRUST = 0.25
-# Propagation ends once no host would gain this much in a pass.
+# The errors of all hosts' scores together stay below this, in units of one seed.
 TOLERANCE = 1e-3
+HOPS_PER_PASS = 6
+# The links of a host with more than this many are spread over several tasks.
+LINKS_PER_PIECE = 100_000
 
 
 def url_host(url: Column) -> Column:
@@ -47,6 +48,22 @@ def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     return links.where(F.col("to").isNull() | ((F.col("to") != F.col("host")) & (F.col("host") != ""))).distinct()
 
 
+def copy_links(pages: DataFrame, id_column: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
+    """Each ``host`` that republishes a page, with the host that had it first, as ``to``.
+
+    Mirrors and scrapers seldom link to their source, but they depend on it as much as if they did.
+    Pages are the same if they share a long title, and the first is that with the smallest id.
+    """
+    titled = pages.select(F.col(id_column), url_host(F.col(url)), F.regexp_extract(html, TELLING_TITLE, 1))
+    titled = titled.toDF("id", "host", "title").where((F.col("title") != "") & (F.col("host") != ""))
+    held = materialize(titled.groupBy(F.xxhash64("title").alias("title"), "host").agg(F.min("id").alias("id")))
+    first = F.min(F.struct(F.isnull("id"), "id", "host"))["host"].alias("to")
+    sources = held.groupBy("title").agg(first, F.count(F.lit(1)).alias("hosts")).where(F.col("hosts") > 1)
+    sources, seen = materialize_measured(sources)
+    copied = join_lookup(held, sources, "title", count=seen["rows"])
+    return copied.select("host", "to").where(F.col("host") != F.col("to")).distinct()
+
+
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """Each ``host`` with the ``rules`` that fit it, longest first."""
     host, path = ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
@@ -64,58 +81,75 @@ def _longest_rule(path: Column) -> Column:
     return F.get(F.filter("rules", lambda rule: path.startswith(rule["path"])), 0)
 
 
+def _hop(scores: DataFrame, steps: DataFrame, *added: DataFrame) -> DataFrame:
+    """What each host receives of the ``scores`` over one link, together with the ``added`` rows."""
+    senders = scores.withColumn("piece", F.explode(F.sequence(F.lit(0), F.coalesce("pieces", F.lit(1)) - 1)))
+    sent = senders.join(steps, ["host", "is_trust", "piece"])
+    received = sent.select(F.col("to").alias("host"), "is_trust", (F.col("score") * F.col("share")).alias("score"))
+    sums = (F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in ("score", "before"))
+    return union_all([received, *added]).groupBy("host", "is_trust").agg(*sums, F.max("pieces").alias("pieces"))
+
+
+def _power_iteration(seeds: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """The ``score`` of each ``host`` and ``is_trust``, from those of the ``seeds``."""
+    along, key = links.select("host", "to", F.lit(True).alias("is_trust")), ["host", "is_trust"]
+    both_ways, graph = materialize_measured(along.union(links.select("to", "host", F.lit(False))))
+    if not graph["rows"]:
+        return seeds
+    degrees = both_ways.groupBy(*key).count().withColumn("pieces", F.ceil(F.col("count") / LINKS_PER_PIECE))
+    degrees, senders = materialize_measured(degrees)
+    piece, share = F.pmod(F.xxhash64("to"), "pieces").alias("piece"), (damping / F.col("count")).alias("share")
+    steps = materialize(join_lookup(both_ways, degrees, key, count=senders["rows"]).select(*key, "to", piece, share))
+    steps, hubs = as_lookup(steps, graph["rows"]), degrees.where(F.col("pieces") > 1).drop("count")
+    own = materialize(seeds.join(hubs, key, "full").withColumn("before", F.lit(0.0)))
+    # Setting out with all the mass that there will be, a well-linked graph settles in a few hops.
+    scores, error, decay = own.withColumn("score", F.col("score") / (1 - damping)), tolerance, damping**HOPS_PER_PASS
+    while error >= tolerance:
+        before = scores.select(*key, F.col("score").alias("before"))
+        for _ in range(HOPS_PER_PASS - 1):
+            scores = _hop(scores, steps, own)
+        moved = F.sum(F.abs(F.col("score") - F.col("before")))
+        scores, seen = materialize_measured(_hop(scores, steps, own, before), moved=moved)
+        error = (seen["moved"] or 0) * decay / (1 - decay)
+    return scores
+
+
 def propagate(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Spread the ``trust`` and ``distrust`` of each seed ``host`` over ``links`` from ``host`` to ``to``.
 
     A host keeps what it has and passes ``damping`` times as much on, in equal parts: trust to the
     hosts it links to, distrust to those that link to it. The sums are personalised PageRank in
-    units of one seed, so they do not shrink as the graph grows. Each pass moves only the last
-    pass's gains, which sum to less each time, and is stored.
+    units of one seed, so they do not shrink as the graph grows. Every few hops they are stored, and
+    the sum of all their changes then bounds the sum of all errors, however thinly these are spread.
+    The passes end when that bound is below ``tolerance``.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be from 0 to below 1, and tolerance above 0")
-    along = links.select("host", "to", F.lit(True).alias("is_trust"))
-    steps, graph = materialize_measured(along.union(links.select("to", "host", F.lit(False))))
-    key = ["host", "is_trust"]
-    gains = seeds.select("host", F.explode(F.create_map(F.lit(True), "trust", F.lit(False), "distrust")))
-    gains = gains.toDF(*key, "gain").where(F.col("gain") > 0)
-    totals, largest = gains, tolerance if graph["rows"] else 0
-    degrees = steps.groupBy(*key).count()
-    degrees = materialize(degrees) if graph["rows"] else degrees
-    while largest >= tolerance:
-        parts = gains.join(degrees, key).select(*key, (damping * F.col("gain") / F.col("count")).alias("part"))
-        parts, senders = materialize_measured(parts)
-        sent = join_lookup(steps, parts, key, count=senders["rows"])
-        received = sent.groupBy(F.col("to").alias("host"), "is_trust").agg(F.sum("part").alias("gain"))
-        gains, seen = materialize_measured(received, largest=F.max("gain"))
-        totals, largest = totals.union(gains), seen["largest"] or 0
+    own = seeds.select("host", F.explode(F.create_map(F.lit(True), "trust", F.lit(False), "distrust")))
+    own, is_trust = own.toDF("host", "is_trust", "score").where(F.col("score") > 0), F.col("is_trust")
 
     def total(wanted: Column) -> Column:
-        return F.sum(F.when(wanted, F.col("gain")).otherwise(0.0))
+        return F.sum(F.when(wanted, F.col("score")).otherwise(0.0))
+
+    def passes() -> DataFrame:
+        scores = _power_iteration(own, links, damping, tolerance)
+        return scores.groupBy("host").agg(total(is_trust).alias("trust"), total(~is_trust).alias("distrust"))
 
-    is_trust = F.col("is_trust")
-    return totals.groupBy("host").agg(total(is_trust).alias("trust"), total(~is_trust).alias("distrust"))
+    return outcome_of(seeds.sparkSession, passes)
 
 
 def judge_hosts(
-    links: DataFrame,
-    rules: DataFrame,
-    *,
-    blocked_words: Sequence[str] = BLOCKED_WORDS,
-    damping: float = DAMPING,
-    max_distrust: float = MAX_DISTRUST,
+    links: DataFrame, rules: DataFrame, *, damping: float = DAMPING, max_distrust: float = MAX_DISTRUST
 ) -> DataFrame:
     """Every host of ``host_links`` with its ``rules``, ``trust``, ``distrust`` and whether it is ``blocked``.
 
-    The blocked seeds are the hosts whose front page a rule blocks, and those named with one of
-    the ``blocked_words``. The trusted seeds are the others that any allow rule fits. Blocked are
-    those seeds, and the hosts whose distrust reaches ``max_distrust`` and exceeds their trust.
+    The blocked seeds are the hosts whose front page a rule blocks, so a blocklist of any size is
+    just more rules. The trusted seeds are the others that any allow rule fits. Blocked are the
+    former, and the hosts whose distrust reaches ``max_distrust`` and exceeds their trust.
     """
     links = materialize(links)
     hosts = links.select(F.explode(F.array("host", "to")).alias("host")).dropna().distinct()
-    words = "|".join(map(escape, blocked_words)) or "(?!)"
-    front_page_blocked = F.coalesce(_longest_rule(F.lit("/"))["blocks"], F.lit(False))
-    is_bad = front_page_blocked | F.col("host").rlike(rf"(?:\A|[.-])(?:{words})(?:[.-]|\z)")
+    is_bad = F.coalesce(_longest_rule(F.lit("/"))["blocks"], F.lit(False))
     is_good = ~is_bad & F.exists("rules", lambda rule: ~rule["blocks"])
     seeds = materialize(_rules_by_host(hosts, rules).withColumns({"is_bad": is_bad, "is_good": is_good}))
     weights = (F.col(flag).cast("double").alias(name) for name, flag in (("trust", "is_good"), ("distrust", "is_bad")))
@@ -132,7 +166,7 @@ def judge_urls(
     id_column: str = "page_id",
     url: str = "url",
     html: str = "html",
-    blocked_words: Sequence[str] = BLOCKED_WORDS,
+    copies_link: bool = True,
     damping: float = DAMPING,
     max_distrust: float = MAX_DISTRUST,
 ) -> DataFrame:
@@ -140,16 +174,18 @@ def judge_urls(
 
     ``rules`` has a ``host``, a ``path`` and an ``action``, allow or block. A rule fits its host and
     all subdomains where the path starts with its own. The longest decides; of equally long ones
-    that with the longer host, and then block. Without a rule ``judge_hosts`` decides.
+    that with the longer host, and then block. Without a rule ``judge_hosts`` decides, over the
+    pages' hyperlinks and, with ``copies_link``, their ``copy_links``.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Null HTML has
     no links. Repeated pages each get a row, and a link counts once however many pages have it.
-    Rules without a host or a known action are ignored, as are other columns of ``pages``.
+    Rules without a host or a known action are ignored, as are other columns of ``pages``. No pages
+    give no rows, and without rules all are allowed. A page is never cut and must fit in memory.
     """
-    judged = judge_hosts(
-        host_links(pages, url, html), rules, blocked_words=blocked_words, damping=damping, max_distrust=max_distrust
-    )
-    hosts, seen = materialize_measured(judged)
+    links = host_links(pages, url, html)
+    if copies_link:
+        links = links.union(copy_links(pages, id_column, url, html)).distinct()
+    hosts, seen = materialize_measured(judge_hosts(links, rules, damping=damping, max_distrust=max_distrust))
     located = pages.select(id_column, url_host(F.col(url)), url_path(F.col(url))).toDF("id", "host", "path")
     ruled = join_lookup(located, hosts, "host", count=seen["rows"]).withColumn("rule", _longest_rule(F.col("path")))
     verdict = F.when(F.coalesce("rule.blocks", "blocked"), BLOCK).otherwise(ALLOW).alias("verdict")

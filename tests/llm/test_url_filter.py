@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rowtide.llm import queries, url_filter
 from rowtide.llm.corpus import PAGES, constant_table
@@ -32,7 +33,7 @@ def test_urls_are_split_and_the_longest_rule_decides(unforgiving):
         "ftp://É.org/fr/\nx#y": ("É.org", "/fr/\nx", "org/fr/", "allow"),
         "http://a.internet/": ("a.internet", "/", None, "allow"),
         "http://a.net:80/": ("a.net:80", "/", None, "allow"),
-        "http://big-casino.com/": ("big-casino.com", "/", None, "block"),
+        "http://big-casino.com/": ("big-casino.com", "/", None, "allow"),
         "http://roads.com/" + "x" * 100_000: ("roads.com", "/" + "x" * 100_000, None, "allow"),
         "a.net/en/": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
@@ -67,26 +68,49 @@ def test_distrust_flows_against_links_and_trust_along_them(spark):
     assert blocked == {"feeder.com", "feeds-feeder.com", "bad.net", "careless.com"}
 
 
-def test_propagation_solves_the_pagerank_equations(spark):
+def test_a_host_that_republishes_pages_answers_for_their_source(spark):
+    def titled(title: str) -> str:
+        return f"<html><TITLE lang=en>{title}</title>"
+
+    long = titled("A title that is far too long to be shared by chance")
+    pages = {"bad.net": long, "mirror.com": long, "worse.net": titled("Home"), "plain.com": titled("Home")}
+    pages |= {"robbed.com": titled("x" * 40), "thief.net": titled("x" * 40)}
+    judged = judge(spark, [(n, f"http://{host}/", html) for n, (host, html) in enumerate(pages.items())])
+    assert bag(judged.where("rule IS NULL AND verdict = 'block'"), "host") == {("mirror.com",): 1}
+
+
+@pytest.mark.parametrize(("hosts", "links", "damping"), [(12, 30, 0.3), (60, 130, url_filter.DAMPING)])
+def test_propagation_solves_the_pagerank_equations(unforgiving, monkeypatch, hosts, links, damping):
+    monkeypatch.setattr(url_filter, "LINKS_PER_PIECE", 2)
     rng = random.Random(1)
-    edges = sorted({tuple(rng.sample(range(12), 2)) for _ in range(30)})
-    matrix = np.zeros((12, 12))
+    edges = sorted({tuple(rng.sample(range(hosts), 2)) for _ in range(links)})
+    matrix = np.zeros((hosts, hosts))
     matrix[tuple(zip(*edges, strict=True))] = 1
-    seeds = literal_rows(spark, [("0", 1.0, 0.0), ("5", 0.0, 1.0)], "host string, trust double, distrust double")
-    links = literal_rows(spark, [(str(a), str(b)) for a, b in edges], "host string, to string")
-    found = {int(row.host): row for row in url_filter.propagate(seeds, links, damping=0.3).collect()}
+    seeds = literal_rows(unforgiving, [("0", 1.0, 0.0), ("5", 0.0, 1.0)], "host string, trust double, distrust double")
+    graph = literal_rows(unforgiving, [(str(a), str(b)) for a, b in edges], "host string, to string")
+    found = {int(row.host): row for row in url_filter.propagate(seeds, graph, damping).collect()}
     for name, seed, steps in (("trust", 0, matrix), ("distrust", 5, matrix.T)):
         moves = steps / np.maximum(steps.sum(axis=1, keepdims=True), 1)
-        exact = np.linalg.solve(np.eye(12) - 0.3 * moves.T, np.eye(12)[seed])
-        assert [found[n][name] if n in found else 0 for n in range(12)] == pytest.approx(exact, abs=2e-3)
+        exact = np.linalg.solve(np.eye(hosts) - damping * moves.T, np.eye(hosts)[seed])
+        assert np.abs([found[n][name] if n in found else 0 for n in range(hosts)] - exact).sum() < url_filter.TOLERANCE
+
+
+@pytest.mark.parametrize("width", [1000, 100_000])
+def test_distrust_reaches_a_hub_however_thinly_it_is_spread_on_the_way(spark, width):
+    feeders = spark.range(width).select(F.concat(F.lit("feeder"), "id").alias("host"))
+    links = feeders.withColumn("to", F.lit("bad.net")).union(feeders.select(F.lit("hub.com"), "host"))
+    rules = constant_table(spark, queries.URL_RULES, "action", "host", "path")
+    hub = url_filter.judge_hosts(links, rules).where("host = 'hub.com'").first()
+    assert hub.blocked and hub.distrust == pytest.approx(url_filter.DAMPING**2)
 
 
 def test_no_pages_and_no_rules(spark):
     assert judge(spark, []).isEmpty()
-    assert bag(judge(spark, [(1, "http://casino.net/", None)], [], blocked_words=()), "verdict") == {("allow",): 1}
+    assert bag(judge(spark, [(1, "http://casino.net/", None)], []), "verdict") == {("allow",): 1}
 
 
-def test_the_query_judges_every_sample_page(spark, small_dir):
-    judged = queries.url_verdicts(spark, small_dir)
-    assert bag(judged, "page_id") == bag(PAGES.load(spark, small_dir), "page_id")
+def test_the_query_judges_every_sample_page_and_blocks_some_by_propagation_alone(spark, sample_dir):
+    judged = queries.url_verdicts(spark, sample_dir)
+    assert bag(judged, "page_id") == bag(PAGES.load(spark, sample_dir), "page_id")
+    assert set(bag(judged.where("rule IS NULL AND host LIKE '%.com'"), "verdict")) == {("allow",), ("block",)}
     assert judged.where("rule = 'net/' AND verdict <> 'block' OR rule = 'org/fr/' AND verdict <> 'allow'").isEmpty()
