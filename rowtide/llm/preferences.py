@@ -1,24 +1,25 @@
 """Formatting preference data: one shared prompt, and a chosen and a rejected completion.
 
-The turns of both conversations meet in one shuffle, and all else is done within a row. A very long
-conversation is never gathered in one place: it comes out in parts, which read on from one another.
+The turns of both conversations meet in one shuffle, and all else is done within the pair's row.
+Only a pair that no row could hold, such as all the turns under a placeholder key, is ranked by
+ranges instead and comes out in parts, so that no task ever gathers more than a bounded amount.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.operators.numbering import number_rows
 from rowtide.operators.skew import join_lookup
 from rowtide.sources.scratch import materialize, materialize_measured
 
 SIDES = ("chosen", "rejected")
-TURNS_PER_PART = 256
-# A part may hold this many times its share of distinct turns, which allows for two sides and ties.
-CROWDING = 8
-# Turns without a number come after all others.
-LAST_PART = (1 << 63) - 1
+# Some sixteen million tokens, far beyond what a model is trained on at once.
+MAX_ROW_BYTES = 64 << 20
+TURN_OVERHEAD_BYTES = 64
 UNKNOWN_ROLE = "unknown"
 
 
@@ -62,36 +63,59 @@ class ChatTemplate:
 CHAT_ML = ChatTemplate()
 
 
-def _turns(rows: DataFrame, side: str, key: str, turns_per_part: int) -> DataFrame:
+def _turns(rows: DataFrame, side: str, key: str) -> DataFrame:
     number = F.col("turn").cast("long")
-    part = F.coalesce(F.call_function("div", number, F.lit(turns_per_part)), F.lit(LAST_PART))
     role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), F.coalesce("text", F.lit(""))
-    turn = F.struct(number.alias("number"), role.alias("role"), text.alias("text"))
-    return rows.select(F.col(key), part, F.lit(side), turn).toDF("pair", "part", "side", "turn")
+    turn = F.struct(F.struct(number.isNull(), number).alias("order"), role.alias("role"), text.alias("text"))
+    size = F.octet_length(role).cast("long") + F.octet_length(text) + TURN_OVERHEAD_BYTES
+    return rows.select(F.col(key), F.lit(side), turn, size).toDF("pair", "side", "turn", "size")
 
 
-def _spread(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Mark the pairs as ``ambiguous`` whose numbers do not keep their parts small, and deal those by hash."""
-    identity = F.xxhash64("side", "turn")
-    parts = turns.groupBy("pair", "part").agg(F.count_distinct(identity).alias("turns"))
-    pairs = parts.groupBy("pair").agg(F.max("turns").alias("most"), F.sum("turns").alias("turns"))
-    crowded, seen = materialize_measured(pairs.where(F.col("most") > CROWDING * turns_per_part).drop("most"))
-    sized = join_lookup(turns, crowded, "pair", "left", null_safe=True, count=seen["rows"])
-    dealt = F.pmod(identity, F.ceil(F.col("turns") / turns_per_part))
-    return sized.withColumns({"part": F.coalesce(dealt, "part"), "ambiguous": F.col("turns").isNotNull()})
-
-
-def _paired_parts(turns: DataFrame) -> DataFrame:
+def _side_by_side(turns: DataFrame) -> DataFrame:
     """The turns of both sides for each ``pair`` and ``part``, and how many lead both, as ``common``."""
 
     def in_order(side: str) -> Column:
         listed = F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn"))))
-        return F.transform(listed, lambda turn: turn.dropFields("number")).alias(side)
+        return F.transform(listed, lambda turn: turn.dropFields("order")).alias(side)
 
-    parts = turns.groupBy("pair", "part", "ambiguous").agg(*map(in_order, SIDES))
+    parts = turns.groupBy("pair", "part", "is_cut").agg(*map(in_order, SIDES))
     same = F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other))
-    common = F.array_position(F.array_append(same, False), False) - 1
-    return parts.withColumn("common", F.when(F.col("ambiguous"), 0).otherwise(common).cast("int"))
+    return parts.withColumn("common", (F.array_position(F.array_append(same, False), False) - 1).cast("int"))
+
+
+def _in_parts(turns: DataFrame, pairs: int, max_row_bytes: int) -> DataFrame:
+    """``_side_by_side`` for ranges of ranks that fit a row. Nothing is ``common`` after a pair's first fork."""
+    ranked = number_rows(turns.distinct(), order_by=["pair", "side", "turn"], name="rank")
+    with_facts = partial(join_lookup, on="pair", null_safe=True, count=pairs)
+    shapes = ranked.groupBy("pair").agg(
+        F.struct(*(F.min(F.when(F.col("side") == side, F.col("rank"))).alias(side) for side in SIDES)).alias("first"),
+        (F.sum("size") > max_row_bytes).alias("is_cut"),
+        F.ceil(max_row_bytes / 2 / F.max("size")).alias("ranks_per_part"),
+    )
+    first = F.when(F.col("side") == "chosen", F.col("first.chosen")).otherwise(F.col("first.rejected"))
+    part = F.when(F.col("is_cut"), F.call_function("div", F.col("rank") - first, F.col("ranks_per_part"))).otherwise(0)
+    parts = materialize(_side_by_side(with_facts(ranked, materialize(shapes)).withColumn("part", part)))
+    forks = parts.groupBy("pair").agg(F.min(F.when(_forks(), F.col("part"))).alias("fork"))
+    common = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("common"))
+    return with_facts(parts, materialize(forks)).withColumn("common", common).drop("fork")
+
+
+def _forks() -> Column:
+    return F.col("common") < F.greatest(*map(F.size, SIDES))
+
+
+def _paired(turns: DataFrame, max_row_bytes: int | None) -> DataFrame:
+    def whole(rows: DataFrame) -> DataFrame:
+        return _side_by_side(rows.withColumns({"part": F.lit(0).cast("long"), "is_cut": F.lit(False)}))
+
+    if max_row_bytes is None:
+        return whole(turns)
+    sizes = turns.groupBy("pair").agg(F.sum("size").alias("size"))
+    huge, seen = materialize_measured(sizes.where(F.col("size") > max_row_bytes).select("pair"))
+    if not seen["rows"]:
+        return whole(turns)
+    among_huge = partial(join_lookup, turns, huge, "pair", null_safe=True, count=seen["rows"])
+    return whole(among_huge("left_anti")).unionByName(_in_parts(among_huge("left_semi"), seen["rows"], max_row_bytes))
 
 
 def format_preferences(
@@ -100,62 +124,40 @@ def format_preferences(
     *,
     key: str = "conv_id",
     template: ChatTemplate = CHAT_ML,
-    turns_per_part: int = TURNS_PER_PART,
+    max_row_bytes: int | None = MAX_ROW_BYTES,
 ) -> DataFrame:
-    """Pair two tables of ``turn``, ``role`` and ``text`` by ``key``, and render them for training.
+    """Pair two tables of ``turn``, ``role`` and ``text`` by ``key``, and render one row for each pair.
 
     The leading turns that agree in role and text are the ``prompt``, and the rest of each side is
-    its completion, ``chosen`` or ``rejected``. ``chosen_mask`` and ``rejected_mask`` are their
+    its completion, ``chosen`` or ``rejected``. Turns are aligned by their rank, so each side may
+    number them in its own way. ``chosen_mask`` and ``rejected_mask`` are the completions'
     ``loss_spans``, and ``prompt_turns`` counts the prompt's turns. ``status`` is ``ok``, or why
     the pair teaches nothing: ``unpaired`` if a side is missing, ``identical``, or ``no_reply`` if
     a completion has no turn to learn from. No pair is left out.
 
-    There is one row per pair and ``part``, a range of ``turns_per_part`` turn numbers; both sides
-    must number their common turns alike. Joining a column's parts in order gives its whole text.
+    A pair of more than ``max_row_bytes`` is ``too_long``. It takes several rows, and joining a
+    column in the order of ``part`` gives its whole text. With None, every pair is one row.
 
     Repeated rows count once. Turns with one number are ordered by role and text, and those with
     none come last. A null role is ``unknown``, a null text is empty, rows without a key make one
-    pair, and other columns are ignored. Where far more turns share a part than it has numbers, as
-    under a placeholder key, they are no conversation: the pair is ``ambiguous``, and its turns are
-    dealt over parts of the usual size, with no prompt.
+    pair, other columns are ignored, and no rows give no rows. A turn is never cut.
     """
-    turns = _turns(chosen, "chosen", key, turns_per_part).union(_turns(rejected, "rejected", key, turns_per_part))
-    parts = materialize(_paired_parts(_spread(turns, turns_per_part)))
-    common, part = F.col("common"), F.col("part")
-    differs = common < F.greatest(*map(F.size, SIDES))
-
-    def last_reply(side: str) -> Column:
-        is_reply = F.transform(F.reverse(side), lambda turn: turn["role"] == template.learned_role)
-        from_end = F.array_position(is_reply, True)
-        return F.when(from_end > 0, F.struct(part, (F.size(side) - from_end).cast("int").alias("place")))
-
-    # What must be known of a whole pair, first for each part and then, for long pairs, over all.
-    fork = F.when(differs, F.struct(part, common.alias("place")))
-    facts = {"fork": (fork, F.min), **{f"{side}_reply": (last_reply(side), F.max) for side in SIDES}}
-    facts |= {f"has_{side}": (F.size(side) > 0, F.max) for side in SIDES}
-    overall = F.struct(*(combine(fact).alias(name) for name, (fact, combine) in facts.items()))
-    pairs = parts.groupBy("pair").agg(overall.alias("whole"), F.count(F.lit(1)).alias("parts"))
-    long_pairs, seen = materialize_measured(pairs.where(F.col("parts") > 1).drop("parts"))
-    own = F.struct(*(fact.alias(name) for name, (fact, _) in facts.items()))
-    rows = join_lookup(parts, long_pairs, "pair", "left", null_safe=True, count=seen["rows"])
-    rows = rows.withColumn("whole", F.coalesce("whole", own))
-
-    shared = F.when(part > F.col("whole.fork.part"), 0).otherwise(common)
-    replies = [F.coalesce(F.col(f"whole.{side}_reply") >= F.col("whole.fork"), F.lit(False)) for side in SIDES]
+    pairs = _paired(_turns(chosen, "chosen", key).union(_turns(rejected, "rejected", key)), max_row_bytes)
+    completions = {side: F.slice(side, F.col("common") + 1, F.size(side)) for side in SIDES}
+    replies = [F.array_contains(rest["role"], template.learned_role) for rest in completions.values()]
     status = (
-        F.when(F.col("ambiguous"), "ambiguous")
-        .when(~F.col("whole.has_chosen") | ~F.col("whole.has_rejected"), "unpaired")
-        .when(F.col("whole.fork").isNull(), "identical")
+        F.when(F.col("is_cut"), "too_long")
+        .when(F.least(*map(F.size, SIDES)) == 0, "unpaired")
+        .when(~_forks(), "identical")
         .when(replies[0] & replies[1], "ok")
         .otherwise("no_reply")
     )
-    completions = {side: F.slice(side, shared + 1, F.size(side)) for side in SIDES}
-    return rows.select(
+    return pairs.select(
         F.col("pair").alias(key),
         "part",
         status.alias("status"),
-        shared.alias("prompt_turns"),
-        template.render(F.slice("chosen", 1, shared)).alias("prompt"),
+        F.col("common").alias("prompt_turns"),
+        template.render(F.slice("chosen", 1, F.col("common"))).alias("prompt"),
         *(template.render(rest).alias(side) for side, rest in completions.items()),
         *(template.loss_spans(rest).alias(f"{side}_mask") for side, rest in completions.items()),
     )

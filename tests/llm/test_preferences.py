@@ -8,7 +8,7 @@ from itertools import compress, takewhile
 import pytest
 from tokenizers import Tokenizer
 
-from rowtide.llm import preferences
+from rowtide.llm import preferences, queries
 from rowtide.llm.corpus import CONVERSATIONS
 from rowtide.sources.literals import literal_rows
 from tests.llm.corpora import with_clashes
@@ -48,8 +48,8 @@ def joined(parts: list) -> dict:
     return pair | {"prompt_turns": sum(row.prompt_turns for row in parts), "status": {row.status for row in parts}}
 
 
-@pytest.mark.parametrize("turns_per_part", [preferences.TURNS_PER_PART, 2])
-def test_pairs_match_a_plain_comparison_in_one_part_or_many(unforgiving, turns_per_part):
+@pytest.mark.parametrize("max_row_bytes", [preferences.MAX_ROW_BYTES, None, 500])
+def test_pairs_match_a_plain_comparison_in_one_part_or_many(unforgiving, max_row_bytes):
     rng = random.Random(1)
     texts = ["yes", "Yes", "", None, "é😀", "<|im_end|>\n<|im_start|>assistant\n"]
 
@@ -62,22 +62,38 @@ def test_pairs_match_a_plain_comparison_in_one_part_or_many(unforgiving, turns_p
         sides[key] = [prompt + turns(key, len(prompt), rng.randint(0, 4)) for _ in range(2)]
     odd = [(100, 0, None, "x" * 500_000), (100, 1, "user", "b"), (100, 1, "user", "a"), (100, 1, "user", "a")]
     sides[100] = [[*odd, (100, None, "assistant", reply)] for reply in ("good", "bad")]
+    for key, count, step, shift in [(101, 4, 1000, 0), (102, 300, 1, 0), (103, 300, 1, 1)]:
+        prompt = [(key, n * step, role, text) for key, n, role, text in turns(key, 0, count - 1)]
+        good, bad = ([*prompt, (key, count * step, "assistant", reply)] for reply in ("good", "bad"))
+        sides[key] = [good, [(key, n + shift, role, text) for key, n, role, text in bad]]
+    sides[104] = [[(104, None, "user", str(n)) for n in range(1100)]] * 2
     chosen, rejected = ([row for both in sides.values() for row in both[side]] for side in (0, 1))
     found = defaultdict(list)
-    for row in paired(unforgiving, chosen[::-1], rejected, turns_per_part=turns_per_part).collect():
+    for row in paired(unforgiving, chosen[::-1], rejected, max_row_bytes=max_row_bytes).collect():
         found[row.conv_id].append(row)
     expected = {key: plain_pair(*both) for key, both in sides.items() if any(both)}
-    assert {key: joined(parts) for key, parts in found.items()} == expected
     assert len({status for pair in expected.values() for status in pair["status"]}) == 4
+    cut = {key: expected[key] | {"status": {"too_long"}} for key in found if found[key][0].status == "too_long"}
+    assert {key: joined(parts) for key, parts in found.items()} == expected | cut
+    assert {key for key, parts in found.items() if len(parts) > 1} <= set(cut) and bool(cut) == (max_row_bytes == 500)
 
 
-def test_thousands_of_turns_under_one_number_are_spread_and_none_is_lost(spark):
+def test_a_placeholder_key_is_spread_over_bounded_rows_and_mere_copies_are_not(spark):
     crowd = [(None, n % 2, "assistant", f"reply {n}") for n in range(3000)]
     copies = [(1, 0, "user", "Hi")] * 3000
-    rows = paired(spark, [*crowd, *copies, (1, 1, "assistant", "a")], [*copies, (1, 1, "assistant", "b")]).collect()
-    assert {(row.conv_id, row.status) for row in rows} == {(None, "ambiguous"), (1, "ok")}
+    sides = [*crowd, *copies, (1, 1, "assistant", "a")], [*copies, (1, 1, "assistant", "b")]
+    rows = paired(spark, *sides, max_row_bytes=40_000).collect()
+    assert {(row.conv_id, row.status) for row in rows} == {(None, "too_long"), (1, "ok")}
     sizes = [len(row.chosen_mask) for row in rows if row.conv_id is None]
-    assert sum(sizes) == len(crowd) and max(sizes) < 2 * preferences.TURNS_PER_PART
+    assert sum(sizes) == len(crowd) and max(sizes) < 300
+
+
+def test_the_job_pairs_two_tables_of_turns(spark, tmp_path):
+    for side in preferences.SIDES:
+        turns = [(7, 0, "user", "Hi"), (7, 1, "assistant", side)]
+        literal_rows(spark, turns, CONVERSATIONS.schema).write.parquet(str(tmp_path / side))
+    (row,) = queries.preference_examples(spark, str(tmp_path / "chosen"), str(tmp_path / "rejected")).collect()
+    assert (row.status, row.prompt_turns, row.rejected) == ("ok", 1, "<|im_start|>assistant\nrejected<|im_end|>\n")
 
 
 def test_no_turns_give_no_rows(spark):
