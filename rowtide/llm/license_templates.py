@@ -1,7 +1,7 @@
 """The usual wordings by which files state common licences, under their SPDX identifiers.
 
 Each licence has its title, its customary one-line notices, and the sentence that opens its
-standard header. Pass full texts, such as the SPDX list, to ``scan_licenses`` for more licences.
+standard header. The short permissive ones, which files quote whole, have their full text too.
 """
 
 from collections.abc import Iterator
@@ -22,48 +22,92 @@ NAMES = (
     ("EPL-2.0", "Eclipse Public License, Version 2.0", "EPL 2.0"),
     ("ISC", "ISC License", "ISC"),
     ("MIT", "MIT License", "MIT"),
+    ("MPL-1.1", "Mozilla Public License, Version 1.1", "MPL 1.1"),
     ("MPL-2.0", "Mozilla Public License, Version 2.0", "MPL 2.0"),
 )
 # Identifier, name and version of the GNU licences, whose headers differ in nothing else.
 GNU_NAMES = (
     ("AGPL-3.0", "GNU Affero General Public License", "3"),
+    ("GFDL-1.2", "GNU Free Documentation License", "1.2"),
+    ("GFDL-1.3", "GNU Free Documentation License", "1.3"),
+    ("GPL-1.0", "GNU General Public License", "1"),
     ("GPL-2.0", "GNU General Public License", "2"),
     ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.0", "GNU Library General Public License", "2"),
     ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
     ("LGPL-3.0", "GNU Lesser General Public License", "3"),
 )
+# Words that name a licence, a variant of one, or a restriction that is often added to one.
+TELLING_WORDS = (
+    "advertising affero agpl apache artistic boost bsd cc cc0 commercial commons eclipse elastic epl evil exception "
+    "gfdl gnu gpl isc lesser lgpl mit mozilla mpl nc nd noderivatives noncommercial sa sharealike"
+).split()
+
+MIT_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
+    "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
+    "to permit persons to whom the Software is furnished to do so, subject to the following conditions:"
+)
+MIT_TERMS = (
+    "The above copyright notice and this permission notice shall be included in all copies or substantial portions of "
+    'the Software. The Software is provided "as is", without warranty of any kind, express or implied, including but '
+    "not limited to the warranties of merchantability, fitness for a particular purpose and noninfringement. In no "
+    "event shall the authors or copyright holders be liable for any claim, damages or other liability, whether in an "
+    "action of contract, tort or otherwise, arising from, out of or in connection with the Software or the use or "
+    "other dealings in the Software."
+)
+ISC_GRANT = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "granted, provided that the above copyright notice and this permission notice appear in all copies."
+)
+ISC_TERMS = (
+    'The software is provided "as is" and the author disclaims all warranties with regard to this software including '
+    "all implied warranties of merchantability and fitness. In no event shall the author be liable for any special, "
+    "direct, indirect, or consequential damages or any damages whatsoever resulting from loss of use, data or profits, "
+    "whether in an action of contract, negligence or other tortious action, arising out of or in connection with the "
+    "use or performance of this software."
+)
+BSD_GRANT = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: Redistributions of source code must retain the above copyright notice, this list "
+    "of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials "
+    "provided with the distribution."
+)
+BSD_THIRD_CLAUSE = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+BSD_TERMS = (
+    'This software is provided by the copyright holders and contributors "as is" and any express or implied '
+    "warranties, including, but not limited to, the implied warranties of merchantability and fitness for a "
+    "particular purpose are disclaimed. In no event shall the copyright holder or contributors be liable for any "
+    "direct, indirect, incidental, special, exemplary, or consequential damages (including, but not limited to, "
+    "procurement of substitute goods or services; loss of use, data, or profits; or business interruption) however "
+    "caused and on any theory of liability, whether in contract, strict liability, or tort (including negligence or "
+    "otherwise) arising in any way out of the use of this software, even if advised of the possibility of such damage."
+)
+FULL_TEXTS = (
+    ("BSD-2-Clause", f"{BSD_GRANT} {BSD_TERMS}"),
+    ("BSD-3-Clause", f"{BSD_GRANT} {BSD_THIRD_CLAUSE} {BSD_TERMS}"),
+    ("ISC", f"{ISC_GRANT} {ISC_TERMS}"),
+    ("MIT", f"{MIT_GRANT} {MIT_TERMS}"),
+)
 OPENINGS = (
     (
         "Apache-2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
-        "compliance with the License. You may obtain a copy of the License at",
-    ),
-    (
-        "BSD-3-Clause",
-        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
-        "promote products derived from this software without specific prior written permission.",
-    ),
-    (
-        "ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    ),
-    (
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        'associated documentation files (the "Software"), to deal in the Software without restriction, including '
-        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-        "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
-        "following conditions:",
-    ),
-    (
-        "MPL-2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
-        "was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "compliance with the License.",
     ),
+    ("CC0-1.0", "Creative Commons Legal Code: CC0 1.0 Universal"),
+    ("ISC", ISC_GRANT),
+    ("MIT", MIT_GRANT),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     (PROPRIETARY, "All rights reserved."),
-    (PROPRIETARY, "Proprietary and confidential. Unauthorized copying of this file is strictly prohibited."),
+    (PROPRIETARY, "Proprietary and confidential."),
+    (PROPRIETARY, "Unauthorized copying of this file is strictly prohibited."),
 )
 
 
@@ -72,7 +116,6 @@ def standard_templates() -> Iterator[tuple[str, str]]:
     gnu = [(key, f"{name}, version {version}", key.replace("-", " ")) for key, name, version in GNU_NAMES]
     for key, name, short_name in [*NAMES, *gnu]:
         yield key, name
-        yield key, f"SPDX-License-Identifier: {key}"
         yield key, f"Licensed under {short_name}."
         for opening in ("Licensed", "Released", "This work is licensed"):
             yield key, f"{opening} under the {name}."

@@ -1,163 +1,232 @@
-"""Finding each file's licence: by its own notice, or else by the nearest licence file above it.
+"""Finding each file's licence: by its own text, or else by the nearest licence files above it.
 
-Notices are compared with templates by the cosine of sparse TF-IDF vectors, as a join on terms.
-Each distinct notice is scored once and each directory resolved once, however many files share it.
-All of it is DataFrame operations, and no file's text is shuffled.
+Passages are compared with templates by the cosine of sparse TF-IDF vectors, as a join on terms.
+Each distinct passage is scored once and each directory resolved once, however many files share it.
+All of it is DataFrame operations, and of ordinary files only the passages are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtide.llm.corpus import constant_table
-from rowtide.llm.license_templates import PROPRIETARY, standard_templates
+from rowtide.llm.license_passages import FILE, QUOTED, SENTENCE, TAG, TITLE, VERSION, is_grant, passages, words
+from rowtide.llm.license_templates import FULL_TEXTS, PROPRIETARY, TELLING_WORDS, standard_templates
 from rowtide.operators.skew import join_lookup
 from rowtide.sources.scratch import materialize, materialize_measured
 
-MIN_SIMILARITY = 0.6
+# The least cosine of a notice to a wording, of a licence text to a full one, and over the runner-up.
+MIN_SIMILARITY, MIN_TEXT_SIMILARITY, MIN_MARGIN = 0.6, 0.8, 0.02
 # What SPDX calls a licence that is there but was not recognised.
 UNRECOGNISED = "NOASSERTION"
-LICENSE_FILE = r"(?i)(?:\A|/)(?:(?:un)?licen[cs]e|copying)(?:[-._][^/]*)?\z"
-# A sentence belongs to a notice if it has one of these.
-CUES = "licen[cs]|copyright|rights reserved|permission|public domain|proprietary|unauthorized"
-# A line with nothing but white space and comment marks ends a paragraph.
-PARAGRAPH_BREAK = r"\n[ \t\r#*/;%-]*\n"
-# A stop ends a sentence. So does a line's end, unless the line stops short in the middle of one.
-SENTENCE_BREAK = r"(?<=[.!?])\s+(?=\D)|(?<![\p{L}\d,;)\r])\r?\n"
-TOKEN = r"\d+(?:\.\d+)*|\p{L}[\p{L}\d]*"
+LICENSE_FILE = r"(?i)(?:\A|/)(?:(?:un)?licen[cs]e|copying)(?:[-._][^/]*)?(?<!\.(?:c|go|h|java|js|py|rs|ts))\z"
 
 
-def _has_cue(text: Column) -> Column:
-    return text.rlike(f"(?i){CUES}")
+def read_license_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``license`` and ``text`` of each file in a folder such as the SPDX list's, named as the file is."""
+    name = F.regexp_replace(F.col("_metadata.file_name"), r"\.txt\z", "")
+    return spark.read.text(folder, wholetext=True).select(name.alias("license"), F.col("value").alias("text"))
 
 
-def notices(text: Column) -> Column:
-    """The passages of a whole text that may state a licence.
-
-    These are each line that speaks of rights, and for each such paragraph, to join up a header
-    that is wrapped over several lines, those of its sentences that do.
-    """
-
-    def notice(paragraph: Column) -> Column:
-        return F.array_join(F.filter(F.split(paragraph, SENTENCE_BREAK), _has_cue), " ")
-
-    paragraphs = F.filter(F.split(text, PARAGRAPH_BREAK), _has_cue)
-    lines = F.filter(F.split(text, "\n"), _has_cue)
-    return F.when(_has_cue(text), F.array_union(F.transform(paragraphs, notice), lines))
+def _with_words(texts: DataFrame) -> DataFrame:
+    """Add ``words``, and those that are ``telling``: names, restrictions and, in a notice, versions."""
+    versions = F.filter("words", lambda word: ~F.col("is_full") & word.rlike(VERSION))
+    telling = F.array_union(F.array_intersect(F.lit(TELLING_WORDS), "words"), versions)
+    return texts.withColumn("words", words(F.col("text"))).withColumn("telling", telling)
 
 
 def _term_weights(texts: DataFrame, *key: str) -> DataFrame:
-    """The damped frequency, ``tf``, of each word and word pair of each ``notice``."""
-    plain = F.regexp_replace(F.lower("notice"), "licenc", "licens")
-    tokens = texts.select(*key, F.regexp_extract_all(plain, F.lit(TOKEN), 0).alias("words"))
+    """The damped frequency, ``tf``, of each word and word pair."""
     following = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", following, lambda word, after: F.concat(word, F.lit(" "), after))
-    terms = tokens.select(*key, F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
+    terms = texts.select(*key, F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
     return terms.groupBy(*key, "term").agg((1 + F.log(F.count(F.lit(1)))).alias("tf"))
 
 
-def _template_index(templates: DataFrame) -> DataFrame:
-    """For each ``term`` its ``idf`` among the licences, and its weight in each unit template vector."""
-    wordings = templates.select("license", F.explode(notices(F.col("text"))).alias("notice")).dropna().distinct()
-    terms = _term_weights(wordings.withColumn("template", F.xxhash64("license", "notice")), "license", "template")
-    licenses = templates.select("license").distinct().count()
-    idf = 1 + F.log((1 + licenses) / (1 + F.size(F.collect_set("license").over(Window.partitionBy("term")))))
-    weighed = terms.withColumn("idf", idf).withColumn("weight", F.col("tf") * F.col("idf"))
-    norm = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))
-    entries = weighed.withColumn("entry", F.struct("template", "license", (F.col("weight") / norm).alias("unit")))
-    return entries.groupBy("term").agg(F.max("idf").alias("idf"), F.collect_list("entry").alias("entries"))
+def _catalogue(wordings: DataFrame, full_texts: DataFrame) -> DataFrame:
+    """Every ``template`` with the names that a match ``needs``, and the telling words that it ``allows``."""
+    brief = wordings.select("license", "text", F.lit(False).alias("is_full"))
+    templates = _with_words(brief.union(full_texts.select("license", "text", F.lit(True))).dropna().distinct())
+    identifier = words(F.col("license"))
+    names = F.array_union("telling", F.array_intersect(identifier, "words"))
+    usual = F.flatten(F.collect_set("telling").over(Window.partitionBy("license", "is_full")))
+    return templates.select(
+        F.xxhash64("license", "text", "is_full").alias("template"),
+        "license",
+        "is_full",
+        "words",
+        F.when(F.col("is_full"), F.array()).otherwise(names).alias("needs"),
+        F.array_union(usual, identifier).alias("allows"),
+        F.max("is_full").over(Window.partitionBy("license")).alias("has_full_text"),
+        F.size(F.collect_set("license").over(Window.partitionBy("is_full"))).alias("licenses"),
+    )
 
 
-def _best(candidates: DataFrame, key: str, *carried: str) -> DataFrame:
-    """For each ``key`` its closest licence. Reserving all rights yields to any grant beside it."""
-    rank = F.struct(F.col("license") == PROPRIETARY, -F.col("similarity"), "license", "similarity", *carried)
-    best = candidates.groupBy(key).agg(F.min(rank).alias("best"))
-    return best.select(key, *(f"best.{name}" for name in ("license", "similarity", *carried)))
+def _term_index(catalogue: DataFrame) -> DataFrame:
+    """For each ``term`` its ``idf`` among the licences, and its weight in each unit template vector."""
+    terms = _term_weights(catalogue, "is_full", "licenses", "license", "template")
+    holders = F.size(F.collect_set("license").over(Window.partitionBy("is_full", "term")))
+    weighed = terms.withColumn("idf", 1 + F.log((1 + F.col("licenses")) / (1 + holders)))
+    weight = F.col("tf") * F.col("idf")
+    unit = weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("template")))
+    entries = weighed.withColumn("entry", F.struct("template", unit.alias("unit")))
+    return entries.groupBy("is_full", "term").agg(F.max("idf").alias("idf"), F.collect_list("entry").alias("entries"))
 
 
-def match_notices(found: DataFrame, templates: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """The ``license`` and ``similarity`` of each ``notice_id`` whose ``notice`` is close to a template.
+def _cosines(found: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The ``similarity`` of each ``passage`` to each ``template`` of its kind with which it shares a term.
 
     A term of no template, such as an author's name, has the weight of the commonest ones.
     """
-    index, seen = materialize_measured(_template_index(templates))
-    terms = join_lookup(materialize(_term_weights(found, "notice_id")), index, "term", "left", count=seen["rows"])
+    index, seen = materialize_measured(_term_index(catalogue))
+    terms = _term_weights(found, "passage", "is_full")
+    terms = join_lookup(terms, index, ["is_full", "term"], "left", count=seen["rows"])
     weighed = terms.withColumn("weight", F.col("tf") * F.coalesce("idf", F.lit(1.0)))
-    norms = weighed.groupBy("notice_id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    products = weighed.select("notice_id", "weight", F.inline("entries"))
-    dots = products.groupBy("notice_id", "template", "license").agg(F.sum(F.col("weight") * F.col("unit")).alias("dot"))
-    cosines = dots.join(norms, "notice_id").withColumn("similarity", F.round(F.col("dot") / F.col("norm"), 9))
-    return _best(cosines.where(F.col("similarity") >= min_similarity), "notice_id")
+    # The passage's product with itself, which gives its length, travels under the null template.
+    itself = F.struct(F.lit(None).cast("long").alias("template"), F.col("weight").alias("unit"))
+    entries = F.coalesce(F.array_append("entries", itself), F.array(itself))
+    products = weighed.select("passage", "weight", F.inline(entries)).groupBy("passage", "template")
+    dots = products.agg(F.sum(F.col("weight") * F.col("unit")).alias("dot"))
+    length = F.sqrt(F.max(F.when(F.isnull("template"), F.col("dot"))).over(Window.partitionBy("passage")))
+    return dots.select("passage", "template", F.round(F.col("dot") / length, 9).alias("similarity")).dropna()
+
+
+def _matches(found: DataFrame, catalogue: DataFrame, min_similarity: float, min_text_similarity: float) -> DataFrame:
+    """The ``license`` and ``similarity`` of each ``passage`` that is close to one licence, agrees with it
+    in name and version, and is clearly closer to it than to any other that does."""
+    catalogue, listed = materialize_measured(catalogue)
+    found = materialize(_with_words(found.withColumn("is_full", F.col("form").isin(FILE, QUOTED))).drop("text"))
+    similarity = F.col("similarity")
+    close = _cosines(found, catalogue).where(similarity > min(min_similarity, min_text_similarity) - MIN_MARGIN)
+    brief = found.select("passage", "form", "telling", F.when(~F.col("is_full"), F.col("words")).alias("words"))
+    close = close.join(brief.hint("merge"), "passage")
+    agreeing = join_lookup(close, catalogue.drop("words"), "template", count=listed["rows"]).where(
+        F.forall("needs", lambda name: F.array_contains("words", name))
+        & (F.size(F.array_except("telling", "allows")) == 0)
+        & ~((F.col("form") == TITLE) & F.col("has_full_text"))
+    )
+    enough = (similarity >= F.when(F.col("is_full"), min_text_similarity).otherwise(min_similarity)).alias("enough")
+    ranked = agreeing.groupBy("passage").agg(F.collect_list(F.struct(similarity, "license", enough)).alias("matches"))
+    ranked, best = ranked.withColumn("best", F.array_max("matches")), F.col("best")
+
+    def is_rival(match: Column) -> Column:
+        return (match["license"] != best["license"]) & (match["similarity"] > best["similarity"] - MIN_MARGIN)
+
+    return ranked.where(best["enough"] & ~F.exists("matches", is_rival)).select("passage", "best.*").drop("enough")
+
+
+def _together(statements: DataFrame, key: str, *least: str) -> DataFrame:
+    """For each ``key`` the ``licenses`` of its statements of the first ``rank``, and their ``least`` values.
+
+    Reserving all rights yields to anything beside it.
+    """
+    ranked = statements.withColumn("rank", F.struct(F.col("license") == PROPRIETARY, "rank"))
+    listed = F.sort_array(F.collect_set("license")).alias("licenses")
+    ranks = ranked.groupBy(key, "rank").agg(listed, *(F.min(name).alias(name) for name in least))
+    first = ranks.groupBy(key).agg(F.min_by(F.struct("licenses", *least), "rank").alias("first"))
+    return first.select(key, "first.*")
+
+
+def _stated(scanned: DataFrame, catalogue: DataFrame, *thresholds: float) -> DataFrame:
+    """The ``licenses`` and ``similarity`` of each ``passages_id`` that states any."""
+    listed = scanned.select("passages_id", F.inline("passages")).distinct()
+    listed, seen = materialize_measured(listed.withColumn("passage", F.xxhash64("form", "text")))
+    form, text = F.col("form"), F.col("text")
+    matches = materialize(_matches(listed.where(form != TAG).drop("passages_id").distinct(), catalogue, *thresholds))
+    grants = (form == QUOTED) | ((form == SENTENCE) & is_grant(text))
+    statements = join_lookup(listed, matches, "passage", "left", count=seen["rows"]).select(
+        "passages_id",
+        F.coalesce("license", F.when(form == TAG, text).when(grants, UNRECOGNISED)).alias("license"),
+        F.coalesce("similarity", (form == TAG).cast("double")).alias("similarity"),
+        F.when(form == FILE, 0).when(form == TITLE, 1).otherwise(2).alias("rank"),
+    )
+    return _together(statements.dropna(), "passages_id", "similarity")
 
 
 def _inherited(files: DataFrame) -> DataFrame:
-    """For each ``directory`` below a licence file, the nearest one's licence and ``license_path``."""
+    """For each ``directory`` below licence files, what the nearest of them state, as ``above``."""
     stated = files.where("is_license_file").select(
         F.col("directory").alias("ancestor"),
-        F.coalesce("license", F.lit(UNRECOGNISED)).alias("license"),
-        F.coalesce("similarity", F.lit(0.0)).alias("similarity"),
+        F.explode("licenses").alias("license"),
+        "similarity",
         F.col("path").alias("license_path"),
+        F.lit(0).alias("rank"),
     )
-    licensed, seen = materialize_measured(_best(stated, "ancestor", "license_path"))
+    licensed, seen = materialize_measured(_together(stated, "ancestor", "similarity", "license_path"))
     parts = F.split("directory", "/")
     ancestors = F.transform(parts, lambda _, depth: F.array_join(F.slice(parts, 1, depth + 1), "/"))
     above = files.select("directory").distinct().select("directory", F.posexplode(ancestors).alias("depth", "ancestor"))
-    nearest = F.max(F.struct("depth", "license", "similarity", "license_path")).alias("above")
+    nearest = F.max_by(F.struct("licenses", "similarity", "license_path"), "depth").alias("above")
     return join_lookup(above, licensed, "ancestor", count=seen["rows"]).groupBy("directory").agg(nearest)
 
 
+def _expression(licenses: Column) -> Column:
+    """Licences that all apply, as one SPDX expression."""
+
+    def operand(one: Column) -> Column:
+        needs_brackets = (F.size(licenses) > 1) & F.upper(one).contains(" OR ")
+        return F.when(needs_brackets, F.format_string("(%s)", one)).otherwise(one)
+
+    return F.array_join(F.transform(licenses, operand), " AND ")
+
+
 def scan_licenses(
     files: DataFrame,
     templates: DataFrame | None = None,
+    full_texts: DataFrame | None = None,
     *,
     id_column: str = "doc_id",
     path: str = "path",
     text: str = "text",
     min_similarity: float = MIN_SIMILARITY,
+    min_text_similarity: float = MIN_TEXT_SIMILARITY,
 ) -> DataFrame:
-    """For every file its id, ``path``, ``license``, and where that comes from.
+    """For every file its id, ``path``, ``license`` as an SPDX expression, and where that comes from.
+
+    ``templates`` are wordings of notices and ``full_texts`` whole licences, each with a ``license``
+    and a ``text``; the defaults are those of ``license_templates``. A licence file is first compared
+    whole with the full texts. Failing that, its title may name a licence whose full text is not
+    known. Otherwise it is read like any file: every SPDX tag, quoted licence and notice anywhere in
+    it counts, and so does, as NOASSERTION, every grant that agrees with no template in name and
+    version or is nearly as close to a second licence. Several are joined by AND, as are those of
+    several licence files in one directory. ``similarity`` is the lowest cosine among them.
 
-    ``templates`` has a ``license`` and a ``text``; the default is ``standard_templates``. Paths
-    are split at ``/`` and should begin with their repository. ``origin`` is
+    Paths are split at ``/`` and should begin with their repository. ``origin`` is
 
-    - ``notice`` if the file states its licence anywhere in its text;
+    - ``notice`` if the file states its licence itself;
     - ``license_file`` if it is a licence file, such as LICENSE or COPYING.txt;
-    - ``inherited`` if the nearest directory with one decides; ``license_path`` names that file;
+    - ``inherited`` if the nearest directory with any decides; ``license_path`` is the first by name;
     - null, like the licence, if there is neither.
 
-    ``similarity`` is the cosine behind the decision; ties go to the first licence by name. A
-    licence file that matches nothing stands for NOASSERTION, and hides those above it. A null or
-    empty text states nothing, a null path inherits nothing, repeated rows are all returned, and
-    other columns are ignored.
+    A licence file that states nothing stands for NOASSERTION, and hides those above it. A null or
+    empty text states nothing, a null path inherits nothing, repeated rows are all returned, other
+    columns are ignored, and no rows give no rows. A text is never cut and must fit in memory.
     """
-    if templates is None:
-        templates = constant_table(files.sparkSession, standard_templates(), "license", "text")
+    spark = files.sparkSession
+    catalogue = _catalogue(
+        constant_table(spark, standard_templates(), "license", "text") if templates is None else templates,
+        constant_table(spark, FULL_TEXTS, "license", "text") if full_texts is None else full_texts,
+    )
     # With one leading slash on every directory, the top one is the empty string.
     rooted = F.regexp_replace(F.concat(F.lit("/"), F.col(path)), "/+", "/")
     directory = F.substr(rooted, F.lit(1), F.length(rooted) - F.length(F.substring_index(rooted, "/", -1)) - 1)
-    scanned = files.select(
-        F.col(id_column).alias("id"),
-        F.col(path).alias("path"),
-        directory.alias("directory"),
-        F.coalesce(F.col(path).rlike(LICENSE_FILE), F.lit(False)).alias("is_license_file"),
-        notices(F.col(text)).alias("notices"),
-    )
-    scanned = materialize(scanned).withColumn("notices_id", F.xxhash64("notices"))
-    listed = scanned.select("notices_id", F.explode("notices").alias("notice")).distinct()
-    listed, seen = materialize_measured(listed.withColumn("notice_id", F.xxhash64("notice")))
-    matches = materialize(match_notices(listed.select("notice_id", "notice").distinct(), templates, min_similarity))
-    own = materialize(_best(join_lookup(listed, matches, "notice_id", count=seen["rows"]), "notices_id"))
-    stated = join_lookup(scanned.drop("notices"), own, "notices_id", "left", count=seen["rows"])
+    located = files.select(id_column, path, directory, F.coalesce(F.col(path).rlike(LICENSE_FILE), F.lit(False)), text)
+    located = located.toDF("id", "path", "directory", "is_license_file", "text")
+    is_license_file = F.col("is_license_file")
+    scanned = materialize(located.withColumn("passages", passages(F.col("text"), is_license_file)).drop("text"))
+    scanned = scanned.withColumn("passages_id", F.xxhash64("passages"))
+    own, stating = materialize_measured(_stated(scanned, catalogue, min_similarity, min_text_similarity))
+    silent = {"licenses": F.lit([UNRECOGNISED]), "similarity": F.lit(0.0)}
+    stated = join_lookup(scanned.drop("passages"), own, "passages_id", "left", count=stating["rows"])
+    stated = stated.withColumns({name: F.coalesce(name, F.when(is_license_file, silent[name])) for name in silent})
     above, below = materialize_measured(_inherited(stated))
-    resolved = join_lookup(stated, above, "directory", "left", count=below["rows"])
 
-    is_license_file, has_own = F.col("is_license_file"), F.col("license").isNotNull()
-    inherits = ~has_own & ~is_license_file & F.col("above").isNotNull()
-    origin = F.when(is_license_file, "license_file").when(has_own, "notice").when(inherits, "inherited")
-    return resolved.select(
+    has_own = F.col("licenses").isNotNull()
+    origin = F.when(is_license_file, "license_file").when(has_own, "notice").when(F.isnotnull("above"), "inherited")
+    return join_lookup(stated, above, "directory", "left", count=below["rows"]).select(
         F.col("id").alias(id_column),
         "path",
-        F.coalesce("license", F.when(is_license_file, UNRECOGNISED), "above.license").alias("license"),
+        _expression(F.coalesce("licenses", "above.licenses")).alias("license"),
         origin.alias("origin"),
-        F.when(inherits, F.col("above.similarity")).otherwise(F.col("similarity")).alias("similarity"),
-        F.when(inherits, F.col("above.license_path")).alias("license_path"),
+        F.coalesce("similarity", "above.similarity").alias("similarity"),
+        F.when(~has_own, F.col("above.license_path")).alias("license_path"),
     )

@@ -2,11 +2,16 @@
 
 import math
 import random
+import textwrap
+from collections import Counter
+from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
-from rowtide.llm import licenses
+from rowtide.llm import licenses, queries
 from rowtide.llm.corpus import constant_table
+from rowtide.llm.license_templates import FULL_TEXTS
 from rowtide.sources.literals import literal_rows
 from tests.llm.corpora import prose, with_clashes
 from tests.support import bag, plan_of
@@ -29,6 +34,20 @@ LGPL_HEADER = """/*
  */
 int main() {}
 """
+APACHE_HEADER = """# Copyright 2021 Sam Sample. All rights reserved.
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at the usual place.
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS.
+"""
+TAG_AND_NOTICE = "/* SPDX-License-Identifier: ISC OR MIT */\n// Parts are licensed under GPLv3."
+BSD_QUOTED = "\n# ".join(textwrap.wrap(dict(FULL_TEXTS)["BSD-2-Clause"]))
+# The licence texts that Debian ships, where their file names are not their identifiers.
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+IDENTIFIERS = {"Artistic": "NOASSERTION", "BSD": "BSD-3-Clause"}
 
 
 def test_notices_are_recognised_and_the_nearest_licence_file_is_inherited(unforgiving):
@@ -45,10 +64,19 @@ def test_notices_are_recognised_and_the_nearest_licence_file_is_inherited(unforg
         ("r/odd/f.py", "", "NOASSERTION", "inherited", "r/odd/Licence.md"),
         ("r/two/LICENSE-MIT", "MIT License", "MIT", "license_file", None),
         ("r/two/LICENSE-ISC", "ISC License", "ISC", "license_file", None),
-        ("r/two/g.py", "", "ISC", "inherited", "r/two/LICENSE-ISC"),
+        ("r/two/g.py", "", "ISC AND MIT", "inherited", "r/two/LICENSE-ISC"),
         ("q/h.txt", f"{long_text}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "notice", None),
         ("q/i.py", "# SPDX-License-Identifier: GPL-2.0\nx = 1", "GPL-2.0", "notice", None),
         ("q/j.txt", "Text. All rights reserved. More text.", "LicenseRef-Proprietary", "notice", None),
+        ("r/l.py", "# Licensed under the Elastic License, Version 2.0", "NOASSERTION", "notice", None),
+        ("r/m.py", "# SPDX-License-Identifier: MIT AND GPL-3.0", "MIT AND GPL-3.0", "notice", None),
+        ("r/n.py", "Licensed under the MIT License\nfor non-commercial use.", "NOASSERTION", "notice", None),
+        ("r/o.py", "Licensed under the Apache License, Version 1.1.", "NOASSERTION", "notice", None),
+        ("r/p.c", TAG_AND_NOTICE, "GPL-3.0 AND (ISC OR MIT)", "notice", None),
+        ("r/q.py", APACHE_HEADER, "Apache-2.0", "notice", None),
+        ("r/r.py", f"# {BSD_QUOTED}\nimport os", "BSD-2-Clause", "notice", None),
+        ("r/s.py", "# Released under the ISC License\nimport os\nimport re\nimport sys", "ISC", "notice", None),
+        ("r/tools/license.py", "x = 1", "MIT", "inherited", "r/LICENSE"),
         ("q/k.txt", long_text, None, None, None),
         (None, "Released under the MIT licence", "MIT", "notice", None),
         (None, None, None, None, None),
@@ -73,3 +101,64 @@ def test_the_similarity_is_the_cosine_and_a_top_level_file_covers_all(spark):
 
 def test_no_files_give_no_rows(spark):
     assert licenses.scan_licenses(literal_rows(spark, [], SCHEMA)).isEmpty()
+
+
+def plain_match(text: str, templates: dict[str, str]) -> tuple[str, float] | None:
+    def terms(words: str) -> Counter:
+        return Counter([*words.split(), *pairwise(words.split())])
+
+    def unit_vector(words: str) -> dict:
+        idf = {term: 1 + math.log((1 + len(templates)) / (1 + count)) for term, count in holders.items()}
+        weights = {term: (1 + math.log(uses)) * idf.get(term, 1) for term, uses in terms(words).items()}
+        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+    holders = Counter(term for wording in templates.values() for term in terms(wording))
+    own = unit_vector(text)
+    cosines = {key: sum(w * own.get(t, 0) for t, w in unit_vector(words).items()) for key, words in templates.items()}
+    (_, second), (key, best) = sorted(cosines.items(), key=lambda item: item[1])[-2:]
+    return (key, best) if best >= licenses.MIN_SIMILARITY and best - second >= licenses.MIN_MARGIN else None
+
+
+def test_cosines_and_inheritance_are_those_of_a_plain_computation(unforgiving):
+    rng, vocabulary = random.Random(3), ["alpha", "beta", "gamma", "delta"]
+    templates = {f"X{n}": " ".join(["license", *rng.choices(vocabulary, k=8)]) for n in range(5)}
+    files = []
+    for number in range(300):
+        folders, name = rng.choices("abc", k=rng.randint(1, 4)), "LICENSE-" if rng.random() < 0.1 else ""
+        text = " ".join(["license", *rng.choices(vocabulary, k=rng.randint(3, 12))]) if rng.random() < 0.7 else "x"
+        files.append((number, "/".join([*folders, f"{name}{number}"]), text))
+    own = {path: plain_match(text, templates) for _, path, text in files}
+    stated = {path: match or ("NOASSERTION", 0) for path, match in own.items() if "LICENSE" in path}
+
+    def resolve(path: str) -> tuple:
+        if match := stated.get(path) or own[path]:
+            return match[0], pytest.approx(match[1]), None
+        for folder in Path(path).parents:
+            if beside := sorted(other for other in stated if Path(other).parent == folder):
+                keys, cosines = zip(*map(stated.get, beside), strict=True)
+                return " AND ".join(sorted(set(keys))), pytest.approx(min(cosines)), beside[0]
+        return None, None, None
+
+    wordings = constant_table(unforgiving, templates.items(), "license", "text")
+    found = licenses.scan_licenses(literal_rows(unforgiving, files, SCHEMA), wordings).collect()
+    assert {row.path: (row.license, row.similarity, row.license_path) for row in found} == {p: resolve(p) for p in own}
+    assert {row.origin for row in found} == {"notice", "license_file", "inherited", None}
+
+
+@pytest.mark.skipif(not SYSTEM_TEXTS.is_dir(), reason="this system ships no licence texts")
+@pytest.mark.parametrize("with_full_texts", [False, True])
+def test_real_licence_files_get_their_own_licence(spark, tmp_path, with_full_texts):
+    texts = {path.name: path.read_text() for path in SYSTEM_TEXTS.iterdir() if not path.is_symlink()}
+    known = tmp_path / "texts"
+    known.mkdir()
+    for name, text in texts.items():
+        (known / f"{name}.txt").write_text(text)
+    preface = "A Made-up Project\nCopyright 2020 Sam Sample\n\n" * with_full_texts
+    files = [(0, f"{name}/LICENSE", preface + text) for name, text in texts.items()]
+    files.append((0, "rider/LICENSE", texts["Apache-2.0"] + "\nCommons Clause: no commercial sale of the Software."))
+    literal_rows(spark, files, SCHEMA).write.parquet(str(tmp_path / "files"))
+    found = queries.file_licenses(spark, str(tmp_path / "files"), str(known) if with_full_texts else None)
+    usual = {name: IDENTIFIERS.get(name, name if "." in name else f"{name}.0") for name in texts}
+    expected = {f"{name}/LICENSE": name if with_full_texts else usual[name] for name in texts}
+    expected["rider/LICENSE"] = "Apache-2.0 AND NOASSERTION"
+    assert dict(found.select("path", "license").collect()) == expected
