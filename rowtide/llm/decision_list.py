@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from rowtide.operators.rows import all_of
 
-MAX_RULES = 16
-MAX_CONDITIONS = 4
 # A rule must be right this often on examples that it was not grown on.
 MIN_PRECISION = 2 / 3
 
@@ -46,7 +44,10 @@ def _covers(rule: Rule, features: pd.DataFrame) -> np.ndarray:
 
 
 def _best_condition(features: pd.DataFrame, positive: np.ndarray) -> Condition | None:
-    """The cut with the highest FOIL gain, placed midway between two values that occur."""
+    """The cut with the highest FOIL gain, placed midway between two values that occur.
+
+    Of equally good ones, that of the first feature wins, then an upper bound, then the lowest cut.
+    """
     best, best_gain = None, 0.0
     for name, column in features.items():
         values, place = np.unique(column.to_numpy(), return_inverse=True)
@@ -60,9 +61,9 @@ def _best_condition(features: pd.DataFrame, positive: np.ndarray) -> Condition |
     return best
 
 
-def _grow(features: pd.DataFrame, positive: np.ndarray) -> Rule:
+def _grow(features: pd.DataFrame, positive: np.ndarray, max_conditions: int | None) -> Rule:
     rule: Rule = ()
-    while len(rule) < MAX_CONDITIONS and positive.any() and (part := _best_condition(features, positive)):
+    while len(rule) != max_conditions and positive.any() and (part := _best_condition(features, positive)):
         rule += (part,)
         covered = _covers((part,), features)
         features, positive = features[covered], positive[covered]
@@ -80,17 +81,22 @@ def _prune(rule: Rule, features: pd.DataFrame, positive: np.ndarray) -> Rule:
     return best if best and precision(best) >= MIN_PRECISION else ()
 
 
-def learn_rules(features: pd.DataFrame, positive: np.ndarray) -> list[Rule]:
+def learn_rules(
+    features: pd.DataFrame, positive: np.ndarray, max_rules: int | None = None, max_conditions: int | None = None
+) -> list[Rule]:
     """Rules for the ``positive`` examples, which must be in random order.
 
     Each rule is grown on two thirds of the examples that no earlier rule covers and pruned on the
     other third. If it does not survive that, the other two thirds get their turn to prune.
+    Learning goes on for as long as it finds anything, unless a limit is given to keep the list short.
     """
     rules: list[Rule] = []
-    while len(rules) < MAX_RULES:
+    while len(rules) != max_rules:
         thirds = (np.arange(len(positive)) % 3 == third for third in range(3))
-        tries = (_prune(_grow(features[~held], positive[~held]), features[held], positive[held]) for held in thirds)
-        if not (rule := next(filter(None, tries), ())):
+        grown = ((_grow(features[~held], positive[~held], max_conditions), held) for held in thirds)
+        tries = (_prune(rule, features[held], positive[held]) for rule, held in grown)
+        rule = next(filter(None, tries), ())
+        if not rule:
             break
         rules.append(rule)
         rest = ~_covers(rule, features)

@@ -23,14 +23,16 @@ UNDETERMINED = "und"
 # An n-gram is a run of letters with one more character at each end, a letter or a word boundary.
 GRAM_SIZES = (3, 4)
 PROBES = 3
-ADDRESS_BITS = 19
-# With these a profile has at most 50,000 n-grams, and the model at most 32 MiB.
+MIN_TABLE_ROWS, ROWS_PER_GRAM = 1 << 19, 10
+# With these defaults a profile has at most 50,000 n-grams, and the model at most 33 MiB.
 MIN_RATE = 2e-5
 MAX_LANGUAGES = 512
 # An n-gram that another language uses this many times as often is a quotation or a wrong label.
 MAX_RATE_RATIO = 4
 EXAMPLES_PER_LANGUAGE = 10_000
 MIN_SCORE = 0.25
+# Corrected counts that differ by less than this fraction of an n-gram are equal.
+TIE = 0.01
 
 
 def _grams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -52,9 +54,11 @@ def _grams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(grams), np.concatenate(words)
 
 
-def _addresses(grams: np.ndarray) -> Iterator[np.ndarray]:
+def _addresses(grams: np.ndarray, rows: int) -> Iterator[np.ndarray]:
+    """Where the n-grams lie in a table whose number of ``rows`` is a power of two."""
+    stride = grams >> 32 | 1
     for probe in range(PROBES):
-        yield ((grams >> probe * ADDRESS_BITS) & (1 << ADDRESS_BITS) - 1).view(np.int64)
+        yield ((grams + probe * stride) & rows - 1).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -77,13 +81,13 @@ class LanguageModel:
             return words.total(np.bincount(of_words, minlength=len(vocabulary))[ids])
 
         total = popcount(word)
-        masks = np.bitwise_and.reduce([self.table[rows] for rows in _addresses(grams)])
+        masks = np.bitwise_and.reduce([self.table[rows] for rows in _addresses(grams, len(self.table))])
         names = np.full(len(texts), UNDETERMINED, object)
         most, score = np.full(len(texts), -np.inf), np.zeros(len(texts))
         for bit, (name, false_rate) in enumerate(zip(self.languages, self.false_positive_rates)):
             reported = popcount(word[masks[:, bit >> 3] & (1 << bit % 8) != 0])
             held = (reported - false_rate * total) / (1 - false_rate)
-            wins = (held > most) & (total > 0)
+            wins = (held > most + TIE) & (total > 0)
             names[wins], most[wins] = name, held[wins]
             score[wins] = held[wins] / total[wins] / self.usual_coverage[bit]
         return {"lang_pred": names, "score": score.clip(0, 1), "n_grams": total}
@@ -110,11 +114,12 @@ def _per_language(values: dict[str, float]) -> Column:
     return F.create_map(*map(F.lit, chain.from_iterable(values.items())))[F.col("language")]
 
 
-def _profiles(examples: DataFrame, per_language: int) -> list:
+def _profiles(examples: DataFrame, per_language: int, min_rate: float, max_languages: int | None) -> list:
     """For each language its typical ``grams``, and their ``coverage`` of its texts."""
-    sizes = dict(examples.groupBy("language").count().take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
+    named = examples.groupBy("language").count()
+    sizes = dict(named.collect() if max_languages is None else named.take(max_languages + 1))
+    if max_languages is not None and len(sizes) > max_languages:
+        raise ValueError(f"the labels name more than max_languages={max_languages} languages")
     if not sizes:
         return []
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 32)) / (1 << 32)
@@ -124,7 +129,7 @@ def _profiles(examples: DataFrame, per_language: int) -> list:
     totals = dict(counts.groupBy("language").sum("uses").collect())
     if not totals:
         return []
-    frequent = counts.withColumn("rate", F.col("uses") / _per_language(totals)).where(F.col("rate") >= MIN_RATE)
+    frequent = counts.withColumn("rate", F.col("uses") / _per_language(totals)).where(F.col("rate") >= min_rate)
     compared = frequent.withColumn("top_rate", F.max("rate").over(Window.partitionBy("gram")))
     typical = compared.where(F.col("rate") * MAX_RATE_RATIO >= F.col("top_rate"))
     coverage = (F.sum("uses") / _per_language(totals)).alias("coverage")
@@ -139,19 +144,27 @@ def fit_languages(
     id_column: str = "doc_id",
     text: str = "text",
     per_language: int = EXAMPLES_PER_LANGUAGE,
+    min_rate: float = MIN_RATE,
+    max_languages: int | None = MAX_LANGUAGES,
 ) -> LanguageModel:
-    """Learn the languages of the rows whose ``label`` is not null, up to ``MAX_LANGUAGES``.
+    """Learn the languages of the rows whose ``label`` is not null.
 
     A language with more than ``per_language`` rows is fitted on a sample of about that many, drawn
     by a hash of the id, so that a large group of copies has no more than its share. A language none
     of whose texts has a letter is not learned.
+
+    An n-gram belongs to a language if it makes up ``min_rate`` of the language's n-grams; with 0
+    all do, and the filters grow to hold them. More labels than ``max_languages`` are taken for a
+    wrong column and refused; with None there may be any number.
     """
     examples = docs.select(id_column, label, valid_text(text)).toDF("id", "language", "text")
-    profiles = _profiles(examples.where(F.col("language").isNotNull()), per_language)
-    table = np.zeros((1 << ADDRESS_BITS, len(profiles) // 8 + 1), np.uint8)
+    profiles = _profiles(examples.where(F.col("language").isNotNull()), per_language, min_rate, max_languages)
+    needed = max([MIN_TABLE_ROWS, *(ROWS_PER_GRAM * len(profile["grams"]) for profile in profiles)])
+    table = np.zeros((1 << (needed - 1).bit_length(), len(profiles) // 8 + 1), np.uint8)
     false_positive_rates = np.zeros(len(profiles))
     for bit, profile in enumerate(profiles):
-        rows = np.unique(np.concatenate([*_addresses(profile["grams"].values.to_numpy().view(np.uint64))]))
+        grams = profile["grams"].values.to_numpy().view(np.uint64)
+        rows = np.unique(np.concatenate([*_addresses(grams, len(table))]))
         table[rows, bit >> 3] |= 1 << bit % 8
         false_positive_rates[bit] = (len(rows) / len(table)) ** PROBES
     names, coverage = ([profile[field].as_py() for profile in profiles] for field in ("language", "coverage"))
@@ -164,7 +177,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     ``score`` is the share of the text's n-grams in the winner's filter, relative to what is usual
     for that language: near 1 for ordinary text and near 0 for an unknown script. Ties go to the
     first language by name. A text that is null or has no letter gets ``und`` and 0, and so does
-    every text if no language was learned. Rows are judged one by one, repeated or not.
+    every text if no language was learned. Rows are judged one by one, repeated or not, and no rows
+    give no rows. A text is never cut, so the longest must fit in a task's memory.
     """
     return with_fields(docs, model.identify(text))
 

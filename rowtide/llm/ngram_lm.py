@@ -118,6 +118,7 @@ def score_texts(
     A null or empty text is just its end. Repeated rows are counted and returned each time, a null
     id is returned as it is, and other columns are ignored. With nothing to learn from, all tokens
     are the one unknown word and all scores 0. ``block_bytes`` and ``fan_out`` only shape the work.
+    No rows give no rows. A text is never cut, so the longest must fit in a task's memory.
     """
     if order < 1 or prior <= 0:
         raise ValueError("order must be at least 1, and prior above 0")

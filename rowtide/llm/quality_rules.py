@@ -103,12 +103,19 @@ def _fails_base() -> Column:
 
 
 def fit_quality_rules(
-    docs: DataFrame, labels: DataFrame, *, label: str = "quality", max_examples: int = MAX_EXAMPLES
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    label: str = "quality",
+    max_examples: int = MAX_EXAMPLES,
+    max_rules: int | None = None,
+    max_conditions: int | None = None,
 ) -> list[Rule]:
     """Rules that reject the ``docs`` which ``labels`` marks 0 by ``doc_id``, and spare those marked 1.
 
     They are fitted on the statistics of at most ``max_examples`` documents that pass the fixed
     checks, with copies counted once. Null labels are ignored, and no labels give no rules.
+    Neither the rules nor their conditions are limited in number, unless that is asked for.
     """
     measured = with_fields(labelled_sample(docs, labels, label, max_examples), text_statistics())
     named = (value.alias(name) for name, value in _features().items())
@@ -116,7 +123,7 @@ def fit_quality_rules(
     examples = measured.select(*named, _fails_base().alias("base_failed"), "label").distinct()
     sample = examples.orderBy(F.xxhash64(*examples.columns)).limit(max_examples).toArrow().to_pandas()
     sample = sample[~sample["base_failed"]]
-    return learn_rules(sample[list(_features())], ~sample["label"].to_numpy(bool))
+    return learn_rules(sample[list(_features())], ~sample["label"].to_numpy(bool), max_rules, max_conditions)
 
 
 def judge_quality(docs: DataFrame, rules: list[Rule], text: str = "text") -> DataFrame:
@@ -124,7 +131,8 @@ def judge_quality(docs: DataFrame, rules: list[Rule], text: str = "text") -> Dat
 
     ``base_failed`` is the fixed check: fewer than ten words, or over a fifth of them repeated.
     ``rule`` is the first learned rule that rejects the text, and ``kept`` is true if neither does.
-    A null or empty text fails the fixed check. Rows are judged one by one, repeated or not.
+    A null or empty text fails the fixed check. Rows are judged one by one, repeated or not, and no
+    rows give no rows. A text is never cut, so the longest must fit in a task's memory.
     """
     rule = first_match(rules, _features())
     kept = ~_fails_base() & rule.isNull()

@@ -34,13 +34,13 @@ from rowtide.sources.scratch import materialize, materialize_measured
 
 THRESHOLD = 0.7
 MAX_EXAMPLES = 30_000
-MAX_TERMS = 200_000
 # The weight of the Dirichlet prior, in examples. It is split as the two classes are.
 PRIOR = 2.0
 MIN_LOG_ODDS = 2.0
 SIGNIFICANCE = 0.05
 # Calibration scans each example with a lexicon learned from the other folds.
 FOLDS = 4
+CELLS = tuple(f"cell{number}" for number in range(2 * FOLDS))
 SHINGLE_WORDS = 5
 SIGNATURES = tuple(f"signature{salt}" for salt in range(6))
 STEM_LETTERS = 5
@@ -56,6 +56,20 @@ def _terms(vocabulary: pa.Array) -> tuple[pa.Array, pa.Array]:
     return words, pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, STEM_LETTERS), "*", "")
 
 
+def _weigh_terms(counts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each term's smoothed harmless and toxic rate, and whether it leans to the latter beyond chance.
+
+    ``counts`` has a row for each term: the harmless and the toxic examples that hold it.
+    """
+    shares = (totals + 1) / (totals.sum() + 2)
+    rates = (counts + PRIOR * shares) / (totals + 1)
+    expected = np.maximum(counts.sum(axis=1, keepdims=True), 1) * shares
+    likelihood_ratio = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
+    # Every term is a test, and by Heaps' law there are about words ** 0.75 of them.
+    beyond_chance = likelihood_ratio >= 0.75 * np.log(totals.sum() + 2)
+    return rates, beyond_chance & (np.log(rates[:, 1] / rates[:, 0]) >= MIN_LOG_ODDS)
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """The log-odds of the toxic ``terms``, and the ``background`` score of any other word."""
@@ -66,14 +80,9 @@ class Lexicon:
 
     @classmethod
     def learn(cls, terms: list[str], counts: np.ndarray, totals: np.ndarray) -> "Lexicon":
-        """``counts`` has a row for each term: the harmless and the toxic examples that hold it."""
-        shares = (totals + 1) / (totals.sum() + 2)
-        rates = (counts + PRIOR * shares) / (totals + 1)
+        """The lexicon of those ``terms`` that ``_weigh_terms`` finds significant."""
+        rates, kept = _weigh_terms(counts, totals)
         log_odds = np.log(rates[:, 1] / rates[:, 0])
-        expected = np.maximum(counts.sum(axis=1, keepdims=True), 1) * shares
-        likelihood_ratio = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
-        # Every term is a test, and by Heaps' law there are about words ** 0.75 of them.
-        kept = (log_odds >= MIN_LOG_ODDS) & (likelihood_ratio >= 0.75 * np.log(totals.sum() + 2))
         is_word = np.array([not term.endswith("*") for term in terms], bool)
         harmless, toxic = np.maximum(*(rates[kept & kind].sum(axis=0) for kind in (is_word, ~is_word)))
         background = np.log((1 - min(toxic, 0.5)) / (1 - min(harmless, 0.25)))
@@ -173,22 +182,33 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"term": names, **{f"cell{n}": counts[:, n].astype(np.int32) for n in range(cells)}})
 
 
+def _by_lexicon(cells: np.ndarray) -> list[np.ndarray]:
+    """Counts by fold and label as the counts of all examples, and then of all but each fold."""
+    counts = cells.reshape(*cells.shape[:-1], FOLDS, 2)
+    overall = counts.sum(axis=-2)
+    return [overall, *(overall - counts[..., fold, :] for fold in range(FOLDS))]
+
+
+def _with_totals(terms: pa.Table | pa.RecordBatch, totals: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return zip(_by_lexicon(np.column_stack([terms[cell] for cell in CELLS])), _by_lexicon(totals), strict=True)
+
+
+def _significant(batches: Iterator[pa.RecordBatch], totals: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(np.any([_weigh_terms(*part)[1] for part in _with_totals(batch, totals)], axis=0))
+
+
 def _lexicons(examples: DataFrame) -> tuple[Lexicon, list[Lexicon]]:
-    """The lexicon of all examples, and for each fold that of the others."""
-    cells = [f"cell{number}" for number in range(2 * FOLDS)]
-    counted = examples.mapInArrow(_count_terms, ", ".join(["term string", *(f"{cell} int" for cell in cells)]))
-    summed = counted.groupBy("term").agg(*(F.sum(cell).alias(cell) for cell in cells))
-    harmless, toxic = (sum(map(F.col, cells[label::2])) for label in (0, 1))
+    """The lexicon of all examples, and for each fold that of the others. Only their terms are collected."""
+    counted = examples.mapInArrow(_count_terms, ", ".join(["term string", *(f"{cell} int" for cell in CELLS)]))
+    summed = counted.groupBy("term").agg(*(F.sum(cell).alias(cell) for cell in CELLS))
     is_total = F.col("term") == ALL_WORDS
-    # A term of one toxic example is never significant. The rest compete for a place in the model.
-    leaning = summed.where(is_total | (toxic > 1))
-    order = [is_total.desc(), (toxic / (toxic + harmless + PRIOR)).desc(), "term"]
-    table = leaning.orderBy(*order).limit(MAX_TERMS + 1).toArrow()
-    counts = np.zeros((max(len(table), 1), FOLDS, 2))
-    counts[: len(table)] = np.column_stack([table[cell] for cell in cells]).reshape(-1, FOLDS, 2)
-    terms, overall = table["term"].to_pylist()[1:], counts.sum(axis=1)
-    parts = [overall, *(overall - counts[:, fold] for fold in range(FOLDS))]
-    whole, *without_fold = (Lexicon.learn(terms, part[1:], part[0]) for part in parts)
+    # A term of one toxic example is never significant.
+    leaning = summed.where(is_total | (sum(map(F.col, CELLS[1::2])) > 1))
+    leaning, seen = materialize_measured(leaning, **{cell: F.max(F.when(is_total, F.col(cell))) for cell in CELLS})
+    totals = np.array([seen[cell] or 0 for cell in CELLS])
+    table = leaning.where(~is_total).mapInArrow(partial(_significant, totals=totals), leaning.schema).toArrow()
+    whole, *without_fold = (Lexicon.learn(table["term"].to_pylist(), *part) for part in _with_totals(table, totals))
     return whole, without_fold
 
 
@@ -226,7 +246,7 @@ def fit_toxicity(
     """Learn from the ``text`` of the ``docs`` that ``labels`` marks 1 or 0 by ``doc_id``.
 
     At most ``max_examples`` labels are used, and near copies with one label count as one example.
-    The ``MAX_TERMS`` terms that lean most to the toxic examples are tested for a place in the model.
+    Every term of two or more toxic examples is tested, and all that pass are in the model.
     Null labels are ignored. With no toxic example the lexicon is empty and every score is low.
     """
     sample = labelled_sample(docs, labels, label, max_examples).withColumn("text", valid_text("text"))
@@ -243,8 +263,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
     ``score`` is the probability that an annotator would mark the text. ``passages`` lists every
     significant segment with its range in words and code points, its log-odds and its p-value.
-    A text without one, such as a null or empty text, gets the model's lowest score. Rows are
-    judged one by one, repeated or not.
+    A text without one, such as a null or empty text, gets the model's lowest score. Two segments
+    that would gain exactly nothing by being joined stay apart. Rows are judged one by one, repeated
+    or not, and no rows give no rows. A text is never cut, so the longest must fit in a task's memory.
     """
     return with_fields(docs, model.judge(text))
 

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -78,3 +79,39 @@ def test_held_out_sample_documents_are_identified(spark, sample_dir):
     found = queries.document_languages(spark, sample_dir).join(DOCUMENTS.load(spark, sample_dir), "doc_id")
     held, right = found.where("held_out").agg(F.count("*"), F.count_if(F.col("lang") == F.col("lang_pred"))).first()
     assert held > 200 and right >= 0.98 * held
+
+
+def plain_grams(text: str) -> list[str]:
+    marked = (f" {word} " for word in text.split())
+    return [word[n : n + size] for word in marked for size in language.GRAM_SIZES for n in range(len(word) - size + 1)]
+
+
+@pytest.mark.parametrize("min_rate", [0, 2e-3])
+def test_the_filters_decide_as_plain_sets_of_grams_would_and_ties_go_to_the_first_name(spark, min_rate):
+    rng, alphabets = random.Random(5), {"x": "abcde", "y": "cdefg", "z": "efgha"}
+
+    def text(letters: str, words: int) -> str:
+        return " ".join("".join(rng.choices(letters, k=rng.randint(1, 6))) for _ in range(words))
+
+    examples = {name: text(letters, 1500) for name, letters in alphabets.items()}
+    examples["twin"] = examples["z"]
+    counts = {name: Counter(plain_grams(words)) for name, words in sorted(examples.items())}
+    rates = {name: {gram: uses / own.total() for gram, uses in own.items()} for name, own in counts.items()}
+
+    def is_typical(gram: str, rate: float) -> bool:
+        return rate >= min_rate and all(rate * language.MAX_RATE_RATIO >= own.get(gram, 0) for own in rates.values())
+
+    profiles = {name: {gram: r for gram, r in own.items() if is_typical(gram, r)} for name, own in rates.items()}
+    docs = documents(spark, [(0, words, name) for name, words in examples.items()])
+    model = language.fit_languages(docs, min_rate=min_rate, max_languages=None)
+    unseen = documents(spark, [(n, text("".join(rng.sample("abcdefgh", 4)), 1 + n % 9)) for n in range(200)])
+    found = language.identify_languages(unseen, model).collect()
+    for row in found:
+        grams = plain_grams(row.text)
+        held = {name: sum(gram in profile for gram in grams) for name, profile in profiles.items()}
+        best = max(held, key=held.get)
+        score = min(1, held[best] / len(grams) / sum(profiles[best].values()))
+        assert (row.lang_pred, row.score) == (best, pytest.approx(score, abs=1e-4))
+    assert {row.lang_pred for row in found} == {"twin", "x", "y"}
+    with pytest.raises(ValueError, match="max_languages"):
+        language.fit_languages(docs, max_languages=3)

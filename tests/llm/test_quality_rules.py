@@ -1,8 +1,11 @@
+import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from rowtide.llm import quality_rules, queries
@@ -73,3 +76,49 @@ def test_rules_carry_over_to_held_out_sample_labels(spark, sample_dir):
 def test_the_query_on_sample_documents(spark, small_dir):
     expected = (plain_statistics(row.doc_id, row.text) for row in DOCUMENTS.load(spark, small_dir).collect())
     assert bag(queries.document_quality(spark, small_dir), *BASE) == bag(expected)
+
+
+def plain_rules(examples: list[dict]) -> list[tuple]:
+    """Sequential covering that tries every cut of every feature in turn."""
+
+    def covered(rule, rows):
+        return [row for row in rows if all(part.holds(row) for part in rule)]
+
+    def right(rows):
+        return sum(row["bad"] for row in rows)
+
+    def gain(part, rows):
+        kept = covered([part], rows)
+        return right(kept) * math.log(max(right(kept), 1) / len(kept) / (right(rows) / len(rows)))
+
+    def grow(rows):
+        values = {name: sorted({row[name] for row in rows}) for name in "abc"}
+        sides = [(name, above) for name in values for above in (False, True)] if right(rows) else []
+        cuts = [Condition(name, above, (a + b) / 2) for name, above in sides for a, b in pairwise(values[name])]
+        best = max(cuts, key=lambda part: gain(part, rows), default=None)
+        return (best, *grow(covered([best], rows))) if best and gain(best, rows) > 0 else ()
+
+    for third in range(3):
+        grown, held = grow([row for n, row in enumerate(examples) if n % 3 != third]), examples[third::3]
+        prefixes = (grown[: n + 1] for n in range(len(grown)))
+        precision = {rule: (right(covered(rule, held)) + 1) / (len(covered(rule, held)) + 2) for rule in prefixes}
+        if max(precision.values(), default=0) >= 2 / 3:
+            rule = max(precision, key=precision.get)
+            return [rule, *plain_rules([row for row in examples if not covered(rule, [row])])]
+    return []
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_the_learner_finds_the_rules_of_a_plain_search_through_tied_values(seed):
+    rng = np.random.default_rng(seed)
+    features = pd.DataFrame(rng.integers(0, 6, (300, 2)), columns=list("ab")).assign(c=lambda known: known.a)
+    bad = ((features.a + features.b) % 6 > 3).to_numpy() ^ (rng.random(300) < 0.05)
+    assert learn_rules(features, bad) == plain_rules(features.assign(bad=bad).to_dict("records")) != []
+
+
+def test_there_are_as_many_rules_and_conditions_as_the_labels_need_unless_limits_are_given():
+    rng = np.random.default_rng(1)
+    flags = pd.DataFrame((rng.random((9000, 30)) < [*[0.02] * 24, *[0.7] * 6]).astype(int)).rename(columns=str)
+    bad = (flags.iloc[:, :24].any(axis=1) | flags.iloc[:, 24:].all(axis=1)).to_numpy()
+    free, limited = learn_rules(flags, bad), learn_rules(flags, bad, max_rules=3, max_conditions=5)
+    assert (len(free), max(map(len, free)), len(limited)) == (25, 6, 3) and max(map(len, limited)) <= 5

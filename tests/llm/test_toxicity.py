@@ -1,4 +1,6 @@
+import math
 import random
+from dataclasses import replace
 from itertools import accumulate
 
 import numpy as np
@@ -115,3 +117,28 @@ def test_held_out_sample_labels_are_predicted(spark, sample_dir):
     totals = map(F.sum, (F.col("toxic") * F.col("predicted"), "predicted", "toxic"))
     caught, flagged, toxic = judged.where("held_out").agg(*totals).first()
     assert caught >= 0.9 * flagged and caught >= 0.7 * toxic > 0
+
+
+def test_scores_follow_from_the_lexicon_as_a_plain_computation_has_it(spark, model):
+    rng = random.Random(4)
+    log_odds = dict(zip(model.lexicon.terms.to_pylist(), model.lexicon.log_odds, strict=True))
+    steep = replace(model, lexicon=replace(model.lexicon, background=-1.7))
+    texts = [" ".join(rng.choices([*INSULTS, "zorkiness", *["ka"] * 9], k=n % 30)) for n in range(150)]
+    for row in toxicity.score_toxicity(documents(spark, list(enumerate(texts))), steep).collect():
+        scores = [max(log_odds.get(term, -1.7) for term in (word, f"{word[:5]}*")) for word in row.text.split()]
+        segments, chance = plain_segments(scores, 0, len(scores)), model.chance
+        surprises = {(a, b + 1): chance.surprise(np.array(gain), np.array(len(scores))) for a, b, gain in segments}
+        shown = {span: value for span, value in surprises.items() if 1 - math.exp(-math.exp(-value)) <= 0.05}
+        expected = 1 / (1 + math.exp(-model.slope * math.log1p(sum(shown.values())) - model.intercept))
+        assert [(passage.start_word, passage.end_word) for passage in row.passages] == list(shown)
+        assert row.score == pytest.approx(expected)
+
+
+def test_of_a_quarter_million_leaning_terms_just_the_significant_ones_are_kept(spark):
+    def text(number: int) -> str:
+        rare = (f"rarely{pair}x{n}" for n in range(700) for pair in (number, number + 2))
+        return " ".join(["grumble" * (number % 2 or number % 100 == 0), *rare])
+
+    labels = literal_rows(spark, [(n, 1, n % 2) for n in range(700)], LABELS.schema)
+    model = toxicity.fit_toxicity(documents(spark, [(n, text(n)) for n in range(700)]), labels)
+    assert set(model.lexicon.terms.to_pylist()) == {"grumble", "grumb*"}
