@@ -1,7 +1,8 @@
 """Finding passages of benchmark items in a corpus, with Wu-Manber search over words.
 
 The benchmark goes to the documents, which are read once and never shuffled. One too large for that
-is cut into blocks of a bounded size, and the documents are searched for one block after another.
+is cut into blocks of a bounded size, and the documents are read once for each, so that no task
+ever holds more than one. In between only the hits are stored, under a digest of their text.
 """
 
 from collections.abc import Iterator
@@ -16,12 +17,15 @@ from pyspark.sql import functions as F
 from rowtide.llm.corpus import unpack
 from rowtide.llm.words import NOT_ALPHANUMERIC, ROW_OVERHEAD_BYTES, SPAN_FIELDS, Words, per_text, valid_text
 from rowtide.llm.wu_manber import WuManber, ranges
-from rowtide.sources.scratch import materialize
+from rowtide.operators.rows import union_all
+from rowtide.operators.skew import join_sparse
+from rowtide.sources.scratch import materialize, materialize_measured
 
 WINDOW_WORDS = 13
 # A document is contaminated if at least one in this many of its words is hit.
 WORDS_PER_HIT = 20
 BLOCK_BYTES = 8 << 20
+FINDINGS = ("spans", "item_ids")
 
 
 @dataclass(frozen=True)
@@ -106,20 +110,33 @@ def _words_covered(spans: Column) -> Column:
     return F.aggregate(spans, F.struct(nothing.alias("words"), nothing.alias("reach")), add)["words"]
 
 
+def _with_findings(rows: DataFrame, block: _Block) -> DataFrame:
+    # Without the explode, a filter on the result would be given a search of its own.
+    return rows.select("*", F.inline(F.array(block.search(F.col("text")))))
+
+
+def _with_earlier(rows: DataFrame, earlier: list[DataFrame]) -> DataFrame:
+    """Each row with what the ``earlier`` blocks found in its text, or with nulls."""
+    lists = (F.flatten(F.collect_list(name)).alias(f"earlier_{name}") for name in FINDINGS)
+    found, seen = materialize_measured(union_all(earlier).groupBy("digest").agg(*lists))
+    return join_sparse(rows, found, ["digest"], "left", count=seen["rows"])
+
+
 def _searched(
     docs: DataFrame, benchmark: DataFrame, text: str, window_words: int, words_per_hit: int, block_bytes: int
 ) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string"), valid_text("text").alias("text"))
-    rows = docs.select(F.struct("*").alias("row"))
-    for number, block in enumerate(_blocks(items.dropna(subset="text"), window_words, block_bytes)):
-        # Storing the earlier findings means that no task ever holds more than one block.
-        rows = materialize(rows) if number else rows
-        # Otherwise a filter on the result would be given a search of its own.
-        searched = rows.select("*", F.explode(F.array(block.search(F.col("row")[text]))).alias("found"))
-        lists = (
-            F.concat(F.col("found")[name], *[name] * bool(number)).alias(name) for name in ("spans", "item_ids")
-        )
-        rows = searched.select("row", "found.n_words", *lists)
+    digest = F.unhex(F.sha2(F.col(text).cast("string"), 256))
+    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), digest.alias("digest"))
+    blocks, earlier = _blocks(items.dropna(subset="text"), window_words, block_bytes), []
+    block = next(blocks)
+    for following in blocks:
+        hits = _with_findings(rows, block).where(F.size("spans") > 0)
+        earlier.append(materialize(hits.select("digest", *FINDINGS).distinct()))
+        block = following
+    rows = _with_findings(_with_earlier(rows, earlier) if earlier else rows, block)
+    if earlier:
+        rows = rows.withColumns({name: F.coalesce(F.concat(f"earlier_{name}", name), name) for name in FINDINGS})
     item_ids = F.sort_array(F.array_distinct(F.array_compact("item_ids")))
     rows = rows.withColumns({"spans": F.sort_array("spans"), "item_ids": item_ids})
     rows = rows.withColumn("n_hit", _words_covered(F.col("spans")))
@@ -149,7 +166,8 @@ def find_contamination(
 
     A null or empty text has no words and is clean, as is every text if the benchmark is empty. An
     item without words is ignored, and one without an id hits words but is not listed. Repeated
-    rows each get their result, and repeated items change nothing.
+    rows each get their result, and repeated items change nothing. No rows give no rows. A text is
+    never cut, so the longest must fit in a task's memory.
     """
     rows = _searched(docs, benchmark, text, window_words, words_per_hit, block_bytes)
     return unpack(rows, "n_words", "n_hit", "spans", "item_ids", "contaminated")

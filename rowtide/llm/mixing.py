@@ -7,6 +7,7 @@ more than its longest document. Ranking is by range partitions, so one source ma
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.corpus import unpack, word_count
 from rowtide.operators.numbering import number_rows
-from rowtide.operators.skew import join_lookup
-from rowtide.sources.scratch import materialize_measured
+from rowtide.operators.rows import union_all
+from rowtide.operators.skew import join_lookup, join_sparse
+from rowtide.sources.scratch import materialize, materialize_measured
 
 # Adds ``weight`` to a table with one row for each ``source``.
 Weights = Callable[[DataFrame], DataFrame]
@@ -67,16 +69,7 @@ def source_targets(sources: DataFrame, weights: Weights, budget: float, max_epoc
     return weighed.withColumn("target", F.least(cap, level * F.col("weight"))).drop("weight")
 
 
-def _planned(
-    docs: DataFrame,
-    weights: Weights,
-    budget: float,
-    max_epochs: float,
-    size: Column | None,
-    source: str,
-    id_column: str,
-    seed: int,
-) -> DataFrame:
+def _sized(docs: DataFrame, size: Column | None, source: str, id_column: str, seed: int) -> DataFrame:
     sized = docs.select(
         F.struct("*").alias("row"),
         F.col(source).alias("source"),
@@ -84,18 +77,28 @@ def _planned(
         F.xxhash64(F.lit(seed), id_column).alias("draw"),
     )
     # Rows that share an id are told apart by all else that they hold.
-    lined_up = sized.withColumn("content", F.xxhash64(F.to_json("row")))
-    ranked = number_rows(lined_up, order_by=["source", "size", "draw", "content"], name="rank")
+    return sized.withColumn("content", F.xxhash64(F.to_json("row")))
+
+
+def _expected_copies() -> Column:
+    return F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+
+
+def _planned(
+    sized: DataFrame, weights: Weights, budget: float, max_epochs: float, seed: int
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The ``sized`` rows with their ``copies``, and a function that adds its source's figures to any row."""
+    ranked = number_rows(sized, order_by=["source", "size", "draw", "content"], name="rank")
     sources = ranked.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("rank").alias("first"))
     targets, seen = materialize_measured(source_targets(sources, weights, budget, max_epochs))
-    rows = join_lookup(ranked, targets, "source", null_safe=True, count=seen["rows"])
+    with_targets = partial(join_lookup, lookup=targets, on="source", null_safe=True, count=seen["rows"])
 
-    expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(OFFSET_STEPS)) / OFFSET_STEPS
     # All documents of a source expect the same, so their prefix sum is a product.
-    earlier = F.col("rank") - F.col("first")
+    expected, earlier = _expected_copies(), F.col("rank") - F.col("first")
     crossed = F.floor(offset + expected * (earlier + 1)) - F.floor(offset + expected * earlier)
-    return rows.withColumn("copies", F.when(F.col("size") > 0, F.least(crossed, F.ceil(expected))).otherwise(0))
+    copies = F.when(F.col("size") > 0, F.least(crossed, F.ceil(expected))).otherwise(0)
+    return with_targets(ranked).withColumn("copies", copies), with_targets
 
 
 def plan_mix(
@@ -118,7 +121,7 @@ def plan_mix(
     Null is a source of its own. A null or empty text has the size 0 and gets no copies. Repeated
     rows and rows without an id are documents like any other. No rows give no rows.
     """
-    planned = _planned(docs, weights, budget, max_epochs, size, source, id_column, seed)
+    planned, _ = _planned(_sized(docs, size, source, id_column, seed), weights, budget, max_epochs, seed)
     return unpack(planned, "size", "source_size", "target", "copies")
 
 
@@ -133,7 +136,25 @@ def mix_sources(
     id_column: str = "doc_id",
     seed: int = 0,
 ) -> DataFrame:
-    """Each row as often as ``plan_mix`` takes it, numbered from 1 in ``copy_no``."""
-    planned = _planned(docs, weights, budget, max_epochs, size, source, id_column, seed)
+    """Each row as often as ``plan_mix`` takes it, numbered from 1 in ``copy_no``.
+
+    The plan is made on ids and sizes, and only rows that share an id go through it whole. The
+    others stay where they lie and take their source's usual number of copies, unless their id is
+    on the list of exceptions.
+    """
+    sized = _sized(docs, size, source, id_column, seed)
+    keys = materialize(sized.select("source", "size", "draw"))
+    shared, seen = materialize_measured(keys.groupBy("draw").count().where(F.col("count") > 1).select("draw"))
+    twins, is_twin = sized.limit(0), F.lit(False)
+    if seen["rows"]:
+        twins, is_twin = join_sparse(sized, shared, ["draw"], "left_semi", count=seen["rows"]), F.isnotnull("row")
+        keys = join_lookup(keys, shared, "draw", "left_anti", count=seen["rows"])
+    planned, with_targets = _planned(union_all([twins, keys]), weights, budget, max_epochs, seed)
+
+    usual = F.round(_expected_copies()).cast("long")
+    unusual = planned.where(~is_twin & (F.col("copies") != usual)).select("draw", "copies")
+    exceptions, listed = materialize_measured(unusual.union(shared.withColumn("copies", F.lit(0))))
+    rows = join_sparse(with_targets(sized), exceptions, ["draw"], "left", count=listed["rows"])
+    rows = union_all([rows.withColumn("copies", F.coalesce("copies", usual)), planned.where(is_twin)])
     numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(1), "copies"))
-    return unpack(planned.withColumn("copy_no", F.explode(numbers)), "copy_no")
+    return unpack(rows.withColumn("copy_no", F.explode(numbers)), "copy_no")

@@ -20,7 +20,8 @@ from rowtide.llm import bktree
 from rowtide.llm.corpus import unpack
 from rowtide.llm.words import Words, per_text
 from rowtide.operators.graph import connected_components
-from rowtide.operators.skew import join_lookup
+from rowtide.operators.rows import union_all
+from rowtide.operators.skew import join_lookup, join_sparse
 from rowtide.sources.scratch import materialize, materialize_measured
 
 SEED = 42
@@ -159,7 +160,8 @@ def near_duplicate_groups(
 
     Null and wordless texts have the fingerprint 0 and so form a group. Repeated rows are all
     returned. A row with a null id links like any other, and ``component_id`` is null only if its
-    whole group has no id. Other columns are ignored, and no rows give no rows.
+    whole group has no id. Other columns are ignored, and no rows give no rows. A text is never cut,
+    so the longest must fit in a task's memory.
     """
     signed = docs.select(F.col(id_column).alias("id"), fingerprint(text, shingle_words).alias("fingerprint"))
     grouped = _grouped(signed, max_distance, tree_size)
@@ -178,17 +180,24 @@ def drop_near_duplicates(
 
     The row with the smallest id stays, and one with a null id only if the group has no other. Rows
     are told apart by id and text, so of repeated rows one stays, the same one on every run.
+    Groups are settled on those keys alone, and the rows that stay are not shuffled.
     """
     key = [F.xxhash64(id_column).alias("id_hash"), F.xxhash64(text).alias("text_hash")]
     keys = ["id_hash", "text_hash"]
     signed = docs.select(
         F.col(id_column).alias("id"), fingerprint(text, shingle_words).alias("fingerprint"), *key
     )
-    best = F.min(F.struct(F.col("id").isNull(), "id", *keys)).alias("best")
-    survivors = _grouped(signed, max_distance, TREE_SIZE).groupBy("component").agg(best)
-    # Spark applies the rank filter before the shuffle too, and the join then needs no second one.
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("row_hash"))
+    grouped = _grouped(signed, max_distance, TREE_SIZE)
+    best = grouped.groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", *keys)).alias("best"))
+    votes = union_all([grouped.select(keys), best.select("best.*").select(*keys, F.lit(True).alias("stays"))])
+    tallied = votes.groupBy(*keys).agg(F.max("stays").alias("stays"), F.count_if(F.isnull("stays")).alias("holders"))
+    in_doubt, seen = materialize_measured(tallied.where("stays IS NULL OR holders > 1"), repeated=F.count("stays"))
+
     packed = docs.select(F.struct("*").alias("row"), *key)
-    once = packed.withColumn("row_hash", F.xxhash64(F.to_json("row"))).withColumn("rank", rank)
-    wanted = survivors.select(*(f"best.{name}" for name in keys)).hint("merge")
-    return unpack(once.where(F.col("rank") == 1).join(wanted, keys, "left_semi"))
+    kept = join_sparse(packed, in_doubt.select(keys), keys, "left_anti", count=seen["rows"])
+    if seen["repeated"]:
+        copies = join_sparse(packed, in_doubt.where("stays").select(keys), keys, "left_semi", count=seen["repeated"])
+        # Spark applies this limit before the shuffle as well as after it.
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64(F.to_json("row"))))
+        kept = union_all([kept, copies.withColumn("rank", rank).where(F.col("rank") == 1)])
+    return unpack(kept)

@@ -1,9 +1,11 @@
 import hashlib
 import random
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyarrow.parquet import read_schema
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -103,3 +105,13 @@ def test_the_query_on_sample_documents(spark, small_dir):
     ]
     assert bag(queries.benchmark_contamination(spark, small_dir)) == bag(digests)
     assert any(row[-1] for row in digests)
+
+
+def test_no_text_is_stored_between_blocks(unforgiving, planted, tmp_path):
+    rows, items = planted
+    docs, benchmark = documents(unforgiving, rows), literal_rows(unforgiving, items, BENCHMARK.schema)
+    with mock.patch("rowtide.sources.scratch.scratch_root", return_value=str(tmp_path)):
+        found = decontamination.find_contamination(docs, benchmark, block_bytes=1).collect()
+    got = Counter((r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids), r.contaminated) for r in found)
+    stored = {name.removeprefix("earlier_") for file in tmp_path.rglob("*.parquet") for name in read_schema(file).names}
+    assert got == plain_search(rows, items) and stored == {"digest", "spans", "item_ids"}

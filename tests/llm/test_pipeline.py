@@ -1,4 +1,5 @@
 import random
+from unittest import mock
 
 import pytest
 
@@ -6,7 +7,7 @@ import corpus_pipeline
 from rowtide.llm.corpus import BENCHMARK, DOCUMENTS, LABELS
 from rowtide.sources.literals import literal_rows
 from tests.llm.corpora import documents, odd_rows, prose, with_clashes
-from tests.support import bag
+from tests.support import bag, plan_of
 
 CLEAN = set(range(100, 300))
 
@@ -38,8 +39,10 @@ def test_each_filter_removes_its_own_cases_and_nothing_else(spark, corpus_dir, t
         docs = kept
 
 
-def test_the_run_mixes_what_the_filters_kept(spark, corpus_dir):
-    mix = corpus_pipeline.run(spark, corpus_dir).collect()
+def test_the_run_mixes_what_the_filters_kept_and_leaves_only_its_result(spark, corpus_dir, tmp_path):
+    with mock.patch("rowtide.sources.scratch.scratch_root", return_value=str(tmp_path)):
+        mix = corpus_pipeline.run(spark, corpus_dir).collect()
+    assert len(list(tmp_path.glob("*/*"))) == 1
     assert {row.doc_id for row in mix} <= CLEAN and {row.copy_no for row in mix} == {1, 2}
     assert len(mix) == pytest.approx(1.5 * len(CLEAN), abs=4)
 
@@ -50,3 +53,10 @@ def test_every_stage_takes_odd_rows_and_none(spark, corpus_dir, name, stage):
     kept = stage(spark, docs, corpus_dir).drop("copy_no")
     assert kept.dtypes == docs.dtypes and set() < set(bag(kept)) <= set(bag(docs))
     assert stage(spark, documents(spark, []), corpus_dir).isEmpty()
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix_sources])
+def test_texts_stay_where_they_lie_and_a_bloom_filter_stands_in_for_a_broadcast(spark, unforgiving, corpus_dir, stage):
+    small, large = (stage(session, DOCUMENTS.load(session, corpus_dir), corpus_dir) for session in (spark, unforgiving))
+    assert "Exchange hashpartitioning" not in plan_of(small) and "rangepartitioning" not in plan_of(small)
+    assert "_bloom_words" in plan_of(large) and bag(large) == bag(small)
