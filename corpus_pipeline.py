@@ -5,12 +5,14 @@ its labels and benchmark. The first four only remove rows, and leave all columns
 says what becomes of null and empty texts; none fails on an empty table, repeated rows or null ids.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.llm import decontamination, language, mixing, simhash, toxicity
 from rowtide.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, releasing_shuffles
 from rowtide.llm.queries import MIX
-from rowtide.sources.scratch import materialize
+from rowtide.sources.scratch import in_stages
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +51,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of the folder's documents. Every stage's output is stored as Parquet."""
-    docs = DOCUMENTS.load(spark, sf_dir)
+    """The training mix of the folder's documents.
+
+    Every stage's output is stored as Parquet, and removed once the next stage has been stored.
+    """
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
     with releasing_shuffles(spark):
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+        return in_stages(DOCUMENTS.load(spark, sf_dir), steps)
