@@ -5,6 +5,8 @@ from the blocked ones against links: linking to spam is a host's own doing, bein
 not. All of it is DataFrame operations, and all but the last join is per host, not per page.
 """
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ TOLERANCE = 1e-3
 HOPS_PER_PASS = 6
 # The links of a host with more than this many are spread over several tasks.
 LINKS_PER_PIECE = 100_000
+# The graph is far smaller than the pages, so its many short steps get their own number of tasks.
+ROWS_PER_TASK = 500_000
 
 
 def url_host(url: Column) -> Column:
@@ -39,6 +43,12 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), HOST_AND_PATH, 2)
 
 
+def _stored(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize_measured``, read back by no more tasks than the rows need."""
+    stored, seen = materialize_measured(rows, **metrics)
+    return stored.coalesce(seen["rows"] // ROWS_PER_TASK + 1), seen
+
+
 def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Each ``host`` with every other host that its pages link ``to``, and once with null."""
     linked = F.regexp_extract_all(F.when(F.col(html).contains("//"), F.col(html)), F.lit(LINKED_HOST))
@@ -56,7 +66,7 @@ def copy_links(pages: DataFrame, id_column: str = "page_id", url: str = "url", h
     """
     titled = pages.select(F.col(id_column), url_host(F.col(url)), F.regexp_extract(html, TELLING_TITLE, 1))
     titled = titled.toDF("id", "host", "title").where((F.col("title") != "") & (F.col("host") != ""))
-    held = materialize(titled.groupBy(F.xxhash64("title").alias("title"), "host").agg(F.min("id").alias("id")))
+    held, _ = _stored(titled.groupBy(F.xxhash64("title").alias("title"), "host").agg(F.min("id").alias("id")))
     first = F.min(F.struct(F.isnull("id"), "id", "host"))["host"].alias("to")
     sources = held.groupBy("title").agg(first, F.count(F.lit(1)).alias("hosts")).where(F.col("hosts") > 1)
     sources, seen = materialize_measured(sources)
@@ -81,19 +91,20 @@ def _longest_rule(path: Column) -> Column:
     return F.get(F.filter("rules", lambda rule: path.startswith(rule["path"])), 0)
 
 
-def _hop(scores: DataFrame, steps: DataFrame, *added: DataFrame) -> DataFrame:
+def _hop(scores: DataFrame, steps: DataFrame, tasks: int, *added: DataFrame) -> DataFrame:
     """What each host receives of the ``scores`` over one link, together with the ``added`` rows."""
     senders = scores.withColumn("piece", F.explode(F.sequence(F.lit(0), F.coalesce("pieces", F.lit(1)) - 1)))
     sent = senders.join(steps, ["host", "is_trust", "piece"])
     received = sent.select(F.col("to").alias("host"), "is_trust", (F.col("score") * F.col("share")).alias("score"))
     sums = (F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in ("score", "before"))
-    return union_all([received, *added]).groupBy("host", "is_trust").agg(*sums, F.max("pieces").alias("pieces"))
+    per_host = union_all([received, *added]).coalesce(tasks).groupBy("host", "is_trust")
+    return per_host.agg(*sums, F.max("pieces").alias("pieces"))
 
 
 def _power_iteration(seeds: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """The ``score`` of each ``host`` and ``is_trust``, from those of the ``seeds``."""
     along, key = links.select("host", "to", F.lit(True).alias("is_trust")), ["host", "is_trust"]
-    both_ways, graph = materialize_measured(along.union(links.select("to", "host", F.lit(False))))
+    both_ways, graph = _stored(along.union(links.select("to", "host", F.lit(False))))
     if not graph["rows"]:
         return seeds
     degrees = both_ways.groupBy(*key).count().withColumn("pieces", F.ceil(F.col("count") / LINKS_PER_PIECE))
@@ -101,17 +112,19 @@ def _power_iteration(seeds: DataFrame, links: DataFrame, damping: float, toleran
     piece, share = F.pmod(F.xxhash64("to"), "pieces").alias("piece"), (damping / F.col("count")).alias("share")
     steps = materialize(join_lookup(both_ways, degrees, key, count=senders["rows"]).select(*key, "to", piece, share))
     steps, hubs = as_lookup(steps, graph["rows"]), degrees.where(F.col("pieces") > 1).drop("count")
-    own = materialize(seeds.join(hubs, key, "full").withColumn("before", F.lit(0.0)))
+    own, seeded = materialize_measured(union_all([seeds, hubs]).withColumn("before", F.lit(0.0)))
+    tasks = (graph["rows"] + seeded["rows"]) // ROWS_PER_TASK + 1
     # Setting out with all the mass that there will be, a well-linked graph settles in a few hops.
-    scores, error, decay = own.withColumn("score", F.col("score") / (1 - damping)), tolerance, damping**HOPS_PER_PASS
+    scores = _hop(own.limit(0), steps, tasks, own.withColumn("score", F.col("score") / (1 - damping)))
+    error, decay = tolerance, damping**HOPS_PER_PASS
     while error >= tolerance:
         before = scores.select(*key, F.col("score").alias("before"))
         for _ in range(HOPS_PER_PASS - 1):
-            scores = _hop(scores, steps, own)
+            scores = _hop(scores, steps, tasks, own)
         moved = F.sum(F.abs(F.col("score") - F.col("before")))
-        scores, seen = materialize_measured(_hop(scores, steps, own, before), moved=moved)
+        scores, seen = materialize_measured(_hop(scores, steps, tasks, own, before).coalesce(tasks), moved=moved)
         error = (seen["moved"] or 0) * decay / (1 - decay)
-    return scores
+    return scores.coalesce(tasks)
 
 
 def propagate(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
@@ -147,7 +160,7 @@ def judge_hosts(
     just more rules. The trusted seeds are the others that any allow rule fits. Blocked are the
     former, and the hosts whose distrust reaches ``max_distrust`` and exceeds their trust.
     """
-    links = materialize(links)
+    links, _ = _stored(links)
     hosts = links.select(F.explode(F.array("host", "to")).alias("host")).dropna().distinct()
     is_bad = F.coalesce(_longest_rule(F.lit("/"))["blocks"], F.lit(False))
     is_good = ~is_bad & F.exists("rules", lambda rule: ~rule["blocks"])
