@@ -45,7 +45,9 @@ def _term_weights(texts: DataFrame, *key: str) -> DataFrame:
 def _catalogue(wordings: DataFrame, full_texts: DataFrame) -> DataFrame:
     """Every ``template`` with the names that a match ``needs``, and the telling words that it ``allows``."""
     brief = wordings.select("license", "text", F.lit(False).alias("is_full"))
-    templates = _with_words(brief.union(full_texts.select("license", "text", F.lit(True))).dropna().distinct())
+    # Even all the licences that SPDX lists are a few megabytes, which one task indexes without a shuffle.
+    templates = brief.union(full_texts.select("license", "text", F.lit(True))).coalesce(1)
+    templates = _with_words(templates.dropna().distinct())
     identifier = words(F.col("license"))
     names = F.array_union("telling", F.array_intersect(identifier, "words"))
     usual = F.flatten(F.collect_set("telling").over(Window.partitionBy("license", "is_full")))
@@ -63,7 +65,7 @@ def _catalogue(wordings: DataFrame, full_texts: DataFrame) -> DataFrame:
 
 def _term_index(catalogue: DataFrame) -> DataFrame:
     """For each ``term`` its ``idf`` among the licences, and its weight in each unit template vector."""
-    terms = _term_weights(catalogue, "is_full", "licenses", "license", "template")
+    terms = _term_weights(catalogue.coalesce(1), "is_full", "licenses", "license", "template")
     holders = F.size(F.collect_set("license").over(Window.partitionBy("is_full", "term")))
     weighed = terms.withColumn("idf", 1 + F.log((1 + F.col("licenses")) / (1 + holders)))
     weight = F.col("tf") * F.col("idf")
