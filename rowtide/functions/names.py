@@ -1,5 +1,6 @@
 """Identifiers and labels."""
 
+from collections.abc import Collection
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -17,6 +18,15 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def spelled_as(name: str, declared: Collection[str]) -> str:
+    """The ``declared`` name that a statement means by ``name``, whatever the case of its letters.
+
+    An exact match comes first. A name that matches none, or several, is returned as it is.
+    """
+    alike = [other for other in declared if other.lower() == name.lower()]
+    return alike[0] if len(alike) == 1 else name
+
+
 def sql_text(text: str) -> str:
     """``text`` as a SQL string literal, for the statements that take no parameters."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.names import quoted
+from rowtide.functions.names import quoted, spelled_as
 
 
 def matches(condition: Column) -> Column:
@@ -15,6 +15,7 @@ def matches(condition: Column) -> Column:
 
 def assign(rows: DataFrame, values: Mapping[str, Column], where: Column | None = None) -> DataFrame:
     """UPDATE: set existing columns, keeping their types. Every expression sees the old row."""
+    values = {spelled_as(name, rows.columns): value for name, value in values.items()}
     assigned = {name: value.cast(rows.schema[name].dataType) for name, value in values.items()}
     if where is not None:
         assigned = {

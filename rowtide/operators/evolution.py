@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.functions.names import fold_case, needs_quotes, quoted
+from rowtide.operators.rows import respelled
 
 # As a column default: the time of the write, which a job may fix to make its runs repeatable.
 RUN_TIME = "current_timestamp()"
@@ -127,11 +128,12 @@ def conform(
 ) -> DataFrame:
     """``rows`` in the declared columns and types, as an INSERT binds them.
 
-    Columns match by name, or by position. Those left out take their default, or null. One that is
-    neither declared nor in ``keep`` is an error rather than being dropped unnoticed.
+    Columns match by name, in any case, or by position. Those left out take their default, or null.
+    One that is neither declared nor in ``keep`` is an error rather than being dropped unnoticed.
     """
     if by_position:
         rows = rows.toDF(*(field.name for field in fields))
+    rows = respelled(rows, [*keep, *(field.name for field in fields)])
     given = set(rows.columns)
     if unknown := given - {*keep, *(field.name for field in fields)}:
         raise ValueError(f"the table has no columns {sorted(unknown)}")

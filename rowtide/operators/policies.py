@@ -11,7 +11,7 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.names import quoted, sql_text
+from rowtide.functions.names import quoted, spelled_as, sql_text
 from rowtide.operators.evolution import Field
 from rowtide.operators.rows import all_of
 
@@ -99,9 +99,9 @@ class Governance:
     tags: tuple[Tag, ...] = ()
 
     def field(self, name: str) -> Field:
-        for field in self.fields:
-            if field.name == name:
-                return field
+        fields = {field.name: field for field in self.fields}
+        if found := fields.get(spelled_as(name, fields)):
+            return found
         raise KeyError(f"no column {name}")
 
     def _name(self, column_id: int | None) -> str | None:

@@ -1,6 +1,6 @@
 """Small building blocks that most other operators share."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 from typing import Any
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from rowtide.functions.names import quoted
+from rowtide.functions.names import quoted, spelled_as
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -22,7 +22,13 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 
 def has_key(key: Sequence[str]) -> Column:
-    return all_of(F.col(name).isNotNull() for name in key)
+    return all_of(F.col(quoted(name)).isNotNull() for name in key)
+
+
+def respelled(rows: DataFrame, declared: Collection[str]) -> DataFrame:
+    """``rows`` with each column ``spelled_as`` it is declared."""
+    names = [spelled_as(name, declared) for name in rows.columns]
+    return rows if names == rows.columns else rows.toDF(*names)
 
 
 def image(columns: Sequence[str]) -> Column:

@@ -11,11 +11,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.names import quoted, sql_text
+from rowtide.functions.names import quoted, spelled_as, sql_text
 from rowtide.operators import evolution, merge
 from rowtide.operators.classify import HIDDEN_TEXT, sensitive_columns
 from rowtide.operators.inspection import columns_read
 from rowtide.operators.policies import MASK, ROW_ACCESS, Governance, Policy
+from rowtide.operators.rows import respelled
 from rowtide.plans.orders import TABLE_PROPERTIES
 from rowtide.sources.literals import literal_rows
 from rowtide.sources.storage import Folder
@@ -119,10 +120,9 @@ def merge_rows(
     letters, are written. A column that serves neither purpose is taken for a mistake.
     """
     opened, rows = LineageTable.open(spark, table), run_query(spark, query, tables, role)
-    spelling = {name.lower(): name for name in opened.snapshot().columns}
-    rows = rows.toDF(*(spelling.get(name.lower(), name) for name in rows.columns))
-    on = [spelling.get(name.lower(), name) for name in on]
-    values = {name: merge.source(name) for name in rows.columns if name in spelling.values()}
+    declared = opened.snapshot().columns
+    rows = respelled(rows, declared)
+    values = {name: merge.source(name) for name in rows.columns if name in declared}
     conditions = {"_delete": delete_when, "_update": update_when, "_insert": insert_when}
     used = {name.lower() for name in (*values, *on, *columns_read(rows.selectExpr(*conditions.values())))}
     if unused := [name for name in rows.columns if name.lower() not in used]:
@@ -162,12 +162,14 @@ def add_column(spark: SparkSession, table: str, name: str, data_type: str) -> No
 
 def drop_column(spark: SparkSession, table: str, name: str) -> None:
     """Drop a column. A later one of the same name will not have its values."""
-    _open(spark, table).alter(evolution.drop_column(name))
+    opened = _open(spark, table)
+    opened.alter(evolution.drop_column(spelled_as(name, opened.snapshot().columns)))
 
 
 def rename_column(spark: SparkSession, table: str, name: str, new_name: str) -> None:
     """Rename a column, which keeps its values, policies and tags."""
-    _open(spark, table).alter(evolution.rename_column(name, new_name))
+    opened = _open(spark, table)
+    opened.alter(evolution.rename_column(spelled_as(name, opened.snapshot().columns), new_name))
 
 
 def rewrite_table(spark: SparkSession, table: str) -> None:

@@ -21,8 +21,8 @@ from rowtide.operators.merge import Clause, Merge
 from rowtide.operators.numbering import number_rows, position_in_task
 from rowtide.operators.pairs import has_old
 from rowtide.operators.quality import audit_lineage
-from rowtide.operators.rows import union_all
-from rowtide.operators.skew import as_lookup, checked_count, join_lookup
+from rowtide.operators.rows import respelled, union_all
+from rowtide.operators.skew import as_lookup, checked_count, join_lookup, join_sparse
 from rowtide.session import in_parallel
 from rowtide.sources.scratch import materialize_measured
 from rowtide.tables.base import PARTS_BEFORE_PACKING, BaseTable, Beside, Change
@@ -282,8 +282,8 @@ class LineageTable(BaseTable):
         count = checked_count(keys, count)
 
         def change(current: Snapshot) -> Snapshot:
-            live, on = self.live(current), keys.columns
-            old = join_lookup(live, keys.distinct(), on, "left_semi", null_safe=null_safe, count=count)
+            live, listed = self.live(current), respelled(keys, current.columns).distinct()
+            old = join_sparse(live, listed, listed.columns, "left_semi", null_safe=null_safe, count=count)
             mode = current.properties.get(DELETE_MODE)
             statement = partial(self._supersede, current, mode, old, added=rows, run_time=run_time)
             changed, *others = self.stage_all(statement, beside=beside)
@@ -442,7 +442,7 @@ class LineageTable(BaseTable):
         return super().stage(kind, rows, fields, **metrics)
 
     def _refuse_system_columns(self, names: Iterable[str]) -> None:
-        if reserved := set(names) & self.system_columns.keys():
+        if reserved := set(map(str.lower, names)) & self.system_columns.keys():
             raise ValueError(f"only the table itself sets {sorted(reserved)}")
 
     def _stage_new(

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Self
 
+from rowtide.functions.names import spelled_as
 from rowtide.operators.evolution import Field
 
 # Kinds of part: a table's rows, and the input rows that were set aside with a reason.
@@ -93,7 +94,7 @@ class Snapshot:
 
     @property
     def key(self) -> list[str]:
-        return self.properties[KEY_COLUMNS].split(",")
+        return [spelled_as(name, self.columns) for name in self.properties[KEY_COLUMNS].split(",")]
 
     @property
     def has_row_ids(self) -> bool:
