@@ -102,6 +102,15 @@ def as_versions(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     return changes.select("row_id", "commit_seq", is_insert().alias("present"), *values)
 
 
+def presumed_versions(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """What each change says that its row was before it: a DELETE's values, or absent before an INSERT.
+
+    These versions are numbered below zero and backwards in time, so the greatest is the row's start.
+    """
+    versions = (-change_order()).alias("commit_seq"), (~is_insert()).alias("present")
+    return changes.select("row_id", *versions, *map(quoted, columns))
+
+
 def last_versions(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The last version of every row that the feed touches."""
     last = (

@@ -1,7 +1,7 @@
 """Keeping a consumer's copy of the orders, which knows them by ``order_id`` and not by row id."""
 
-from collections.abc import Callable
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,28 +20,28 @@ from rowtide.sources.inputs import CHANGES, ORDER_COLUMNS, ORDERS, TARGET
 from rowtide.sources.scratch import materialize_measured, scratch_location
 from rowtide.tables.backlog import Backlog, backlog
 from rowtide.tables.change_stream import ChangeStream
+from rowtide.tables.keyed_sync import OFFSETS_FOLDER, KeyedSync
 from rowtide.tables.lineage import LineageTable
-from rowtide.tables.snapshot import KEY_COLUMNS, QUARANTINE, ROW_LINEAGE, ROWS, Step
+from rowtide.tables.snapshot import KEY_COLUMNS, ROW_LINEAGE, ROWS, Step
 
 KEY = ("order_id",)
 VALUES = ("product_name", "amount", "region")
 TARGET_ROW = (*KEY, *VALUES, "last_updated")
 
-# Where a target keeps its offset in the feed.
-OFFSETS_FOLDER = "_offsets"
 
-
-def open_target(spark: SparkSession, initial: str, location: str) -> LineageTable:
+def open_target(spark: SparkSession, initial: str, location: str, upper_case: bool = False) -> LineageTable:
     """The target at ``location``, first filled with the rows at ``initial``.
 
     Its key is declared but not enforced, and ``last_updated`` defaults to the time of the write.
+    With ``upper_case`` its columns are named as an engine that folds unquoted names has them.
     """
+    spell = str.upper if upper_case else str
     target = LineageTable.create(
         spark,
         location,
-        TARGET.schema,
-        defaults={"last_updated": RUN_TIME},
-        properties={KEY_COLUMNS: ",".join(KEY), ROW_LINEAGE: "false"},
+        spell(TARGET.schema),
+        defaults={spell("last_updated"): RUN_TIME},
+        properties={KEY_COLUMNS: spell(",".join(KEY)), ROW_LINEAGE: "false"},
     )
     target.append(TARGET.read(spark, initial), step=Step("load"))
     return target
@@ -103,22 +103,32 @@ def replace_by_key(
 ) -> LineageTable:
     """Remove every key that the net changes mention, then write each key's newest row.
 
-    Unlike a merge, this follows the source when a key is changed or used again. A rerun on a feed
-    that has not grown does nothing.
+    Unlike a merge, this follows the source when a key is changed or used again. Each run takes what
+    the feed has gained since the last, and a rerun on a feed that has not grown does nothing.
     """
-    table, due = _open_with_backlog(spark, changes, initial, target)
-    if table.snapshot().done(due.step):
-        return table
-    net, seen = materialize_measured(_net_changes(CHANGES.read(spark, changes)))
-    written = net.where(has_key(KEY) & (F.col("change_action") == "INSERT"))
-    newest = latest_per_key(written, KEY, ["commit_seq", "row_id"]).select(*KEY, *VALUES)
-    keyless = table.unseen(net.where(~has_key(KEY)), ["commit_seq", "row_id", "change_action"], QUARANTINE)
-    set_aside = {QUARANTINE: keyless.withColumn("reason", F.lit("NULL_KEY"))}
-    keys = net.select(*KEY)
-    table.replace_keys(keys, newest, count=seen["rows"], beside=set_aside, step=due.step, run_time=run_time)
+    table = open_target(spark, initial, target)
+    KeyedSync(CHANGES.read(spark, changes), table, KEY).run(run_time=run_time)
     return table
 
 
+def sync_by_key(
+    spark: SparkSession,
+    changes: str,
+    target: str,
+    key: Sequence[str],
+    run_time: datetime | None = None,
+    source_rows: str | None = None,
+    commit: int | None = None,
+) -> int:
+    """One run that keeps any keyed table in step with a feed, by replacing the keys that changed.
+
+    ``source_rows`` is the source before its feed began. It is read once, and lets a key fall back
+    to a row that has held it all along. Column names match in any case. Returns the new offset.
+    """
+    initial = None if source_rows is None else spark.read.parquet(source_rows)
+    return KeyedSync(spark.read.parquet(changes), LineageTable.open(spark, target), key, initial).run(commit, run_time)
+
+
 def backfill(
     spark: SparkSession, orders: str, initial: str, target: str, run_time: datetime | None = None
 ) -> LineageTable:
@@ -161,6 +171,15 @@ def apply_changes_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(replace_by_key, spark, CHANGES.path(data_dir), data_dir)
 
 
+def recurring_keyed_merge(spark: SparkSession, data_dir: str, commits: Sequence[int] = (50, 100, 150)) -> DataFrame:
+    """A target with upper-case names after hourly runs, at each of the commits and at the feed's end."""
+    target = open_target(spark, TARGET.path(data_dir), scratch_location(spark), upper_case=True)
+    sync = KeyedSync(CHANGES.load(spark, data_dir), target, KEY, ORDERS.load(spark, data_dir))
+    for hours, commit in enumerate([*commits, None], 1):
+        sync.run(commit, NOMINAL_RUN_TIME + timedelta(hours=hours))
+    return target.read().select(*(F.col(name.upper()).alias(name) for name in TARGET_ROW))
+
+
 def target_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target with the orders that it never received."""
     return _run(backfill, spark, ORDERS.path(data_dir), data_dir)

@@ -1,6 +1,8 @@
 """The results of the queries on the keyed target, in DuckDB SQL."""
 
-from rowtide.plans.orders_sql import RUN_TIME, net_changes
+from itertools import pairwise
+
+from rowtide.plans.orders_sql import RUN_TIME, compare, net_changes, state
 
 _ROW = "order_id, product_name, amount, region"
 
@@ -33,6 +35,18 @@ APPLY_CHANGES_BY_KEY = f"""
     SELECT {_ROW}, {RUN_TIME} FROM images WHERE change_action = 'INSERT'
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY commit_seq DESC, row_id DESC) = 1"""
 
+_TOUCHED = " UNION ALL ".join(
+    f"SELECT {run} AS run, order_id FROM {compare(*states)}"
+    for run, states in enumerate(pairwise([*map(state, (0, 50, 100, 150)), state()]), 1)
+)
+
+RECURRING_KEYED_MERGE = f"""
+    WITH touched AS (SELECT order_id, max(run) AS run FROM ({_TOUCHED}) GROUP BY order_id)
+    SELECT * FROM orders_target ANTI JOIN touched USING (order_id)
+    UNION ALL
+    SELECT {_ROW}, {RUN_TIME} + to_hours(run) FROM {state()} JOIN touched USING (order_id)
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY row_id DESC) = 1"""
+
 TARGET_BACKFILL = f"""
     SELECT * FROM orders_target
     UNION ALL

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rowtide.operators.feed import CHANGE_KEY, commit_range
 from rowtide.operators.skew import join_lookup
+from rowtide.session import in_parallel
 from rowtide.tables.snapshot import Step
 
 # What a consumer saves: its last commit, the newest arrival it saw, and how many changes it saw.
@@ -36,16 +37,20 @@ def backlog(feed: DataFrame, progress: Mapping[str, int], commit: int | None = N
 
     Late changes are told by ``arrived_at``. Should the count show that one has landed with a time
     that the consumer had passed already, all consumed changes are taken again, so none is lost.
+    That count comes from the files' footers, and all other reads skip what was consumed.
     """
-    reached, arrival = progress.get(FEED, 0), F.unix_micros("arrived_at")
-    passed = arrival <= progress[ARRIVAL] if progress.get(SEEN) else F.lit(False)
-    consumed = F.col("commit_seq") <= reached
-    last_commit, last_arrival, total, known, late = feed.agg(
-        F.max("commit_seq"), F.max(arrival), F.count(F.lit(1)), F.count_if(passed), F.count_if(consumed & ~passed)
-    ).first()
+    reached, seen = progress.get(FEED, 0), progress.get(SEEN, 0)
+    passed = F.col("arrived_at") <= F.timestamp_micros(F.lit(progress[ARRIVAL])) if seen else F.lit(False)
+    consumed, arrival = F.col("commit_seq") <= reached, F.max(F.unix_micros("arrived_at"))
+    newest = F.max("commit_seq"), F.greatest(arrival, F.lit(progress.get(ARRIVAL)))
+    news = feed.where(~passed | ~consumed).agg(*newest, F.count_if(~passed), F.count_if(consumed))
+    (last_commit, last_arrival, arrived, late), *counted = in_parallel(
+        feed.sparkSession, news.first, *([feed.count] if seen else [])
+    )
+    total = max([arrived, *counted])
     until = max(reached, (last_commit or 0) if commit is None else commit)
     earlier, revised = feed.where(consumed), None
-    if reached and known > progress.get(SEEN, 0):
+    if reached and total - arrived > seen:
         revised = earlier
     elif late:
         keys, seen_before = (earlier.where(when).select(*CHANGE_KEY) for when in (~passed, passed))

@@ -94,15 +94,19 @@ class Replica(BaseTable):
     def versions(self, snapshot: Snapshot, *kinds: str) -> DataFrame:
         return self.scan(snapshot.parts_of(*kinds), snapshot.fields)
 
-    def effect(self, before: Snapshot, staged: Part, columns: Sequence[str]) -> DataFrame:
+    def effect(
+        self, before: Snapshot, staged: Part, columns: Sequence[str], assumed: DataFrame | None = None
+    ) -> DataFrame:
         """What a staged batch really changes, as pairs of ``columns`` with the deciding ``commit_seq``.
 
         Old values come from the replica, not from the feed, and a late older version changes
-        nothing. For a replica whose keys are unique and never null.
+        nothing. Versions that are ``assumed`` count as if it held them too. For a replica whose keys
+        are unique and never null.
         """
         key, batch = before.key, self.scan([staged], before.fields)
         stored = within_range(self.versions(before, ROWS, SETTLED, PENDING), key[0], staged.stats)
         known = narrow_to(stored, batch.select(key), staged.rows)
+        known = known if assumed is None else union_all([known, assumed])
         values, version = F.when(F.col("present"), image(columns)), F.struct(*_order(before))
         return (
             union_all([known.withColumn("_known", F.lit(True)), batch])
