@@ -32,7 +32,8 @@ def publish_table(
 ) -> DataFrame:
     """Publish what a role sees of any table as plain Parquet, partitioned by a column; list its files.
 
-    Only the partitions that differ from the last publication are written.
+    Only the partitions that differ from the last publication are written. The ``output`` holds just
+    the current files; superseded ones move to a folder beside it whose name ends in _history.
     """
     rows = read_table(spark, table, role)
     publication = Publication.of(rows, output, column)

@@ -39,26 +39,19 @@ def register_table(
     return spark.table(name)
 
 
-def register_partitions(
-    spark: SparkSession, name: str, home: str, schema: StructType, column: str, folders: Mapping[str | None, str]
-) -> None:
-    """Like ``register_table``, for a table with one of the ``folders`` for each value of ``column``.
+def register_partitions(spark: SparkSession, name: str, folder: str, schema: StructType, column: str) -> None:
+    """Like ``register_table``, for a ``folder`` with a ``column=value`` folder for each partition.
 
     The entry is built under another name first, so readers never find half of its partitions.
     """
     draft = {"draft": f"{name}_{uuid.uuid4().hex}"}
     spark.sql(
         f"CREATE TABLE IDENTIFIER(:draft) ({schema.toDDL()}) USING parquet "
-        f"PARTITIONED BY ({quoted(column)}) LOCATION {sql_text(home)}",
+        f"PARTITIONED BY ({quoted(column)}) LOCATION {sql_text(folder)}",
         draft,
     )
     try:
-        partitions = " ".join(
-            f"PARTITION ({quoted(column)} = {'NULL' if value is None else sql_text(value)}) LOCATION {sql_text(folder)}"
-            for value, folder in folders.items()
-        )
-        if partitions:
-            spark.sql(f"ALTER TABLE IDENTIFIER(:draft) ADD {partitions}", draft)
+        spark.catalog.recoverPartitions(draft["draft"])
         _release(spark, name)
         spark.sql("ALTER TABLE IDENTIFIER(:draft) RENAME TO IDENTIFIER(:name)", {**draft, "name": name})
     finally:

@@ -1,6 +1,7 @@
 """Small-file access through Hadoop, so a location may be on any file system that Spark reads."""
 
 import uuid
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -21,9 +22,21 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
+    def exists(self) -> bool:
+        return self.has("")
+
+    def make(self) -> None:
+        self._fs.mkdirs(self._path(""))
+
+    def move_to(self, place: Self) -> None:
+        """Rename the folder to a ``place`` where nothing lies yet."""
+        self._fs.mkdirs(place._path("").getParent())
+        if place.exists() or not self._fs.rename(self._path(""), place._path("")):
+            raise OSError(f"{self.location} could not be moved to {place.location}")
+
     def names(self) -> list[str]:
         """What lies directly in the folder; nothing if the folder is missing."""
-        if not self.has(""):
+        if not self.exists():
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path(""))]
 

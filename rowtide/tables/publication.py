@@ -1,23 +1,34 @@
 """Publishing a table as plain Parquet partitions that any engine can read."""
 
+import re
 from dataclasses import replace
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.names import quoted
+from rowtide.functions.names import quoted, spelled_as
+from rowtide.operators.rows import union_all
 from rowtide.operators.skew import join_lookup
 from rowtide.sources.catalog import register_partitions
 from rowtide.sources.listing import list_files
 from rowtide.sources.parquet import write_parquet
 from rowtide.sources.scratch import materialize_measured
+from rowtide.sources.storage import Folder
 from rowtide.tables.base import BaseTable
-from rowtide.tables.snapshot import OWNER, ROWS, Part, Snapshot, Step
+from rowtide.tables.snapshot import OWNER, ROWS, Snapshot
 
-CONTENTS, PARTITION_COLUMN, NUMBER = "contents", "partition-column", "publication"
+# Kinds of part: the partitions that readers find, and those that are being put in their place.
+CONTENTS, PLANNED = "contents", "planned"
 CONTENTS_SCHEMA = "value string, row_count bigint, digest string, folder string, publication_no int"
+PARTITION_COLUMN, NUMBER = "partition-column", "publication"
 FOLDER_KEY = "_partition"
+# Added to the output's location, this names the folder with its records and its superseded files.
+HISTORY_SUFFIX = "_history"
+# In the usual partitioned layout: the folder name of null, and the characters written as %XX.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
 
 
 def _folder_key(value: Column) -> Column:
@@ -35,71 +46,119 @@ def _digests(rows: DataFrame, column: str) -> DataFrame:
 
 
 class Publication(BaseTable):
-    """One folder of whole rows for each value of a column, and a catalog table that lists the folders.
+    """An ``output`` folder with one ``column=value`` folder for each partition, and nothing else.
 
-    Readers need the catalog, or the list of ``files``, and nothing of this library. A publication
-    writes new folders for the partitions that differ and only then switches readers over.
+    Whoever reads that folder finds each current row once, and needs nothing of this library. A
+    publication writes the partitions that differ beside it, and only then exchanges them for the
+    old ones, by renames. If anything fails, the last contents are put back. No file is removed:
+    superseded ones end up in ``unused_folders``. There must be one publisher at a time.
     """
 
     @classmethod
-    def of(cls, rows: DataFrame, location: str, column: str) -> Self:
-        """The publication at ``location``, created if need be for such ``rows``."""
+    def of(cls, rows: DataFrame, output: str, column: str) -> Self:
+        """The publication to ``output``, begun if need be for such ``rows``."""
+        spark, folder, column = rows.sparkSession, Folder(rows.sparkSession, output), spelled_as(column, rows.columns)
+        location = folder.location + HISTORY_SUFFIX
+        if not cls(spark, location).exists() and folder.names():
+            raise FileExistsError(f"{output} holds files that were not published there")
+        folder.make()
         properties = {OWNER: f"publication by {column}", PARTITION_COLUMN: column}
-        return cls.create(rows.sparkSession, location, rows.schema, properties=properties)
+        return cls.create(spark, location, rows.schema, properties=properties)
 
-    def contents(self, snapshot: Snapshot | None = None) -> DataFrame:
-        """One row per partition: its ``value`` as text, its ``folder``, and the publication that wrote it."""
-        parts = (snapshot or self.snapshot()).parts_of(CONTENTS)
-        return self.spark.read.schema(CONTENTS_SCHEMA).parquet(*(part.path for part in parts))
+    @property
+    def output(self) -> str:
+        return self.location.removesuffix(HISTORY_SUFFIX)
 
-    def _folders(self, snapshot: Snapshot) -> dict[str | None, str]:
-        return dict(self.contents(snapshot).select("value", "folder").collect())
+    def contents(self, snapshot: Snapshot | None = None, kind: str = CONTENTS) -> DataFrame:
+        """One row per partition: its ``value`` as text, and the publication that wrote it to ``folder``.
+
+        A partition lies in that folder whenever it is not in the output.
+        """
+        parts = (snapshot or self.snapshot()).parts_of(kind)
+        return self.spark.read.schema(CONTENTS_SCHEMA).parquet(*(part.path for part in parts))
 
     def read(self) -> DataFrame:
-        snapshot = self.snapshot()
-        schema = self.no_rows(snapshot.fields).schema
-        return self.spark.read.schema(schema).parquet(*self._folders(snapshot).values())
+        """The rows as any reader of the output folder finds them."""
+        declared = self.no_rows(self.snapshot().fields)
+        return self.spark.read.schema(declared.schema).parquet(self.output).select(*map(quoted, declared.columns))
 
     def files(self, number: int | None = None) -> DataFrame:
         """The files, with their sizes and row counts, of the last publication or of an earlier one."""
-        held = (past for past in self.history() if number is None or past.progress.get(NUMBER, 0) <= number)
-        return list_files(self.spark, list(self._folders(next(held)).values()))
+        if number is None:
+            return list_files(self.spark, [self.output])
+        then = next(past for past in self.history() if past.progress.get(NUMBER, 0) <= number)
+        partitions = self.contents(then).select("value", "folder").toLocalIterator()
+        places = ((Folder(self.spark, folder), self._place(then, value)) for value, folder in partitions)
+        return list_files(self.spark, [(aside if aside.exists() else shown).location for aside, shown in places])
 
     def publish(self, rows: DataFrame, name: str, number: int | None = None) -> Snapshot:
-        """Make ``rows`` what readers of the catalog table ``name`` find.
+        """Make ``rows`` what readers of the output, and of the catalog table ``name``, find.
 
         ``number`` names this publication, and one that is done is not made again. Without it the
         next number is taken if any partition differs, and otherwise nothing is written.
         """
-
-        def change(current: Snapshot) -> Snapshot:
-            if rows.dtypes != self.no_rows(current.fields).dtypes:
-                raise ValueError(f"{self.location} has other columns; publish to a new location")
-            column, before = current.properties[PARTITION_COLUMN], self.contents(current)
-            same = ["value", "row_count", "digest"]
-            compared = join_lookup(_digests(rows, column), before, same, "left", null_safe=True)
-            is_new = F.col("folder").isNull()
-            partitions, seen = materialize_measured(
-                compared, changed=F.count_if(is_new), unnamed=F.count_if(F.col("value") == "")
-            )
-            if seen["unnamed"]:
-                raise ValueError(f"a catalog cannot tell an empty {column} from null")
-            if not seen["changed"] and seen["rows"] == current.count(CONTENTS):
-                return current
-            changed = partitions.where(is_new).select(_folder_key(F.col("value")).alias(FOLDER_KEY))
-            keyed = rows.withColumn(FOLDER_KEY, _folder_key(F.col(quoted(column))))
-            written = join_lookup(keyed, changed, FOLDER_KEY, "left_semi", count=seen["changed"])
-            path, this = self.new_folder(ROWS), number or current.progress.get(NUMBER, 0) + 1
-            stats = write_parquet(written.hint("rebalance", FOLDER_KEY), path, partition_by=[FOLDER_KEY])
-            folder = F.concat(F.lit(f"{path}/{FOLDER_KEY}="), _folder_key(F.col("value")))
-            contents = partitions.withColumn("folder", F.coalesce("folder", folder)).fillna(this, "publication_no")
-            published = current.next_commit().adding(Part(ROWS, path, rows.schema.toDDL(), current.fields, stats))
-            published = published.replacing(self.stage(CONTENTS, contents))
-            in_use = {folder.rpartition("/")[0] for folder in self._folders(published).values()}
-            published = published.without(part for part in published.parts_of(ROWS) if part.path not in in_use)
-            return replace(published, progress={**current.progress, NUMBER: this})
-
-        snapshot = self.commit(change, None if number is None else Step(NUMBER, number))
-        column = snapshot.properties[PARTITION_COLUMN]
-        register_partitions(self.spark, name, self.location, rows.schema, column, self._folders(snapshot))
+        last = self.commit(self._withdrawn).progress.get(NUMBER, 0)
+        if (number := number or last + 1) > last:
+            try:
+                if self.commit(partial(self._planned, rows, number)).parts_of(PLANNED):
+                    self.commit(partial(self._shown, number))
+            finally:
+                self.commit(self._withdrawn)
+        snapshot = self.snapshot()
+        register_partitions(self.spark, name, self.output, rows.schema, snapshot.properties[PARTITION_COLUMN])
         return snapshot
+
+    def _planned(self, rows: DataFrame, number: int, current: Snapshot) -> Snapshot:
+        """Write the partitions that differ, where no reader looks, and record what is to be shown."""
+        if rows.dtypes != self.no_rows(current.fields).dtypes:
+            raise ValueError(f"{self.output} has other columns; publish to a new location")
+        column, same = current.properties[PARTITION_COLUMN], ["value", "row_count", "digest"]
+        before, is_new = self.contents(current), F.col("folder").isNull()
+        partitions, seen = materialize_measured(
+            join_lookup(_digests(rows, column), before, same, "left", null_safe=True, count=current.count(CONTENTS)),
+            changed=F.count_if(is_new),
+            unnamed=F.count_if(F.col("value").isin("", NULL_PARTITION)),
+        )
+        if seen["unnamed"]:
+            raise ValueError(f"a folder's name cannot tell an empty {column} from null")
+        if not seen["changed"] and seen["rows"] == current.count(CONTENTS):
+            return current
+        changed = partitions.where(is_new).select(_folder_key(F.col("value")).alias(FOLDER_KEY))
+        keyed, path = rows.withColumn(FOLDER_KEY, _folder_key(F.col(quoted(column)))), self.new_folder(ROWS)
+        written = join_lookup(keyed.drop(column), changed, FOLDER_KEY, "left_semi", count=seen["changed"])
+        write_parquet(written.hint("rebalance", FOLDER_KEY), path, partition_by=[FOLDER_KEY])
+        folder = F.concat(F.lit(f"{path}/{FOLDER_KEY}="), _folder_key(F.col("value")))
+        planned = partitions.withColumn("folder", F.coalesce("folder", folder)).fillna(number, "publication_no")
+        return current.adding(replace(self.stage(CONTENTS, planned), kind=PLANNED))
+
+    def _shown(self, number: int, current: Snapshot) -> Snapshot:
+        self._exchange(current, CONTENTS, PLANNED)
+        (planned,) = current.parts_of(PLANNED)
+        shown = current.next_commit().without([planned]).replacing(replace(planned, kind=CONTENTS))
+        return replace(shown, progress={**current.progress, NUMBER: number})
+
+    def _withdrawn(self, current: Snapshot) -> Snapshot:
+        """Undo as much as was done of a publication that failed, in this run or in one that died."""
+        if not current.parts_of(PLANNED):
+            return current
+        self._exchange(current, PLANNED, CONTENTS)
+        return current.without(current.parts_of(PLANNED))
+
+    def _place(self, snapshot: Snapshot, value: str | None) -> Folder:
+        names = snapshot.properties[PARTITION_COLUMN], NULL_PARTITION if value is None else value
+        escaped = (ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", name) for name in names)
+        return Folder(self.spark, f"{self.output}/{'='.join(escaped)}")
+
+    def _exchange(self, snapshot: Snapshot, leaving: str, coming: str) -> None:
+        """Move the partitions of one kind out of the output and those of another in, where they differ.
+
+        Whether a move is still due shows in the folders themselves, so this can start from any point.
+        """
+        sides = (self.contents(snapshot, kind).withColumnRenamed("folder", kind) for kind in (leaving, coming))
+        both = union_all(sides).groupBy("value").agg(*(F.max(kind).alias(kind) for kind in (leaving, coming)))
+        for value, old, new in both.where(~F.col(leaving).eqNullSafe(F.col(coming))).toLocalIterator():
+            place = self._place(snapshot, value)
+            if old is not None and not (aside := Folder(self.spark, old)).exists():
+                place.move_to(aside)
+            if new is not None and (aside := Folder(self.spark, new)).exists():
+                aside.move_to(place)
