@@ -1,23 +1,26 @@
 """Change capture on any table by its location: look at its changes, or consume them by a stream."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.names import row_label
+from rowtide.operators.marks import POSITION
 from rowtide.operators.pairs import changelog_rows, stream_rows
-from rowtide.plans.orders import NOMINAL_RUN_TIME, open_orders
+from rowtide.plans.merge_on_read import open_stored
+from rowtide.plans.orders import CHANGE_ROW, NOMINAL_RUN_TIME, open_orders
 from rowtide.plans.statements import run_daily_changes
 from rowtide.plans.targets import TARGET_ROW, open_target
 from rowtide.session import in_parallel
-from rowtide.sources.inputs import ARRIVALS, ORDERS, TARGET
+from rowtide.sources.inputs import ARRIVALS, DELETE_MARKS, ORDERS, STORED_ROWS, TARGET
 from rowtide.sources.literals import literal_rows
 from rowtide.sources.scratch import scratch_location
-from rowtide.tables.lineage import REMOVED, LineageTable
-from rowtide.tables.snapshot import ROWS
-from rowtide.tables.table_stream import TableStream, visible_pairs
+from rowtide.tables.lineage import REMOVED, HistoryUnavailable, LineageTable
+from rowtide.tables.snapshot import OWNER, ROW_LINEAGE, ROWS
+from rowtide.tables.table_stream import CAPTURED, TableStream, visible_pairs
 
 log = logging.getLogger(__name__)
 
@@ -42,9 +45,9 @@ def table_changes(
     return _labelled(changelog_rows(pairs) if every_commit else stream_rows(pairs))
 
 
-def create_stream(spark: SparkSession, table: str, name: str, or_replace: bool = False) -> None:
-    """Start a named stream on a table, which collects the changes from now on."""
-    stream = TableStream.create(LineageTable.open(spark, table), name, or_replace=or_replace)
+def create_stream(spark: SparkSession, table: str, name: str, or_replace: bool = False, at: int | None = None) -> None:
+    """Start a named stream on a table, which collects the changes from now on or after an earlier commit."""
+    stream = TableStream.create(LineageTable.open(spark, table), name, or_replace=or_replace, at=at)
     log.info("stream %s is in mode %s at commit %d", name, stream.mode, stream.offset)
 
 
@@ -57,15 +60,17 @@ def show_streams(spark: SparkSession, table: str) -> DataFrame:
     """A table's streams with what waits in each, as counted when it was written.
 
     A stream is stale if the table was replaced or expired beyond its offset; replace it then.
+    Its mode is INSERT_ONLY if the row ids were missing or shared when they were last checked.
     """
     opened = LineageTable.open(spark, table)
     latest = opened.snapshot().commit_seq
 
     def describe(stream: TableStream) -> tuple:
         offset = stream.offset
-        if stream.is_stale():
-            return stream.name, stream.mode, offset, True, latest - offset, None, None
-        parts = opened.changelog_parts(offset, latest)
+        try:
+            parts = opened.changelog_parts(offset, latest)
+        except HistoryUnavailable:
+            return stream.name, stream.mode, offset, stream.is_stale(), latest - offset, None, None
         written, superseded = (sum(p.rows for p in parts if p.kind == kind) for kind in (ROWS, REMOVED))
         return stream.name, stream.mode, offset, False, latest - offset, written, superseded
 
@@ -91,6 +96,45 @@ def consume_stream(
     log.info("stream %s is at commit %d", name, offset)
 
 
+def capture_changes(
+    spark: SparkSession,
+    table: str,
+    name: str,
+    key: Sequence[str],
+    copy: str,
+    commit: int | None = None,
+    role: str | None = None,
+) -> LineageTable:
+    """One run of a stream that keeps capturing updates and deletes after writers lose or reuse row ids.
+
+    What the ids cannot pair is paired by ``key``. The changes up to ``commit``, or up to now, are
+    stored in and applied to the table ``copy``.
+    """
+    stream = TableStream(LineageTable.open(spark, table), name)
+    schema = stream.table.no_rows(stream.table.snapshot().fields).drop(*LineageTable.system_columns).schema
+    properties = {OWNER: f"stream {stream.location}", ROW_LINEAGE: "false"}
+    follower = LineageTable.create(spark, copy, schema, properties=properties)
+    offset = stream.capture(follower, key, commit, role)
+    log.info("stream %s is in mode %s at commit %d", name, stream.mode, offset)
+    return follower
+
+
+def captured_changes(spark: SparkSession, copy: str) -> DataFrame:
+    """The changes of every run of capture_changes into a copy."""
+    return LineageTable.open(spark, copy).read_beside(CAPTURED)
+
+
+def lineage_loss_capture(spark: SparkSession, data_dir: str, commits: Sequence[int] = (1, 20, 100)) -> DataFrame:
+    """The changes that a stream captures from another engine's table, whose writers lose row ids, in
+    runs at each of the commits and at the end."""
+    work = scratch_location(spark)
+    table = open_stored(spark, STORED_ROWS.path(data_dir), DELETE_MARKS.path(data_dir), f"{work}/orders")
+    TableStream.create(table, "capture", at=-1)
+    for commit in [*commits, None]:
+        capture_changes(spark, table.location, "capture", ["order_id"], f"{work}/copy", commit)
+    return captured_changes(spark, f"{work}/copy").select("run_no", "stream_mode", *POSITION, *CHANGE_ROW)
+
+
 def target_after_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed target after it has consumed a stream that was open during a day's statements."""
     orders, work = ORDERS.path(data_dir), scratch_location(spark)

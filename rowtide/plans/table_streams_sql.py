@@ -1,6 +1,42 @@
-"""The result of consuming a table's own stream, in DuckDB SQL."""
+"""The results of consuming a table's own stream, in DuckDB SQL."""
 
+from itertools import pairwise
+
+from rowtide.plans.orders_sql import SIX, live
 from rowtide.plans.statements_sql import DAILY_NET_CHANGES
 from rowtide.plans.targets_sql import merged_target
 
-TARGET_AFTER_DAILY_CHANGES = merged_target(f"({DAILY_NET_CHANGES})")
+
+def _couple(key: str, among: str) -> str:
+    """The change is one of just a DELETE and an INSERT with its ``key`` that meet the condition ``among``."""
+    over = f"OVER (PARTITION BY {key}, {among})"
+    return f"({among} AND {key} IS NOT NULL AND count(*) {over} = 2 AND count(DISTINCT change_action) {over} = 2)"
+
+
+TARGET_AFTER_DAILY_CHANGES = merged_target(
+    f"(SELECT * REPLACE (is_update OR {_couple('order_id', 'NOT is_update')} AS is_update) FROM ({DAILY_NET_CHANGES}))"
+)
+
+
+def _captured(run: int, before: str, after: str) -> str:
+    return f"""(
+    WITH changes AS (
+        SELECT *, 'DELETE' AS change_action FROM {before} ANTI JOIN {after} USING (file_id, row_pos)
+        UNION ALL
+        SELECT *, 'INSERT' FROM {after} ANTI JOIN {before} USING (file_id, row_pos)
+    ), by_id AS (SELECT *, {_couple('row_id', '1 = 1')} AS by_id FROM changes
+    ), paired AS (
+        SELECT *, CASE WHEN by_id THEN 'id' || row_id
+                       WHEN {_couple('order_id', 'NOT by_id')} THEN 'key' || order_id END AS pair
+        FROM by_id
+    )
+    SELECT {run} AS run_no,
+           (SELECT if(count(DISTINCT row_id) < count(*), 'INSERT_ONLY', 'DEFAULT') FROM {after}) AS stream_mode,
+           file_id, row_pos, row_id, change_action, pair IS NOT NULL AS is_update, {SIX}
+    FROM paired QUALIFY pair IS NULL OR count(*) OVER (PARTITION BY pair, {SIX}) = 1)"""
+
+
+LINEAGE_LOSS_CAPTURE = " UNION ALL ".join(
+    _captured(run, *states)
+    for run, states in enumerate(pairwise(["(FROM stored_rows LIMIT 0)", *map(live, (1, 20, 100, None))]), 1)
+)

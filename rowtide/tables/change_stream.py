@@ -59,7 +59,8 @@ class ChangeStream:
         """Call ``deliver(offset, until, step)``, and advance the offset only if it succeeds.
 
         The range is saved before it is delivered. After a failure the same range is delivered
-        again under the same step, which a table that already took it will skip.
+        again under the same step, which a table that already took it will skip. If ``deliver``
+        returns a dict of findings, such as the ``mode``, they are saved with the new offset.
         """
         while True:
             version, state = self._state()
@@ -69,6 +70,6 @@ class ChangeStream:
                 moved = {**state, "consuming": until}
             else:
                 end = state["consuming"]
-                deliver(state["offset"], end, Step(f"stream {self.location}", end))
-                moved = {**state, "offset": end, "consuming": None}
+                found = deliver(state["offset"], end, Step(f"stream {self.location}", end))
+                moved = {**state, **(found if isinstance(found, dict) else {}), "offset": end, "consuming": None}
             self._save(version + 1, moved)

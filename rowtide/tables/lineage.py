@@ -16,12 +16,12 @@ from rowtide.operators.dml import assign
 from rowtide.operators.evolution import Field, conform
 from rowtide.operators.feed import commit_range, net_pairs
 from rowtide.operators.inspection import estimated_bytes
-from rowtide.operators.marks import POSITION, expiry_plan, file_occupancy, live_rows, with_marked_at
+from rowtide.operators.marks import POSITION, expiry_plan, file_occupancy, first_marks, live_rows, with_marked_at
 from rowtide.operators.merge import Clause, Merge
 from rowtide.operators.numbering import number_rows, position_in_task
 from rowtide.operators.pairs import has_old
 from rowtide.operators.quality import audit_lineage
-from rowtide.operators.rows import respelled, union_all
+from rowtide.operators.rows import image, respelled, union_all
 from rowtide.operators.skew import as_lookup, checked_count, join_lookup, join_sparse
 from rowtide.session import in_parallel
 from rowtide.sources.scratch import materialize_measured
@@ -31,6 +31,7 @@ from rowtide.tables.snapshot import KEY_COLUMNS, QUARANTINE, ROW_LINEAGE, ROWS,
 # What is stored beside the rows: marks, the ids of files that no longer count, and the plan of the
 # last expiry. A statement's changelog lists its marks as REMOVED.
 MARKS, RETIRED, REMOVED, EXPIRY = "marks", "retired", "removed", "expiry"
+WRITTEN = "_written_in"
 MARK_SCHEMA = "file_id bigint, row_pos bigint, commit_seq bigint"
 
 # Table properties.
@@ -111,14 +112,13 @@ class LineageTable(BaseTable):
 
     def changelog_parts(self, after: int, until: int) -> list[Part]:
         """What the commits above ``after`` and up to ``until`` superseded and wrote."""
-        if after < (oldest := self.snapshot().retained_from):
-            raise HistoryUnavailable(f"{self.location} has no changes from before {oldest}")
+        self.require_history(after, until)
         parts = []
         for past in takewhile(lambda past: past.commit_seq > after, self.history()):
             if past.commit_seq > until:
                 continue
             if past.changelog is None:
-                raise HistoryUnavailable(f"commit {past.commit_seq} replaced {self.location}")
+                raise HistoryUnavailable(f"{self.location} has no changelog from before it was adopted")
             parts += past.changelog
         return parts
 
@@ -132,20 +132,41 @@ class LineageTable(BaseTable):
             for rows, change_type in ((self._superseded(after, until, latest.fields), "DELETE"), (written, "INSERT"))
         )
 
+    def require_history(self, after: int, until: int) -> None:
+        """Raise unless all that happened to the rows between two commits can still be told."""
+        if after < (oldest := self.snapshot().retained_from):
+            raise HistoryUnavailable(f"{self.location} has no changes from before {oldest}")
+        for past in takewhile(lambda past: past.commit_seq > after, self.history()):
+            if past.changelog is None and after < past.history_from <= until:
+                raise HistoryUnavailable(f"commit {past.commit_seq} replaced {self.location}")
+
+    def net_versions(self, after: int, until: int) -> DataFrame:
+        """The versions that were live after one commit and no more after a later one, as lone ``old``
+        images, and those that have become live as ``new`` ones. Each has its position and ``row_id``.
+
+        This goes by marks alone, so it is exact without row ids, and for an adopted table's own past.
+        """
+        self.require_history(after, until)
+        latest = self.snapshot()
+        version = image([*POSITION, "row_id", *latest.columns])
+        gone = self._superseded(after, until if after >= 0 else after, latest.fields).where(F.col(WRITTEN) <= after)
+        come = commit_range(self.read(as_of=until), after if after >= 0 else None)
+        return union_all([gone.select(version.alias("old")), come.select(version.alias("new"))])
+
     def last_written(self, kind: str) -> DataFrame:
         """The versions that the latest statement added (``ROWS``) or superseded (``REMOVED``)."""
         latest = self.snapshot()
         if kind == REMOVED:
-            return self._superseded(latest.commit_seq - 1, latest.commit_seq, latest.fields)
+            return self._superseded(latest.commit_seq - 1, latest.commit_seq, latest.fields).drop(WRITTEN)
         return self.scan([part for part in latest.changelog or () if part.kind == kind], latest.fields)
 
     def _superseded(self, after: int, until: int, fields: tuple[Field, ...]) -> DataFrame:
-        """The versions that the commits marked, each with the ``commit_seq`` of its mark.
+        """The versions that the commits marked, each with the ``commit_seq`` of its mark, and its own as ``WRITTEN``.
 
         They are looked up in the newest snapshot that holds them, which after a rewrite of the
         table is an older one. A copy-on-write commit keeps its marks in its changelog alone.
         """
-        found = [self.no_rows(fields)]
+        found = [self.no_rows(fields).withColumn(WRITTEN, F.col("commit_seq"))]
         for past in self.history():
             if until <= after:
                 break
@@ -156,8 +177,10 @@ class LineageTable(BaseTable):
                 holder, marks, since = past, past.parts_of(MARKS), max(after, past.history_from)
             else:
                 continue
-            if marks := [part for part in marks if part.rows and part.stats.get("last_commit", until) > since]:
-                found.append(self._marked(replace(holder, fields=fields), marks, since, until))
+            marks = [part for part in marks if part.rows]
+            if recent := [part for part in marks if part.stats.get("last_commit", until) > since]:
+                needed = marks if past.repeated_marks else recent
+                found.append(self._marked(replace(holder, fields=fields), needed, since, until))
             until = since
         return union_all(found)
 
@@ -165,12 +188,14 @@ class LineageTable(BaseTable):
         self, holder: Snapshot, marks: Sequence[Part], after: int | None = None, until: int | None = None
     ) -> DataFrame:
         apart = (part for part in holder.parts_of(ROWS) if not any(map(part.shares_files_with, marks)))
-        rows = self.stored(holder.without(apart)).drop("commit_seq")
+        rows = self.stored(holder.without(apart)).withColumnRenamed("commit_seq", WRITTEN)
         ends = [part.stats.get(f"{end}_file_id") for part in marks for end in ("lowest", "highest")]
         if None not in ends:
             rows = rows.where(F.col("file_id").between(min(ends), max(ends)))
-        positions = commit_range(self.scan(marks), after, until)
-        return join_lookup(rows, positions, POSITION, count=sum(part.rows for part in marks))
+        positions = self.scan(marks)
+        if holder.repeated_marks:
+            positions = first_marks(positions).withColumnRenamed("marked_at", "commit_seq")
+        return join_lookup(rows, commit_range(positions, after, until), POSITION, count=sum(p.rows for p in marks))
 
     def last_action(self) -> Column:
         """For the rows of ``read`` right after a statement: whether it KEPT, UPDATED or INSERTED them."""
@@ -204,7 +229,7 @@ class LineageTable(BaseTable):
             attached = current.adding(
                 replace(rows, stats=stats), replace(marks, stats={"rows": total - held, "last_commit": commit})
             )
-            return replace(attached, commit_seq=commit, changelog=None, sound_ids=sound)
+            return replace(attached, commit_seq=commit, changelog=None, sound_ids=sound, repeated_marks=True)
 
         return self.commit(change, step)
 
@@ -506,7 +531,7 @@ class LineageTable(BaseTable):
 
     def _rebuilt(self, snapshot: Snapshot, part: Part) -> Snapshot:
         emptied = snapshot.without(snapshot.parts_of(ROWS, MARKS, RETIRED))
-        return replace(emptied.adding(part), history_from=snapshot.commit_seq)
+        return replace(emptied.adding(part), history_from=snapshot.commit_seq, repeated_marks=False)
 
     def _statement(self, condition: Column, mode: str | None, values: Mapping[str, Column] | None = None) -> Change:
         """The change that deletes the rows matching ``condition``, or gives them new ``values``.
@@ -522,7 +547,7 @@ class LineageTable(BaseTable):
                 added = current.without(earlier.parts)
                 only_added = len(current.parts) == len(earlier.parts) + len(added.parts)
                 if only_added and current.fields == earlier.fields and not added.parts_of(RETIRED):
-                    rows = self._marked(earlier, [matched]).unionByName(self.stored(added))
+                    rows = self._marked(earlier, [matched]).drop(WRITTEN).unionByName(self.stored(added))
                     return live_rows(rows, self.marks(added), count=added.count(MARKS))
             return self.live(current)
 

@@ -67,7 +67,8 @@ class Snapshot:
     changed data. ``history_from`` is the earliest commit that these parts can show, and
     ``retained_from`` the earliest that may still be read at all. ``changelog`` has the parts that
     describe this record's own change, or is None if it replaced the table and there are none.
-    ``sound_ids`` is false from the time that a live row lacked an id or shared one.
+    ``sound_ids`` is false from the time that a live row lacked an id or shared one, and
+    ``repeated_marks`` true while it has another writer's marks, which may name a position twice.
     """
 
     kind: str
@@ -86,6 +87,7 @@ class Snapshot:
     highest_row_id: int | None = None
     highest_file_id: int | None = None
     sound_ids: bool = True
+    repeated_marks: bool = False
     dropped: bool = False
 
     @property

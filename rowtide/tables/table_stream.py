@@ -1,22 +1,53 @@
 """A named stream on a table: what changed since it was last consumed."""
 
 import json
-from dataclasses import asdict
+from collections.abc import Sequence
+from dataclasses import asdict, replace
 from datetime import datetime
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from rowtide.functions.names import quoted, spelled_as
 from rowtide.operators import feed
 from rowtide.operators.evolution import RUN_TIME, Field, changes_between, write_time
 from rowtide.operators.merge import stream_clauses
+from rowtide.operators.pairing import pair_versions, split_rekeyed
 from rowtide.operators.pairs import stream_rows
+from rowtide.operators.quality import audit_lineage
+from rowtide.operators.rows import respelled
+from rowtide.operators.skew import join_sparse, repeat_rows
+from rowtide.sources.scratch import materialize, materialize_measured, short_lived_scratch
 from rowtide.sources.storage import Folder
+from rowtide.tables.base import Beside
 from rowtide.tables.change_stream import ChangeStream
 from rowtide.tables.lineage import HistoryUnavailable, LineageTable
 from rowtide.tables.snapshot import KEY_COLUMNS, Snapshot, Step
 
 STREAMS_FOLDER = "_streams"
+# What a copy holds beside its rows: the changes of every run that it was given.
+CAPTURED = "captured"
+
+
+def _as_seen(table: LineageTable, pairs: DataFrame, role: str | None) -> DataFrame:
+    governance = table.governance()
+    if role is None and governance.bindings:
+        raise PermissionError(f"{table.location} has policies, so its changes are read as a role")
+    return governance.view_images(pairs, ["old", "new"], role or "")
+
+
+def _apply_by_value(copy: LineageTable, changes: DataFrame, step: Step, beside: Beside) -> None:
+    """Insert and delete rows of ``copy`` by their values alone, as often as the ``changes`` have them."""
+    columns, copies = changes.drop("change_action").columns, F.col("_copies")
+    values, sign = list(map(quoted, columns)), F.when(F.col("change_action") == "INSERT", 1).otherwise(-1)
+    net = changes.groupBy(values).agg(F.sum(sign).alias("_copies"))
+    net, seen = materialize_measured(net, fewer=F.count_if(copies < 0))
+    fewer, matching = net.where(copies < 0).select(values), {"null_safe": True, "count": seen["fewer"]}
+    if seen["fewer"]:
+        held = join_sparse(copy.read(), fewer, columns, "left_semi", **matching).select(*values, F.lit(1))
+        net = net.union(held).groupBy(values).agg(F.sum(copies).alias("_copies"))
+    copy.replace_keys(fewer, repeat_rows(net.where(copies > 0), "_copies"), **matching, step=step, beside=beside)
 
 
 def visible_pairs(
@@ -31,15 +62,12 @@ def visible_pairs(
     Without sound row ids, all that can be told is that each written row is an insert. A table that has
     policies is not read without a role.
     """
-    snapshot, governance = table.snapshot(), table.governance()
-    if role is None and governance.bindings:
-        raise PermissionError(f"{table.location} has policies, so its changes are read as a role")
+    snapshot = table.snapshot()
     if snapshot.stream_mode == "DEFAULT":
         pair_up = feed.changed_pairs if every_commit else feed.net_pairs
     else:
         pair_up = feed.insert_pairs
-    pairs = pair_up(table.changes(after, until), snapshot.columns)
-    return governance.view_images(pairs, ["old", "new"], role or "")
+    return _as_seen(table, pair_up(table.changes(after, until), snapshot.columns), role)
 
 
 class TableStream(ChangeStream):
@@ -53,21 +81,30 @@ class TableStream(ChangeStream):
         self.table = table
 
     @classmethod
-    def create(cls, table: LineageTable, name: str, *, or_replace: bool = False) -> Self:
-        """Start a stream at the table's current commit. One that exists stays, unless replaced."""
+    def create(cls, table: LineageTable, name: str, *, or_replace: bool = False, at: int | None = None) -> Self:
+        """Start a stream at the table's current commit, or ``at`` an earlier one; -1 is before all rows.
+
+        One that exists stays, unless it is replaced.
+        """
         now = table.snapshot()
-        columns = list(map(asdict, now.fields))
-        return cls(table, name).register(now.commit_seq, now.stream_mode, or_replace=or_replace, columns=columns)
+        start, columns = now.commit_seq if at is None else at, list(map(asdict, now.fields))
+        return cls(table, name).register(start, now.stream_mode, or_replace=or_replace, columns=columns)
 
     @classmethod
     def all_on(cls, table: LineageTable) -> list[Self]:
         names = Folder(table.spark, f"{table.location}/{STREAMS_FOLDER}").names()
         return [stream for name in sorted(names) if (stream := cls(table, name)).exists()]
 
+    @property
+    def mode(self) -> str:
+        """What the row ids allow, as last found: by this stream's own check, or since then by a writer."""
+        state, declared = self._state()[1], self.table.snapshot().stream_mode
+        return state["mode"] if state.get("declared_mode") == declared else declared
+
     def is_stale(self) -> bool:
         """Whether the table was replaced or expired beyond the offset, so that changes are gone."""
         try:
-            self.table.changelog_parts(self.offset, self.table.snapshot().commit_seq)
+            self.table.require_history(self.offset, self.table.snapshot().commit_seq)
         except HistoryUnavailable:
             return True
         return False
@@ -81,27 +118,74 @@ class TableStream(ChangeStream):
     ) -> int:
         """Merge what waits into ``target`` by its declared key, once, and return the new offset.
 
-        The columns that both tables have are copied. The target's others take their default on an
-        insert, and on an update too if that is the time of the write. Changes that have no key, or
-        compete for one, go to the target's quarantine. Columns that the source has added, renamed
-        or dropped meanwhile change in the target too, once there are rows to deliver.
+        Updates are told by that key. So a row whose key changes moves, a key that is deleted and
+        written again is updated, and none of this depends on the source's row ids being sound.
+
+        The columns that both tables have, in any case of letters, are copied. The target's others
+        take their default on an insert, and on an update too if that is the time of the write.
+        Changes that have no key, or compete for one, go to the target's quarantine. Columns that the
+        source has added, renamed or dropped meanwhile change in the target too, once there are rows
+        to deliver.
         """
         if KEY_COLUMNS not in target.snapshot().properties:
             raise ValueError(f"{target.location} declares no {KEY_COLUMNS} to merge by")
         source = self.table.snapshot()
 
         def merge(after: int, until: int, step: Step) -> None:
-            net = stream_rows(visible_pairs(self.table, after, until, role))
             into = self._carry_schema(source.fields, target)
-            copied = [name for name in into.columns if name in source.columns and name not in into.key]
-            own = (field for field in into.fields if field.name not in source.columns)
+            theirs = {name: spelled_as(name, source.columns) for name in into.columns}
+            key = [theirs.get(name, name) for name in into.key]
+            copied = [name for name in theirs.values() if name in source.columns and name not in key]
+            own = (field for field in into.fields if theirs[field.name] not in source.columns)
             stamps = {field.name: write_time(run_time) for field in own if field.default == RUN_TIME}
-            target.merge(net, into.key, stream_clauses(copied, stamps), quarantine=True, step=step, run_time=run_time)
+            with short_lived_scratch(target.spark):
+                pairs = pair_versions(self._loose_pairs(source, after, until, key), source.columns, key)
+                net, clauses = stream_rows(_as_seen(self.table, pairs, role)), stream_clauses(copied, stamps)
+                target.merge(net, key, clauses, quarantine=True, step=step, run_time=run_time)
 
         offset = self.consume(source.commit_seq, merge)
         target.tidy()
         return offset
 
+    def _loose_pairs(self, source: Snapshot, after: int, until: int, key: Sequence[str]) -> DataFrame:
+        """The net changes, paired only where sound row ids show an update that keeps its ``key``."""
+        if source.stream_mode != "DEFAULT" or source.repeated_marks:
+            return self.table.net_versions(after, until)
+        by_id = feed.net_pairs(self.table.changes(after, until), ["row_id", *source.columns])
+        return split_rekeyed(by_id, key)
+
+    def capture(self, copy: LineageTable, key: Sequence[str], until: int | None = None, role: str | None = None) -> int:
+        """One run that captures updates and deletes whatever has become of the row ids; returns the offset.
+
+        Of the versions that came and went, up to ``until`` or now, a delete and an insert that alone
+        have their ``row_id`` are an update. What remains pairs up likewise by ``key``, and pairs
+        with equal values cancel. The run's changes are kept in ``copy`` as ``CAPTURED``, with their
+        ``run_no`` and the ``stream_mode`` that the live ids allow. In the same commit they are applied
+        to it by value, so that it has the source's rows, repeats included.
+        """
+        source, runs = self.table.snapshot(), f"runs of {self.location}"
+        keys = ["row_id"], [spelled_as(name, source.columns) for name in key]
+
+        def write(after: int, end: int, step: Step, mode: str) -> None:
+            into = self._carry_schema(source.fields, copy)
+            number = into.progress.get(runs, 0) + 1
+            pairs = pair_versions(self.table.net_versions(after, end), source.columns, *keys)
+            changes = respelled(materialize(stream_rows(_as_seen(self.table, pairs, role))), into.columns)
+            captured = changes.select(F.lit(number).alias("run_no"), F.lit(mode).alias("stream_mode"), "*")
+            values = changes.select("change_action", *(quoted(n) for n in into.columns if n in changes.columns))
+            _apply_by_value(copy, values, replace(step, further={runs: number}), {CAPTURED: captured})
+
+        def deliver(after: int, end: int, step: Step) -> dict[str, str]:
+            with short_lived_scratch(copy.spark):
+                mode = audit_lineage(self.table.read(as_of=end)).stream_mode
+                if not copy.snapshot().done(step):
+                    write(after, end, step, mode)
+            return {"mode": mode, "declared_mode": source.stream_mode}
+
+        offset = self.consume(source.commit_seq if until is None else min(until, source.commit_seq), deliver)
+        copy.tidy()
+        return offset
+
     def _carry_schema(self, fields: tuple[Field, ...], target: LineageTable) -> Snapshot:
         """Repeat on ``target`` what happened, by column id, to the source's columns since it last looked.
 
@@ -112,8 +196,10 @@ class TableStream(ChangeStream):
         seen = json.loads(into.properties[note]) if note in into.properties else self._state()[1].get("columns", now)
         if seen == now:
             return into
-        known = {column["id"] for column in seen}
-        shared = [Field(**column) for column in seen if column["name"] in into.columns]
-        ids, own = {field.id for field in shared}, set(into.columns) - {field.name for field in shared}
-        wanted = [field for field in fields if field.id in ids or (field.id not in known and field.name not in own)]
-        return target.alter(*changes_between(shared, wanted), properties={note: json.dumps(now)})
+        known = {column["id"]: Field(**column) for column in seen}
+        named = (replace(field, name=spelled_as(field.name, into.columns)) for field in known.values())
+        shared = {field.id: field for field in named if field.name in into.columns}
+        own = set(into.columns) - {field.name for field in shared.values()}
+        kept = [shared[field.id] if field == known[field.id] else field for field in fields if field.id in shared]
+        added = [field for field in fields if field.id not in known and spelled_as(field.name, own) not in own]
+        return target.alter(*changes_between([*shared.values()], [*kept, *added]), properties={note: json.dumps(now)})
