@@ -90,6 +90,15 @@ def hot_key_salts(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     }
 
 
+def row_spread(rows: DataFrame) -> Column:
+    """A number by which to deal out the rows of one key. Unlike ``rand``, it is the same on a retry.
+
+    The input partition spreads even exact copies, and a row's ids spread those of one partition.
+    """
+    ids = (quoted(name) for name, data_type in rows.dtypes if data_type == "bigint")
+    return F.spark_partition_id().cast("long") + F.hash(F.lit(0), *ids)
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -122,10 +131,7 @@ def join_lookup(
         hashed = side.withColumn("_hash", F.xxhash64(*key)).join(salts, "_hash", "left")
         return hashed.withColumn("_salt", salt).drop("_hash", "_salts")
 
-    # The input partition spreads even exact copies, and a row's ids spread those of one partition.
-    # Unlike rand(), both are the same on a retry.
-    ids = (quoted(name) for name, data_type in rows.dtypes if data_type == "bigint")
-    spread = salted(rows, F.pmod(F.spark_partition_id().cast("long") + F.hash(F.lit(0), *ids), ways))
+    spread = salted(rows, F.pmod(row_spread(rows), ways))
     typed = lookup.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in key})
     copied = salted(typed, F.explode(F.sequence(F.lit(0), ways - 1)))
     return _join(spread, as_lookup(copied, count), [*key, "_salt"], how, null_safe).drop("_salt")

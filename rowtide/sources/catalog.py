@@ -1,7 +1,7 @@
 """Publishing Parquet folders under a name in the Spark catalog, where other readers find them."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -56,3 +56,19 @@ def register_partitions(spark: SparkSession, name: str, folder: str, schema: Str
         spark.sql("ALTER TABLE IDENTIFIER(:draft) RENAME TO IDENTIFIER(:name)", {**draft, "name": name})
     finally:
         spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:draft)", draft)
+
+
+def register_buckets(spark: SparkSession, name: str, folder: str, schema: str, buckets: int, column: str) -> None:
+    """Declare, unless that is done, a ``folder`` that ``write_parquet`` has bucketed."""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema}) USING parquet CLUSTERED BY ({quoted(column)}) "
+        f"SORTED BY ({quoted(column)}) INTO {buckets} BUCKETS LOCATION {sql_text(folder)}",
+        {"name": name},
+    )
+
+
+def release_tables(spark: SparkSession, database: str, prefix: str, keep: Collection[str]) -> None:
+    """Take the external tables whose names begin with ``prefix`` out of the catalog. Their files stay."""
+    for table in spark.sql(f"SHOW TABLES IN {quoted(database)} LIKE {sql_text(prefix + '*')}").collect():
+        if table.tableName not in keep:
+            _release(spark, f"{quoted(database)}.{quoted(table.tableName)}")

@@ -1,5 +1,6 @@
 """Writing Parquet folders that are measured on the way and never overwritten."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -25,15 +26,24 @@ def write_parquet(
     metrics: Mapping[str, Column] | None = None,
     encoding: Mapping[str, str] = COMPACT,
     partition_by: Sequence[str] = (),
+    bucket_by: tuple[int, str] | None = None,
 ) -> dict[str, Any]:
     """Write ``rows`` to a new folder and return their count, as ``rows``, and the ``metrics``.
 
     The metrics are aggregated inside the writing tasks. They cost no second pass, and a retried
-    task is counted once.
+    task is counted once. With ``bucket_by``, a number and a column, there is one sorted file for
+    each bucket, and a catalog table that declares them joins on that column without a shuffle.
     """
+    rows = rows if bucket_by is None else rows.repartition(*bucket_by)
     wanted = {"rows": F.count(F.lit(1)), **(metrics or {})}
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in wanted.items()))
     writer = observed.write.mode("errorifexists").options(**encoding)
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    if bucket_by is None:
+        writer.parquet(path, partitionBy=list(partition_by) or None)
+    else:
+        # Spark writes buckets only for a table. This one is external, so its files outlast it.
+        name = f"buckets_{uuid.uuid4().hex}"
+        writer.bucketBy(*bucket_by).sortBy(bucket_by[1]).saveAsTable(name, "parquet", path=path)
+        rows.sparkSession.sql(f"DROP TABLE {name}")
     return observation.get

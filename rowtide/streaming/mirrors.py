@@ -1,8 +1,10 @@
 """Replicas of any external tables, whatever their columns, keys and kind of feed."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +12,15 @@ from pyspark.sql.types import StructType
 
 from rowtide.functions.names import quoted, sql_text
 from rowtide.operators import feed
-from rowtide.operators.evolution import Field, SchemaChange, changes_between, declare, evolve
+from rowtide.operators.evolution import Field, SchemaChange, align, changes_between, declare, evolve
 from rowtide.operators.rows import union_all
 from rowtide.session import in_parallel
 from rowtide.sources.inputs import CHANGES, DELETE_MARKS, GOVERNANCE_LOG, ORDER_SCHEMA, ORDERS, STORED_ROWS, Dataset
 from rowtide.sources.literals import literal_rows
 from rowtide.sources.scratch import scratch_location
 from rowtide.streaming.runner import CATCH_UP, Pace, run_stream
-from rowtide.tables.replica import TIEBREAK_FIRST, Replica
+from rowtide.tables.replica import BUCKETED, TIEBREAK_FIRST, Replica
+from rowtide.tables.replica_view import register_view
 from rowtide.tables.snapshot import Step
 
 # The name under which a replica saves the commit whose columns it has.
@@ -65,15 +68,16 @@ def link_database(
     """Keep a replica of each table in step, and a view of it, by its name, in the catalog's ``database``.
 
     Every table is a stream of its own with its own saved position. Null keys equal each other.
+    The replicas are bucketed by key, so a read of a view shuffles only the changes not yet settled.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION {sql_text(output)}", {"name": database})
 
     def link(table: LinkedTable) -> Replica:
         own = spark.read.schema(table.schema)
         initial = own.parquet(table.initial) if table.initial else literal_rows(spark, [], table.schema)
-        home = f"{output}/{table.name}"
-        replica = Replica.seeded(spark, f"{home}/table", initial, table.key, f"link of {table.name}", TIEBREAK_FIRST)
-        register = partial(replica.register, f"{quoted(database)}.{quoted(table.name)}")
+        home, properties = f"{output}/{table.name}", {**TIEBREAK_FIRST, BUCKETED: "true"}
+        replica = Replica.seeded(spark, f"{home}/table", initial, table.key, f"link of {table.name}", properties)
+        register = partial(register_view, replica, database, table.name)
 
         def deliver(batch: DataFrame, step: Step) -> None:
             replica.apply(batch, step=step)
@@ -109,35 +113,29 @@ class Schemas:
     """A table's columns at each commit, from its first ones and the changes made after given commits."""
 
     def __init__(self, first: StructType, changes: Mapping[int, Sequence[SchemaChange]]):
-        self._first = fields = declare(first)
-        self._after, next_id = {}, len(fields)
-        for commit, statements in sorted(changes.items()):
-            for statement in statements:
+        self._changed_after, self._versions = sorted(changes), [fields := declare(first)]
+        next_id = len(fields)
+        for commit in self._changed_after:
+            for statement in changes[commit]:
                 fields, next_id = evolve(fields, statement, next_id), next_id + 1
-            self._after[commit] = fields
+            self._versions.append(fields)
 
     def at(self, commit: int) -> tuple[Field, ...]:
-        return next((fields for after, fields in reversed(self._after.items()) if after < commit), self._first)
+        return self._versions[sum(commit > after for after in self._changed_after)]
 
-    def every_name(self) -> str:
-        """A schema that reads the files of any time. Parquet gives null for what a file lacks."""
-        columns: dict[str, Field] = {}
-        for field in (field for fields in (self._first, *self._after.values()) for field in fields):
-            if columns.setdefault(field.name.lower(), field).type != field.type:
-                raise TypeError(f"one feed cannot have the name {field.name} with two types")
-        return ", ".join(f"{quoted(field.name)} {field.type}" for field in columns.values())
+    def version(self) -> Column:
+        """The number of the schema under which a change was written."""
+        return sum(((F.col("commit_seq") > after).cast("int") for after in self._changed_after), F.lit(0))
 
-    def value(self, field: Field) -> Column:
-        """A change's value for ``field``, under the name that it had at the change's commit."""
-
-        def stored(fields: Sequence[Field]) -> Column:
-            names = (F.col(quoted(other.name)) for other in fields if other.id == field.id)
-            return next(names, F.lit(None).cast(field.type))
-
-        value = stored(self._first)
-        for after, fields in self._after.items():
-            value = F.when(F.col("commit_seq") > after, stored(fields)).otherwise(value)
-        return value.alias(field.name)
+    def read(self, spark: SparkSession, version: int, files: Sequence[str], commit: int) -> DataFrame:
+        """The changes of one ``version`` in the ``files``, read with its types, under the columns of ``commit``."""
+        written = self._versions[version]
+        columns = ", ".join(f"{quoted(field.name)} {field.type}" for field in written)
+        # The stream names its files by URI, and a reader takes patterns.
+        paths = (re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)) for file in files)
+        changes = spark.read.schema(f"commit_seq bigint, change_type string, {columns}").parquet(*paths)
+        own = changes.where(self.version() == version).withColumn("present", feed.is_insert())
+        return align(own, written, self.at(commit), keep=["commit_seq", "present"])
 
 
 def mirror_table(
@@ -153,21 +151,26 @@ def mirror_table(
 
     The files at ``changes`` have ``commit_seq``, ``change_type`` and the columns of their time;
     ``schema_changes`` are listed by the commit after which they hold. The copy takes one up with
-    the first later commit that it sees, without rewriting a row. Changes may come in any order.
+    the first later commit that it sees, without rewriting a row. Changes may come in any order,
+    and a dropped name may return with another type.
     """
     spark, schemas = initial.sparkSession, Schemas(initial.schema, schema_changes)
     table = Replica.seeded(spark, replica, initial, key, "evolving mirror")
 
     def deliver(batch: DataFrame, step: Step) -> None:
+        # The stream holds the names of a batch's files in memory already.
+        versions = batch.groupBy("version").agg(F.collect_set("file"), F.max("commit_seq")).collect()
+        if not versions:
+            return
         reached = table.snapshot().progress.get(SCHEMA_STEP, 0)
-        newest = max(reached, feed.last_commit(batch))
+        newest = max(reached, *(commit for _, _, commit in versions))
         if statements := changes_between(schemas.at(reached), schemas.at(newest)):
             table.alter(*statements, step=Step(SCHEMA_STEP, newest))
-        values = map(schemas.value, schemas.at(newest))
-        table.apply(batch.select(*values, "commit_seq", feed.is_insert().alias("present")), step=step)
+        table.apply(union_all(schemas.read(spark, version, files, newest) for version, files, _ in versions), step=step)
 
-    files = Dataset("changes", f"commit_seq bigint, change_type string, {schemas.every_name()}")
-    run_stream(files.stream(spark, changes, pace.files_per_batch), checkpoint, deliver, pace)
+    commits = Dataset("changes", "commit_seq bigint").stream(spark, changes, pace.files_per_batch)
+    located = commits.withColumns({"file": F.col("_metadata.file_path"), "version": schemas.version()})
+    run_stream(located, checkpoint, deliver, pace)
     return table
 
 
@@ -189,6 +192,7 @@ def lakehouse_tables(data_dir: str) -> list[LinkedTable]:
 def linked_database_sync(spark: SparkSession, data_dir: str, database: str = "linked") -> DataFrame:
     """The rows of the three replicas of a linked lakehouse at the end of their feeds."""
     replicas = link_database(spark, lakehouse_tables(data_dir), scratch_location(spark), database)
-    rows = union_all(replica.read().withColumn("table_name", F.lit(name)) for name, replica in replicas.items())
+    views = {name: spark.table(f"{quoted(database)}.{name}") for name in replicas}
+    rows = union_all(view.withColumn("table_name", F.lit(name)) for name, view in views.items())
     leading = ("table_name", "row_id", "file_id", "row_pos")
-    return rows.select(*leading, *(name for name in rows.columns if name not in (*leading, "commit_seq")))
+    return rows.select(*leading, *(name for name in rows.columns if name not in leading))

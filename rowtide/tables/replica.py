@@ -4,14 +4,16 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import ClassVar, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.names import quoted
 from rowtide.operators.evolution import conform
+from rowtide.operators.inspection import estimated_bytes
 from rowtide.operators.pairs import differs
 from rowtide.operators.rows import image, key_range, latest_per_key, union_all, within_range
-from rowtide.operators.skew import join_lookup, narrow_to
+from rowtide.operators.skew import hot_key_salts, join_lookup, narrow_to, row_spread, shuffle_width
+from rowtide.sources.parquet import write_parquet
 from rowtide.tables.base import BaseTable, Beside
 from rowtide.tables.snapshot import KEY_COLUMNS, OWNER, ROWS, Part, Snapshot, Step
 
@@ -21,14 +23,25 @@ VERSION = ("commit_seq", "present", "tiebreak")
 VERSION_ORDER = "version-order"
 TIEBREAK_FIRST = {VERSION_ORDER: "commit_seq,tiebreak,present"}
 
+# With this table property, loaded and settled rows are stored in buckets by BUCKET_KEY, a struct
+# of their key and a salt, so that SQL can read the table without shuffling them.
+BUCKETED, BUCKET_KEY = "bucketed", "_bucket_key"
+BUCKET_BYTES, MAX_BUCKETS = 256 << 20, 100_000
+
 PENDING_PARTS = 16
 SETTLE_SHARE = 0.2
 
 
-def _order(snapshot: Snapshot) -> list[str]:
+def version_order(snapshot: Snapshot) -> list[str]:
     return snapshot.properties.get(VERSION_ORDER, ",".join(VERSION)).split(",")
 
 
+def bucket_key(key: Sequence[str], salt: str = "0") -> str:
+    """SQL for a row's ``BUCKET_KEY``. Nulls within it are equal, and it outlasts a renamed column."""
+    fields = (f"'key{place}', {quoted(name)}" for place, name in enumerate(key))
+    return f"named_struct({', '.join(fields)}, 'salt', {salt})"
+
+
 class Replica(BaseTable):
     """For each key, the version with the greatest ``commit_seq``, ``present`` and ``tiebreak``.
 
@@ -87,8 +100,12 @@ class Replica(BaseTable):
     def tidy(self) -> Snapshot:
         return self.commit(self._tidied)
 
+    def settle(self) -> Snapshot:
+        """Fold all pending batches into the table now, so that reading it is a plain scan."""
+        return self.commit(lambda current: self._settled(current) if current.parts_of(PENDING) else current)
+
     def stage_batch(self, versions: DataFrame, snapshot: Snapshot) -> Part:
-        order = [name for name in _order(snapshot) if name in versions.columns]
+        order = [name for name in version_order(snapshot) if name in versions.columns]
         return self._stage_versions(PENDING, latest_per_key(versions, snapshot.key, order), snapshot)
 
     def versions(self, snapshot: Snapshot, *kinds: str) -> DataFrame:
@@ -107,7 +124,7 @@ class Replica(BaseTable):
         stored = within_range(self.versions(before, ROWS, SETTLED, PENDING), key[0], staged.stats)
         known = narrow_to(stored, batch.select(key), staged.rows)
         known = known if assumed is None else union_all([known, assumed])
-        values, version = F.when(F.col("present"), image(columns)), F.struct(*_order(before))
+        values, version = F.when(F.col("present"), image(columns)), F.struct(*version_order(before))
         return (
             union_all([known.withColumn("_known", F.lit(True)), batch])
             .groupBy(key)
@@ -119,34 +136,27 @@ class Replica(BaseTable):
             .where(differs())
         )
 
-    def register(self, name: str) -> None:
-        """Offer the current rows to SQL as the view ``name``, which reads the files in place."""
-        snapshot = self.snapshot()
-        key, order = (", ".join(map(quoted, names)) for names in (snapshot.key, _order(snapshot)))
-
-        def select(part: Part) -> str:
-            stored = {field.id: quoted(field.name) for field in part.fields}
-            values = (f"CAST({stored.get(f.id, 'NULL')} AS {f.type}) AS {quoted(f.name)}" for f in snapshot.fields)
-            files = f"parquet.{quoted(part.path)}"
-            return f"SELECT {part.kind != ROWS} AS _changed, {order}, {', '.join(values)} FROM {files}"
-
-        versions = " UNION ALL ".join(map(select, snapshot.parts_of(ROWS, SETTLED, PENDING)))
-        self.spark.sql(
-            f"""CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(map(quoted, snapshot.columns))} FROM (
-                SELECT *, rank() OVER (PARTITION BY {key} ORDER BY struct(_changed, {order}) DESC) AS _rank,
-                       row_number() OVER (PARTITION BY {key} ORDER BY struct(_changed, {order}) DESC) AS _copy
-                FROM ({versions}))
-            WHERE _rank = 1 AND (_copy = 1 OR NOT _changed) AND present"""
-        )
-
     def _stage_versions(self, kind: str, versions: DataFrame, snapshot: Snapshot) -> Part:
         if "tiebreak" not in versions.columns:
             versions = versions.withColumn("tiebreak", F.lit(0))
         typed = {name: F.col(name).cast(type_) for name, type_ in self.system_columns.items()}
         rows = conform(versions.withColumns(typed), snapshot.fields, keep=VERSION)
         keys = key_range(rows, snapshot.key[0])
+        if kind != PENDING and snapshot.properties.get(BUCKETED) == "true":
+            return self._stage_buckets(kind, rows, snapshot, last_commit=F.max("commit_seq"), **keys)
         return self.stage(kind, rows, snapshot.fields, last_commit=F.max("commit_seq"), **keys)
 
+    def _stage_buckets(self, kind: str, rows: DataFrame, snapshot: Snapshot, **metrics: Column) -> Part:
+        """Only loaded rows can repeat a key. Those of a hot one are salted, and the part lists its hash."""
+        buckets = min(max(shuffle_width(rows), estimated_bytes(rows) // BUCKET_BYTES), MAX_BUCKETS)
+        hot = sorted(hot_key_salts(rows, snapshot.key)) if kind == ROWS else []
+        salt = F.when(F.xxhash64(*snapshot.key).isin(hot), F.pmod(row_spread(rows), F.lit(buckets))).otherwise(0)
+        salted = rows.withColumn(BUCKET_KEY, salt.cast("int"))
+        keyed, path = salted.withColumn(BUCKET_KEY, F.expr(bucket_key(snapshot.key, BUCKET_KEY))), self.new_folder(kind)
+        stats = write_parquet(keyed, path, metrics=metrics, bucket_by=(buckets, BUCKET_KEY))
+        stats |= {"buckets": buckets, "hot_keys": hot}
+        return Part(kind, path, keyed.schema.toNullable().toDDL(), snapshot.fields, stats)
+
     def _pending_keys(self, snapshot: Snapshot) -> DataFrame:
         """A key occurs at most once per part, and there are few parts, so repeats are left in."""
         return self.versions(snapshot, PENDING).select(snapshot.key)
@@ -165,13 +175,16 @@ class Replica(BaseTable):
         key, keys, count = snapshot.key, self._pending_keys(snapshot), snapshot.count(PENDING)
         settled = partial(join_lookup, self.versions(snapshot, SETTLED), keys, key, null_safe=True, count=count)
         contested = self.versions(snapshot, PENDING).unionByName(settled("left_semi"))
-        return latest_per_key(contested, key, _order(snapshot)).unionByName(settled("left_anti"))
+        return latest_per_key(contested, key, version_order(snapshot)).unionByName(settled("left_anti"))
 
     def _tidied(self, current: Snapshot) -> Snapshot:
         if len(current.parts_of(PENDING)) < PENDING_PARTS:
             return current
         if current.count(PENDING) < SETTLE_SHARE * current.count(ROWS, SETTLED):
             return current.replacing(self.stage_batch(self.versions(current, PENDING), current))
+        return self._settled(current)
+
+    def _settled(self, current: Snapshot) -> Snapshot:
         parts = self.stage_all(
             partial(self._stage_versions, ROWS, self._untouched(current), current),
             partial(self._stage_versions, SETTLED, self._winners(current), current),
