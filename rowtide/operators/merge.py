@@ -1,16 +1,16 @@
 """MERGE by key, and the changes that such a merge gets wrong."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.names import quoted
+from rowtide.functions.names import quoted, spelled_as
 from rowtide.operators.dml import matches
-from rowtide.operators.rows import has_key, image, key_range, union_all, within_range
-from rowtide.operators.skew import join_lookup, narrow_to
-from rowtide.sources.scratch import materialize, materialize_measured
+from rowtide.operators.rows import has_key, image, key_range, respelled, union_all, within_range
+from rowtide.operators.skew import as_lookup, join_lookup, join_sparse
+from rowtide.sources.scratch import materialize_measured
 
 # For each source row, the clause that it fires if the target has its key, and if it has not.
 OUTCOMES = ("_matched", "_absent")
@@ -74,8 +74,9 @@ class Merge:
 
     The source is computed once and stored in scratch space, each row with the clause that it fires.
     Keys with several acting rows are counted without their values and set aside before any join, so
-    a key that is frequent on both sides never multiplies. Only the part of the target within the
-    source's range of keys is read, and if the source is small enough to broadcast, it is not shuffled.
+    a key that is frequent on both sides never multiplies. The target is then joined once, and the
+    rows that met the source are stored: deletes, updates, inserts and conflicts all follow from those.
+    Names match in any case of letters.
     """
 
     def __init__(
@@ -87,14 +88,24 @@ class Merge:
         *,
         tolerate_conflicts: bool = False,
     ):
-        self._target, self._on, self._clauses = target, list(on), list(clauses)
-        packed = incoming.select(*on, image(incoming.columns).alias("_source"))
-        fired = packed.withColumns({"_matched": self._first_clause(True), "_absent": self._first_clause(False)})
-        self._incoming, measured = materialize_measured(fired, **key_range(incoming, on[0]))
-        self._nearby, self._rows = within_range(target, on[0], measured), measured["rows"]
-        counts = self._incoming.where(has_key(on)).groupBy(*on).agg(*(F.count(n).alias(f"{n}_rows") for n in OUTCOMES))
+        self._target, self._on = target, [spelled_as(name, target.columns) for name in on]
+        self._clauses = [
+            replace(clause, values={spelled_as(name, target.columns): value for name, value in clause.values.items()})
+            for clause in clauses
+        ]
+        if unknown := {name for clause in self._clauses for name in clause.values} - set(target.columns):
+            raise ValueError(f"the target has no columns {sorted(unknown)}")
+        packed = respelled(incoming.withColumn("_source", image(incoming.columns)), self._on)
+        outcomes = (self._first_clause(outcome == "_matched").alias(outcome) for outcome in OUTCOMES)
+        fired = packed.select(*self._on, "_source").select("*", *outcomes)
+        self._incoming, measured = materialize_measured(fired, **key_range(fired, self._on[0]))
+        self._nearby, self._rows = within_range(target, self._on[0], measured), measured["rows"]
+        by_key = self._incoming.where(has_key(self._on)).groupBy(*self._on)
+        counts = by_key.agg(*(F.count(outcome).alias(f"{outcome}_rows") for outcome in OUTCOMES))
         self._crowded, crowded = materialize_measured(counts.where(F.greatest("_matched_rows", "_absent_rows") > 1))
         self._crowded_keys = crowded["rows"]
+        self._met, met = materialize_measured(self.joined())
+        self._known = as_lookup(self._met.select(*self._on).distinct(), met["rows"])
         if self._crowded_keys and not tolerate_conflicts and (keys := self._disputed().count()):
             raise MergeConflict(f"{keys} keys have several acting source rows")
 
@@ -106,25 +117,36 @@ class Merge:
         ]
         return F.coalesce(*fired, F.lit(None).cast("int"))
 
-    def _known(self, keys: DataFrame, count: int) -> DataFrame:
-        """The target's keys, each once; at least those among ``keys``."""
-        return narrow_to(self._nearby.select(*self._on), keys.select(*self._on), count).distinct()
-
     def _acting(self, outcome: str) -> DataFrame:
         """The source rows that act alone on their key if it is ``_matched``, or if it is ``_absent``."""
         rows = self._incoming.where(has_key(self._on) & F.col(outcome).isNotNull())
         if self._crowded_keys:
-            several = self._crowded.where(F.col(f"{outcome}_rows") > 1).select(*self._on)
-            rows = join_lookup(rows, several, self._on, "left_anti", count=self._crowded_keys)
-        return rows.select(*self._on, F.col(outcome).alias("_clause"), "_source")
+            rows = join_lookup(rows, self._several(outcome), self._on, "left_anti", count=self._crowded_keys)
+        return rows.withColumn("_clause", F.col(outcome))
 
-    def _disputed(self) -> DataFrame:
-        known = self._known(self._crowded, self._crowded_keys).withColumn("_known", F.lit(True))
-        acting = F.when(F.col("_known"), F.col("_matched_rows")).otherwise(F.col("_absent_rows"))
-        return self._crowded.join(known, self._on, "left").where(acting > 1).select(*self._on, "_known")
+    def _several(self, outcome: str) -> DataFrame:
+        return self._crowded.where(F.col(f"{outcome}_rows") > 1).select(*self._on)
 
-    def _meet(self, target: DataFrame, how: str) -> DataFrame:
-        return join_lookup(target, self._acting("_matched"), self._on, how, count=self._rows)
+    def _disputed(self) -> DataFrame:
+        """The keys on which several rows would act, and whether they are ``_known`` to the target."""
+        known = self._several("_matched").join(self._known, self._on, "left_semi")
+        unknown = self._several("_absent").join(self._known, self._on, "left_anti")
+        return union_all([known.withColumn("_known", F.lit(True)), unknown])
+
+    def joined(self) -> DataFrame:
+        """The one join with the target: its rows with the ``_clause`` and ``_source`` that act on them.
+
+        Keys that only need to be known come without values. Just the source's range of keys is
+        read. A small source is broadcast; of a large one a Bloom filter is, and the target's rows
+        are shuffled only if they pass that.
+        """
+        asking = [self._acting("_matched").select(*self._on, "_clause", "_source")]
+        asking.append(self._acting("_absent").where(F.isnull("_matched")).select(*self._on))
+        if self._crowded_keys:
+            asking.append(self._crowded.select(*self._on))
+        met = join_sparse(self._nearby, union_all(asking), self._on, count=self._rows)
+        others = (name for name in self._target.columns if name not in self._on)
+        return met.withColumns({name: F.when(F.isnotnull("_clause"), F.col(quoted(name))) for name in others})
 
     def _hit(self) -> Column:
         hit = F.col("_clause").isNotNull()
@@ -146,7 +168,7 @@ class Merge:
 
     def _hits(self, action: str) -> DataFrame:
         """The target rows that the clauses of one kind act on, as they were, with what decided so."""
-        return self._meet(self._nearby, "inner").where(self._hit() & F.col("_clause").isin(list(self._of(action))))
+        return self._met.where(self._hit() & F.col("_clause").isin(list(self._of(action))))
 
     def deleted(self) -> DataFrame:
         """The target rows that are deleted."""
@@ -165,23 +187,23 @@ class Merge:
             for name in self._target.columns
             if name in named or name in self._on
         ]
-        known = self._known(self._incoming, self._rows)
-        return self._acting("_absent").join(known, self._on, "left_anti").select(values)
+        return self._acting("_absent").join(self._known, self._on, "left_anti").select(values)
 
     def rejected(self) -> DataFrame:
         """The source rows set aside, with the ``reason`` NULL_KEY or CONFLICT."""
         keyless = self._incoming.where(~has_key(self._on)).select("_source.*", F.lit("NULL_KEY").alias("reason"))
         if not self._crowded_keys:
             return keyless
-        disputed = materialize(self._disputed())
-        of_disputed_keys = join_lookup(self._incoming, disputed, self._on, count=self._crowded_keys)
+        of_disputed_keys = join_lookup(self._incoming, self._disputed(), self._on, count=self._crowded_keys)
         clause = F.when(F.col("_known"), F.col("_matched")).otherwise(F.col("_absent"))
         return keyless.union(of_disputed_keys.where(clause.isNotNull()).select("_source.*", F.lit("CONFLICT")))
 
     def result(self) -> DataFrame:
         """The whole target after the merge."""
-        untouched = self._meet(self._target, "left").where(~self._hit()).drop("_clause", "_source")
-        return union_all([untouched, self.updated(), self.inserted()])
+        acted_on = self._acting("_matched").select(*self._on)
+        untouched = join_sparse(self._target, acted_on, self._on, "left_anti", count=self._rows)
+        spared = self._met.where(F.isnotnull("_clause") & ~self._hit()).drop("_clause", "_source")
+        return union_all([untouched, spared, self.updated(), self.inserted()])
 
 
 def merge_into(
