@@ -37,6 +37,19 @@ def depends_only_on(result: DataFrame, source: DataFrame) -> bool:
     )
 
 
+def projected_from(rows: DataFrame) -> str | None:
+    """``files``, ``range`` or ``values`` if ``rows`` only compute columns over one such source, else None.
+
+    Each row then has a place that is the same however often it is computed.
+    """
+    plan = _optimized(rows)
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    if plan.nodeName() == "Range":
+        return "range" if plan.numSlices().isDefined() else None
+    return {"LogicalRelation": "files", "LocalRelation": "values"}.get(plan.nodeName())
+
+
 def _each(sequence) -> Iterator:
     return map(sequence.apply, range(sequence.size()))
 

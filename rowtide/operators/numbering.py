@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rowtide.sources.scratch import materialize
+from rowtide.operators.inspection import projected_from
+from rowtide.operators.skew import join_lookup
+from rowtide.sources.scratch import materialize, materialize_measured
 
 # monotonically_increasing_id keeps a row's position within its task in the low 33 bits.
 POSITION_MASK = (1 << 33) - 1
@@ -25,26 +28,51 @@ def over_commits(column: str = "commit_seq", *, newest_first: bool = False) -> W
     return Window.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _starts(sizes: DataFrame) -> DataFrame:
+    """For each ``_block``, a task or a file, the ``count`` of rows in all blocks before it."""
+    earlier = F.sum("count").over(Window.orderBy("_block")) - F.col("count")
+    return sizes.coalesce(1).select("_block", earlier.alias("_start"))
+
+
+def _placed_in_tasks(rows: DataFrame, repeatable: bool) -> DataFrame:
+    placed = rows.withColumns({"_block": F.spark_partition_id(), "_place": position_in_task()})
+    placed = placed if repeatable else materialize(placed)
+    # One row per task, however many rows there are.
+    return placed.join(F.broadcast(_starts(placed.groupBy("_block").count())), "_block")
+
+
+def _placed_in_files(rows: DataFrame) -> DataFrame | None:
+    """None if the format does not tell a row's place, or if a file is read twice."""
+    try:
+        origin = rows.metadataColumn("_metadata")
+        placed = rows.withColumns({"_block": origin["file_path"], "_place": origin["row_index"]})
+    except AnalysisException:
+        return None
+    sizes = placed.groupBy("_block").agg(F.count(F.lit(1)).alias("count"), F.max("_place").alias("_last"))
+    sizes, seen = materialize_measured(sizes, repeated=F.count_if(F.col("count") != F.col("_last") + 1))
+    return None if seen["repeated"] else join_lookup(placed, _starts(sizes), "_block", count=seen["rows"])
+
+
 def number_rows(
     rows: DataFrame, first: int = 0, order_by: Sequence[str] = (), name: str = "row_id"
 ) -> DataFrame:
     """Number the rows ``first``, ``first + 1`` and so on, ascending by ``order_by`` if given.
 
-    Each task numbers its own range of rows and the outcome is stored, so that a retry cannot hand
-    out different numbers. A row's id is its place in its task plus the sizes of the tasks before.
+    A row's number is its place in its block plus the sizes of the blocks before, which a pass that
+    reads no column counts. For Parquet input the blocks are its files, and for generated rows their
+    tasks, so these rows are neither shuffled nor stored. Rows whose order could change, such as
+    sorted or joined ones, are stored with their places. Either way a retry gives the same numbers.
     """
     if order_by:
         rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    placed = materialize(
-        rows.withColumns({"_task": F.spark_partition_id(), "_place": position_in_task()})
-    )
-    earlier = F.sum("count").over(Window.orderBy("_task")) - F.col("count")
-    starts = placed.groupBy("_task").count().select("_task", earlier.alias("_start"))
-    # One row per task, however many rows there are.
-    numbered = placed.join(F.broadcast(starts), "_task")
-    return numbered.withColumn(name, F.col("_start") + F.col("_place") + F.lit(first)).drop(
-        "_task", "_place", "_start"
-    )
+    source = None if order_by else projected_from(rows)
+    if source == "values":
+        return rows.coalesce(1).withColumn(name, position_in_task() + F.lit(first))
+    placed = _placed_in_files(rows) if source == "files" else None
+    if placed is None:
+        placed = _placed_in_tasks(rows, repeatable=source == "range")
+    number = F.col("_start") + F.col("_place") + F.lit(first)
+    return placed.withColumn(name, number).drop("_block", "_place", "_start")
 
 
 def assign_row_ids(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
