@@ -30,7 +30,7 @@ TABLE_PROPERTIES = {
 # The time that the ready queries stamp on rows, so that their results can be repeated.
 NOMINAL_RUN_TIME = datetime(2026, 2, 6, tzinfo=UTC)
 
-REGION_TOTALS = Measures(["region"], "total_orders", {"total_revenue": "amount"}, {})
+REGION_TOTALS = Measures(["region"], "total_orders", {"total_revenue": "amount"})
 
 
 def open_orders(spark: SparkSession, orders: str, location: str) -> LineageTable:

@@ -47,6 +47,13 @@ CUSTOMER_TOTALS = Measures(
     {"total_revenue": "amount"},
     {"max_amount": "amount", "last_order_date": "order_date"},
 )
+REGION_RANGES = Measures(
+    ["region"],
+    "total_orders",
+    maxima={"max_amount": "amount", "last_order_date": "order_date"},
+    minima={"min_amount": "amount", "first_order_date": "order_date"},
+    distinct={"customers": "customer_id", "products": "product_name"},
+)
 
 
 def rebuild_enriched(
@@ -112,6 +119,15 @@ def refresh_customer_totals(
     return summary.read(_refresh_summary(summary, CHANGES.read(spark, changes), commit))
 
 
+def refresh_region_ranges(
+    spark: SparkSession, orders: str, changes: str, output: str, commit: int | None = None
+) -> DataFrame:
+    """Bring the extremes and the distinct customers and products per region to ``commit`` or the
+    feed's end, and return them."""
+    summary = MaintainedSummary(spark, output, REGION_RANGES, ORDERS.read(spark, orders))
+    return summary.read(_refresh_summary(summary, CHANGES.read(spark, changes), commit))
+
+
 def _verify_total(summary: DataFrame, rows: DataFrame) -> None:
     counted = union_all([summary.select("total_orders"), rows.select(F.lit(-1).alias("total_orders"))])
     if surplus := counted.agg(F.sum("total_orders")).first()[0]:
@@ -243,6 +259,14 @@ def customer_totals_incremental(spark: SparkSession, data_dir: str) -> DataFrame
     return refresh_customer_totals(spark, *_locations(spark, data_dir))
 
 
+def region_ranges_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's smallest and largest amount, first and last order, and distinct customers and
+    products, after two refreshes whose updates and deletes take such values away."""
+    locations = _locations(spark, data_dir)
+    refresh_region_ranges(spark, *locations, commit=100)
+    return refresh_region_ranges(spark, *locations)
+
+
 def orders_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue and changed orders per region and month, at the end of the whole flow."""
     return run_end_to_end(spark, *_locations(spark, data_dir))

@@ -29,6 +29,12 @@ CUSTOMER_TOTALS_INCREMENTAL = f"""
     SELECT customer_id, {TOTALS}, max(amount) AS max_amount, max(order_date) AS last_order_date
     FROM {state()} GROUP BY customer_id"""
 
+REGION_RANGES_INCREMENTAL = f"""
+    SELECT region, count(*) AS total_orders, max(amount) AS max_amount, max(order_date) AS last_order_date,
+           min(amount) AS min_amount, min(order_date) AS first_order_date,
+           count(DISTINCT customer_id) AS customers, count(DISTINCT product_name) AS products
+    FROM {state()} GROUP BY region"""
+
 ORDERS_END_TO_END = f"""
     SELECT region, order_month, {TOTALS}, count(*) FILTER (changed) AS changed_orders
     FROM (SELECT n.*, o.row_id IS NULL OR NOT {same('n', 'o')} AS changed

@@ -1,10 +1,10 @@
 """A GROUP BY that is kept fresh from a change feed, at a cost that follows the changes."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators.feed import as_versions
@@ -14,29 +14,54 @@ from rowtide.sources.catalog import register_table
 from rowtide.sources.scratch import materialize_measured
 from rowtide.tables.replica import Replica
 from rowtide.tables.snapshot import Part, Snapshot, Step
+from rowtide.tables.tally import Tally, differences
 
-SUMMARY = "summary"
+# What is stored beside the rows: the groups, and how often each group has each value.
+SUMMARY, VALUE_COUNTS = "summary", "value-counts"
 
 # With this many groups for each changed row, the untouched ones are copied instead of regrouped.
 GROUPS_PER_CHANGE = 8
 
 
+def signed_rows(pairs: DataFrame) -> DataFrame:
+    """Each ``old`` image with the ``sign`` -1, and each ``new`` one with 1."""
+    halves = F.explode(F.create_map(F.lit(-1), "old", F.lit(1), "new")).alias("sign", "values")
+    return pairs.select(halves).where(F.col("values").isNotNull()).select("sign", "values.*")
+
+
 @dataclass(frozen=True)
 class Measures:
-    """What to compute per group: its row ``count``, and sums and maxima as {name: column}."""
+    """What to compute per group: its row ``count``, and as {name: column} its sums, its maxima and
+    minima, and its numbers of ``distinct`` values. All but the count pass over nulls."""
 
     group_by: Sequence[str]
     count: str
-    sums: dict[str, str]
-    maxima: dict[str, str]
+    sums: Mapping[str, str] = field(default_factory=dict)
+    maxima: Mapping[str, str] = field(default_factory=dict)
+    minima: Mapping[str, str] = field(default_factory=dict)
+    distinct: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def counted(self) -> list[str]:
+        """The columns whose measures cannot take a row back unless the count of each value is known."""
+        return list(dict.fromkeys([*self.maxima.values(), *self.minima.values(), *self.distinct.values()]))
 
     @property
     def inputs(self) -> list[str]:
-        return list(dict.fromkeys([*self.group_by, *self.sums.values(), *self.maxima.values()]))
+        return list(dict.fromkeys([*self.group_by, *self.sums.values(), *self.counted]))
 
     @property
     def outputs(self) -> list[str]:
-        return [*self.group_by, self.count, *self.sums, *self.maxima]
+        return [*self.group_by, self.count, *self.sums, *self.maxima, *self.minima, *self.distinct]
+
+    @property
+    def value_key(self) -> list[str]:
+        """A group and one of its values, which stands under its own column's name beside nulls."""
+        return [*self.group_by, *(f"_of_{column}" for column in self.counted)]
+
+    def extremes(self, prefix: str = "") -> list[Column]:
+        picks = ((F.max, self.maxima), (F.min, self.minima))
+        return [pick(prefix + column).alias(name) for pick, named in picks for name, column in named.items()]
 
     def compute(self, rows: DataFrame) -> DataFrame:
         """The summary from scratch. Values are counted so that a sum can go back to null."""
@@ -44,40 +69,58 @@ class Measures:
             F.count(F.lit(1)).alias(self.count),
             *(F.sum(column).alias(name) for name, column in self.sums.items()),
             *(F.count(column).alias(f"_values_{name}") for name, column in self.sums.items()),
-            *(F.max(column).alias(name) for name, column in self.maxima.items()),
+            *self.extremes(),
+            *(F.count_distinct(column).alias(name) for name, column in self.distinct.items()),
         )
 
-    def adjust(self, summary: DataFrame, signed: DataFrame) -> DataFrame:
-        """``summary`` with the ``signed`` rows added (``sign`` 1) and taken back (-1).
+    def contributions(self, signed: DataFrame) -> DataFrame:
+        """What each row that is added (``sign`` 1) or taken back (-1) does to its group's count and sums."""
+        sign, amounts = F.col("sign"), []
+        for name, column in self.sums.items():
+            amounts.append(F.when(sign > 0, F.col(column)).otherwise(-F.col(column)).alias(name))
+            amounts.append(F.when(F.isnotnull(column), sign).otherwise(0).alias(f"_values_{name}"))
+        return signed.select(*self.group_by, sign.alias(self.count), *amounts)
+
+    def value_counts(self, signed: DataFrame) -> DataFrame:
+        """By how many ``_rows`` the ``signed`` ones change the count of each ``value_key``."""
+
+        def entry(column: str) -> Column:
+            values = (F.when(F.lit(other == column), F.col(other)).alias(f"_of_{other}") for other in self.counted)
+            return F.struct(*values, F.when(F.isnotnull(column), F.col("sign")).alias("_rows"))
 
-        ``_stale`` marks the groups whose maximum was taken back, which only their rows can settle.
+        entries = signed.select(*self.group_by, F.inline(F.array(*map(entry, self.counted))))
+        return differences(entries, self.value_key)
+
+    def adjust(self, summary: DataFrame, signed: DataFrame, turnover: DataFrame | None = None) -> DataFrame:
+        """``summary`` with the ``contributions`` of the ``signed`` rows.
+
+        ``turnover`` has each ``value_key`` that has come to exist (``_turn`` 1) or ceased to (-1).
+        ``_stale`` marks the groups that lost an extreme, which only their other values can replace.
         """
-        sign = F.col("sign")
-        deltas = {self.count: sign}
-        totals = [F.sum(self.count).alias(self.count)]
-        for name, column in self.sums.items():
-            value, values = F.col(column), f"_values_{name}"
-            deltas[name] = F.when(sign > 0, value).otherwise(-value)
-            deltas[values] = F.when(value.isNotNull(), sign).otherwise(0)
-            total = F.when(F.sum(values) > 0, F.sum(name)).cast(summary.schema[name].dataType)
-            totals += [total.alias(name), F.sum(values).alias(values)]
-        stale = F.lit(False)
-        for name, column in self.maxima.items():
-            deltas[name] = F.when(sign > 0, F.col(column))
-            deltas[f"_taken_{name}"] = F.when(sign < 0, F.col(column))
-            totals.append(F.max(name).alias(name))
-            stale |= F.coalesce(F.max(f"_taken_{name}") >= F.max(name), F.lit(False))
-        changes = signed.select(*self.group_by, *(value.alias(n) for n, value in deltas.items()))
-        adjusted = union_all([summary, changes]).groupBy(*self.group_by)
-        return adjusted.agg(*totals, stale.alias("_stale")).where(F.col(self.count) > 0)
+        totals, stale = [F.sum(self.count).alias(self.count)], F.lit(False)
+        for name in self.sums:
+            values = F.sum(f"_values_{name}")
+            total = F.when(values > 0, F.sum(name)).cast(summary.schema[name].dataType)
+            totals += [total.alias(name), values.alias(f"_values_{name}")]
+        for pick, named in ((F.max, self.maxima), (F.min, self.minima)):
+            for name, column in named.items():
+                come, gone = (F.when(F.col("_turn") == turn, F.col(f"_of_{column}")) for turn in (1, -1))
+                totals.append(pick(F.coalesce(name, come)).alias(name))
+                stale |= F.coalesce(pick(gone) == pick(F.coalesce(name, come)), F.lit(False))
+        for name, column in self.distinct.items():
+            turn = F.when(F.isnotnull(f"_of_{column}"), F.col("_turn"))
+            totals.append(F.sum(F.coalesce(name, turn, F.lit(0))).alias(name))
+        parts = [summary, self.contributions(signed), *([] if turnover is None else [turnover])]
+        return union_all(parts).groupBy(*self.group_by).agg(*totals, stale.alias("_stale")).where(F.col(self.count) > 0)
 
 
 class MaintainedSummary:
     """A summary, stored together with the few source columns that it reads.
 
-    What a change takes back is looked up in those stored rows instead of being taken from the
+    What a change takes back is looked up by id in those stored rows instead of being taken from the
     feed's DELETE, so lost, late and repeated changes leave the summary equal to a full rebuild.
-    Rows and summary move in one commit.
+    Extremes and distinct counts follow from how often each group has each value, so no refresh
+    reads a group's rows again. Rows, value counts and summary move in one commit.
     """
 
     def __init__(self, spark: SparkSession, location: str, measures: Measures, initial: DataFrame):
@@ -85,7 +128,10 @@ class MaintainedSummary:
         self._measures = measures
         rows = initial.select("row_id", *measures.inputs)
         first = {SUMMARY: measures.compute(rows)}
+        if measures.counted:
+            first[VALUE_COUNTS] = measures.value_counts(rows.withColumn("sign", F.lit(1)))
         self.table = Replica.seeded(spark, location, rows, ["row_id"], "maintained summary", beside=first)
+        self._values = Tally(self.table, VALUE_COUNTS, measures.value_key)
 
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         return self.table.read_beside(SUMMARY, snapshot).select(self._measures.outputs)
@@ -99,36 +145,43 @@ class MaintainedSummary:
     def refresh(self, changes: DataFrame, step: Step) -> Snapshot:
         """Take in a piece of the raw feed, unless ``step`` is done."""
         self.table.commit(partial(self._refreshed, changes), step)
+        self._values.tidy()
         return self.table.tidy()
 
     def _refreshed(self, changes: DataFrame, current: Snapshot) -> Snapshot:
         measures, table = self._measures, self.table
         batch = table.stage_batch(as_versions(changes, measures.inputs), current)
-        after = current.next_commit().adding(batch)
-        groups, signed, carried = table.read_beside(SUMMARY, current), self._signed(current, batch), []
-        if current.count(SUMMARY) > GROUPS_PER_CHANGE * batch.rows:
+        after, groups, carried = current.next_commit().adding(batch), table.read_beside(SUMMARY, current), []
+        signed = signed_rows(table.effect(current, batch, measures.inputs))
+        few_touched = current.count(SUMMARY) > GROUPS_PER_CHANGE * batch.rows
+        if few_touched or measures.counted:
             signed, seen = materialize_measured(signed)
+        if few_touched:
             touched = signed.select(*measures.group_by).distinct()
             split = partial(join_lookup, groups, touched, touched.columns, null_safe=True, count=seen["rows"])
             groups, carried = split("left_semi"), [split("left_anti")]
-        summary = measures.adjust(groups, signed)
-        if measures.maxima:
-            summary = self._recounted(summary, after)
+        if measures.counted:
+            counts = table.stage(VALUE_COUNTS, measures.value_counts(signed))
+            after = after.adding(counts)
+            summary = self._with_extremes(measures.adjust(groups, signed, self._turnover(current, counts)), after)
+        else:
+            summary = measures.adjust(groups, signed)
         return after.replacing(table.stage(SUMMARY, union_all([summary.drop("_stale"), *carried])))
 
-    def _signed(self, before: Snapshot, staged: Part) -> DataFrame:
-        """The values that the batch really removes and adds; a late older version does neither."""
-        pairs = self.table.effect(before, staged, self._measures.inputs)
-        halves = F.explode(F.create_map(F.lit(-1), "old", F.lit(1), "new")).alias("sign", "values")
-        return pairs.select(halves).where(F.col("values").isNotNull()).select("sign", "values.*")
+    def _turnover(self, before: Snapshot, counts: Part) -> DataFrame:
+        """The values whose count leaves zero, with the ``_turn`` 1, or comes to zero, with -1."""
+        effect = self._values.effect(before, self.table.scan([counts]), counts.rows)
+        turn = (F.col("new._rows") > 0).cast("int") - (F.col("old._rows") > 0).cast("int")
+        return effect.withColumn("_turn", turn).where(F.col("_turn") != 0).drop("old", "new")
 
-    def _recounted(self, summary: DataFrame, after: Snapshot) -> DataFrame:
-        """Compute the stale groups afresh from their rows, and carry all others over."""
+    def _with_extremes(self, summary: DataFrame, after: Snapshot) -> DataFrame:
+        """Give the stale groups the extremes of the values that they still have."""
         summary, seen = materialize_measured(summary, stale=F.count_if("_stale"))
         if not seen["stale"]:
             return summary
-        key = self._measures.group_by
-        stale = summary.where("_stale").select(*key)
-        live = self.table.live(after)
-        rows = join_lookup(live, stale, key, "left_semi", null_safe=True, count=seen["stale"])
-        return union_all([summary.where(~F.col("_stale")), self._measures.compute(rows)])
+        measures, key = self._measures, self._measures.group_by
+        stale = summary.where("_stale").drop(*measures.maxima, *measures.minima)
+        values = self._values.totals(after, stale.select(*key), seen["stale"])
+        extremes = values.groupBy(*key).agg(*measures.extremes("_of_"))
+        renewed = join_lookup(stale, extremes, key, "left", null_safe=True, count=seen["stale"])
+        return union_all([summary.where(~F.col("_stale")), renewed])
