@@ -6,7 +6,7 @@ These are what an operator types: they make the command line enough for everyday
 import logging
 from collections.abc import Sequence
 from dataclasses import astuple
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from rowtide.plans.orders import TABLE_PROPERTIES
 from rowtide.sources.literals import literal_rows
 from rowtide.sources.storage import Folder
 from rowtide.tables.base import BaseTable
+from rowtide.tables.freshness import history_of, keep_target_lag
 from rowtide.tables.journal import JOURNAL_FOLDER
 from rowtide.tables.lineage import MARKS, LineageTable
 from rowtide.tables.publication import Publication
@@ -302,6 +303,16 @@ def table_history(spark: SparkSession, table: str) -> DataFrame:
     return literal_rows(spark, records, schema)
 
 
+def set_target_lag(spark: SparkSession, table: str, target_lag: timedelta) -> None:
+    """Alter how far, in minutes, a derived table may fall behind its sources. It is not built again."""
+    keep_target_lag(_open(spark, table), target_lag)
+
+
+def refresh_history(spark: SparkSession, table: str) -> DataFrame:
+    """Every refresh of a derived table: how it was done, what it changed, its lag, and if that was too long."""
+    return history_of(_open(spark, table))
+
+
 def table_files(spark: SparkSession, table: str) -> DataFrame:
     """A table's files in storage, with their kind, size and row count."""
     return _open(spark, table).files().orderBy("kind", "file_name")

@@ -19,7 +19,7 @@ from rowtide.operators.pairs import changed_cells, changelog_rows, stream_rows
 from rowtide.operators.skew import join_lookup
 from rowtide.sources.inputs import CHANGES, COMMITS, OBJECTS, ORDER_COLUMNS, ORDERS
 from rowtide.sources.scratch import materialize_measured, scratch_location
-from rowtide.tables.derived import DEFAULT_LAG
+from rowtide.tables.freshness import DEFAULT_LAG
 from rowtide.tables.table import Table
 
 # Stands in for an order id that was not known; it says nothing about which order a row is.

@@ -28,7 +28,8 @@ from rowtide.plans.orders import (
 from rowtide.sources.inputs import CHANGES, ORDER_COLUMNS, ORDERS
 from rowtide.sources.scratch import scratch_location
 from rowtide.tables.backlog import FEED, backlog
-from rowtide.tables.derived import DEFAULT_LAG, DerivedTable, Refresh, lag_property
+from rowtide.tables.derived import DerivedTable, Refresh
+from rowtide.tables.freshness import DEFAULT_LAG, lag_property
 from rowtide.tables.lineage import LineageTable
 from rowtide.tables.snapshot import OWNER, ROWS, Snapshot, Step
 from rowtide.tables.summary import MaintainedSummary, Measures

@@ -5,24 +5,33 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.streaming.lag import LagWatch, Report, log_missed_target
 from rowtide.streaming.runner import Pace, run_stream
-from rowtide.tables.derived import DEFAULT_LAG, DerivedTable
+from rowtide.tables.derived import DerivedTable
 from rowtide.tables.journal import RECORD_FILES
 from rowtide.tables.lineage import LineageTable
 
 
-def keep_fresh(chain: Sequence[DerivedTable], checkpoint: str, continuous: bool = False) -> None:
+def keep_fresh(
+    chain: Sequence[DerivedTable], checkpoint: str, continuous: bool = False, report: Report = log_missed_target
+) -> None:
     """Refresh the ``chain`` in order, now and whenever the source of its first table commits.
 
     The stream reads only the source's commit records; the refreshes read the changelogs. A
     continuous job looks every half of the tightest target lag, leaving the other half to refresh.
+    Each refresh that misses its target is passed to ``report``.
     """
-    for table in chain:
-        table.refresh()
     source = chain[0].source
     records = source.spark.readStream.text(f"{source.location}/{RECORD_FILES}")
     every = min(table.target_lag for table in chain) / 2 if continuous else None
-    run_stream(records, checkpoint, lambda *_: [table.refresh() for table in chain], Pace(every))
+
+    def refresh(*_) -> None:
+        for table in chain:
+            table.refresh()
+
+    with LagWatch([derived.table for derived in chain], report):
+        refresh()
+        run_stream(records, checkpoint, refresh, Pace(every))
 
 
 def follow_query(
@@ -32,7 +41,7 @@ def follow_query(
     output: str,
     checkpoint: str,
     continuous: bool = False,
-    target_lag: timedelta = DEFAULT_LAG,
+    target_lag: timedelta | None = None,
     role: str | None = None,
 ) -> DerivedTable:
     """Keep the result of a SQL query fresh as its table changes. The query names it {source}.

@@ -8,6 +8,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.functions.values import MICROS_PER_DAY, floor_div, utc_date
 from rowtide.operators import feed
 from rowtide.operators.policies import ROLE
 from rowtide.operators.rows import has_key, image, union_all
@@ -18,8 +19,10 @@ from rowtide.session import in_parallel
 from rowtide.sources.inputs import CHANGES, ORDER_COLUMNS, ORDERS, TARGET
 from rowtide.sources.literals import literal_rows
 from rowtide.sources.scratch import scratch_location
+from rowtide.streaming.lag import follow_within_lag
 from rowtide.streaming.runner import CATCH_UP, STREAM_STEP, Pace, follow
-from rowtide.tables.derived import DEFAULT_LAG, lag_property
+from rowtide.tables.backlog import ARRIVAL
+from rowtide.tables.freshness import history_of
 from rowtide.tables.publication import Publication
 from rowtide.tables.replica import PENDING, Replica
 from rowtide.tables.snapshot import QUARANTINE, Step
@@ -50,6 +53,10 @@ def mirror_orders(
     return table
 
 
+def _enriched_table(spark: SparkSession, orders: str, output: str) -> Replica:
+    return Replica.seeded(spark, output, enrich(ORDERS.read(spark, orders)), ["row_id"], "streamed enriched orders")
+
+
 def follow_enriched(
     spark: SparkSession,
     orders: str,
@@ -57,28 +64,26 @@ def follow_enriched(
     output: str,
     checkpoint: str,
     continuous: bool = False,
-    target_lag: timedelta = DEFAULT_LAG,
+    target_lag: timedelta | None = None,
     files_per_batch: int | None = None,
     publish_to: str | None = None,
     name: str = "enriched_orders_live",
 ) -> Replica:
     """Build the enriched table once and refresh it from the feed, until it has caught up or for good.
 
-    A ``continuous`` job starts a refresh every half ``target_lag``, leaving the other half to run it.
-    With ``publish_to``, the months that changed are then written there as plain Parquet for other
-    engines, which find them in the catalog as ``name``.
+    Each refresh is recorded with its real lag, and one that misses the ``target_lag``, 20 minutes at
+    first, is logged. With ``publish_to``, the months that changed are then written there as plain
+    Parquet for other engines, which also find them in the catalog as ``name``.
     """
-    initial, lag = enrich(ORDERS.read(spark, orders)), lag_property(target_lag)
-    table = Replica.seeded(spark, output, initial, ["row_id"], "streamed enriched orders", lag)
+    table = _enriched_table(spark, orders, output)
 
-    def deliver(batch: DataFrame, step: Step) -> None:
-        table.apply(feed.as_versions(batch, ENRICHED_COLUMNS), step=step)
+    def publish() -> None:
         if publish_to is not None:
             rows = table.read().drop("commit_seq")
             Publication.of(rows, publish_to, "order_month").publish(rows, name)
 
-    pace = Pace(target_lag / 2 if continuous else None, files_per_batch)
-    follow(spark, CHANGES, changes, checkpoint, deliver, pace, enrich)
+    files, options = CHANGES.stream(spark, changes, files_per_batch), {"continuous": continuous, "afterwards": publish}
+    follow_within_lag(table, files, checkpoint, enrich, target_lag=target_lag, **options)
     return table
 
 
@@ -203,6 +208,21 @@ def stream_enriched_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return follow_enriched(spark, *_locations(spark, data_dir)).read().drop("commit_seq")
 
 
+def stream_lag_watch(spark: SparkSession, data_dir: str, last_lag: timedelta = timedelta(0)) -> DataFrame:
+    """What each refresh of the enriched table changed and how late it was, as the feed is released
+    day by day. Before the last day the target lag is altered to ``last_lag``, to try the alarm."""
+    (orders, _, output, checkpoint), landing = _locations(spark, data_dir), scratch_location(spark)
+    table, changes = _enriched_table(spark, orders, output), CHANGES.load(spark, data_dir)
+    days = sorted(changes.select(floor_div(F.unix_micros("arrived_at"), MICROS_PER_DAY)).distinct().collect())
+    for (day,) in days:
+        start, end = (F.timestamp_micros(F.lit(number * MICROS_PER_DAY)) for number in (day, day + 1))
+        changes.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end)).write.parquet(landing, "append")
+        follow_enriched(spark, orders, landing, output, checkpoint, target_lag=last_lag if day in days[-1] else None)
+    feed_day = utc_date(F.timestamp_micros(F.col("reached")[ARRIVAL])).alias("feed_day")
+    counts = (f"{kind}_rows" for kind in ("inserted", "deleted", "updated", "table"))
+    return history_of(table).select(feed_day, *counts, "target_seconds", "lag_seconds", "missed_target")
+
+
 def stream_merge_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed target at the end of the feed."""
     _, changes, target, checkpoint = _locations(spark, data_dir)

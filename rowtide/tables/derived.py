@@ -1,7 +1,7 @@
 """Derived tables: any query over one source table, refreshed from that table's changes."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import Any
 
@@ -16,19 +16,15 @@ from rowtide.operators.policies import Governance
 from rowtide.operators.rows import all_of
 from rowtide.operators.skew import join_lookup
 from rowtide.sources.scratch import materialize_measured, short_lived_scratch
+from rowtide.tables import freshness
+from rowtide.tables.freshness import FULL, INCREMENTAL, INITIAL, NO_CHANGES
 from rowtide.tables.lineage import HistoryUnavailable, LineageTable
 from rowtide.tables.snapshot import INHERITED, OWNER, ROW_LINEAGE, Snapshot, Step
 
 Query = Callable[[DataFrame], DataFrame]
 
 # Table properties.
-TARGET_LAG, DEFINITION, RESULT, SEEN_AS = "target-lag-seconds", "definition", "result-columns", "seen-as"
-
-DEFAULT_LAG = timedelta(minutes=20)
-
-
-def lag_property(target_lag: timedelta) -> dict[str, str]:
-    return {TARGET_LAG: str(int(target_lag.total_seconds()))}
+DEFINITION, RESULT, SEEN_AS = "definition", "result-columns", "seen-as"
 
 
 def _stand_in(source: DataFrame) -> DataFrame:
@@ -82,7 +78,8 @@ class DerivedTable:
     A source with policies is only read as a ``role``, and the result holds what that role may see.
 
     ``definition`` stands for the query's logic: its SQL, or a version that is raised with it. When
-    that or the result's columns change, the next refresh builds the table anew.
+    that or the result's columns change, the next refresh builds the table anew. A ``target_lag``
+    replaces the table's own, which is 20 minutes at first, and costs no rebuild.
     """
 
     def __init__(
@@ -90,13 +87,13 @@ class DerivedTable:
         source: LineageTable,
         location: str,
         query: Query,
-        target_lag: timedelta = DEFAULT_LAG,
+        target_lag: timedelta | None = None,
         definition: str = "",
         role: str | None = None,
     ):
-        self.source, self.target_lag = source, target_lag
-        self._query, self._definition, self._role = query, definition, role
+        self.source, self._query, self._definition, self._role = source, query, definition, role
         self.table = LineageTable.create(source.spark, location, **self._declaration(source.snapshot()))
+        self.target_lag = freshness.keep_target_lag(self.table, target_lag)
 
     def _declaration(self, source: Snapshot) -> dict[str, Any]:
         """The schema and properties that the query gives over ``source``."""
@@ -107,7 +104,6 @@ class DerivedTable:
             RESULT: result.schema.toNullable().toDDL(),
             SEEN_AS: repr((self._role, source.governance.get("bindings") or [])),
             ROW_LINEAGE: INHERITED if "row_id" in result.columns else "false",
-            **lag_property(self.target_lag),
         }
         return {"schema": result.drop("row_id").schema, "properties": properties}
 
@@ -129,24 +125,31 @@ class DerivedTable:
 
     def refresh(self) -> Refresh:
         source, before = self.source.snapshot(), self.table.snapshot()
-        if (declared := self._declaration(source))["properties"] != before.properties:
-            before = self.table.redefine(**declared)
+        declared = self._declaration(source)
+        if not declared["properties"].items() <= before.properties.items():
+            before = self.table.redefine(declared["schema"], {**before.properties, **declared["properties"]})
         # Every schema change moves next_field_id on, so no position outlives its schema.
         step = Step(f"source under schema {source.next_field_id}", source.commit_seq)
         rows, reached = self._input(source), before.progress.get(step.name)
         if before.done(step):
             if not changes_by_itself(self._query, rows):
-                return Refresh("NO_CHANGES", (), step.position)
-            self.table.overwrite(self._query(rows))
-            return Refresh("FULL", (), step.position)
-        changes = None if reached is None else self._changes(source, reached)
+                return Refresh(NO_CHANGES, (), step.position)
+            step = replace(step, further={"rebuild": before.commit_seq})
+        since = freshness.first_commit_after(self.source, reached)
+
+        def noted(mode: str) -> Step:
+            return replace(step, notes=freshness.refresh_notes(mode, {"source": step.position}, since))
+
+        changes, key = None if reached in (None, step.position) else self._changes(source, reached), []
         with short_lived_scratch(self.table.spark):
-            key = [] if changes is None else self._add_up(rows, *changes, step) or self._redo(rows, *changes, step)
+            if changes is not None:
+                key = self._add_up(rows, *changes, noted(INCREMENTAL)) or self._redo(rows, *changes, noted(INCREMENTAL))
             if not key:
-                self.table.overwrite(self._query(rows), step=step)
-                return Refresh("FULL" if before.progress else "INITIAL", (), step.position)
+                mode = FULL if before.progress else INITIAL
+                self.table.overwrite(self._query(rows), step=noted(mode))
+                return Refresh(mode, (), step.position)
         self.table.tidy()
-        return Refresh("INCREMENTAL", tuple(key), step.position)
+        return Refresh(INCREMENTAL, tuple(key), step.position)
 
     def _changes(self, source: Snapshot, after: int) -> tuple[DataFrame, DataFrame] | None:
         """The versions that later commits superseded and wrote, or None if that is not known."""

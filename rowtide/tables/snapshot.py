@@ -22,11 +22,13 @@ class Step:
 
     It is saved in the same record as the work, and counts as done from ``position`` down. Work
     that advances in more ways than one has ``further`` positions, and is done once all are reached.
+    Its ``notes`` go into that record alone.
     """
 
     name: str
     position: int = 0
     further: Mapping[str, int] = field(default_factory=dict)
+    notes: Mapping[str, Any] = field(default_factory=dict)
 
     @property
     def positions(self) -> dict[str, int]:
@@ -69,6 +71,7 @@ class Snapshot:
     describe this record's own change, or is None if it replaced the table and there are none.
     ``sound_ids`` is false from the time that a live row lacked an id or shared one, and
     ``repeated_marks`` true while it has another writer's marks, which may name a position twice.
+    ``notes`` are what the job that wrote this record had to say about it.
     """
 
     kind: str
@@ -82,6 +85,7 @@ class Snapshot:
     progress: Mapping[str, int] = field(default_factory=dict)
     parts: tuple[Part, ...] = ()
     changelog: tuple[Part, ...] | None = ()
+    notes: Mapping[str, Any] = field(default_factory=dict)
     history_from: int = -1
     retained_from: int = -1
     highest_row_id: int | None = None
