@@ -203,6 +203,20 @@ def _yearly(monthly: DataFrame) -> DataFrame:
 REPORTING_CHAIN = {"enriched": enrich, "monthly": _totals, "yearly": _yearly}
 
 
+def follow_orders(
+    spark: SparkSession, orders: str, changes: str, table: str, commit: int | None = None
+) -> LineageTable:
+    """Bring the orders table to ``commit`` or the feed's end, in one commit that derived tables can follow."""
+    opened = open_orders(spark, orders, table)
+    progress = opened.snapshot().progress
+    due = backlog(CHANGES.read(spark, changes), progress, commit)
+    if due.step.position > progress.get(FEED, 0) or due.revised is not None:
+        written = feed.last_versions(due.changes(), ORDER_COLUMNS).where("present").select(*ORDER_ROW)
+        opened.replace_keys(due.changes().select("row_id"), written, step=due.step)
+        opened.tidy()
+    return opened
+
+
 def refresh_chain(
     spark: SparkSession, orders: str, changes: str, output: str, commit: int | None = None
 ) -> dict[str, tuple[DerivedTable, Refresh]]:
@@ -210,14 +224,7 @@ def refresh_chain(
 
     Every table works out for itself whether it can follow incrementally, and by which key.
     """
-    upstream = open_orders(spark, orders, f"{output}/orders")
-    progress = upstream.snapshot().progress
-    due = backlog(CHANGES.read(spark, changes), progress, commit)
-    if due.step.position > progress.get(FEED, 0) or due.revised is not None:
-        written = feed.last_versions(due.changes(), ORDER_COLUMNS).where("present").select(*ORDER_ROW)
-        upstream.replace_keys(due.changes().select("row_id"), written, step=due.step)
-        upstream.tidy()
-
+    upstream = follow_orders(spark, orders, changes, f"{output}/orders", commit)
     chain = {}
     for name, query in REPORTING_CHAIN.items():
         derived = DerivedTable(upstream, f"{output}/{name}", query)

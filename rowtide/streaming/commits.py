@@ -5,24 +5,30 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.operators.rows import union_all
 from rowtide.streaming.lag import LagWatch, Report, log_missed_target
 from rowtide.streaming.runner import Pace, run_stream
 from rowtide.tables.derived import DerivedTable
+from rowtide.tables.joined import JoinedTable
 from rowtide.tables.journal import RECORD_FILES
 from rowtide.tables.lineage import LineageTable
 
 
 def keep_fresh(
-    chain: Sequence[DerivedTable], checkpoint: str, continuous: bool = False, report: Report = log_missed_target
+    chain: Sequence[DerivedTable | JoinedTable],
+    checkpoint: str,
+    continuous: bool = False,
+    report: Report = log_missed_target,
 ) -> None:
-    """Refresh the ``chain`` in order, now and whenever the source of its first table commits.
+    """Refresh the ``chain`` in order, now and whenever one of its sources commits.
 
-    The stream reads only the source's commit records; the refreshes read the changelogs. A
+    The stream reads only the sources' commit records; the refreshes read the changelogs. A
     continuous job looks every half of the tightest target lag, leaving the other half to refresh.
     Each refresh that misses its target is passed to ``report``.
     """
-    source = chain[0].source
-    records = source.spark.readStream.text(f"{source.location}/{RECORD_FILES}")
+    sources = {source.location for derived in chain for source in derived.sources}
+    outside, spark = sources - {derived.table.location for derived in chain}, chain[0].table.spark
+    records = union_all(spark.readStream.text(f"{location}/{RECORD_FILES}") for location in sorted(outside))
     every = min(table.target_lag for table in chain) / 2 if continuous else None
 
     def refresh(*_) -> None:

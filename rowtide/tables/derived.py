@@ -95,6 +95,10 @@ class DerivedTable:
         self.table = LineageTable.create(source.spark, location, **self._declaration(source.snapshot()))
         self.target_lag = freshness.keep_target_lag(self.table, target_lag)
 
+    @property
+    def sources(self) -> tuple[LineageTable]:
+        return (self.source,)
+
     def _declaration(self, source: Snapshot) -> dict[str, Any]:
         """The schema and properties that the query gives over ``source``."""
         result = self._query(self._input(source))

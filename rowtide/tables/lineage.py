@@ -255,13 +255,14 @@ class LineageTable(BaseTable):
 
         return self.commit(change, step)
 
-    def overwrite(self, rows: DataFrame, *, step: Step | None = None) -> Snapshot:
-        """Replace all rows. Earlier commits stay readable, but there is no changelog across this."""
+    def overwrite(self, rows: DataFrame, *, step: Step | None = None, beside: Beside = None) -> Snapshot:
+        """Replace all rows, and the datasets given ``beside`` them. Earlier commits stay readable,
+        but there is no changelog across this."""
 
         def change(current: Snapshot) -> Snapshot:
             commit = current.next_commit()
-            part = self._stage_new(commit, rows)
-            rebuilt = replace(self._rebuilt(commit, part), changelog=(part,), sound_ids=True)
+            part, *others = self.stage_all(partial(self._stage_new, commit, rows), beside=beside)
+            rebuilt = replace(self._rebuilt(commit, part).replacing(*others), changelog=(part,), sound_ids=True)
             return replace(self._audited(current, rebuilt, rows), changelog=None)
 
         return self.commit(change, step)
