@@ -4,8 +4,9 @@ Spark has no notion of a current role, so the role is an argument. What comes ou
 views and exports; nothing here stops someone who can read the underlying files.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
+from dataclasses import field as attribute
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +15,14 @@ from pyspark.sql import functions as F
 from rowtide.functions.names import quoted, spelled_as, sql_text
 from rowtide.operators.evolution import Field
 from rowtide.operators.rows import all_of
+from rowtide.operators.skew import as_lookup, fits_broadcast
+from rowtide.sources.scratch import materialize_measured
 
 MASK, ROW_ACCESS, TAG = "MASK", "ROW_ACCESS", "TAG"
-ROLE = "role_name"
+ROLE, GRANTED = "role_name", "granted_value"
+
+# Reads the table of grants at a location as it is now: its rows, and how many there are.
+GrantReader = Callable[[str], tuple[DataFrame, int]]
 
 
 @dataclass(frozen=True)
@@ -25,6 +31,9 @@ class Policy:
 
     Where it is not true, a row policy hides the row and a mask shows its ``replacement``. Written
     as an OR of ANDs, a row policy folds to a plain comparison that is pushed down to the scan.
+
+    A row policy with ``grants``, the location of a table of roles and values, also shows a role
+    the rows whose value is granted to it at the time of reading.
     """
 
     name: str
@@ -32,6 +41,11 @@ class Policy:
     value_type: str
     allow_when: str
     replacement: str = "NULL"
+    grants: str | None = None
+
+    def __post_init__(self):
+        if self.grants is not None and self.kind != ROW_ACCESS:
+            raise ValueError("only a row policy can follow grants")
 
     def allows(self, role: str, value: str) -> str:
         return "(" + self.allow_when.replace("{role}", role).replace("{value}", value) + ")"
@@ -97,6 +111,7 @@ class Governance:
     fields: tuple[Field, ...]
     bindings: tuple[Binding, ...] = ()
     tags: tuple[Tag, ...] = ()
+    read_grants: GrantReader | None = attribute(default=None, compare=False, repr=False)
 
     def field(self, name: str) -> Field:
         fields = {field.name: field for field in self.fields}
@@ -146,10 +161,28 @@ class Governance:
     def visible(self, role: str = ROLE, prefix: str = "") -> Column:
         """Whether ``role``, a SQL expression, may see the row, or the struct that ``prefix`` leads into."""
         return all_of(
-            F.lit(False) if column is None else F.expr(policy.body(role, prefix + quoted(column)))
+            F.lit(False) if column is None else self._admits(policy, role, prefix + quoted(column))
             for policy, column in self._bound(ROW_ACCESS)
         )
 
+    def _admits(self, policy: Policy, role: str, value: str) -> Column:
+        """Grants are a subquery. Spark makes a semi-join of it, or drops it for a role that sees all."""
+        allowed = F.expr(policy.body(role, value))
+        if policy.grants is None:
+            return allowed
+        if self.read_grants is None:
+            raise ValueError(f"{policy.name} follows grants, so it must be bound to a table")
+        grants, count = self.read_grants(policy.grants)
+        granted = F.col(GRANTED).try_cast(policy.value_type)
+        if role == ROLE:
+            return allowed | F.struct(ROLE, F.expr(value)).isin(as_lookup(grants.select(ROLE, granted), count))
+        own = grants.where(F.col(ROLE) == F.expr(role)).select(granted)
+        if not fits_broadcast(own, count):
+            # One role's share of a large table is mostly small, which Spark sees once it is stored.
+            own, seen = materialize_measured(own.distinct())
+            count = seen["rows"]
+        return allowed | F.expr(value).isin(as_lookup(own, count))
+
     def masked_cells(self) -> Column:
         """How many of the row's cells are replaced for ``role_name``."""
         replaced = (
@@ -205,9 +238,9 @@ class Governance:
         return {"bindings": list(map(asdict, self.bindings)), "tags": list(map(asdict, self.tags))}
 
     @classmethod
-    def from_record(cls, fields: Sequence[Field], record: dict[str, Any]) -> Self:
+    def from_record(cls, fields: Sequence[Field], record: dict[str, Any], grants: GrantReader | None = None) -> Self:
         bindings = (Binding(Policy(**b["policy"]), b["column_id"]) for b in record.get("bindings", ()))
-        return cls(tuple(fields), tuple(bindings), tuple(Tag(**t) for t in record.get("tags", ())))
+        return cls(tuple(fields), tuple(bindings), tuple(Tag(**t) for t in record.get("tags", ())), grants)
 
 
 def policy_impact(

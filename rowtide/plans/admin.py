@@ -22,6 +22,7 @@ from rowtide.sources.literals import literal_rows
 from rowtide.sources.storage import Folder
 from rowtide.tables.base import BaseTable
 from rowtide.tables.freshness import history_of, keep_target_lag
+from rowtide.tables.grants import Grants
 from rowtide.tables.journal import JOURNAL_FOLDER
 from rowtide.tables.lineage import MARKS, LineageTable
 from rowtide.tables.publication import Publication
@@ -191,16 +192,24 @@ def expire_versions(spark: SparkSession, table: str, retain_from: int) -> DataFr
 
 
 def bind_policy(
-    spark: SparkSession, table: str, name: str, column: str, allow_when: str, mask_with: str | None = None
+    spark: SparkSession,
+    table: str,
+    name: str,
+    column: str,
+    allow_when: str,
+    mask_with: str | None = None,
+    grants: str | None = None,
 ) -> None:
     """Bind a row policy to a column, or a mask if a replacement is given; it replaces its namesake.
 
-    ``allow_when`` is a condition on {role} and the column's {value}.
+    ``allow_when`` is a condition on {role} and the column's {value}. A row policy may also follow
+    a table of ``grants``, which is begun if there is none.
     """
+    followed = None if grants is None else Grants(spark, grants).table.location
 
     def bind(rules: Governance) -> Governance:
         kind = ROW_ACCESS if mask_with is None else MASK
-        policy = Policy(name, kind, rules.field(column).type, allow_when, mask_with or "NULL")
+        policy = Policy(name, kind, rules.field(column).type, allow_when, mask_with or "NULL", followed)
         return rules.unbind(name).bind(policy, column)
 
     _open(spark, table).govern(bind)

@@ -12,11 +12,11 @@ from pyspark.sql.types import StructType
 from rowtide.functions.names import quoted
 from rowtide.operators.feed import is_insert
 from rowtide.operators.inspection import additive_roles, depends_only_on, same_when_optimized
-from rowtide.operators.policies import Governance
 from rowtide.operators.rows import all_of
 from rowtide.operators.skew import join_lookup
 from rowtide.sources.scratch import materialize_measured, short_lived_scratch
 from rowtide.tables import freshness
+from rowtide.tables.base import BaseTable
 from rowtide.tables.freshness import FULL, INCREMENTAL, INITIAL, NO_CHANGES
 from rowtide.tables.lineage import HistoryUnavailable, LineageTable
 from rowtide.tables.snapshot import INHERITED, OWNER, ROW_LINEAGE, Snapshot, Step
@@ -76,6 +76,7 @@ class DerivedTable:
     full. The query sees the source's declared columns, and its ``row_id`` if it has ids.
 
     A source with policies is only read as a ``role``, and the result holds what that role may see.
+    When a policy or one of its grants changes, the next refresh builds the table anew.
 
     ``definition`` stands for the query's logic: its SQL, or a version that is raised with it. When
     that or the result's columns change, the next refresh builds the table anew. A ``target_lag``
@@ -102,18 +103,20 @@ class DerivedTable:
     def _declaration(self, source: Snapshot) -> dict[str, Any]:
         """The schema and properties that the query gives over ``source``."""
         result = self._query(self._input(source))
+        policies = (binding.policy for binding in self.source.governance(source).bindings)
+        grants = [BaseTable(self.source.spark, p.grants).snapshot().commit_seq for p in policies if p.grants]
         properties = {
             OWNER: f"derived from {self.source.location}",
             DEFINITION: self._definition,
             RESULT: result.schema.toNullable().toDDL(),
-            SEEN_AS: repr((self._role, source.governance.get("bindings") or [])),
+            SEEN_AS: repr((self._role, source.governance.get("bindings") or [], *grants)),
             ROW_LINEAGE: INHERITED if "row_id" in result.columns else "false",
         }
         return {"schema": result.drop("row_id").schema, "properties": properties}
 
     def _seen(self, rows: DataFrame, snapshot: Snapshot) -> DataFrame:
         """Versions of the source's rows as the query gets them."""
-        governance = Governance.from_record(snapshot.fields, snapshot.governance)
+        governance = self.source.governance(snapshot)
         if governance.bindings and self._role is None:
             raise PermissionError(f"{self.source.location} has policies, so it is read as a role")
         ids = ["row_id"] if snapshot.has_row_ids else []
