@@ -213,11 +213,12 @@ def stream_lag_watch(spark: SparkSession, data_dir: str, last_lag: timedelta = t
     day by day. Before the last day the target lag is altered to ``last_lag``, to try the alarm."""
     (orders, _, output, checkpoint), landing = _locations(spark, data_dir), scratch_location(spark)
     table, changes = _enriched_table(spark, orders, output), CHANGES.load(spark, data_dir)
-    days = sorted(changes.select(floor_div(F.unix_micros("arrived_at"), MICROS_PER_DAY)).distinct().collect())
-    for (day,) in days:
+    arrivals = changes.select(floor_div(F.unix_micros("arrived_at"), MICROS_PER_DAY)).distinct()
+    days = sorted(day for (day,) in arrivals.collect())
+    for day in days:
         start, end = (F.timestamp_micros(F.lit(number * MICROS_PER_DAY)) for number in (day, day + 1))
         changes.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end)).write.parquet(landing, "append")
-        follow_enriched(spark, orders, landing, output, checkpoint, target_lag=last_lag if day in days[-1] else None)
+        follow_enriched(spark, orders, landing, output, checkpoint, target_lag=last_lag if day == days[-1] else None)
     feed_day = utc_date(F.timestamp_micros(F.col("reached")[ARRIVAL])).alias("feed_day")
     counts = (f"{kind}_rows" for kind in ("inserted", "deleted", "updated", "table"))
     return history_of(table).select(feed_day, *counts, "target_seconds", "lag_seconds", "missed_target")

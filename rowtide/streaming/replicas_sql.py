@@ -22,3 +22,23 @@ STREAM_REGION_SUMMARY = f"SELECT region, {TOTALS} FROM {state()} GROUP BY region
 STREAM_GOVERNED_REPLICAS = f"""
     SELECT role_name, row_id, {MASKED_SIX}
     FROM {per_role(state(), 'US_ANALYST', 'EU_ANALYST')} WHERE {VISIBLE}"""
+
+_ENRICHED = f"struct_pack(order_id, product_name, amount, region, order_month := {MONTH})"
+
+# What each day's refresh changes. How late it is depends on the clock.
+DAILY_REFRESH_COUNTS = f"""
+    WITH days AS (SELECT DISTINCT CAST(arrived_at AS DATE) AS feed_day FROM order_changes),
+    versions AS (
+        SELECT row_id, DATE '-infinity' AS day, 0 AS step, {_ENRICHED} AS image FROM customer_orders
+        UNION ALL
+        SELECT row_id, CAST(arrived_at AS DATE), 2 * commit_seq + CAST(change_type = 'INSERT' AS INT),
+               CASE WHEN change_type = 'INSERT' THEN {_ENRICHED} END
+        FROM order_changes
+    ), states AS (
+        SELECT feed_day, arg_max_null(image, step) FILTER (day < feed_day) AS old, arg_max_null(image, step) AS new
+        FROM days JOIN versions ON day <= feed_day GROUP BY feed_day, row_id
+    )
+    SELECT feed_day, count(new) FILTER (old IS NULL) AS inserted_rows, count(old) FILTER (new IS NULL) AS deleted_rows,
+           count(old) FILTER (new IS NOT NULL AND old IS DISTINCT FROM new) AS updated_rows, count(new) AS table_rows,
+           CAST(if(feed_day = (SELECT max(feed_day) FROM days), 0, 1200) AS BIGINT) AS target_seconds
+    FROM states GROUP BY feed_day"""

@@ -117,8 +117,8 @@ class JoinedTable:
         if until == reached:
             return NO_CHANGES
 
-        number = max(number or 0, before.progress.get(LAST_REFRESH, -1) + 1)
-        mode = INCREMENTAL if self._can_follow(latest[0], reached, until) else FULL if before.progress else INITIAL
+        number = max(number or 0, before.progress.get(LAST_REFRESH, before.commit_seq) + 1)
+        mode = INCREMENTAL if self._can_follow(latest[0], reached, until) else FULL if before.parts else INITIAL
         positions = dict(zip(SIDES, until, strict=True))
         for side, now, commit in zip(SIDES, latest, until, strict=True):
             if FEED in now.progress and commit == now.commit_seq:

@@ -11,7 +11,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.names import quoted
+from rowtide.functions.names import quoted, spelled_as
 from rowtide.operators.dml import assign
 from rowtide.operators.evolution import Field, conform
 from rowtide.operators.feed import commit_range, net_pairs
@@ -480,7 +480,7 @@ class LineageTable(BaseTable):
         if commit.properties.get(ROW_LINEAGE) != "true" or part.stats["with_id"] == part.rows:
             return part
         staged, no_id = self.scan([part]), F.col("row_id").isNull()
-        order = [*(name for name in order_by if name in commit.columns), *POSITION]
+        order = [*(name for name in order_by if _declares(commit, name)), *POSITION]
         numbered = number_rows(staged.where(no_id), commit.adding(part).next_row_id, order)
         return self._stage_rows(commit, staged.where(~no_id).unionByName(numbered))
 
@@ -509,7 +509,7 @@ class LineageTable(BaseTable):
         """Rows that are new to the table, in its columns and with their ids."""
         if "row_id" not in rows.columns and commit.has_row_ids:
             numbered = number_rows(rows, commit.next_row_id, order_by)
-            rows = numbered.drop(*(name for name in order_by if name not in commit.columns))
+            rows = numbered.drop(*(name for name in order_by if not _declares(commit, name)))
         ids = ["row_id"] if "row_id" in rows.columns else []
         fitted = conform(rows, commit.fields, keep=ids, run_time=run_time)
         return fitted.withColumn("commit_seq", F.lit(commit.commit_seq).cast("long"))
@@ -608,6 +608,10 @@ class LineageTable(BaseTable):
         return replace(commit.adding(rows, retired).replacing(marks), history_from=commit.commit_seq)
 
 
+def _declares(snapshot: Snapshot, name: str) -> bool:
+    return spelled_as(name, snapshot.columns) in snapshot.columns
+
+
 def _has_sound_ids(rows: DataFrame) -> bool:
     return audit_lineage(rows).stream_mode == "DEFAULT"
 

@@ -1,8 +1,7 @@
-"""Mirrors of any table, publications for other engines, and the end of old history."""
+"""Mirrors of any table, summaries for other engines, and the end of old history."""
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from rowtide import cli
 from rowtide.operators.evolution import add_column, drop_column, rename_column
@@ -10,9 +9,9 @@ from rowtide.sources.inputs import CHANGES, ORDERS, Dataset
 from rowtide.sources.literals import literal_rows
 from rowtide.streaming import mirrors, replicas
 from rowtide.tables.lineage import HistoryUnavailable
-from rowtide.tables.publication import Publication
 from rowtide.tables.retained import STREAMS, RetainedFeed
 from rowtide.tables.snapshot import ROWS
+from tests.lakehouses import write
 from tests.support import bag, files_below
 
 CHANGE = "commit_seq bigint, change_type string, id int"
@@ -42,6 +41,17 @@ def test_a_mirror_follows_rows_and_columns_through_stops_and_late_files(spark, t
     assert last.parts_of(ROWS) == first.parts_of(ROWS)
 
 
+def test_a_dropped_name_returns_with_another_type_and_a_late_file_still_has_the_old_one(spark, tmp_path):
+    feed, history = tmp_path / "a feed", {1: [drop_column("a")], 2: [add_column("a", "string")]}
+    initial = literal_rows(spark, [(1, 10), (2, 20)], "id int, a int")
+    files = {"1": ("int", (1, "INSERT", 3, 30)), "[3]": ("string", (3, "INSERT", 1, "x"))}
+    for batch in (files, {"late": ("int", (1, "INSERT", 4, 40))}):
+        for name, (kind, change) in batch.items():
+            write(Dataset("changes", f"{CHANGE}, a {kind}"), [change], feed / f"{name}.parquet")
+        copy = mirrors.mirror_table(initial, str(feed), ["id"], history, str(tmp_path / "copy"), str(tmp_path / "at"))
+    assert bag(copy.read(), "id", "a") == bag([(1, "x"), (2, None), (3, None), (4, None)])
+
+
 def test_a_linked_table_resumes_and_is_found_in_its_database(spark, tmp_path):
     log, folder = Dataset("log", "k string, at int, n int, alive boolean, v int"), str(tmp_path / "log")
     table = mirrors.LinkedTable("settings", "k string, v int", ["k"], [mirrors.Feed(log, folder, "at", "n", "alive")])
@@ -61,28 +71,6 @@ def test_one_table_is_linked_from_the_command_line(spark, tmp_path):
     assert bag(spark.table("shop.prices")) == bag([(1, 6)])
 
 
-def test_a_publication_rewrites_changed_partitions_only_and_survives_a_failure(spark, home):
-    def rows(*values):
-        return literal_rows(spark, values, "month string, a int, b int")
-
-    publication = Publication.of(rows(), home, "month")
-    publication.publish(rows(("jan", 1, None), ("f/b", 2, 2), ("mar", 3, 3), (None, 4, 4)), "published")
-    before, second = files_below(home), [("jan", None, 1), ("f/b", 2, 2), (None, 4, 4)]
-    publication.publish(rows(*second), "published")
-    assert before.items() <= files_below(home).items()
-    assert bag(publication.contents(), "value", "publication_no") == bag([("jan", 2), ("f/b", 1), (None, 1)])
-
-    before = files_below(home)
-    publication.publish(rows(*second[::-1]), "published")
-    assert files_below(home) == before
-    with pytest.raises(Exception, match="broken"):
-        publication.publish(rows(*second).withColumn("a", F.raise_error("broken").cast("int")), "published")
-    published = spark.table("published")
-    assert bag(published, "month", "a", "b") == bag(second)
-    assert bag(read_with_duckdb(published.inputFiles(), "month, a, b")) == bag(second)
-    assert [publication.files(number).agg(F.sum("row_count")).first()[0] for number in (1, 2)] == [4, 3]
-
-
 def test_another_engine_reads_the_streamed_summary(spark, small_dir, tmp_path):
     places = ORDERS.path(small_dir), CHANGES.path(small_dir), str(tmp_path / "summary"), str(tmp_path / "position")
     summary = replicas.follow_region_summary(spark, *places, name="live_summary")
@@ -90,13 +78,6 @@ def test_another_engine_reads_the_streamed_summary(spark, small_dir, tmp_path):
     assert bag(read_with_duckdb(files, "region, total_orders, total_revenue")) == bag(summary.read())
 
 
-def test_another_engine_reads_the_streamed_enriched_orders(spark, small_dir, tmp_path):
-    places = ORDERS.path(small_dir), CHANGES.path(small_dir), str(tmp_path / "table"), str(tmp_path / "position")
-    table = replicas.follow_enriched(spark, *places, publish_to=str(tmp_path / "published"), name="live_orders")
-    files = spark.table("live_orders").inputFiles()
-    assert bag(read_with_duckdb(files, "row_id, order_month")) == bag(table.read(), "row_id", "order_month")
-
-
 def test_expiry_keeps_what_the_remaining_streams_need(spark, home):
     base = literal_rows(spark, [(0, "a"), (1, "b")], "row_id bigint, v string")
     changes = [(9, 1, "INSERT", "c"), (9, 2, "DELETE", "c"), (0, 2, "INSERT", "A"), *[(1, 4, "DELETE", "b")] * 2]

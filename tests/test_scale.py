@@ -1,16 +1,17 @@
 """Hot keys, lost tasks and plan shapes: what has to hold on a cluster."""
 
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from rowtide.operators import skew
+from rowtide.operators import bloom, skew
 from rowtide.operators.graph import connected_components
 from rowtide.operators.inspection import broadcast_threshold, estimated_bytes
 from rowtide.operators.marks import live_rows, marked_runs
-from rowtide.operators.merge import Merge, when_matched_delete
+from rowtide.operators.merge import Merge, source, when_matched_delete, when_matched_update, when_not_matched_insert
 from rowtide.operators.numbering import number_rows, running_offset
 from rowtide.plans import audits, capture, everyday, governance, merge_on_read, schemas
 from rowtide.sources.inputs import DELETE_MARKS, ORDERS
@@ -34,6 +35,17 @@ def wide(unforgiving):
     return session
 
 
+def failing_once(rows):
+    """The same rows, from tasks whose first attempt dies at its end."""
+
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    return rows.mapInArrow(fail_once, rows.schema)
+
+
 def largest_task(rows) -> int:
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
@@ -109,13 +121,8 @@ def test_a_huge_count_is_repeated_by_many_tasks(wide):
 
 
 def test_ids_are_consecutive_and_ordered_even_if_every_task_fails_once(spark):
-    def fail_once(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("executor lost")
-
     shuffled = spark.range(5000, numPartitions=4).select((F.col("id") * 7919 % 5000).alias("k"))
-    numbered = number_rows(shuffled.mapInArrow(fail_once, "k bigint"), first=-10, order_by=["k"])
+    numbered = number_rows(failing_once(shuffled), first=-10, order_by=["k"])
     assert bag(numbered, "k", "row_id") == bag((k, k - 10) for k in range(5000))
 
 
@@ -145,11 +152,56 @@ def test_runs_of_marks_are_joined_across_blocks(spark):
 def test_a_small_merge_neither_shuffles_its_target_nor_reads_all_of_it(spark, sample_dir):
     incoming = literal_rows(spark, [(40,), (44,)], "row_id bigint")
     merge = Merge(ORDERS.load(spark, sample_dir), incoming, ["row_id"], [when_matched_delete()])
-    plan = plan_of(merge.deleted())
+    plan = plan_of(merge.joined())
     assert "Exchange hashpartitioning" not in plan
     assert "GreaterThanOrEqual(row_id,40), LessThanOrEqual(row_id,44)" in plan
 
 
+def test_a_large_merge_filters_its_target_as_it_is_read_and_joins_it_once(unforgiving, home):
+    unforgiving.range(100_000).selectExpr("int(id) AS k", "id AS v").write.parquet(home)
+    incoming = unforgiving.range(0, 110_000, 50).selectExpr("id AS K", "-id AS v")
+    values, is_even = {"V": source("v")}, source("K") % 100 == 0
+    clauses = [when_matched_delete(is_even), when_matched_update(values), when_not_matched_insert(values)]
+    merge = Merge(unforgiving.read.parquet(home), incoming, ["K"], clauses)
+    above_scan, _ = plan_of(merge.joined()).split(home)
+    assert above_scan.index("Exchange hashpartitioning") < above_scan.index("_bloom_words")
+    outcomes = [merge.deleted(), merge.updated().where("v = -k"), merge.inserted(), merge.rejected()]
+    assert [rows.count() for rows in outcomes] == [1000, 1000, 200, 0]
+    assert not any(home in plan_of(rows) for rows in outcomes)
+
+
+def test_a_bloom_filter_passes_every_key_and_few_others_and_has_a_bounded_size(spark, monkeypatch):
+    rows = spark.range(200_000).selectExpr("id", "nullif(string(id % 7), '0') AS s")
+    keys = rows.where("id % 20 = 0").withColumn("id", F.col("id").cast("decimal(9,0)"))
+    found = bloom.key_filter(rows, keys, ["id", "s"], 10_000)
+    assert 10_000 <= found.passed(rows).count() < 12_000 and found.stopped(rows).where("id % 20 = 0").isEmpty()
+    monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", 8000)
+    assert bloom.key_filter(rows, keys, ["id"], 10_000).pages.agg(F.sum(F.size("_bloom_words"))).first()[0] == 1000
+    assert bloom.key_filter(rows, keys, ["id"], 40_000) is None
+
+
+@pytest.mark.parametrize("origin", ["files", "range"])
+def test_an_unordered_load_stores_its_rows_once_and_a_retry_gives_the_same_ids(spark, home, origin):
+    session = spark.newSession()
+    rows = session.range(30_000, numPartitions=3).selectExpr("md5(string(id)) AS k")
+    if origin == "files":
+        rows.write.option("parquet.block.size", 50_000).parquet(home)
+        rows = session.read.parquet(home).select(F.upper("k").alias("k"))
+    with mock.patch("rowtide.operators.numbering.materialize", side_effect=AssertionError("stored twice")):
+        numbered = number_rows(rows, first=5)
+    first = bag(numbered)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "60k")
+    assert bag(failing_once(numbered)) == first
+    assert sorted(row_id for _, row_id in first) == list(range(5, 30_005))
+
+
+def test_a_file_that_is_read_twice_and_one_without_row_places_still_get_consecutive_ids(spark, home):
+    spark.range(50).coalesce(1).write.parquet(home)
+    spark.range(100).write.json(f"{home}-json")
+    for rows in (spark.read.parquet(*spark.read.parquet(home).inputFiles() * 2), spark.read.json(f"{home}-json")):
+        assert bag(number_rows(rows), "row_id") == bag((n,) for n in range(rows.count()))
+
+
 def test_only_parts_with_marks_meet_the_join(spark, home):
     table = LineageTable.create(spark, home, "k bigint")
     old, recent = (table.append(spark.range(n, n + 10).toDF("k")).parts[-1] for n in (0, 10))
