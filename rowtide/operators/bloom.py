@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.names import quoted
+from rowtide.sources.scratch import materialize
 
 BITS_PER_KEY = 16
 # A filter never grows beyond this. More keys get fewer bits each, until too few are left to be of use.
@@ -23,7 +24,7 @@ WORDS_PER_PAGE = 512
 
 @dataclass(frozen=True)
 class KeyFilter:
-    """The ``pages`` of a filter, and the condition under which a row ``may_match`` one of its keys."""
+    """The stored ``pages`` of a filter, and the condition under which a row ``may_match`` one of its keys."""
 
     pages: DataFrame
     may_match: Column
@@ -58,4 +59,5 @@ def key_filter(rows: DataFrame, keys: DataFrame, on: Sequence[str], count: int)
     in_order = F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"]
     pages = filled.groupBy(page_of(F.col("id")).alias("_bloom_page")).agg(in_order.alias("_bloom_words"))
     held = F.get("_bloom_words", (word % WORDS_PER_PAGE).cast("int"))
-    return KeyFilter(pages, (page_of(word) == F.col("_bloom_page")) & (mask.bitwiseAND(F.bitwise_not(held)) == 0))
+    has_all_bits = mask.bitwiseAND(F.bitwise_not(held)) == 0
+    return KeyFilter(materialize(pages), (page_of(word) == F.col("_bloom_page")) & has_all_bits)

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.names import quoted
-from rowtide.operators.bloom import key_filter
-from rowtide.operators.inspection import broadcast_threshold, estimated_bytes
+from rowtide.operators.bloom import KeyFilter, key_filter
+from rowtide.operators.inspection import broadcast_threshold, estimated_bytes, projected_from
 from rowtide.operators.rows import all_of, union_all
 from rowtide.sources.literals import literal_rows
 
@@ -29,7 +29,8 @@ def checked_count(rows: DataFrame, count: int | None) -> int:
     """``count`` if it is known. Otherwise the rows are counted, but only where their files are
     small enough to invite a broadcast, which makes the count cheap."""
     if count is None and _small_on_disk(rows):
-        return rows.count()
+        # One task adds up the footers of a few small files in one job instead of two.
+        return (rows.coalesce(1) if projected_from(rows) else rows).count()
     return count or 0
 
 
@@ -48,6 +49,11 @@ def as_lookup(rows: DataFrame, count: int | None = None) -> DataFrame:
     return rows.hint("merge") if checked_count(rows, count) > MAX_BROADCAST_ROWS else rows
 
 
+def _prefilter(rows: DataFrame, keys: DataFrame, on: Sequence[str], count: int | None) -> KeyFilter | None:
+    """A Bloom filter of the ``keys``, unless the ``rows`` are too few to be worth one."""
+    return key_filter(rows, keys, on, count) if count and not _small_on_disk(rows) else None
+
+
 def narrow_to(rows: DataFrame, keys: DataFrame, count: int | None = None) -> DataFrame:
     """Drop rows that have none of the ``keys``, which may repeat, as far as that takes no shuffle.
 
@@ -56,7 +62,7 @@ def narrow_to(rows: DataFrame, keys: DataFrame, count: int | None = None) -> Dat
     """
     if fits_broadcast(keys, count):
         return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(*map(quoted, rows.columns))
-    bloom = key_filter(rows, keys, keys.columns, count or 0)
+    bloom = _prefilter(rows, keys, keys.columns, count)
     return rows if bloom is None else bloom.passed(rows)
 
 
@@ -145,7 +151,7 @@ def join_sparse(
     If it is too large to broadcast, a Bloom filter of its keys is applied as the rows are read, and
     only those that pass are shuffled. A left or anti join reads the others in a second scan.
     """
-    bloom = None if fits_broadcast(lookup, count) else key_filter(rows, lookup, on, count)
+    bloom = None if fits_broadcast(lookup, count) else _prefilter(rows, lookup, on, count)
     candidates = rows if bloom is None else bloom.passed(rows)
     joined = join_lookup(candidates, lookup, on, how, null_safe=null_safe, count=count)
     return joined if bloom is None or how in ("inner", "left_semi") else union_all([joined, bloom.stopped(rows)])
