@@ -149,8 +149,11 @@ class LineageTable(BaseTable):
         self.require_history(after, until)
         latest = self.snapshot()
         version = image([*POSITION, "row_id", *latest.columns])
-        gone = self._superseded(after, until if after >= 0 else after, latest.fields).where(F.col(WRITTEN) <= after)
-        come = commit_range(self.read(as_of=until), after if after >= 0 else None)
+        gone = self.no_rows(latest.fields)
+        come = self.read(as_of=until) if after < until else gone
+        if after >= 0:
+            gone = self._superseded(after, until, latest.fields).where(F.col(WRITTEN) <= after)
+            come = commit_range(come, after)
         return union_all([gone.select(version.alias("old")), come.select(version.alias("new"))])
 
     def last_written(self, kind: str) -> DataFrame:

@@ -91,6 +91,10 @@ class Publication(BaseTable):
         places = ((Folder(self.spark, folder), self._place(then, value)) for value, folder in partitions)
         return list_files(self.spark, [(aside if aside.exists() else shown).location for aside, shown in places])
 
+    def unused_folders(self, records: int = 1) -> list[str]:
+        """None while a publication is unfinished, since undoing it needs the partitions that it set aside."""
+        return [] if self.snapshot().parts_of(PLANNED) else super().unused_folders(records)
+
     def publish(self, rows: DataFrame, name: str, number: int | None = None) -> Snapshot:
         """Make ``rows`` what readers of the output, and of the catalog table ``name``, find.
 

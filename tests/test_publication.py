@@ -72,6 +72,7 @@ def test_a_failure_in_writing_or_between_two_renames_leaves_the_last_publication
         assert files_below(home) == before
     assert bag(spark.table("survivor"), "month", "a", "b") == bag(FIRST)
     publish_with_failing_moves(range(2, 99))
+    assert publication.unused_folders() == []
     publication.publish(rows(SECOND), "survivor")
     assert read_with_duckdb(home) == bag(SECOND)
 
