@@ -62,6 +62,10 @@ class LinkedTable:
     initial: str | None = None
 
 
+def _open_database(spark: SparkSession, database: str, location: str) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION {sql_text(location)}", {"name": database})
+
+
 def link_database(
     spark: SparkSession, tables: Sequence[LinkedTable], output: str, database: str, pace: Pace = CATCH_UP
 ) -> dict[str, Replica]:
@@ -70,7 +74,7 @@ def link_database(
     Every table is a stream of its own with its own saved position. Null keys equal each other.
     The replicas are bucketed by key, so a read of a view shuffles only the changes not yet settled.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION {sql_text(output)}", {"name": database})
+    _open_database(spark, database, output)
 
     def link(table: LinkedTable) -> Replica:
         own = spark.read.schema(table.schema)
@@ -109,6 +113,14 @@ def link_table(
     return link_database(spark, [table], output, database, pace)[name]
 
 
+def settle_link(spark: SparkSession, name: str, output: str, database: str) -> None:
+    """Fold a linked table's pending changes into its buckets now, such as ahead of heavy reading."""
+    replica = Replica.open(spark, f"{output}/{name}/table")
+    replica.settle()
+    _open_database(spark, database, output)
+    register_view(replica, database, name)
+
+
 class Schemas:
     """A table's columns at each commit, from its first ones and the changes made after given commits."""
 
@@ -196,3 +208,19 @@ def linked_database_sync(spark: SparkSession, data_dir: str, database: str = "li
     rows = union_all(view.withColumn("table_name", F.lit(name)) for name, view in views.items())
     leading = ("table_name", "row_id", "file_id", "row_pos")
     return rows.select(*leading, *(name for name in rows.columns if name not in leading))
+
+
+def settled_replica_query(
+    spark: SparkSession, data_dir: str, settled_at: int = 100, region: str = "US", database: str = "settled"
+) -> DataFrame:
+    """One region's orders as a SQL user gets them from the view of a replica, which has settled the
+    commits up to ``settled_at`` into its buckets and holds the later ones as pending changes."""
+    work, orders, changes = scratch_location(spark), ORDERS.load(spark, data_dir), CHANGES.load(spark, data_dir)
+    replica = Replica.seeded(spark, f"{work}/table", orders, ["row_id"], "orders mirror", {BUCKETED: "true"})
+    versions = feed.as_versions(changes, orders.drop("row_id").columns)
+    replica.apply(feed.commit_range(versions, until=settled_at))
+    replica.settle()
+    replica.apply(feed.commit_range(versions, after=settled_at))
+    _open_database(spark, database, work)
+    register_view(replica, database, "orders")
+    return spark.sql(f"SELECT * FROM {quoted(database)}.orders WHERE region = :region", {"region": region})

@@ -12,3 +12,5 @@ LINKED_DATABASE_SYNC = f"""
         UNION ALL BY NAME
         SELECT 'RULES' AS table_name, {_RULE}, tag_value FROM governance_log
         QUALIFY row_number() OVER (PARTITION BY {_RULE} ORDER BY logged_at DESC, event_id DESC) = 1 AND is_set)"""
+
+SETTLED_REPLICA_QUERY = f"SELECT row_id, {SIX} FROM {state()} WHERE region = 'US'"

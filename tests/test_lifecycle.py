@@ -12,7 +12,7 @@ from rowtide.tables.lineage import HistoryUnavailable
 from rowtide.tables.retained import STREAMS, RetainedFeed
 from rowtide.tables.snapshot import ROWS
 from tests.lakehouses import write
-from tests.support import bag, files_below
+from tests.support import bag, plan_of
 
 CHANGE = "commit_seq bigint, change_type string, id int"
 
@@ -69,6 +69,8 @@ def test_one_table_is_linked_from_the_command_line(spark, tmp_path):
     table = ["--name", "prices", "--schema", "id int, v int", "--key", "id", "--changes", feed]
     cli.main(["link_table", *table, "--output", str(tmp_path / "linked"), "--database", "shop"])
     assert bag(spark.table("shop.prices")) == bag([(1, 6)])
+    cli.main(["settle_link", "--name", "prices", "--output", str(tmp_path / "linked"), "--database", "shop"])
+    assert bag(spark.table("shop.prices")) == bag([(1, 6)]) and "Join" not in plan_of(spark.table("shop.prices"))
 
 
 def test_another_engine_reads_the_streamed_summary(spark, small_dir, tmp_path):
