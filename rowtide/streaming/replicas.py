@@ -13,7 +13,7 @@ from rowtide.operators import feed
 from rowtide.operators.policies import ROLE
 from rowtide.operators.rows import has_key, image, union_all
 from rowtide.plans.governance import orders_governance
-from rowtide.plans.orders import ENRICHED_COLUMNS, ORDER_ROW, REGION_TOTALS, enrich
+from rowtide.plans.orders import ORDER_ROW, REGION_TOTALS, enrich
 from rowtide.plans.targets import KEY, TARGET_ROW, VALUES
 from rowtide.session import in_parallel
 from rowtide.sources.inputs import CHANGES, ORDER_COLUMNS, ORDERS, TARGET
