@@ -17,7 +17,7 @@ from tests.llm.corpora import documents, odd_rows, with_clashes
 from tests.support import bag, plan_of
 
 PIECES = [
-    *("password", "PassWd", "secret", "TOKEN", "api_key", "apikey", "toKen", "AKIA", "akia"),
+    *("password", "PassWd", "secret", "TOKEN", "api_key", "apikey", "to\N{KELVIN SIGN}en", "AKIA", "akia"),
     *(" ", "  ", "=", ":", '"', "'", "\n", "é", "😀", "-", "/", "x"),
     *("0123456789", "abcdef", "ABCDEFGH", "deadbeefdeadbeef", "ghp_", "://", "@"),
 ]
