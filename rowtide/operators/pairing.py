@@ -33,7 +33,7 @@ def pair_by(pairs: DataFrame, key: Sequence[str]) -> DataFrame:
     met, seen = materialize_measured(met, crowded=F.count_if("_crowded"))
     found = [pairs.where(~is_candidate), met.where("NOT _crowded")]
     if seen["crowded"]:
-        keys = met.where("_crowded").select("_key")
+        keys = materialize(met.where("_crowded").select("_key"))
         found.append(join_lookup(candidates, keys, "_key", "left_semi", count=seen["crowded"]))
     return union_all(rows.select("old", "new") for rows in found)
 

@@ -1,10 +1,11 @@
 """Joins and fan-outs that stay balanced when a few keys hold most of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from rowtide.functions.names import quoted
 from rowtide.operators.bloom import KeyFilter, key_filter
@@ -101,8 +102,15 @@ def row_spread(rows: DataFrame) -> Column:
 
     The input partition spreads even exact copies, and a row's ids spread those of one partition.
     """
-    ids = (quoted(name) for name, data_type in rows.dtypes if data_type == "bigint")
-    return F.spark_partition_id().cast("long") + F.hash(F.lit(0), *ids)
+
+    def ids(columns: StructType, prefix: str = "") -> Iterator[str]:
+        for column in columns:
+            if isinstance(column.dataType, StructType):
+                yield from ids(column.dataType, f"{prefix}{quoted(column.name)}.")
+            elif column.dataType == LongType():
+                yield prefix + quoted(column.name)
+
+    return F.spark_partition_id().cast("long") + F.hash(F.lit(0), *ids(rows.schema))
 
 
 def join_lookup(
