@@ -16,7 +16,7 @@ from rowtide.operators.inspection import broadcast_threshold
 from rowtide.operators.numbering import over_commits
 from rowtide.operators.pairs import differs
 from rowtide.operators.rows import image
-from rowtide.operators.skew import fits_broadcast
+from rowtide.operators.skew import checked_count, fits_broadcast, one_task_if_few
 from rowtide.sources.scratch import materialize_measured
 
 POSITION = ("file_id", "row_pos")
@@ -41,9 +41,9 @@ def live_rows(
     lets far more tables be read with a broadcast and no shuffle of their rows. If even the bitmaps
     are too many, only the rows of files that have a mark are shuffled.
     """
-    rows = commit_range(stored, until=commit)
+    rows, count = commit_range(stored, until=commit), checked_count(marks, count)
     bitmaps = (
-        commit_range(marks, until=commit)
+        commit_range(one_task_if_few(marks, count), until=commit)
         .groupBy(F.col("file_id").alias("_file"), _word().alias("_word"))
         .agg(F.bit_or(_bit()).alias("_bits"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.names import quoted, spelled_as
 from rowtide.operators.dml import matches
 from rowtide.operators.rows import has_key, image, key_range, respelled, union_all, within_range
-from rowtide.operators.skew import as_lookup, join_lookup, join_sparse
+from rowtide.operators.skew import as_lookup, join_lookup, join_sparse, one_task_if_few
 from rowtide.sources.scratch import materialize_measured
 
 # For each source row, the clause that it fires if the target has its key, and if it has not.
@@ -100,12 +100,13 @@ class Merge:
         fired = packed.select(*self._on, "_source").select("*", *outcomes)
         self._incoming, measured = materialize_measured(fired, **key_range(fired, self._on[0]))
         self._nearby, self._rows = within_range(target, self._on[0], measured), measured["rows"]
-        by_key = self._incoming.where(has_key(self._on)).groupBy(*self._on)
+        keyed = self._incoming.where(has_key(self._on)).drop("_source")
+        by_key = one_task_if_few(keyed, self._rows).groupBy(*self._on)
         counts = by_key.agg(*(F.count(outcome).alias(f"{outcome}_rows") for outcome in OUTCOMES))
         self._crowded, crowded = materialize_measured(counts.where(F.greatest("_matched_rows", "_absent_rows") > 1))
         self._crowded_keys = crowded["rows"]
         self._met, met = materialize_measured(self.joined())
-        self._known = as_lookup(self._met.select(*self._on).distinct(), met["rows"])
+        self._known = as_lookup(one_task_if_few(self._met.select(*self._on), met["rows"]).distinct(), met["rows"])
         if self._crowded_keys and not tolerate_conflicts and (keys := self._disputed().count()):
             raise MergeConflict(f"{keys} keys have several acting source rows")
 

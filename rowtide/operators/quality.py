@@ -74,9 +74,18 @@ class LineageAudit:
 
 
 def audit_lineage(rows: DataFrame) -> LineageAudit:
-    """Check that every row has a ``row_id`` of its own. Only that column is read."""
-    total, with_id, ids, highest = rows.agg(
-        F.count(F.lit(1)), F.count("row_id"), F.count_distinct("row_id"), F.max("row_id")
-    ).first()
+    """Check that every row has a ``row_id`` of its own.
+
+    Only that column is read, and neighbouring ids share a word of a bitmap before they are shuffled.
+    """
+    bit = F.expr("shiftleft(1L, cast(row_id & 63 AS int))")
+    words = rows.groupBy(F.shiftright("row_id", 6)).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count("row_id").alias("with_id"),
+        F.bit_count(F.bit_or(bit)).alias("ids"),
+        F.max("row_id").alias("highest"),
+    )
+    sums = (F.coalesce(F.sum(name), F.lit(0)) for name in ("total", "with_id", "ids"))
+    total, with_id, ids, highest = words.agg(*sums, F.max("highest")).first()
     next_row_id = None if highest is None else highest + 1
     return LineageAudit(total, total - with_id, with_id - ids, next_row_id)

@@ -20,6 +20,7 @@ SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 50
 MAX_SALTED_KEYS = 10_000
 COPIES_PER_CHUNK = 10_000
+ONE_TASK_ROWS = 500_000
 
 
 def _small_on_disk(rows: DataFrame) -> bool:
@@ -50,6 +51,11 @@ def as_lookup(rows: DataFrame, count: int | None = None) -> DataFrame:
     return rows.hint("merge") if checked_count(rows, count) > MAX_BROADCAST_ROWS else rows
 
 
+def one_task_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """``rows`` for an aggregate. A small commit's few rows go to one task, which then needs no shuffle."""
+    return rows.coalesce(1) if _small_on_disk(rows) and checked_count(rows, count) <= ONE_TASK_ROWS else rows
+
+
 def _prefilter(rows: DataFrame, keys: DataFrame, on: Sequence[str], count: int | None) -> KeyFilter | None:
     """A Bloom filter of the ``keys``, unless the ``rows`` are too few to be worth one."""
     return key_filter(rows, keys, on, count) if count and not _small_on_disk(rows) else None

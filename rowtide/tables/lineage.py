@@ -22,8 +22,7 @@ from rowtide.operators.numbering import number_rows, position_in_task
 from rowtide.operators.pairs import has_old
 from rowtide.operators.quality import audit_lineage
 from rowtide.operators.rows import image, respelled, union_all
-from rowtide.operators.skew import as_lookup, checked_count, join_lookup, join_sparse
-from rowtide.session import in_parallel
+from rowtide.operators.skew import as_lookup, checked_count, join_lookup, join_sparse, one_task_if_few
 from rowtide.sources.scratch import materialize_measured
 from rowtide.tables.base import PARTS_BEFORE_PACKING, BaseTable, Beside, Change
 from rowtide.tables.snapshot import KEY_COLUMNS, QUARANTINE, ROW_LINEAGE, ROWS, Part, Snapshot, Step
@@ -225,9 +224,8 @@ class LineageTable(BaseTable):
             # Marks count too: a new file must not take the id that a stray mark points to.
             both = union_all([self.scan([rows]).withColumn("held", F.lit(1)), self.scan([marks])])
             sizes = both.agg(F.count("held"), F.count(F.lit(1)), *map(F.max, ("file_id", "row_id", "commit_seq")))
-            (held, total, file_id, row_id, commit), sound = in_parallel(
-                self.spark, sizes.first, lambda: _has_sound_ids(live_rows(self.scan([rows]), self.scan([marks])))
-            )
+            held, total, file_id, row_id, commit = sizes.first()
+            sound = _has_sound_ids(live_rows(self.scan([rows]), self.scan([marks]), count=total - held), held)
             stats, commit = {"rows": held, "highest_file_id": file_id, "highest_row_id": row_id}, commit or 0
             attached = current.adding(
                 replace(rows, stats=stats), replace(marks, stats={"rows": total - held, "last_commit": commit})
@@ -500,7 +498,7 @@ class LineageTable(BaseTable):
         lowest, highest = part.stats["lowest_row_id"], part.stats["highest_row_id"]
         all_new = before.highest_row_id is None or lowest > before.highest_row_id
         rows = self.scan([part]) if all_new else self.live(after).where(F.col("row_id").between(lowest, highest))
-        return replace(after, sound_ids=_has_sound_ids(rows))
+        return replace(after, sound_ids=_has_sound_ids(rows, part.rows if all_new else after.count(ROWS)))
 
     def _fresh(
         self,
@@ -615,8 +613,8 @@ def _declares(snapshot: Snapshot, name: str) -> bool:
     return spelled_as(name, snapshot.columns) in snapshot.columns
 
 
-def _has_sound_ids(rows: DataFrame) -> bool:
-    return audit_lineage(rows).stream_mode == "DEFAULT"
+def _has_sound_ids(rows: DataFrame, count: int) -> bool:
+    return audit_lineage(one_task_if_few(rows.select("row_id"), count)).stream_mode == "DEFAULT"
 
 
 def _gathered(rows: DataFrame) -> DataFrame:
