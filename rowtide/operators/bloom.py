@@ -40,13 +40,14 @@ class KeyFilter:
 
 def key_filter(rows: DataFrame, keys: DataFrame, on: Sequence[str], count: int) -> KeyFilter | None:
     """A filter for ``rows`` of at most ``count`` ``keys``; None if none within the size bound would help,
-    or if keys that are equal under their collation could hash apart."""
-    names = list(map(quoted, on))
-    compared_as = rows.select(names).union(keys.select(names)).schema
+    or if equal keys could hash apart, as text can under a collation or when it meets another type."""
+    own, theirs = (side.select(*map(quoted, on)) for side in (rows, keys))
+    types = [{one, other} for (_, one), (_, other) in zip(own.dtypes, theirs.dtypes, strict=True)]
+    unsafe = any("collate" in str(both) or {"string"} < both for both in types)
     words = min(math.ceil(count * BITS_PER_KEY / 64), MAX_FILTER_BYTES // 8)
-    if not count or 64 * words < MIN_BITS_PER_KEY * count or "collate" in compared_as.simpleString():
+    if not count or 64 * words < MIN_BITS_PER_KEY * count or unsafe:
         return None
-    digest = F.xxhash64(*(F.col(quoted(column.name)).cast(column.dataType) for column in compared_as))
+    digest = F.xxhash64(*(F.col(quoted(column.name)).cast(column.dataType) for column in own.union(theirs).schema))
     word, probes = F.pmod(digest, F.lit(words)), min(math.ceil(24 * words / count), 5)
     places = (F.shiftright(F.hash(digest), 6 * probe).bitwiseAND(63) for probe in range(probes))
     mask = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))

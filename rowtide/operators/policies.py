@@ -58,7 +58,7 @@ class Policy:
         return f"CASE WHEN {self.allows(role, value)} THEN {value} ELSE {hidden} END"
 
     def create_function(self, spark: SparkSession) -> None:
-        """Offer the policy to SQL as ``name(role, value)``, which the optimizer inlines."""
+        """Offer the policy to SQL as ``name(role, value)``, which the optimizer inlines. It knows no grants."""
         returns = "boolean" if self.kind == ROW_ACCESS else self.value_type
         spark.sql(
             f"CREATE OR REPLACE TEMPORARY FUNCTION {quoted(self.name)}"

@@ -34,13 +34,14 @@ def refresh_join(
 ) -> JoinedTable:
     """Build the join of any two tables, or bring it up to date from their new commits.
 
-    It has the left table's columns and the ``right_columns``. With ``count``, the matches are
-    counted under that name instead of being listed, and ``sums`` are written name=column.
+    A join column that the tables name differently is written left=right. The result has the left
+    table's columns and the ``right_columns``. With ``count``, the matches are counted under that
+    name instead of being listed, and ``sums`` are written name=column.
     """
     first, second = LineageTable.open(spark, left), LineageTable.open(spark, right)
-    columns = first.snapshot().columns
-    key, totals = [spelled_as(name, columns) for name in on], dict(text.split("=", 1) for text in sums)
-    joined = JoinedTable(first, second, output, Join(key, columns, right_columns, count, totals, how))
+    columns, totals = first.snapshot().columns, dict(text.split("=", 1) for text in sums)
+    own, theirs = [spelled_as(pair.split("=")[0], columns) for pair in on], [pair.split("=")[-1] for pair in on]
+    joined = JoinedTable(first, second, output, Join(own, columns, right_columns, count, totals, how, theirs))
     log.info("%s: %s", joined.table.location, joined.refresh())
     return joined
 

@@ -44,11 +44,14 @@ def publish_table(
 def publish_enriched(
     spark: SparkSession, orders: str, changes: str, output: str, commits: Sequence[int], name: str = "enriched_orders"
 ) -> Publication:
-    """Bring the enriched orders to each of the commits and then to the feed's end, publishing by month."""
+    """Bring the enriched orders to each of the commits and then to the feed's end, publishing by month.
+
+    The table that is published from is kept beside the ``output``, under a name that ends in _maintained.
+    """
     for number, commit in enumerate([*commits, None], 1):
-        table = refresh_enriched(spark, orders, changes, f"{output}/maintained", commit)
+        table = refresh_enriched(spark, orders, changes, f"{output.rstrip('/')}_maintained", commit)
         rows = table.read().select("row_id", *ENRICHED_COLUMNS)
-        publication = Publication.of(rows, f"{output}/published", "order_month")
+        publication = Publication.of(rows, output, "order_month")
         publication.publish(rows, name, number)
     return publication
 

@@ -77,9 +77,12 @@ def show_streams(spark: SparkSession, table: str) -> DataFrame:
     return literal_rows(spark, map(describe, TableStream.all_on(opened)), STREAMS_SCHEMA)
 
 
-def stream_changes(spark: SparkSession, table: str, name: str, role: str = "") -> DataFrame:
-    """The net changes that wait in a stream, as a role sees them. Looking does not consume them."""
-    return _labelled(TableStream(LineageTable.open(spark, table), name).read(role))
+def stream_changes(spark: SparkSession, table: str, name: str, role: str = "", key: Sequence[str] = ()) -> DataFrame:
+    """The net changes that wait in a stream, as a role sees them. Looking does not consume them.
+
+    With a ``key`` to fall back on, updates and deletes show even if the row ids are not sound.
+    """
+    return _labelled(TableStream(LineageTable.open(spark, table), name).read(role, key))
 
 
 def consume_stream(

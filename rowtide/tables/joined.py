@@ -6,7 +6,7 @@ Both L and R are taken from what earlier refreshes stored, and of the sources on
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -35,8 +35,9 @@ LAST_REFRESH, MATCHES = "last_refresh", "_matches"
 
 @dataclass(frozen=True)
 class Join:
-    """Each left row's id and ``left_columns``, with the ``right_columns`` of the rows that agree with it ``on``
-    the join columns. A null there matches nothing, and ``how`` is left or inner.
+    """Each left row's id and ``left_columns``, with the ``right_columns`` of the rows that agree with it
+    ``on`` the join columns, which the right table may call ``right_on``. A null there matches nothing,
+    ``how`` is left or inner, and no two columns of the result may have one name.
 
     With a ``count``, the right rows are grouped first, by the join and right columns. A left row
     then has one row for each group, with its size under that name, 0 without a match, and its
@@ -49,6 +50,7 @@ class Join:
     count: str | None = None
     sums: Mapping[str, str] = field(default_factory=dict)
     how: str = "left"
+    right_on: Sequence[str] = ()
 
     def __post_init__(self):
         if self.how not in ("left", "inner") or (self.sums and self.count is None):
@@ -80,7 +82,7 @@ class JoinedTable:
         schema = self._joined(lefts, self._grouped(rights.withColumn("sign", F.lit(1))), 0, 0).drop("row_id").schema
         properties = {
             OWNER: f"join of {left.location} and {right.location}",
-            DEFINITION: repr((schema.simpleString(), [*join.on], dict(join.sums))),
+            DEFINITION: repr((schema.simpleString(), [*join.on], [*join.right_on], dict(join.sums))),
             ROW_LINEAGE: "false" if join.right_columns else INHERITED,
         }
         self.table = LineageTable.create(left.spark, location, schema, properties=properties)
@@ -146,8 +148,12 @@ class JoinedTable:
 
     def _grouped(self, signed: DataFrame) -> DataFrame:
         """What the ``signed`` right rows add to each of their groups."""
-        groups = self._join.groups
-        return differences(groups.contributions(signed.where(has_key(self._join.on))), groups.group_by)
+        join, groups = self._join, self._join.groups
+        keys = (F.col(theirs).alias(name) for name, theirs in zip(join.on, join.right_on or join.on, strict=True))
+        summed = {name: f"_summed_{name}" for name in join.sums}
+        values = (F.col(column).alias(summed[name]) for name, column in join.sums.items())
+        keyed = signed.select(*keys, *join.right_columns, *values, "sign").where(has_key(join.on))
+        return differences(replace(groups, sums=summed).contributions(keyed), groups.group_by)
 
     def _shown(self, prefix: str = "") -> list[Column]:
         """A group's totals as the result has them: a sum of no values is null."""

@@ -109,10 +109,21 @@ class TableStream(ChangeStream):
             return True
         return False
 
-    def read(self, role: str | None = None) -> DataFrame:
-        """The net changes that wait, with ``change_action`` and ``is_update``. The offset stays."""
+    def read(self, role: str | None = None, key: Sequence[str] = ()) -> DataFrame:
+        """The net changes that wait, with ``change_action`` and ``is_update``. The offset stays.
+
+        With a ``key`` to fall back on, they are those that ``capture`` would deliver.
+        """
+        if key:
+            return self._paired_changes(self.offset, self.table.snapshot().commit_seq, key, role)
         return stream_rows(visible_pairs(self.table, self.offset, role=role))
 
+    def _paired_changes(self, after: int, until: int, key: Sequence[str], role: str | None) -> DataFrame:
+        columns = self.table.snapshot().columns
+        keys = ["row_id"], [spelled_as(name, columns) for name in key]
+        pairs = pair_versions(self.table.net_versions(after, until), columns, *keys)
+        return stream_rows(_as_seen(self.table, pairs, role))
+
     def merge_into(
         self, target: LineageTable, role: str | None = None, run_time: datetime | None = None
     ) -> int:
@@ -164,13 +175,11 @@ class TableStream(ChangeStream):
         to it by value, so that it has the source's rows, repeats included.
         """
         source, runs = self.table.snapshot(), f"runs of {self.location}"
-        keys = ["row_id"], [spelled_as(name, source.columns) for name in key]
 
         def write(after: int, end: int, step: Step, mode: str) -> None:
             into = self._carry_schema(source.fields, copy)
             number = into.progress.get(runs, 0) + 1
-            pairs = pair_versions(self.table.net_versions(after, end), source.columns, *keys)
-            changes = respelled(materialize(stream_rows(_as_seen(self.table, pairs, role))), into.columns)
+            changes = respelled(materialize(self._paired_changes(after, end, key, role)), into.columns)
             captured = changes.select(F.lit(number).alias("run_no"), F.lit(mode).alias("stream_mode"), "*")
             values = changes.select("change_action", *(quoted(n) for n in into.columns if n in changes.columns))
             _apply_by_value(copy, values, replace(step, further={runs: number}), {CAPTURED: captured})

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide import cli
-from rowtide.operators.evolution import add_column
+from rowtide.operators.evolution import add_column, rename_column
 from rowtide.plans import admin
 from rowtide.sources.literals import literal_rows
 from rowtide.streaming.commits import keep_fresh
@@ -71,10 +71,11 @@ def test_a_failed_refresh_moves_nothing_and_a_stream_of_commits_takes_it_up(spar
 
 def test_a_replaced_or_altered_source_is_joined_in_full_and_a_governed_one_not_at_all(spark, home):
     left, right = sources(spark, home)
+    right.alter(rename_column("k", "owner"))
     tables = ["--left", left.location, "--right", right.location, "--output", home]
-    job = ["refresh_join", *tables, "--on", "K", "--count", "n", "--sums", "total=b"]
+    job = ["refresh_join", *tables, "--on", "K=owner", "--count", "n", "--sums", "total=b"]
     cli.main(job)
-    right.overwrite(literal_rows(spark, [(0, 7)], "k int, b int"))
+    right.overwrite(literal_rows(spark, [(0, 7)], "owner int, b int"))
     cli.main(job)
     left.alter(add_column("note", "string"))
     cli.main(job)

@@ -54,6 +54,8 @@ def test_a_reused_id_shows_in_the_listing_and_costs_no_update_or_delete(spark, s
     source.compact()
     source.delete(F.col("k") == 2)
     assert bag(table_streams.show_streams(spark, source.location), "mode", "stale") == {("INSERT_ONLY", False): 1}
+    waiting = table_streams.stream_changes(spark, source.location, "copy", key=["k"])
+    assert bag(waiting, "amount", "is_update") == bag([(10, True), (11, True), (20, False), (30, False)])
     stream.merge_into(target)
     assert bag(target.read(), "K", "AMOUNT") == bag([(1, 11), (3, 30), (4, 40)])
 

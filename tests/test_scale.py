@@ -178,6 +178,7 @@ def test_a_bloom_filter_passes_every_key_and_few_others_and_has_a_bounded_size(s
     monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", 8000)
     assert bloom.key_filter(rows, keys, ["id"], 10_000).pages.agg(F.sum(F.size("_bloom_words"))).first()[0] == 1000
     assert bloom.key_filter(rows, keys, ["id"], 40_000) is None
+    assert bloom.key_filter(rows, keys.withColumn("s", F.lit(1)), ["s"], 1) is None
 
 
 @pytest.mark.parametrize("origin", ["files", "range"])
