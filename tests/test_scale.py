@@ -234,7 +234,7 @@ def test_a_cluster_must_name_a_shared_scratch_folder():
         (governance.governed_schema_evolution, 0),
         (schemas.schema_sync_read, 0),
         (schemas.normalize_identifiers, 0),
-        (merge_on_read.live_rows_scan, 1),
+        (merge_on_read.live_rows_scan, 0),
         (audits.revenue_restatement, 2),
     ],
 )
