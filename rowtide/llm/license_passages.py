@@ -18,18 +18,20 @@ QUOTED_LICENSE = (
     r"(?is)(?:permission is hereby granted|permission to use, copy|redistribution and use in).{100,3000}?"
     r"(?:dealings\W+in\W+the\W+software|performance\W+of\W+this\W+software|possibility\W+of\W+such\W+damage)"
 )
-_OPERAND = r"[( ]*\w[\w.:-]*[\w+](?: *\))*"
-SPDX_TAG = rf"(?i)SPDX-License-Identifier:[ \t]*({_OPERAND}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_OPERAND})*)"
+_OPERAND = r"[( ]*\w[\w.:-]*[\w+](?: *\))*+"
+SPDX_TAG = rf"(?i)SPDX-License-Identifier:[ \t]*({_OPERAND}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_OPERAND})*+)"
 # Terms that are appended to a well-known licence and take back part of what its title promises.
 RIDER = r"(?i)commons\s+clause"
 # The words of a sentence that puts a work under some licence, other than one it has named before.
 GRANT = (
     r"\b(?:(?:licensed|released|distributed|available|published) under(?! the terms)|(?:under|subject to) the terms of)"
     r" (?!(?:the|this) license\b)|permission is hereby granted|redistribution and use|commercial"
+    r"|governed by (?!(?:the|this) license\b|.*\blicense file\b)"
 )
+LICENSE_FIELD = r"(?im)^\W{0,8}licen[cs]e *:"
 DATE = r"\d{1,2} (?:january|february|march|april|may|june|july|august|september|october|november|december) \d{4}"
-TOKEN = r"\d+(?:\.\d+)*|\p{L}[\p{L}\d]*"
-VERSION = r"\A\d(?:\.\d+)*\z"
+TOKEN = r"\d+(?:\.\d+)*+|\p{L}[\p{L}\d]*"
+VERSION = r"\A\d(?:\.\d+)*+\z"
 # Other spellings of one thing: "GPLv3" is "GPL 3", version 2.0 is 2, and the Library GPL the Lesser.
 SPELLINGS = {
     "licenc": "licens",
@@ -47,7 +49,7 @@ def words(text: Column) -> Column:
 
 
 def is_grant(text: Column) -> Column:
-    return F.array_join(words(text), " ").rlike(GRANT)
+    return F.array_join(words(text), " ").rlike(GRANT) | text.rlike(LICENSE_FIELD)
 
 
 def _sentences(text: Column) -> Column:

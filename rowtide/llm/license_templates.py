@@ -40,7 +40,7 @@ GNU_NAMES = (
 # Words that name a licence, a variant of one, or a restriction that is often added to one.
 TELLING_WORDS = (
     "advertising affero agpl apache artistic boost bsd cc cc0 commercial commons eclipse elastic epl evil exception "
-    "gfdl gnu gpl isc lesser lgpl mit mozilla mpl nc nd noderivatives noncommercial sa sharealike"
+    "gfdl gnu gpl isc lesser lgpl mit mozilla mpl nc nd noderivatives noncommercial not sa sharealike"
 ).split()
 
 MIT_GRANT = (

@@ -72,6 +72,10 @@ def test_notices_are_recognised_and_the_nearest_licence_file_is_inherited(unforg
         ("r/m.py", "# SPDX-License-Identifier: MIT AND GPL-3.0", "MIT AND GPL-3.0", "notice", None),
         ("r/n.py", "Licensed under the MIT License\nfor non-commercial use.", "NOASSERTION", "notice", None),
         ("r/o.py", "Licensed under the Apache License, Version 1.1.", "NOASSERTION", "notice", None),
+        ("r/t.py", "This file is not licensed under the MIT License.", "NOASSERTION", "notice", None),
+        ("r/u.go", "// Use is governed by the Business Source License.", "NOASSERTION", "notice", None),
+        ("r/v.go", "// Use is governed by a license in the LICENSE file.", "MIT", "inherited", "r/LICENSE"),
+        ("r/w.py", "# License: Made-up " + "1." * 50_000, "NOASSERTION", "notice", None),
         ("r/p.c", TAG_AND_NOTICE, "GPL-3.0 AND (ISC OR MIT)", "notice", None),
         ("r/q.py", APACHE_HEADER, "Apache-2.0", "notice", None),
         ("r/r.py", f"# {BSD_QUOTED}\nimport os", "BSD-2-Clause", "notice", None),
@@ -127,6 +131,7 @@ def test_cosines_and_inheritance_are_those_of_a_plain_computation(unforgiving):
         folders, name = rng.choices("abc", k=rng.randint(1, 4)), "LICENSE-" if rng.random() < 0.1 else ""
         text = " ".join(["license", *rng.choices(vocabulary, k=rng.randint(3, 12))]) if rng.random() < 0.7 else "x"
         files.append((number, "/".join([*folders, f"{name}{number}"]), text))
+    files.append((300, "unlicensed/300", "x"))
     own = {path: plain_match(text, templates) for _, path, text in files}
     stated = {path: match or ("NOASSERTION", 0) for path, match in own.items() if "LICENSE" in path}
 
