@@ -56,6 +56,11 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return both.select(*(quoted(name) for name in rows.columns if name.lower() not in new), f"{holder}.*")
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a whole column. Spark would otherwise compute it anew for each filter on the result."""
+    return F.explode(F.array(value))
+
+
 def unpack(packed: DataFrame, *added: str) -> DataFrame:
     """The fields of the struct ``row``, then the ``added`` columns, which replace their namesakes.
 

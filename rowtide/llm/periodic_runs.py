@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.corpus import with_fields
+from rowtide.llm.corpus import computed_once, with_fields
 from rowtide.llm.suffix_tree import SuffixTree
 from rowtide.llm.words import SPAN_FIELDS, Words, extend_hash, hash_windows, per_text
 from rowtide.llm.wu_manber import ranges
@@ -134,4 +134,4 @@ def find_periodic_runs(
         raise ValueError("min_repeats must be at least 2, and min_words at least 1")
     fields = f"runs: array<struct<{SPAN_FIELDS}, period: bigint>>, collapsed: string"
     found = per_text(_RunFinder(min_words, min_repeats, screen).describe, fields, text)
-    return with_fields(docs, found.withField("collapsed", F.coalesce(found["collapsed"], F.col(text))))
+    return with_fields(docs, computed_once(found.withField("collapsed", F.coalesce(found["collapsed"], F.col(text)))))

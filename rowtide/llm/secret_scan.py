@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.corpus import with_fields
+from rowtide.llm.corpus import computed_once, with_fields
 from rowtide.llm.dfa import BOUNDARY, START, Dfa
 from rowtide.llm.words import per_text, struct_of
 
@@ -129,7 +129,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, text: str
     no rows. A text is never cut, and takes about twenty times its size in a task's memory.
     """
     fields = "secrets: array<struct<kind: string, start_char: bigint, end_char: bigint>>"
-    return with_fields(docs, per_text(_scanner(tuple(rules)).find, fields, text))
+    return with_fields(docs, computed_once(per_text(_scanner(tuple(rules)).find, fields, text)))
 
 
 def redacted(text: str = "text", rules: Sequence[SecretRule] = RULES, placeholder: str = PLACEHOLDER) -> Column:

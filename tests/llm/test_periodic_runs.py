@@ -114,4 +114,5 @@ def test_the_report_names_the_first_of_the_longest_runs(spark):
 def test_the_query_reports_every_sample_document_in_one_pass(spark, small_dir):
     found, docs = queries.document_repetitions(spark, small_dir), DOCUMENTS.load(spark, small_dir).collect()
     assert bag(found) == bag((row.doc_id, *plain_report(words_of(row.text))) for row in docs)
-    assert "Exchange" not in plan_of(found) and plan_of(found).count("describe_texts(") == 1
+    plan = plan_of(found.where("n_runs > 0"))
+    assert "Exchange" not in plan and plan.count("describe_texts(") == 1
