@@ -114,4 +114,5 @@ def test_no_text_is_stored_between_blocks(unforgiving, planted, tmp_path):
         found = decontamination.find_contamination(docs, benchmark, block_bytes=1).collect()
     got = Counter((r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids), r.contaminated) for r in found)
     stored = {name.removeprefix("earlier_") for file in tmp_path.rglob("*.parquet") for name in read_schema(file).names}
-    assert got == plain_search(rows, items) and stored == {"digest", "spans", "item_ids"}
+    assert got == plain_search(rows, items)
+    assert stored == {"digest", "spans", "item_ids", "_bloom_page", "_bloom_words"}
