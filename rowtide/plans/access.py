@@ -10,9 +10,13 @@ from rowtide.operators.policies import GRANTED, ROLE, ROW_ACCESS, Policy
 from rowtide.operators.rows import union_all
 from rowtide.plans.admin import read_table
 from rowtide.plans.governance import AMOUNT_MASK, ROLES
-from rowtide.sources.inputs import ORDERS
+from rowtide.plans.orders import open_orders
+from rowtide.plans.refresh import follow_orders
+from rowtide.plans.table_streams import capture_changes, create_stream
+from rowtide.sources.inputs import CHANGES, ORDER_COLUMNS, ORDERS
 from rowtide.sources.literals import literal_rows
 from rowtide.sources.scratch import scratch_location
+from rowtide.tables.base import BaseTable
 from rowtide.tables.grants import Grants
 from rowtide.tables.table import Table
 
@@ -38,15 +42,19 @@ def show_grants(spark: SparkSession, grants: str) -> DataFrame:
     return Grants(spark, grants).in_force().orderBy(ROLE, GRANTED)
 
 
+def _govern_by_grants(orders: BaseTable, grants: str) -> None:
+    by_grant = Policy("granted_regions", ROW_ACCESS, "string", "{role} = 'ACCOUNTADMIN'", grants=grants)
+    bound = orders.govern(lambda rules: rules.bind(by_grant, "region").bind(AMOUNT_MASK, "amount"))
+    log.info("rules: %s", bound.rules())
+
+
 def granted_row_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that each role sees before and after its regions are granted and revoked, under
     policies that are bound only once."""
     work = scratch_location(spark)
     orders, grants = Table.create(spark, f"{work}/orders", ORDERS.schema), f"{work}/grants"
     orders.attach(ORDERS.path(data_dir))
-    by_grant = Policy("granted_regions", ROW_ACCESS, "string", "{role} = 'ACCOUNTADMIN'", grants=grants)
-    bound = orders.govern(lambda rules: rules.bind(by_grant, "region").bind(AMOUNT_MASK, "amount"))
-    log.info("rules: %s", bound.rules())
+    _govern_by_grants(orders, grants)
 
     def seen(stage: int) -> DataFrame:
         views = (read_table(spark, orders.location, role).select(F.lit(role).alias(ROLE), "*") for role in ROLES)
@@ -59,3 +67,27 @@ def granted_row_access(spark: SparkSession, data_dir: str) -> DataFrame:
     grant_values(spark, grants, "FINANCE_ADMIN", ["EU"])
     grant_values(spark, grants, "US_ANALYST", ["EU", "US"])
     return first.union(seen(2))
+
+
+def granted_stream_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A role's own copy of the orders after each of three runs of its stream, while orders and grants change.
+
+    The role is granted US for the first run, and EU as well for the second, at commit 100. For the
+    third, at the feed's end, it has lost US.
+    """
+    work, role = scratch_location(spark), "FINANCE_ADMIN"
+    orders, grants = open_orders(spark, ORDERS.path(data_dir), f"{work}/orders"), f"{work}/grants"
+    grant_values(spark, grants, role, ["US"])
+    _govern_by_grants(orders, grants)
+    create_stream(spark, orders.location, "to_copy", at=-1)
+
+    def run(number: int, commit: int | None) -> DataFrame:
+        follow_orders(spark, ORDERS.path(data_dir), CHANGES.path(data_dir), orders.location, commit)
+        copy = capture_changes(spark, orders.location, "to_copy", ["order_id"], f"{work}/copy", role=role)
+        return copy.read().select(F.lit(number).alias("run_no"), *ORDER_COLUMNS)
+
+    first = run(1, 0)
+    grant_values(spark, grants, role, ["EU"])
+    second = run(2, 100)
+    revoke_values(spark, grants, role, ["US"])
+    return union_all([first, second, run(3, None)])

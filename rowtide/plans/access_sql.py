@@ -1,5 +1,7 @@
 """What each role sees under changing grants, in DuckDB SQL."""
 
+from rowtide.plans.orders_sql import SIX, state
+
 GRANTED_ROW_ACCESS = """
     SELECT stage_no, role_name, row_id, order_id, customer_id, order_date, product_name,
            CASE WHEN role_name IN ('ACCOUNTADMIN', 'FINANCE_ADMIN') THEN amount ELSE -1.00 END AS amount, region
@@ -7,3 +9,8 @@ GRANTED_ROW_ACCESS = """
         (1, 'ACCOUNTADMIN', NULL), (1, 'US_ANALYST', 'US'), (1, 'EU_ANALYST', 'EU'),
         (2, 'ACCOUNTADMIN', NULL), (2, 'US_ANALYST', 'US'), (2, 'US_ANALYST', 'EU'), (2, 'FINANCE_ADMIN', 'EU')
     ) AS sees (stage_no, role_name, only_region) ON only_region IS NULL OR only_region = region"""
+
+GRANTED_STREAM_COPY = f"""
+    SELECT 1 AS run_no, {SIX} FROM customer_orders WHERE region = 'US'
+    UNION ALL SELECT 2, {SIX} FROM {state(100)} WHERE region IN ('US', 'EU')
+    UNION ALL SELECT 3, {SIX} FROM {state()} WHERE region = 'EU'"""

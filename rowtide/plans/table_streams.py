@@ -85,6 +85,11 @@ def stream_changes(spark: SparkSession, table: str, name: str, role: str = "", k
     return _labelled(TableStream(LineageTable.open(spark, table), name).read(role, key))
 
 
+def access_changes(spark: SparkSession, table: str, name: str, role: str) -> DataFrame:
+    """The rows that a stream's next run takes back, delivers or masks anew because policies or grants have changed."""
+    return _labelled(TableStream(LineageTable.open(spark, table), name).access_changes(role))
+
+
 def consume_stream(
     spark: SparkSession,
     table: str,

@@ -1,9 +1,10 @@
 """A named stream on a table: what changed since it was last consumed."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 from datetime import datetime
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -12,14 +13,16 @@ from pyspark.sql import functions as F
 from rowtide.functions.names import quoted, spelled_as
 from rowtide.operators import feed
 from rowtide.operators.evolution import RUN_TIME, Field, changes_between, write_time
+from rowtide.operators.marks import POSITION
 from rowtide.operators.merge import stream_clauses
 from rowtide.operators.pairing import pair_versions, split_rekeyed
 from rowtide.operators.pairs import stream_rows
 from rowtide.operators.quality import audit_lineage
-from rowtide.operators.rows import respelled
+from rowtide.operators.rows import has_key, latest_per_key, respelled, union_all
 from rowtide.operators.skew import join_sparse, repeat_rows
 from rowtide.sources.scratch import materialize, materialize_measured, short_lived_scratch
 from rowtide.sources.storage import Folder
+from rowtide.tables.access import Access
 from rowtide.tables.base import Beside
 from rowtide.tables.change_stream import ChangeStream
 from rowtide.tables.lineage import HistoryUnavailable, LineageTable
@@ -30,13 +33,6 @@ STREAMS_FOLDER = "_streams"
 CAPTURED = "captured"
 
 
-def _as_seen(table: LineageTable, pairs: DataFrame, role: str | None) -> DataFrame:
-    governance = table.governance()
-    if role is None and governance.bindings:
-        raise PermissionError(f"{table.location} has policies, so its changes are read as a role")
-    return governance.view_images(pairs, ["old", "new"], role or "")
-
-
 def _apply_by_value(copy: LineageTable, changes: DataFrame, step: Step, beside: Beside) -> None:
     """Insert and delete rows of ``copy`` by their values alone, as often as the ``changes`` have them."""
     columns, copies = changes.drop("change_action").columns, F.col("_copies")
@@ -67,12 +63,17 @@ def visible_pairs(
         pair_up = feed.changed_pairs if every_commit else feed.net_pairs
     else:
         pair_up = feed.insert_pairs
-    return _as_seen(table, pair_up(table.changes(after, until), snapshot.columns), role)
+    return Access.now(table, role).images(table, pair_up(table.changes(after, until), snapshot.columns))
 
 
 class TableStream(ChangeStream):
     """An offset that is kept with the table. Reading or consuming it touches only the files that
-    the commits beyond it wrote or marked."""
+    the commits beyond it wrote or marked.
+
+    The stream also remembers the ``Access`` under which it has delivered. If a policy, the role or
+    one of its grants has changed since, the next run first takes back what the role may no longer
+    see and delivers what has come into view, which costs a scan of the table.
+    """
 
     def __init__(self, table: LineageTable, name: str):
         if not name.isidentifier():
@@ -88,7 +89,8 @@ class TableStream(ChangeStream):
         """
         now = table.snapshot()
         start, columns = now.commit_seq if at is None else at, list(map(asdict, now.fields))
-        return cls(table, name).register(start, now.stream_mode, or_replace=or_replace, columns=columns)
+        notes = {"columns": columns, "access": asdict(Access.now(table, None))}
+        return cls(table, name).register(start, now.stream_mode, or_replace=or_replace, **notes)
 
     @classmethod
     def all_on(cls, table: LineageTable) -> list[Self]:
@@ -115,14 +117,73 @@ class TableStream(ChangeStream):
         With a ``key`` to fall back on, they are those that ``capture`` would deliver.
         """
         if key:
-            return self._paired_changes(self.offset, self.table.snapshot().commit_seq, key, role)
+            latest = self.table.snapshot().commit_seq
+            return self._paired_changes(self.offset, latest, key, Access.now(self.table, role))
         return stream_rows(visible_pairs(self.table, self.offset, role=role))
 
-    def _paired_changes(self, after: int, until: int, key: Sequence[str], role: str | None) -> DataFrame:
+    def access_changes(self, role: str | None = None) -> DataFrame:
+        """What the next run as ``role`` delivers before those of ``read``, because its access has changed."""
+        return self._realigned(self._delivered_under(role), Access.now(self.table, role))
+
+    def _delivered_under(self, role: str | None) -> Access:
+        """The access as of the offset. Until the first run it has no role, and is taken to be that of ``role``."""
+        saved = self._state()[1].get("access")
+        access = Access.now(self.table, role) if saved is None else Access(**saved)
+        return replace(access, role=role or "") if access.role is None and access.bindings else access
+
+    def _rows_at_offset(self) -> DataFrame:
+        columns = map(quoted, self.table.snapshot().columns)
+        return self.table.read(as_of=self.offset).select(*POSITION, "row_id", *columns)
+
+    def _realigned(self, before: Access, after: Access) -> DataFrame:
+        return stream_rows(before.changes_to(after, self.table, self._rows_at_offset()))
+
+    def _realigned_keys(self, before: Access, after: Access, key: Sequence[str]) -> DataFrame:
+        """One change for each key that looks different: to its visible row with the greatest id, or a delete.
+
+        Rows that share a key therefore never compete, which would leave a revoked row in the target.
+        """
+        touched = self._realigned(before, after).where(has_key(key)).select(*map(quoted, key)).distinct()
+        touched, seen = materialize_measured(touched)
+        visible = after.rows(self.table, self._rows_at_offset())
+        holders = join_sparse(visible, touched, key, "left_semi", count=seen["rows"])
+        rivals = union_all(rows.withColumn("is_update", F.lit(rows is holders)) for rows in (holders, touched))
+        action = F.when(F.col("is_update"), "INSERT").otherwise("DELETE")
+        winners = latest_per_key(rivals, key, ["is_update", "row_id", *POSITION])
+        return winners.withColumn("change_action", action).drop(*POSITION)
+
+    def _consume_as(
+        self,
+        role: str | None,
+        until: int,
+        deliver: Callable[[Access, int, int, Step], object],
+        realign: Callable[[Access, Access, Step], object],
+    ) -> int:
+        """``consume`` under the role's access of now, after ``realign`` has made up for any change in it.
+
+        The new access is saved before it is acted on, like a range of commits. Whatever a failed run
+        began is thus finished under the same access and step, though the grants have moved on again.
+        """
+        wanted = Access.now(self.table, role)
+        wanted.require_role(self.table)
+        while True:
+            held = self._delivered_under(role)
+            self.consume(self.offset, partial(deliver, held))
+            version, state = self._state()
+            if (coming := state.get("coming_access")) is not None:
+                if state["offset"] >= 0 and not held.shows_the_same(self.table.spark, Access(**coming)):
+                    realign(held, Access(**coming), Step(f"access of stream {self.location}", version))
+                self._save(version + 1, {**state, "access": coming, "coming_access": None})
+            elif state.get("access") != asdict(wanted):
+                self._save(version + 1, {**state, "access": asdict(held), "coming_access": asdict(wanted)})
+            else:
+                return self.consume(until, partial(deliver, wanted))
+
+    def _paired_changes(self, after: int, until: int, key: Sequence[str], access: Access) -> DataFrame:
         columns = self.table.snapshot().columns
         keys = ["row_id"], [spelled_as(name, columns) for name in key]
         pairs = pair_versions(self.table.net_versions(after, until), columns, *keys)
-        return stream_rows(_as_seen(self.table, pairs, role))
+        return stream_rows(access.images(self.table, pairs))
 
     def merge_into(
         self, target: LineageTable, role: str | None = None, run_time: datetime | None = None
@@ -142,7 +203,7 @@ class TableStream(ChangeStream):
             raise ValueError(f"{target.location} declares no {KEY_COLUMNS} to merge by")
         source = self.table.snapshot()
 
-        def merge(after: int, until: int, step: Step) -> None:
+        def merge(changes_by: Callable[[Sequence[str]], DataFrame], step: Step) -> None:
             into = self._carry_schema(source.fields, target)
             theirs = {name: spelled_as(name, source.columns) for name in into.columns}
             key = [theirs.get(name, name) for name in into.key]
@@ -150,11 +211,20 @@ class TableStream(ChangeStream):
             own = (field for field in into.fields if theirs[field.name] not in source.columns)
             stamps = {field.name: write_time(run_time) for field in own if field.default == RUN_TIME}
             with short_lived_scratch(target.spark):
+                clauses = stream_clauses(copied, stamps)
+                target.merge(changes_by(key), key, clauses, quarantine=True, step=step, run_time=run_time)
+
+        def deliver(access: Access, after: int, until: int, step: Step) -> None:
+            def net_changes(key: Sequence[str]) -> DataFrame:
                 pairs = pair_versions(self._loose_pairs(source, after, until, key), source.columns, key)
-                net, clauses = stream_rows(_as_seen(self.table, pairs, role)), stream_clauses(copied, stamps)
-                target.merge(net, key, clauses, quarantine=True, step=step, run_time=run_time)
+                return stream_rows(access.images(self.table, pairs))
+
+            merge(net_changes, step)
 
-        offset = self.consume(source.commit_seq, merge)
+        def realign(before: Access, after: Access, step: Step) -> None:
+            merge(partial(self._realigned_keys, before, after), step)
+
+        offset = self._consume_as(role, source.commit_seq, deliver, realign)
         target.tidy()
         return offset
 
@@ -172,26 +242,33 @@ class TableStream(ChangeStream):
         have their ``row_id`` are an update. What remains pairs up likewise by ``key``, and pairs
         with equal values cancel. The run's changes are kept in ``copy`` as ``CAPTURED``, with their
         ``run_no`` and the ``stream_mode`` that the live ids allow. In the same commit they are applied
-        to it by value, so that it has the source's rows, repeats included.
+        to it by value, so that it has the source's rows, repeats included. What a change of the
+        role's access takes back and delivers has a ``run_no`` of its own.
         """
         source, runs = self.table.snapshot(), f"runs of {self.location}"
 
-        def write(after: int, end: int, step: Step, mode: str) -> None:
+        def write(found: DataFrame, step: Step, mode: str) -> None:
             into = self._carry_schema(source.fields, copy)
             number = into.progress.get(runs, 0) + 1
-            changes = respelled(materialize(self._paired_changes(after, end, key, role)), into.columns)
+            changes = respelled(materialize(found), into.columns)
             captured = changes.select(F.lit(number).alias("run_no"), F.lit(mode).alias("stream_mode"), "*")
             values = changes.select("change_action", *(quoted(n) for n in into.columns if n in changes.columns))
             _apply_by_value(copy, values, replace(step, further={runs: number}), {CAPTURED: captured})
 
-        def deliver(after: int, end: int, step: Step) -> dict[str, str]:
+        def deliver(access: Access, after: int, end: int, step: Step) -> dict[str, str]:
             with short_lived_scratch(copy.spark):
                 mode = audit_lineage(self.table.read(as_of=end)).stream_mode
                 if not copy.snapshot().done(step):
-                    write(after, end, step, mode)
+                    write(self._paired_changes(after, end, key, access), step, mode)
             return {"mode": mode, "declared_mode": source.stream_mode}
 
-        offset = self.consume(source.commit_seq if until is None else min(until, source.commit_seq), deliver)
+        def realign(before: Access, after: Access, step: Step) -> None:
+            if not copy.snapshot().done(step):
+                with short_lived_scratch(copy.spark):
+                    write(self._realigned(before, after), step, self.mode)
+
+        end = source.commit_seq if until is None else min(until, source.commit_seq)
+        offset = self._consume_as(role, end, deliver, realign)
         copy.tidy()
         return offset
 
