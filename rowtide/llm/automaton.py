@@ -26,6 +26,33 @@ class Grams:
     # For each position the n-gram that ends there, or -1 if it would reach into the text before.
     at: np.ndarray
 
+    def examples(self) -> np.ndarray:
+        """For each n-gram, a position at which it ends."""
+        fits, example = np.flatnonzero(self.at >= 0), np.empty(len(self.keys), np.int64)
+        example[self.at[fits]] = fits
+        return example
+
+
+@dataclass(frozen=True)
+class Counts:
+    """What the training texts say of some ``Grams``."""
+
+    # How often each occurs, and how many different tokens follow it.
+    uses: np.ndarray
+    followers: np.ndarray
+    # What is taken from the count of every n-gram of this length.
+    discount: float
+
+
+def discount(once: int, twice: int) -> float:
+    """Ney's leaving-one-out estimate, from how many n-grams occur once and twice, kept off 0 and 1."""
+    return (once + 1) / (once + 2 * twice + 2)
+
+
+def count_followers(contexts: Grams, longer: Grams, counted: np.ndarray) -> np.ndarray:
+    """For each of the ``contexts``, how many of the ``counted`` n-grams that are one ``longer`` begin with it."""
+    return np.bincount(contexts.at[longer.examples()[counted] - 1], minlength=len(contexts.keys))
+
 
 def grams_of_length(tokens: np.ndarray, word_hashes: np.ndarray, length: int) -> Grams:
     """The n-grams of a stream that ends with ``END`` and uses every one of the ``word_hashes``."""
@@ -66,39 +93,38 @@ class Automaton:
     failure_targets: np.ndarray
 
     @classmethod
-    def build(
-        cls, tokens: np.ndarray, grams: Sequence[Grams], counts: Sequence[np.ndarray], mass: float, prior: float
-    ) -> "Automaton":
+    def build(cls, tokens: np.ndarray, grams: Sequence[Grams], counts: Sequence[Counts], mass: float) -> "Automaton":
         """The part of the model that ``tokens`` can reach, from the corpus ``counts`` of their n-grams.
 
-        A word has the probability (c + 1) / ``mass``. After a context h it has
-        (c(h w) + a p) / (c(h) + a), where p is its probability after the shorter context and
-        a = ``prior`` * sqrt(c(h)): the more often a context was seen, the more kinds of word follow.
+        A word has the probability (c + 1) / ``mass``. Contexts are smoothed by interpolated absolute
+        discounting: after a known h it has (max(c(h w) - d, 0) + d f p) / c(h), where d is the
+        discount, f the number of different tokens seen after h, and p its probability after the
+        shorter context. After an unknown h it has just p.
         """
-        first = np.cumsum([1, *map(len, counts)])
-        count = np.concatenate([[0], *counts]).astype(float)
-        held_back = prior * np.sqrt(np.maximum(count, 1))
+        first = np.cumsum([1, *(len(these.uses) for these in counts)])
+        count = np.concatenate([[0], *(these.uses for these in counts)]).astype(float)
+        held_back = np.ones(len(count))
         context, shorter, label, target = (np.zeros(len(count), np.int32) for _ in range(4))
         probability = (count + 1) / mass
         for level, these in enumerate(grams):
-            own = np.arange(first[level], first[level + 1])
-            fits = np.flatnonzero(these.at >= 0)
-            example = np.empty(len(own), np.int64)
-            example[these.at[fits]] = fits
+            own, example = np.arange(first[level], first[level + 1]), these.examples()
             label[own] = tokens[example]
             is_state = (count[own] > 0) & (level + 1 < len(grams))
             if level:
+                contexts, taken = counts[level - 1], counts[level].discount
+                spare = taken * np.maximum(contexts.followers, 1)
+                np.divide(spare, contexts.uses, out=held_back[first[level - 1] : first[level]], where=contexts.uses > 0)
                 below = grams[level - 1].at + first[level - 1]
                 context[own], shorter[own] = below[example - 1], below[example]
-                spare, seen = held_back[context[own]], count[context[own]]
-                probability[own] = (count[own] + spare * probability[shorter[own]]) / (seen + spare)
+                kept = np.maximum(count[own] - taken, 0) / np.maximum(count[context[own]], 1)
+                probability[own] = kept + held_back[context[own]] * probability[shorter[own]]
                 is_state &= label[own] != END
             target[own] = np.where(is_state, own, target[shorter[own]])
         has_arc = count > 0
         has_arc[1 : first[1]] = True
         labels = int(tokens.max()) + 1
         arcs = pd.Index(context[has_arc].astype(np.int64) * labels + label[has_arc])
-        backoff = np.log10(held_back / (count + held_back))
+        backoff = np.log10(held_back)
         return cls(len(grams), labels, arcs, np.log10(probability[has_arc]), target[has_arc], backoff, shorter)
 
     def _advance(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:

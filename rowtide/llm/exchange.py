@@ -5,6 +5,9 @@ one row. With very many shards such rows would hold a single key each, and every
 from every sender. So no sender splits its keys more than ``FAN_OUT`` ways: hubs merge the requests
 of several senders, split them further, and hand the answers back. At any size a task then holds
 about as many keys as one sender or one shard, and a hot key costs it one entry per request.
+
+A key may carry several tallies, of which the first is its uses. Exactly one of the senders that
+hold a key is told that it leads it, so that together they can count distinct keys.
 """
 
 import math
@@ -18,9 +21,10 @@ from pyspark.sql import functions as F
 from rowtide.sources.scratch import materialize
 
 FAN_OUT = 4096
-REQUEST = "sender bigint, shard bigint, steps binary, uses binary"
-# Over all answers, ``occurrences`` adds up to the uses of all keys, and ``kinds`` to the keys in use.
-ANSWER = "sender bigint, shard bigint, counts binary, occurrences bigint, kinds bigint"
+REQUEST = "sender bigint, shard bigint, steps binary, tallies array<binary>"
+# Over all answers, these add up to the uses of all keys, the keys in use, and those used once and twice.
+TOTALS = ("occurrences", "kinds", "once", "twice")
+ANSWER = "sender bigint, shard bigint, sums array<binary>, leads binary, " + ", ".join(f"{n} bigint" for n in TOTALS)
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -35,8 +39,16 @@ def unpack(packed: pa.Scalar) -> np.ndarray:
     return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
 
 
-def requests(sender: int, keys: np.ndarray, uses: np.ndarray, shards: int) -> pa.Table:
-    """A ``REQUEST`` to each of the ``shards`` that owns any of the distinct, ascending ``keys``."""
+def _pack_tallies(tallies: np.ndarray, selections: list) -> pa.Array:
+    packed = ([pack(tally[some]) for tally in np.atleast_2d(tallies)] for some in selections)
+    return pa.array(packed, pa.list_(pa.binary()))
+
+
+def requests(sender: int, keys: np.ndarray, tallies: np.ndarray, shards: int) -> pa.Table:
+    """A ``REQUEST`` to each of the ``shards`` that owns any of the distinct, ascending ``keys``.
+
+    ``tallies`` has a number for each key, or several such rows.
+    """
     shard, first = np.unique((keys >> 32) * np.uint64(shards) >> 32, return_index=True)
     runs = list(map(slice, first, [*first[1:], None]))
     return pa.table(
@@ -44,39 +56,53 @@ def requests(sender: int, keys: np.ndarray, uses: np.ndarray, shards: int) -> pa
             "sender": np.full(len(runs), sender, np.int64),
             "shard": shard.astype(np.int64),
             "steps": pa.array((pack(np.diff(keys[run], prepend=np.uint64(0))) for run in runs), pa.binary()),
-            "uses": pa.array((pack(uses[run]) for run in runs), pa.binary()),
+            "tallies": _pack_tallies(tallies, runs),
         }
     )
 
 
-def answered_counts(answers: pa.Table) -> np.ndarray:
-    """The sums in the answers to one sender, in the order of its keys."""
-    return np.concatenate([np.empty(0, np.uint64), *map(unpack, answers.sort_by("shard")["counts"])])
+def answered_counts(answers: pa.Table, tally: int = 0) -> np.ndarray:
+    """The sums of one ``tally`` in the answers to one sender, in the order of its keys."""
+    return np.concatenate([np.empty(0, np.uint64), *(unpack(sums[tally]) for sums in answers.sort_by("shard")["sums"])])
+
+
+def answered_leads(answers: pa.Table) -> np.ndarray:
+    """For each key of one sender, whether it is in use and this sender leads it."""
+    return np.concatenate([np.empty(0, bool), *(unpack(leads) > 0 for leads in answers.sort_by("shard")["leads"])])
 
 
 def _merge(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The distinct keys of some requests, their summed uses, and where each request's keys are."""
+    """The distinct keys of some requests, their summed tallies, and where each request's keys are."""
     keys = [np.cumsum(unpack(steps)) for steps in asked["steps"]]
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    uses = np.bincount(place, np.concatenate(list(map(unpack, asked["uses"])))).astype(np.int64)
-    return distinct, uses, np.split(place, np.cumsum(list(map(len, keys)))[:-1])
-
-
-def _reply(asked: pa.Table, counts: np.ndarray, places: list[np.ndarray], **totals: int) -> pa.Table:
+    tallies = zip(*(packed.values for packed in asked["tallies"]), strict=True)
+    sums = np.array([np.bincount(place, np.concatenate(list(map(unpack, tally)))) for tally in tallies], np.int64)
+    return distinct, sums, np.split(place, np.cumsum(list(map(len, keys)))[:-1])
+
+
+def _reply(asked: pa.Table, sums: np.ndarray, to_lead: np.ndarray, places: list[np.ndarray], totals: list) -> pa.Table:
+    """Each key ``to_lead`` goes to the greatest of its senders, so a task that runs again answers alike."""
+    senders, leader = asked["sender"].to_numpy(), np.empty(len(to_lead), np.int32)
+    for request in np.argsort(senders):
+        leader[places[request]] = request
+    leader[~to_lead] = -1
+    leads = pa.array((pack(leader[place] == request) for request, place in enumerate(places)), pa.binary())
     is_first = np.arange(len(places)) == 0
-    packed = pa.array((pack(counts[place]) for place in places), pa.binary())
-    carried = {name: is_first * np.int64(total) for name, total in totals.items()}
-    return pa.table({"sender": asked["sender"], "shard": asked["shard"], "counts": packed, **carried})
+    carried = {name: is_first * np.int64(total) for name, total in zip(TOTALS, totals, strict=True)}
+    packed = {"sums": _pack_tallies(sums, places), "leads": leads}
+    return pa.table({"sender": asked["sender"], "shard": asked["shard"], **packed, **carried})
 
 
 def _answer(asked: pa.Table) -> pa.Table:
-    _, counts, places = _merge(asked)
-    return _reply(asked, counts, places, occurrences=counts.sum(), kinds=np.count_nonzero(counts))
+    _, sums, places = _merge(asked)
+    uses = sums[0]
+    return _reply(asked, sums, uses > 0, places, [uses.sum(), *map(np.count_nonzero, (uses, uses == 1, uses == 2))])
 
 
 def _hand_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
-    totals = {name: answers[name].to_numpy().sum() for name in ("occurrences", "kinds")}
-    return _reply(asked, answered_counts(answers), _merge(asked)[2], **totals)
+    _, own, places = _merge(asked)
+    sums = np.array([answered_counts(answers, tally) for tally in range(len(own))])
+    return _reply(asked, sums, answered_leads(answers), places, [answers[name].to_numpy().sum() for name in TOTALS])
 
 
 @dataclass(frozen=True)
@@ -104,8 +130,8 @@ class Exchange:
         hubs, finer = self.senders // self.width**level + 1, self.width ** (level + 1)
 
         def relay(of_hub: pa.Table) -> pa.Table:
-            keys, uses, _ = _merge(of_hub)
-            return requests(of_hub["hub"][0].as_py(), keys, uses, finer)
+            keys, sums, _ = _merge(of_hub)
+            return requests(of_hub["hub"][0].as_py(), keys, sums, finer)
 
         stored = materialize(asked.withColumn("hub", F.pmod(F.xxhash64("sender"), F.lit(hubs))))
         at_hubs = stored.groupBy("hub", "shard")

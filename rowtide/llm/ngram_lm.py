@@ -3,7 +3,9 @@
 1. The texts are tokenized once, into stored blocks of bounded size.
 2. Each block sends every n-gram it has, once, into an ``Exchange``, with the number of times it
    occurs in the block's training texts. One length goes at a time, which halves the disk in use.
-3. The exchange adds these up and answers every block with the counts of the whole corpus.
+3. The exchange adds these up and answers every block with the counts of the whole corpus. The
+   longest n-grams go first. The one block that leads an n-gram counts it as a follower of its
+   context, and those tallies are added up along with the next shorter length.
 4. Each block turns its answers into the part of the backoff automaton that its texts can reach,
    and walks it.
 
@@ -21,15 +23,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rowtide.llm.automaton import END, Automaton, find_grams, grams_of_length
+from rowtide.llm.automaton import END, Automaton, Counts, count_followers, discount, find_grams, grams_of_length
 from rowtide.llm.corpus import releasing_shuffles
-from rowtide.llm.exchange import FAN_OUT, REQUEST, Exchange, answered_counts, pack, requests, unpack
+from rowtide.llm.exchange import (
+    FAN_OUT,
+    REQUEST,
+    TOTALS,
+    Exchange,
+    answered_counts,
+    answered_leads,
+    pack,
+    requests,
+    unpack,
+)
 from rowtide.llm.words import Words, chunks, hash_strings, valid_text
 from rowtide.operators.rows import union_all
 from rowtide.sources.scratch import materialize_measured
 
 ORDER = 3
-PRIOR = 10.0
 BLOCK_BYTES = 4 << 20
 SHARD_TOKENS = 1_000_000
 SCORES = "trained boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
@@ -56,32 +67,56 @@ def _stream(block: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
     return tokens, np.cumsum(tokens == END, dtype=np.int32) - (tokens == END)
 
 
-def _ask(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterator[pa.RecordBatch]:
-    for block in (row for batch in batches for row in batch.to_struct_array()):
-        tokens, owner = _stream(block)
-        trained = block["trained"].values.to_numpy(zero_copy_only=False)[owner]
-        grams = grams_of_length(tokens, unpack(block["words"]), length)
-        uses = np.bincount(grams.at[trained & (grams.at >= 0)], minlength=len(grams.keys))
-        yield from requests(block["block"].as_py(), grams.keys, uses, shards).to_batches()
+def _ask(block: pa.StructScalar, length: int, shards: int, led: np.ndarray | None = None) -> pa.Table:
+    """A block's requests for one length. ``led`` marks the next longer n-grams that it counts as followers."""
+    (tokens, owner), words = _stream(block), unpack(block["words"])
+    trained = block["trained"].values.to_numpy(zero_copy_only=False)[owner]
+    grams = grams_of_length(tokens, words, length)
+    tallies = [np.bincount(grams.at[trained & (grams.at >= 0)], minlength=len(grams.keys))]
+    if led is not None:
+        tallies.append(count_followers(grams, grams_of_length(tokens, words, length + 1), led))
+    return requests(block["block"].as_py(), grams.keys, np.array(tallies), shards)
 
 
-def _corpus_counts(blocks: DataFrame, exchange: Exchange, length: int) -> tuple[DataFrame, dict]:
-    """The stored answers to every block about its n-grams of one length, and their totals."""
-    asked = blocks.drop("id").mapInArrow(partial(_ask, length=length, shards=exchange.width), REQUEST)
+def _corpus_counts(
+    blocks: DataFrame, exchange: Exchange, length: int, longer: DataFrame | None
+) -> tuple[DataFrame, dict]:
+    """The stored answers to every block about its n-grams of one length, and their totals.
+
+    Given the answers about the next ``longer`` ones, they also hold each n-gram's number of followers.
+    """
+
+    def ask_longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (row for batch in batches for row in batch.to_struct_array()):
+            yield from _ask(block, length, exchange.width).to_batches()
+
+    def ask_contexts(block: pa.Table, its_answers: pa.Table) -> pa.Table:
+        return _ask(block.to_struct_array()[0], length, exchange.width, answered_leads(its_answers))
+
+    if longer is None:
+        asked = blocks.drop("id").mapInArrow(ask_longest, REQUEST)
+    else:
+        leads = longer.select("sender", "shard", "leads").groupBy("sender")
+        asked = blocks.drop("id").groupBy("block").cogroup(leads).applyInArrow(ask_contexts, REQUEST)
     with releasing_shuffles(blocks.sparkSession):
         answers = exchange.answer(asked).withColumn("length", F.lit(length))
-        return materialize_measured(answers, occurrences=F.sum("occurrences"), kinds=F.sum("kinds"))
+        return materialize_measured(answers, **{name: F.coalesce(F.sum(name), F.lit(0)) for name in TOTALS})
+
+
+def _counts(answers: pa.Table, discounts: list[float]) -> Iterator[Counts]:
+    for length, taken in enumerate(discounts, 1):
+        own = answers.filter(pc.equal(answers["length"], length))
+        yield Counts(answered_counts(own), answered_counts(own, 1) if length < len(discounts) else np.empty(0), taken)
 
 
 def _score(
-    blocks: pa.Table, answers: pa.Table, order: int, prior: float, total: int, kinds: int, schema: pa.Schema
+    blocks: pa.Table, answers: pa.Table, discounts: list[float], total: int, kinds: int, schema: pa.Schema
 ) -> pa.Table:
     (block,) = blocks.to_struct_array()
     tokens, owner = _stream(block)
-    grams = find_grams(tokens, unpack(block["words"]), order)
-    counts = [answered_counts(answers.filter(pc.equal(answers["length"], n + 1))) for n in range(order)]
-    mass, word_counts = total + kinds + 1, counts[0][grams[0].at]
-    weights = Automaton.build(tokens, grams, counts, mass, prior).walk(tokens)
+    grams, counts = find_grams(tokens, unpack(block["words"]), len(discounts)), list(_counts(answers, discounts))
+    mass, word_counts = total + kinds + 1, counts[0].uses[grams[0].at]
+    weights = Automaton.build(tokens, grams, counts, mass).walk(tokens)
     columns = [
         block["id"].values,
         block["trained"].values,
@@ -99,7 +134,6 @@ def score_texts(
     learn_from: Column,
     *,
     order: int = ORDER,
-    prior: float = PRIOR,
     id_column: str = "doc_id",
     text: str = "text",
     block_bytes: int = BLOCK_BYTES,
@@ -113,15 +147,16 @@ def score_texts(
     - ``trained``, whether the model learned from the row;
     - ``n_tokens``, and ``n_known``, those that occur in training; ``train_tokens``, all of those;
     - ``base_score``, the log10 probability of the text by add-one word frequencies;
-    - ``score``, that by the n-gram model of ``order``, smoothed as ``Automaton.build`` says.
+    - ``score``, that by the n-gram model of ``order``, smoothed as ``Automaton.build`` says, with
+      discounts that are estimated from all training texts.
 
     A null or empty text is just its end. Repeated rows are counted and returned each time, a null
     id is returned as it is, and other columns are ignored. With nothing to learn from, all tokens
     are the one unknown word and all scores 0. ``block_bytes`` and ``fan_out`` only shape the work.
     No rows give no rows. A text is never cut, so the longest must fit in a task's memory.
     """
-    if order < 1 or prior <= 0:
-        raise ValueError("order must be at least 1, and prior above 0")
+    if order < 1:
+        raise ValueError("order must be at least 1")
     trained = F.coalesce(learn_from, F.lit(False)).alias("trained")
     rows = docs.select(F.col(id_column).alias("id"), trained, valid_text(text).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
@@ -133,13 +168,18 @@ def score_texts(
     blocks, corpus = materialize_measured(numbered, tokens=F.sum("size"))
 
     exchange = Exchange.between(corpus["rows"], (corpus["tokens"] or 0) // SHARD_TOKENS + 1, fan_out)
-    answers, (words, *_) = zip(*(_corpus_counts(blocks, exchange, n + 1) for n in range(order)), strict=True)
+    answers, discounts = [], []
+    for length in range(order, 0, -1):
+        answered, totals = _corpus_counts(blocks, exchange, length, answers[-1] if answers else None)
+        answers.append(answered)
+        discounts.insert(0, discount(totals["once"], totals["twice"]))
 
     result = StructType.fromDDL(f"id {id_type}, {SCORES}")
-    total, kinds, schema = words["occurrences"] or 0, words["kinds"] or 0, to_arrow_schema(result)
+    total, kinds, schema = totals["occurrences"], totals["kinds"], to_arrow_schema(result)
 
     def score(block: pa.Table, its_answers: pa.Table) -> pa.Table:
-        return _score(block, its_answers, order, prior, total, kinds, schema)
+        return _score(block, its_answers, discounts, total, kinds, schema)
 
-    scored = blocks.groupBy("block").cogroup(union_all(answers).groupBy("sender")).applyInArrow(score, result)
+    counts = union_all(answers).select("sender", "shard", "length", "sums").groupBy("sender")
+    scored = blocks.groupBy("block").cogroup(counts).applyInArrow(score, result)
     return scored.withColumnRenamed("id", id_column)

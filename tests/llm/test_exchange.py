@@ -29,10 +29,15 @@ def test_each_sender_learns_the_sums_of_its_keys(spark, fan_out, levels):
 
     planned = Exchange.between(len(keys), 27, fan_out)
     assert planned.levels == levels
-    asked = pa.concat_tables(exchange.requests(n, keys[n], uses[n], planned.width) for n in range(len(keys)))
-    answers = planned.answer(spark.createDataFrame(asked)).toArrow()
+    tallies = [np.array([used, 3 * used]) for used in uses]
+    asked = pa.concat_tables(exchange.requests(n, keys[n], tallies[n], planned.width) for n in range(len(keys)))
+    answers, led = planned.answer(spark.createDataFrame(asked)).toArrow(), []
     for sender, own in enumerate(keys):
-        got = exchange.answered_counts(answers.filter(pc.equal(answers["sender"], sender)))
-        assert got.tolist() == [sums[key] for key in own.tolist()]
+        got = answers.filter(pc.equal(answers["sender"], sender))
+        assert exchange.answered_counts(got).tolist() == [sums[key] for key in own.tolist()]
+        assert exchange.answered_counts(got, 1).tolist() == [3 * sums[key] for key in own.tolist()]
+        led += own[exchange.answered_leads(got)].tolist()
+    assert sorted(led) == sorted(+sums)
+    assert [pc.sum(answers[name]).as_py() for name in ("once", "twice")] == [[*sums.values()].count(n) for n in (1, 2)]
     assert pc.sum(answers["occurrences"]).as_py() == sums.total()
     assert pc.sum(answers["kinds"]).as_py() == len(+sums)

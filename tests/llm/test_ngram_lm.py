@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide.llm import ngram_lm, queries
-from rowtide.llm.automaton import END, Automaton, find_grams
+from rowtide.llm.automaton import END, Automaton, Counts, count_followers, find_grams
 from rowtide.llm.corpus import DOCUMENTS
 from tests.llm.corpora import documents, odd_rows, prose, with_clashes, words_of
 
@@ -25,13 +25,16 @@ def plain_scores(rows, is_trained, order=ngram_lm.ORDER) -> list[tuple]:
     )
     words = [count for gram, count in counts.items() if len(gram) == 1]
     mass = sum(words) + len(words) + 1
+    followers = Counter(gram[:-1] for gram in counts)
+    with_count = Counter((len(gram), count) for gram, count in counts.items())
 
     def probability(gram: tuple) -> float:
         if len(gram) == 1:
             return (counts[gram] + 1) / mass
-        seen = counts[gram[:-1]]
-        spare = ngram_lm.PRIOR * math.sqrt(max(seen, 1))
-        return (counts[gram] + spare * probability(gram[1:])) / (seen + spare)
+        seen, shorter = counts[gram[:-1]], probability(gram[1:])
+        once, twice = with_count[len(gram), 1], with_count[len(gram), 2]
+        taken = (once + 1) / (once + 2 * twice + 2)
+        return (max(counts[gram] - taken, 0) + taken * followers[gram[:-1]] * shorter) / seen if seen else shorter
 
     def scored(doc_id, tokens) -> tuple:
         grams = [tuple(tokens[max(0, end - order + 1) : end + 1]) for end in range(1, len(tokens))]
@@ -67,11 +70,21 @@ def test_the_probabilities_after_any_context_sum_to_one(context):
     tokens = np.array([*training, *(token for last in range(5) for token in (*context, last, END))])
     grams = find_grams(tokens, np.arange(5, dtype=np.uint64) + 7, 3)
     seen = [these.at[: len(training)] for these in grams]
-    counts = [np.bincount(at[at >= 0], minlength=len(these.keys)) for at, these in zip(seen, grams, strict=True)]
-    weights = Automaton.build(tokens, grams, counts, len(training) + 4 + 1, 2.0).walk(tokens)
+    uses = [np.bincount(at[at >= 0], minlength=len(these.keys)) for at, these in zip(seen, grams, strict=True)]
+    followers = [*(count_followers(grams[n], grams[n + 1], uses[n + 1] > 0) for n in (0, 1)), np.empty(0)]
+    counts = list(map(Counts, uses, followers, (0.5, 0.6, 0.8)))
+    weights = Automaton.build(tokens, grams, counts, len(training) + 4 + 1).walk(tokens)
     assert (10 ** weights[len(training) + len(context) :: len(context) + 2]).sum() == pytest.approx(1)
 
 
+def test_a_text_that_was_seen_twice_is_far_likelier_than_those_seen_once(spark):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(300)}" for _ in range(100)) for _ in range(40)]
+    scored = ngram_lm.score_texts(documents(spark, list(enumerate([texts[0], *texts]))), F.lit(True))
+    per_token = [row.score / row.n_tokens for row in sorted(scored.collect())]
+    assert per_token[0] == pytest.approx(per_token[1]) and per_token[0] > max(per_token[2:]) + math.log10(5)
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     untrained = ngram_lm.score_texts(documents(spark, [(1, "a b"), (2, None)]), F.lit(False))
     assert sorted(map(tuple, untrained.collect())) == [(1, False, 3, 0, 0, 0.0, 0.0), (2, False, 1, 0, 0, 0.0, 0.0)]
