@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators.rows import union_all
 from rowtide.streaming.lag import LagWatch, Report, log_missed_target
+from rowtide.streaming.overdue import Alarm, log_overdue, watching_overdue
 from rowtide.streaming.runner import Pace, run_stream
 from rowtide.tables.derived import DerivedTable
 from rowtide.tables.joined import JoinedTable
@@ -19,12 +20,14 @@ def keep_fresh(
     checkpoint: str,
     continuous: bool = False,
     report: Report = log_missed_target,
+    alarm: Alarm = log_overdue,
 ) -> None:
     """Refresh the ``chain`` in order, now and whenever one of its sources commits.
 
     The stream reads only the sources' commit records; the refreshes read the changelogs. A
     continuous job looks every half of the tightest target lag, leaving the other half to refresh.
-    Each refresh that misses its target is passed to ``report``.
+    Each refresh that misses its target is passed to ``report`` when it ends, and ``alarm`` is called
+    as soon as a table is overdue, even if its refresh hangs.
     """
     sources = {source.location for derived in chain for source in derived.sources}
     outside, spark = sources - {derived.table.location for derived in chain}, chain[0].table.spark
@@ -35,7 +38,8 @@ def keep_fresh(
         for table in chain:
             table.refresh()
 
-    with LagWatch([derived.table for derived in chain], report):
+    tables = [derived.table for derived in chain]
+    with LagWatch(tables, report), watching_overdue(tables, alarm):
         refresh()
         run_stream(records, checkpoint, refresh, Pace(every))
 

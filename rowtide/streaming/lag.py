@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQueryListener
 from rowtide.operators.feed import as_versions
 from rowtide.operators.pairs import count_kinds
 from rowtide.session import in_parallel
+from rowtide.streaming.overdue import Alarm, log_overdue, watching_overdue
 from rowtide.streaming.runner import Pace, run_stream
 from rowtide.tables.backlog import ARRIVAL, FEED
 from rowtide.tables.base import BaseTable
@@ -91,6 +92,7 @@ def follow_within_lag(
     target_lag: timedelta | None = None,
     continuous: bool = False,
     report: Report = log_missed_target,
+    alarm: Alarm = log_overdue,
     afterwards: Callable[[], object] = lambda: None,
 ) -> None:
     """Refresh any ``table`` that holds a row-wise ``transform`` of a source from that source's feed.
@@ -98,15 +100,18 @@ def follow_within_lag(
     ``changes`` is a stream of the feed's files. Each batch is a refresh, whose commit records the
     rows that it really inserted, deleted and updated, and its lag: the time since its oldest file
     was written. A ``target_lag`` replaces the table's, which is 20 minutes at first. A ``continuous``
-    job starts a refresh every half of it, leaving the other half to run it.
+    job starts a refresh every half of it, leaving the other half to run it. A missed target goes to
+    ``report`` when the refresh ends; for one that is still running after that long, ``alarm`` is called.
     """
-    every = keep_target_lag(table, target_lag) / 2
+    every, began = keep_target_lag(table, target_lag) / 2, {}
 
     def deliver(batch: DataFrame, step: Step) -> None:
+        began[table] = datetime.now(UTC)
         table.commit(partial(_refreshed, table, batch), step)
         table.tidy()
         afterwards()
+        began.clear()
 
     released = changes.withColumn("_released_at", F.col("_metadata.file_modification_time"))
-    with LagWatch([table], report):
+    with LagWatch([table], report), watching_overdue([table], alarm, began.get):
         run_stream(transform(released), checkpoint, deliver, Pace(every if continuous else None))

@@ -145,7 +145,8 @@ class DerivedTable:
         since = freshness.first_commit_after(self.source, reached)
 
         def noted(mode: str) -> Step:
-            return replace(step, notes=freshness.refresh_notes(mode, {"source": step.position}, since))
+            notes = freshness.refresh_notes(mode, {"source": step.position}, since, source=self.source)
+            return replace(step, notes=notes)
 
         changes, key = None if reached in (None, step.position) else self._changes(source, reached), []
         with short_lived_scratch(self.table.spark):

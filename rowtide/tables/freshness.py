@@ -64,20 +64,50 @@ def keep_target_lag(table: BaseTable, target_lag: timedelta | None) -> timedelta
 
 
 def first_commit_after(source: BaseTable, commit: int | None) -> datetime:
-    """When ``source`` moved beyond ``commit``. A first build, with None, has been waiting since now."""
+    """When the oldest change was made that took ``source`` beyond ``commit``.
+
+    If the source is derived itself, that was in its own source, so lags add up along a chain. A
+    first build, with None, has been waiting since now.
+    """
     later = () if commit is None else takewhile(lambda past: past.commit_seq > commit, source.history())
-    return min((datetime.fromisoformat(past.written_at) for past in later), default=datetime.now(UTC))
+    times = (past.notes.get("waiting_since", past.written_at) for past in later)
+    return min(map(datetime.fromisoformat, times), default=datetime.now(UTC))
+
+
+def waiting_since(table: BaseTable) -> datetime | None:
+    """When the oldest change was made, anywhere upstream, that a derived table does not show yet.
+
+    None if there is no such change, and for a table that was not yet built from other tables.
+    """
+    records = table.history() if TARGET_LAG in table.snapshot().properties else ()
+    last, times = next((past.notes for past in records if "refresh" in past.notes), {}), []
+    for name, location in last.get("sources", {}).items():
+        source, reached = BaseTable(table.spark, location), last["reached"][name]
+        has_moved = source.snapshot().commit_seq > reached
+        times.append(first_commit_after(source, reached) if has_moved else waiting_since(source))
+    return min(filter(None, times), default=None)
+
+
+def seconds_between(since: datetime, until: datetime) -> int:
+    """A lag in whole seconds, rounded up and never 0."""
+    return max(1, math.ceil((until - since).total_seconds()))
 
 
 def refresh_notes(
-    mode: str, reached: Mapping[str, int], waiting_since: datetime, counts: tuple[int, int, int, int] | None = None
+    mode: str,
+    reached: Mapping[str, int],
+    since: datetime,
+    counts: tuple[int, int, int, int] | None = None,
+    **sources: BaseTable,
 ) -> dict[str, Any]:
     """The ``notes`` of a commit that is a refresh.
 
     ``counts`` are the rows inserted, deleted and updated, and all rows afterwards. A table with a
-    changelog needs none; there, a row that was replaced counts as deleted and as inserted.
+    changelog needs none; there, a row that was replaced counts as deleted and as inserted. The
+    ``sources`` are the tables in which commits were ``reached``, under the same names.
     """
-    return {"refresh": mode, "reached": dict(reached), "waiting_since": waiting_since.isoformat(), "counts": counts}
+    origins = {"reached": dict(reached), "sources": {name: source.location for name, source in sources.items()}}
+    return {"refresh": mode, **origins, "waiting_since": since.isoformat(), "counts": counts}
 
 
 def _counts(record: Snapshot) -> tuple[int | None, int | None, int | None, int]:
@@ -92,7 +122,7 @@ def past_refreshes(table: BaseTable, after_version: int = -1) -> Iterator[PastRe
     for record in takewhile(lambda past: past.version > after_version, table.history()):
         if "refresh" in (notes := record.notes):
             since, until = map(datetime.fromisoformat, (notes["waiting_since"], record.written_at))
-            target, lag = int(target_lag_of(record).total_seconds()), max(1, math.ceil((until - since).total_seconds()))
+            target, lag = int(target_lag_of(record).total_seconds()), seconds_between(since, until)
             what = record.version, notes["refresh"], notes["reached"], *(notes["counts"] or _counts(record))
             yield PastRefresh(*what, since, until, target, lag, lag > target)
 

@@ -125,7 +125,8 @@ class JoinedTable:
         for side, now, commit in zip(SIDES, latest, until, strict=True):
             if FEED in now.progress and commit == now.commit_seq:
                 positions[f"{side} {FEED}"] = now.progress[FEED]
-        notes = freshness.refresh_notes(mode, positions, min(map(freshness.first_commit_after, self.sources, reached)))
+        since = min(map(freshness.first_commit_after, self.sources, reached))
+        notes = freshness.refresh_notes(mode, positions, since, **dict(zip(SIDES, self.sources, strict=True)))
         step = Step(LAST_REFRESH, number, dict(zip(names, until, strict=True)), notes)
         with short_lived_scratch(self.table.spark):
             if mode == INCREMENTAL:
