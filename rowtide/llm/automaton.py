@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from rowtide.llm.words import extend_hash
+from rowtide.llm.words import distinct_hashes, extend_hash
 
 # The token that ends every text. It is also the context in which the next one begins.
 END = 0
@@ -28,9 +28,10 @@ class Grams:
 
     def examples(self) -> np.ndarray:
         """For each n-gram, a position at which it ends."""
-        fits, example = np.flatnonzero(self.at >= 0), np.empty(len(self.keys), np.int64)
-        example[self.at[fits]] = fits
-        return example
+        # The positions without an n-gram all land in a spare last place.
+        example = np.empty(len(self.keys) + 1, np.int32)
+        example[self.at] = np.arange(len(self.at), dtype=np.int32)
+        return example[:-1]
 
 
 @dataclass(frozen=True)
@@ -57,8 +58,8 @@ def count_followers(contexts: Grams, longer: Grams, counted: np.ndarray) -> np.n
 def grams_of_length(tokens: np.ndarray, word_hashes: np.ndarray, length: int) -> Grams:
     """The n-grams of a stream that ends with ``END`` and uses every one of the ``word_hashes``."""
     if length == 1:
-        keys, place = np.unique(word_hashes, return_inverse=True)
-        return Grams(keys, place.astype(np.int32)[tokens])
+        keys, place = distinct_hashes(word_hashes)
+        return Grams(keys, place[tokens])
     words = hashes = word_hashes[tokens]
     fits = np.ones(len(tokens), bool)
     for so_far in range(1, length):
@@ -66,7 +67,7 @@ def grams_of_length(tokens: np.ndarray, word_hashes: np.ndarray, length: int) ->
         if so_far > 1:
             fits = np.roll(fits & (tokens != END), 1)
     at = np.full(len(tokens), -1, np.int32)
-    keys, at[fits] = np.unique(hashes[fits], return_inverse=True)
+    keys, at[fits] = distinct_hashes(hashes[fits])
     return Grams(keys, at)
 
 
@@ -107,19 +108,19 @@ class Automaton:
         context, shorter, label, target = (np.zeros(len(count), np.int32) for _ in range(4))
         probability = (count + 1) / mass
         for level, these in enumerate(grams):
-            own, example = np.arange(first[level], first[level + 1]), these.examples()
+            own, example = slice(first[level], first[level + 1]), these.examples()
             label[own] = tokens[example]
             is_state = (count[own] > 0) & (level + 1 < len(grams))
             if level:
                 contexts, taken = counts[level - 1], counts[level].discount
                 spare = taken * np.maximum(contexts.followers, 1)
                 np.divide(spare, contexts.uses, out=held_back[first[level - 1] : first[level]], where=contexts.uses > 0)
-                below = grams[level - 1].at + first[level - 1]
+                below = grams[level - 1].at + int(first[level - 1])
                 context[own], shorter[own] = below[example - 1], below[example]
                 kept = np.maximum(count[own] - taken, 0) / np.maximum(count[context[own]], 1)
                 probability[own] = kept + held_back[context[own]] * probability[shorter[own]]
                 is_state &= label[own] != END
-            target[own] = np.where(is_state, own, target[shorter[own]])
+            target[own] = np.where(is_state, np.arange(own.start, own.stop, dtype=np.int32), target[shorter[own]])
         has_arc = count > 0
         has_arc[1 : first[1]] = True
         labels = int(tokens.max()) + 1

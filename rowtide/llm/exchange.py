@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.llm.words import distinct_hashes
 from rowtide.sources.scratch import materialize
 
 FAN_OUT = 4096
@@ -28,15 +29,19 @@ ANSWER = "sender bigint, shard bigint, sums array<binary>, leads binary, " + ",
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """Unsigned numbers, compressed byte plane by byte plane so that their zero bytes cost nothing."""
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    return len(numbers).to_bytes(4, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    """Unsigned numbers, compressed byte plane by byte plane. Planes above the greatest number are left out."""
+    width = max(1, -(-int(numbers.max(initial=0)).bit_length() // 8))
+    planes = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T)
+    return len(numbers).to_bytes(4, "little") + bytes([width]) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def unpack(packed: pa.Scalar) -> np.ndarray:
     data = packed.as_py()
-    planes = pa.decompress(data[4:], 8 * int.from_bytes(data[:4], "little"), "zstd")
-    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+    size, width = int.from_bytes(data[:4], "little"), data[4]
+    planes, numbers = np.frombuffer(pa.decompress(data[5:], width * size, "zstd"), np.uint8), np.zeros(size, "<u8")
+    for byte, plane in enumerate(planes.reshape(width, size)):
+        numbers.view(np.uint8)[byte::8] = plane
+    return numbers
 
 
 def _pack_tallies(tallies: np.ndarray, selections: list) -> pa.Array:
@@ -74,7 +79,7 @@ def answered_leads(answers: pa.Table) -> np.ndarray:
 def _merge(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """The distinct keys of some requests, their summed tallies, and where each request's keys are."""
     keys = [np.cumsum(unpack(steps)) for steps in asked["steps"]]
-    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+    distinct, place = distinct_hashes(np.concatenate(keys))
     tallies = zip(*(packed.values for packed in asked["tallies"]), strict=True)
     sums = np.array([np.bincount(place, np.concatenate(list(map(unpack, tally)))) for tally in tallies], np.int64)
     return distinct, sums, np.split(place, np.cumsum(list(map(len, keys)))[:-1])

@@ -159,6 +159,28 @@ def extend_hash(sequence: np.ndarray, item: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> 31)
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 64-bit ``hashes`` in ascending order, and the place of each hash among those.
+
+    Sorting values is several times faster than sorting indices, so each hash carries its index in its
+    low bits. Should two agree in all the others, a second sort puts them right.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = hashes & ~low
+    order |= np.arange(len(hashes), dtype=np.uint64)
+    order.sort()
+    order &= low
+    order = order.view(np.int64)
+    ascending = hashes[order]
+    if (ascending[1:] < ascending[:-1]).any():
+        order = order[np.argsort(ascending, kind="stable")]
+        ascending = hashes[order]
+    is_new, place = np.ones(len(hashes), bool), np.empty(len(hashes), np.int32)
+    is_new[1:] = ascending[1:] != ascending[:-1]
+    place[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ascending[is_new], place
+
+
 def hash_windows(items: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """The hash of the ``length`` items from each of the ``starts`` on."""
     hashes = np.full(len(starts), length, np.uint64)

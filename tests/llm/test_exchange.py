@@ -7,6 +7,13 @@ import pytest
 
 from rowtide.llm import exchange
 from rowtide.llm.exchange import Exchange
+from rowtide.llm.words import distinct_hashes
+
+
+@pytest.mark.parametrize(("size", "below"), [(0, 1), (1, 1), (256, 40), (5000, 1 << 20), (5000, 1 << 64)])
+def test_hashes_are_told_apart_even_if_only_their_low_bits_differ(size, below):
+    hashes = np.tile(np.random.default_rng(size).integers(0, below, size, np.uint64), 2)
+    assert all(map(np.array_equal, distinct_hashes(hashes), np.unique(hashes, return_inverse=True)))
 
 
 @pytest.mark.parametrize(("shards", "levels"), [(1, 1), (4096, 1), (4097, 2), (15_000_000, 2), (10**9, 3)])
