@@ -7,12 +7,13 @@ the merge of its own slot with those below it. However many rows score within th
 anchor thus never has more than ``positives * negatives`` candidates in one place.
 
 Anchors and rows meet in tiles, each a block of anchors and a shard of rows of bounded size. Both
-are dealt by hash, so neither a large label nor a much repeated vector makes one tile heavier.
+are dealt by hash, so neither a large label nor a much repeated vector makes one tile heavier. In the
+search for positives a tile is ordered by label, and only the scores along its diagonal are computed.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,21 +31,33 @@ SCALE = 256
 BLOCK_BYTES = 32 << 20
 ROW_OVERHEAD_BYTES = 64
 SCORES_AT_ONCE = 1 << 21
-# Doubles add whole numbers exactly below the first bound, and longs hold them below the second.
-EXACT_IN_DOUBLE, FITS_IN_LONG = 2.0**52, 2.0**62
+# Below each bound on the scores: the fastest type that computes them exactly, and the type that holds them.
+EXACT_TYPES = ((2.0**23, np.float32, np.int32), (2.0**52, np.float64, np.int64), (2.0**62, np.int64, np.int64))
 
 # Of some anchors' scores against a shard: the anchor, the row and the slot of those that compete.
 Contenders = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+@dataclass(frozen=True)
+class _Side:
+    """The anchors or the rows of a tile. ``labels`` and ``ids`` are numbers that both sides share."""
+
+    table: pa.Table
+    vectors: np.ndarray
+    labels: np.ndarray
+    ids: np.ndarray
+
+    def __getitem__(self, some: slice) -> "_Side":
+        return _Side(self.table[some], self.vectors[some], self.labels[some], self.ids[some])
+
+
 @dataclass(frozen=True)
 class _Scores:
-    """The ``values`` of some ``anchors`` against the rows of a shard, which ascend by id."""
+    """The ``values`` of some ``anchors`` against some ``rows``."""
 
-    anchors: pa.Table
+    anchors: _Side
+    rows: _Side
     values: np.ndarray
-    same_label: np.ndarray
-    same_id: np.ndarray
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int, scale: int) -> np.ndarray:
@@ -55,55 +68,79 @@ def _matrix(vectors: pa.ChunkedArray, width: int, scale: int) -> np.ndarray:
     return np.floor(scale * matrix)
 
 
-def _codes(anchors: pa.Table, rows: pa.Table, name: str) -> list[np.ndarray]:
-    """A column of both tables as numbers that are equal where its values are."""
-    values = rows[name].unique()
-    return [pc.index_in(table[name], values).fill_null(-1).to_numpy() for table in (anchors, rows)]
-
-
-def _score(anchors: pa.Table, rows: pa.Table, scale: int) -> Iterator[_Scores]:
+def _sides(anchors: pa.Table, rows: pa.Table, scale: int) -> Iterator[_Side]:
+    """Both sides in the order of their labels. The rows' ``ids`` ascend as their real ones do."""
     width = max(pc.max(pc.list_value_length(table["vector"])).as_py() for table in (anchors, rows))
-    left, right = (_matrix(table["vector"], width, scale) for table in (anchors, rows))
-    largest = math.prod(np.linalg.norm(matrix, axis=1).max() for matrix in (left, right))
-    if largest >= FITS_IN_LONG:
+    known = {name: rows[name].unique().sort() for name in ("label", "id")}
+    for table in (anchors, rows):
+        labels, ids = (pc.index_in(table[name], values).fill_null(-1).to_numpy() for name, values in known.items())
+        order = np.argsort(labels)
+        vectors = _matrix(table["vector"].take(order), width, scale)
+        yield _Side(table.drop_columns("vector").take(order), vectors, labels[order], ids[order])
+
+
+def _score(block: pa.Table, shard: pa.Table, scale: int, own_labels: bool) -> Iterator[_Scores]:
+    """A few anchors at a time against all rows, or with ``own_labels`` against the rows that hold theirs."""
+    sides = list(_sides(block, shard, scale))
+    # By the Cauchy-Schwarz inequality, no component, product or partial sum is larger.
+    largest = math.prod(np.linalg.norm(side.vectors, axis=1).max(initial=1) for side in sides)
+    if largest >= EXACT_TYPES[-1][0]:
         raise OverflowError("the inner products may not fit in 64 bits; normalise the vectors or lower the scale")
-    if largest >= EXACT_IN_DOUBLE:
-        left, right = left.astype(np.int64), right.astype(np.int64)
-    codes, step = [_codes(anchors, rows, name) for name in ("label", "id")], max(1, SCORES_AT_ONCE // len(rows))
-    for some in (slice(start, start + step) for start in range(0, len(anchors), step)):
-        values = (left[some] @ right.T).astype(np.int64)
-        yield _Scores(anchors[some], values, *(own[some, None] == others for own, others in codes))
+    computed, held = next(types for bound, *types in EXACT_TYPES if largest < bound)
+    anchors, rows = (replace(side, vectors=side.vectors.astype(computed)) for side in sides)
+    step = max(1, SCORES_AT_ONCE // len(shard))
+    for some in (anchors[start : start + step] for start in range(0, len(block), step)):
+        first, end = np.searchsorted(rows.labels, [some.labels[0], some.labels[-1] + 1]).tolist()
+        if len((others := rows[first:end] if own_labels else rows).ids):
+            yield _Scores(some, others, (some.vectors @ others.vectors.T).astype(held))
+
+
+def _places(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``np.nonzero``, which is several times slower on a matrix."""
+    return np.divmod(np.flatnonzero(chosen), chosen.shape[1])
 
 
 def _positive_contenders(scores: _Scores, keep: int) -> Contenders:
     """The anchor's other rows of its own label, all in one slot, down to the ``keep``-th score."""
-    eligible = scores.same_label & ~scores.same_id
-    values, place = np.where(eligible, scores.values, np.iinfo(np.int64).min), -min(keep, eligible.shape[1])
-    anchor, row = np.nonzero(eligible & (values >= np.partition(values, place, axis=1)[:, place, None]))
+    anchors, rows, values = scores.anchors, scores.rows, scores.values
+    eligible = (anchors.labels[:, None] == rows.labels) & (anchors.ids[:, None] != rows.ids)
+    values, place = np.where(eligible, values, np.iinfo(values.dtype).min), -min(keep, eligible.shape[1])
+    anchor, row = _places(eligible & (values >= np.partition(values, place, axis=1)[:, place, None]))
     return anchor, row, np.zeros(len(row), np.int32)
 
 
 def _negative_contenders(scores: _Scores, keep: int) -> Contenders:
-    """The rows of other labels within the anchor's windows, each in the last slot whose limit it meets."""
-    listed = scores.anchors["uppers"].combine_chunks()
+    """The rows of other labels within the anchor's windows, each in the last slot whose limit it meets,
+    down to that slot's ``keep``-th distinct score."""
+    anchors, values, extremes = scores.anchors, scores.values, np.iinfo(scores.values.dtype)
+    listed = anchors.table["uppers"].combine_chunks()
     lengths = listed.value_lengths().to_numpy()
     uppers = np.full((len(listed), lengths.max()), np.iinfo(np.int64).min)
     uppers[np.arange(lengths.max()) < lengths[:, None]] = listed.flatten().to_numpy()
-    within = (scores.values >= scores.anchors["lowest"].to_numpy()[:, None]) & (scores.values <= uppers[:, :1])
-    anchor, row = np.nonzero(within & ~scores.same_label)
-    return anchor, row, (uppers[anchor, 1:] >= scores.values[anchor, row, None]).sum(axis=1, dtype=np.int32)
-
-
-def _combine(scores: _Scores, contenders: Contenders, ids: pa.ChunkedArray, keep: int) -> pa.Table:
-    """The ``keep`` best contenders of each anchor and slot. The sort is stable, so ids break ties."""
+    ends = np.stack([anchors.table["lowest"].to_numpy(), uppers[:, 0]])
+    lowest, highest = ends.clip(extremes.min, extremes.max).astype(values.dtype)[:, :, None]
+    anchor, row = _places((values >= lowest) & (values <= highest) & (anchors.labels[:, None] != scores.rows.labels))
+    score, slot = values[anchor, row], np.zeros(len(row), np.int32)
+    for limits in uppers.T[1:]:
+        slot += limits[anchor] >= score
+    group, left = anchor * uppers.shape[1] + slot, score
+    for _ in range(keep):
+        floors = np.full(uppers.size, extremes.min, values.dtype)
+        np.maximum.at(floors, group, left)
+        left = np.where(best := score >= floors[group], extremes.min, score)
+    return anchor[best], row[best], slot[best]
+
+
+def _combine(scores: _Scores, contenders: Contenders, keep: int) -> pa.Table:
+    """The ``keep`` best contenders of each anchor and slot."""
     anchor, row, slot = contenders
-    order = np.lexsort((-scores.values[anchor, row], slot, anchor))
+    order = np.lexsort((scores.rows.ids[row], -scores.values[anchor, row], slot, anchor))
     anchor, row, slot = anchor[order], row[order], slot[order]
     kept = np.ones(len(row), bool)
     kept[keep:] = (anchor[keep:] != anchor[:-keep]) | (slot[keep:] != slot[:-keep])
     anchor, row, slot = anchor[kept], row[kept], slot[kept]
-    found = {"slot": slot, "score": scores.values[anchor, row], "id": ids.take(row)}
-    return pa.table({"anchor": scores.anchors["anchor"].take(anchor), **found})
+    numbers, ids = scores.anchors.table["anchor"].take(anchor), scores.rows.table["id"].take(row)
+    return pa.table({"anchor": numbers, "slot": slot, "score": scores.values[anchor, row].astype(np.int64), "id": ids})
 
 
 @dataclass(frozen=True)
@@ -115,14 +152,16 @@ class _Tiling:
     shards: int
     scale: int
 
-    def best(self, anchors: DataFrame, contend: Callable[[_Scores, int], Contenders], keep: int) -> DataFrame:
+    def best(
+        self, anchors: DataFrame, contend: Callable[[_Scores, int], Contenders], keep: int, own_labels: bool = False
+    ) -> DataFrame:
         """For each ``anchor`` the list of its ``best``: ``keep`` rows of each slot, in the order of their ranks."""
 
         def select(block: pa.Table, shard: pa.Table) -> pa.Table:
-            shard, numbers = shard.sort_by("id"), {"anchor": pa.int64(), "slot": pa.int32(), "score": pa.int64()}
+            numbers = {"anchor": pa.int64(), "slot": pa.int32(), "score": pa.int64()}
             nothing = pa.schema({**numbers, "id": shard["id"].type}).empty_table()
-            scored = _score(block, shard, scale) if len(block) and len(shard) else ()
-            return pa.concat_tables([nothing, *(_combine(s, contend(s, keep), shard["id"], keep) for s in scored)])
+            scored = _score(block, shard, scale, own_labels) if len(block) and len(shard) else ()
+            return pa.concat_tables([nothing, *(_combine(s, contend(s, keep), keep) for s in scored)])
 
         def tiles(side: DataFrame, block: Column, shard: Column):
             return side.withColumns({"block": block, "shard": shard}).groupBy("block", "shard")
@@ -203,7 +242,7 @@ def mine_hard_negatives(
     tiling = _Tiling(rows.drop("is_anchor"), seen["size"] // block_bytes + 1, shards, scale)
 
     with releasing_shuffles(embeddings.sparkSession):
-        found = tiling.best(anchors, _positive_contenders, positives).withColumnRenamed("best", "positives")
+        found = tiling.best(anchors, _positive_contenders, positives, own_labels=True).toDF("anchor", "positives")
         anchors = materialize(anchors.join(found.hint("merge"), "anchor"))
     uppers = F.transform("positives", lambda positive: _limits(positive, window)[1])
     lowest = _limits(F.element_at("positives", -1), window)[0]

@@ -66,6 +66,17 @@ def test_scores_beyond_the_precision_of_doubles_are_exact_and_those_beyond_longs
         mine(spark, [(0, [1e30], 0), (1, [1e30], 0)])
 
 
+@pytest.mark.parametrize("labels", [2, 60])
+def test_tiles_of_small_and_of_large_scores_agree_under_few_or_many_labels(spark, labels):
+    """Most tiles compute in single precision, against limits that the few long vectors set beyond its range."""
+    rng = random.Random(labels)
+    lengths = [1] * 230 + [9, 11, 13, 15, 3e4, 4e4, 5e4, 6e4]
+    rng.shuffle(lengths)
+    rows = [(n, [size * rng.random() for _ in range(3)], rng.randrange(labels)) for n, size in enumerate(lengths)]
+    found = mine(spark, rows, schema="vec_id bigint, embedding array<double>, label int", block_bytes=1200)
+    assert bag(found) == bag(plain_triples(rows, lambda key: key % 3 == 0))
+
+
 def test_no_rows_no_anchors_and_no_other_label_give_no_triples(spark):
     for rows in ([], [(1, [0.5], 0), (2, [0.4], 1)], [(0, [0.5], 0), (1, [0.4], 0)]):
         assert mine(spark, rows).collect() == []
