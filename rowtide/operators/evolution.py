@@ -5,7 +5,7 @@ names they were written with and then matched to today's columns by id, so a ren
 its values and a new column of an old name does not inherit any.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.functions.names import fold_case, needs_quotes, quoted
+from rowtide.functions.names import fold_case, needs_quotes, quoted, spelled_as
 from rowtide.operators.rows import respelled
 
 # As a column default: the time of the write, which a job may fix to make its runs repeatable.
@@ -98,6 +98,64 @@ def changes_between(before: Sequence[Field], after: Sequence[Field]) -> list[Sch
     ]
 
 
+def as_applied_to(fields: Sequence[Field], changes: Iterable[SchemaChange]) -> Iterator[SchemaChange]:
+    """A source's ``changes`` as a copy takes them whose ``fields`` are some of its columns, in any case.
+
+    Those that concern a column that the copy lacks, or add one that it has, are left out. A copy
+    whose names are all in upper case gets the new ones so too.
+    """
+    spell = str.upper if all(field.name == field.name.upper() for field in fields) else str
+    for change in changes:
+        held = [field.name for field in fields]
+        name = spelled_as(spell(change.name), held)
+        if (name in held) != (change.kind == "ADD"):
+            own = replace(change, name=name, new_name=change.new_name and spell(change.new_name))
+            fields = evolve(fields, own, -1)
+            yield own
+
+
+class Schemas:
+    """A table's columns at each commit, from its first ones and the changes made after given commits."""
+
+    def __init__(self, first: StructType, changes: Mapping[int, Sequence[SchemaChange]]):
+        self._changed_after, self.versions = sorted(changes), [fields := declare(first)]
+        next_id = len(fields)
+        for commit in self._changed_after:
+            for statement in changes[commit]:
+                fields, next_id = evolve(fields, statement, next_id), next_id + 1
+            self.versions.append(fields)
+
+    def at(self, commit: int) -> tuple[Field, ...]:
+        return self.versions[sum(commit > after for after in self._changed_after)]
+
+    def version(self) -> Column:
+        """The number of the schema under which a change was written."""
+        return sum(((F.col("commit_seq") > after).cast("int") for after in self._changed_after), F.lit(0))
+
+    def aligned(self, changes: DataFrame, commit: int, keep: Sequence[str]) -> DataFrame:
+        """A feed that has each value under the name of its time, read under the columns of ``commit``."""
+        names = [{field.id: spelled_as(field.name, changes.columns) for field in fields} for fields in self.versions]
+
+        def value(field: Field) -> Column:
+            written = {number: of_time.get(field.id) for number, of_time in enumerate(names)}
+            if set(written.values()) == {field.name}:
+                return F.col(quoted(field.name))
+            given = ((number, F.col(quoted(name))) for number, name in written.items() if name in changes.columns)
+            cases = (F.when(self.version() == number, column.cast(field.type)) for number, column in given)
+            return F.coalesce(*cases, F.lit(None).cast(field.type)).alias(field.name)
+
+        return changes.select(*keep, *map(value, self.at(commit)))
+
+
+def introduced_names(changes: Mapping[int, Sequence[SchemaChange]]) -> list[str]:
+    """The names that a table cannot have had before the ``changes``, which are listed by commit."""
+    is_new: dict[str, bool] = {}
+    for change in (change for commit in sorted(changes) for change in changes[commit]):
+        is_new.setdefault(change.name.lower(), change.kind == "ADD")
+        is_new.setdefault((change.new_name or change.name).lower(), True)
+    return [name for name, new in is_new.items() if new]
+
+
 def align(
     rows: DataFrame, written: Sequence[Field], current: Sequence[Field], keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowtide.operators import feed
 from rowtide.operators.diff import reconcile
-from rowtide.operators.evolution import RUN_TIME, write_time
+from rowtide.operators.evolution import RUN_TIME, SchemaChange, write_time
 from rowtide.operators.merge import merge_hazards, stream_clauses
 from rowtide.operators.pairs import stream_rows
 from rowtide.operators.rows import has_key, latest_per_key
@@ -111,6 +111,16 @@ def replace_by_key(
     return table
 
 
+def _statements(log: DataFrame, changes: DataFrame) -> dict[int, list[SchemaChange]]:
+    """A schema log by commit. An added column has its ``column_type``, or else its type in the feed."""
+    types, by_commit = {name.lower(): kind for name, kind in changes.dtypes}, {}
+    for row in log.orderBy("after_commit", "change_no").toLocalIterator():
+        kind = row.asDict().get("column_type") or types.get(row.column_name.lower(), "string")
+        change = SchemaChange(row.change_kind, row.column_name, row.new_name, kind)
+        by_commit.setdefault(row.after_commit, []).append(change)
+    return by_commit
+
+
 def sync_by_key(
     spark: SparkSession,
     changes: str,
@@ -119,14 +129,20 @@ def sync_by_key(
     run_time: datetime | None = None,
     source_rows: str | None = None,
     commit: int | None = None,
+    schema_changes: str | None = None,
 ) -> int:
     """One run that keeps any keyed table in step with a feed, by replacing the keys that changed.
 
     ``source_rows`` is the source before its feed began. It is read once, and lets a key fall back
     to a row that has held it all along. Column names match in any case. Returns the new offset.
+
+    ``schema_changes`` is the source's log of added, dropped and renamed columns, which the target
+    then follows: change_no, after_commit, change_kind, column_name, new_name and maybe column_type.
     """
     initial = None if source_rows is None else spark.read.parquet(source_rows)
-    return KeyedSync(spark.read.parquet(changes), LineageTable.open(spark, target), key, initial).run(commit, run_time)
+    rows = spark.read.option("mergeSchema", True).parquet(changes)
+    statements = None if schema_changes is None else _statements(spark.read.parquet(schema_changes), rows)
+    return KeyedSync(rows, LineageTable.open(spark, target), key, initial, statements).run(commit, run_time)
 
 
 def backfill(

@@ -6,13 +6,12 @@ from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rowtide.functions.names import quoted, sql_text
 from rowtide.operators import feed
-from rowtide.operators.evolution import Field, SchemaChange, align, changes_between, declare, evolve
+from rowtide.operators.evolution import SchemaChange, Schemas, align, changes_between
 from rowtide.operators.rows import union_all
 from rowtide.session import in_parallel
 from rowtide.sources.inputs import CHANGES, DELETE_MARKS, GOVERNANCE_LOG, ORDER_SCHEMA, ORDERS, STORED_ROWS, Dataset
@@ -121,33 +120,15 @@ def settle_link(spark: SparkSession, name: str, output: str, database: str) -> N
     register_view(replica, database, name)
 
 
-class Schemas:
-    """A table's columns at each commit, from its first ones and the changes made after given commits."""
-
-    def __init__(self, first: StructType, changes: Mapping[int, Sequence[SchemaChange]]):
-        self._changed_after, self._versions = sorted(changes), [fields := declare(first)]
-        next_id = len(fields)
-        for commit in self._changed_after:
-            for statement in changes[commit]:
-                fields, next_id = evolve(fields, statement, next_id), next_id + 1
-            self._versions.append(fields)
-
-    def at(self, commit: int) -> tuple[Field, ...]:
-        return self._versions[sum(commit > after for after in self._changed_after)]
-
-    def version(self) -> Column:
-        """The number of the schema under which a change was written."""
-        return sum(((F.col("commit_seq") > after).cast("int") for after in self._changed_after), F.lit(0))
-
-    def read(self, spark: SparkSession, version: int, files: Sequence[str], commit: int) -> DataFrame:
-        """The changes of one ``version`` in the ``files``, read with its types, under the columns of ``commit``."""
-        written = self._versions[version]
-        columns = ", ".join(f"{quoted(field.name)} {field.type}" for field in written)
-        # The stream names its files by URI, and a reader takes patterns.
-        paths = (re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)) for file in files)
-        changes = spark.read.schema(f"commit_seq bigint, change_type string, {columns}").parquet(*paths)
-        own = changes.where(self.version() == version).withColumn("present", feed.is_insert())
-        return align(own, written, self.at(commit), keep=["commit_seq", "present"])
+def _read_version(spark: SparkSession, schemas: Schemas, version: int, files: Sequence[str], commit: int) -> DataFrame:
+    """The changes of one ``version`` in the ``files``, read with its types, under the columns of ``commit``."""
+    written = schemas.versions[version]
+    columns = ", ".join(f"{quoted(field.name)} {field.type}" for field in written)
+    # The stream names its files by URI, and a reader takes patterns.
+    paths = (re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)) for file in files)
+    changes = spark.read.schema(f"commit_seq bigint, change_type string, {columns}").parquet(*paths)
+    own = changes.where(schemas.version() == version).withColumn("present", feed.is_insert())
+    return align(own, written, schemas.at(commit), keep=["commit_seq", "present"])
 
 
 def mirror_table(
@@ -178,7 +159,8 @@ def mirror_table(
         newest = max(reached, *(commit for _, _, commit in versions))
         if statements := changes_between(schemas.at(reached), schemas.at(newest)):
             table.alter(*statements, step=Step(SCHEMA_STEP, newest))
-        table.apply(union_all(schemas.read(spark, version, files, newest) for version, files, _ in versions), step=step)
+        parts = (_read_version(spark, schemas, version, files, newest) for version, files, _ in versions)
+        table.apply(union_all(parts), step=step)
 
     commits = Dataset("changes", "commit_seq bigint").stream(spark, changes, pace.files_per_batch)
     located = commits.withColumns({"file": F.col("_metadata.file_path"), "version": schemas.version()})

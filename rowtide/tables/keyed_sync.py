@@ -1,6 +1,6 @@
 """Keeping a table that knows its rows by a business key in step with a feed of row ids."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.names import quoted, spelled_as
 from rowtide.operators import feed
+from rowtide.operators.evolution import (
+    SchemaChange,
+    Schemas,
+    add_column,
+    as_applied_to,
+    changes_between,
+    introduced_names,
+)
 from rowtide.operators.pairs import has_new, stream_rows
 from rowtide.operators.rows import has_key, latest_per_key
 from rowtide.operators.skew import as_lookup, join_sparse
@@ -22,6 +30,8 @@ from rowtide.tables.snapshot import QUARANTINE, Snapshot, Step
 INDEX_FOLDER, OFFSETS_FOLDER = "_index", "_offsets"
 # What the index holds beside its rows: the pairs by which its last commit changed them.
 CHANGED = "changed"
+# The name under which the target and its index save the commit whose columns they have.
+COLUMNS = "keyed sync columns"
 
 
 class KeyedSync:
@@ -33,22 +43,37 @@ class KeyedSync:
 
     The index moves first and keeps what it changed. The target takes that in one commit, and only
     then does the stream's offset advance. A run that fails in between is finished by the next.
+
+    Both follow the source's columns: a run that passes an ADD, DROP or RENAME first alters them,
+    which rewrites no row. A change that arrives late is still read under the names of its commit.
     """
 
-    def __init__(self, changes: DataFrame, target: LineageTable, key: Sequence[str], initial: DataFrame | None = None):
+    def __init__(
+        self,
+        changes: DataFrame,
+        target: LineageTable,
+        key: Sequence[str],
+        initial: DataFrame | None = None,
+        schema_changes: Mapping[int, Sequence[SchemaChange]] | None = None,
+    ):
         """``changes`` is a raw feed with ``arrived_at``. Names match the target's in any case.
 
         With the ``initial`` rows of the source, a key that several rows hold gets that with the
         greatest id. Without them, only rows that the feed has changed are known, each is taken to
         have begun as its first DELETE says, and of several the one written last stands for the key.
+
+        ``schema_changes`` are all that the source ever had, by the commit after which they hold, and
+        ``key`` is named as it was before them. The feed has a column for every name in its files.
+        One that it gains unannounced is added to the index, and copied if the target has it.
         """
         self.target, self._changes, self._complete = target, changes, initial is not None
-        self._columns = [name for name in changes.columns if name not in (*feed.CHANGE_KEY, "arrived_at")]
-        self._key, declared = [spelled_as(name, self._columns) for name in key], target.snapshot().columns
-        self._copied = [name for name in self._columns if spelled_as(name, declared) in declared]
-        if missing := sorted(set(self._key) - set(self._copied)):
-            raise ValueError(f"the feed and {target.location} do not both have the key columns {missing}")
-        rows = (changes.limit(0) if initial is None else initial).select("row_id", *map(quoted, self._columns))
+        first = changes.drop(*feed.CHANGE_KEY, "arrived_at", *introduced_names(schema_changes or {}))
+        self._schemas = Schemas(first.schema, schema_changes or {})
+        ids = {field.name: field.id for field in self._schemas.versions[0]}
+        self._key_ids = {name: ids.get(spelled_as(name, ids)) for name in key}
+        self._key_of(target.snapshot())
+        rows = changes.limit(0) if initial is None else initial
+        rows = rows.select("row_id", *(quoted(n) for n in first.columns if spelled_as(n, rows.columns) in rows.columns))
         self.index = Replica.seeded(target.spark, f"{target.location}/{INDEX_FOLDER}", rows, ["row_id"], "keyed sync")
         self.stream = ChangeStream(target.spark, f"{target.location}/{OFFSETS_FOLDER}", "by_key").register()
 
@@ -59,26 +84,51 @@ class KeyedSync:
         """
         self._write_target(run_time)
         due = backlog(self._changes, self.index.snapshot().progress, commit)
-        self.index.commit(partial(self._indexed, due.changes()), due.step)
+        changes = self._schemas.aligned(due.changes(), self._follow_columns(due.step.position), feed.CHANGE_KEY)
+        self.index.commit(partial(self._indexed, changes), due.step)
         self._write_target(run_time)
         offset = self.stream.consume(due.step.position, lambda *_: None)
         self.index.tidy()
         self.target.tidy()
         return offset
 
+    def _key_of(self, table: Snapshot) -> list[str]:
+        """The key as the target or the index now spells it."""
+        names = {field.id: field.name for field in self._schemas.at(table.progress.get(COLUMNS, 0))}
+        spelled = {name: spelled_as(names.get(id_, ""), table.columns) for name, id_ in self._key_ids.items()}
+        if missing := sorted(name for name, now in spelled.items() if now not in table.columns):
+            raise ValueError(f"the feed and {self.target.location} do not both have the key columns {missing}")
+        return list(spelled.values())
+
+    def _follow_columns(self, commit: int) -> int:
+        """Give both tables the columns of ``commit``, or of a later one that a failed run reached; return which."""
+        tables = {table: table.snapshot() for table in (self.target, self.index)}
+        commit = max(commit, *(now.progress.get(COLUMNS, 0) for now in tables.values()))
+        fields = self._schemas.at(commit)
+        if lost := [name for name, id_ in self._key_ids.items() if id_ not in {field.id for field in fields}]:
+            raise ValueError(f"the source of {self.target.location} drops the key columns {lost}")
+        for table, now in tables.items():
+            announced = changes_between(self._schemas.at(now.progress.get(COLUMNS, 0)), fields)
+            gained = [add_column(field.name, field.type) for field in fields if table is self.index]
+            if (statements := list(as_applied_to(now.fields, [*announced, *gained]))) or announced:
+                table.alter(*statements, step=Step(COLUMNS, commit) if announced else None)
+        return commit
+
     def _indexed(self, changes: DataFrame, current: Snapshot) -> Snapshot:
-        batch = self.index.stage_batch(feed.as_versions(changes, self._columns), current)
-        assumed = None if self._complete else feed.presumed_versions(changes, self._columns)
-        pairs = self.index.effect(current, batch, self._columns, assumed)
+        columns = [name for name in current.columns if name != "row_id"]
+        batch = self.index.stage_batch(feed.as_versions(changes, columns), current)
+        assumed = None if self._complete else feed.presumed_versions(changes, columns)
+        pairs = self.index.effect(current, batch, columns, assumed)
         return current.next_commit().adding(batch).replacing(self.index.stage(CHANGED, pairs))
 
     def _write_target(self, run_time: datetime | None) -> None:
         """Bring the target to the index's last commit, unless it is there."""
         now = self.index.snapshot()
         step, count = Step(f"index {self.index.location}", now.commit_seq), now.count(CHANGED)
-        if not now.parts_of(CHANGED) or self.target.snapshot().done(step):
+        if not now.parts_of(CHANGED) or (held := self.target.snapshot()).done(step):
             return
-        pairs, key = self.index.read_beside(CHANGED, now), self._key
+        pairs, key = self.index.read_beside(CHANGED, now), self._key_of(now)
+        copied = [name for name in now.columns if spelled_as(name, held.columns) in held.columns]
         images = stream_rows(pairs)
         touched = images.where(has_key(key)).select(*map(quoted, key))
         earlier = self.index.live(now.without(now.parts_of(PENDING)[-1:]))
@@ -86,7 +136,7 @@ class KeyedSync:
         unchanged = sharing.join(as_lookup(pairs.select("row_id"), count), "row_id", "left_anti")
         written = pairs.where(has_new()).select("row_id", "commit_seq", "new.*").where(has_key(key))
         order = ["row_id"] if self._complete else ["commit_seq", "row_id"]
-        holders = unchanged.unionByName(written).select(*order, *map(quoted, self._copied))
+        holders = unchanged.unionByName(written).select(*order, *map(quoted, copied))
         keyless = {QUARANTINE: images.where(~has_key(key)).withColumn("reason", F.lit("NULL_KEY"))}
         rows = latest_per_key(holders, key, order).drop(*order)
         self.target.replace_keys(touched, rows, count=2 * count, step=step, beside=keyless, run_time=run_time)

@@ -7,8 +7,8 @@ from unittest import mock
 import pytest
 
 from rowtide import cli
-from rowtide.operators.evolution import RUN_TIME
-from rowtide.sources.inputs import Dataset
+from rowtide.operators.evolution import RUN_TIME, add_column, drop_column, rename_column
+from rowtide.sources.inputs import SCHEMA_CHANGES, Dataset
 from rowtide.sources.literals import literal_rows
 from rowtide.tables.backlog import backlog
 from rowtide.tables.keyed_sync import KeyedSync
@@ -84,3 +84,58 @@ def test_a_failed_run_keeps_its_offset_and_the_next_finishes_it(spark, tmp_path,
 def test_a_key_that_one_side_lacks_is_refused(spark, home):
     with pytest.raises(ValueError, match="key columns"):
         KeyedSync(literal_rows(spark, [], FEED.schema), upper_case_target(spark, home, {}), ["stamp"])
+
+
+def deliver_under(folder, hour: int, columns: str, *changes: tuple) -> None:
+    """Write changes, each a row id, a commit, a change type and its values, under the ``columns`` of their time."""
+    files = Dataset("feed", FEED.schema.replace("k int, v int", columns))
+    arrival = START + timedelta(hours=hour)
+    write(files, [(*change[:3], arrival, *change[3:]) for change in changes], f"{folder}/{hour}.parquet")
+
+
+def test_the_target_follows_the_columns_through_a_failure_and_a_late_change(spark, tmp_path, home):
+    feed, target = tmp_path / "feed", upper_case_target(spark, home, {1: (1, 10), 2: (2, 20), 3: (3, 30)})
+    initial = literal_rows(spark, [(1, 1, 10), (2, 2, 20), (3, 3, 30)], "row_id bigint, k int, v int")
+    history = {
+        1: [rename_column("k", "key"), rename_column("v", "net"), add_column("v", "int")],
+        3: [drop_column("net")],
+        4: [drop_column("key")],
+    }
+
+    def sync() -> KeyedSync:
+        return KeyedSync(spark.read.option("mergeSchema", True).parquet(str(feed)), target, ["k"], initial, history)
+
+    deliver_under(feed, 1, "k int, v int", (1, 1, "INSERT", 1, 11))
+    deliver_under(feed, 2, "key int, net int, v int", (2, 2, "INSERT", 4, 21, 7))
+    failing = sync()
+    with mock.patch.object(failing.index, "alter", side_effect=OSError("full")), pytest.raises(OSError):
+        failing.run()
+    assert sync().run(1) == 1 and target.snapshot().columns == ["KEY", "NET", "STAMP", "V"]
+    assert sync().run() == 2
+    deliver_under(feed, 3, "k int, v int", (3, 1, "INSERT", 3, 31), (2, 1, "INSERT", 2, 99))
+    sync().run()
+    assert bag(target.read(), "KEY", "NET", "V") == bag([(1, 11, None), (3, 31, None), (4, 21, 7)])
+
+    deliver_under(feed, 4, "key int, v int", (1, 4, "DELETE", 1, None))
+    sync().run()
+    done = target.snapshot()
+    assert done.columns == ["KEY", "STAMP", "V"] and bag(target.read(), "KEY", "V") == bag([(3, None), (4, 7)])
+    with pytest.raises(ValueError, match="drops the key"):
+        sync().run(5)
+    assert (sync().stream.offset, target.snapshot()) == (4, done)
+
+
+def test_the_job_takes_a_schema_log_and_columns_that_come_unannounced(spark, tmp_path, home):
+    feed, log, target = tmp_path / "feed", f"{tmp_path}/log.parquet", upper_case_target(spark, home, {1: (1, 10)})
+    write(SCHEMA_CHANGES, [(1, 1, "RENAME", "v", "net"), (2, 1, "ADD", "tier", None)], log)
+    job = ["sync_by_key", "--changes", str(feed), "--target", home, "--key", "k", "--schema-changes", log]
+    deliver_under(feed, 1, "k int, v int", (2, 1, "INSERT", 2, 20), (8, 1, "INSERT", None, 80))
+    cli.main(job)
+    target.alter(add_column("NOTE", "string"))
+    wider = "k int, net int, tier int, note string, unwanted int"
+    deliver_under(feed, 2, wider, (3, 2, "INSERT", 3, 30, 5, "new", 0), (9, 2, "INSERT", None, 90, 1, None, 0))
+    cli.main(job)
+    assert target.snapshot().columns == ["K", "NET", "STAMP", "NOTE", "TIER"]
+    expected = [(1, 10, None, None), (2, 20, None, None), (3, 30, "new", 5)]
+    assert bag(target.read(), "K", "NET", "NOTE", "TIER") == bag(expected)
+    assert bag(target.read_beside(QUARANTINE), "v", "net") == bag([(80, None), (None, 90)])
