@@ -16,6 +16,7 @@ from rowtide.plans.orders import ENRICHED_COLUMNS
 from rowtide.plans.refresh import refresh_enriched
 from rowtide.sources.inputs import CHANGES, OBJECTS, ORDER_COLUMNS, ORDERS
 from rowtide.sources.scratch import scratch_location
+from rowtide.tables.lineage import LineageTable
 from rowtide.tables.publication import Publication
 from rowtide.tables.replica import PENDING, SETTLED, Replica
 from rowtide.tables.retained import RetainedFeed
@@ -34,10 +35,14 @@ def publish_table(
 
     Only the partitions that differ from the last publication are written. The ``output`` holds just
     the current files; superseded ones move to a folder beside it whose name ends in _history.
+    A table that keeps its changes and has no policies tells those partitions by its new commits.
     """
-    rows = read_table(spark, table, role)
+    rows, source = read_table(spark, table, role), LineageTable(spark, table)
     publication = Publication.of(rows, output, column)
-    publication.publish(rows, name)
+    if source.snapshot().kind == LineageTable.__name__ and not source.governance().bindings:
+        publication.follow(source, rows.columns, name)
+    else:
+        publication.publish(rows, name)
     return publication.files()
 
 
@@ -52,7 +57,7 @@ def publish_enriched(
         table = refresh_enriched(spark, orders, changes, f"{output.rstrip('/')}_maintained", commit)
         rows = table.read().select("row_id", *ENRICHED_COLUMNS)
         publication = Publication.of(rows, output, "order_month")
-        publication.publish(rows, name, number)
+        publication.follow(table, rows.columns, name, number)
     return publication
 
 

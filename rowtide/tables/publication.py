@@ -1,14 +1,18 @@
 """Publishing a table as plain Parquet partitions that any engine can read."""
 
 import re
-from dataclasses import replace
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType
 
 from rowtide.functions.names import quoted, spelled_as
+from rowtide.operators.evolution import declare
 from rowtide.operators.rows import union_all
 from rowtide.operators.skew import join_lookup
 from rowtide.sources.catalog import register_partitions
@@ -17,13 +21,14 @@ from rowtide.sources.parquet import write_parquet
 from rowtide.sources.scratch import materialize_measured
 from rowtide.sources.storage import Folder
 from rowtide.tables.base import BaseTable
+from rowtide.tables.lineage import HistoryUnavailable, LineageTable
 from rowtide.tables.snapshot import OWNER, ROWS, Snapshot
 
 # Kinds of part: the partitions that readers find, and those that are being put in their place.
 CONTENTS, PLANNED = "contents", "planned"
 CONTENTS_SCHEMA = "value string, row_count bigint, digest string, folder string, publication_no int"
 PARTITION_COLUMN, NUMBER = "partition-column", "publication"
-FOLDER_KEY = "_partition"
+FOLDER_KEY, HALVES = "_partition", ("high", "low")
 # Added to the output's location, this names the folder with its records and its superseded files.
 HISTORY_SUFFIX = "_history"
 # In the usual partitioned layout: the folder name of null, and the characters written as %XX.
@@ -36,13 +41,32 @@ def _folder_key(value: Column) -> Column:
     return F.coalesce(F.concat(F.lit("x"), F.hex(value.cast("string"))), F.lit("none"))
 
 
-def _digests(rows: DataFrame, column: str) -> DataFrame:
-    """Per partition its rows and a 128-bit digest of them that does not depend on their order."""
+def _shares(rows: DataFrame, column: str, sign: int = 1) -> DataFrame:
+    """What each row adds to the size of its partition and to the two halves of its digest, or takes from them."""
     # A hash passes over nulls, so it is told where they are.
     cells = [part for name in map(quoted, rows.columns) for part in (F.col(name).isNull(), F.col(name))]
-    halves = (F.sum(F.xxhash64(F.lit(seed), *cells).cast("decimal(28,0)")) for seed in (1, 2))
-    partitions = rows.groupBy(F.col(quoted(column)).cast("string").alias("value"))
-    return partitions.agg(F.count(F.lit(1)).alias("row_count"), F.concat_ws(" ", *halves).alias("digest"))
+    halves = (sign * F.xxhash64(F.lit(seed), *cells).cast("decimal(20,0)") for seed in (1, 2))
+    return rows.select(F.col(quoted(column)).cast("string"), F.lit(sign), *halves).toDF("value", "row_count", *HALVES)
+
+
+def _published_shares(contents: DataFrame) -> DataFrame:
+    halves = (F.split("digest", " ")[place].cast("decimal(38,0)").alias(name) for place, name in enumerate(HALVES))
+    return contents.select("value", "row_count", *halves)
+
+
+def _digests(shares: DataFrame) -> DataFrame:
+    """Per partition its rows and a 128-bit digest of them. It is a sum, so it does not depend on their order."""
+    digest = F.concat_ws(" ", *map(F.sum, HALVES)).alias("digest")
+    return shares.groupBy("value").agg(F.sum("row_count").alias("row_count"), digest).where("row_count > 0")
+
+
+@dataclass(frozen=True)
+class _Offer:
+    """The ``rows`` to publish, their ``shares`` given what is published, and their ``position`` in a table."""
+
+    rows: DataFrame
+    shares: Callable[[Snapshot], DataFrame]
+    position: Mapping[str, int]
 
 
 class Publication(BaseTable):
@@ -52,6 +76,9 @@ class Publication(BaseTable):
     publication writes the partitions that differ beside it, and only then exchanges them for the
     old ones, by renames. If anything fails, the last contents are put back. No file is removed:
     superseded ones end up in ``unused_folders``. There must be one publisher at a time.
+
+    When columns are added, dropped, renamed or retyped, every partition is written again, since a
+    plain reader matches the columns of files by name. The partition column must keep its name.
     """
 
     @classmethod
@@ -101,45 +128,91 @@ class Publication(BaseTable):
         ``number`` names this publication, and one that is done is not made again. Without it the
         next number is taken if any partition differs, and otherwise nothing is written.
         """
+        return self._take(_Offer(rows, lambda now: _shares(rows, now.properties[PARTITION_COLUMN]), {}), name, number)
+
+    def follow(self, table: LineageTable, columns: Sequence[str], name: str, number: int | None = None) -> Snapshot:
+        """``publish`` the ``columns`` of a table, finding the partitions that differ from its new commits.
+
+        The digests gain the versions written since the last time and lose those superseded, so changes
+        that cancel, or that concern other columns, cost no scan of the table. It is compared whole
+        only at first, and when it was altered or replaced or those commits have expired.
+        """
+        now = table.snapshot()
+        if table.governance(now).bindings:
+            raise PermissionError(f"{table.location} has policies; publish what a role sees of it")
+        rows = table.live(now).select(*map(quoted, columns))
+        source = repr((table.location, table.snapshot(0).written_at, now.next_field_id, rows.columns))
+
+        def shares(current: Snapshot) -> DataFrame:
+            column = current.properties[PARTITION_COLUMN]
+            if source in current.progress:
+                with suppress(HistoryUnavailable):
+                    moved = table.net_versions(current.progress[source], now.commit_seq)
+                    old, new = (
+                        moved.where(F.isnotnull(side)).select(f"{side}.*").select(*map(quoted, columns))
+                        for side in ("old", "new")
+                    )
+                    published = _published_shares(self.contents(current))
+                    return union_all([published, _shares(old, column, -1), _shares(new, column)])
+            return _shares(rows, column)
+
+        return self._take(_Offer(rows, shares, {source: now.commit_seq}), name, number)
+
+    def _take(self, offer: _Offer, name: str, number: int | None) -> Snapshot:
         last = self.commit(self._withdrawn).progress.get(NUMBER, 0)
         if (number := number or last + 1) > last:
             try:
-                if self.commit(partial(self._planned, rows, number)).parts_of(PLANNED):
-                    self.commit(partial(self._shown, number))
+                if self.commit(partial(self._planned, offer, number)).parts_of(PLANNED):
+                    self.commit(partial(self._shown, {NUMBER: number, **offer.position}))
             finally:
                 self.commit(self._withdrawn)
         snapshot = self.snapshot()
-        register_partitions(self.spark, name, self.output, rows.schema, snapshot.properties[PARTITION_COLUMN])
+        schema = self.no_rows(snapshot.fields).schema
+        register_partitions(self.spark, name, self.output, schema, snapshot.properties[PARTITION_COLUMN])
         return snapshot
 
-    def _planned(self, rows: DataFrame, number: int, current: Snapshot) -> Snapshot:
+    def _planned(self, offer: _Offer, number: int, current: Snapshot) -> Snapshot:
         """Write the partitions that differ, where no reader looks, and record what is to be shown."""
-        if rows.dtypes != self.no_rows(current.fields).dtypes:
-            raise ValueError(f"{self.output} has other columns; publish to a new location")
-        column, same = current.properties[PARTITION_COLUMN], ["value", "row_count", "digest"]
-        before, is_new = self.contents(current), F.col("folder").isNull()
+        rows, column, same = offer.rows, current.properties[PARTITION_COLUMN], ["value", "row_count", "digest"]
+        same_columns, kind = rows.dtypes == self.no_rows(current.fields).dtypes, rows.schema[column].dataType
+        before, is_new = self.contents(current).where(F.lit(same_columns)), F.col("folder").isNull()
+        changed_value, digests = F.when(is_new, F.col("value").try_cast(kind)), _digests(offer.shares(current))
         partitions, seen = materialize_measured(
-            join_lookup(_digests(rows, column), before, same, "left", null_safe=True, count=current.count(CONTENTS)),
+            join_lookup(digests, before, same, "left", null_safe=True, count=current.count(CONTENTS)),
             changed=F.count_if(is_new),
+            changed_rows=F.coalesce(F.sum(F.when(is_new, F.col("row_count"))), F.lit(0)),
+            changed_null=F.count_if(is_new & F.isnull("value")),
+            lowest=F.min(changed_value).cast("string"),
+            highest=F.max(changed_value).cast("string"),
             unnamed=F.count_if(F.col("value").isin("", NULL_PARTITION)),
         )
         if seen["unnamed"]:
             raise ValueError(f"a folder's name cannot tell an empty {column} from null")
-        if not seen["changed"] and seen["rows"] == current.count(CONTENTS):
-            return current
+        if same_columns and not seen["changed"] and seen["rows"] == current.count(CONTENTS):
+            progress = {**current.progress, **offer.position}
+            return current if progress == current.progress else replace(current, progress=progress)
+        value, fields = F.col(quoted(column)), declare(rows.schema)
+        if isinstance(kind, StringType | IntegralType | DateType):
+            # The scan skips the files and row groups outside this range.
+            within = value.between(*(F.lit(seen[end]).cast(kind) for end in ("lowest", "highest")))
+            rows = rows.where(within | value.isNull() if seen["changed_null"] else within)
         changed = partitions.where(is_new).select(_folder_key(F.col("value")).alias(FOLDER_KEY))
-        keyed, path = rows.withColumn(FOLDER_KEY, _folder_key(F.col(quoted(column)))), self.new_folder(ROWS)
+        keyed, path = rows.withColumn(FOLDER_KEY, _folder_key(value)), self.new_folder(ROWS)
         written = join_lookup(keyed.drop(column), changed, FOLDER_KEY, "left_semi", count=seen["changed"])
-        write_parquet(written.hint("rebalance", FOLDER_KEY), path, partition_by=[FOLDER_KEY])
+        if seen["changed"]:
+            count = write_parquet(written.hint("rebalance", FOLDER_KEY), path, partition_by=[FOLDER_KEY])["rows"]
+            if count != seen["changed_rows"]:
+                raise RuntimeError(f"{count} rows were written of {seen['changed_rows']}; they changed meanwhile")
         folder = F.concat(F.lit(f"{path}/{FOLDER_KEY}="), _folder_key(F.col("value")))
         planned = partitions.withColumn("folder", F.coalesce("folder", folder)).fillna(number, "publication_no")
-        return current.adding(replace(self.stage(CONTENTS, planned), kind=PLANNED))
+        return current.adding(replace(self.stage(CONTENTS, planned, fields), kind=PLANNED))
 
-    def _shown(self, number: int, current: Snapshot) -> Snapshot:
+    def _shown(self, progress: Mapping[str, int], current: Snapshot) -> Snapshot:
+        """Make the exchange. No earlier position is kept, since it describes other contents."""
         self._exchange(current, CONTENTS, PLANNED)
         (planned,) = current.parts_of(PLANNED)
-        shown = current.next_commit().without([planned]).replacing(replace(planned, kind=CONTENTS))
-        return replace(shown, progress={**current.progress, NUMBER: number})
+        shown = current.next_commit().without([planned]).replacing(replace(planned, kind=CONTENTS, fields=None))
+        return replace(shown, fields=planned.fields, next_field_id=len(planned.fields), progress=progress)
 
     def _withdrawn(self, current: Snapshot) -> Snapshot:
         """Undo as much as was done of a publication that failed, in this run or in one that died."""

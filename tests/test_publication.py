@@ -8,10 +8,14 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from rowtide.operators.evolution import add_column, drop_column, rename_column
+from rowtide.plans.lifecycle import publish_table
 from rowtide.sources.inputs import CHANGES, ORDERS
 from rowtide.sources.literals import literal_rows
 from rowtide.sources.storage import Folder
 from rowtide.streaming import replicas
+from rowtide.tables import publication as publishing
+from rowtide.tables.lineage import LineageTable
 from rowtide.tables.publication import Publication
 from tests.support import bag, files_below
 
@@ -34,8 +38,7 @@ def test_only_changed_partitions_are_written_and_no_file_is_lost(spark, rows, ho
     before = files_below(home)
     publication.publish(rows(SECOND), "published")
     assert read_with_duckdb(home) == bag(spark.table("published"), "month", "a", "b") == bag(SECOND)
-    written_by = dict(publication.contents().select("value", "publication_no").collect())
-    assert written_by == {"jan": 2, "f/b é": 1, None: 1, "007": 2}
+    assert written_by(publication) == {"jan": 2, "f/b é": 1, None: 1, "007": 2}
     kept = {Path(file).parent.name for file in before.keys() & files_below(home).keys()}
     assert kept == {"month=f%2Fb é", "month=__HIVE_DEFAULT_PARTITION__"}
     assert set(before.values()) <= set(files_below(str(tmp_path)).values())
@@ -77,6 +80,65 @@ def test_a_failure_in_writing_or_between_two_renames_leaves_the_last_publication
     assert read_with_duckdb(home) == bag(SECOND)
 
 
+def written_by(publication: Publication) -> dict:
+    return dict(publication.contents().select("value", "publication_no").collect())
+
+
+@pytest.fixture
+def table(spark, rows, tmp_path) -> LineageTable:
+    table = LineageTable.create(spark, str(tmp_path / "source"), rows([]).schema)
+    table.append(rows(FIRST))
+    return table
+
+
+def test_a_followed_table_has_only_its_changes_hashed(table, rows, home):
+    publication, shares = Publication.of(rows([]), home, "month"), publishing._shares
+
+    def rows_hashed() -> int:
+        with mock.patch.object(publishing, "_shares", wraps=shares) as hashing:
+            publication.follow(table, ["month", "a", "b"], "followed")
+        assert read_with_duckdb(home) == bag(table.read(), "month", "a", "b")
+        return sum(call.args[0].count() for call in hashing.call_args_list)
+
+    assert rows_hashed() == 4
+    table.update(F.col("a") == 1, {"b": F.col("b")})
+    assert rows_hashed() == 2 and set(written_by(publication).values()) == {1}
+    table.update(F.col("a") == 3, {"month": F.lit(None)})
+    table.compact()
+    assert rows_hashed() == 2 and written_by(publication) == {"jan": 1, "f/b é": 1, None: 2}
+    done = publication.snapshot()
+    assert rows_hashed() == 0 and publication.publish(table.read().select("month", "a", "b"), "followed") == done
+
+    table.overwrite(rows(SECOND))
+    assert rows_hashed() == 4 and written_by(publication) == {"jan": 3, "f/b é": 1, None: 3, "007": 3}
+    publication.publish(rows(FIRST), "followed")
+    assert rows_hashed() == 4
+
+
+def test_altered_columns_reach_every_file_or_none(spark, table, rows, home):
+    publish_table(spark, table.location, "month", home, "altered")
+    before = files_below(home)
+    table.alter(rename_column("a", "c"))
+    with mock.patch.object(Publication, "_shown", side_effect=OSError("lost")), pytest.raises(OSError):
+        publish_table(spark, table.location, "month", home, "altered")
+    assert files_below(home) == before and bag(Publication.of(rows([]), home, "month").read()) == bag(FIRST)
+    publish_table(spark, table.location, "month", home, "altered")
+    assert read_with_duckdb(home, "month, c, b") == bag(FIRST)
+
+    table.alter(drop_column("b"), add_column("b", "string"))
+    publish_table(spark, table.location, "month", home, "altered")
+    expected = bag((month, a, None) for month, a, _ in FIRST)
+    assert read_with_duckdb(home, "month, c, b") == bag(spark.table("altered"), "month", "c", "b") == expected
+    assert ("b", "string") in spark.table("altered").dtypes
+
+
+def test_numbered_partitions_are_ranged_as_numbers_and_not_as_text(rows, home):
+    values = [("x", 9, 1), ("y", 10, 2), ("z", 100, 3), ("n", -5, 4)]
+    publication = Publication.of(rows([]), home, "a")
+    publication.publish(rows(values), "numbered")
+    assert bag(publication.read()) == bag(values)
+
+
 def test_a_folder_with_other_files_is_refused(rows, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     with pytest.raises(FileExistsError):
