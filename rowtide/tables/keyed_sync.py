@@ -18,12 +18,12 @@ from rowtide.operators.evolution import (
     introduced_names,
 )
 from rowtide.operators.pairs import has_new, stream_rows
-from rowtide.operators.rows import has_key, latest_per_key
+from rowtide.operators.rows import has_key, latest_per_key, respelled, union_all
 from rowtide.operators.skew import as_lookup, join_sparse
 from rowtide.tables.backlog import backlog
 from rowtide.tables.change_stream import ChangeStream
 from rowtide.tables.lineage import LineageTable
-from rowtide.tables.replica import PENDING, Replica
+from rowtide.tables.replica import PENDING, VERSION, Replica
 from rowtide.tables.snapshot import QUARANTINE, Snapshot, Step
 
 # Where a target keeps its index of the source's rows, and its offsets in the feed.
@@ -67,14 +67,19 @@ class KeyedSync:
         One that it gains unannounced is added to the index, and copied if the target has it.
         """
         self.target, self._changes, self._complete = target, changes, initial is not None
-        first = changes.drop(*feed.CHANGE_KEY, "arrived_at", *introduced_names(schema_changes or {}))
+        index, known = Replica(target.spark, f"{target.location}/{INDEX_FOLDER}"), changes
+        if index.exists():
+            # The files that had a column under its first name may have left the feed by now.
+            known = union_all([changes, index.no_rows(index.snapshot(0).fields).drop(*VERSION)])
+        first = known.drop(*feed.CHANGE_KEY, "arrived_at", *introduced_names(schema_changes or {}))
         self._schemas = Schemas(first.schema, schema_changes or {})
         ids = {field.name: field.id for field in self._schemas.versions[0]}
         self._key_ids = {name: ids.get(spelled_as(name, ids)) for name in key}
         self._key_of(target.snapshot())
-        rows = changes.limit(0) if initial is None else initial
-        rows = rows.select("row_id", *(quoted(n) for n in first.columns if spelled_as(n, rows.columns) in rows.columns))
-        self.index = Replica.seeded(target.spark, f"{target.location}/{INDEX_FOLDER}", rows, ["row_id"], "keyed sync")
+        rows = known.limit(0) if initial is None else respelled(initial, ids)
+        held = (name for name, id_ in ids.items() if name in rows.columns or id_ in self._key_ids.values())
+        rows = rows.select("row_id", *map(quoted, held))
+        self.index = Replica.seeded(target.spark, index.location, rows, ["row_id"], "keyed sync")
         self.stream = ChangeStream(target.spark, f"{target.location}/{OFFSETS_FOLDER}", "by_key").register()
 
     def run(self, commit: int | None = None, run_time: datetime | None = None) -> int:

@@ -116,6 +116,7 @@ def test_the_target_follows_the_columns_through_a_failure_and_a_late_change(spar
     sync().run()
     assert bag(target.read(), "KEY", "NET", "V") == bag([(1, 11, None), (3, 31, None), (4, 21, 7)])
 
+    feed = tmp_path / "feed without its old files"
     deliver_under(feed, 4, "key int, v int", (1, 4, "DELETE", 1, None))
     sync().run()
     done = target.snapshot()
