@@ -8,7 +8,7 @@ scanned where they lie, without a shuffle.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ class SecretRule:
     """A ``secret`` that follows its ``context``, both regular expressions as ``Dfa.compile`` takes them.
 
     A rule's matches are the leftmost ones that do not overlap, with the longest context and then
-    the longest secret. Only the secret is reported, and only if it has ``min_length`` bytes.
+    the longest secret. A match counts only if its secret has ``min_length`` bytes.
     """
 
     kind: str
@@ -69,7 +69,7 @@ class _Scanner:
         spans = ((begin, max(self.secrets[rule].ends(data, begin), default=0)) for begin in begins)
         return next((begin, end) for begin, end in spans if end)
 
-    def _matches(self, texts: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray]:
+    def _matches(self, texts: pa.Array, with_context: bool = False) -> tuple[bytes, np.ndarray, np.ndarray]:
         """The texts end to end, where each begins, and the start, rule and end of each secret in order."""
         encoded = texts.fill_null("").cast(pa.large_binary()).to_pylist()
         data, text_starts = bytes([BOUNDARY]).join([*encoded, b""]), np.cumsum([0, *(len(one) + 1 for one in encoded)])
@@ -81,11 +81,11 @@ class _Scanner:
                 if start >= end:
                     begin, end = self._measure(rule, data, start)
                     if end - begin >= self.rules[rule].min_length:
-                        found.append((begin, rule, end))
+                        found.append((start if with_context else begin, rule, end))
         return data, text_starts, np.array(sorted(found), np.int64).reshape(-1, 3)
 
-    def find(self, texts: pa.Array) -> dict[str, pa.Array]:
-        data, text_starts, found = self._matches(texts)
+    def find(self, texts: pa.Array, with_context: bool = False) -> dict[str, pa.Array]:
+        data, text_starts, found = self._matches(texts, with_context)
         starts, rules, ends = found.T
         trailing_bytes = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 == 0x80)
         own_start = text_starts[np.searchsorted(text_starts, starts, "right") - 1]
@@ -118,18 +118,22 @@ def _scanner(rules: tuple[SecretRule, ...]) -> _Scanner:
     return _Scanner(rules, Dfa.compile(whole, anywhere=True, backwards=True), contexts, secrets)
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, text: str = "text") -> DataFrame:
+def find_secrets(
+    docs: DataFrame, rules: Sequence[SecretRule] = RULES, text: str = "text", *, with_context: bool = False
+) -> DataFrame:
     """Every row with its ``secrets``, in place of any column so named.
 
     Each has its rule's ``kind`` and its range in code points, from ``start_char`` to before
     ``end_char``. They are listed by their start, and those with one start in the order of the
-    ``rules``; secrets of different kinds may overlap.
+    ``rules``; secrets of different kinds may overlap. A range is that of the secret alone, or
+    ``with_context`` that of the rule's whole match, such as a value with the name it is assigned to.
 
     A null or empty text has none. Rows are scanned one by one, repeated or not, and no rows give
     no rows. A text is never cut, and takes about twenty times its size in a task's memory.
     """
     fields = "secrets: array<struct<kind: string, start_char: bigint, end_char: bigint>>"
-    return with_fields(docs, computed_once(per_text(_scanner(tuple(rules)).find, fields, text)))
+    find = partial(_scanner(tuple(rules)).find, with_context=with_context)
+    return with_fields(docs, computed_once(per_text(find, fields, text)))
 
 
 def redacted(text: str = "text", rules: Sequence[SecretRule] = RULES, placeholder: str = PLACEHOLDER) -> Column:

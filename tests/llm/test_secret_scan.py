@@ -127,10 +127,23 @@ def test_the_query_reports_every_sample_document_without_a_shuffle(spark, sample
 
     def report(text: str) -> tuple:
         matches = [(m, kind) for kind, (rule, n) in generic.items() for m in re.finditer(rule, text) if len(m[1]) >= n]
-        listed = ",".join(f"{kind}:{m.start(1)}:{m.end(1)}" for m, kind in sorted(matches, key=lambda m: m[0].start(1)))
+        listed = ",".join(f"{kind}:{m.start()}:{m.end()}" for m, kind in sorted(matches, key=lambda m: m[0].start()))
         counts = ([kind for _, kind in matches].count(kind) for kind in generic)
         return *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
 
     found = queries.document_secrets(spark, sample_dir)
     assert bag(found) == bag((row.doc_id, *report(row.text)) for row in DOCUMENTS.load(spark, sample_dir).collect())
     assert "Exchange" not in plan_of(found) and found.where("n_assign > 0").count() > 0
+
+
+def test_the_query_spans_an_assignment_from_its_name_but_judges_it_by_its_value(spark, tmp_path):
+    spans = {
+        "é API_KEY = '" + "0f" * 8 + "'": "assign:2:29,hex:13:29",
+        "f" * 16 + "apikey:" + "Z" * 12: "hex:0:17,assign:16:35",
+        "password = " + "Z" * 11: "",
+        None: "",
+    }
+    documents(spark, list(enumerate(spans))).write.parquet(DOCUMENTS.path(str(tmp_path)))
+    assert bag(queries.document_secrets(spark, str(tmp_path)), "doc_id", "base_sha256", "spans") == bag(
+        (key, hashlib.sha256(listed.encode()).hexdigest(), listed) for key, listed in enumerate(spans.values())
+    )
