@@ -81,11 +81,12 @@ def unmasked_columns(
             F.max(kind == MASK).alias("masked"),
         )
         .where(F.col("category").isin(*categories) & ~F.col("masked"))
-        .join(_columns(objects), list(COLUMN), "left_semi")
     )
+    # File sizes say nothing of how many names the lists hold, so the columns are never broadcast.
+    existing = exposed.join(_columns(objects).hint("merge"), list(COLUMN), "left_semi")
     row_rules = last_statements(log.where(kind == ROW_ACCESS).drop("tag_value")).where("is_set")
     filtered = row_rules.groupBy("object_id").agg(F.lit(True).alias("filtered"))
-    named = join_lookup(exposed, _names(objects), "object_id")
+    named = join_lookup(existing, _names(objects), "object_id")
     return join_lookup(named, filtered, "object_id", "left").select(
         *COLUMN, "object_name", "category", F.col("filtered").isNotNull().alias("has_row_policy")
     )
