@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from rowtide.functions.names import quoted
 from rowtide.operators.diff import bag_changes
 from rowtide.operators.feed import commit_range
 from rowtide.operators.inspection import broadcast_threshold
@@ -32,6 +33,16 @@ def _bit() -> Column:
     return F.expr("shiftleft(1L, cast(row_pos & 63 AS int))")
 
 
+def _bitmaps(marks: DataFrame, *apart: str) -> DataFrame:
+    words = marks.groupBy(F.col("file_id").alias("_file"), _word().alias("_word"), *apart)
+    return words.agg(F.bit_or(_bit()).alias("_bits"))
+
+
+def _in_bitmap() -> Column:
+    in_word = (F.col("file_id") == F.col("_file")) & (_word() == F.col("_word"))
+    return in_word & (F.col("_bits").bitwiseAND(_bit()) != 0)
+
+
 def live_rows(
     stored: DataFrame, marks: DataFrame, commit: int | None = None, count: int | None = None
 ) -> DataFrame:
@@ -42,13 +53,8 @@ def live_rows(
     are too many, only the rows of files that have a mark are shuffled.
     """
     rows, count = commit_range(stored, until=commit), checked_count(marks, count)
-    bitmaps = (
-        commit_range(one_task_if_few(marks, count), until=commit)
-        .groupBy(F.col("file_id").alias("_file"), _word().alias("_word"))
-        .agg(F.bit_or(_bit()).alias("_bits"))
-    )
-    in_file = F.col("file_id") == F.col("_file")
-    hidden = in_file & (_word() == F.col("_word")) & (F.col("_bits").bitwiseAND(_bit()) != 0)
+    bitmaps = _bitmaps(commit_range(one_task_if_few(marks, count), until=commit))
+    in_file, hidden = F.col("file_id") == F.col("_file"), _in_bitmap()
     if broadcast_threshold(stored.sparkSession) < 0:
         return rows.join(bitmaps, hidden, "left_anti")
     if fits_broadcast(marks, count):
@@ -63,6 +69,20 @@ def live_rows(
     return untouched.union(touched.join(bitmaps.hint("merge"), hidden, "left_anti"))
 
 
+def marked_rows(stored: DataFrame, marks: DataFrame, count: int) -> DataFrame:
+    """The rows that a mark points to, with its ``commit_seq`` in place of their own.
+
+    No position may be marked twice. Of ``count`` marks that are too many to broadcast, bitmaps are
+    joined instead: a bulk statement then costs a lookup row for 64 positions, not one for each.
+    """
+    rows = stored.drop("commit_seq")
+    if fits_broadcast(marks, count):
+        return rows.join(F.broadcast(marks), list(POSITION)).select(*map(quoted, rows.columns), "commit_seq")
+    bitmaps, words = materialize_measured(_bitmaps(marks, "commit_seq"))
+    lookup = F.broadcast(bitmaps) if fits_broadcast(bitmaps, words["rows"]) else bitmaps.hint("merge")
+    return rows.join(lookup, _in_bitmap()).drop("_file", "_word", "_bits")
+
+
 def first_marks(marks: DataFrame) -> DataFrame:
     """Each marked position once, with ``marked_at``, the commit of its earliest mark."""
     return marks.groupBy(*POSITION).agg(F.min("commit_seq").alias("marked_at"))

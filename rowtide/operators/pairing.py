@@ -43,8 +43,9 @@ def pair_versions(halves: DataFrame, columns: Sequence[str], *keys: Sequence[str
 
     Pairs that agree in all ``columns`` were merely rewritten, and cancel.
     """
-    pairs = materialize(halves)
-    for key in keys:
+    lone = {side: F.count_if(F.isnull(other)) for side, other in (("old", "new"), ("new", "old"))}
+    pairs, seen = materialize_measured(halves, **lone)
+    for key in keys if seen["old"] and seen["new"] else ():
         pairs = pair_by(pairs, key)
     return pairs.where(~_agree_on(columns))
 

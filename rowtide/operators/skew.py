@@ -1,7 +1,7 @@
 """Joins and fan-outs that stay balanced when a few keys hold most of the rows."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,8 @@ from rowtide.operators.inspection import broadcast_threshold, estimated_bytes, p
 from rowtide.operators.rows import all_of, union_all
 from rowtide.sources.literals import literal_rows
 
-MAX_BROADCAST_ROWS = 5_000_000
+# A broadcast row passes through the driver and takes well over 100 bytes of every executor's hash table.
+MAX_BROADCAST_ROWS = 1_000_000
 # Below this size even a single key is no burden for one task.
 MIN_SKEWED_BYTES = 4 << 20
 SAMPLE_FRACTION = 0.01
@@ -67,10 +68,15 @@ def narrow_to(rows: DataFrame, keys: DataFrame, count: int | None = None) -> Dat
     For steps whose result is the same either way, so that most rows never leave their task. Few
     keys are broadcast. Of many, whose ``count`` must then be known, a Bloom filter is.
     """
+    return narrowing(rows, keys, count)(rows)
+
+
+def narrowing(rows: DataFrame, keys: DataFrame, count: int | None = None) -> Callable[[DataFrame], DataFrame]:
+    """``narrow_to`` for several parts of ``rows``, which then share one broadcast."""
     if fits_broadcast(keys, count):
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(*map(quoted, rows.columns))
+        return lambda part: part.join(F.broadcast(keys), keys.columns, "left_semi").select(*map(quoted, part.columns))
     bloom = _prefilter(rows, keys, keys.columns, count)
-    return rows if bloom is None else bloom.passed(rows)
+    return (lambda part: part) if bloom is None else bloom.passed
 
 
 def shuffle_width(rows: DataFrame) -> int:

@@ -19,7 +19,8 @@ from rowtide.operators.evolution import (
 )
 from rowtide.operators.pairs import has_new, stream_rows
 from rowtide.operators.rows import has_key, latest_per_key, respelled, union_all
-from rowtide.operators.skew import as_lookup, join_sparse
+from rowtide.operators.skew import as_lookup
+from rowtide.sources.scratch import materialize_measured, short_lived_scratch
 from rowtide.tables.backlog import backlog
 from rowtide.tables.change_stream import ChangeStream
 from rowtide.tables.lineage import LineageTable
@@ -135,13 +136,15 @@ class KeyedSync:
         pairs, key = self.index.read_beside(CHANGED, now), self._key_of(now)
         copied = [name for name in now.columns if spelled_as(name, held.columns) in held.columns]
         images = stream_rows(pairs)
-        touched = images.where(has_key(key)).select(*map(quoted, key))
-        earlier = self.index.live(now.without(now.parts_of(PENDING)[-1:]))
-        sharing = join_sparse(earlier, touched.distinct(), key, "left_semi", count=2 * count)
-        unchanged = sharing.join(as_lookup(pairs.select("row_id"), count), "row_id", "left_anti")
         written = pairs.where(has_new()).select("row_id", "commit_seq", "new.*").where(has_key(key))
         order = ["row_id"] if self._complete else ["commit_seq", "row_id"]
-        holders = unchanged.unionByName(written).select(*order, *map(quoted, copied))
         keyless = {QUARANTINE: images.where(~has_key(key)).withColumn("reason", F.lit("NULL_KEY"))}
-        rows = latest_per_key(holders, key, order).drop(*order)
-        self.target.replace_keys(touched, rows, count=2 * count, step=step, beside=keyless, run_time=run_time)
+        with short_lived_scratch(self.target.spark):
+            touched, seen = materialize_measured(images.where(has_key(key)).select(*map(quoted, key)).distinct())
+            earlier = self.index.live_near(now.without(now.parts_of(PENDING)[-1:]), touched, seen["rows"])
+            unchanged = earlier.join(as_lookup(pairs.select("row_id"), count), "row_id", "left_anti")
+            holders = unchanged.unionByName(written).select(*order, *map(quoted, copied))
+            # One row is left of each key by now, so a hot one cannot skew the exact test.
+            latest = latest_per_key(holders, key, order).drop(*order)
+            rows = latest.join(as_lookup(touched, seen["rows"]), key, "left_semi")
+            self.target.replace_keys(touched, rows, count=seen["rows"], step=step, beside=keyless, run_time=run_time)

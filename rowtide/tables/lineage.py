@@ -16,21 +16,29 @@ from rowtide.operators.dml import assign
 from rowtide.operators.evolution import Field, conform
 from rowtide.operators.feed import commit_range, net_pairs
 from rowtide.operators.inspection import estimated_bytes
-from rowtide.operators.marks import POSITION, expiry_plan, file_occupancy, first_marks, live_rows, with_marked_at
+from rowtide.operators.marks import (
+    POSITION,
+    expiry_plan,
+    file_occupancy,
+    first_marks,
+    live_rows,
+    marked_rows,
+    with_marked_at,
+)
 from rowtide.operators.merge import Clause, Merge
 from rowtide.operators.numbering import number_rows, position_in_task
 from rowtide.operators.pairs import has_old
 from rowtide.operators.quality import audit_lineage
 from rowtide.operators.rows import image, respelled, union_all
-from rowtide.operators.skew import as_lookup, checked_count, join_lookup, join_sparse, one_task_if_few
-from rowtide.sources.scratch import materialize_measured
+from rowtide.operators.skew import as_lookup, checked_count, join_lookup, join_sparse, one_task_if_few, repeat_rows
+from rowtide.sources.scratch import materialize, materialize_measured
 from rowtide.tables.base import PARTS_BEFORE_PACKING, BaseTable, Beside, Change
 from rowtide.tables.snapshot import KEY_COLUMNS, QUARANTINE, ROW_LINEAGE, ROWS, Part, Snapshot, Step
 
 # What is stored beside the rows: marks, the ids of files that no longer count, and the plan of the
 # last expiry. A statement's changelog lists its marks as REMOVED.
 MARKS, RETIRED, REMOVED, EXPIRY = "marks", "retired", "removed", "expiry"
-WRITTEN = "_written_in"
+WRITTEN, COPIES = "_written_in", "_copies"
 MARK_SCHEMA = "file_id bigint, row_pos bigint, commit_seq bigint"
 
 # Table properties.
@@ -197,7 +205,7 @@ class LineageTable(BaseTable):
         positions = self.scan(marks)
         if holder.repeated_marks:
             positions = first_marks(positions).withColumnRenamed("marked_at", "commit_seq")
-        return join_lookup(rows, commit_range(positions, after, until), POSITION, count=sum(p.rows for p in marks))
+        return marked_rows(rows, commit_range(positions, after, until), sum(part.rows for part in marks))
 
     def last_action(self) -> Column:
         """For the rows of ``read`` right after a statement: whether it KEPT, UPDATED or INSERTED them."""
@@ -318,6 +326,31 @@ class LineageTable(BaseTable):
 
         return self.commit(change, step)
 
+    def change_by_value(self, changes: DataFrame, *, step: Step | None = None, beside: Beside = None) -> Snapshot:
+        """Add to the rows with the values of each change as many as its ``COPIES`` says, in one commit.
+
+        A negative number deletes so many, or all there are. The table is searched once, for the values
+        that become fewer. Their rows are all superseded, and those that should remain are written again.
+        """
+        columns, copies = changes.drop(COPIES).columns, F.col(COPIES)
+        values = list(map(quoted, columns))
+
+        def summed(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(values).agg(F.sum(copies).alias(COPIES))
+
+        def change(current: Snapshot) -> Snapshot:
+            net, seen = materialize_measured(summed(changes).where(copies != 0), fewer=F.count_if(copies < 0))
+            fewer, live = net.where(copies < 0), self.live(current).select(*POSITION, *values)
+            old = materialize(join_sparse(live, fewer, columns, null_safe=True, count=seen["fewer"]))
+            left = old.groupBy(values).agg((F.count(F.lit(1)) + F.min(copies)).alias(COPIES))
+            several = union_all([net.where(copies > 1), left.where(copies > 0)])
+            rows = union_all([net.where(copies == 1).drop(COPIES), repeat_rows(several, COPIES)])
+            statement = partial(self._supersede, current, current.properties.get(DELETE_MODE), old, added=rows)
+            changed, *others = self.stage_all(statement, beside=beside)
+            return self._audited(current, changed, rows).adding(*others)
+
+        return self.commit(change, step)
+
     def merge(
         self,
         incoming: DataFrame,

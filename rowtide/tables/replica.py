@@ -12,7 +12,7 @@ from rowtide.operators.evolution import conform
 from rowtide.operators.inspection import estimated_bytes
 from rowtide.operators.pairs import differs
 from rowtide.operators.rows import image, key_range, latest_per_key, union_all, within_range
-from rowtide.operators.skew import hot_key_salts, join_lookup, narrow_to, row_spread, shuffle_width
+from rowtide.operators.skew import as_lookup, hot_key_salts, join_lookup, narrow_to, narrowing, row_spread, shuffle_width
 from rowtide.sources.parquet import write_parquet
 from rowtide.tables.base import BaseTable, Beside
 from rowtide.tables.snapshot import KEY_COLUMNS, OWNER, ROWS, Part, Snapshot, Step
@@ -87,6 +87,18 @@ class Replica(BaseTable):
         rows = union_all([self._untouched(snapshot), self._winners(snapshot)])
         return rows.where("present").select(*snapshot.columns, "commit_seq")
 
+    def live_near(self, snapshot: Snapshot, values: DataFrame, count: int) -> DataFrame:
+        """The ``live`` rows that have one of the ``count`` ``values`` of some columns, and perhaps others.
+
+        Most loaded rows are dropped as they are read, before they meet the pending keys. For a
+        replica whose keys are unique and never null.
+        """
+        near = narrowing(self.versions(snapshot, ROWS, SETTLED, PENDING), values, count)
+        pending = as_lookup(self._pending_keys(snapshot), snapshot.count(PENDING))
+        untouched = near(self.versions(snapshot, ROWS)).join(pending, snapshot.key, "left_anti")
+        rows = union_all([untouched, near(self._winners(snapshot))])
+        return rows.where("present").select(*map(quoted, snapshot.columns), "commit_seq")
+
     def apply(self, versions: DataFrame, *, step: Step | None = None, beside: Beside = None) -> Snapshot:
         """Add ``versions``: the table's columns, ``commit_seq``, ``present`` and any ``tiebreak``."""
 

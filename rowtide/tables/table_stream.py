@@ -19,13 +19,12 @@ from rowtide.operators.pairing import pair_versions, split_rekeyed
 from rowtide.operators.pairs import stream_rows
 from rowtide.operators.quality import audit_lineage
 from rowtide.operators.rows import has_key, latest_per_key, respelled, union_all
-from rowtide.operators.skew import join_sparse, repeat_rows
-from rowtide.sources.scratch import materialize, materialize_measured, short_lived_scratch
+from rowtide.operators.skew import join_sparse
+from rowtide.sources.scratch import materialize_measured, short_lived_scratch
 from rowtide.sources.storage import Folder
 from rowtide.tables.access import Access
-from rowtide.tables.base import Beside
 from rowtide.tables.change_stream import ChangeStream
-from rowtide.tables.lineage import HistoryUnavailable, LineageTable
+from rowtide.tables.lineage import COPIES, HistoryUnavailable, LineageTable
 from rowtide.tables.snapshot import KEY_COLUMNS, Snapshot, Step
 
 STREAMS_FOLDER = "_streams"
@@ -33,19 +32,6 @@ STREAMS_FOLDER = "_streams"
 CAPTURED = "captured"
 
 
-def _apply_by_value(copy: LineageTable, changes: DataFrame, step: Step, beside: Beside) -> None:
-    """Insert and delete rows of ``copy`` by their values alone, as often as the ``changes`` have them."""
-    columns, copies = changes.drop("change_action").columns, F.col("_copies")
-    values, sign = list(map(quoted, columns)), F.when(F.col("change_action") == "INSERT", 1).otherwise(-1)
-    net = changes.groupBy(values).agg(F.sum(sign).alias("_copies"))
-    net, seen = materialize_measured(net, fewer=F.count_if(copies < 0))
-    fewer, matching = net.where(copies < 0).select(values), {"null_safe": True, "count": seen["fewer"]}
-    if seen["fewer"]:
-        held = join_sparse(copy.read(), fewer, columns, "left_semi", **matching).select(*values, F.lit(1))
-        net = net.union(held).groupBy(values).agg(F.sum(copies).alias("_copies"))
-    copy.replace_keys(fewer, repeat_rows(net.where(copies > 0), "_copies"), **matching, step=step, beside=beside)
-
-
 def visible_pairs(
     table: LineageTable,
     after: int,
@@ -182,7 +168,9 @@ class TableStream(ChangeStream):
     def _paired_changes(self, after: int, until: int, key: Sequence[str], access: Access) -> DataFrame:
         columns = self.table.snapshot().columns
         keys = ["row_id"], [spelled_as(name, columns) for name in key]
-        pairs = pair_versions(self.table.net_versions(after, until), columns, *keys)
+        halves = self.table.net_versions(after, until)
+        # Before the first commit there was no row that a new one could pair with.
+        pairs = halves if after < 0 else pair_versions(halves, columns, *keys)
         return stream_rows(access.images(self.table, pairs))
 
     def merge_into(
@@ -250,10 +238,16 @@ class TableStream(ChangeStream):
         def write(found: DataFrame, step: Step, mode: str) -> None:
             into = self._carry_schema(source.fields, copy)
             number = into.progress.get(runs, 0) + 1
-            changes = respelled(materialize(found), into.columns)
+            is_delete = F.col("change_action") == "DELETE"
+            changes, seen = materialize_measured(found, deletes=F.count_if(is_delete))
+            changes = respelled(changes, into.columns)
             captured = changes.select(F.lit(number).alias("run_no"), F.lit(mode).alias("stream_mode"), "*")
-            values = changes.select("change_action", *(quoted(n) for n in into.columns if n in changes.columns))
-            _apply_by_value(copy, values, replace(step, further={runs: number}), {CAPTURED: captured})
+            values = [quoted(name) for name in into.columns if name in changes.columns]
+            once = {"step": replace(step, further={runs: number}), "beside": {CAPTURED: captured}}
+            if seen["deletes"]:
+                copy.change_by_value(changes.select(*values, F.when(is_delete, -1).otherwise(1).alias(COPIES)), **once)
+            else:
+                copy.append(changes.select(values), **once)
 
         def deliver(access: Access, after: int, end: int, step: Step) -> dict[str, str]:
             with short_lived_scratch(copy.spark):

@@ -8,12 +8,14 @@ import pytest
 
 from rowtide import cli
 from rowtide.operators.evolution import RUN_TIME, add_column, drop_column, rename_column
+from rowtide.operators.skew import join_lookup
 from rowtide.sources.inputs import SCHEMA_CHANGES, Dataset
 from rowtide.sources.literals import literal_rows
+from rowtide.sources.parquet import write_parquet
 from rowtide.tables.backlog import backlog
 from rowtide.tables.keyed_sync import KeyedSync
 from rowtide.tables.lineage import LineageTable
-from rowtide.tables.snapshot import QUARANTINE
+from rowtide.tables.snapshot import QUARANTINE, ROWS
 from tests.lakehouses import write
 from tests.support import bag, plan_of
 
@@ -140,3 +142,32 @@ def test_the_job_takes_a_schema_log_and_columns_that_come_unannounced(spark, tmp
     expected = [(1, 10, None, None), (2, 20, None, None), (3, 30, "new", 5)]
     assert bag(target.read(), "K", "NET", "NOTE", "TIER") == bag(expected)
     assert bag(target.read_beside(QUARANTINE), "v", "net") == bag([(80, None), (None, 90)])
+
+
+def test_a_run_with_many_keys_searches_its_index_once_and_broadcasts_only_a_filter(unforgiving, home, tmp_path):
+    first = {n: (n % 40, n) for n in range(60)}
+    second = {**first, 0: (0, -1), 41: (77, 41)}
+    third = {n: row for n, row in second.items() if n not in (40, 42)}
+    deliver(tmp_path / "feed", 1, first, second)
+    deliver(tmp_path / "feed", 2, second, third)
+    initial = literal_rows(unforgiving, [(n, *row) for n, row in first.items()], "row_id bigint, k int, v int")
+    target = upper_case_target(unforgiving, home, first)
+    sync, plans = KeyedSync(FEED.read(unforgiving, str(tmp_path / "feed")), target, ["k"], initial), []
+
+    def replace_keys(keys, rows, **options):
+        plans.append((plan_of(keys), plan_of(rows), options["count"]))
+        return LineageTable.replace_keys(target, keys, rows, **options)
+
+    with mock.patch.object(target, "replace_keys", replace_keys):
+        sync.run(1), sync.run(2)
+    assert bag(target.read(), "K", "V") == bag(holders(third))
+    assert [count for *_, count in plans] == [3, 2]
+    keys, rows, _ = plans[-1]
+    above_loaded = rows.split(sync.index.snapshot().parts_of(ROWS)[0].path)[0]
+    assert "Exchange" not in keys and above_loaded.rindex("LeftAnti") < above_loaded.index("_bloom_words")
+
+
+def test_millions_of_keys_are_not_broadcast_however_well_they_compress(spark, home):
+    write_parquet(spark.range(2_000_000, numPartitions=1).toDF("row_id"), home)
+    keys = spark.read.parquet(home)
+    assert "BroadcastHashJoin" not in plan_of(join_lookup(spark.range(10**5).toDF("row_id"), keys, "row_id"))

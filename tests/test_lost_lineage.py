@@ -96,3 +96,24 @@ def test_the_copy_equals_an_adopted_table_after_every_run_and_the_mode_is_the_la
         assert (listed.mode == "DEFAULT") == ((None,) not in ids and len(ids) == ids.total()) and not listed.stale
         modes.add(listed.mode)
     assert modes == {"DEFAULT", "INSERT_ONLY"}
+
+
+def test_a_capture_of_inserts_alone_pairs_nothing_and_does_not_search_the_copy(spark, source):
+    copy = LineageTable.create(spark, f"{source.location}-copy", "k int, amount int")
+    stream = TableStream.create(source, "copy", at=-1)
+    with (
+        mock.patch("rowtide.operators.pairing.pair_by", side_effect=AssertionError("paired")),
+        mock.patch("rowtide.tables.lineage.join_sparse", side_effect=AssertionError("searched")),
+    ):
+        stream.capture(copy, ["k"])
+        source.append(literal_rows(spark, [(1, 10), (1, 10)], "k int, amount int"))
+        stream.capture(copy, ["k"])
+    assert bag(copy.read(), "k", "amount") == bag(source.read(), "k", "amount")
+
+
+def test_a_change_by_value_deletes_and_adds_just_so_many_copies(unforgiving, home):
+    table = LineageTable.create(unforgiving, home, "k int, v int")
+    table.append(literal_rows(unforgiving, [(1, None)] * 3 + [(2, 2), (3, 3), (4, 4)], "k int, v int"))
+    changes = [(1, None, -1), (2, 2, -5), (3, 3, -1), (3, 3, 1), (4, 4, 1), (5, 5, 1), (5, 5, 1), (6, 6, -1)]
+    table.change_by_value(literal_rows(unforgiving, changes, "k int, v int, _copies int"))
+    assert bag(table.read(), "k", "v") == bag([(1, None), (4, 4), (5, 5)] * 2 + [(3, 3)])

@@ -289,3 +289,15 @@ def test_only_the_outcome_of_a_loop_stays_in_scratch(spark, monkeypatch, tmp_pat
     monkeypatch.setattr("rowtide.sources.scratch.scratch_root", lambda _: str(tmp_path))
     labels = connected_components(spark.range(50).selectExpr("id AS a", "id + 1 AS b"))
     assert len(list((tmp_path / "rowtide").iterdir())) == 1 and labels.count() == 51
+
+
+@pytest.mark.parametrize(("most", "join"), [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_the_old_images_of_bulk_statements_are_found_by_bitmaps(spark, home, monkeypatch, most, join):
+    table = LineageTable.create(spark, home, "k bigint")
+    table.append(spark.range(6000, numPartitions=2).toDF("k"))
+    table.update(F.col("k") % 3 == 0, {"k": -F.col("k")})
+    table.delete(F.col("k") % 3 == 1)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", most)
+    old = table.changes(after=0).where("change_type = 'DELETE'")
+    assert "_bits" in plan_of(old) and join in plan_of(old)
+    assert bag(old, "k", "commit_seq") == bag((k, k % 3 + 1) for k in range(6000) if k % 3 < 2)
