@@ -1,7 +1,7 @@
 """A Bloom filter of keys that are too many to broadcast, built and probed by DataFrame operations.
 
-It takes two bytes a key, whatever the key's size. All bits of a key lie in one 64-bit word, so the
-filter is a ``bit_or`` aggregate, and a probe is one lookup in the same stage as the scan.
+It takes at most two bytes a key, whatever the key's size. All bits of a key lie in one 64-bit word, so
+the filter is a ``bit_or`` aggregate, and a probe is one lookup in the same stage as the scan.
 """
 
 import math
@@ -20,6 +20,10 @@ BITS_PER_KEY = 16
 MAX_FILTER_BYTES = 128 << 20
 MIN_BITS_PER_KEY = 2
 WORDS_PER_PAGE = 512
+# So many more bits a key halve the rows that pass by mistake.
+BITS_PER_HALVING = 1.6
+# Rows that may pass by mistake for each key. A finer filter would hardly shrink the shuffle behind it.
+MISTAKES_PER_KEY = 0.25
 
 
 @dataclass(frozen=True)
@@ -30,7 +34,7 @@ class KeyFilter:
     may_match: Column
 
     def passed(self, rows: DataFrame) -> DataFrame:
-        """All rows that have one of the keys, and about one in 200 of the others. Null is a key too."""
+        """All rows that have one of the keys, and a few others: one in 200 at ``BITS_PER_KEY``. Null is a key too."""
         return rows.join(F.broadcast(self.pages), self.may_match, "left_semi")
 
     def stopped(self, rows: DataFrame) -> DataFrame:
@@ -38,13 +42,28 @@ class KeyFilter:
         return rows.join(F.broadcast(self.pages), self.may_match, "left_anti")
 
 
-def key_filter(rows: DataFrame, keys: DataFrame, on: Sequence[str], count: int) -> KeyFilter | None:
+def _bits_per_key(count: int, among: int | None) -> float:
+    """The bits that ``count`` keys need ``among`` so many rows; none if they may match half of them."""
+    if among is None or not count:
+        return BITS_PER_KEY
+    if among < 2 * count:
+        return 0
+    return min(BITS_PER_HALVING * math.log2(among / (MISTAKES_PER_KEY * count)), BITS_PER_KEY)
+
+
+def key_filter(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], count: int, among: int | None = None
+) -> KeyFilter | None:
     """A filter for ``rows`` of at most ``count`` ``keys``; None if none within the size bound would help,
-    or if equal keys could hash apart, as text can under a collation or when it meets another type."""
+    or if equal keys could hash apart, as text can under a collation or when it meets another type.
+
+    ``among`` is the number of ``rows``, if known. The filter passes through the driver, so it is then
+    made only as fine as pays, which is never more than a third of a byte for each row.
+    """
     own, theirs = (side.select(*map(quoted, on)) for side in (rows, keys))
     types = [{one, other} for (_, one), (_, other) in zip(own.dtypes, theirs.dtypes, strict=True)]
     unsafe = any("collate" in str(both) or {"string"} < both for both in types)
-    words = min(math.ceil(count * BITS_PER_KEY / 64), MAX_FILTER_BYTES // 8)
+    words = min(math.ceil(count * _bits_per_key(count, among) / 64), MAX_FILTER_BYTES // 8)
     if not count or 64 * words < MIN_BITS_PER_KEY * count or unsafe:
         return None
     digest = F.xxhash64(*(F.col(quoted(column.name)).cast(column.dataType) for column in own.union(theirs).schema))

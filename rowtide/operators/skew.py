@@ -57,25 +57,30 @@ def one_task_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
     return rows.coalesce(1) if _small_on_disk(rows) and checked_count(rows, count) <= ONE_TASK_ROWS else rows
 
 
-def _prefilter(rows: DataFrame, keys: DataFrame, on: Sequence[str], count: int | None) -> KeyFilter | None:
+def _prefilter(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], count: int | None, among: int | None
+) -> KeyFilter | None:
     """A Bloom filter of the ``keys``, unless the ``rows`` are too few to be worth one."""
-    return key_filter(rows, keys, on, count) if count and not _small_on_disk(rows) else None
+    return key_filter(rows, keys, on, count, among) if count and not _small_on_disk(rows) else None
 
 
-def narrow_to(rows: DataFrame, keys: DataFrame, count: int | None = None) -> DataFrame:
+def narrow_to(rows: DataFrame, keys: DataFrame, count: int | None = None, among: int | None = None) -> DataFrame:
     """Drop rows that have none of the ``keys``, which may repeat, as far as that takes no shuffle.
 
     For steps whose result is the same either way, so that most rows never leave their task. Few
-    keys are broadcast. Of many, whose ``count`` must then be known, a Bloom filter is.
+    keys are broadcast. Of many, whose ``count`` must then be known, a Bloom filter is. It is
+    smaller if the number of rows that they are sought ``among`` is known too.
     """
-    return narrowing(rows, keys, count)(rows)
+    return narrowing(rows, keys, count, among)(rows)
 
 
-def narrowing(rows: DataFrame, keys: DataFrame, count: int | None = None) -> Callable[[DataFrame], DataFrame]:
+def narrowing(
+    rows: DataFrame, keys: DataFrame, count: int | None = None, among: int | None = None
+) -> Callable[[DataFrame], DataFrame]:
     """``narrow_to`` for several parts of ``rows``, which then share one broadcast."""
     if fits_broadcast(keys, count):
         return lambda part: part.join(F.broadcast(keys), keys.columns, "left_semi").select(*map(quoted, part.columns))
-    bloom = _prefilter(rows, keys, keys.columns, count)
+    bloom = _prefilter(rows, keys, keys.columns, count, among)
     return (lambda part: part) if bloom is None else bloom.passed
 
 
@@ -164,14 +169,22 @@ def join_lookup(
 
 
 def join_sparse(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, null_safe: bool = False, count: int
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    null_safe: bool = False,
+    count: int,
+    among: int | None = None,
 ) -> DataFrame:
     """``join_lookup`` for a stored ``lookup`` that most of the ``rows`` do not match.
 
     If it is too large to broadcast, a Bloom filter of its keys is applied as the rows are read, and
     only those that pass are shuffled. A left or anti join reads the others in a second scan.
+    ``among`` is the number of ``rows``, if known; see ``key_filter``.
     """
-    bloom = None if fits_broadcast(lookup, count) else _prefilter(rows, lookup, on, count)
+    bloom = None if fits_broadcast(lookup, count) else _prefilter(rows, lookup, on, count, among)
     candidates = rows if bloom is None else bloom.passed(rows)
     joined = join_lookup(candidates, lookup, on, how, null_safe=null_safe, count=count)
     return joined if bloom is None or how in ("inner", "left_semi") else union_all([joined, bloom.stopped(rows)])

@@ -317,8 +317,8 @@ class LineageTable(BaseTable):
         count = checked_count(keys, count)
 
         def change(current: Snapshot) -> Snapshot:
-            live, listed = self.live(current), respelled(keys, current.columns).distinct()
-            old = join_sparse(live, listed, listed.columns, "left_semi", null_safe=null_safe, count=count)
+            listed = respelled(keys, current.columns).distinct()
+            old = self._matching(current, listed, listed.columns, "left_semi", null_safe=null_safe, count=count)
             mode = current.properties.get(DELETE_MODE)
             statement = partial(self._supersede, current, mode, old, added=rows, run_time=run_time)
             changed, *others = self.stage_all(statement, beside=beside)
@@ -501,6 +501,13 @@ class LineageTable(BaseTable):
             metrics |= {"last_commit": F.max("commit_seq")}
         return super().stage(kind, rows, fields, **metrics)
 
+    def _matching(
+        self, current: Snapshot, lookup: DataFrame, on: Sequence[str], how: str, *, null_safe: bool, count: int
+    ) -> DataFrame:
+        """The live rows, joined to a ``lookup`` of ``count`` rows that has each key once."""
+        live, held = self.live(current), current.count(ROWS)
+        return join_sparse(live, lookup, on, how, null_safe=null_safe, count=count, among=held)
+
     def _refuse_system_columns(self, names: Iterable[str]) -> None:
         if reserved := set(map(str.lower, names)) & self.system_columns.keys():
             raise ValueError(f"only the table itself sets {sorted(reserved)}")

@@ -93,7 +93,8 @@ class Replica(BaseTable):
         Most loaded rows are dropped as they are read, before they meet the pending keys. For a
         replica whose keys are unique and never null.
         """
-        near = narrowing(self.versions(snapshot, ROWS, SETTLED, PENDING), values, count)
+        kinds = ROWS, SETTLED, PENDING
+        near = narrowing(self.versions(snapshot, *kinds), values, count, snapshot.count(*kinds))
         pending = as_lookup(self._pending_keys(snapshot), snapshot.count(PENDING))
         untouched = near(self.versions(snapshot, ROWS)).join(pending, snapshot.key, "left_anti")
         rows = union_all([untouched, near(self._winners(snapshot))])
@@ -134,7 +135,7 @@ class Replica(BaseTable):
         """
         key, batch = before.key, self.scan([staged], before.fields)
         stored = within_range(self.versions(before, ROWS, SETTLED, PENDING), key[0], staged.stats)
-        known = narrow_to(stored, batch.select(key), staged.rows)
+        known = narrow_to(stored, batch.select(key), staged.rows, before.count(ROWS, SETTLED, PENDING))
         known = known if assumed is None else union_all([known, assumed])
         values, version = F.when(F.col("present"), image(columns)), F.struct(*version_order(before))
         return (

@@ -5,8 +5,10 @@ from datetime import UTC, datetime, timedelta
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowtide import cli
+from rowtide.operators import bloom, skew
 from rowtide.operators.evolution import RUN_TIME, add_column, drop_column, rename_column
 from rowtide.operators.skew import join_lookup
 from rowtide.sources.inputs import SCHEMA_CHANGES, Dataset
@@ -171,3 +173,24 @@ def test_millions_of_keys_are_not_broadcast_however_well_they_compress(spark, ho
     write_parquet(spark.range(2_000_000, numPartitions=1).toDF("row_id"), home)
     keys = spark.read.parquet(home)
     assert "BroadcastHashJoin" not in plan_of(join_lookup(spark.range(10**5).toDF("row_id"), keys, "row_id"))
+
+
+def test_a_run_that_changes_a_quarter_of_the_rows_broadcasts_under_a_byte_a_key_in_each_filter(
+    unforgiving, home, tmp_path, monkeypatch
+):
+    first = {n: (n, n) for n in range(4000)}
+    second = {n: (k, -1 if n % 4 == 0 else v) for n, (k, v) in first.items()}
+    deliver(tmp_path / "feed", 1, first, second)
+    initial = unforgiving.range(4000).selectExpr("id AS row_id", "int(id) AS k", "int(id) AS v")
+    target, sizes = LineageTable.create(unforgiving, home, "K int, V int"), []
+    target.append(initial.drop("row_id"))
+
+    def key_filter(*arguments):
+        found = bloom.key_filter(*arguments)
+        sizes.append(8 * found.pages.agg(F.sum(F.size("_bloom_words"))).first()[0])
+        return found
+
+    monkeypatch.setattr(skew, "key_filter", key_filter)
+    KeyedSync(FEED.read(unforgiving, str(tmp_path / "feed")), target, ["k"], initial).run()
+    assert bag(target.read(), "K", "V") == bag(second.values())
+    assert len(sizes) == 3 and max(sizes) < 1000

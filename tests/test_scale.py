@@ -181,6 +181,15 @@ def test_a_bloom_filter_passes_every_key_and_few_others_and_has_a_bounded_size(s
     assert bloom.key_filter(rows, keys.withColumn("s", F.lit(1)), ["s"], 1) is None
 
 
+def test_a_bloom_filter_is_only_as_fine_as_the_share_of_its_keys_makes_worthwhile(spark):
+    rows = spark.range(200_000)
+    keys = rows.where("id % 4 = 0")
+    found = bloom.key_filter(rows, keys, ["id"], 50_000, among=200_000)
+    assert found.pages.agg(F.sum(F.size("_bloom_words"))).first()[0] * 8 <= 200_000 / 3
+    assert found.passed(rows).count() < 62_500 and found.stopped(keys).isEmpty()
+    assert bloom.key_filter(rows, rows.where("id % 4 > 0"), ["id"], 150_000, among=200_000) is None
+
+
 @pytest.mark.parametrize("origin", ["files", "range"])
 def test_an_unordered_load_stores_its_rows_once_and_a_retry_gives_the_same_ids(spark, home, origin):
     session = spark.newSession()
