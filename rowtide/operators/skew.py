@@ -88,10 +88,11 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_key_salts(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+def hot_key_salts(rows: DataFrame, key: Sequence[str], shuffled: int | None = None) -> dict[int, int]:
     """For each key hash too frequent for one shuffle partition, how many ways to split it.
 
     A sample decides. It only steers where rows are sent, so a miss costs time and never a row.
+    If as few as ``shuffled`` rows may reach the shuffle, a key is measured against those.
     """
     if estimated_bytes(rows) < MIN_SKEWED_BYTES:
         return {}
@@ -106,9 +107,10 @@ def hot_key_salts(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     )
     if not counts:
         return {}
-    rows_per_salt = counts[0].sampled / (4 * shuffle_width(rows))
+    total, most_salts = counts[0].sampled, 4 * shuffle_width(rows)
+    rows_per_salt = (min(total, shuffled * SAMPLE_FRACTION) if shuffled else total) / most_salts
     return {
-        key_hash: math.ceil(sampled / rows_per_salt)
+        key_hash: min(math.ceil(sampled / rows_per_salt), most_salts)
         for key_hash, sampled in counts
         if key_hash is not None and sampled > rows_per_salt
     }
@@ -138,6 +140,7 @@ def join_lookup(
     *,
     null_safe: bool = False,
     count: int | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be very uneven, to a ``lookup`` with one row per key.
 
@@ -145,12 +148,15 @@ def join_lookup(
     key. A lookup that ``fits_broadcast`` is broadcast. Otherwise the rows of each hot key are spread over
     several partitions and its lookup row is copied to each. Adaptive execution cannot do this by
     itself when the lookup comes straight from an aggregate on the same key, as most here do.
+
+    Finding the hot keys computes ``rows`` once more, with all their broadcasts, unless there is a
+    plain scan that includes them to ``sample_from``.
     """
     key = [on] if isinstance(on, str) else list(on)
     count = checked_count(lookup, count)
     if fits_broadcast(lookup, count):
         return _join(rows, F.broadcast(lookup), key, how, null_safe)
-    hot = hot_key_salts(rows, key)
+    hot = hot_key_salts(rows, key) if sample_from is None else hot_key_salts(sample_from, key, count)
     if not hot:
         return _join(rows, as_lookup(lookup, count), key, how, null_safe)
 
@@ -177,6 +183,7 @@ def join_sparse(
     null_safe: bool = False,
     count: int,
     among: int | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """``join_lookup`` for a stored ``lookup`` that most of the ``rows`` do not match.
 
@@ -186,7 +193,7 @@ def join_sparse(
     """
     bloom = None if fits_broadcast(lookup, count) else _prefilter(rows, lookup, on, count, among)
     candidates = rows if bloom is None else bloom.passed(rows)
-    joined = join_lookup(candidates, lookup, on, how, null_safe=null_safe, count=count)
+    joined = join_lookup(candidates, lookup, on, how, null_safe=null_safe, count=count, sample_from=sample_from)
     return joined if bloom is None or how in ("inner", "left_semi") else union_all([joined, bloom.stopped(rows)])
 
 

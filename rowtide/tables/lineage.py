@@ -504,9 +504,12 @@ class LineageTable(BaseTable):
     def _matching(
         self, current: Snapshot, lookup: DataFrame, on: Sequence[str], how: str, *, null_safe: bool, count: int
     ) -> DataFrame:
-        """The live rows, joined to a ``lookup`` of ``count`` rows that has each key once."""
-        live, held = self.live(current), current.count(ROWS)
-        return join_sparse(live, lookup, on, how, null_safe=null_safe, count=count, among=held)
+        """The live rows, joined to a ``lookup`` of ``count`` rows that has each key once.
+
+        Hot keys are sought in the files as they lie, so marks and filter are broadcast only for the join.
+        """
+        live, stored, held = self.live(current), self.stored(current), current.count(ROWS)
+        return join_sparse(live, lookup, on, how, null_safe=null_safe, count=count, among=held, sample_from=stored)
 
     def _refuse_system_columns(self, names: Iterable[str]) -> None:
         if reserved := set(map(str.lower, names)) & self.system_columns.keys():

@@ -310,3 +310,21 @@ def test_the_old_images_of_bulk_statements_are_found_by_bitmaps(spark, home, mon
     old = table.changes(after=0).where("change_type = 'DELETE'")
     assert "_bits" in plan_of(old) and join in plan_of(old)
     assert bag(old, "k", "commit_seq") == bag((k, k % 3 + 1) for k in range(6000) if k % 3 < 2)
+
+
+def test_replacing_many_keys_finds_the_hot_ones_without_its_filter_and_marks(wide, home, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_SKEWED_BYTES", 0)
+    table = LineageTable.create(wide, home, "k bigint", properties={"row-lineage": "false"})
+    table.append(wide.range(1_000_000).selectExpr("if(id % 100 = 0, 7, id) AS k"))
+    table.delete(F.col("k") == 1)
+    find, samples = skew.hot_key_salts, []
+
+    def hot_key_salts(rows, *arguments):
+        samples.append((plan_of(rows), find(rows, *arguments)))
+        return samples[-1][1]
+
+    monkeypatch.setattr(skew, "hot_key_salts", hot_key_salts)
+    table.replace_keys(wide.range(10_000).toDF("k"), count=10_000)
+    ((plan, salts),) = samples
+    assert "Join" not in plan and len(salts) == 1 and 16 <= max(salts.values()) <= 64
+    assert bag(table.read().agg(F.count("k"), F.min("k"))) == bag([(980_100, 10_001)])
