@@ -1,13 +1,16 @@
 """Telling updates from unrelated deletes and inserts, where row ids alone do not."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.pairs import has_both
+from rowtide.operators.quality import audit_lineage
 from rowtide.operators.rows import all_of, union_all
 from rowtide.operators.skew import join_lookup
+from rowtide.session import in_parallel
 from rowtide.sources.scratch import materialize, materialize_measured
 
 
@@ -50,6 +53,23 @@ def pair_versions(halves: DataFrame, columns: Sequence[str], *keys: Sequence[str
     return pairs.where(~_agree_on(columns))
 
 
+def pair_by_id_then_key(halves: DataFrame, columns: Sequence[str], key: Sequence[str]) -> DataFrame:
+    """``pair_versions`` by ``row_id`` and then by ``key``, for lone images that are read from stored files.
+
+    Their ids are audited first, which reads no other column. If none is missing or shared on either
+    side, one join pairs them, and rows that were merely rewritten cancel before anything is stored.
+    """
+    old, new = (halves.where(F.isnotnull(side)).select(side) for side in ("old", "new"))
+    ids = old.select("old.row_id"), new.select("new.row_id")
+    audits = in_parallel(halves.sparkSession, *(partial(audit_lineage, side) for side in ids))
+    if not all(audit.rows for audit in audits):
+        return halves
+    if any(audit.stream_mode != "DEFAULT" for audit in audits):
+        return pair_versions(halves, columns, ["row_id"], key)
+    by_id = old.join(new, F.col("old.row_id") == F.col("new.row_id"), "full")
+    return pair_versions(by_id.where(~_agree_on(columns)), columns, key)
+
+
 def split_rekeyed(pairs: DataFrame, key: Sequence[str]) -> DataFrame:
     """The pairs, with each update that changes the ``key`` as a delete and an insert."""
 

@@ -38,7 +38,7 @@ from rowtide.tables.snapshot import KEY_COLUMNS, QUARANTINE, ROW_LINEAGE, ROWS,
 # What is stored beside the rows: marks, the ids of files that no longer count, and the plan of the
 # last expiry. A statement's changelog lists its marks as REMOVED.
 MARKS, RETIRED, REMOVED, EXPIRY = "marks", "retired", "removed", "expiry"
-WRITTEN, COPIES = "_written_in", "_copies"
+WRITTEN, COPIES, CHANGE_NO = "_written_in", "_copies", "_change_no"
 MARK_SCHEMA = "file_id bigint, row_pos bigint, commit_seq bigint"
 
 # Table properties.
@@ -331,20 +331,22 @@ class LineageTable(BaseTable):
 
         A negative number deletes so many, or all there are. The table is searched once, for the values
         that become fewer. Their rows are all superseded, and those that should remain are written again.
+        Of the rows found, only the position and the number of their change are stored and counted.
         """
         columns, copies = changes.drop(COPIES).columns, F.col(COPIES)
-        values = list(map(quoted, columns))
-
-        def summed(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(values).agg(F.sum(copies).alias(COPIES))
+        summed = changes.groupBy(*map(quoted, columns)).agg(F.sum(copies).alias(COPIES)).where(copies != 0)
+        numbered = summed.withColumn(CHANGE_NO, F.monotonically_increasing_id())
 
         def change(current: Snapshot) -> Snapshot:
-            net, seen = materialize_measured(summed(changes).where(copies != 0), fewer=F.count_if(copies < 0))
-            fewer, live = net.where(copies < 0), self.live(current).select(*POSITION, *values)
-            old = materialize(join_sparse(live, fewer, columns, null_safe=True, count=seen["fewer"]))
-            left = old.groupBy(values).agg((F.count(F.lit(1)) + F.min(copies)).alias(COPIES))
-            several = union_all([net.where(copies > 1), left.where(copies > 0)])
-            rows = union_all([net.where(copies == 1).drop(COPIES), repeat_rows(several, COPIES)])
+            net, seen = materialize_measured(numbered, fewer=F.count_if(copies < 0))
+            fewer = net.where(copies < 0)
+            found = self._matching(current, fewer, columns, "inner", null_safe=True, count=seen["fewer"])
+            old = materialize(found.select(*POSITION, CHANGE_NO, COPIES))
+            left = old.groupBy(CHANGE_NO).agg((F.count(F.lit(1)) + F.min(copies)).alias(COPIES))
+            left, kept = materialize_measured(left.where(copies > 0))
+            remaining = fewer.drop(COPIES).join(as_lookup(left, kept["rows"]), CHANGE_NO)
+            several = union_all([net.where(copies > 1), remaining]).drop(CHANGE_NO)
+            rows = union_all([net.where(copies == 1).drop(COPIES, CHANGE_NO), repeat_rows(several, COPIES)])
             statement = partial(self._supersede, current, current.properties.get(DELETE_MODE), old, added=rows)
             changed, *others = self.stage_all(statement, beside=beside)
             return self._audited(current, changed, rows).adding(*others)

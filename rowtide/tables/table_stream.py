@@ -15,7 +15,7 @@ from rowtide.operators import feed
 from rowtide.operators.evolution import RUN_TIME, Field, changes_between, write_time
 from rowtide.operators.marks import POSITION
 from rowtide.operators.merge import stream_clauses
-from rowtide.operators.pairing import pair_versions, split_rekeyed
+from rowtide.operators.pairing import pair_by_id_then_key, pair_versions, split_rekeyed
 from rowtide.operators.pairs import stream_rows
 from rowtide.operators.quality import audit_lineage
 from rowtide.operators.rows import has_key, latest_per_key, respelled, union_all
@@ -167,10 +167,10 @@ class TableStream(ChangeStream):
 
     def _paired_changes(self, after: int, until: int, key: Sequence[str], access: Access) -> DataFrame:
         columns = self.table.snapshot().columns
-        keys = ["row_id"], [spelled_as(name, columns) for name in key]
+        key = [spelled_as(name, columns) for name in key]
         halves = self.table.net_versions(after, until)
         # Before the first commit there was no row that a new one could pair with.
-        pairs = halves if after < 0 else pair_versions(halves, columns, *keys)
+        pairs = halves if after < 0 else pair_by_id_then_key(halves, columns, key)
         return stream_rows(access.images(self.table, pairs))
 
     def merge_into(
@@ -239,12 +239,12 @@ class TableStream(ChangeStream):
             into = self._carry_schema(source.fields, copy)
             number = into.progress.get(runs, 0) + 1
             is_delete = F.col("change_action") == "DELETE"
-            changes, seen = materialize_measured(found, deletes=F.count_if(is_delete))
-            changes = respelled(changes, into.columns)
-            captured = changes.select(F.lit(number).alias("run_no"), F.lit(mode).alias("stream_mode"), "*")
-            values = [quoted(name) for name in into.columns if name in changes.columns]
+            found = respelled(found, into.columns)
+            labelled = found.select(F.lit(number).alias("run_no"), F.lit(mode).alias("stream_mode"), "*")
+            captured = copy.stage(CAPTURED, labelled, deletes=F.count_if(is_delete))
+            changes, values = copy.scan([captured]), [quoted(name) for name in into.columns if name in found.columns]
             once = {"step": replace(step, further={runs: number}), "beside": {CAPTURED: captured}}
-            if seen["deletes"]:
+            if captured.stats["deletes"]:
                 copy.change_by_value(changes.select(*values, F.when(is_delete, -1).otherwise(1).alias(COPIES)), **once)
             else:
                 copy.append(changes.select(values), **once)

@@ -9,8 +9,9 @@ from rowtide.operators.evolution import add_column, rename_column
 from rowtide.plans import admin, merge_on_read, table_streams
 from rowtide.sources.inputs import DELETE_MARKS, ORDER_COLUMNS, STORED_ROWS
 from rowtide.sources.literals import literal_rows
+from rowtide.sources.parquet import write_parquet
 from rowtide.tables.lineage import COPY_ON_WRITE, LineageTable
-from rowtide.tables.table_stream import TableStream
+from rowtide.tables.table_stream import CAPTURED, TableStream
 from tests.support import bag
 
 
@@ -117,3 +118,28 @@ def test_a_change_by_value_deletes_and_adds_just_so_many_copies(unforgiving, hom
     changes = [(1, None, -1), (2, 2, -5), (3, 3, -1), (3, 3, 1), (4, 4, 1), (5, 5, 1), (5, 5, 1), (6, 6, -1)]
     table.change_by_value(literal_rows(unforgiving, changes, "k int, v int, _copies int"))
     assert bag(table.read(), "k", "v") == bag([(1, None), (4, 4), (5, 5)] * 2 + [(3, 3)])
+
+
+def test_a_capture_with_sound_ids_stores_no_rewritten_row_and_its_changes_only_once(spark, home, monkeypatch):
+    table, copy = (LineageTable.create(spark, f"{home}-{name}", "k int, amount int") for name in ("source", "copy"))
+    table.append(literal_rows(spark, [(k, k) for k in range(100)], "k int, amount int"))
+    stream = TableStream.create(table, "copy", at=-1)
+    stream.capture(copy, ["k"])
+    table.update(F.lit(True), {"amount": F.when(F.col("k") == 1, -1).otherwise(F.col("amount"))})
+    table.replace_keys(spark.range(2, 4).toDF("k"), literal_rows(spark, [(2, -2), (200, 0)], "k int, amount int"))
+    stored = []
+
+    def write(rows, path, **options):
+        measured = write_parquet(rows, path, **options)
+        stored.append((set(rows.columns), measured["rows"]))
+        return measured
+
+    monkeypatch.setattr("rowtide.sources.scratch.write_parquet", write)
+    stream.capture(copy, ["k"])
+    assert bag(copy.read(), "k", "amount") == bag(table.read(), "k", "amount")
+    second = copy.read_beside(CAPTURED).where("run_no = 2")
+    updates = [(action, True, k, sign * k) for k in (1, 2) for action, sign in (("DELETE", 1), ("INSERT", -1))]
+    expected = [*updates, ("DELETE", False, 3, 3), ("INSERT", False, 200, 0)]
+    assert bag(second, "change_action", "is_update", "k", "amount") == bag(expected)
+    assert max(count for _, count in stored) <= len(expected)
+    assert not any("change_action" in names or {"row_pos", "amount"} <= names for names, _ in stored)
