@@ -2,8 +2,8 @@
 
 A feed has ``row_id``, ``commit_seq``, ``change_type`` (INSERT or DELETE) and the row's values. It
 may come in any order, repeat changes and lose some, so nothing here relies on a DELETE matching
-the row's last values. Every operator starts with an aggregate that each task applies to its own
-rows first: repeated deliveries, however many, are gone before the shuffle.
+the row's last values. However often a change is delivered, no task gets all its copies: each task
+reduces them among its own rows before the shuffle.
 
 ``base`` is the table before the feed begins, with a unique ``row_id``. It counts as commit 0.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.names import quoted
 from rowtide.operators.pairs import differs, has_new
 from rowtide.operators.rows import image
-from rowtide.operators.skew import as_lookup, narrow_to
+from rowtide.operators.skew import as_lookup, for_sorted_aggregate, narrow_to
 
 # Changes that are equal in these columns are deliveries of the same change.
 CHANGE_KEY = ("commit_seq", "row_id", "change_type")
@@ -63,8 +63,14 @@ def _half_pairs(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def commit_pairs(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One pair per row and commit, carry-overs included."""
-    halves = _half_pairs(changes, columns).groupBy("row_id", "commit_seq")
+    """One pair per row and commit, carry-overs included.
+
+    A long feed is shuffled first and paired afterwards, in tasks of a bounded size. Only the changes
+    that are delivered very often are reduced before that.
+    """
+    key = ["row_id", "commit_seq"]
+    dealt = for_sorted_aggregate(changes, key, lambda repeated: repeated.dropDuplicates(list(CHANGE_KEY)))
+    halves = _half_pairs(dealt, columns).groupBy(*key)
     return halves.agg(F.any_value("old", True).alias("old"), F.any_value("new", True).alias("new"))
 
 

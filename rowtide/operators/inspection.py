@@ -15,6 +15,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(_optimized(rows).stats().sizeInBytes()))
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` read. Unlike ``estimated_bytes``, it is not multiplied by a join."""
+    return sum(int(str(leaf.stats().sizeInBytes())) for leaf in _each(_optimized(rows).collectLeaves()))
+
+
 def broadcast_threshold(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes, whatever unit it was set in."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

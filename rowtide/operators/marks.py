@@ -17,7 +17,7 @@ from rowtide.operators.inspection import broadcast_threshold
 from rowtide.operators.numbering import over_commits
 from rowtide.operators.pairs import differs
 from rowtide.operators.rows import image
-from rowtide.operators.skew import checked_count, fits_broadcast, one_task_if_few
+from rowtide.operators.skew import checked_count, fits_broadcast, in_small_tasks, one_task_if_few
 from rowtide.sources.scratch import materialize_measured
 
 POSITION = ("file_id", "row_pos")
@@ -69,17 +69,21 @@ def live_rows(
     return untouched.union(touched.join(bitmaps.hint("merge"), hidden, "left_anti"))
 
 
-def marked_rows(stored: DataFrame, marks: DataFrame, count: int) -> DataFrame:
+def marked_rows(stored: DataFrame, marks: DataFrame, count: int, among: int = 0) -> DataFrame:
     """The rows that a mark points to, with its ``commit_seq`` in place of their own.
 
     No position may be marked twice. Of ``count`` marks that are too many to broadcast, bitmaps are
     joined instead: a bulk statement then costs a lookup row for 64 positions, not one for each.
+    If those must be shuffled too, the number of stored rows, ``among``, decides to how many tasks.
     """
     rows = stored.drop("commit_seq")
     if fits_broadcast(marks, count):
         return rows.join(F.broadcast(marks), list(POSITION)).select(*map(quoted, rows.columns), "commit_seq")
     bitmaps, words = materialize_measured(_bitmaps(marks, "commit_seq"))
-    lookup = F.broadcast(bitmaps) if fits_broadcast(bitmaps, words["rows"]) else bitmaps.hint("merge")
+    if fits_broadcast(bitmaps, words["rows"]):
+        lookup = F.broadcast(bitmaps)
+    else:
+        rows, lookup = in_small_tasks(rows, among, "file_id", _word()), bitmaps.hint("merge")
     return rows.join(lookup, _in_bitmap()).drop("_file", "_word", "_bits")
 
 

@@ -3,13 +3,13 @@
 import math
 from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from rowtide.functions.names import quoted
 from rowtide.operators.bloom import KeyFilter, key_filter
-from rowtide.operators.inspection import broadcast_threshold, estimated_bytes, projected_from
+from rowtide.operators.inspection import broadcast_threshold, estimated_bytes, projected_from, scanned_bytes
 from rowtide.operators.rows import all_of, union_all
 from rowtide.sources.literals import literal_rows
 
@@ -22,6 +22,8 @@ MIN_SAMPLED_ROWS = 50
 MAX_SALTED_KEYS = 10_000
 COPIES_PER_CHUNK = 10_000
 ONE_TASK_ROWS = 500_000
+# Sorting so many rows of a few short columns takes about 100 MB.
+SORTED_ROWS_PER_TASK = 500_000
 
 
 def _small_on_disk(rows: DataFrame) -> bool:
@@ -88,15 +90,37 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_key_salts(rows: DataFrame, key: Sequence[str], shuffled: int | None = None) -> dict[int, int]:
-    """For each key hash too frequent for one shuffle partition, how many ways to split it.
+def in_small_tasks(rows: DataFrame, count: int, *key: str | Column) -> DataFrame:
+    """``rows`` for a step that sorts them by a ``key`` of which none is hot.
 
-    A sample decides. It only steers where rows are sent, so a miss costs time and never a row.
-    If as few as ``shuffled`` rows may reach the shuffle, a key is measured against those.
+    As their ``count`` grows they get more tasks, not larger ones, and the step needs no shuffle of its own.
     """
-    if estimated_bytes(rows) < MIN_SKEWED_BYTES:
-        return {}
-    counts = (
+    tasks = math.ceil(count / SORTED_ROWS_PER_TASK)
+    return rows.repartition(max(tasks, shuffle_width(rows)), *key) if tasks > 1 else rows
+
+
+def for_sorted_aggregate(rows: DataFrame, key: Sequence[str], thinned: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``rows`` for an aggregate by ``key`` that has to sort them, as one over strings or structs does.
+
+    Left to itself it sorts all that each task reads, however large the files are, so many rows go
+    ``in_small_tasks`` first. Those of hot keys are ``thinned`` before that, to a few that give the
+    same result. A sample tells both the number of rows and the hot keys.
+    """
+    if rows.isStreaming or scanned_bytes(rows) < MIN_SKEWED_BYTES:
+        return rows
+    counts = {key_hash: sampled / SAMPLE_FRACTION for key_hash, sampled in _sampled_keys(rows, key)}
+    total = round(counts.pop(None, 0))
+    if total <= SORTED_ROWS_PER_TASK:
+        return rows
+    if hot := [key_hash for key_hash, count in counts.items() if count > SORTED_ROWS_PER_TASK / 10]:
+        is_hot = F.xxhash64(*key).isin(hot)
+        rows = union_all([rows.where(~is_hot), thinned(rows.where(is_hot))])
+    return in_small_tasks(rows, total, *key)
+
+
+def _sampled_keys(rows: DataFrame, key: Sequence[str]) -> list[Row]:
+    """The most frequent key hashes of a sample, with their counts, led by its size under a null hash."""
+    return (
         rows.select(F.xxhash64(*key).alias("key_hash"))
         .sample(fraction=SAMPLE_FRACTION, seed=0)
         .rollup("key_hash")
@@ -105,6 +129,17 @@ def hot_key_salts(rows: DataFrame, key: Sequence[str], shuffled: int | None = No
         .orderBy(F.desc("sampled"))
         .take(MAX_SALTED_KEYS)
     )
+
+
+def hot_key_salts(rows: DataFrame, key: Sequence[str], shuffled: int | None = None) -> dict[int, int]:
+    """For each key hash too frequent for one shuffle partition, how many ways to split it.
+
+    A sample decides. It only steers where rows are sent, so a miss costs time and never a row.
+    If as few as ``shuffled`` rows may reach the shuffle, a key is measured against those.
+    """
+    if estimated_bytes(rows) < MIN_SKEWED_BYTES:
+        return {}
+    counts = _sampled_keys(rows, key)
     if not counts:
         return {}
     total, most_salts = counts[0].sampled, 4 * shuffle_width(rows)

@@ -38,7 +38,7 @@ from rowtide.tables.snapshot import KEY_COLUMNS, QUARANTINE, ROW_LINEAGE, ROWS,
 # What is stored beside the rows: marks, the ids of files that no longer count, and the plan of the
 # last expiry. A statement's changelog lists its marks as REMOVED.
 MARKS, RETIRED, REMOVED, EXPIRY = "marks", "retired", "removed", "expiry"
-WRITTEN, COPIES, CHANGE_NO = "_written_in", "_copies", "_change_no"
+WRITTEN, COPIES, CHANGE_NO, BLOCK = "_written_in", "_copies", "_change_no", "_position_block"
 MARK_SCHEMA = "file_id bigint, row_pos bigint, commit_seq bigint"
 
 # Table properties.
@@ -49,6 +49,7 @@ TARGET_FILE_BYTES = 128 << 20
 # A table that would fit one file still gets a few, so that no single task rewrites all of it.
 FEW_FILES, MIN_FILE_ROWS = 8, 25_000
 DEAD_SHARE_TO_COMPACT = 0.25
+GATHERED_BLOCK_BITS = 16
 
 
 class HistoryUnavailable(LookupError):
@@ -198,14 +199,16 @@ class LineageTable(BaseTable):
         self, holder: Snapshot, marks: Sequence[Part], after: int | None = None, until: int | None = None
     ) -> DataFrame:
         apart = (part for part in holder.parts_of(ROWS) if not any(map(part.shares_files_with, marks)))
-        rows = self.stored(holder.without(apart)).withColumnRenamed("commit_seq", WRITTEN)
+        touched = holder.without(apart)
+        rows = self.stored(touched).withColumnRenamed("commit_seq", WRITTEN)
         ends = [part.stats.get(f"{end}_file_id") for part in marks for end in ("lowest", "highest")]
         if None not in ends:
             rows = rows.where(F.col("file_id").between(min(ends), max(ends)))
         positions = self.scan(marks)
         if holder.repeated_marks:
             positions = first_marks(positions).withColumnRenamed("marked_at", "commit_seq")
-        return marked_rows(rows, commit_range(positions, after, until), sum(part.rows for part in marks))
+        count = sum(part.rows for part in marks)
+        return marked_rows(rows, commit_range(positions, after, until), count, among=touched.count(ROWS))
 
     def last_action(self) -> Column:
         """For the rows of ``read`` right after a statement: whether it KEPT, UPDATED or INSERTED them."""
@@ -663,8 +666,12 @@ def _has_sound_ids(rows: DataFrame, count: int) -> bool:
 
 
 def _gathered(rows: DataFrame) -> DataFrame:
-    """Rebalanced, so that a few matches in each of many files do not make as many files."""
-    return rows.hint("rebalance", "file_id").sortWithinPartitions(*POSITION)
+    """Rebalanced, so that a few matches in each of many files do not make as many files.
+
+    They go by blocks of positions, so that no task has to sort all the matches of one large file.
+    """
+    blocks = rows.withColumn(BLOCK, F.shiftright("row_pos", GATHERED_BLOCK_BITS))
+    return blocks.hint("rebalance", "file_id", BLOCK).drop(BLOCK).sortWithinPartitions(*POSITION)
 
 
 def _moved(rows: DataFrame) -> DataFrame:

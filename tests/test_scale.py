@@ -7,7 +7,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from rowtide.operators import bloom, skew
+from rowtide.operators import bloom, feed, skew
 from rowtide.operators.graph import connected_components
 from rowtide.operators.inspection import broadcast_threshold, estimated_bytes
 from rowtide.operators.marks import live_rows, marked_runs
@@ -328,3 +328,75 @@ def test_replacing_many_keys_finds_the_hot_ones_without_its_filter_and_marks(wid
     ((plan, salts),) = samples
     assert "Join" not in plan and len(salts) == 1 and 16 <= max(salts.values()) <= 64
     assert bag(table.read().agg(F.count("k"), F.min("k"))) == bag([(980_100, 10_001)])
+
+
+def updates(session, rows: int):
+    """A feed in two partitions, whose five commits change ``v`` in the even rows and carry the odd ones over."""
+    return session.range(2 * rows, numPartitions=2).selectExpr(
+        "id DIV 2 AS row_id",
+        "id DIV 2 % 5 + 1 AS commit_seq",
+        "if(id % 2 = 0, 'DELETE', 'INSERT') AS change_type",
+        "if(id % 4 = 1, 'new', nullif(string(id DIV 2 % 3), '0')) AS v",
+    )
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(skew, "MIN_SKEWED_BYTES", 0)
+    monkeypatch.setattr(skew, "SORTED_ROWS_PER_TASK", 2000)
+
+
+@pytest.mark.parametrize("rows", [30_000, 90_000])
+def test_a_longer_feed_is_paired_by_more_tasks_and_not_sorted_as_it_is_read(wide, small_tasks, rows):
+    pairs = feed.commit_pairs(updates(wide, rows), ["v"])
+    _, as_read = plan_of(pairs).split("Exchange")
+    assert "Sort" not in as_read and "Aggregate" not in as_read
+    assert largest_task(pairs) < 1500
+    old = [str(n % 3) if n % 3 else None for n in range(rows)]
+    assert bag(pairs, "row_id", "old.v", "new.v") == bag((n, v, v if n % 2 else "new") for n, v in enumerate(old))
+
+
+@pytest.mark.parametrize("row_id", [4, None])
+def test_a_change_that_is_delivered_very_often_does_not_fill_one_task(wide, small_tasks, monkeypatch, row_id):
+    others = updates(wide, 10_000).where("row_id != 4")
+    copies = wide.range(60_000).select(F.lit(row_id).cast("long"), F.lit(1), F.lit("INSERT"), F.lit("again"))
+    deal, sizes = skew.in_small_tasks, []
+
+    def in_small_tasks(*arguments):
+        sizes.append(largest_task(dealt := deal(*arguments)))
+        return dealt
+
+    monkeypatch.setattr(skew, "in_small_tasks", in_small_tasks)
+    pairs = feed.changed_pairs(others.union(copies), ["v"])
+    assert len(sizes) == 1 and sizes[0] < 2000
+    assert bag(pairs.where("old IS NULL"), "row_id", "new.v") == bag([(row_id, "again")])
+    assert pairs.count() == 5000
+
+
+def test_the_short_feed_of_a_table_is_paired_without_a_sample(spark, home):
+    table = LineageTable.create(spark, home, "k bigint")
+    table.append(spark.range(6000).toDF("k"))
+    table.update(F.col("k") > 0, {"k": -F.col("k")})
+    with mock.patch.object(skew, "_sampled_keys", side_effect=AssertionError("sampled")):
+        assert feed.changed_pairs(table.changes(after=0), ["k"]).count() == 5999
+
+
+def test_a_bulk_update_of_one_large_file_is_sorted_and_written_by_many_tasks(spark, home):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = LineageTable.create(session, home, "k bigint")
+    table.append(session.range(600_000, numPartitions=1).toDF("k"))
+    for part in table.update(F.col("k") >= 0, {"k": F.col("k") + 1}).changelog:
+        files = table.scan([part]).groupBy("_metadata.file_path").count()
+        assert part.rows == 600_000 and files.agg(F.max("count")).first()[0] < 300_000
+    assert bag(table.read().agg(F.count("k"), F.count_if(F.col("k") != F.col("row_id") + 1))) == bag([(600_000, 0)])
+
+
+def test_old_images_that_take_a_shuffle_are_sorted_in_small_tasks(wide, home, small_tasks):
+    table = LineageTable.create(wide, home, "k bigint")
+    table.append(wide.range(ROWS, numPartitions=2).toDF("k"))
+    table.delete(F.col("k") % 4 > 0)
+    old = table.changes(after=0)
+    assert "SortMergeJoin" in plan_of(old) and largest_task(old) < 3000
+    assert bag(old, "k", "commit_seq") == bag((k, 1) for k in range(ROWS) if k % 4)
