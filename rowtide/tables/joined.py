joined_incremental_refresh: look up stored rows only once

Symptom: Each refresh of a joined table read its stored rows again and again: by join key, by row id, in a sample for hot row ids, and in an audit of all ids.
Evidence: the profiler on the large input, one run: 107.5M rows read, 207 Parquet scans, 163 exchanges, 564 MB shuffled, 152 CPU s, largest task 109 MB, largest broadcast 25 MB.
Fix: Keep the positions and new totals that the lookup by key finds, so those rows are neither sought nor joined again and only the written ids are audited; sound row ids are not sampled, and stored and new totals share one key filter.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2098 -> 1607 s, shuffle 4.18 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 3.85 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 503 -> 302 MB; at 6 GB of input CPU 10443 -> 7764 s, shuffle 63.13 -> 46.60 GB, spill 4.17 -> 4.48 GB, read 32.21 -> 27.38 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 2331 -> 1999 s, shuffle 3.96 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 3.87 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 487 -> 302 MB.

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.names import quoted
+from rowtide.operators.marks import POSITION
 from rowtide.operators.pairs import differs
-from rowtide.operators.rows import has_key
+from rowtide.operators.rows import has_key, union_all
 from rowtide.operators.skew import as_lookup, join_lookup, join_sparse, repeat_rows
 from rowtide.session import in_parallel
 from rowtide.sources.scratch import materialize_measured, short_lived_scratch
@@ -22,7 +23,7 @@ from rowtide.tables import freshness
 from rowtide.tables.backlog import FEED
 from rowtide.tables.derived import DEFINITION
 from rowtide.tables.freshness import FULL, INCREMENTAL, INITIAL, NO_CHANGES
-from rowtide.tables.lineage import HistoryUnavailable, LineageTable
+from rowtide.tables.lineage import HistoryUnavailable, LineageTable, Located
 from rowtide.tables.snapshot import INHERITED, OWNER, ROW_LINEAGE, Snapshot, Step
 from rowtide.tables.summary import Measures, signed_rows
 from rowtide.tables.tally import Tally, differences
@@ -185,16 +186,33 @@ class JoinedTable:
             lambda: materialize_measured(self._grouped(signed_rows(right_versions))),
         )
         lefts, ids = moved.where(F.isnotnull("new")).select("row_id", "new.*"), moved.select("row_id")
-        count = moves["rows"]
+        count, held, renewed = moves["rows"], None, []
         if groups["rows"]:
-            effect = self._right.effect(before, added, groups["rows"])
-            keys = effect.where(~F.struct(*self._shown("old.")).eqNullSafe(F.struct(*self._shown("new."))))
-            keys, touched = materialize_measured(keys.select(on).distinct())
-            held = join_sparse(self.table.live(before), keys, on, "left_semi", count=touched["rows"])
-            held = held.select("row_id", *kept).join(as_lookup(ids, count), "row_id", "left_anti")
-            held, seen = materialize_measured(held.distinct() if self._join.right_columns else held)
-            lefts, ids, count = lefts.unionByName(held), ids.union(held.select("row_id")), count + seen["rows"]
+            held = self._outdated(before, self._right.effect(before, added, groups["rows"]), as_lookup(ids, count))
+            if self._join.right_columns:
+                lefts, count = lefts.unionByName(held.rows), count + held.count
+            else:
+                renewed = [held.rows.drop(*POSITION).withColumn(LAST_REFRESH, F.lit(step.position))]
         totals = self._right.totals(before, lefts.select(on).distinct(), count, added)
         totals, seen = materialize_measured(totals.where(F.col(self._count) > 0))
-        rows = self._joined(lefts, totals, seen["rows"], step.position)
-        self.table.replace_keys(ids, rows, count=count, step=step, beside={RIGHT_GROUPS: added})
+        rows = union_all([self._joined(lefts, totals, seen["rows"], step.position), *renewed])
+        self.table.replace_keys(
+            ids, rows, count=moves["rows"], located=held, same_ids=True, step=step, beside={RIGHT_GROUPS: added}
+        )
+
+    def _outdated(self, before: Snapshot, effect: DataFrame, moved: DataFrame) -> Located:
+        """The stored rows whose right side the ``effect`` changes, but for those with the ``moved`` ids.
+
+        Where a key has only one group, the join that finds them also gives them its new totals.
+        Otherwise each left row comes once, and has yet to be joined to all the groups of its key.
+        """
+        on, several = list(self._join.on), bool(self._join.right_columns)
+        old, new = self._shown("old."), self._shown("new.")
+        changed = effect.where(~F.struct(*old).eqNullSafe(F.struct(*new)))
+        keys, touched = materialize_measured(changed.select(on).distinct() if several else changed.select(*on, *new))
+        live = self.table.live(before).select(*POSITION, "row_id", *self._join.kept)
+        how = "left_semi" if several else "inner"
+        held = join_sparse(live, keys, on, how, count=touched["rows"], sample_from=self.table.stored(before))
+        held = held.join(moved, "row_id", "left_anti")
+        held, seen = materialize_measured(held.drop(*POSITION).distinct() if several else held)
+        return Located(before, held, seen["rows"])

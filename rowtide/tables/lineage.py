@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 from itertools import takewhile
@@ -56,6 +56,19 @@ class HistoryUnavailable(LookupError):
     """The commits asked for were expired or replaced."""
 
 
+@dataclass(frozen=True)
+class Located:
+    """``count`` live ``rows`` as read from a ``snapshot``: with their ids, and if those are sound, their positions."""
+
+    snapshot: Snapshot
+    rows: DataFrame
+    count: int
+
+    def holds_in(self, current: Snapshot) -> bool:
+        """Whether the positions are still those of all the rows that have these ids."""
+        return current.stream_mode == "DEFAULT" and current.version == self.snapshot.version
+
+
 class LineageTable(BaseTable):
     """Row versions in immutable files, and marks on the positions of the superseded ones.
 
@@ -309,6 +322,8 @@ class LineageTable(BaseTable):
         *,
         count: int | None = None,
         null_safe: bool = False,
+        located: Located | None = None,
+        same_ids: bool = False,
         step: Step | None = None,
         beside: Beside = None,
         run_time: datetime | None = None,
@@ -316,16 +331,28 @@ class LineageTable(BaseTable):
         """Delete every row that has one of the ``keys``, and insert ``rows``, in one commit.
 
         ``count`` is the number of keys, if it is known; see ``fits_broadcast``.
+
+        If the keys are row ids, the rows that the caller has ``located`` are deleted too, and are not
+        sought again unless another writer came in between. ``same_ids`` promises that every id in
+        ``rows`` is among those deleted, so they are checked against each other and not the whole table.
         """
         count = checked_count(keys, count)
 
+        def sought(current: Snapshot, wanted: DataFrame, total: int) -> DataFrame:
+            listed = respelled(wanted, current.columns).distinct()
+            return self._matching(current, listed, listed.columns, "left_semi", null_safe=null_safe, count=total)
+
         def change(current: Snapshot) -> Snapshot:
-            listed = respelled(keys, current.columns).distinct()
-            old = self._matching(current, listed, listed.columns, "left_semi", null_safe=null_safe, count=count)
+            if located is None:
+                old = sought(current, keys, count)
+            elif located.holds_in(current):
+                old = union_all(found.select(*POSITION) for found in (sought(current, keys, count), located.rows))
+            else:
+                old = sought(current, keys.unionByName(located.rows.select("row_id")), count + located.count)
             mode = current.properties.get(DELETE_MODE)
             statement = partial(self._supersede, current, mode, old, added=rows, run_time=run_time)
             changed, *others = self.stage_all(statement, beside=beside)
-            return (changed if rows is None else self._audited(current, changed, rows)).adding(*others)
+            return (changed if rows is None else self._audited(current, changed, rows, same_ids)).adding(*others)
 
         return self.commit(change, step)
 
@@ -512,8 +539,11 @@ class LineageTable(BaseTable):
         """The live rows, joined to a ``lookup`` of ``count`` rows that has each key once.
 
         Hot keys are sought in the files as they lie, so marks and filter are broadcast only for the join.
+        Sound row ids are never hot, so no rows are sampled for them.
         """
-        live, stored, held = self.live(current), self.stored(current), current.count(ROWS)
+        live, held = self.live(current), current.count(ROWS)
+        unique = "row_id" in on and current.stream_mode == "DEFAULT"
+        stored = self.no_rows(current.fields) if unique else self.stored(current)
         return join_sparse(live, lookup, on, how, null_safe=null_safe, count=count, among=held, sample_from=stored)
 
     def _refuse_system_columns(self, names: Iterable[str]) -> None:
@@ -533,10 +563,11 @@ class LineageTable(BaseTable):
         numbered = number_rows(staged.where(no_id), commit.adding(part).next_row_id, order)
         return self._stage_rows(commit, staged.where(~no_id).unionByName(numbered))
 
-    def _audited(self, before: Snapshot, after: Snapshot, added: DataFrame) -> Snapshot:
+    def _audited(self, before: Snapshot, after: Snapshot, added: DataFrame, freed: bool = False) -> Snapshot:
         """``after``, with a note if the ids that the ``added`` rows brought are missing or in use.
 
-        Only ids are read: the new ones alone if all lie above the earlier ones, else those in range.
+        Only ids are read: the new ones alone if the commit has ``freed`` them all or all lie above the
+        earlier ones, else those in range.
         """
         part = next(part for part in after.changelog if part.kind == ROWS)
         if "row_id" not in added.columns or after.stream_mode != "DEFAULT" or not part.rows:
@@ -544,7 +575,7 @@ class LineageTable(BaseTable):
         if part.stats["with_id"] < part.rows:
             return replace(after, sound_ids=False)
         lowest, highest = part.stats["lowest_row_id"], part.stats["highest_row_id"]
-        all_new = before.highest_row_id is None or lowest > before.highest_row_id
+        all_new = freed or before.highest_row_id is None or lowest > before.highest_row_id
         rows = self.scan([part]) if all_new else self.live(after).where(F.col("row_id").between(lowest, highest))
         return replace(after, sound_ids=_has_sound_ids(rows, part.rows if all_new else after.count(ROWS)))
 

@@ -33,15 +33,14 @@ class Tally:
     kind: str
     key: Sequence[str]
 
-    def _entries(self, snapshot: Snapshot, among: DataFrame, count: int) -> DataFrame:
-        stored = self.table.read_beside(self.kind, snapshot)
-        return join_sparse(stored, among, among.columns, "left_semi", null_safe=True, count=count)
+    def _entries(self, snapshot: Snapshot, among: DataFrame, count: int, *added: DataFrame) -> DataFrame:
+        entries = union_all([self.table.read_beside(self.kind, snapshot), *added])
+        return join_sparse(entries, among, among.columns, "left_semi", null_safe=True, count=count)
 
     def totals(self, snapshot: Snapshot, among: DataFrame, count: int, *added: DataFrame) -> DataFrame:
         """The totals, with any ``added`` differences, of the keys that begin as one of the ``count``
         rows of ``among`` does. All other entries are dropped as they are read."""
-        mine = (join_sparse(rows, among, among.columns, "left_semi", null_safe=True, count=count) for rows in added)
-        return differences(union_all([self._entries(snapshot, among, count), *mine]), self.key)
+        return differences(self._entries(snapshot, among, count, *added), self.key)
 
     def effect(self, snapshot: Snapshot, added: DataFrame, count: int) -> DataFrame:
         """For each of the ``count`` keys that differences are ``added`` to, its ``old`` and ``new`` totals."""

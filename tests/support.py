@@ -2,13 +2,15 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -74,3 +76,21 @@ def files_below(folder: str) -> dict[str, bytes]:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def planned_scans(spark: SparkSession) -> Iterator[list[str]]:
+    """One line, with its folders, for each file scan of the queries that the block stores or collects."""
+    scans, frame = [], type(spark.range(0))
+
+    def noting(action):
+        def noted(rows, *arguments):
+            scans.extend(line for line in plan_of(rows).splitlines() if "FileScan" in line)
+            return action(rows, *arguments)
+
+        return noted
+
+    with ExitStack() as patches:
+        for name in ("observe", "collect"):
+            patches.enter_context(mock.patch.object(frame, name, noting(getattr(frame, name))))
+        yield scans

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide import cli
+from rowtide.operators import skew
 from rowtide.operators.evolution import add_column, rename_column
 from rowtide.plans import admin
 from rowtide.sources.literals import literal_rows
@@ -14,7 +15,8 @@ from rowtide.streaming.commits import keep_fresh
 from rowtide.tables import tally
 from rowtide.tables.joined import Join, JoinedTable
 from rowtide.tables.lineage import LineageTable
-from tests.support import bag
+from rowtide.tables.snapshot import ROWS
+from tests.support import bag, planned_scans
 
 TOTALS = Join(["k"], ["k", "a"], count="n", sums={"total": "b"})
 QUERIES = {
@@ -84,3 +86,51 @@ def test_a_replaced_or_altered_source_is_joined_in_full_and_a_governed_one_not_a
     admin.bind_policy(spark, right.location, "none", "b", "false")
     with pytest.raises(PermissionError):
         cli.main(job)
+
+
+def full_join(left: LineageTable, right: LineageTable):
+    return bag(left.spark.sql(f"SELECT {QUERIES['totals'][1]}", l=left.read(), r=right.read()))
+
+
+def test_a_refresh_searches_the_stored_rows_once_for_each_side_and_samples_no_ids(unforgiving, home, monkeypatch):
+    left, right = (LineageTable.create(unforgiving, f"{home}-{name}", f"k int, {name} int") for name in "ab")
+    left.append(literal_rows(unforgiving, [(None, 0), (1, 1), (1, 2), (2, 3), (3, 4), (4, 5)], "k int, a int"))
+    right.append(literal_rows(unforgiving, [(None, 9), (1, 5), (2, 7), (4, 8)], "k int, b int"))
+    joined = JoinedTable(left, right, home, TOTALS)
+    joined.refresh()
+    (built,) = joined.table.snapshot().parts_of(ROWS)
+    left.update(F.col("a") == 2, {"k": F.lit(3)})
+    right.delete(F.col("k") == 2)
+    right.append(literal_rows(unforgiving, [(None, 9), (1, 5), (1, 5), (3, None)], "k int, b int"))
+    monkeypatch.setattr(skew, "MIN_SKEWED_BYTES", 1)
+    with planned_scans(unforgiving) as scans:
+        joined.refresh()
+    expected = [(None, 0, 0, None, 0), (1, 1, 3, 15, 1), (3, 2, 1, None, 1), (2, 3, 0, None, 1), (3, 4, 1, None, 1)]
+    assert bag(joined.read().drop("row_id")) == bag([*expected, (4, 5, 1, 8, 0)])
+    assert joined.table.snapshot().stream_mode == "DEFAULT"
+    assert sum(built.path in scan and "row_id" in scan for scan in scans) == 2
+
+
+def test_a_refresh_finds_its_rows_again_if_a_compaction_has_moved_them_meanwhile(spark, home):
+    left, right = sources(spark, home)
+    joined = JoinedTable(left, right, home, TOTALS)
+    joined.refresh()
+    right.append(literal_rows(spark, [(0, 100)], "k int, b int"))
+    replace_keys = joined.table.replace_keys
+
+    def after_compaction(*arguments, **options):
+        joined.table.compact()
+        return replace_keys(*arguments, **options)
+
+    with mock.patch.object(joined.table, "replace_keys", after_compaction):
+        assert joined.refresh() == "INCREMENTAL"
+    assert bag(joined.read().drop("last_refresh")) == full_join(left, right)
+
+
+def test_a_repeated_left_id_is_joined_in_full_and_shows_in_the_stream_mode(spark, home):
+    left, right = sources(spark, home)
+    joined = JoinedTable(left, right, home, TOTALS)
+    joined.refresh()
+    left.append(literal_rows(spark, [(0, 0, 77)], "row_id bigint, k int, a int"))
+    assert (joined.refresh(), joined.table.snapshot().stream_mode) == ("FULL", "INSERT_ONLY")
+    assert bag(joined.read().drop("last_refresh")) == full_join(left, right)
