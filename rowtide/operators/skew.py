@@ -12,6 +12,7 @@ from rowtide.operators.bloom import KeyFilter, key_filter
 from rowtide.operators.inspection import broadcast_threshold, estimated_bytes, projected_from, scanned_bytes
 from rowtide.operators.rows import all_of, union_all
 from rowtide.sources.literals import literal_rows
+from rowtide.sources.scratch import materialize
 
 # A broadcast row passes through the driver and takes well over 100 bytes of every executor's hash table.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -86,6 +87,15 @@ def narrowing(
     return (lambda part: part) if bloom is None else bloom.passed
 
 
+def stored_candidates(rows: DataFrame, keys: DataFrame, count: int, among: int) -> DataFrame | None:
+    """The ``rows`` that pass a Bloom filter of the ``keys``, stored, so that a join can seek its hot keys
+    in those without reading all the rows again. None if it would use no filter or seek no hot keys."""
+    if fits_broadcast(keys, count) or scanned_bytes(rows) < MIN_SKEWED_BYTES:
+        return None
+    bloom = _prefilter(rows, keys, keys.columns, count, among)
+    return None if bloom is None else materialize(bloom.passed(rows))
+
+
 def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

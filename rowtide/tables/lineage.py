@@ -30,7 +30,15 @@ from rowtide.operators.numbering import number_rows, position_in_task
 from rowtide.operators.pairs import has_old
 from rowtide.operators.quality import audit_lineage
 from rowtide.operators.rows import image, respelled, union_all
-from rowtide.operators.skew import as_lookup, checked_count, join_lookup, join_sparse, one_task_if_few, repeat_rows
+from rowtide.operators.skew import (
+    as_lookup,
+    checked_count,
+    join_lookup,
+    join_sparse,
+    one_task_if_few,
+    repeat_rows,
+    stored_candidates,
+)
 from rowtide.sources.scratch import materialize, materialize_measured
 from rowtide.tables.base import PARTS_BEFORE_PACKING, BaseTable, Beside, Change
 from rowtide.tables.snapshot import KEY_COLUMNS, QUARANTINE, ROW_LINEAGE, ROWS, Part, Snapshot, Step
@@ -339,8 +347,10 @@ class LineageTable(BaseTable):
         count = checked_count(keys, count)
 
         def sought(current: Snapshot, wanted: DataFrame, total: int) -> DataFrame:
-            listed = respelled(wanted, current.columns).distinct()
-            return self._matching(current, listed, listed.columns, "left_semi", null_safe=null_safe, count=total)
+            listed = respelled(wanted, current.columns)
+            return self._matching(
+                current, listed.distinct(), listed.columns, "left_semi", null_safe=null_safe, count=total, keys=listed
+            )
 
         def change(current: Snapshot) -> Snapshot:
             if located is None:
@@ -534,16 +544,32 @@ class LineageTable(BaseTable):
         return super().stage(kind, rows, fields, **metrics)
 
     def _matching(
-        self, current: Snapshot, lookup: DataFrame, on: Sequence[str], how: str, *, null_safe: bool, count: int
+        self,
+        current: Snapshot,
+        lookup: DataFrame,
+        on: Sequence[str],
+        how: str,
+        *,
+        null_safe: bool,
+        count: int,
+        keys: DataFrame | None = None,
     ) -> DataFrame:
         """The live rows, joined to a ``lookup`` of ``count`` rows that has each key once.
 
         Hot keys are sought in the files as they lie, so marks and filter are broadcast only for the join.
         Sound row ids are never hot, so no rows are sampled for them.
+
+        A caller that needs only positions gives the lookup's ``keys``, which may repeat. The table is
+        then read once, and hot keys are sought among the positions that pass their filter.
         """
         live, held = self.live(current), current.count(ROWS)
         unique = "row_id" in on and current.stream_mode == "DEFAULT"
         stored = self.no_rows(current.fields) if unique else self.stored(current)
+        if keys is not None and not unique:
+            keyed = live.select(*map(quoted, dict.fromkeys([*POSITION, *on])))
+            if (near := stored_candidates(keyed, keys, count, held)) is not None:
+                # Most of these match, so they are not worth a second filter.
+                live, stored, held = near, near, count
         return join_sparse(live, lookup, on, how, null_safe=null_safe, count=count, among=held, sample_from=stored)
 
     def _refuse_system_columns(self, names: Iterable[str]) -> None:

@@ -17,9 +17,9 @@ from rowtide.sources.parquet import write_parquet
 from rowtide.tables.backlog import backlog
 from rowtide.tables.keyed_sync import KeyedSync
 from rowtide.tables.lineage import LineageTable
-from rowtide.tables.snapshot import QUARANTINE, ROWS
+from rowtide.tables.snapshot import QUARANTINE, ROW_LINEAGE, ROWS
 from tests.lakehouses import write
-from tests.support import bag, plan_of
+from tests.support import bag, plan_of, planned_scans
 
 FEED = Dataset("feed", "row_id bigint, commit_seq bigint, change_type string, arrived_at timestamp, k int, v int")
 START = datetime(2026, 2, 2, tzinfo=UTC)
@@ -194,3 +194,18 @@ def test_a_run_that_changes_a_quarter_of_the_rows_broadcasts_under_a_byte_a_key_
     KeyedSync(FEED.read(unforgiving, str(tmp_path / "feed")), target, ["k"], initial).run()
     assert bag(target.read(), "K", "V") == bag(second.values())
     assert len(sizes) == 3 and max(sizes) < 1000
+
+
+def test_a_run_reads_the_target_once_and_still_spreads_a_hot_key(unforgiving, home, tmp_path, monkeypatch):
+    first, second = {1: (1, 0), 2: (2, 0), 3: (None, 0)}, {1: (1, 5), 3: (None, 6)}
+    deliver(tmp_path / "feed", 1, first, second)
+    target = LineageTable.create(unforgiving, home, "K int, V int", properties={ROW_LINEAGE: "false"})
+    others = [(None, 7), (None, 7), (9, 9), (9, 9)]
+    hot = unforgiving.range(20_000).selectExpr("1 AS k", "0 AS v")
+    target.append(hot.union(literal_rows(unforgiving, [(2, 0), *others], "k int, v int")))
+    (loaded,) = target.snapshot().parts_of(ROWS)
+    monkeypatch.setattr(skew, "MIN_SKEWED_BYTES", 1)
+    with planned_scans(unforgiving) as scans, mock.patch.object(skew, "row_spread", wraps=skew.row_spread) as spread:
+        KeyedSync(FEED.read(unforgiving, str(tmp_path / "feed")), target, ["k"]).run()
+    assert bag(target.read(), "K", "V") == bag([(1, 5), *others]) and spread.called
+    assert sum(loaded.path in scan for scan in scans) == 1
