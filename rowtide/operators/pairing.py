@@ -1,16 +1,15 @@
 """Telling updates from unrelated deletes and inserts, where row ids alone do not."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.operators.inspection import scanned_bytes
 from rowtide.operators.pairs import has_both
 from rowtide.operators.quality import audit_lineage
 from rowtide.operators.rows import all_of, union_all
-from rowtide.operators.skew import join_lookup
-from rowtide.session import in_parallel
+from rowtide.operators.skew import fits_broadcast, join_lookup
 from rowtide.sources.scratch import materialize, materialize_measured
 
 
@@ -26,19 +25,23 @@ def pair_by(pairs: DataFrame, key: Sequence[str]) -> DataFrame:
     """Join a lone ``old`` and a lone ``new`` image into an update, wherever just one of each has a key.
 
     A key with a null pairs nothing. Images meet in an aggregate that keeps one of each kind, so a
-    key on a third of them costs no more than any other. Only such crowded keys are looked up again.
+    key on a third of them costs no more than any other. Only such crowded keys are looked up again,
+    and if they are few, in the same pass that hands on the images that were never candidates.
     """
     is_candidate = ~has_both() & all_of(F.coalesce("old", "new")[name].isNotNull() for name in key)
     own_key = F.when(F.isnull("old"), _part("new", key)).otherwise(_part("old", key))
-    candidates = pairs.where(is_candidate).withColumn("_key", own_key)
+    keyed = pairs.withColumn("_key", own_key)
+    candidates, others = keyed.where(is_candidate), keyed.where(~is_candidate)
     crowded = (F.greatest(F.count("old"), F.count("new")) > 1).alias("_crowded")
     met = candidates.groupBy("_key").agg(crowded, *(F.any_value(side, True).alias(side) for side in ("old", "new")))
     met, seen = materialize_measured(met, crowded=F.count_if("_crowded"))
-    found = [pairs.where(~is_candidate), met.where("NOT _crowded")]
-    if seen["crowded"]:
-        keys = materialize(met.where("_crowded").select("_key"))
-        found.append(join_lookup(candidates, keys, "_key", "left_semi", count=seen["crowded"]))
-    return union_all(rows.select("old", "new") for rows in found)
+    if count := seen["crowded"]:
+        keys = materialize(met.where("_crowded").select("_key", "_crowded"))
+        if fits_broadcast(keys, count):
+            others = join_lookup(keyed, keys, "_key", "left", count=count).where(~is_candidate | F.col("_crowded"))
+        else:
+            others = others.unionByName(join_lookup(candidates, keys, "_key", "left_semi", count=count))
+    return union_all(rows.select("old", "new") for rows in (others, met.where("NOT _crowded")))
 
 
 def pair_versions(halves: DataFrame, columns: Sequence[str], *keys: Sequence[str]) -> DataFrame:
@@ -58,14 +61,17 @@ def pair_by_id_then_key(halves: DataFrame, columns: Sequence[str], key: Sequence
 
     Their ids are audited first, which reads no other column. If none is missing or shared on either
     side, one join pairs them, and rows that were merely rewritten cancel before anything is stored.
+    The old images may lie anywhere in the table, so theirs are audited only if the new ones are sound.
     """
     old, new = (halves.where(F.isnotnull(side)).select(side) for side in ("old", "new"))
-    ids = old.select("old.row_id"), new.select("new.row_id")
-    audits = in_parallel(halves.sparkSession, *(partial(audit_lineage, side) for side in ids))
-    if not all(audit.rows for audit in audits):
+    if not scanned_bytes(old):
         return halves
-    if any(audit.stream_mode != "DEFAULT" for audit in audits):
-        return pair_versions(halves, columns, ["row_id"], key)
+    for ids in (new.select("new.row_id"), old.select("old.row_id")):
+        audit = audit_lineage(ids)
+        if not audit.rows:
+            return halves
+        if audit.stream_mode != "DEFAULT":
+            return pair_versions(halves, columns, ["row_id"], key)
     by_id = old.join(new, F.col("old.row_id") == F.col("new.row_id"), "full")
     return pair_versions(by_id.where(~_agree_on(columns)), columns, key)
 

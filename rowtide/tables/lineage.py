@@ -169,19 +169,21 @@ class LineageTable(BaseTable):
             if past.changelog is None and after < past.history_from <= until:
                 raise HistoryUnavailable(f"commit {past.commit_seq} replaced {self.location}")
 
-    def net_versions(self, after: int, until: int) -> DataFrame:
+    def net_versions(self, after: int, until: int, live: DataFrame | None = None) -> DataFrame:
         """The versions that were live after one commit and no more after a later one, as lone ``old``
         images, and those that have become live as ``new`` ones. Each has its position and ``row_id``.
 
         This goes by marks alone, so it is exact without row ids, and for an adopted table's own past.
+        A caller that has read the ``live`` rows as of ``until`` gives them, so their marks are packed once.
         """
         self.require_history(after, until)
         latest = self.snapshot()
         version = image([*POSITION, "row_id", *latest.columns])
-        gone = self.no_rows(latest.fields)
-        come = self.read(as_of=until) if after < until else gone
+        gone = come = self.no_rows(latest.fields)
+        if after < until:
+            come = self.read(as_of=until) if live is None else live
         if after >= 0:
-            gone = self._superseded(after, until, latest.fields).where(F.col(WRITTEN) <= after)
+            gone = self._superseded(after, until, latest.fields, dated=False).where(F.col(WRITTEN) <= after)
             come = commit_range(come, after)
         return union_all([gone.select(version.alias("old")), come.select(version.alias("new"))])
 
@@ -192,11 +194,12 @@ class LineageTable(BaseTable):
             return self._superseded(latest.commit_seq - 1, latest.commit_seq, latest.fields).drop(WRITTEN)
         return self.scan([part for part in latest.changelog or () if part.kind == kind], latest.fields)
 
-    def _superseded(self, after: int, until: int, fields: tuple[Field, ...]) -> DataFrame:
+    def _superseded(self, after: int, until: int, fields: tuple[Field, ...], dated: bool = True) -> DataFrame:
         """The versions that the commits marked, each with the ``commit_seq`` of its mark, and its own as ``WRITTEN``.
 
         They are looked up in the newest snapshot that holds them, which after a rewrite of the
         table is an older one. A copy-on-write commit keeps its marks in its changelog alone.
+        Unless they must be ``dated``, the marks of many commits count as the last one's and share their bitmaps.
         """
         found = [self.no_rows(fields).withColumn(WRITTEN, F.col("commit_seq"))]
         for past in self.history():
@@ -212,12 +215,17 @@ class LineageTable(BaseTable):
             marks = [part for part in marks if part.rows]
             if recent := [part for part in marks if part.stats.get("last_commit", until) > since]:
                 needed = marks if past.repeated_marks else recent
-                found.append(self._marked(replace(holder, fields=fields), needed, since, until))
+                found.append(self._marked(replace(holder, fields=fields), needed, since, until, dated))
             until = since
         return union_all(found)
 
     def _marked(
-        self, holder: Snapshot, marks: Sequence[Part], after: int | None = None, until: int | None = None
+        self,
+        holder: Snapshot,
+        marks: Sequence[Part],
+        after: int | None = None,
+        until: int | None = None,
+        dated: bool = True,
     ) -> DataFrame:
         apart = (part for part in holder.parts_of(ROWS) if not any(map(part.shares_files_with, marks)))
         touched = holder.without(apart)
@@ -228,8 +236,10 @@ class LineageTable(BaseTable):
         positions = self.scan(marks)
         if holder.repeated_marks:
             positions = first_marks(positions).withColumnRenamed("marked_at", "commit_seq")
-        count = sum(part.rows for part in marks)
-        return marked_rows(rows, commit_range(positions, after, until), count, among=touched.count(ROWS))
+        positions, count = commit_range(positions, after, until), sum(part.rows for part in marks)
+        if not dated:
+            positions = positions.withColumn("commit_seq", F.lit(until).cast("long"))
+        return marked_rows(rows, positions, count, among=touched.count(ROWS))
 
     def last_action(self) -> Column:
         """For the rows of ``read`` right after a statement: whether it KEPT, UPDATED or INSERTED them."""

@@ -165,10 +165,12 @@ class TableStream(ChangeStream):
             else:
                 return self.consume(until, partial(deliver, wanted))
 
-    def _paired_changes(self, after: int, until: int, key: Sequence[str], access: Access) -> DataFrame:
+    def _paired_changes(
+        self, after: int, until: int, key: Sequence[str], access: Access, live: DataFrame | None = None
+    ) -> DataFrame:
         columns = self.table.snapshot().columns
         key = [spelled_as(name, columns) for name in key]
-        halves = self.table.net_versions(after, until)
+        halves = self.table.net_versions(after, until, live)
         # Before the first commit there was no row that a new one could pair with.
         pairs = halves if after < 0 else pair_by_id_then_key(halves, columns, key)
         return stream_rows(access.images(self.table, pairs))
@@ -251,9 +253,11 @@ class TableStream(ChangeStream):
 
         def deliver(access: Access, after: int, end: int, step: Step) -> dict[str, str]:
             with short_lived_scratch(copy.spark):
-                mode = audit_lineage(self.table.read(as_of=end)).stream_mode
-                if not copy.snapshot().done(step):
-                    write(self._paired_changes(after, end, key, access), step, mode)
+                live = self.table.read(as_of=end)
+                found = None if copy.snapshot().done(step) else self._paired_changes(after, end, key, access, live)
+                mode = audit_lineage(live).stream_mode
+                if found is not None:
+                    write(found, step, mode)
             return {"mode": mode, "declared_mode": source.stream_mode}
 
         def realign(before: Access, after: Access, step: Step) -> None:

@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide.operators.evolution import add_column, rename_column
+from rowtide.operators.pairing import pair_by
 from rowtide.plans import admin, merge_on_read, table_streams
 from rowtide.sources.inputs import DELETE_MARKS, ORDER_COLUMNS, STORED_ROWS
 from rowtide.sources.literals import literal_rows
 from rowtide.sources.parquet import write_parquet
 from rowtide.tables.lineage import COPY_ON_WRITE, LineageTable
 from rowtide.tables.table_stream import CAPTURED, TableStream
-from tests.support import bag
+from tests.support import bag, planned_scans
 
 
 @pytest.fixture
@@ -143,3 +144,39 @@ def test_a_capture_with_sound_ids_stores_no_rewritten_row_and_its_changes_only_o
     assert bag(second, "change_action", "is_update", "k", "amount") == bag(expected)
     assert max(count for _, count in stored) <= len(expected)
     assert not any("change_action" in names or {"row_pos", "amount"} <= names for names, _ in stored)
+
+
+@pytest.mark.parametrize(("session", "passes"), [("spark", 2), ("unforgiving", 3)])
+def test_pairing_hands_on_missing_and_crowded_keys_together(request, home, session, passes):
+    spark = request.getfixturevalue(session)
+    kept = [((None, 1), None), (None, (None, 1)), ((2, 2), None), (None, (2, 3)), (None, (2, 3)), ((2, 4), (2, 5))]
+    image = "struct<k: int, v: int>"
+    write_parquet(spark.createDataFrame([*kept, ((1, 6), None), (None, (1, 7))], f"old {image}, new {image}"), home)
+    with planned_scans(spark) as scans:
+        assert bag(pair_by(spark.read.parquet(home), ["k"])) == bag([*kept, ((1, 6), (1, 7))])
+    assert sum(home in scan for scan in scans) == passes
+
+
+def test_a_capture_after_reused_ids_seeks_old_versions_once_by_shared_bitmaps(unforgiving, home, monkeypatch):
+    table, copy = (LineageTable.create(unforgiving, f"{home}-{name}", "k int, amount int") for name in "ab")
+    table.append(unforgiving.range(4, numPartitions=1).selectExpr("id AS row_id", "int(id) AS k", "0 AS amount"))
+    (loaded,) = table.snapshot().parts
+    stream, bitmaps = TableStream.create(table, "copy", at=-1), []
+    stream.capture(copy, ["k"])
+    table.delete(F.col("k") == 1)
+    table.delete(F.col("k") == 2)
+    reuse_an_id(table, (1, 5), (None, 6))
+
+    def write(rows, path, **options):
+        measured = write_parquet(rows, path, **options)
+        if "_bits" in rows.columns:
+            bitmaps.append(measured["rows"])
+        return measured
+
+    monkeypatch.setattr("rowtide.sources.scratch.write_parquet", write)
+    with planned_scans(unforgiving) as scans, mock.patch.object(table, "read", wraps=table.read) as read:
+        stream.capture(copy, ["k"])
+    second = bag(copy.read_beside(CAPTURED).where("run_no = 2"), "is_update", "k", "amount")
+    assert second == bag([(True, 1, 0), (True, 1, 5), (False, 2, 0), (False, None, 6)])
+    searches = sum(loaded.path in scan and "LessThanOrEqual(commit_seq,0)" in scan for scan in scans)
+    assert (searches, bitmaps, read.call_count) == (1, [1], 1)
